@@ -1,0 +1 @@
+"""Column expressions. All of them are Spark built-ins and run in the JVM."""

@@ -1,0 +1,24 @@
+"""Text rules of a database with padded, case-insensitive strings."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def equals_ignore_case(text: Column | str, value: str) -> Column:
+    """Equality in which case does not matter but white space does. Null matches nothing."""
+    return F.lower(text) == value.lower()
+
+
+def starts_with_ignore_case(text: Column | str, prefix: str) -> Column:
+    """A prefix test in which case does not matter and no character is a wildcard."""
+    return F.lower(text).startswith(prefix.lower())
+
+
+def unpadded_length(text: Column | str) -> Column:
+    """The number of characters, not counting trailing spaces."""
+    return F.length(F.rtrim(text))
+
+
+def without_last(text: Column | str, n_chars: int) -> Column:
+    """The text without trailing spaces and then without its last ``n_chars``; empty if shorter."""
+    return F.left(text, unpadded_length(text) - n_chars)

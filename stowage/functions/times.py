@@ -1,0 +1,41 @@
+"""Arithmetic on timestamps without a zone. The session's time zone plays no part in it."""
+
+from datetime import datetime, timezone
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def utc_now() -> datetime:
+    """The current UTC time without a zone. Unlike Spark's clock, it moves on within a job."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def moment(value: datetime | str) -> Column:
+    """A zone-less timestamp literal; ``lit`` would interpret it in the local zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Whole microseconds from ``start`` to ``end``."""
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+
+
+def millis_between_sql(start: str, end: str) -> str:
+    """SQL for `millis_between`, for use in a computed column."""
+    return f"({_epoch_millis_sql(end)} - {_epoch_millis_sql(start)})"
+
+
+def millis_between(start: str, end: str) -> Column:
+    """Millisecond boundaries crossed between two columns: 0.0009 s to 0.0011 s gives 1."""
+    return F.expr(millis_between_sql(start, end))
+
+
+def format_millis(millis: Column | str) -> Column:
+    """A duration with dots between groups of digits, such as ``1.234.567 ms``."""
+    return F.concat(F.translate(F.format_number(millis, 0), ",", "."), F.lit(" ms"))
+
+
+def _epoch_millis_sql(timestamp: str) -> str:
+    micros = f"(({timestamp} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND)"
+    return f"(({micros} - pmod({micros}, 1000)) DIV 1000)"

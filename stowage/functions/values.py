@@ -1,0 +1,37 @@
+"""Small stand-ins for large values. Text always counts as its UTF-8 bytes."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The one-byte value that reserves a reference for a logo that has not been supplied yet.
+PLACEHOLDER_SQL = "X'00'"
+
+
+def byte_length(value: Column | str) -> Column:
+    """The length in bytes, as a bigint so that sums of lengths cannot overflow."""
+    return F.octet_length(value).cast("bigint")
+
+
+def sha256(value: Column | str) -> Column:
+    """The SHA-256 digest in lower-case hex."""
+    return F.sha2(value, 256)
+
+
+def fingerprint(value: Column | str) -> Column:
+    """``struct<bytes, sha256>``, to shuffle and compare instead of the value. Both are null for null."""
+    return F.struct(byte_length(value).alias("bytes"), sha256(value).alias("sha256"))
+
+
+def leading_hex(value: Column, n_bytes: int) -> Column:
+    """The first ``n_bytes`` bytes in lower-case hex, even if that cuts a character."""
+    return F.lower(F.hex(F.substring(value.cast("binary"), 1, n_bytes)))
+
+
+def value_state(value: Column) -> Column:
+    """Tell apart the three kinds of "no value" from a real one."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(F.octet_length(value) == 0, "empty")
+        .when(value == F.expr(PLACEHOLDER_SQL), "placeholder")
+        .otherwise("value")
+    )

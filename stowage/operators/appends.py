@@ -1,0 +1,75 @@
+"""Appends that number their rows, or that skip what the table holds already."""
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowage.functions.times import moment
+from stowage.operators.constraints import default_sql
+from stowage.operators.ordering import Order, number_rows
+from stowage.scratch import broadcast_if_small
+from stowage.sources.catalog import CatalogTable
+from stowage.sources.table import Table
+from stowage.spec import Field
+
+AnyTable = Table | CatalogTable
+
+
+def next_identity(table: AnyTable) -> int:
+    """The number that the next appended row gets: one step past the last that is stored."""
+    identity = table.spec.identity
+    furthest = F.max if identity.step > 0 else F.min
+    last = table.read([identity.column]).agg(furthest(identity.column)).first()[0]
+    return identity.start if last is None else last + identity.step
+
+
+def append_with_identity(table: AnyTable, rows: DataFrame, order: Order) -> None:
+    """Append ``rows``, numbering them in ``order`` without gaps. Stored rows keep their numbers.
+
+    Columns that the table lacks may be used in ``order``, and are then left out.
+    """
+    spec = table.spec
+    numbered = number_rows(rows, order, spec.identity.column, next_identity(table), spec.identity.step)
+    columns = [name for name in numbered.columns if name.lower() in spec.names]
+    table.append(numbered.select(*columns), check_key=spec.identity.column not in spec.key)
+
+
+def insert_values(table: AnyTable, *rows: Mapping[str, object]) -> None:
+    """Append a few literal rows, each a mapping from column to a Python value or a constant expression."""
+    spec = table.spec
+    if unknown := {name for row in rows for name in row} - set(spec.names):
+        raise ValueError(f"the table stores no columns named {sorted(unknown)}")
+    if spec.identity:
+        first = next_identity(table)
+        rows = [{**row, spec.identity.column: first + n * spec.identity.step} for n, row in enumerate(rows)]
+
+    def cell(row: Mapping[str, object], field: Field) -> Column:
+        return _literal(row[field.name]).cast(field.stored_type) if field.name in row else F.expr(default_sql(field))
+
+    literals = F.array(*(F.struct(*(cell(row, field).alias(field.name) for field in spec.stored)) for row in rows))
+    numbered_key = spec.identity is not None and spec.identity.column in spec.key
+    table.append(table.spark.tvf.inline(literals), check_key=not numbered_key)
+
+
+def not_yet_loaded(rows: DataFrame, table: Table, guard: str) -> DataFrame:
+    """The ``rows`` whose ``guard`` value no row of the table has, which makes a load safe to repeat.
+
+    Only the guard column of the table is read, and only within the range that ``rows`` span.
+    """
+    current = table.snapshot()
+    if not current.version.layers:
+        return rows
+    loaded = current.read([guard]).where(spanned_by(rows, guard)).distinct()
+    return rows.join(broadcast_if_small(loaded), guard, "left_anti")
+
+
+def spanned_by(rows: DataFrame, column: str) -> Column:
+    """The test that ``column`` lies in the range it has in ``rows``, in a form that skips Parquet files."""
+    least, greatest = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(_literal(least), _literal(greatest))
+
+
+def _literal(value: object) -> Column:
+    return moment(value) if isinstance(value, datetime) else F.lit(value)

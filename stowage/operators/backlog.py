@@ -1,0 +1,147 @@
+"""A backlog of updates that each set one large column of one row from the payload lookup."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowage.functions.values import fingerprint
+from stowage.operators.lookup import as_cells
+from stowage.operators.offload import always_moves
+from stowage.operators.ordering import look_back
+from stowage.scratch import broadcast_if_small, materialize
+from stowage.sources.snapshot import Snapshot
+from stowage.sources.table import Table
+from stowage.spec import Field, TableSpec
+
+
+def update_id_of(name: str) -> str:
+    """The column that records which update last set column ``name``."""
+    return f"{name}_update_id"
+
+
+def updated_at_of(name: str) -> str:
+    """The column that records when that update was committed."""
+    return f"{name}_updated_at"
+
+
+def with_update_stamps(spec: TableSpec, columns: Sequence[str]) -> TableSpec:
+    """Add the columns that `Backlog.apply` needs to tell a late, older update from a newer one."""
+    for name in columns:
+        spec = spec.with_fields(
+            Field(update_id_of(name), "bigint", bookkeeping=True),
+            Field(updated_at_of(name), "timestamp_ntz", bookkeeping=True),
+        )
+    return spec
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """Updates of the form ``(update_id, committed_at, <key>, target_column, blob_id)``.
+
+    ``sources`` maps each column that may be updated to the lookup column it is set from. An
+    update applies if it names such a column, in any case, a lookup id and a stored key. Others are
+    skipped. Updates take effect by ``committed_at``, then ``update_id``, and repeats do not matter.
+
+    The updates are resolved as ids. Payloads are joined in last, and only to the winners.
+    """
+
+    updates: DataFrame
+    lookup: DataFrame
+    key: str
+    sources: Mapping[str, str]
+
+    def apply(self, table: Table, name: str | None = None) -> Snapshot:
+        """Commit the backlog to a table defined `with_update_stamps`.
+
+        An update is written only if it is newer than the one that the row records. So a backlog
+        can be applied again, in parts or in any order, with the same outcome.
+        """
+        current = table.snapshot()
+        winners = broadcast_if_small(self._winners())
+        still_newest = {
+            _winner(column): F.expr(
+                f"""if({updated_at_of(column)} > {_winner(column)}.committed_at
+                       OR ({updated_at_of(column)} = {_winner(column)}.committed_at
+                           AND {update_id_of(column)} >= {_winner(column)}.update_id),
+                       NULL, {_winner(column)})"""
+            )
+            for column in self.sources
+        }
+        rows = current.base.join(winners, self.key).withColumns(still_newest)
+        rows = rows.where(" OR ".join(f"{winner} IS NOT NULL" for winner in still_newest))
+
+        shared = {}
+        for column, source in self.sources.items():
+            winner, value = _winner(column), F.col(source)
+            cells = as_cells(value, current.spec, column)
+            new = {cell: f"_payload.{cell}" for cell in cells}
+            new |= {update_id_of(column): f"{winner}.update_id", updated_at_of(column): f"{winner}.committed_at"}
+            rows = (
+                self._with_payload(rows, column, F.struct(*(cell.alias(name) for name, cell in cells.items())))
+                .withColumns({cell: F.expr(f"if({winner} IS NULL, {cell}, {sql})") for cell, sql in new.items()})
+                .drop("_payload", winner)
+            )
+            used = self.lookup.join(winners.selectExpr(f"{winner}.blob_id AS id").distinct(), "id", "left_semi")
+            shared[column] = used.where(always_moves(value, current.spec, column)).select(value.alias("value"))
+        return table.upsert(materialize(rows), name=name, shared=shared, check_key=False)
+
+    def preview(self, rows: DataFrame, columns: Sequence[str], summary: Callable[[Column], Column]) -> DataFrame:
+        """What the backlog would do to ``rows``, without writing or shuffling any value.
+
+        Returns the key and the structs ``old`` and ``new``, with ``summary`` of each of ``columns``.
+        """
+        pairs = rows.select(self.key, F.struct(*(summary(F.col(c)).alias(c) for c in columns)).alias("old"))
+        pairs = pairs.join(self._winners(), self.key, "left")
+        new = {column: f"old.{column}" for column in columns}
+        for column in (column for column in columns if column in self.sources):
+            pairs = self._with_payload(pairs, column, summary(F.col(self.sources[column])))
+            pairs = pairs.withColumnRenamed("_payload", column)
+            new[column] = f"if({_winner(column)} IS NULL, old.{column}, {column}) AS {column}"
+        return pairs.selectExpr(self.key, "old", f"struct({', '.join(new.values())}) AS new")
+
+    def history(self, rows: DataFrame) -> DataFrame:
+        """Replay the backlog on ``rows``: one row per applied update, with what it overwrote and wrote."""
+        written = self.lookup.select(
+            F.col("id").alias("blob_id"), *(fingerprint(source).alias(c) for c, source in self.sources.items())
+        ).unpivot("blob_id", list(self.sources), "column_name", "new")
+        stored = rows.select(self.key, *(fingerprint(c).alias(c) for c in self.sources)).unpivot(
+            self.key, list(self.sources), "column_name", "stored"
+        )
+        replayed = look_back(
+            self._well_formed().join(written, ["blob_id", "column_name"]).distinct(),
+            keys=[self.key, "column_name"],
+            order=["committed_at", "update_id"],
+            sums={"n_earlier": F.lit(1)},
+            latest={"previous": F.col("new")},
+        )
+        return replayed.join(stored, [self.key, "column_name"]).selectExpr(
+            "update_id",
+            self.key,
+            "column_name",
+            "n_earlier + 1 AS version_no",
+            "coalesce(previous, stored).bytes AS old_bytes",
+            "new.bytes AS new_bytes",
+            "coalesce(previous, stored).sha256 IS DISTINCT FROM new.sha256 AS changed",
+        )
+
+    def _well_formed(self) -> DataFrame:
+        return self.updates.selectExpr(
+            "update_id", "committed_at", self.key, "lower(target_column) AS column_name", "blob_id"
+        ).where(F.col("column_name").isin(list(self.sources)) & F.col(self.key).isNotNull())
+
+    def _winners(self) -> DataFrame:
+        """One row per key with the latest update of each column. A busy key is reduced before the shuffle."""
+        known = self._well_formed().join(self.lookup.selectExpr("id AS blob_id"), "blob_id", "left_semi")
+        latest = "max(if(column_name = '{}', struct(committed_at, update_id, blob_id), NULL))"
+        return known.groupBy(self.key).agg(*(F.expr(latest.format(c)).alias(_winner(c)) for c in self.sources))
+
+    def _with_payload(self, rows: DataFrame, column: str, payload: Column) -> DataFrame:
+        """Add ``_payload``, an expression over the lookup row that the winner for ``column`` names."""
+        entries = self.lookup.select(F.col("id").alias("_blob_id"), payload.alias("_payload"))
+        return rows.join(entries, F.expr(f"{_winner(column)}.blob_id = _blob_id"), "left").drop("_blob_id")
+
+
+def _winner(column: str) -> str:
+    return f"_{column}_winner"

@@ -1,0 +1,101 @@
+"""Compare two versions of a table.
+
+The reports here work on pairs: one row per key with the structs ``old`` and ``new``, either of
+which is null where that version lacks the key. The structs hold lengths or fingerprints, so
+pairing never shuffles a large value.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stowage.functions.values import fingerprint
+from stowage.operators.placement import place_sizes, ref_of, size_of
+from stowage.sources.snapshot import Snapshot
+from stowage.spec import TableSpec
+
+
+def pair_versions(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pair two DataFrames with the same columns by their unique ``key``."""
+    values = F.struct(*(name for name in before.columns if name not in key))
+    return before.select(*key, values.alias("old")).join(after.select(*key, values.alias("new")), list(key), "full")
+
+
+def change_feed(pairs: DataFrame, key: Sequence[str], name: str | None) -> DataFrame:
+    """From pairs of fingerprints, one row per key and column whose value differs.
+
+    ``operation`` is SET if the old value was null, CLEAR if the new one is, and else REPLACE.
+    """
+    cells = ", ".join(
+        f"named_struct('column_name', '{column}', 'was', old.{column}, 'now', new.{column})"
+        for column in pairs.schema["old"].dataType.names
+    )
+    return (
+        pairs.selectExpr(*key, f"inline(array({cells}))")
+        .where("was.sha256 IS DISTINCT FROM now.sha256")
+        .withColumn("transaction_name", F.lit(name).cast("string"))
+        .selectExpr(
+            *key,
+            "column_name",
+            "transaction_name",
+            "CASE WHEN was.bytes IS NULL THEN 'SET' WHEN now.bytes IS NULL THEN 'CLEAR' ELSE 'REPLACE' END AS operation",
+            "was.bytes AS old_bytes",
+            "now.bytes AS new_bytes",
+        )
+    )
+
+
+def changes_between(before: Snapshot, after: Snapshot) -> DataFrame:
+    """`change_feed` for the variable-width columns of two versions of one table.
+
+    No side table is read, as references hold the fingerprints. If ``after`` only added layers,
+    just the keys in those layers are compared.
+    """
+    key, n_common = list(after.spec.key), len(before.version.layers)
+    old, new = before.base, after.base
+    if after.version.layers[:n_common] == before.version.layers:
+        added = after.only(after.version.layers[n_common:])
+        old, new = old.join(added.base_with_deletions().select(*key), key, "left_semi"), added.base
+    pairs = pair_versions(_stored_fingerprints(old, after.spec), _stored_fingerprints(new, after.spec), key)
+    return change_feed(pairs, key, after.version.name)
+
+
+def update_growth(pairs: DataFrame, spec: TableSpec) -> DataFrame:
+    """From pairs of lengths, how many rows went from each tier to each, and how their bytes changed."""
+    for version in ("old", "new"):
+        sized = pairs.selectExpr("old", "new", *(f"{version}.{f.name} AS {size_of(f.name)}" for f in spec.variable))
+        pairs = place_sizes(sized, spec).withColumn(version, F.expr("struct(tier, base_bytes, moved_bytes)"))
+    return pairs.groupBy(F.expr("old.tier AS old_tier"), F.expr("new.tier AS new_tier")).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(new.base_bytes > old.base_bytes) AS n_grown"),
+        F.expr("sum(new.base_bytes - old.base_bytes) AS base_delta"),
+        F.expr("sum(new.moved_bytes - old.moved_bytes) AS moved_delta"),
+    )
+
+
+def reconcile(source: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The pairs in which ``stored`` has drifted from ``source``, compared on the source's columns.
+
+    ``status`` is source_only, stored_only or changed; ``changed_columns`` lists what differs.
+    Null equals only null.
+    """
+    differing = ", ".join(f"if(old.{c} <=> new.{c}, NULL, '{c}')" for c in source.columns if c not in key)
+    return (
+        pair_versions(source, stored, key)
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(
+            "*",
+            "CASE WHEN new IS NULL THEN 'source_only' WHEN old IS NULL THEN 'stored_only' ELSE 'changed' END AS status",
+            f"if(old IS NULL OR new IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
+        )
+    )
+
+
+def _stored_fingerprints(base: DataFrame, spec: TableSpec) -> DataFrame:
+    columns = {field.name: fingerprint(field.name) for field in spec.variable}
+    for field in spec.movable:
+        ref = ref_of(field.name)
+        from_ref = F.expr(f"struct({ref}.bytes AS bytes, {ref}.sha256 AS sha256)")
+        columns[field.name] = F.when(F.expr(f"{ref} IS NULL"), columns[field.name]).otherwise(from_ref)
+    return base.select(*spec.key, *(value.alias(name) for name, value in columns.items()))

@@ -1,0 +1,114 @@
+"""Physical reports: where the rows of a written table are, and what its files hold."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from stowage.scratch import broadcast_if_small
+from stowage.sources.snapshot import Snapshot
+
+INVENTORY_SCHEMA = (
+    "dataset string, file_name string, row_group int, column_name string, n_values bigint,"
+    " stored_bytes bigint, uncompressed_bytes bigint"
+)
+
+
+def rows_per_file(table: Snapshot) -> DataFrame:
+    """One row per non-empty base file, with its row count and its least and greatest row by the stored order.
+
+    ``file_no`` numbers the files from 1 by their least row, and ``rows_before`` counts the rows of
+    all earlier files. Only this summary, one row per file, is ranked in one place.
+    """
+    position = F.struct(*table.spec.order)
+    in_order = Window.orderBy("least", "file_path")
+    return (
+        _with_file_columns(table)
+        .groupBy("file_path")
+        .agg(F.count("*").alias("n_rows"), F.min(position).alias("least"), F.max(position).alias("greatest"))
+        .select(
+            "*",
+            F.row_number().over(in_order).alias("file_no"),
+            (F.sum("n_rows").over(in_order) - F.col("n_rows")).alias("rows_before"),
+        )
+    )
+
+
+def locate_rows(table: Snapshot) -> DataFrame:
+    """The base rows with their real positions. These change on a rewrite, so they are no keys.
+
+    ``slot_no`` is the position in file ``file_no`` from 0, ``address`` both as ``(file:slot)``,
+    and ``row_no`` the position from 1 when the files are read one after another.
+    """
+    files = broadcast_if_small(rows_per_file(table).select("file_path", "file_no", "rows_before"))
+    return (
+        _with_file_columns(table)
+        .join(files, "file_path")
+        .selectExpr("*", "'(' || file_no || ':' || slot_no || ')' AS address", "rows_before + slot_no + 1 AS row_no")
+        .drop("file_path", "rows_before")
+    )
+
+
+def datasets_of(table: Snapshot) -> dict[str, list[str]]:
+    """The folders of a table by what they hold: ``base``, and ``side/<column>`` for moved values."""
+    return {"base": table.base_folders} | {f"side/{name}": folders for name, folders in table.side_folders.items()}
+
+
+def list_files(spark: SparkSession, datasets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``dataset``, ``path``, ``file_name`` and ``used_bytes`` of every Parquet file, without opening any."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    listings = [
+        reader.load(list(folders)).select(F.lit(name), "path", "length") for name, folders in datasets.items() if folders
+    ]
+    nothing = spark.sql("SELECT '' AS dataset, '' AS path, 0L AS used_bytes WHERE false")
+    return reduce(DataFrame.union, listings, nothing).withColumn("file_name", F.substring_index("path", "/", -1))
+
+
+def file_fill(files: DataFrame, target_bytes: int, small_below: float = 0.25) -> DataFrame:
+    """For each of `list_files`, how much of ``target_bytes`` it fills, and whether that is too little."""
+    return files.selectExpr(
+        "dataset",
+        "file_name",
+        "used_bytes",
+        f"greatest({target_bytes} - used_bytes, 0) AS free_bytes",
+        f"used_bytes / {target_bytes} AS fill_ratio",
+        f"used_bytes < {small_below * target_bytes} AS is_small",
+    )
+
+
+def storage_inventory(files: DataFrame) -> DataFrame:
+    """For each of `list_files`, one row per row group and column, from footers read on the executors."""
+
+    def read_footers(batches):
+        # Self-contained, so that executors need PyArrow but not this library.
+        from urllib.parse import quote
+
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow.fs import FileSystem
+
+        text, count = pa.string(), pa.int64()
+        types = [text, text, pa.int32(), text, count, count, count]
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            file_system, path = FileSystem.from_uri(quote(file["path"].replace("s3a://", "s3://", 1), safe=":/@"))
+            footer = pq.read_metadata(path, filesystem=file_system)
+            chunks = [
+                (file["dataset"], file["file_name"], group, chunk.path_in_schema, chunk.num_values,
+                 chunk.total_compressed_size, chunk.total_uncompressed_size)
+                for group in range(footer.num_row_groups)
+                for chunk in map(footer.row_group(group).column, range(footer.num_columns))
+            ]
+            if chunks:
+                yield pa.record_batch([pa.array(*column) for column in zip(zip(*chunks), types)], names=names)
+
+    names = [column.split()[0] for column in INVENTORY_SCHEMA.split(",")]
+    return files.select("dataset", "path", "file_name").mapInArrow(read_footers, INVENTORY_SCHEMA)
+
+
+def _with_file_columns(table: Snapshot) -> DataFrame:
+    if any(layer.supersedes for layer in table.version.layers):
+        raise ValueError("the table has superseded rows in its files; compact it before asking for positions")
+    if not table.version.layers:
+        return table.base.selectExpr("*", "'' AS file_path", "0L AS slot_no")
+    return table.base.selectExpr("*", "_metadata.file_path", "_metadata.row_index AS slot_no")

@@ -1,0 +1,137 @@
+"""Logical space reports. Bytes are those of the values themselves, before any compression."""
+
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stowage.functions.values import byte_length
+from stowage.operators.ordering import top_per_group
+from stowage.operators.placement import place, place_sizes, ref_of, size_of, stored_tier, width_sql, with_sizes
+from stowage.sources.snapshot import Snapshot
+from stowage.spec import Placement, TableSpec, identifier
+
+MEGABYTE = 1 << 20
+
+
+def footprint(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
+    """Rows and bytes per group and tier, for plain rows or the base rows of a written table.
+
+    ``payload_bytes`` and ``n_payloads`` cover the non-null values of unbounded columns, wherever
+    they are. A value counts once for each row that carries it, even if it is stored only once.
+    """
+    return _per_tier(place(rows, spec), by)
+
+
+def location_usage(table: Snapshot) -> DataFrame:
+    """Two rows: the number and bytes of the table's base rows, and of the values they keep apart."""
+    return place(table.base, table.spec).agg(
+        F.expr("count(*) AS n_base"),
+        F.expr("coalesce(sum(base_bytes), 0) AS base_bytes"),
+        F.expr("coalesce(sum(n_moved), 0) AS n_side"),
+        F.expr("coalesce(sum(moved_bytes), 0) AS side_bytes"),
+    ).selectExpr("stack(2, 'base', n_base, base_bytes, 'side', n_side, side_bytes) AS (location, n_rows, total_bytes)")
+
+
+def read_cost(table: Snapshot, reads: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Do each of ``reads``, a list of columns, and total per tier the bytes it delivers, under its name."""
+    spec, scans = table.spec, []
+    for label, columns in reads.items():
+        fields = [spec[name] for name in columns]
+        lengths = {field.name: byte_length for field in fields if field in spec.variable}
+        rows = table.fetch(table.base, list(lengths), lengths).withColumnsRenamed({n: size_of(n) for n in lengths})
+        delivered = (F.expr(f"{width_sql(fields if other == label else [])} AS {other}") for other in reads)
+        scans.append(rows.select(stored_tier(spec).alias("tier"), *delivered))
+    return reduce(DataFrame.union, scans).groupBy("tier").agg(*(F.sum(label).alias(label) for label in reads))
+
+
+def projection_cost(rows: DataFrame, spec: TableSpec, projections: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The bytes that a scan of each list of columns needs, and their share of the whole, from one pass."""
+    totals = with_sizes(rows, spec).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"sum({width_sql(spec.stored)}) AS _whole"),
+        *(
+            F.expr(f"coalesce(sum({width_sql(spec[name] for name in columns)}), 0)").alias(label)
+            for label, columns in projections.items()
+        ),
+    )
+    return totals.unpivot(["n_rows", "_whole"], list(projections), "projection", "logical_bytes").selectExpr(
+        "projection", "n_rows", "logical_bytes", "try_divide(logical_bytes, _whole) AS share"
+    )
+
+
+def compare_policies(
+    rows: DataFrame, spec: TableSpec, policies: Mapping[str, Placement], fill_nulls: Collection[str] = ()
+) -> DataFrame:
+    """The `footprint` that ``rows`` would have under each policy, from one pass over them.
+
+    Under the policies named in ``fill_nulls``, a null first gives way to its column's default.
+    """
+    sized = with_sizes(rows, spec).selectExpr(*(f"{size_of(f.name)} AS {f.name}" for f in spec.variable))
+    for label, placement in policies.items():
+        defaults = {f.name: f.default if label in fill_nulls and f.default else "NULL" for f in spec.variable}
+        lengths = (f"coalesce({name}, octet_length({value})) AS {size_of(name)}" for name, value in defaults.items())
+        outcome = "struct(tier, base_bytes, moved_bytes, n_moved, large_bytes, n_large)"
+        placed = place_sizes(sized.selectExpr("*", *lengths), spec.but(placement=placement))
+        sized = placed.selectExpr(*sized.columns, f"{outcome} AS {identifier(label)}")
+    return _per_tier(sized.unpivot([], list(policies), "policy", "outcome").select("policy", "outcome.*"), ["policy"])
+
+
+def register_footprint_function(name: str, copies: Mapping[int, tuple[DataFrame, TableSpec]]) -> None:
+    """Offer the `footprint` of a table's copies to SQL as ``FROM name(copy_id)``; null means all.
+
+    Copies that a call does not ask for are not read.
+    """
+    name = identifier(name)
+    report = reduce(
+        DataFrame.union,
+        (footprint(rows, spec).selectExpr(f"{copy_id} AS copy_id", "*") for copy_id, (rows, spec) in copies.items()),
+    )
+    report.createOrReplaceTempView(f"{name}_by_copy")
+    report.sparkSession.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted INT DEFAULT NULL) RETURNS TABLE
+            RETURN SELECT * FROM {name}_by_copy WHERE wanted IS NULL OR copy_id = wanted"""
+    )
+
+
+def widest_rows(rows: DataFrame, spec: TableSpec, by: Sequence[str], n: int) -> DataFrame:
+    """The ``n`` widest rows of each group, ties to the smaller key, with the longest value of each."""
+    lengths = {field.name: f"coalesce({size_of(field.name)}, 0)" for field in spec.variable}
+    longest = f"greatest(0, {', '.join(lengths.values())})"
+    first_longest = " ".join(f"WHEN {length} THEN '{name}'" for name, length in lengths.items())
+    measured = with_sizes(rows, spec).selectExpr(
+        *by,
+        *spec.key,
+        f"{width_sql(spec.stored)} AS row_bytes",
+        f"CASE {longest} {first_longest} END AS widest_column",
+        f"{longest} AS widest_bytes",
+    )
+    return top_per_group(measured, by, [F.desc("row_bytes"), *spec.key], n)
+
+
+def value_sharing(table: Snapshot, column: str) -> DataFrame:
+    """For each stored value of ``column`` that is in use: how many rows share it, and the bytes that saves."""
+    ref = ref_of(column)
+    users = (
+        table.base.where(f"{ref} IS NOT NULL")
+        .groupBy(f"{ref}.stored_in", f"{ref}.sha256")
+        .agg(F.expr("count(*) AS n_rows"), F.min(table.spec.key[0]).alias("first_key"))
+    )
+    stored = table.side(column).select("stored_in", "sha256", byte_length("value").alias("value_bytes"))
+    return stored.join(users, ["stored_in", "sha256"]).selectExpr(
+        "sha256", "value_bytes", "n_rows", "first_key", "value_bytes * (n_rows - 1) AS saved_bytes"
+    )
+
+
+def _per_tier(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    return placed.groupBy(*by, "tier").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("sum(n_moved) AS n_moved"),
+        F.expr("sum(n_large) AS n_payloads"),
+        F.expr("sum(base_bytes) AS base_bytes"),
+        F.expr("max(base_bytes) AS max_base_bytes"),
+        F.expr("sum(moved_bytes) AS moved_bytes"),
+        F.expr("sum(large_bytes) AS payload_bytes"),
+        F.expr(f"sum(base_bytes + moved_bytes) / {MEGABYTE} AS space_mb"),
+    )

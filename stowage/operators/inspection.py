@@ -1,0 +1,72 @@
+"""Look at large values without handling them whole: one by one, by distribution, or by sample."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowage.functions.text import unpadded_length
+from stowage.functions.values import byte_length, leading_hex, sha256
+from stowage.operators.placement import TIERS, place
+from stowage.spec import TableSpec
+
+
+def inspect_values(rows: DataFrame, spec: TableSpec, columns: Sequence[str], head: int = 16) -> DataFrame:
+    """One row per non-null value: its length, digest, first ``head`` bytes and, for text, characters."""
+
+    def describe(name: str) -> Column:
+        characters = unpadded_length(name) if spec[name].stored_type == "string" else F.lit(None)
+        return F.struct(
+            byte_length(name).alias("value_bytes"),
+            sha256(name).alias("value_sha256"),
+            leading_hex(F.col(name), head).alias("head_hex"),
+            characters.cast("bigint").alias("text_len"),
+        )
+
+    return (
+        rows.select(*spec.key, *(describe(name).alias(name) for name in columns))
+        .unpivot(list(spec.key), list(columns), "column_name", "described")
+        .select(*spec.key, "column_name", "described.*")
+        .where("value_bytes IS NOT NULL")
+    )
+
+
+def size_quantiles(
+    rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int], accuracy: int = 10_000
+) -> DataFrame:
+    """Percentiles of the lengths of non-null values, off by at most 1/``accuracy`` in rank."""
+    fractions = [percentile / 100 for percentile in percentiles]
+    return (
+        rows.select(*(byte_length(name).alias(name) for name in columns))
+        .unpivot([], list(columns), "column_name", "length")
+        .where("length IS NOT NULL")
+        .groupBy("column_name")
+        .agg(F.count("*").alias("n_values"), F.percentile_approx("length", fractions, accuracy).alias("size_bytes"))
+        .withColumn("percentile", F.lit(list(percentiles)))
+        .selectExpr("column_name", "n_values", "inline(arrays_zip(percentile, size_bytes)) AS (percentile, size_bytes)")
+        .select("column_name", "percentile", "n_values", "size_bytes")
+    )
+
+
+def sampled_tiers(rows: DataFrame, spec: TableSpec, one_in: int) -> DataFrame:
+    """Estimate the rows in every tier from a sample of one row in ``one_in``.
+
+    A hash of the key draws the sample, so it does not depend on a row's size or on file layout.
+    """
+    sample = rows.where(F.pmod(F.xxhash64(*spec.key), F.lit(one_in)) == 0)
+    return (
+        place(sample, spec)
+        .agg(*(F.expr(f"count_if(tier = '{tier}') AS {tier}") for tier in TIERS))
+        .unpivot([], list(TIERS), "tier", "n_sampled")
+        .withColumn("approx_rows", F.expr(f"n_sampled * {one_in}"))
+    )
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """One row per column: its name, position from 1 and type, and the numbers of rows and of nulls."""
+    columns = ", ".join(
+        f"named_struct('column_name', '{name.lower()}', 'column_no', {position}, 'data_type', '{data_type}',"
+        f" 'n_rows', count(*), 'n_null', count(*) - count({name}))"
+        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
+    )
+    return rows.agg(F.expr(f"array({columns}) AS columns")).selectExpr("inline(columns)")

@@ -1,0 +1,112 @@
+"""Check, append and merge rows that are offered for a table.
+
+An offer has the table's columns, an ``intake_id``, a ``batch_id`` and a ``received_at`` time.
+Rows with the same ``intake_id`` are redeliveries of one offer. ``omitted`` maps a column to the
+flag by which a sender says that it left the column out, which differs from sending null.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stowage.operators.constraints import apply_defaults, broken_rules, is_valid, split_valid
+from stowage.operators.ordering import latest_per_key
+from stowage.operators.placement import ref_of
+from stowage.operators.updates import base_rows_of
+from stowage.scratch import broadcast_if_small, materialize
+from stowage.sources import parquet
+from stowage.sources.snapshot import Snapshot
+from stowage.sources.table import Table
+
+ARRIVAL = ("received_at", "intake_id")
+
+
+def key_violations(offers: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that are offered more than once, or offered although they are stored. Null keys are ignored."""
+    key = list(key)
+    per_key = (
+        offers.select(*key, "batch_id", "intake_id")
+        .dropna(subset=key)
+        .distinct()
+        .groupBy(*key)
+        .agg(
+            F.expr("count(*) AS n_offers"),
+            F.expr("count(DISTINCT batch_id) AS n_batches"),
+            F.expr("min(intake_id) AS first_intake_id"),
+        )
+    )
+    return (
+        per_key.join(stored.selectExpr(*key, "true AS already_stored"), key, "left")
+        .fillna({"already_stored": False})
+        .where("n_offers > 1 OR already_stored")
+    )
+
+
+def validated_append(table: Table, offers: DataFrame, omitted: Mapping[str, str], quarantine: str) -> DataFrame:
+    """Append the offers that the table's rules admit, and write the others to the folder ``quarantine``.
+
+    Returns each offer's id, key and ``outcome``: invalid if it breaks a column rule, key_stored,
+    key_repeated if a valid offer of its key arrived earlier, or loaded.
+    """
+    current = table.snapshot()
+    spec, key = current.spec, list(current.spec.key)
+
+    # Outcomes are decided on ids alone, so the offers' bytes are shuffled once, by their unique id.
+    brief = materialize(offers.select(*ARRIVAL, *key, is_valid(spec).alias("valid")).distinct())
+    first_offers = (
+        brief.where("valid")
+        .groupBy(*key)
+        .agg(F.min(F.struct(*ARRIVAL)).intake_id.alias("first_id"))
+        .join(current.base.selectExpr(*key, "true AS stored"), key, "left")
+    )
+    outcomes = brief.join(broadcast_if_small(first_offers), key, "left").selectExpr(
+        "intake_id",
+        *key,
+        """CASE WHEN NOT valid OR first_id IS NULL THEN 'invalid'
+                WHEN stored THEN 'key_stored'
+                WHEN intake_id != first_id THEN 'key_repeated'
+                ELSE 'loaded' END AS outcome""",
+    )
+    judged = materialize(offers.dropDuplicates(["intake_id"]).join(outcomes.drop(*key), "intake_id", "left"))
+
+    parquet.write(judged.where("outcome != 'loaded'").withColumn("broken_rules", broken_rules(spec)), quarantine)
+    admitted = apply_defaults(judged.where("outcome = 'loaded'"), spec, omitted)
+    table.append(admitted.select(*(field.name for field in spec.stored)), check_key=False)
+    return outcomes
+
+
+def resolve_offers(current: Snapshot, offers: DataFrame, omitted: Mapping[str, str]) -> DataFrame:
+    """The row that the latest offer of each key asks for.
+
+    An omitted column keeps its stored value, by reference if it was moved. For a new key it gets
+    the column's default. The struct ``stored`` has the fixed-width columns of the row that is
+    being replaced, and is null for a new key.
+    """
+    spec, key = current.spec, list(current.spec.key)
+    names = [field.name for field in spec.stored]
+    latest = latest_per_key(offers.select(*names, *ARRIVAL, *omitted.values()), key, ARRIVAL)
+    stored = base_rows_of(current, offers).selectExpr(*key, "struct(*) AS stored")
+    columns = {name: name for name in names}
+    for name, flag in omitted.items():
+        columns[name] = f"if({flag} AND stored IS NOT NULL, stored.{name}, {name}) AS {name}"
+        if spec[name] in spec.movable:
+            columns[ref_of(name)] = f"if({flag}, stored.{ref_of(name)}, NULL) AS {ref_of(name)}"
+    fixed = ", ".join(f"stored.{field.name} AS {field.name}" for field in spec.stored if field not in spec.variable)
+    return materialize(
+        apply_defaults(latest, spec, omitted)
+        .join(stored.hint("merge"), key, "left")
+        .selectExpr(*columns.values(), f"if(stored IS NULL, NULL, struct({fixed})) AS stored")
+    )
+
+
+def upsert_offers(table: Table, offers: DataFrame, omitted: Mapping[str, str], quarantine: str) -> DataFrame:
+    """Merge the latest valid offer of each key into the table; invalid ones go to ``quarantine``.
+
+    Returns the merged keys with their ``action``, inserted or updated.
+    """
+    valid, invalid = split_valid(offers, table.spec)
+    parquet.write(invalid.dropDuplicates(["intake_id"]), quarantine)
+    resolved = resolve_offers(table.snapshot(), valid, omitted)
+    table.upsert(resolved.drop("stored"), check_key=False)
+    return resolved.selectExpr(*table.spec.key, "if(stored IS NULL, 'inserted', 'updated') AS action")

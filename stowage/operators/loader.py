@@ -1,0 +1,85 @@
+"""The loader: fill a table with customers that each carry a payload, and log how long it took."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stowage.functions.times import utc_now
+from stowage.model import KEY, LARGE_PAYLOAD, LOGO, LOGO_FIELD, MASTER, PAYLOAD_SOURCES, RUN_LOG, SMALL_PAYLOAD
+from stowage.operators.appends import insert_values
+from stowage.operators.lookup import pick_payload
+from stowage.operators.runs import with_duration
+from stowage.sources.catalog import Namespace
+from stowage.sources.snapshot import Snapshot
+from stowage.sources.table import Table
+from stowage.spec import TableSpec
+
+
+def append_with_logo(table: Table, customers: DataFrame, lookup: DataFrame, payload_id: int) -> Snapshot:
+    """Append ``customers``, each with the lookup's picture ``payload_id``; none if that id is absent.
+
+    A picture too large for any row is stored once, and every row refers to it.
+    """
+    payload = pick_payload(lookup, payload_id, PAYLOAD_SOURCES[LOGO], table.spec, LOGO)
+    return table.append(payload.attach(customers), shared=payload.shared)
+
+
+class RunLog:
+    """The log of the loads in a namespace. It is created if absent, and only ever appended to."""
+
+    def __init__(self, namespace: Namespace):
+        self.table = namespace.catalog_table("load_runs", RUN_LOG)
+
+    def record(self, name: str, n_requested: int, load: Callable[[], Snapshot]) -> Snapshot:
+        """Run ``load``, which fills an empty table, and log it with its real start and end."""
+        start = utc_now()
+        loaded = load()
+        run = {
+            "name": name,
+            "num_of_rows": n_requested,
+            "start_date": start,
+            "end_date": utc_now(),
+            "rows_written": loaded.n_stored_rows,
+        }
+        insert_values(self.table, run)
+        return loaded
+
+    def report(self) -> DataFrame:
+        """All runs in id order, with their durations."""
+        return with_duration(self.table.read()).orderBy("id")
+
+
+class Loader:
+    """Loads the customers of ``source``, defined by ``source_spec``, into the table ``target``."""
+
+    def __init__(
+        self,
+        namespace: Namespace,
+        source: DataFrame,
+        lookup: DataFrame,
+        source_spec: TableSpec = MASTER,
+        target: str = "customers",
+    ):
+        self._namespace, self._source, self._lookup, self._target = namespace, source, lookup, target
+        self._spec = source_spec.with_fields(LOGO_FIELD)
+        self.log = RunLog(namespace)
+
+    @property
+    def target(self) -> Table:
+        return self._namespace.versioned_table(self._target, self._spec)
+
+    def run(self, name: str, row_count: int = 0, small_picture: bool = False, recreate: bool = False) -> DataFrame:
+        """Empty the target, load the customers with keys 1 to ``row_count``, and return the run log.
+
+        A count of 0 stands for the number of source rows; keys outside the range are not loaded,
+        even where gaps leave room. ``recreate`` rebuilds the target from the source's definition
+        plus a logo column. Otherwise it is truncated, and keeps the definition it has.
+        """
+        row_count = row_count or self._source.count()
+        target = self._namespace.versioned_table(self._target, self._spec, recreate=bool(recreate))
+        target.truncate()
+        customers = self._source.where(F.col(KEY).between(1, row_count))
+        payload_id = SMALL_PAYLOAD if small_picture else LARGE_PAYLOAD
+        self.log.record(name, row_count, lambda: append_with_logo(target, customers, self._lookup, payload_id))
+        return self.log.report()

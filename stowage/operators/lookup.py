@@ -1,0 +1,53 @@
+"""Give many rows a value from the payload lookup, without copying a large value into each."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowage.operators.offload import REF_TYPE, Shared, always_moves, pending_ref
+from stowage.operators.placement import ref_of
+from stowage.spec import TableSpec
+
+
+@dataclass(frozen=True)
+class Payload:
+    """One lookup value, as the ``cells`` to set in each row and the ``shared`` values to write once."""
+
+    found: bool
+    cells: dict[str, Column]
+    shared: Shared
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Every row with the payload; no rows if the lookup does not have it."""
+        return rows.withColumns(self.cells) if self.found else rows.limit(0)
+
+
+def as_cells(value: Column, spec: TableSpec, name: str) -> dict[str, Column]:
+    """The base-row cells for putting ``value`` in column ``name``.
+
+    A value that is sure to leave its row travels as a reference, so it is hashed and stored once.
+    """
+    if spec[name] not in spec.movable:
+        return {name: value}
+    apart = always_moves(value, spec, name)
+    return {name: F.when(~apart, value), ref_of(name): F.when(apart, pending_ref(value))}
+
+
+def pick_payload(lookup: DataFrame, payload_id: int, source: str, spec: TableSpec, name: str) -> Payload:
+    """Take column ``source`` of the lookup row with ``payload_id``, for column ``name`` of a table.
+
+    The one cell becomes a literal, so attaching it to a table of any size needs no join.
+    """
+    chosen = lookup.where(F.col("id") == payload_id).select(F.col(source).alias("value"))
+    cells = as_cells(F.col("value"), spec, name)
+    matches = chosen.select(*(cell.alias(column) for column, cell in cells.items())).take(2)
+    if len(matches) > 1:
+        raise ValueError(f"the lookup has several rows with id {payload_id}")
+    if not matches:
+        return Payload(False, {}, {})
+    ref = matches[0].asDict().get(ref_of(name))
+    if ref is None:
+        return Payload(True, {name: F.lit(matches[0][name])}, {})
+    literal_ref = F.struct(*map(F.lit, ref)).cast(REF_TYPE)
+    return Payload(True, {name: F.lit(None), ref_of(name): literal_ref}, {name: chosen})

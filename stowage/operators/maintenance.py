@@ -1,0 +1,65 @@
+"""Keep a written table healthy: merge its small files, and check that its references hold."""
+
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stowage.operators.files import list_files
+from stowage.operators.placement import ref_of
+from stowage.sources.snapshot import Snapshot
+from stowage.sources.table import Table
+
+TARGET_FILE_BYTES = 128 << 20
+
+
+def compact_small_files(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the table into ordered files of about ``target_bytes``, never more than it had.
+
+    Readers switch to them all at once. Returns the count and sizes of the base files before and after.
+    """
+    before = _file_sizes(table.snapshot(), "before")
+    old = before.first()
+    n_files = max(1, min(old.n_files, math.ceil(old.total_bytes / target_bytes)))
+    return before.union(_file_sizes(table.compact(n_files), "after"))
+
+
+def audit_references(table: Snapshot) -> DataFrame:
+    """Check every reference and every stored value of a table; one row per column that can move.
+
+    ``n_dangling`` counts rows whose value is missing and ``n_corrupt`` values whose bytes do not
+    match their digest: both should be 0. ``n_unused`` and ``unused_bytes`` are the values that no
+    row refers to any more, which a compaction would leave behind.
+    """
+    reports = []
+    for field in table.spec.movable:
+        ref = ref_of(field.name)
+        users = table.base.where(f"{ref} IS NOT NULL").groupBy(f"{ref}.stored_in", f"{ref}.sha256").count()
+        stored = table.side(field.name).selectExpr(
+            "stored_in", "sha256", "bigint(octet_length(value)) AS length", "sha2(value, 256) <=> sha256 AS intact"
+        )
+        report = stored.join(users, ["stored_in", "sha256"], "full").selectExpr(
+            f"'{field.name}' AS column_name",
+            "coalesce(sum(count), 0) AS n_references",
+            "count(intact) AS n_values",
+            "coalesce(sum(length), 0) AS value_bytes",
+            "coalesce(sum(count) FILTER (WHERE intact IS NULL), 0) AS n_dangling",
+            "count_if(NOT intact) AS n_corrupt",
+            "count_if(count IS NULL) AS n_unused",
+            "coalesce(sum(length) FILTER (WHERE count IS NULL), 0) AS unused_bytes",
+        )
+        reports.append(report)
+    if not reports:
+        raise ValueError("the table keeps no values apart, so it has no references to check")
+    return reduce(DataFrame.union, reports)
+
+
+def _file_sizes(table: Snapshot, stage: str) -> DataFrame:
+    return list_files(table.spark, {"base": table.base_folders}).selectExpr(
+        f"'{stage}' AS stage",
+        "count(*) AS n_files",
+        "coalesce(sum(used_bytes), 0) AS total_bytes",
+        "min(used_bytes) AS min_bytes",
+        "max(used_bytes) AS max_bytes",
+    )

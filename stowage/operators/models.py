@@ -1,0 +1,77 @@
+"""Least-squares cost models. Each is fitted from moments that one distributed aggregation gathers."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowage.operators.runs import by_variant
+from stowage.scratch import broadcast_if_small
+
+# Features more nearly collinear than this are treated as saying the same thing.
+COLLINEAR_BELOW = 1e-13
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """``intercept`` plus each feature column times its weight."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def predict(self) -> Column:
+        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+
+
+def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
+    """Fit ``label`` to ``features`` over the rows that have them all; None if there is no such row.
+
+    A constant or redundant feature does not fail the fit: the smallest of the best fits is taken.
+    """
+    columns = [*features, label]
+    moments = (
+        rows.dropna(subset=columns)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.array(*(F.avg(name) for name in columns)).alias("means"),
+            F.array(*(F.covar_pop(a, b) for a in features for b in columns)).alias("covariances"),
+        )
+        .first()
+    )
+    if not moments.n_rows:
+        return None
+    means = np.array(moments.means)
+    covariances = np.array(moments.covariances).reshape(len(features), len(columns))
+    spread = np.sqrt(np.diag(covariances))
+    scale = np.where(spread > 0, spread, 1.0)
+    correlations = covariances[:, :-1] / np.outer(scale, scale)
+    weights = np.linalg.lstsq(correlations, covariances[:, -1] / scale, rcond=COLLINEAR_BELOW)[0] / scale
+    return LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(features, weights.tolist())))
+
+
+def expected_durations(runs: DataFrame) -> DataFrame:
+    """Give every run, finished or not, the duration that its variant's timed runs suggest for its size.
+
+    ``ms_per_row`` and ``expected_ms`` are null for a variant with fewer than two different sizes.
+    """
+    runs = by_variant(runs)
+    lines = (
+        runs.where("timed_ms IS NOT NULL")
+        .groupBy("variant")
+        .agg(
+            F.expr("count(*) AS n_train"),
+            F.expr("if(min(num_of_rows) < max(num_of_rows), regr_slope(timed_ms, num_of_rows), NULL) AS ms_per_row"),
+            F.expr("avg(num_of_rows) AS mean_rows"),
+            F.expr("avg(timed_ms) AS mean_ms"),
+        )
+    )
+    return runs.join(broadcast_if_small(lines), "variant", "left").selectExpr(
+        "id",
+        "variant",
+        "coalesce(n_train, 0) AS n_train",
+        "diff_ms AS actual_ms",
+        "ms_per_row",
+        "mean_ms + ms_per_row * (num_of_rows - mean_rows) AS expected_ms",
+    )

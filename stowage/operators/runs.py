@@ -1,0 +1,82 @@
+"""Reports over a log of load runs: ``id``, ``name``, ``num_of_rows``, ``start_date`` and ``end_date``."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowage.functions.times import format_millis, millis_between
+from stowage.operators.ordering import look_back
+from stowage.scratch import broadcast_if_small
+
+
+def with_duration(runs: DataFrame) -> DataFrame:
+    """Add ``diff_ms`` and its formatted ``diff_text``, both null for a run without an end."""
+    return runs.withColumn("diff_ms", millis_between("start_date", "end_date")).withColumn(
+        "diff_text", format_millis("diff_ms")
+    )
+
+
+def by_variant(runs: DataFrame) -> DataFrame:
+    """Each run with its ``variant``, the name without case or padding, and its duration.
+
+    ``timed_ms`` is the duration where it can be trusted: the run has ended, and not before it began.
+    """
+    return with_duration(runs).selectExpr(
+        "id", "lower(rtrim(name)) AS variant", "num_of_rows", "diff_ms", "if(diff_ms >= 0, diff_ms, NULL) AS timed_ms"
+    )
+
+
+def throughput(runs: DataFrame) -> DataFrame:
+    """Per variant: runs, rows, total and exact median duration, and rows per second of the timed runs.
+
+    Spark's own median gathers a group's values in one task. Here the durations are ranked across
+    tasks instead, and the one or two that sit in the middle are picked by their rank.
+    """
+    durations = by_variant(runs).groupBy("variant", "timed_ms").agg(
+        F.expr("count(*) AS runs"), F.expr("count(timed_ms) AS timed"), F.expr("sum(num_of_rows) AS n_rows")
+    )
+    ranked = look_back(durations, ["variant"], ["timed_ms"], sums={"shorter": F.col("timed")})
+    totals = ranked.groupBy("variant").agg(F.sum("timed").alias("n_timed"))
+    in_the_middle = "2 * shorter <= n_timed AND n_timed <= 2 * (shorter + timed)"
+    return (
+        ranked.join(broadcast_if_small(totals), "variant")
+        .groupBy("variant")
+        .agg(
+            F.expr("sum(runs) AS n_runs"),
+            F.expr("sum(timed) AS n_timed"),
+            F.expr("sum(if(timed > 0, n_rows, 0)) AS total_rows"),
+            F.expr("coalesce(sum(timed * timed_ms), 0) AS total_ms"),
+            F.expr(f"avg(if({in_the_middle}, timed_ms, NULL)) AS median_ms"),
+        )
+        .withColumn("rows_per_second", F.expr("try_divide(1000D * total_rows, total_ms)"))
+    )
+
+
+def events_during_runs(runs: DataFrame, events: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
+    """For each finished run, the events of each of ``kinds`` from its start up to but not including its end.
+
+    Runs overlap freely, so a range join would pair each event with many of them. Instead the
+    events are counted up along one timeline, and a run's count is the difference between its ends.
+    """
+    moments = (
+        events.select("event_id", "ts", *(kind.cast("int").alias(name) for name, kind in kinds.items()))
+        .distinct()
+        .groupBy("ts")
+        .agg(*(F.sum(name).alias(f"_{name}") for name in kinds))
+    )
+    ends = runs.where("end_date IS NOT NULL").selectExpr(
+        "id", "name", "stack(2, start_date, -1, greatest(start_date, end_date), 1) AS (ts, sign)"
+    )
+    # At the same instant, the ends of runs come before the events.
+    counted = look_back(
+        moments.unionByName(ends, allowMissingColumns=True),
+        keys=[],
+        order=["ts", F.asc_nulls_last("id")],
+        sums={name: F.col(f"_{name}") for name in kinds},
+    )
+    return (
+        counted.where("id IS NOT NULL")
+        .groupBy("id", "name")
+        .agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in kinds))
+    )

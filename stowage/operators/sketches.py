@@ -1,0 +1,46 @@
+"""Page statistics from fixed-size sketches: one pass, and no shuffle of the pages themselves."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def distinct_pages(events: DataFrame, log2_buckets: int = 15) -> DataFrame:
+    """Per database and event name: the exact number of page events and about how many different pages.
+
+    The standard error is about 1.04 over the square root of the number of buckets: 0.6% by default.
+    """
+    return (
+        events.dropna(subset=["database_name", "file_id", "page_id"])
+        .groupBy(F.lower("database_name").alias("database_name"), "event_name")
+        .agg(
+            F.expr("count(*) AS n_events"),
+            F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(file_id, page_id), {log2_buckets})) AS approx_pages"),
+        )
+    )
+
+
+def hot_pages(events: DataFrame, min_share: float) -> DataFrame:
+    """The pages that draw about ``min_share`` of the events or more, by a frequent-items sketch.
+
+    Counts are off by less than a quarter of ``min_share`` of all events. So every page at or above
+    that share is reported, and none below half of it.
+    """
+    n_reported = math.ceil(2 / min_share)
+    n_tracked = math.ceil(16 / min_share)
+    return (
+        events.dropna(subset=["file_id", "page_id"])
+        .agg(
+            F.expr(f"approx_top_k(file_id || ':' || page_id, {n_reported}, {n_tracked}) AS pages"),
+            F.expr("count(*) AS n_events"),
+        )
+        .selectExpr("inline(pages)", "n_events")
+        .where(f"count >= {0.75 * min_share}D * n_events")
+        .selectExpr(
+            "int(split_part(item, ':', 1)) AS file_id",
+            "bigint(split_part(item, ':', 2)) AS page_id",
+            "count AS approx_events",
+            "n_events",
+        )
+    )

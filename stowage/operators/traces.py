@@ -1,0 +1,136 @@
+"""Questions about a server's event feed: locks, batches and page splits.
+
+Events happen in the order of ``ts``, then ``event_id``, and rows with the same ``event_id`` are
+copies. The conditions here apply to batch DataFrames and to streams alike.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowage.functions.text import equals_ignore_case
+from stowage.functions.times import micros_between
+from stowage.operators.ordering import look_back
+from stowage.operators.trees import climb
+from stowage.scratch import spill
+
+# Event names in the feed.
+PAGE_WRITE, PAGE_SPLIT = "physical_page_write", "page_split"
+LOCK_ACQUIRED, LOCK_RELEASED = "lock_acquired", "lock_released"
+BATCH_STARTING, BATCH_COMPLETED = "sql_batch_starting", "sql_batch_completed"
+
+# A page lock belongs to one session and one page.
+LOCK = ("session_id", "file_id", "page_id")
+
+
+def events_named(database: str, *names: str) -> Column:
+    """Events of the given kinds in ``database``, whose name may be in any case."""
+    return F.col("event_name").isin(*names) & equals_ignore_case("database_name", database)
+
+
+def page_lock_events(database: str, *names: str) -> Column:
+    """Page locks being taken or released, or only the kinds in ``names``."""
+    return events_named(database, *names or (LOCK_ACQUIRED, LOCK_RELEASED)) & F.expr("resource_type = 'PAGE'")
+
+
+def user_batch_events(database: str) -> Column:
+    """Batches starting or completing in sessions that are known not to be the server's own."""
+    return events_named(database, BATCH_STARTING, BATCH_COMPLETED) & F.expr("is_system = false")
+
+
+def page_locks(events: DataFrame, database: str) -> DataFrame:
+    """The page lock events that name their session and page, flagged as ``acquired`` or not."""
+    return (
+        events.where(page_lock_events(database))
+        .dropna(subset=list(LOCK))
+        .selectExpr(*LOCK, "ts", "event_id", "lock_mode", f"event_name = '{LOCK_ACQUIRED}' AS acquired")
+    )
+
+
+def lock_hold_times(events: DataFrame, database: str) -> DataFrame:
+    """Each page lock taken, with its release if that is the very next event of the same lock."""
+    locks = look_back(
+        page_locks(events, database).distinct(),
+        keys=LOCK,
+        order=[F.desc("ts"), F.desc("event_id")],
+        latest={"next": F.struct("event_id", "ts", "acquired")},
+    )
+    return (
+        locks.where("acquired")
+        .withColumn("release", F.expr("if(next.acquired, NULL, next)"))
+        .select(
+            "event_id",
+            *LOCK,
+            "lock_mode",
+            F.col("release.event_id").alias("release_id"),
+            micros_between(F.col("ts"), F.col("release.ts")).alias("held_us"),
+        )
+    )
+
+
+def batch_page_access(events: DataFrame, database: str) -> DataFrame:
+    """For each user batch: the page locks it took, on how many pages and files, and whether it completed.
+
+    A batch runs from its start to the session's next start or completion.
+    """
+    start, lock = f"event_name = '{BATCH_STARTING}'", f"event_name = '{LOCK_ACQUIRED}'"
+    timeline = (
+        events.where(user_batch_events(database) | page_lock_events(database, LOCK_ACQUIRED))
+        .where("session_id IS NOT NULL")
+        .selectExpr(
+            "session_id",
+            "ts",
+            "event_id",
+            f"{start} AS is_start",
+            f"{lock} AS is_lock",
+            f"if({lock}, file_id, NULL) AS file_id",
+            f"if({lock}, page_id, NULL) AS page_id",
+        )
+        .distinct()
+    )
+    marker = F.expr("if(is_lock, NULL, struct(event_id, is_start))")
+    return (
+        look_back(timeline, ["session_id"], ["ts", "event_id"], latest={"marker": marker})
+        .where("is_start OR marker.is_start")
+        .groupBy(F.expr("if(is_start, event_id, marker.event_id) AS event_id"), "session_id")
+        .agg(
+            F.expr("count_if(is_lock) AS n_locks"),
+            F.expr("count(DISTINCT file_id, page_id) AS n_pages"),
+            F.expr("count(DISTINCT file_id) AS n_files"),
+            F.expr("bool_or(NOT is_start AND NOT is_lock) AS completed"),
+        )
+    )
+
+
+def split_lineage(events: DataFrame, database: str) -> DataFrame:
+    """For each page made by a split: its parent, the page its chain of splits began at, and how many steps back.
+
+    A page is born in the first split that makes it. A chain goes on only through a parent that
+    was born earlier, so a page number that is used again cannot close a loop.
+    """
+    births = spill(
+        events.where(events_named(database, PAGE_SPLIT))
+        .dropna(subset=["file_id", "page_id", "new_page_id"])
+        .groupBy("file_id", "new_page_id")
+        .agg(F.expr("min(struct(ts, event_id, page_id)) AS birth")),
+        "births",
+    )
+    parents = births.selectExpr("file_id", "new_page_id AS page_id", "birth AS parent_birth")
+    pages = births.selectExpr("*", "birth.page_id", "birth.event_id AS node")
+    chains = climb(
+        pages.join(parents, ["file_id", "page_id"])
+        .where("parent_birth < birth")
+        .selectExpr("node", "parent_birth.event_id AS parent")
+    )
+    origins = births.selectExpr("birth.event_id AS first_birth", "birth.page_id AS origin_page_id")
+    return (
+        pages.join(chains, "node", "left")
+        .withColumn("first_birth", F.coalesce("root", "node"))
+        .join(origins, "first_birth")
+        .selectExpr(
+            "file_id",
+            "new_page_id",
+            "page_id AS parent_page_id",
+            "origin_page_id",
+            "int(coalesce(depth, 0) + 1) AS generation",
+        )
+    )

@@ -1,0 +1,110 @@
+"""Read an exported transaction log."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowage.functions.text import starts_with_ignore_case, without_last
+from stowage.operators.ordering import number_rows
+from stowage.operators.trees import climb
+from stowage.scratch import broadcast_if_small, spill
+
+# Log vocabulary: the context and the operation that carry no change, and the record that opens a transaction.
+NO_CONTEXT, SYSTEM_MARKER, BEGIN = "LCX_NULL", "LOP_INSYSXACT", "LOP_BEGIN_XACT"
+
+# A sequence number ends in a colon and four digits, the record's position within its log block.
+POSITION_CHARS = 5
+
+
+def is_change() -> Column:
+    """True for a record that is not noise. One without a context is noise too."""
+    return F.expr(f"context != '{NO_CONTEXT}' AND operation != '{SYSTEM_MARKER}'")
+
+
+def transaction_records(log: DataFrame, name: str, unit_prefix: str | None = None) -> DataFrame:
+    """The changes in every log block that mentions the transaction ``name``, numbered in log order.
+
+    ``unit_prefix`` keeps only allocation units that start with it, in any case. Blocks are marked
+    on the unfiltered log, because the record that carries the name is usually noise itself.
+    """
+    log = log.withColumn("block", without_last("current_lsn", POSITION_CHARS))
+    marked = log.where(F.col("transaction_name") == name).select("block").distinct()
+    changes = log.where(is_change())
+    if unit_prefix is not None:
+        changes = changes.where(starts_with_ignore_case("alloc_unit_name", unit_prefix))
+    details = ["operation", "context", "log_record_length", "alloc_unit_name", "page_id", "slot_id"]
+    records = changes.join(broadcast_if_small(marked), "block", "left_semi").select("current_lsn", *details)
+    return number_rows(records, ["current_lsn"]).select("current_lsn", "row_no", *details)
+
+
+def log_volume(log: DataFrame) -> DataFrame:
+    """Records and bytes of change per transaction name, operation and context.
+
+    A transaction takes the first name among its records. Records are totalled per transaction
+    before they meet the names, so a huge transaction is only a few rows in the join.
+    """
+    names = (
+        log.where("transaction_id IS NOT NULL AND transaction_name IS NOT NULL")
+        .groupBy("transaction_id")
+        .agg(F.expr("min_by(transaction_name, current_lsn) AS transaction_name"))
+    )
+    per_transaction = (
+        log.where(is_change())
+        .groupBy("transaction_id", "operation", "context")
+        .agg(
+            F.expr("count(*) AS n_records"),
+            F.expr("sum(log_record_length) AS log_bytes"),
+            F.expr("max(log_record_length) AS longest"),
+        )
+    )
+    return (
+        per_transaction.join(names, "transaction_id", "left")
+        .groupBy("transaction_name", "operation", "context")
+        .agg(
+            F.expr("sum(n_records) AS n_records"),
+            F.expr("count(transaction_id) AS n_transactions"),
+            F.expr("sum(log_bytes) AS log_bytes"),
+            F.expr("bigint(max(longest)) AS max_record_bytes"),
+        )
+    )
+
+
+def nested_rollup(log: DataFrame) -> DataFrame:
+    """For each transaction: the outermost one that caused it, how deep it is, and the log written beneath it.
+
+    A transaction's first begin record names its parent. The link counts only if the parent began
+    earlier, which rules out cycles.
+    """
+    first_begin = f"""
+        min(if(operation = '{BEGIN}', struct(current_lsn, parent_transaction_id, transaction_name), NULL)) AS began"""
+    transactions = spill(
+        log.where("transaction_id IS NOT NULL")
+        .groupBy(F.col("transaction_id").alias("node"))
+        .agg(F.expr("sum(log_record_length) AS own_bytes"), F.expr(first_begin))
+        .selectExpr(
+            "node",
+            "own_bytes",
+            "began.current_lsn AS began_at",
+            "began.parent_transaction_id AS parent",
+            "began.transaction_name AS name",
+        ),
+        "transactions",
+    )
+    parents = transactions.selectExpr("node AS parent", "began_at AS parent_began_at")
+    nested = climb(transactions.join(parents, "parent").where("parent_began_at < began_at"), weight="own_bytes")
+
+    below_roots = nested.where("depth = 1").groupBy(F.col("root").alias("node")).agg(F.sum("total").alias("below"))
+    root_names = transactions.where("name IS NOT NULL").selectExpr("node AS root_id", "name AS root_name")
+    return (
+        transactions.join(nested, "node", "left")
+        .join(below_roots, "node", "left")
+        .withColumn("root_id", F.coalesce("root", "node"))
+        .join(root_names, "root_id", "left")
+        .selectExpr(
+            "node AS transaction_id",
+            "root_id",
+            "int(coalesce(depth, 0)) AS depth",
+            "root_name",
+            "own_bytes",
+            "coalesce(total, own_bytes + coalesce(below, 0)) AS total_bytes",
+        )
+    )

@@ -1,0 +1,49 @@
+"""Resolve parent links of any depth by pointer doubling: a chain of length n takes log2(n) passes."""
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from stowage.scratch import spill
+
+
+def climb(links: DataFrame, weight: str | None = None) -> DataFrame:
+    """Follow ``links`` to their roots. They have one row per ``node`` with a ``parent``, and no cycles.
+
+    Returns ``node``, ``root`` and ``depth``, the number of steps between them. With ``weight``, a
+    column of ``links``, it adds ``total``: the node's weight plus that of all its descendants.
+    """
+    weights = [f"bigint({weight}) AS total"] if weight else []
+    nodes = links.selectExpr("node", "parent AS root", "1L AS depth", *weights)
+
+    # Before each pass, ``root`` is the ancestor ``reach`` steps up, or the real root if that is
+    # nearer, and ``total`` covers the descendants fewer than ``reach`` steps down.
+    for reach in (2**power for power in range(63)):
+        # A written table, unlike a checkpoint, also resets the size estimate that each self-join squares.
+        seen = Observation()
+        nodes = spill(nodes.observe(seen, F.expr("max(depth) AS deepest"), F.expr("count(*) AS n_nodes")), "climb")
+        if (seen.get["deepest"] or 0) < reach:
+            break
+        if reach > seen.get["n_nodes"]:
+            raise ValueError("the parent links form a cycle")
+        nodes = _double_reach(nodes, reach)
+    return nodes
+
+
+def _double_reach(nodes: DataFrame, reach: int) -> DataFrame:
+    climbing = nodes.where(f"depth = {reach}")
+    above = nodes.selectExpr("node AS root", "root AS next_root", "depth AS further")
+    climbed = (
+        climbing.join(above, "root", "left")
+        .withColumns({"root": F.expr("coalesce(next_root, root)"), "depth": F.expr("depth + coalesce(further, 0)")})
+        .select(*nodes.columns)
+        .union(nodes.where(f"depth < {reach}"))
+    )
+    if "total" not in nodes.columns:
+        return climbed
+    handed_up = climbing.selectExpr("root AS node", "total")
+    return (
+        climbed.unionByName(handed_up, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("max(root) AS root"), F.expr("max(depth) AS depth"), F.expr("sum(total) AS total"))
+        .where("root IS NOT NULL")
+    )

@@ -1,0 +1,68 @@
+"""Assemble values that were uploaded in pieces, which may be late, repeated, resent or lost.
+
+A piece has a ``piece_id``, an ``upload_id``, the key of the row it is meant for, ``chunk_no``,
+``chunk_count``, ``sent_at`` and its bytes in ``chunk``. Of two pieces the later one is that with
+the greater ``sent_at``, then ``piece_id``.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stowage.operators.chunks import join_chunks
+from stowage.operators.ordering import latest_per_key
+from stowage.scratch import broadcast_if_small, materialize
+
+
+@dataclass(frozen=True)
+class Uploads:
+    """The state of the uploads among ``pieces``, worked out without moving any of their bytes.
+
+    ``status`` has one row per upload. Its latest piece gives the key, ``chunk_count``, ``sent_at``
+    and ``piece_id``. For each announced chunk number the latest piece counts, and ``n_present`` is
+    how many of those are not null; ``present`` lists them. An upload is ``complete`` if none is missing.
+    """
+
+    pieces: DataFrame
+    key: str
+    status: DataFrame
+    present: DataFrame
+
+    @classmethod
+    def of(cls, pieces: DataFrame, key: str) -> Uploads:
+        latest_piece = f"max(struct(sent_at, piece_id, {key}, chunk_count, chunk IS NOT NULL AS filled)) AS piece"
+        slots = materialize(pieces.groupBy("upload_id", "chunk_no").agg(F.expr(latest_piece)))
+        headers = slots.groupBy("upload_id").agg(F.max("piece").alias("header"))
+        judged = slots.join(broadcast_if_small(headers), "upload_id").withColumn(
+            "present", F.expr("piece.filled AND chunk_no >= 0 AND chunk_no < header.chunk_count")
+        )
+        status = (
+            judged.groupBy("upload_id", "header")
+            .agg(F.count_if("present").alias("n_present"))
+            .select("upload_id", "header.*", "n_present")
+            .withColumn("complete", F.expr("n_present > 0 AND n_present = chunk_count"))
+            .drop("filled")
+        )
+        present = judged.where("present").selectExpr("upload_id", "piece.piece_id AS used_id")
+        return cls(pieces, key, materialize(status), present)
+
+    def newest_complete(self) -> DataFrame:
+        """The rows of ``status`` for each key's complete upload whose latest piece is latest."""
+        complete = self.status.where(f"complete AND {self.key} IS NOT NULL")
+        return latest_per_key(complete, [self.key], ["sent_at", "piece_id"])
+
+    def assemble(self, chosen: DataFrame) -> DataFrame:
+        """The complete uploads among ``chosen``, some rows of ``status``, each with its ``value``.
+
+        The pieces of any other upload are never gathered, however many there are.
+        """
+        wanted = self.present.join(broadcast_if_small(chosen.where("complete")), "upload_id")
+        chunks = self.pieces.selectExpr("piece_id AS used_id", "chunk_no", "chunk").dropDuplicates(["used_id"])
+        return join_chunks(chunks.join(wanted.hint("merge"), "used_id"), chosen.columns).drop("n_chunks")
+
+    def with_values(self) -> DataFrame:
+        """All rows of ``status`` with their ``value``, which is null unless the upload is complete."""
+        return self.assemble(self.status).unionByName(self.status.where("NOT complete"), allowMissingColumns=True)

@@ -1,0 +1,42 @@
+"""What the ready-made jobs share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stowage.functions.values import fingerprint
+from stowage.model import COMMENT, CUSTOMERS, LOGO
+from stowage.scratch import new_folder
+from stowage.sources import parquet
+from stowage.sources.inputs import read_input
+from stowage.sources.table import Table
+from stowage.spec import TableSpec
+
+# Jobs show a large value by its length and digest. Read with FINGERPRINTS, then select from these.
+FINGERPRINTS = {COMMENT: fingerprint, LOGO: fingerprint}
+COMMENT_BYTES = f"{COMMENT}.bytes AS comment_bytes"
+COMMENT_SHA256 = f"{COMMENT}.sha256 AS comment_sha256"
+LOGO_BYTES = f"{LOGO}.bytes AS logo_bytes"
+LOGO_SHA256 = f"{LOGO}.sha256 AS logo_sha256"
+
+
+def fingerprinted(customers: DataFrame) -> DataFrame:
+    """Plain rows as reading a table with `FINGERPRINTS` gives them."""
+    return customers.withColumns({name: fingerprint(name) for name in FINGERPRINTS if name in customers.columns})
+
+
+def new_table(spark: SparkSession, spec: TableSpec, separate_location: bool = True) -> Table:
+    """An empty table of this run's own, by default with a separate location for its moved values."""
+    folder = new_folder(spark, "table")
+    return Table.create(spark, f"{folder}/table", spec, side_path=f"{folder}/values" if separate_location else None)
+
+
+def working_copy(spark: SparkSession, data_dir: str, spec: TableSpec = CUSTOMERS) -> Table:
+    """A new table with all stored customers. They come from a keyed table, so keys are not checked again."""
+    table = new_table(spark, spec)
+    customers = read_input(spark, data_dir, "stored_customers")
+    table.append(customers.select(*(name for name in customers.columns if name in spec.names)), check_key=False)
+    return table
+
+
+def save_report(table: Table, name: str, report: DataFrame) -> DataFrame:
+    """Keep a by-product of a job in the ``reports`` folder of the table it is about, and read it back."""
+    return parquet.write(report, f"{table.path}/reports/{name}")

@@ -1,0 +1,50 @@
+"""Jobs that decide which values leave their rows, and that move them to a side table."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stowage.functions.values import fingerprint
+from stowage.model import CUSTOMERS, KEY, LOGO, NOTES
+from stowage.operators import placement
+from stowage.operators.footprint import value_sharing
+from stowage.plans.common import FINGERPRINTS, LOGO_SHA256, working_copy
+from stowage.sources.inputs import read_input
+from stowage.spec import FORCED, LARGE_ONLY
+
+
+def row_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each note's width in bytes, and how it compares with the row budget."""
+    return placement.row_width(read_input(spark, data_dir, "wide_notes"), NOTES)
+
+
+def classify_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each variable-width value of each customer: whether it stays, overflows or becomes a large object."""
+    return placement.classify_values(read_input(spark, data_dir, "stored_customers"), CUSTOMERS)
+
+
+def offload_oversized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move out only the values that do not fit their rows, and list them as read back from the side table."""
+    stored = working_copy(spark, data_dir).snapshot()
+    rows = placement.place(stored.base, stored.spec)
+
+    def moved(name: str) -> DataFrame:
+        fetched = stored.fetch(rows.where(f"{placement.ref_of(name)} IS NOT NULL"), [name], {name: fingerprint})
+        return fetched.selectExpr(
+            KEY, f"'{name}' AS column_name", f"{name}.bytes AS value_bytes", f"{name}.sha256 AS value_sha256", "base_bytes"
+        )
+
+    return reduce(DataFrame.union, map(moved, stored.side_folders or [LOGO]))
+
+
+def offload_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move out every logo, and any text that still does not fit; return what each customer's row keeps and moves."""
+    stored = working_copy(spark, data_dir, CUSTOMERS.but(placement=FORCED)).snapshot()
+    rows = stored.fetch(placement.place(stored.base, stored.spec), [LOGO], FINGERPRINTS)
+    return rows.selectExpr(KEY, "n_moved", "base_bytes", "moved_bytes", LOGO_SHA256)
+
+
+def shared_payload_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each distinct logo once, and report how many customers share it and the bytes that saves."""
+    stored = working_copy(spark, data_dir, CUSTOMERS.but(placement=LARGE_ONLY)).snapshot()
+    return value_sharing(stored, LOGO).toDF("logo_sha256", "logo_bytes", "n_customers", "first_custkey", "saved_bytes")

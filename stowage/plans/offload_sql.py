@@ -1,0 +1,29 @@
+"""The results of the offload jobs in DuckDB SQL."""
+
+from stowage.plans.common_sql import placed_rows, placed_values
+
+ROW_WIDTH = """
+    SELECT id, 4 + strlen(c1) + strlen(c2) AS row_bytes, row_bytes > 8060 AS over_budget, 8060 - row_bytes AS spare_bytes
+    FROM wide_notes"""
+
+CLASSIFY_TIER = f"""
+    SELECT c_custkey, column_name, value_bytes,
+           CASE WHEN NOT moved THEN 'IN_ROW' WHEN position = 4 THEN 'LOB' ELSE 'ROW_OVERFLOW' END AS tier
+    FROM {placed_values("stored_customers")}"""
+
+OFFLOAD_OVERSIZED = f"""
+    SELECT c_custkey, column_name, value_bytes,
+           [sha256(c_name), sha256(c_address), sha256(c_comment), sha256(c_companylogo)][position] AS value_sha256,
+           base_bytes
+    FROM {placed_values("stored_customers")} JOIN {placed_rows("stored_customers")} USING (c_custkey)
+         JOIN stored_customers USING (c_custkey)
+    WHERE moved"""
+
+OFFLOAD_ALL = f"""
+    SELECT c_custkey, n_moved, base_bytes, moved_bytes, sha256(c_companylogo) AS logo_sha256
+    FROM stored_customers JOIN {placed_rows("stored_customers", force=True)} USING (c_custkey)"""
+
+SHARED_PAYLOAD_STORE = """
+    SELECT sha256(c_companylogo) AS logo_sha256, octet_length(c_companylogo) AS logo_bytes, count(*) AS n_customers,
+           min(c_custkey) AS first_custkey, octet_length(c_companylogo) * (count(*) - 1) AS saved_bytes
+    FROM stored_customers WHERE c_companylogo IS NOT NULL GROUP BY c_companylogo"""

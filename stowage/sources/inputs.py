@@ -1,0 +1,48 @@
+"""The input tables, each at ``<folder>/<name>.parquet``, read with declared schemas."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stowage.model import CUSTOMERS, INTAKE, MASTER
+from stowage.sources.location import Location
+
+SCHEMAS = {
+    "source_customers": MASTER.ddl,
+    "stored_customers": CUSTOMERS.ddl,
+    "customer_intake": INTAKE.ddl,
+    "blob_data": "id bigint, blob_binary binary, blob_string string",
+    "payload_updates": (
+        "update_id bigint, transaction_name string, committed_at timestamp_ntz, c_custkey bigint,"
+        " target_column string, blob_id bigint"
+    ),
+    "logo_chunks": (
+        "piece_id bigint, upload_id bigint, c_custkey bigint, chunk_no int, chunk_count int,"
+        " sent_at timestamp_ntz, chunk binary"
+    ),
+    "wide_notes": "id bigint, c1 string, c2 string",
+    "load_runs": "id bigint, name string, num_of_rows bigint, start_date timestamp_ntz, end_date timestamp_ntz",
+    "log_records": (
+        "current_lsn string, operation string, context string, transaction_id bigint,"
+        " parent_transaction_id bigint, transaction_name string, log_record_length int,"
+        " alloc_unit_name string, page_id bigint, slot_id int"
+    ),
+    "trace_events": (
+        "event_id bigint, ts timestamp_ntz, event_name string, database_name string, session_id bigint,"
+        " is_system boolean, file_id int, page_id bigint, new_page_id bigint, resource_type string,"
+        " lock_mode string, logical_reads bigint, lob_reads bigint, cpu_us bigint"
+    ),
+    "documents": "doc_id bigint, text string",
+}
+
+
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The whole input table ``name``, which may be one file or a folder of files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def stream_input(spark: SparkSession, folder: str, name: str, max_delivery_bytes: int = 64 << 30) -> DataFrame:
+    """The input table ``name`` as a stream. A backlog is worked off in bounded deliveries."""
+    path = f"{folder}/{name}.parquet"
+    if Location(spark, path).is_file():
+        # A file stream watches a folder or a pattern, so one file is given as a pattern for itself.
+        path = f"{folder}/{{{name}.parquet}}"
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_delivery_bytes).parquet(path)

@@ -1,0 +1,101 @@
+"""The two Parquet writes behind every change to a table: base rows and moved values."""
+
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from stowage.operators.offload import SIDE_SCHEMA, Shared, base_rows, moved_values
+from stowage.operators.placement import ref_of
+from stowage.sources import parquet
+from stowage.sources.location import Location
+from stowage.sources.snapshot import Snapshot
+from stowage.sources.versions import Layer, Step
+
+# Values are unique and never filtered on, so dictionaries and statistics would only cost time.
+# Digests are spread evenly over all files; the Bloom filter lets a point read skip all but one.
+SIDE_OPTIONS = parquet.LARGE_VALUE_OPTIONS | {
+    "parquet.enable.dictionary#value": "false",
+    "parquet.column.statistics.enabled#value": "false",
+    "parquet.bloom.filter.enabled#sha256": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
+
+class LayerWriter:
+    """Writes one layer into new folders of a table. Readers see none of it until it is committed."""
+
+    def __init__(self, table: Snapshot, step: Step | None = None):
+        self._table = table
+        self._resumable = step is not None
+        self._write_id = hashlib.sha256(repr(tuple(step)).encode()).hexdigest()[:16] if step else _new_id()
+
+    def write(self, rows: DataFrame, shared: Shared, supersedes: bool, n_files: int | None = None) -> Layer:
+        """Write ``rows``, which must come out the same each time they are computed.
+
+        A write that may be resumed stores its values first: they are most of the bytes, and so
+        the part worth keeping. Any other starts with the base rows, and saves a pass over the
+        input if these show that nothing moved.
+        """
+        values = self.write_values(rows, shared) if self._resumable else {}
+        folder = f"base/{self._write_id}/{_new_id()}"
+        n_rows, n_moved = self._write_base(rows, folder, supersedes, n_files)
+        if n_moved and not self._resumable:
+            values = self.write_values(rows, shared)
+        n_bytes = Location(self._table.spark, f"{self._table.path}/{folder}").n_bytes()
+        n_bytes += self._side_folder.n_bytes() if values else 0
+        return Layer(folder, values, n_rows, n_bytes, supersedes)
+
+    def write_values(self, rows: DataFrame, shared: Shared) -> dict[str, list[str]]:
+        """Store each distinct moved value once, unless a finished earlier attempt has it already."""
+        if not self._table.spec.movable:
+            return {}
+        values = moved_values(rows, self._table.spec)
+        for name, given in shared.items():
+            values = values.union(given.selectExpr(f"'{name}'", "sha2(value, 256)", "cast(value AS binary)"))
+        for name, folders in self._finished_values().items():
+            stored = parquet.read(self._table.spark, SIDE_SCHEMA, [f"{self._table.side_path}/{f}" for f in folders])
+            digests = stored.selectExpr(f"'{name}' AS column_name", "sha256")
+            values = values.join(digests, ["column_name", "sha256"], "left_anti")
+        (
+            values.dropDuplicates(["column_name", "sha256"])
+            .withColumn("stored_in", F.lit(self._write_id))
+            .write.options(**SIDE_OPTIONS)
+            .partitionBy("column_name")
+            .parquet((self._side_folder / _new_id()).path)
+        )
+        return self._finished_values()
+
+    @property
+    def _side_folder(self) -> Location:
+        return Location(self._table.spark, f"{self._table.side_path}/{self._write_id}")
+
+    def _finished_values(self) -> dict[str, list[str]]:
+        folders = {}
+        for attempt in self._side_folder.names():
+            entries = (self._side_folder / attempt).names()
+            for entry in entries:
+                if entry.startswith("column_name=") and "_SUCCESS" in entries:
+                    folders.setdefault(entry.partition("=")[2], []).append(f"{self._write_id}/{attempt}/{entry}")
+        return folders
+
+    def _write_base(self, rows: DataFrame, folder: str, supersedes: bool, n_files: int | None) -> tuple[int, int]:
+        """Write the base rows; return how many there are, and how many refer to this write's values."""
+        spec = self._table.spec
+        refers = " OR ".join(f"{ref_of(f.name)}.stored_in = '{self._write_id}'" for f in spec.movable) or "false"
+        counts = Observation()
+        base = base_rows(rows, spec, self._write_id)
+        if supersedes:
+            # Changes are few and short-lived: gather them into full files, but do not sample ranges.
+            base = base.hint("rebalance", *spec.key).sortWithinPartitions(*spec.order or spec.key)
+        else:
+            base = parquet.clustered(base, spec.order, n_files)
+        base = base.observe(counts, F.expr("count(*) AS n_rows"), F.expr(f"count(if({refers}, 1, NULL)) AS n_moved"))
+        base.write.options(**parquet.LARGE_VALUE_OPTIONS).parquet(f"{self._table.path}/{folder}")
+        return counts.get["n_rows"], counts.get["n_moved"]
+
+
+def _new_id() -> str:
+    return uuid.uuid4().hex[:16]

@@ -1,0 +1 @@
+"""Named, restartable Structured Streaming sessions that keep tables current."""

@@ -1,0 +1,104 @@
+"""Sessions that filter and count a stream of server events."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from stowage.operators.traces import PAGE_SPLIT, PAGE_WRITE, events_named
+from stowage.sources.table import Table
+from stowage.sources.versions import Step
+from stowage.spec import TableSpec
+from stowage.streaming.session import DISK_STATE, StreamSession
+
+
+class Histogram(StreamSession):
+    """A running count, ``n_events``, of the rows that match ``where``, per value of the columns ``by``.
+
+    Every delivered row counts, repeated or late. The state is one number per bucket, and every
+    delivery publishes all buckets, so ``by`` should have few values.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, home: str, where: Column, by: Sequence[str]):
+        super().__init__(spark, name, home)
+        self._where, self._by = where, by
+
+    def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
+        counts = source.where(self._where).groupBy(*self._by).agg(F.count("*").alias("n_events"))
+        target = Table.open_or_create(self.spark, f"{folder}/counts", TableSpec.like(counts))
+
+        def publish(all_counts: DataFrame, _: int) -> None:
+            target.overwrite(all_counts)
+
+        return counts.writeStream.outputMode("complete").foreachBatch(publish)
+
+    def _read(self, folder: str) -> DataFrame:
+        return Table(self.spark, f"{folder}/counts").read()
+
+
+class Capture(StreamSession):
+    """Appends ``columns`` of every row that matches ``where`` to a table, each delivery exactly once."""
+
+    def __init__(self, spark: SparkSession, name: str, home: str, where: Column, columns: Sequence[str]):
+        super().__init__(spark, name, home)
+        self._where, self._columns = where, columns
+
+    def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
+        captured = source.where(self._where).select(*self._columns)
+        target = Table.open_or_create(self.spark, f"{folder}/events", TableSpec.like(captured))
+
+        def append(events: DataFrame, delivery: int) -> None:
+            target.append(events, step=Step(self.name, delivery))
+
+        return captured.writeStream.foreachBatch(append)
+
+    def _read(self, folder: str) -> DataFrame:
+        return Table(self.spark, f"{folder}/events").read()
+
+
+class HourlyPageActivity(StreamSession):
+    """Page writes and splits of one database per file and hour of event time, each event counted once.
+
+    By default an event or its copy may come at any time, so every event id stays in the state. A
+    feed with a known ``max_lateness``, such as ``"2 days"``, can have older state dropped instead.
+    """
+
+    defaults = DISK_STATE
+
+    def __init__(self, spark: SparkSession, name: str, home: str, database: str, max_lateness: str | None = None):
+        super().__init__(spark, name, home)
+        self._database, self._max_lateness = database, max_lateness
+
+    def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
+        # Watermarks need an instant, so the zone-less times are taken as UTC and turned back below.
+        events = source.where(events_named(self._database, PAGE_WRITE, PAGE_SPLIT)).selectExpr(
+            "event_id",
+            "file_id",
+            f"event_name = '{PAGE_SPLIT}' AS is_split",
+            "timestamp_micros((ts - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND) AS instant",
+        )
+        if self._max_lateness:
+            events = events.withWatermark("instant", self._max_lateness)
+        counts = (
+            events.dropDuplicates(["event_id", "instant"])
+            .groupBy(F.window("instant", "1 hour"), "file_id")
+            .agg(F.expr("count_if(NOT is_split) AS n_writes"), F.expr("count_if(is_split) AS n_splits"))
+            .selectExpr(
+                "TIMESTAMP_NTZ '1970-01-01' + unix_seconds(window.start) * INTERVAL '1' SECOND AS hour_start",
+                "file_id",
+                "n_writes",
+                "n_splits",
+                "try_divide(n_splits, n_writes) AS splits_per_write",
+            )
+        )
+        spec = TableSpec.like(counts, key=("hour_start", "file_id"))
+        target = Table.open_or_create(self.spark, f"{folder}/counts", spec)
+
+        def publish(changed_counts: DataFrame, _: int) -> None:
+            target.upsert(changed_counts, check_key=False)
+
+        return counts.writeStream.outputMode("update").foreachBatch(publish)
+
+    def _read(self, folder: str) -> DataFrame:
+        return Table(self.spark, f"{folder}/counts").read()

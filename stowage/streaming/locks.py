@@ -1,0 +1,114 @@
+"""Sessions that pair up events in a stream, and correct the pairs when an event comes late."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from stowage.functions.times import millis_between_sql, moment
+from stowage.operators.ordering import look_back
+from stowage.operators.traces import BATCH_STARTING, LOCK, page_locks, user_batch_events
+from stowage.scratch import broadcast_if_small, materialize
+from stowage.sources.table import Table
+from stowage.spec import Field, TableSpec
+from stowage.streaming.session import DISK_STATE, StreamSession
+
+# Every batch start and completion, with the one that follows it in its session as far as is known.
+MARKERS = TableSpec(
+    (
+        Field("event_id", "bigint"),
+        Field("session_id", "bigint"),
+        Field("ts", "timestamp_ntz"),
+        Field("is_start", "boolean"),
+        Field("next_id", "bigint"),
+        Field("next_ts", "timestamp_ntz"),
+        Field("next_is_start", "boolean"),
+    ),
+    key=("event_id",),
+)
+
+
+class OpenLocks(StreamSession):
+    """The page locks of one database whose last event, by event time, took the lock.
+
+    The state keeps the last event of released locks too, so that a late copy of an earlier event
+    cannot open them again. The table holds only the open ones.
+    """
+
+    defaults = DISK_STATE
+
+    def __init__(self, spark: SparkSession, name: str, home: str, database: str):
+        super().__init__(spark, name, home)
+        self._database = database
+
+    def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
+        locks = (
+            page_locks(source, self._database)
+            .groupBy(*LOCK)
+            .agg(F.expr("max(struct(ts, event_id, lock_mode, acquired)) AS last"))
+            .selectExpr(*LOCK, "last.event_id", "last.lock_mode", "if(last.acquired, last.ts, NULL) AS acquired_at")
+        )
+        target = Table.open_or_create(self.spark, f"{folder}/open_locks", TableSpec.like(locks, key=LOCK))
+
+        def publish(changed_locks: DataFrame, _: int) -> None:
+            target.upsert(changed_locks, delete=F.col("acquired_at").isNull(), check_key=False)
+
+        return locks.writeStream.outputMode("update").foreachBatch(publish)
+
+    def _read(self, folder: str) -> DataFrame:
+        return Table(self.spark, f"{folder}/open_locks").read()
+
+
+class BatchDurations(StreamSession):
+    """Every user batch of one database, paired with its completion if that is the session's next marker.
+
+    A late marker can fall between any two earlier ones, so all of them are needed again. They are
+    kept as rows of a table and not as state per session, which for a busy session would not fit.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, home: str, database: str):
+        super().__init__(spark, name, home)
+        self._database = database
+
+    def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
+        markers = (
+            source.where(user_batch_events(self._database))
+            .where("session_id IS NOT NULL")
+            .selectExpr("event_id", "session_id", "ts", f"event_name = '{BATCH_STARTING}' AS is_start")
+        )
+        target = Table.open_or_create(self.spark, f"{folder}/markers", MARKERS)
+        return markers.writeStream.foreachBatch(lambda arrived, _: _link_markers(target, arrived))
+
+    def _read(self, folder: str) -> DataFrame:
+        markers = Table(self.spark, f"{folder}/markers").read()
+        return markers.where("is_start").selectExpr(
+            "event_id AS start_id",
+            "session_id",
+            "ts AS started_at",
+            "if(next_is_start, NULL, next_id) AS end_id",
+            f"if(next_is_start, NULL, {millis_between_sql('ts', 'next_ts')}) AS duration_ms",
+        )
+
+
+def _link_markers(target: Table, arrived: DataFrame) -> None:
+    """Store the markers that ``arrived``, and correct the stored ones whose successor they change."""
+    current = target.snapshot()
+    markers = arrived.selectExpr("*", "false AS stored", "bigint(NULL) AS next_id")
+    if current.version.layers:
+        markers = materialize(markers)
+        earliest = markers.agg(F.min("ts")).first()[0]
+        if earliest is None:
+            return
+        since = broadcast_if_small(markers.groupBy("session_id").agg(F.min("ts").alias("since")))
+        unsettled = (
+            current.read()
+            .where(F.col("next_ts").isNull() | (F.col("next_ts") >= moment(earliest)))
+            .join(since, "session_id")
+            .where("next_ts IS NULL OR next_ts >= since")
+        )
+        markers = markers.union(unsettled.selectExpr(*arrived.columns, "true AS stored", "next_id"))
+
+    once = markers.groupBy(*arrived.columns).agg(F.expr("bool_or(stored) AS stored"), F.expr("max(next_id) AS known_id"))
+    successor = F.expr("struct(event_id AS next_id, ts AS next_ts, is_start AS next_is_start)")
+    linked = look_back(once, ["session_id"], [F.desc("ts"), F.desc("event_id")], latest={"next": successor})
+    changed = linked.where("NOT stored OR known_id IS DISTINCT FROM next.next_id")
+    target.upsert(changed.select(*arrived.columns, "next.*"), check_key=False)

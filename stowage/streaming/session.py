@@ -1,0 +1,105 @@
+"""What all streaming sessions share: a name, a durable home, and start, resume and replace."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from stowage.scratch import unique_name
+from stowage.sources.location import Location
+from stowage.sources.versions import NumberedRecords
+from stowage.spec import identifier
+
+DELIVERY_INTERVAL = "5 seconds"
+
+# For state that grows with the feed: keep it on disk, and checkpoint only what changed.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+class StreamSession(ABC):
+    """A named stream that keeps its progress, state and results in ``<home>/<name>``.
+
+    An object holds nothing of its own: another one with the same name and home, in this process
+    or a later one, carries on where it stopped. Names ignore case.
+    """
+
+    # Settings for the session's query, used where the Spark session does not set its own.
+    defaults: Mapping[str, str] = {}
+
+    def __init__(self, spark: SparkSession, name: str, home: str):
+        self.spark = spark
+        self.name = identifier(name)
+        self._home = Location(spark, home) / self.name
+        self._generations = NumberedRecords(self._home / "generations")
+
+    def start(self, source: DataFrame, every: str = DELIVERY_INTERVAL) -> StreamingQuery:
+        """Run in the background, delivering results at that interval. A running namesake is stopped first."""
+        return self._run(source, self._folder(), processingTime=every)
+
+    def catch_up(self, source: DataFrame) -> DataFrame:
+        """Work off all that ``source`` holds now, stop, and return the `result`."""
+        self._run(source, self._folder(), availableNow=True).awaitTermination()
+        return self.result()
+
+    def stop(self) -> None:
+        """Stop the session of this name if it is running."""
+        for query in self.spark.streams.active:
+            if query.name == self.name:
+                query.stop()
+
+    def replace(self, skipping: DataFrame | None = None) -> None:
+        """Stop any session of this name, and make the next start begin with no progress and no results.
+
+        With ``skipping``, the file stream that it will read, it also sees only files that arrive
+        from now on. The present ones are recorded as done without being opened.
+        """
+        self.stop()
+        folder = unique_name("generation")
+        if skipping is not None:
+            no_file = skipping.where("_metadata.file_size < 0")
+            self._run(no_file, (self._home / folder).path, availableNow=True).awaitTermination()
+        self._generations.add(self._generations.newest() + 1, {"folder": folder})
+
+    def result(self) -> DataFrame:
+        """What the session has delivered so far. It can be read while the session runs."""
+        return self._read(self._folder())
+
+    @abstractmethod
+    def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
+        """The query from ``source`` into tables under ``folder``. Repeating a delivery must be harmless."""
+
+    @abstractmethod
+    def _read(self, folder: str) -> DataFrame:
+        """The result held by the tables under ``folder``."""
+
+    def _folder(self) -> str:
+        if not self._generations.newest():
+            self.replace()
+        return (self._home / self._generations.load(self._generations.newest())["folder"]).path
+
+    def _run(self, source: DataFrame, folder: str, **trigger) -> StreamingQuery:
+        self.stop()
+        writer = self._writer(source, folder).queryName(self.name).trigger(**trigger)
+        with _unless_set(self.spark, self.defaults):
+            return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings it lacks. A query keeps those it was started with."""
+    lent = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)

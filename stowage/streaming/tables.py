@@ -1,0 +1,114 @@
+"""Sessions that keep tables with large values current from streams of updates, offers and pieces."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from stowage.operators.appends import not_yet_loaded, spanned_by
+from stowage.operators.backlog import Backlog
+from stowage.operators.constraints import apply_defaults, split_valid
+from stowage.operators.placement import place
+from stowage.operators.uploads import Uploads
+from stowage.scratch import broadcast_if_small, materialize
+from stowage.sources.table import Table
+from stowage.sources.versions import Step
+from stowage.spec import INLINE, Field, TableSpec
+from stowage.streaming.session import StreamSession
+
+REJECTED = "REJECTED"
+
+
+class UpdateFeed(StreamSession):
+    """Commits each delivery of payload updates to ``target``, as `Backlog.apply` does.
+
+    The rows record which update set them, so the stream needs no state of its own, and neither a
+    late update nor a repeated delivery can undo a newer value.
+    """
+
+    def __init__(self, name: str, home: str, target: Table, lookup: DataFrame, sources: Mapping[str, str]):
+        super().__init__(target.spark, name, home)
+        self._target, self._lookup, self._sources = target, lookup, sources
+
+    def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
+        (key,) = self._target.spec.key
+
+        def commit(updates: DataFrame, _: int) -> None:
+            Backlog(updates, self._lookup, key, self._sources).apply(self._target, name=self.name)
+
+        return source.writeStream.foreachBatch(commit)
+
+    def _read(self, folder: str) -> DataFrame:
+        return self._target.read()
+
+
+class OffloadIngest(StreamSession):
+    """Stages each valid offer once, with defaults filled and values placed by ``spec``; quarantines the rest.
+
+    Each table is asked which offers it has already. That covers redelivered offers and repeated
+    deliveries alike, including a stop between the two commits. The result has one row per offer
+    with its ``tier``, or REJECTED, and its bytes in the row and apart.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, home: str, spec: TableSpec, omitted: Mapping[str, str]):
+        super().__init__(spark, name, home)
+        self._spec, self._omitted = spec.but(key=("intake_id",)), omitted
+
+    @property
+    def staged(self) -> Table:
+        return Table(self.spark, f"{self._folder()}/staged")
+
+    @property
+    def quarantine(self) -> Table:
+        return Table(self.spark, f"{self._folder()}/quarantine")
+
+    def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
+        staged = Table.open_or_create(self.spark, f"{folder}/staged", self._spec, side_path=f"{folder}/staged_values")
+        with_reasons = self._spec.but(placement=INLINE).with_fields(Field("broken_rules", "string", bookkeeping=True))
+        quarantine = Table.open_or_create(self.spark, f"{folder}/quarantine", with_reasons)
+
+        def ingest(offers: DataFrame, _: int) -> None:
+            valid, invalid = split_valid(materialize(offers.dropDuplicates(["intake_id"])), self._spec)
+            invalid = invalid.withColumn("broken_rules", F.to_json("broken_rules"))
+            quarantine.append(not_yet_loaded(invalid, quarantine, "intake_id"), check_key=False)
+            valid = apply_defaults(valid, self._spec, self._omitted)
+            staged.append(not_yet_loaded(valid, staged, "intake_id"), check_key=False)
+
+        return source.writeStream.foreachBatch(ingest)
+
+    def _read(self, folder: str) -> DataFrame:
+        staged = place(self.staged.snapshot().base, self._spec).select("intake_id", "tier", "base_bytes", "moved_bytes")
+        rejected = self.quarantine.read(["intake_id"]).withColumn("tier", F.lit(REJECTED))
+        return staged.unionByName(rejected, allowMissingColumns=True)
+
+
+class UploadAssembler(StreamSession):
+    """Keeps one row per upload current: its state as `Uploads` defines it and, once complete, its ``value``.
+
+    A later piece can correct any upload, so all pieces are kept, in a table and not in the
+    stream's state. Each delivery assembles again only the uploads that it has pieces of.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, home: str, key: str):
+        super().__init__(spark, name, home)
+        self._key = key
+
+    def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
+        pieces = Table.open_or_create(self.spark, f"{folder}/pieces", TableSpec.like(source))
+        spec = TableSpec.like(source.select("upload_id", self._key, "chunk_count"), key=("upload_id",)).with_fields(
+            Field("n_present", "bigint"), Field("complete", "boolean"), Field("value", "binary")
+        )
+        target = Table.open_or_create(self.spark, f"{folder}/uploads", spec)
+
+        def assemble(arrived: DataFrame, delivery: int) -> None:
+            known = pieces.append(arrived, step=Step(self.name, delivery)).read()
+            if delivery:
+                touched = broadcast_if_small(arrived.select("upload_id").distinct())
+                known = known.where(spanned_by(arrived, "upload_id")).join(touched, "upload_id", "left_semi")
+            target.upsert(Uploads.of(known, self._key).with_values().select(*spec.names), check_key=False)
+
+        return source.writeStream.foreachBatch(assemble)
+
+    def _read(self, folder: str) -> DataFrame:
+        return Table(self.spark, f"{folder}/uploads").read()
