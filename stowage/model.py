@@ -33,7 +33,9 @@ MASTER_WITH_LOGO = MASTER.with_fields(LOGO_FIELD)
 MASTER_WIDENED = MASTER.with_fields(Field("c_name", "varchar(256)"), Field(COMMENT, "varchar(8000)"))
 
 # The working customer table. An offered customer whose logo is left out gets the placeholder.
-CUSTOMERS = MASTER_WIDENED.with_fields(LOGO_WITH_PLACEHOLDER)
+# Its rows are heavy, so they are sorted only for reads that gain from it.
+CUSTOMERS_BY_KEY = MASTER_WIDENED.with_fields(LOGO_WITH_PLACEHOLDER)
+CUSTOMERS = CUSTOMERS_BY_KEY.but(order=())
 
 # The flag by which an offered customer says that a column was left out.
 OMITTED = {LOGO: "logo_omitted"}

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.concurrency import together
 from stowage.functions.values import fingerprint
 from stowage.operators.lookup import as_cells
 from stowage.operators.offload import always_moves
@@ -59,32 +60,16 @@ class Backlog:
         can be applied again, in parts or in any order, with the same outcome.
         """
         current = table.snapshot()
-        winners = broadcast_if_small(self._winners())
-        still_newest = {
-            _winner(column): F.expr(
-                f"""if({updated_at_of(column)} > {_winner(column)}.committed_at
-                       OR ({updated_at_of(column)} = {_winner(column)}.committed_at
-                           AND {update_id_of(column)} >= {_winner(column)}.update_id),
-                       NULL, {_winner(column)})"""
-            )
-            for column in self.sources
-        }
-        rows = current.base.join(winners, self.key).withColumns(still_newest)
-        rows = rows.where(" OR ".join(f"{winner} IS NOT NULL" for winner in still_newest))
-
-        shared = {}
-        for column, source in self.sources.items():
-            winner, value = _winner(column), F.col(source)
-            cells = as_cells(value, current.spec, column)
-            new = {cell: f"_payload.{cell}" for cell in cells}
-            new |= {update_id_of(column): f"{winner}.update_id", updated_at_of(column): f"{winner}.committed_at"}
-            rows = (
-                self._with_payload(rows, column, F.struct(*(cell.alias(name) for name, cell in cells.items())))
-                .withColumns({cell: F.expr(f"if({winner} IS NULL, {cell}, {sql})") for cell, sql in new.items()})
-                .drop("_payload", winner)
-            )
-            used = self.lookup.join(winners.selectExpr(f"{winner}.blob_id AS id").distinct(), "id", "left_semi")
-            shared[column] = used.where(always_moves(value, current.spec, column)).select(value.alias("value"))
+        winners, payloads = together(
+            table.spark,
+            lambda: broadcast_if_small(self._winners()),
+            lambda: broadcast_if_small(self._payloads(current.spec)),
+        )
+        rows = current.base.join(winners, self.key).withColumns({_winner(c): _unless_stale(c) for c in self.sources})
+        rows = rows.where(" OR ".join(f"{_winner(column)} IS NOT NULL" for column in self.sources))
+        for column in self.sources:
+            rows = _set_from_winner(rows, column, payloads)
+        shared = {column: self._shared_values(winners, current.spec, column) for column in self.sources}
         return table.upsert(materialize(rows), name=name, shared=shared, check_key=False)
 
     def preview(self, rows: DataFrame, columns: Sequence[str], summary: Callable[[Column], Column]) -> DataFrame:
@@ -96,8 +81,8 @@ class Backlog:
         pairs = pairs.join(self._winners(), self.key, "left")
         new = {column: f"old.{column}" for column in columns}
         for column in (column for column in columns if column in self.sources):
-            pairs = self._with_payload(pairs, column, summary(F.col(self.sources[column])))
-            pairs = pairs.withColumnRenamed("_payload", column)
+            payloads = self.lookup.select("id", summary(F.col(self.sources[column])).alias(column))
+            pairs = _with_payload(pairs, column, payloads).withColumnRenamed("_payload", column)
             new[column] = f"if({_winner(column)} IS NULL, old.{column}, {column}) AS {column}"
         return pairs.selectExpr(self.key, "old", f"struct({', '.join(new.values())}) AS new")
 
@@ -137,10 +122,44 @@ class Backlog:
         latest = "max(if(column_name = '{}', struct(committed_at, update_id, blob_id), NULL))"
         return known.groupBy(self.key).agg(*(F.expr(latest.format(c)).alias(_winner(c)) for c in self.sources))
 
-    def _with_payload(self, rows: DataFrame, column: str, payload: Column) -> DataFrame:
-        """Add ``_payload``, an expression over the lookup row that the winner for ``column`` names."""
-        entries = self.lookup.select(F.col("id").alias("_blob_id"), payload.alias("_payload"))
-        return rows.join(entries, F.expr(f"{_winner(column)}.blob_id = _blob_id"), "left").drop("_blob_id")
+    def _payloads(self, spec: TableSpec) -> DataFrame:
+        """The lookup's ids with, for each column, a struct of the base-row cells that an update sets."""
+        packed = []
+        for column, source in self.sources.items():
+            cells = as_cells(F.col(source), spec, column)
+            packed.append(F.struct(*(cell.alias(name) for name, cell in cells.items())).alias(column))
+        return self.lookup.select("id", *packed)
+
+    def _shared_values(self, winners: DataFrame, spec: TableSpec, column: str) -> DataFrame:
+        """The lookup values that the winners put into ``column`` by reference."""
+        used = winners.selectExpr(f"{_winner(column)}.blob_id AS id").distinct()
+        values = self.lookup.join(used, "id", "left_semi").selectExpr(f"{self.sources[column]} AS value")
+        return values.where(always_moves(F.col("value"), spec, column))
+
+
+def _unless_stale(column: str) -> Column:
+    """The winner for ``column``, or null if the row already records that update or a later one."""
+    winner, stored_at, stored_id = _winner(column), updated_at_of(column), update_id_of(column)
+    same_time = f"{stored_at} = {winner}.committed_at AND {stored_id} >= {winner}.update_id"
+    return F.expr(f"if({stored_at} > {winner}.committed_at OR ({same_time}), NULL, {winner})")
+
+
+def _set_from_winner(rows: DataFrame, column: str, payloads: DataFrame) -> DataFrame:
+    """Where a row has a winner for ``column``, set the column and its stamp from it."""
+    winner = _winner(column)
+    new = {cell: f"_payload.{cell}" for cell in payloads.schema[column].dataType.names}
+    new |= {update_id_of(column): f"{winner}.update_id", updated_at_of(column): f"{winner}.committed_at"}
+    return (
+        _with_payload(rows, column, payloads)
+        .withColumns({cell: F.expr(f"if({winner} IS NULL, {cell}, {value})") for cell, value in new.items()})
+        .drop("_payload", winner)
+    )
+
+
+def _with_payload(rows: DataFrame, column: str, payloads: DataFrame) -> DataFrame:
+    """Add, as ``_payload``, ``column`` of the row of ``payloads`` whose id the winner for that column names."""
+    entries = payloads.selectExpr("id AS _blob_id", f"{column} AS _payload")
+    return rows.join(entries, F.expr(f"{_winner(column)}.blob_id = _blob_id"), "left").drop("_blob_id")
 
 
 def _winner(column: str) -> str:

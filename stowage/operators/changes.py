@@ -39,7 +39,7 @@ def change_feed(pairs: DataFrame, key: Sequence[str], name: str | None) -> DataF
             *key,
             "column_name",
             "transaction_name",
-            "CASE WHEN was.bytes IS NULL THEN 'SET' WHEN now.bytes IS NULL THEN 'CLEAR' ELSE 'REPLACE' END AS operation",
+            "if(was.bytes IS NULL, 'SET', if(now.bytes IS NULL, 'CLEAR', 'REPLACE')) AS operation",
             "was.bytes AS old_bytes",
             "now.bytes AS new_bytes",
         )

@@ -27,7 +27,7 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
     """
     given = {name.lower() for name in rows.columns}
     refs = [ref_of(field.name) for field in spec.movable]
-    if unknown := given - {*(field.name for field in spec.stored), *refs, *keep}:
+    if unknown := given - {*spec.stored_names, *refs, *keep}:
         raise ValueError(f"the table stores no columns named {sorted(unknown)}")
 
     def value(field: Field) -> str:
@@ -43,7 +43,7 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
 def by_position(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Name the columns of ``rows`` after the table's, in order. The identity column is skipped."""
     numbered = spec.identity and spec.identity.column
-    names = [field.name for field in spec.stored if field.name != numbered]
+    names = [name for name in spec.stored_names if name != numbered]
     if len(rows.columns) != len(names):
         raise ValueError(f"{len(rows.columns)} columns were given for {names}")
     return rows.toDF(*names)
@@ -90,7 +90,7 @@ def require_unique_key(rows: DataFrame, key: Sequence[str], stored: DataFrame |
     offenders = counts.where(" OR ".join(["_rows > 1", *(f"{name} IS NULL" for name in key)])).drop("_rows")
     if stored is not None:
         offenders = offenders.unionByName(stored.select(*key).join(counts, list(key), "left_semi"))
-    if (example := offenders.first()) is not None:
+    if (example := offenders.orderBy(*key).first()) is not None:
         raise KeyViolation(f"the key {example.asDict()} is null, repeated or already stored")
 
 

@@ -59,7 +59,9 @@ def list_files(spark: SparkSession, datasets: Mapping[str, Sequence[str]]) -> Da
     """``dataset``, ``path``, ``file_name`` and ``used_bytes`` of every Parquet file, without opening any."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     listings = [
-        reader.load(list(folders)).select(F.lit(name), "path", "length") for name, folders in datasets.items() if folders
+        reader.load(list(folders)).select(F.lit(name), "path", "length")
+        for name, folders in datasets.items()
+        if folders
     ]
     nothing = spark.sql("SELECT '' AS dataset, '' AS path, 0L AS used_bytes WHERE false")
     return reduce(DataFrame.union, listings, nothing).withColumn("file_name", F.substring_index("path", "/", -1))

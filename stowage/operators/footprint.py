@@ -52,7 +52,7 @@ def projection_cost(rows: DataFrame, spec: TableSpec, projections: Mapping[str,
         F.expr("count(*) AS n_rows"),
         F.expr(f"sum({width_sql(spec.stored)}) AS _whole"),
         *(
-            F.expr(f"coalesce(sum({width_sql(spec[name] for name in columns)}), 0)").alias(label)
+            F.expr(f"coalesce(sum({width_sql([spec[name] for name in columns])}), 0)").alias(label)
             for label, columns in projections.items()
         ),
     )

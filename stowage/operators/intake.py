@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowage.concurrency import together
 from stowage.operators.constraints import apply_defaults, broken_rules, is_valid, split_valid
 from stowage.operators.ordering import latest_per_key
 from stowage.operators.placement import ref_of
@@ -70,9 +71,9 @@ def validated_append(table: Table, offers: DataFrame, omitted: Mapping[str, str]
     )
     judged = materialize(offers.dropDuplicates(["intake_id"]).join(outcomes.drop(*key), "intake_id", "left"))
 
-    parquet.write(judged.where("outcome != 'loaded'").withColumn("broken_rules", broken_rules(spec)), quarantine)
-    admitted = apply_defaults(judged.where("outcome = 'loaded'"), spec, omitted)
-    table.append(admitted.select(*(field.name for field in spec.stored)), check_key=False)
+    refused = judged.where("outcome != 'loaded'").withColumn("broken_rules", broken_rules(spec))
+    admitted = apply_defaults(judged.where("outcome = 'loaded'"), spec, omitted).select(*spec.stored_names)
+    together(table.spark, lambda: parquet.write(refused, quarantine), lambda: table.append(admitted, check_key=False))
     return outcomes
 
 
@@ -84,7 +85,7 @@ def resolve_offers(current: Snapshot, offers: DataFrame, omitted: Mapping[str, s
     being replaced, and is null for a new key.
     """
     spec, key = current.spec, list(current.spec.key)
-    names = [field.name for field in spec.stored]
+    names = spec.stored_names
     latest = latest_per_key(offers.select(*names, *ARRIVAL, *omitted.values()), key, ARRIVAL)
     stored = base_rows_of(current, offers).selectExpr(*key, "struct(*) AS stored")
     columns = {name: name for name in names}
@@ -106,7 +107,10 @@ def upsert_offers(table: Table, offers: DataFrame, omitted: Mapping[str, str], q
     Returns the merged keys with their ``action``, inserted or updated.
     """
     valid, invalid = split_valid(offers, table.spec)
-    parquet.write(invalid.dropDuplicates(["intake_id"]), quarantine)
-    resolved = resolve_offers(table.snapshot(), valid, omitted)
+    resolved, _ = together(
+        table.spark,
+        lambda: resolve_offers(table.snapshot(), valid, omitted),
+        lambda: parquet.write(invalid.dropDuplicates(["intake_id"]), quarantine),
+    )
     table.upsert(resolved.drop("stored"), check_key=False)
     return resolved.selectExpr(*table.spec.key, "if(stored IS NULL, 'inserted', 'updated') AS action")

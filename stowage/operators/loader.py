@@ -22,7 +22,7 @@ def append_with_logo(table: Table, customers: DataFrame, lookup: DataFrame, payl
     A picture too large for any row is stored once, and every row refers to it.
     """
     payload = pick_payload(lookup, payload_id, PAYLOAD_SOURCES[LOGO], table.spec, LOGO)
-    return table.append(payload.attach(customers), shared=payload.shared)
+    return table.append(customers.where(F.lit(payload.found)), fill=payload.cells, shared=payload.shared)
 
 
 class RunLog:

@@ -18,10 +18,6 @@ class Payload:
     cells: dict[str, Column]
     shared: Shared
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Every row with the payload; no rows if the lookup does not have it."""
-        return rows.withColumns(self.cells) if self.found else rows.limit(0)
-
 
 def as_cells(value: Column, spec: TableSpec, name: str) -> dict[str, Column]:
     """The base-row cells for putting ``value`` in column ``name``.
@@ -46,8 +42,7 @@ def pick_payload(lookup: DataFrame, payload_id: int, source: str, spec: TableSpe
         raise ValueError(f"the lookup has several rows with id {payload_id}")
     if not matches:
         return Payload(False, {}, {})
-    ref = matches[0].asDict().get(ref_of(name))
-    if ref is None:
-        return Payload(True, {name: F.lit(matches[0][name])}, {})
-    literal_ref = F.struct(*map(F.lit, ref)).cast(REF_TYPE)
-    return Payload(True, {name: F.lit(None), ref_of(name): literal_ref}, {name: chosen})
+    literals = {name: F.lit(matches[0][name]).cast(spec[name].stored_type)}
+    if (ref := matches[0].asDict().get(ref_of(name))) is None:
+        return Payload(True, literals, {})
+    return Payload(True, literals | {ref_of(name): F.struct(*map(F.lit, ref)).cast(REF_TYPE)}, {name: chosen})

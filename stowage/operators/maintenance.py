@@ -4,7 +4,6 @@ import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stowage.operators.files import list_files
 from stowage.operators.placement import ref_of

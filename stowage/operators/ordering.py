@@ -57,9 +57,12 @@ def look_back(
     values = {**sums, **latest}
     in_slice = Window.partitionBy("_slice").orderBy(*keys, *order)
     earlier_rows = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = materialize(
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
+        # The windows need rows partitioned by slice. Hashing the number would put several in one task.
+        .repartitionById(n_partitions, "_slice")
         .select(
             "*",
             F.lag("_slice").over(in_slice).isNull().alias("_opens"),

@@ -7,12 +7,12 @@ The functions work on plain rows and on the base rows of a written table alike.
 moved value is null and has a reference beside it, in the column named by `ref_of`.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.spec import ROW_BUDGET, Field, TableSpec
+from stowage.spec import ROW_BUDGET, Field, Placement, TableSpec
 
 IN_ROW, ROW_OVERFLOW, LOB = TIERS = ("IN_ROW", "ROW_OVERFLOW", "LOB")
 
@@ -57,18 +57,26 @@ def with_moves(sized: DataFrame, spec: TableSpec) -> DataFrame:
             return f"{size_of(field.name)} IS NOT NULL"
         return f"{ref_of(field.name)} IS NOT NULL" if ref_of(field.name) in sized.columns else "false"
 
-    held = [f"if({already_apart(f)}, {policy.ref_bytes}, coalesce({size_of(f.name)}, 0))" for f in spec.variable]
+    if policy.budget is None:
+        return sized.selectExpr("*", *(f"{already_apart(field)} AS {moves(field.name)}" for field in spec.variable))
 
-    def leaves(position: int, field: Field) -> str:
-        if policy.budget is None or field not in spec.movable:
-            return already_apart(field)
-        own = held[position]
-        earlier = [f"if({other} >= {own}, {policy.ref_bytes}, {other})" for other in held[:position]]
-        later = [f"if({other} > {own}, {policy.ref_bytes}, {other})" for other in held[position + 1 :]]
-        width_at_its_turn = _total([own, *earlier, *later], spec.fixed_bytes)
-        return f"{already_apart(field)} OR ({own} > {policy.ref_bytes} AND {width_at_its_turn} > {policy.budget})"
+    held = [f"_{field.name}_held" for field in spec.movable]
+    staying = width_sql([field for field in spec.stored if field not in spec.movable])
 
-    return sized.selectExpr("*", *(f"({leaves(i, f)}) AS {moves(f.name)}" for i, f in enumerate(spec.variable)))
+    def leaves(field: Field) -> str:
+        if field not in spec.movable:
+            return "false"
+        position = spec.movable.index(field)
+        own = held[position]
+        earlier = [f"if({other} >= {own}, {policy.ref_bytes}L, {other})" for other in held[:position]]
+        later = [f"if({other} > {own}, {policy.ref_bytes}L, {other})" for other in held[position + 1 :]]
+        width_at_its_turn = " + ".join([staying, own, *earlier, *later])
+        return f"{already_apart(field)} OR ({own} > {policy.ref_bytes}L AND {width_at_its_turn} > {policy.budget}L)"
+
+    in_row = (f"if({already_apart(f)}, {policy.ref_bytes}L, coalesce({size_of(f.name)}, 0L))" for f in spec.movable)
+    return sized.selectExpr("*", *(f"{width} AS {name}" for width, name in zip(in_row, held))).selectExpr(
+        *sized.columns, *(f"({leaves(field)}) AS {moves(field.name)}" for field in spec.variable)
+    )
 
 
 def place_sizes(sized: DataFrame, spec: TableSpec) -> DataFrame:
@@ -76,7 +84,7 @@ def place_sizes(sized: DataFrame, spec: TableSpec) -> DataFrame:
     names = [field.name for field in spec.variable]
     large = [field.name for field in spec.variable if field.large]
     n_moved = _total(f"int({moves(name)})" for name in names)
-    moved_bytes = _total(f"if({moves(name)}, {size_of(name)}, 0)" for name in names)
+    moved_bytes = _total(f"if({moves(name)}, {size_of(name)}, 0L)" for name in names)
     row_bytes = width_sql(spec.stored)
     return with_moves(sized, spec).selectExpr(
         "*",
@@ -84,7 +92,7 @@ def place_sizes(sized: DataFrame, spec: TableSpec) -> DataFrame:
         f"{row_bytes} - {moved_bytes} + {spec.placement.ref_bytes} * {n_moved} AS base_bytes",
         f"{moved_bytes} AS moved_bytes",
         f"int({n_moved}) AS n_moved",
-        f"{_total(f'coalesce({size_of(name)}, 0)' for name in large)} AS large_bytes",
+        f"{_total(f'coalesce({size_of(name)}, 0L)' for name in large)} AS large_bytes",
         f"{_total(f'int({size_of(name)} IS NOT NULL)' for name in large)} AS n_large",
         f"{_tier_sql({field: moves(field.name) for field in spec.variable})} AS tier",
     )
@@ -98,7 +106,11 @@ def place(rows: DataFrame, spec: TableSpec) -> DataFrame:
     values of unbounded columns, moved or not. ``tier`` is LOB if such a value left, ROW_OVERFLOW
     if only bounded values left, else IN_ROW. A row that cannot be made to fit is kept, and shows
     by a ``base_bytes`` above the budget.
+
+    Base rows are described as they were written: a value counts as moved if it has a reference.
     """
+    if any(ref_of(field.name) in rows.columns for field in spec.variable):
+        spec = spec.but(placement=Placement(budget=None, ref_bytes=spec.placement.ref_bytes))
     return place_sizes(with_sizes(rows, spec), spec)
 
 
@@ -107,12 +119,10 @@ def stored_tier(spec: TableSpec) -> Column:
     return F.expr(_tier_sql({field: f"{ref_of(field.name)} IS NOT NULL" for field in spec.movable}))
 
 
-def width_sql(fields: Iterable[Field]) -> str:
+def width_sql(fields: Sequence[Field]) -> str:
     """SQL for the bytes that ``fields`` take in a row that went through `with_sizes`."""
-    return _total(
-        f"coalesce({size_of(field.name)}, 0)" if field.fixed_bytes is None else str(field.fixed_bytes)
-        for field in fields
-    )
+    lengths = (f"coalesce({size_of(field.name)}, 0L)" for field in fields if field.fixed_bytes is None)
+    return _total(lengths, sum(field.fixed_bytes or 0 for field in fields))
 
 
 def row_width(rows: DataFrame, spec: TableSpec, budget: int = ROW_BUDGET) -> DataFrame:

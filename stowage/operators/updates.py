@@ -32,7 +32,7 @@ def update_where(
     spec, base = current.spec, current.base
     if changed_key := set(assignments) & set(spec.key):
         raise ValueError(f"an update cannot change the key columns {sorted(changed_key)}")
-    visible = [field.name for field in spec.stored if reads is None or field.name in (*spec.key, *reads)]
+    visible = [column for column in spec.stored_names if reads is None or column in (*spec.key, *reads)]
     replaced = {*assignments, *map(ref_of, assignments)}
     changed = (
         current.fetch(base.selectExpr("*", "struct(*) AS _old"), visible)

@@ -16,6 +16,8 @@ from stowage.operators.chunks import join_chunks
 from stowage.operators.ordering import latest_per_key
 from stowage.scratch import broadcast_if_small, materialize
 
+_PRESENT = "piece.filled AND chunk_no >= 0 AND chunk_no < chunk_count"
+
 
 @dataclass(frozen=True)
 class Uploads:
@@ -23,31 +25,29 @@ class Uploads:
 
     ``status`` has one row per upload. Its latest piece gives the key, ``chunk_count``, ``sent_at``
     and ``piece_id``. For each announced chunk number the latest piece counts, and ``n_present`` is
-    how many of those are not null; ``present`` lists them. An upload is ``complete`` if none is missing.
+    how many of those are not null. An upload is ``complete`` if none is missing.
+
+    ``slots`` has the latest ``piece`` of each upload and chunk number, announced or not.
     """
 
     pieces: DataFrame
     key: str
     status: DataFrame
-    present: DataFrame
+    slots: DataFrame
 
     @classmethod
     def of(cls, pieces: DataFrame, key: str) -> Uploads:
         latest_piece = f"max(struct(sent_at, piece_id, {key}, chunk_count, chunk IS NOT NULL AS filled)) AS piece"
         slots = materialize(pieces.groupBy("upload_id", "chunk_no").agg(F.expr(latest_piece)))
-        headers = slots.groupBy("upload_id").agg(F.max("piece").alias("header"))
-        judged = slots.join(broadcast_if_small(headers), "upload_id").withColumn(
-            "present", F.expr("piece.filled AND chunk_no >= 0 AND chunk_no < header.chunk_count")
-        )
+        headers = slots.groupBy("upload_id").agg(F.max("piece").alias("latest")).select("upload_id", "latest.*")
+        headers = headers.drop("filled")
         status = (
-            judged.groupBy("upload_id", "header")
-            .agg(F.count_if("present").alias("n_present"))
-            .select("upload_id", "header.*", "n_present")
+            slots.join(broadcast_if_small(headers), "upload_id")
+            .groupBy(*headers.columns)
+            .agg(F.expr(f"count_if({_PRESENT}) AS n_present"))
             .withColumn("complete", F.expr("n_present > 0 AND n_present = chunk_count"))
-            .drop("filled")
         )
-        present = judged.where("present").selectExpr("upload_id", "piece.piece_id AS used_id")
-        return cls(pieces, key, materialize(status), present)
+        return cls(pieces, key, materialize(status), slots)
 
     def newest_complete(self) -> DataFrame:
         """The rows of ``status`` for each key's complete upload whose latest piece is latest."""
@@ -59,7 +59,11 @@ class Uploads:
 
         The pieces of any other upload are never gathered, however many there are.
         """
-        wanted = self.present.join(broadcast_if_small(chosen.where("complete")), "upload_id")
+        wanted = (
+            self.slots.join(broadcast_if_small(chosen.where("complete")), "upload_id")
+            .where(_PRESENT)
+            .selectExpr("piece.piece_id AS used_id", *chosen.columns)
+        )
         chunks = self.pieces.selectExpr("piece_id AS used_id", "chunk_no", "chunk").dropDuplicates(["used_id"])
         return join_chunks(chunks.join(wanted.hint("merge"), "used_id"), chosen.columns).drop("n_chunks")
 

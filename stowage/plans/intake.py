@@ -83,4 +83,5 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     source = fingerprinted(read_input(spark, data_dir, "source_customers"))
     stored = fingerprinted(read_input(spark, data_dir, "stored_customers").select(*MASTER.names))
     growth = f"coalesce(new.{COMMENT}.bytes, 0) - coalesce(old.{COMMENT}.bytes, 0)"
-    return reconcile(source, stored, MASTER.key).selectExpr(KEY, "status", "changed_columns", f"{growth} AS comment_delta")
+    drifted = reconcile(source, stored, MASTER.key)
+    return drifted.selectExpr(KEY, "status", "changed_columns", f"{growth} AS comment_delta")

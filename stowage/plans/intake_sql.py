@@ -11,7 +11,8 @@ def _merged(admitted: str) -> str:
     WITH latest AS (
         SELECT * FROM {OFFERS} WHERE {admitted}
         QUALIFY row_number() OVER (PARTITION BY c_custkey ORDER BY received_at DESC, intake_id DESC) = 1)
-    SELECT o.* REPLACE (if(logo_omitted AND s.c_custkey IS NOT NULL, s.c_companylogo, o.c_companylogo) AS c_companylogo),
+    SELECT o.* REPLACE (if(logo_omitted AND s.c_custkey IS NOT NULL, s.c_companylogo, o.c_companylogo)
+                        AS c_companylogo),
            if(s.c_custkey IS NULL, 'inserted', 'updated') AS action, s.c_nationkey AS old_nation
     FROM latest o LEFT JOIN stored_customers s ON o.c_custkey = s.c_custkey
     UNION ALL BY NAME

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.model import CUSTOMERS, KEY, LOGO, MASTER, NATION
+from stowage.concurrency import together
+from stowage.model import CUSTOMERS, CUSTOMERS_BY_KEY, KEY, LOGO, MASTER, NATION
 from stowage.operators import files
 from stowage.operators.chunks import chunk_values
 from stowage.operators.copies import covering_spec
 from stowage.operators.maintenance import TARGET_FILE_BYTES
 from stowage.plans.common import COMMENT_SHA256, LOGO_BYTES, LOGO_SHA256, fingerprinted, new_table, working_copy
-from stowage.scratch import materialize
+from stowage.scratch import materialize, new_folder
 from stowage.sources import parquet
 from stowage.sources.inputs import read_input
 from stowage.sources.snapshot import Snapshot
@@ -18,7 +19,7 @@ from stowage.spec import INLINE, LARGE_ONLY, TableSpec
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customers in key order after checking their keys, and return where each row landed."""
-    stored = _clustered(spark, data_dir, "stored_customers", CUSTOMERS)
+    stored = _clustered(spark, data_dir, "stored_customers", CUSTOMERS_BY_KEY)
     return fingerprinted(files.locate_rows(stored)).selectExpr(KEY, "file_no", "row_no", COMMENT_SHA256, LOGO_SHA256)
 
 
@@ -59,18 +60,22 @@ def layout_stored_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     A full read touches every column of a layout. A narrow read touches the base rows' columns
     other than the logo and its reference.
     """
-    inline = working_copy(spark, data_dir, CUSTOMERS.but(placement=INLINE)).snapshot()
-    offloaded = working_copy(spark, data_dir, CUSTOMERS.but(placement=LARGE_ONLY)).snapshot()
-    without_logo = working_copy(spark, data_dir, CUSTOMERS.but(placement=INLINE).select(*MASTER.names)).snapshot()
-    chunk_folder = f"{without_logo.path}_chunks"
-    parquet.write(chunk_values(inline.read([KEY, LOGO]), [KEY], LOGO), chunk_folder)
-    layouts = {
-        "inline": files.datasets_of(inline),
-        "offloaded": files.datasets_of(offloaded),
-        "chunked": files.datasets_of(without_logo) | {"side": [chunk_folder]},
-    }
+    plain, chunk_folder = CUSTOMERS.but(placement=INLINE), new_folder(spark, "logo_chunks")
+
+    def written(spec: TableSpec) -> dict[str, list[str]]:
+        return files.datasets_of(working_copy(spark, data_dir, spec).snapshot())
+
+    inline, offloaded, without_logo, _ = together(
+        spark,
+        lambda: written(plain),
+        lambda: written(CUSTOMERS.but(placement=LARGE_ONLY)),
+        lambda: written(plain.select(*MASTER.names)),
+        lambda: parquet.write(chunk_values(read_input(spark, data_dir, "stored_customers"), [KEY], LOGO), chunk_folder),
+    )
+    layouts = {"inline": inline, "offloaded": offloaded, "chunked": without_logo | {"side": [chunk_folder]}}
     datasets = {f"{layout}/{name}": folders for layout, parts in layouts.items() for name, folders in parts.items()}
     in_base = "endswith(dataset, '/base')"
+    narrow = f"{in_base} AND NOT startswith(column_name, '{LOGO}')"
     return (
         files.storage_inventory(files.list_files(spark, datasets))
         .groupBy(F.substring_index("dataset", "/", 1).alias("layout"))
@@ -78,7 +83,7 @@ def layout_stored_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count(DISTINCT file_name) AS n_files"),
             F.expr(f"sum(if({in_base}, stored_bytes, 0)) AS base_bytes"),
             F.expr(f"sum(if({in_base}, 0, stored_bytes)) AS side_bytes"),
-            F.expr(f"sum(if({in_base} AND NOT startswith(column_name, '{LOGO}'), stored_bytes, 0)) AS narrow_read_bytes"),
+            F.expr(f"sum(if({narrow}, stored_bytes, 0)) AS narrow_read_bytes"),
             F.expr("sum(stored_bytes) AS full_read_bytes"),
             F.expr("sum(uncompressed_bytes) AS uncompressed_bytes"),
         )

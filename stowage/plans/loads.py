@@ -98,7 +98,8 @@ def layout_timings(spark: SparkSession, data_dir: str) -> DataFrame:
             timings += [(location, payload_id, step, *_timed(run)) for step, run in steps.items()]
     rows = F.array(*(F.struct(*map(F.lit, timing)) for timing in timings))
     schema = "location: string, payload_id: bigint, step: string, n_rows: bigint, seconds: double"
-    return spark.tvf.inline(rows.cast(f"array<struct<{schema}>>")).selectExpr("*", "n_rows / seconds AS rows_per_second")
+    report = spark.tvf.inline(rows.cast(f"array<struct<{schema}>>"))
+    return report.selectExpr("*", "n_rows / seconds AS rows_per_second")
 
 
 def top_n_load(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:

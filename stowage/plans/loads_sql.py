@@ -3,7 +3,8 @@
 from stowage.plans.common_sql import CUTOVER, TEXT_BYTES, placed_rows, total
 
 _EACH_LOGO = """
-    source_customers, (SELECT id AS payload_id, octet_length(blob_binary) AS picture FROM blob_data WHERE id IN (1, 2))"""
+    source_customers,
+    (SELECT id AS payload_id, octet_length(blob_binary) AS picture FROM blob_data WHERE id IN (1, 2))"""
 
 _EACH_LOGO_PLACED = placed_rows(_EACH_LOGO, "payload_id, c_custkey", logo="picture")
 

@@ -30,11 +30,10 @@ def offload_oversized(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def moved(name: str) -> DataFrame:
         fetched = stored.fetch(rows.where(f"{placement.ref_of(name)} IS NOT NULL"), [name], {name: fingerprint})
-        return fetched.selectExpr(
-            KEY, f"'{name}' AS column_name", f"{name}.bytes AS value_bytes", f"{name}.sha256 AS value_sha256", "base_bytes"
-        )
+        return fetched.selectExpr(KEY, f"'{name}'", f"{name}.bytes", f"{name}.sha256", "base_bytes")
 
-    return reduce(DataFrame.union, map(moved, stored.side_folders or [LOGO]))
+    values = reduce(DataFrame.union, map(moved, stored.side_folders or [LOGO]))
+    return values.toDF(KEY, "column_name", "value_bytes", "value_sha256", "base_bytes")
 
 
 def offload_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from stowage.plans.common_sql import placed_rows, placed_values
 
 ROW_WIDTH = """
-    SELECT id, 4 + strlen(c1) + strlen(c2) AS row_bytes, row_bytes > 8060 AS over_budget, 8060 - row_bytes AS spare_bytes
+    SELECT id, 4 + strlen(c1) + strlen(c2) AS row_bytes, row_bytes > 8060 AS over_budget,
+           8060 - row_bytes AS spare_bytes
     FROM wide_notes"""
 
 CLASSIFY_TIER = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO, MASTER, NATION, SMALL_COLUMNS
+from stowage.model import COMMENT, CUSTOMERS, CUSTOMERS_BY_KEY, KEY, LOGO, MASTER, NATION, SMALL_COLUMNS
 from stowage.operators.inspection import inspect_values
 from stowage.operators.placement import ref_of
 from stowage.plans.common import (
@@ -38,13 +38,13 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_lookup(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
     """Store the customers with oversized values apart, then fetch one of them whole by key."""
-    found = working_copy(spark, data_dir).snapshot().find(customer, summaries=FINGERPRINTS)
+    found = working_copy(spark, data_dir, CUSTOMERS_BY_KEY).snapshot().find(customer, summaries=FINGERPRINTS)
     return found.selectExpr(*SMALL_COLUMNS, COMMENT_SHA256, LOGO_BYTES, LOGO_SHA256)
 
 
 def key_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customers in key order, then read those whose key is at most the table's row count."""
-    customers = working_copy(spark, data_dir, CUSTOMERS.but(placement=INLINE)).read(summaries=FINGERPRINTS)
+    customers = working_copy(spark, data_dir, CUSTOMERS_BY_KEY.but(placement=INLINE)).read(summaries=FINGERPRINTS)
     # The bound goes in as a literal: Parquet cannot skip files by the result of a subquery.
     in_range = customers.where(F.col(KEY) <= customers.count())
     return in_range.selectExpr(KEY, NATION, "c_name", "c_acctbal", COMMENT_SHA256, LOGO_SHA256)

@@ -1,0 +1,23 @@
+"""Find the ready-made jobs by name."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from stowage import plans
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of this package that turns a session and a data folder into a DataFrame."""
+    found = {}
+    for entry in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"{plans.__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            takes_inputs = list(signature.parameters)[:2] == ["spark", "data_dir"]
+            if takes_inputs and signature.return_annotation is DataFrame and not name.startswith("_"):
+                found[name] = function
+    return found

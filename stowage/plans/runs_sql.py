@@ -9,7 +9,8 @@ _VARIANTS = f"""(
 
 LOAD_RUN_REPORT = f"""
     SELECT id, row_number() OVER (ORDER BY id) AS row_no, name, num_of_rows, start_date, end_date,
-           {millis("start_date", "end_date")} AS diff_ms, replace(format('{{:,}}', diff_ms), ',', '.') || ' ms' AS diff_text
+           {millis("start_date", "end_date")} AS diff_ms,
+           replace(format('{{:,}}', diff_ms), ',', '.') || ' ms' AS diff_text
     FROM load_runs"""
 
 LOAD_THROUGHPUT = f"""

@@ -14,7 +14,8 @@ SPACE_COLUMNS = ("tier", "n_rows", "base_bytes", "moved_bytes", "payload_bytes")
 
 def footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and bytes per nation and tier."""
-    return reports.footprint(_customers(spark, data_dir), CUSTOMERS, [NATION]).select(NATION, *SPACE_COLUMNS, "space_mb")
+    per_nation = reports.footprint(_customers(spark, data_dir), CUSTOMERS, [NATION])
+    return per_nation.select(NATION, *SPACE_COLUMNS, "space_mb")
 
 
 def footprint_all_copies(spark: SparkSession, data_dir: str) -> DataFrame:

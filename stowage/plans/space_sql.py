@@ -2,7 +2,8 @@
 
 from stowage.plans.common_sql import placed_rows, placed_values, total
 
-_TOTALS = f"""count(*) AS n_rows, {total("base_bytes")}, {total("moved_bytes")}, {total("logo_size", "payload_bytes")}"""
+_TOTALS = f"""
+    count(*) AS n_rows, {total("base_bytes")}, {total("moved_bytes")}, {total("logo_size", "payload_bytes")}"""
 _BY_NATION_COPY = "(SELECT * REPLACE ('' AS c_name, '' AS c_address, '' AS c_comment) FROM stored_customers)"
 
 FOOTPRINT = f"""
@@ -37,7 +38,8 @@ PLACEMENT_POLICY_COMPARISON = f"""
     GROUP BY ALL"""
 
 WIDEST_ROWS = f"""
-    SELECT c_nationkey, (row_number() OVER (PARTITION BY c_nationkey ORDER BY row_bytes DESC, c_custkey))::INT AS rank_no,
+    SELECT c_nationkey,
+           (row_number() OVER (PARTITION BY c_nationkey ORDER BY row_bytes DESC, c_custkey))::INT AS rank_no,
            c_custkey, row_bytes, widest_column, widest_bytes
     FROM (SELECT c_nationkey, c_custkey, (45 + sum(held))::BIGINT AS row_bytes,
                  first(column_name ORDER BY held DESC, position) AS widest_column, max(held) AS widest_bytes

@@ -2,7 +2,8 @@
 
 PAGE_LOCKS = """(
     SELECT DISTINCT * FROM trace_events
-    WHERE event_name IN ('lock_acquired', 'lock_released') AND resource_type = 'PAGE' AND lower(database_name) = 'demo_db'
+    WHERE event_name IN ('lock_acquired', 'lock_released') AND resource_type = 'PAGE'
+      AND lower(database_name) = 'demo_db'
       AND session_id IS NOT NULL AND file_id IS NOT NULL AND page_id IS NOT NULL)"""
 
 USER_BATCHES = """(
@@ -17,7 +18,7 @@ USER_BATCHES = """(
 LOCK_HOLD_TIMES = f"""
     SELECT event_id, session_id, file_id, page_id, lock_mode,
            if(lead(event_name) OVER lock = 'lock_released', lead(event_id) OVER lock, NULL) AS release_id,
-           if(lead(event_name) OVER lock = 'lock_released', epoch_us(lead(ts) OVER lock) - epoch_us(ts), NULL) AS held_us
+           if(release_id IS NULL, NULL, epoch_us(lead(ts) OVER lock) - epoch_us(ts)) AS held_us
     FROM {PAGE_LOCKS}
     WINDOW lock AS (PARTITION BY session_id, file_id, page_id ORDER BY ts, event_id)
     QUALIFY event_name = 'lock_acquired'"""

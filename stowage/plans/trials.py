@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.concurrency import together
 from stowage.model import (
     COMMENT,
     KEY,
@@ -102,10 +103,13 @@ def _trial(spark: SparkSession, data_dir: str, spec: TableSpec, column: str, upd
     with Namespace.temporary(spark, "trial") as namespace:
         side_path = (namespace.root / "large_values").path
         table = namespace.versioned_table("customers", spec, recreate=True, side_path=side_path)
-        before = table.append(read_input(spark, data_dir, "source_customers").drop(column))
+        before = table.append(read_input(spark, data_dir, "source_customers").drop(column), check_key=False)
         after = update(table, column)
-        save_report(table, "changes", changes_between(before, after))
-        save_report(table, "footprint", _footprints(before, after))
+        together(
+            spark,
+            lambda: save_report(table, "changes", changes_between(before, after)),
+            lambda: save_report(table, "footprint", _footprints(before, after)),
+        )
         return before, after
 
 
@@ -127,5 +131,6 @@ def _read_back(after: Snapshot, before: Snapshot | None = None) -> DataFrame:
     """The updated rows with their placement and, given ``before``, their earlier widths as ``old``."""
     rows = place(after.base, after.spec)
     if before:
-        rows = rows.join(place(before.base, before.spec).selectExpr(KEY, "struct(row_bytes, base_bytes) AS old"), KEY, "left")
+        old_widths = place(before.base, before.spec).selectExpr(KEY, "struct(row_bytes, base_bytes) AS old")
+        rows = rows.join(old_widths, KEY, "left")
     return after.fetch(rows, after.spec.names, FINGERPRINTS)

@@ -14,7 +14,8 @@ def _updated(only: str = "true") -> str:
     WITH winners AS (
         SELECT * FROM (
             SELECT * FROM {_APPLICABLE} WHERE {only}
-            QUALIFY 1 = row_number() OVER (PARTITION BY c_custkey, column_name ORDER BY committed_at DESC, update_id DESC)
+            QUALIFY 1 = row_number() OVER (PARTITION BY c_custkey, column_name
+                                           ORDER BY committed_at DESC, update_id DESC)
         ) JOIN blob_data ON id = blob_id)
     SELECT s.* REPLACE (if(c.update_id IS NULL, c_comment, c.blob_string) AS c_comment,
                         if(l.update_id IS NULL, c_companylogo, l.blob_binary) AS c_companylogo),
@@ -34,8 +35,7 @@ APPLY_PAYLOAD_UPDATES = f"SELECT c_custkey, comment_update_id, logo_update_id, {
 
 UPDATE_OFFLOADED = f"""
     SELECT c_custkey,
-           CASE WHEN logo_update_id IS NULL THEN 'kept' WHEN old_logo IS NULL THEN 'added' ELSE 'replaced' END AS origin,
-           {LOGO}
+           if(logo_update_id IS NULL, 'kept', if(old_logo IS NULL, 'added', 'replaced')) AS origin, {LOGO}
     FROM {_updated()} WHERE c_companylogo IS NOT NULL"""
 
 CHANGE_FEED = f"""
@@ -43,7 +43,8 @@ CHANGE_FEED = f"""
     SELECT c_custkey, column_name, 'UpdateRecord' AS transaction_name,
            CASE WHEN was IS NULL THEN 'SET' WHEN now IS NULL THEN 'CLEAR' ELSE 'REPLACE' END AS operation,
            octet_length(was) AS old_bytes, octet_length(now) AS new_bytes
-    FROM (SELECT c_custkey, 'c_comment' AS column_name, encode(old_comment) AS was, encode(c_comment) AS now FROM updated
+    FROM (SELECT c_custkey, 'c_comment' AS column_name, encode(old_comment) AS was, encode(c_comment) AS now
+          FROM updated
           UNION ALL SELECT c_custkey, 'c_companylogo', old_logo, c_companylogo FROM updated)
     WHERE was IS DISTINCT FROM now"""
 

@@ -2,12 +2,13 @@
 
 import hashlib
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stowage.concurrency import together
 from stowage.operators.offload import SIDE_SCHEMA, Shared, base_rows, moved_values
-from stowage.operators.placement import ref_of
 from stowage.sources import parquet
 from stowage.sources.location import Location
 from stowage.sources.snapshot import Snapshot
@@ -29,24 +30,24 @@ class LayerWriter:
 
     def __init__(self, table: Snapshot, step: Step | None = None):
         self._table = table
-        self._resumable = step is not None
         self._write_id = hashlib.sha256(repr(tuple(step)).encode()).hexdigest()[:16] if step else _new_id()
 
-    def write(self, rows: DataFrame, shared: Shared, supersedes: bool, n_files: int | None = None) -> Layer:
-        """Write ``rows``, which must come out the same each time they are computed.
+    def write_rows(
+        self, rows: DataFrame, shared: Shared, fill: Mapping[str, Column] | None = None, n_files: int | None = None
+    ) -> Layer:
+        """Write ``rows`` in the table's order. The constants in ``fill`` are added after the sort, not shuffled."""
+        spec = self._table.spec
+        if fill:
+            base = base_rows(parquet.clustered(rows, spec.order, n_files).withColumns(fill), spec, self._write_id)
+            return self._write(rows.withColumns(fill), base, shared, supersedes=False)
+        base = parquet.clustered(base_rows(rows, spec, self._write_id), spec.order, n_files)
+        return self._write(rows, base, shared, supersedes=False)
 
-        A write that may be resumed stores its values first: they are most of the bytes, and so
-        the part worth keeping. Any other starts with the base rows, and saves a pass over the
-        input if these show that nothing moved.
-        """
-        values = self.write_values(rows, shared) if self._resumable else {}
-        folder = f"base/{self._write_id}/{_new_id()}"
-        n_rows, n_moved = self._write_base(rows, folder, supersedes, n_files)
-        if n_moved and not self._resumable:
-            values = self.write_values(rows, shared)
-        n_bytes = Location(self._table.spark, f"{self._table.path}/{folder}").n_bytes()
-        n_bytes += self._side_folder.n_bytes() if values else 0
-        return Layer(folder, values, n_rows, n_bytes, supersedes)
+    def write_changes(self, rows: DataFrame, shared: Shared) -> Layer:
+        """Write rows that supersede others. They are gathered into full files, but not worth a global sort."""
+        spec = self._table.spec
+        base = base_rows(rows, spec, self._write_id).hint("rebalance", *spec.key)
+        return self._write(rows, base.sortWithinPartitions(*spec.order or spec.key), shared, supersedes=True)
 
     def write_values(self, rows: DataFrame, shared: Shared) -> dict[str, list[str]]:
         """Store each distinct moved value once, unless a finished earlier attempt has it already."""
@@ -81,20 +82,13 @@ class LayerWriter:
                     folders.setdefault(entry.partition("=")[2], []).append(f"{self._write_id}/{attempt}/{entry}")
         return folders
 
-    def _write_base(self, rows: DataFrame, folder: str, supersedes: bool, n_files: int | None) -> tuple[int, int]:
-        """Write the base rows; return how many there are, and how many refer to this write's values."""
-        spec = self._table.spec
-        refers = " OR ".join(f"{ref_of(f.name)}.stored_in = '{self._write_id}'" for f in spec.movable) or "false"
-        counts = Observation()
-        base = base_rows(rows, spec, self._write_id)
-        if supersedes:
-            # Changes are few and short-lived: gather them into full files, but do not sample ranges.
-            base = base.hint("rebalance", *spec.key).sortWithinPartitions(*spec.order or spec.key)
-        else:
-            base = parquet.clustered(base, spec.order, n_files)
-        base = base.observe(counts, F.expr("count(*) AS n_rows"), F.expr(f"count(if({refers}, 1, NULL)) AS n_moved"))
-        base.write.options(**parquet.LARGE_VALUE_OPTIONS).parquet(f"{self._table.path}/{folder}")
-        return counts.get["n_rows"], counts.get["n_moved"]
+    def _write(self, rows: DataFrame, base: DataFrame, shared: Shared, supersedes: bool) -> Layer:
+        spark, folder = self._table.spark, f"base/{self._write_id}/{_new_id()}"
+        destination, written = Location(spark, f"{self._table.path}/{folder}"), Observation()
+        writer = base.observe(written, F.expr("count(*) AS n_rows")).write.options(**parquet.LARGE_VALUE_OPTIONS)
+        values, _ = together(spark, lambda: self.write_values(rows, shared), lambda: writer.parquet(destination.path))
+        n_bytes = destination.n_bytes() + (self._side_folder.n_bytes() if values else 0)
+        return Layer(folder, values, written.get["n_rows"], n_bytes, supersedes)
 
 
 def _new_id() -> str:

@@ -7,7 +7,7 @@ overwritten or deleted: a reader keeps the version it started with, and a failed
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +31,9 @@ MERGE_RATIO = 2
 class Table:
     """A versioned table in the folder ``path``. It allows many readers and one writer at a time.
 
-    The writing methods share these options, and return the table as they leave it:
+    A write computes its rows twice, for the base rows and for the moved values, so they must come
+    out the same each time. The writing methods return the table as they leave it, and share these
+    options:
 
     ``shared``
         Values that the rows carry as pending references instead of as bytes.
@@ -81,9 +83,15 @@ class Table:
         return self.snapshot().read(columns, summaries)
 
     def append(
-        self, rows: DataFrame, *, shared: Shared | None = None, step: Step | None = None, check_key: bool = True
+        self,
+        rows: DataFrame,
+        *,
+        fill: Mapping[str, Column] | None = None,
+        shared: Shared | None = None,
+        step: Step | None = None,
+        check_key: bool = True,
     ) -> Snapshot:
-        """Add ``rows``. Columns are matched by name, and omitted ones get their defaults."""
+        """Add ``rows``. Columns are matched by name; omitted ones get a constant from ``fill``, or their default."""
         current = self.snapshot()
         if current.version.includes(step):
             return current
@@ -91,7 +99,7 @@ class Table:
         rows = conform(rows, current.spec)
         if check_key and current.spec.key:
             require_unique_key(rows, current.spec.key, current.base if layers else None)
-        added = LayerWriter(current, step).write(rows, shared or {}, supersedes=False)
+        added = LayerWriter(current, step).write_rows(rows, shared or {}, fill)
         return self._tidy(self._commit(current, "append", [*layers, added], step))
 
     def overwrite(
@@ -109,7 +117,7 @@ class Table:
         rows = conform(rows, current.spec)
         if check_key and current.spec.key:
             require_unique_key(rows, current.spec.key)
-        written = LayerWriter(current, step).write(rows, shared or {}, supersedes=False)
+        written = LayerWriter(current, step).write_rows(rows, shared or {})
         for name in still_referred_to:
             for layer in current.version.layers:
                 written.values.setdefault(name, []).extend(layer.values.get(name, []))
@@ -155,9 +163,10 @@ class Table:
         rows = conform(rows.withColumn(DELETED, F.lit(False) if delete is None else delete), current.spec, [DELETED])
         if check_key:
             require_unique_key(rows, current.spec.key)
-        if not layers:
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        changed = LayerWriter(current, step).write(rows, shared or {}, supersedes=bool(layers))
+        if layers:
+            changed = LayerWriter(current, step).write_changes(rows, shared or {})
+        else:
+            changed = LayerWriter(current, step).write_rows(rows.where(f"{DELETED} IS NOT TRUE"), shared or {})
         return self._tidy(self._commit(current, "upsert", [*layers, changed], step, name))
 
     def truncate(self) -> Snapshot:
@@ -186,9 +195,10 @@ class Table:
     def _merge(self, current: Snapshot, start: int, n_files: int | None = None) -> Snapshot:
         """Rewrite the layers from ``start`` on as one."""
         kept, merged = current.version.layers[:start], current.only(current.version.layers[start:])
-        rows, shared = merged.detach(merged.base_with_deletions() if kept else merged.base)
-        supersedes = bool(kept) and any(layer.supersedes for layer in merged.version.layers)
-        layer = LayerWriter(current).write(rows, shared, supersedes, n_files)
+        if kept and any(layer.supersedes for layer in merged.version.layers):
+            layer = LayerWriter(current).write_changes(*merged.detach(merged.base_with_deletions()))
+        else:
+            layer = LayerWriter(current).write_rows(*merged.detach(merged.base), n_files=n_files)
         return self._commit(current, "compact", [*kept, layer], name=current.version.name)
 
     def _commit(

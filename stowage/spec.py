@@ -145,7 +145,7 @@ class TableSpec:
         if len(set(self.names)) < len(self.names):
             raise ValueError(f"column names repeat in {self.names}")
         numbered = [self.identity.column] if self.identity else []
-        if unknown := {*self.key, *self.order, *numbered} - {field.name for field in self.stored}:
+        if unknown := {*self.key, *self.order, *numbered} - set(self.stored_names):
             raise ValueError(f"{sorted(unknown)} are not stored columns of the table")
 
     @classmethod
@@ -186,6 +186,10 @@ class TableSpec:
     def stored(self) -> tuple[Field, ...]:
         return tuple(field for field in self.fields if not field.computed)
 
+    @cached_property
+    def stored_names(self) -> tuple[str, ...]:
+        return tuple(field.name for field in self.stored)
+
     @cached_property
     def variable(self) -> tuple[Field, ...]:
         """The stored columns whose width differs from row to row."""

@@ -107,7 +107,7 @@ def _link_markers(target: Table, arrived: DataFrame) -> None:
         )
         markers = markers.union(unsettled.selectExpr(*arrived.columns, "true AS stored", "next_id"))
 
-    once = markers.groupBy(*arrived.columns).agg(F.expr("bool_or(stored) AS stored"), F.expr("max(next_id) AS known_id"))
+    once = markers.groupBy(*arrived.columns).agg(F.max("stored").alias("stored"), F.max("next_id").alias("known_id"))
     successor = F.expr("struct(event_id AS next_id, ts AS next_ts, is_start AS next_is_start)")
     linked = look_back(once, ["session_id"], [F.desc("ts"), F.desc("event_id")], latest={"next": successor})
     changed = linked.where("NOT stored OR known_id IS DISTINCT FROM next.next_id")

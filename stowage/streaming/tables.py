@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stowage.concurrency import together
 from stowage.operators.appends import not_yet_loaded, spanned_by
 from stowage.operators.backlog import Backlog
 from stowage.operators.constraints import apply_defaults, split_valid
@@ -68,12 +69,16 @@ class OffloadIngest(StreamSession):
         with_reasons = self._spec.but(placement=INLINE).with_fields(Field("broken_rules", "string", bookkeeping=True))
         quarantine = Table.open_or_create(self.spark, f"{folder}/quarantine", with_reasons)
 
+        def append_new(table: Table, offers: DataFrame) -> None:
+            table.append(not_yet_loaded(offers, table, "intake_id"), check_key=False)
+
         def ingest(offers: DataFrame, _: int) -> None:
             valid, invalid = split_valid(materialize(offers.dropDuplicates(["intake_id"])), self._spec)
-            invalid = invalid.withColumn("broken_rules", F.to_json("broken_rules"))
-            quarantine.append(not_yet_loaded(invalid, quarantine, "intake_id"), check_key=False)
-            valid = apply_defaults(valid, self._spec, self._omitted)
-            staged.append(not_yet_loaded(valid, staged, "intake_id"), check_key=False)
+            together(
+                self.spark,
+                lambda: append_new(staged, apply_defaults(valid, self._spec, self._omitted)),
+                lambda: append_new(quarantine, invalid.withColumn("broken_rules", F.to_json("broken_rules"))),
+            )
 
         return source.writeStream.foreachBatch(ingest)
 
