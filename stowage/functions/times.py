@@ -5,6 +5,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = "1970-01-01"
+MICROSECOND_SQL = "INTERVAL '0.000001' SECOND"
+
 
 def utc_now() -> datetime:
     """The current UTC time without a zone. Unlike Spark's clock, it moves on within a job."""
@@ -18,7 +21,18 @@ def moment(value: datetime | str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Whole microseconds from ``start`` to ``end``."""
-    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.call_function("div", end - start, F.expr(MICROSECOND_SQL))
+
+
+def as_instant(timestamp: Column) -> Column:
+    """The timestamp read as UTC, for watermarks, which accept only timestamps with a zone."""
+    return F.timestamp_micros(micros_between(moment(EPOCH), timestamp))
+
+
+def hour_start(timestamp: Column) -> Column:
+    """The timestamp cut down to the hour. ``date_trunc`` would move an hour that the session's zone skips."""
+    into_the_hour = F.pmod(micros_between(moment(EPOCH), timestamp), F.lit(3_600_000_000))
+    return timestamp - into_the_hour * F.expr(MICROSECOND_SQL)
 
 
 def millis_between_sql(start: str, end: str) -> str:
@@ -37,5 +51,5 @@ def format_millis(millis: Column | str) -> Column:
 
 
 def _epoch_millis_sql(timestamp: str) -> str:
-    micros = f"(({timestamp} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND)"
+    micros = f"(({timestamp} - TIMESTAMP_NTZ '{EPOCH}') DIV {MICROSECOND_SQL})"
     return f"(({micros} - pmod({micros}, 1000)) DIV 1000)"

@@ -95,7 +95,7 @@ class Backlog:
             self.key, list(self.sources), "column_name", "stored"
         )
         replayed = look_back(
-            self._well_formed().join(written, ["blob_id", "column_name"]).distinct(),
+            self._well_formed().distinct().join(written, ["blob_id", "column_name"]),
             keys=[self.key, "column_name"],
             order=["committed_at", "update_id"],
             sums={"n_earlier": F.lit(1)},

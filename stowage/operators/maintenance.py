@@ -1,11 +1,11 @@
-"""Keep a written table healthy: merge its small files, and check that its references hold."""
+"""Keep a written table healthy: merge its small files, check its references and find its retired files."""
 
 import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from stowage.operators.files import list_files
+from stowage.operators.files import datasets_of, list_files
 from stowage.operators.placement import ref_of
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
@@ -54,6 +54,19 @@ def audit_references(table: Snapshot) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def retired_folders(table: Table, keep_versions: int = 1) -> list[str]:
+    """The folders that earlier versions used and the newest ``keep_versions`` do not.
+
+    The library deletes no data; this is the list for a retention job. Keep enough versions for the
+    slowest reader. Folders of writes that were never committed are not listed, as one may resume.
+    """
+    in_use, retired = set(), set()
+    for age, snapshot in enumerate(table.history()):
+        folders = {folder for dataset in datasets_of(snapshot).values() for folder in dataset}
+        (in_use if age < keep_versions else retired).update(folders)
+    return sorted(retired - in_use)
+
+
 def _file_sizes(table: Snapshot, stage: str) -> DataFrame:
     return list_files(table.spark, {"base": table.base_folders}).selectExpr(
         f"'{stage}' AS stage",

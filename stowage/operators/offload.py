@@ -5,7 +5,7 @@ it, its SHA-256 and its length. So a write stores a value once however many rows
 and equality are known without fetching anything, and base rows can be rewritten on their own.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,52 +77,38 @@ def pending_ref(value: Column) -> Column:
     return F.struct(F.lit(None), sha256(value), byte_length(value)).cast(REF_TYPE)
 
 
-def rehydrate(
-    base: DataFrame,
-    sides: Mapping[str, DataFrame],
-    spec: TableSpec,
-    columns: Sequence[str],
-    summaries: Summaries | None = None,
-) -> DataFrame:
-    """Put the moved values of ``columns`` back into their base rows.
+def summarize(base: DataFrame, summaries: Summaries) -> DataFrame:
+    """Replace the values that stayed in their rows by their summaries. References are left alone."""
+    return base.withColumns({name: summary(F.col(name)) for name, summary in summaries.items()})
 
-    ``sides`` holds the side table of each column that has one. Only those of ``columns`` are
-    joined, which Spark would not work out for itself: it keeps a left join that nothing reads.
 
-    A column named in ``summaries`` comes back as that function of its value. The function runs
-    before the join, once per stored value, so that the value itself is never shuffled.
+def rehydrate(base: DataFrame, sides: Mapping[str, DataFrame], spec: TableSpec, summaries: Summaries) -> DataFrame:
+    """Put moved values back into their base rows, from the side table of each column in ``sides``.
+
+    Pass only the sides that are needed: Spark keeps a left join even if nothing reads from it.
+
+    A column named in ``summaries`` must have been through `summarize`. Its moved values get the
+    same treatment before the join, once per stored value, so no value is ever shuffled.
     """
-    summaries = summaries or {}
-    rows = base
     # Unbounded columns come last so that their values pass through no further join.
-    for field in sorted((spec[name] for name in columns), key=lambda field: field.large):
-        summary = summaries.get(field.name)
-        if field.name in sides:
-            rows = _fetch(rows, sides[field.name], spec, field.name, summary)
-        elif summary:
-            rows = rows.withColumn(field.name, summary(F.col(field.name)))
-    return rows
-
-
-def _fetch(
-    rows: DataFrame, side: DataFrame, spec: TableSpec, name: str, summary: Callable[[Column], Column] | None
-) -> DataFrame:
+    for name in sorted(sides, key=lambda name: spec[name].large):
+        value = F.col("value").cast(spec[name].stored_type)
+        fetched = summaries[name](value) if name in summaries else value
+        side = sides[name].select(F.expr("stored_in || sha256 AS _address"), fetched.alias("_fetched"))
+        # Spark sizes a broadcast by the compressed files, which says little about whole values.
+        base = _fetch(base, side if name in summaries else side.hint("merge"), spec, name)
+    return base
+
+
+def _fetch(base: DataFrame, side: DataFrame, spec: TableSpec, name: str) -> DataFrame:
     ref = ref_of(name)
-    inline, moved = F.col(name), F.col("value").cast(spec[name].stored_type)
-    if summary:
-        inline, moved = summary(inline), summary(moved)
-    else:
-        # Spark sizes a broadcast by the compressed files, which says little about these values.
-        side = side.hint("merge")
     # Rows with nothing to fetch get scattered addresses that match nothing. A null address would
     # send them all to one task.
-    scatter_by = spec.key or [f.name for f in spec.stored if f.fixed_bytes is not None] or [name]
+    scatter_by = spec.key or [field.name for field in spec.stored if field.fixed_bytes is not None] or [name]
     address = f"coalesce({ref}.stored_in || {ref}.sha256, string(xxhash64({', '.join(scatter_by)})))"
-    fetched = side.select(F.expr("stored_in || sha256 AS _address"), moved.alias("_fetched"))
-    value = (
-        F.when(F.expr(f"{ref} IS NULL"), inline)
-        .when(F.expr("_address IS NOT NULL"), F.col("_fetched"))
-        .otherwise(F.expr(f"raise_error('the side table of {name} lacks the value ' || {ref}.sha256)"))
-    )
-    joined = rows.join(fetched, F.expr(f"{address} = _address"), "left")
-    return joined.withColumn(name, value).drop("_address", "_fetched")
+    value = f"""
+        CASE WHEN {ref} IS NULL THEN {name}
+             WHEN _address IS NOT NULL THEN _fetched
+             ELSE raise_error('the side table of {name} lacks the value ' || {ref}.sha256) END"""
+    joined = base.join(side, F.expr(f"{address} = _address"), "left")
+    return joined.withColumn(name, F.expr(value)).drop("_address", "_fetched")

@@ -41,7 +41,8 @@ def throughput(runs: DataFrame) -> DataFrame:
     in_the_middle = "2 * shorter <= n_timed AND n_timed <= 2 * (shorter + timed)"
     return (
         ranked.join(broadcast_if_small(totals), "variant")
-        .groupBy("variant")
+        # Grouping by the bare join key would tie the totals to the join's partitions, hot ones included.
+        .groupBy(F.struct("variant").alias("variant"))
         .agg(
             F.expr("sum(runs) AS n_runs"),
             F.expr("sum(timed) AS n_timed"),
@@ -49,6 +50,7 @@ def throughput(runs: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(timed * timed_ms), 0) AS total_ms"),
             F.expr(f"avg(if({in_the_middle}, timed_ms, NULL)) AS median_ms"),
         )
+        .withColumn("variant", F.col("variant.variant"))
         .withColumn("rows_per_second", F.expr("try_divide(1000D * total_rows, total_ms)"))
     )
 

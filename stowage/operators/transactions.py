@@ -14,6 +14,9 @@ NO_CONTEXT, SYSTEM_MARKER, BEGIN = "LCX_NULL", "LOP_INSYSXACT", "LOP_BEGIN_XACT"
 # A sequence number ends in a colon and four digits, the record's position within its log block.
 POSITION_CHARS = 5
 
+# The slot number of a record that changes a page as a whole.
+WHOLE_PAGE = -1
+
 
 def is_change() -> Column:
     """True for a record that is not noise. One without a context is noise too."""
@@ -68,6 +71,20 @@ def log_volume(log: DataFrame) -> DataFrame:
     )
 
 
+def changes_per_page(log: DataFrame) -> DataFrame:
+    """For each page that the log changes: its records, their bytes, and how many of its row slots they touch."""
+    return (
+        log.where(is_change())
+        .where("page_id IS NOT NULL")
+        .groupBy("alloc_unit_name", "page_id")
+        .agg(
+            F.expr("count(*) AS n_records"),
+            F.expr("sum(log_record_length) AS log_bytes"),
+            F.expr(f"count(DISTINCT nullif(slot_id, {WHOLE_PAGE})) AS n_slots"),
+        )
+    )
+
+
 def nested_rollup(log: DataFrame) -> DataFrame:
     """For each transaction: the outermost one that caused it, how deep it is, and the log written beneath it.
 

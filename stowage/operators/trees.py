@@ -1,48 +1,63 @@
-"""Resolve parent links of any depth by pointer doubling: a chain of length n takes log2(n) passes."""
+"""Resolve parent links of any depth by pointer jumping: each pass multiplies how far a node can see."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stowage.scratch import spill
+from stowage.scratch import join_side, spill
+
+# How many times further a node sees after each pass. The jumps of one pass share one lookup table.
+GROWTH = 4
+
+# The size of one row of that table: three integers and a header.
+LINK_BYTES = 32
 
 
 def climb(links: DataFrame, weight: str | None = None) -> DataFrame:
-    """Follow ``links`` to their roots. They have one row per ``node`` with a ``parent``, and no cycles.
+    """Follow ``links`` to their roots. They have one row per integer ``node`` with a ``parent``, and no cycles.
 
     Returns ``node``, ``root`` and ``depth``, the number of steps between them. With ``weight``, a
     column of ``links``, it adds ``total``: the node's weight plus that of all its descendants.
     """
     weights = [f"bigint({weight}) AS total"] if weight else []
     nodes = links.selectExpr("node", "parent AS root", "1L AS depth", *weights)
-
-    # Before each pass, ``root`` is the ancestor ``reach`` steps up, or the real root if that is
-    # nearer, and ``total`` covers the descendants fewer than ``reach`` steps down.
-    for reach in (2**power for power in range(63)):
-        # A written table, unlike a checkpoint, also resets the size estimate that each self-join squares.
+    reach, n_climbing = 1, None
+    while True:
+        # Here ``root`` is the ancestor ``reach`` steps up, or the real root if that is nearer, and
+        # ``total`` covers the descendants fewer than ``reach`` steps down.
         seen = Observation()
-        nodes = spill(nodes.observe(seen, F.expr("max(depth) AS deepest"), F.expr("count(*) AS n_nodes")), "climb")
-        if (seen.get["deepest"] or 0) < reach:
-            break
-        if reach > seen.get["n_nodes"]:
-            raise ValueError("the parent links form a cycle")
-        nodes = _double_reach(nodes, reach)
-    return nodes
-
-
-def _double_reach(nodes: DataFrame, reach: int) -> DataFrame:
-    climbing = nodes.where(f"depth = {reach}")
-    above = nodes.selectExpr("node AS root", "root AS next_root", "depth AS further")
-    climbed = (
-        climbing.join(above, "root", "left")
-        .withColumns({"root": F.expr("coalesce(next_root, root)"), "depth": F.expr("depth + coalesce(further, 0)")})
-        .select(*nodes.columns)
-        .union(nodes.where(f"depth < {reach}"))
-    )
-    if "total" not in nodes.columns:
-        return climbed
-    handed_up = climbing.selectExpr("root AS node", "total")
+        nodes = nodes.observe(seen, F.expr("count(*) AS all"), F.expr(f"sum(int(depth = {reach})) AS climbing"))
+        # A written table, unlike a checkpoint, also resets the size estimate that each self-join squares.
+        nodes = spill(nodes, "climb")
+        if not seen.get["climbing"]:
+            return nodes
+        if seen.get["climbing"] == n_climbing:
+            raise ValueError("no node reached its root in a whole pass, so the parent links form a cycle")
+        nodes = _extend_reach(nodes, seen.get["all"], reach)
+        reach, n_climbing = GROWTH * reach, seen.get["climbing"]
+
+
+def _extend_reach(nodes: DataFrame, n_nodes: int, reach: int) -> DataFrame:
+    above = join_side(nodes.selectExpr("node AS root", "root AS next_root", "depth AS further"), n_nodes * LINK_BYTES)
+    totals = ["total"] if "total" in nodes.columns else []
+
+    # ``passed`` collects the ancestors that are a whole number of ``reach`` steps up.
+    walks = nodes.where(f"depth = {reach}").selectExpr("*", "array() AS passed")
+    for jump in range(1, GROWTH):
+        walks = walks.join(above, "root", "left").selectExpr(
+            "node",
+            "coalesce(next_root, root) AS root",
+            "depth + coalesce(further, 0) AS depth",
+            *totals,
+            f"if(depth = {jump * reach}, passed || array(root), passed) AS passed",
+        )
+    arrived = nodes.where(f"depth < {reach}")
+    if not totals:
+        return arrived.union(walks.drop("passed"))
+
+    # Each walker keeps its own row, and hands its total to the ancestors it passed.
+    shares = walks.selectExpr("posexplode(array(node) || passed) AS (place, node)", "root", "depth", "total")
     return (
-        climbed.unionByName(handed_up, allowMissingColumns=True)
+        arrived.union(shares.selectExpr("node", "if(place = 0, root, NULL)", "if(place = 0, depth, NULL)", "total"))
         .groupBy("node")
         .agg(F.expr("max(root) AS root"), F.expr("max(depth) AS depth"), F.expr("sum(total) AS total"))
         .where("root IS NOT NULL")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowage.operators.lookup import Payload
 from stowage.operators.offload import Shared
-from stowage.operators.placement import ref_of
+from stowage.operators.placement import ref_of, size_of, with_sizes
 from stowage.scratch import broadcast_if_small, materialize
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
@@ -25,8 +25,9 @@ def update_where(
     """Apply ``assignments`` to the rows for which ``condition`` is true, as the update ``name``.
 
     All expressions see the row as it was. ``reads`` lists the columns they use besides the key,
-    by default all; the moved values of other columns are then neither read nor written again.
-    Only the matching rows are written.
+    by default all; the moved values of other columns are then not read. The lengths named by
+    `size_of` can always be used. Only the matching rows, and of their moved values only the
+    assigned ones, are written.
     """
     current = table.snapshot()
     spec, base = current.spec, current.base
@@ -35,8 +36,8 @@ def update_where(
     visible = [column for column in spec.stored_names if reads is None or column in (*spec.key, *reads)]
     replaced = {*assignments, *map(ref_of, assignments)}
     changed = (
-        current.fetch(base.selectExpr("*", "struct(*) AS _old"), visible)
-        .select("_old", *visible)
+        current.fetch(with_sizes(base.selectExpr("*", "struct(*) AS _old"), spec), visible)
+        .select("_old", *visible, *(size_of(field.name) for field in spec.variable))
         .withColumn("_matches", condition)
         .where("_matches")
         .select(

@@ -43,8 +43,10 @@ class Uploads:
         headers = headers.drop("filled")
         status = (
             slots.join(broadcast_if_small(headers), "upload_id")
-            .groupBy(*headers.columns)
+            # Grouping by the bare join key would tie the count to the join's partitions, hot ones included.
+            .groupBy(F.struct(*headers.columns).alias("header"))
             .agg(F.expr(f"count_if({_PRESENT}) AS n_present"))
+            .select("header.*", "n_present")
             .withColumn("complete", F.expr("n_present > 0 AND n_present = chunk_count"))
         )
         return cls(pieces, key, materialize(status), slots)

@@ -19,7 +19,12 @@ OFFERS = f"""(
 
 
 def placed_values(
-    rows: str, key: str = "c_custkey", logo: str = "octet_length(c_companylogo)", fixed: int = 45, force: bool = False
+    rows: str,
+    key: str = "c_custkey",
+    fixed: int = 45,
+    logo: str = "octet_length(c_companylogo)",
+    force: bool = False,
+    budget: int = 8060,
 ) -> str:
     """Four rows per customer with ``value_bytes`` and ``moved``, by a running sum over the longest values.
 
@@ -34,17 +39,15 @@ def placed_values(
         FROM {rows}, unnest([1, 2, 3, 4]) AS positions(position)
     )
     SELECT *, forced OR {fixed} + sum(held) OVER whole_row - coalesce(sum(greatest(held - 24, 0)) OVER longer, 0)
-                        > 8060 AS moved
+                        > {budget} AS moved
     FROM sized
     WINDOW whole_row AS (PARTITION BY {key}),
            longer AS (PARTITION BY {key} ORDER BY held DESC, position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     )"""
 
 
-def placed_rows(
-    rows: str, key: str = "c_custkey", logo: str = "octet_length(c_companylogo)", fixed: int = 45, force: bool = False
-) -> str:
-    """One row per customer with its tier and its bytes in the row and apart."""
+def placed_rows(rows: str, key: str = "c_custkey", fixed: int = 45, **options) -> str:
+    """One row per customer with its tier and its bytes in the row and apart. See `placed_values`."""
     return f"""(
     SELECT {key},
            CASE WHEN bool_or(moved AND position = 4) THEN 'LOB' WHEN bool_or(moved) THEN 'ROW_OVERFLOW'
@@ -54,7 +57,7 @@ def placed_rows(
            sum(if(moved, value_bytes, 0))::BIGINT AS moved_bytes,
            (count(*) FILTER (moved))::INT AS n_moved,
            max(value_bytes) FILTER (position = 4) AS logo_size
-    FROM {placed_values(rows, key, logo, fixed, force)}
+    FROM {placed_values(rows, key, fixed, **options)}
     GROUP BY ALL)"""
 
 

@@ -3,33 +3,38 @@
 import time
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.times import moment
+from stowage.functions.values import fingerprint
 from stowage.model import INTAKE, KEY, LARGE_PAYLOAD, LOGO, MASTER, MASTER_WITH_LOGO, NATION, SMALL_PAYLOAD
 from stowage.operators.appends import append_with_identity, not_yet_loaded
 from stowage.operators.copies import build_covering_copy
 from stowage.operators.footprint import footprint, location_usage, read_cost
 from stowage.operators.loader import Loader, RunLog, append_with_logo
-from stowage.plans.common import FINGERPRINTS, LOGO_BYTES, new_table, save_report
+from stowage.plans.common import LOGO_BYTES, new_table, save_report
 from stowage.scratch import broadcast_if_small
 from stowage.sources.catalog import Namespace
 from stowage.sources.inputs import read_input
+from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
 from stowage.spec import INLINE, LARGE_ONLY, Field, Identity, TableSpec
 
 # Loads that run in two portions take what happened before this time first.
 CUTOVER = "2025-03-04 12:00:00"
 
+TIMING_SCHEMA = "location string, payload_id bigint, step string, n_rows bigint, table_bytes bigint, seconds double"
+
 
 def load_with_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader with its defaults, which give every customer the large logo, and return the target."""
     with Namespace.temporary(spark, "loader") as namespace:
         loader = _loader(namespace, data_dir)
         save_report(loader.target, "run_log", loader.run("large logo"))
-        return loader.target.read(summaries={LOGO: FINGERPRINTS[LOGO]}).selectExpr(*MASTER.names, LOGO_BYTES)
+        return loader.target.read(summaries={LOGO: fingerprint}).selectExpr(*MASTER.names, LOGO_BYTES)
 
 
 def logged_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,25 +85,16 @@ def layout_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time a load, scans with and without the logo and a point read, for each logo and each location.
 
     The scan with the logo reads and digests every stored logo. ``n_rows`` is what the step wrote
-    or delivered.
+    or delivered, and ``table_bytes`` what the loaded table takes on disk.
     """
     customers, lookup = _customers_and_lookup(spark, data_dir)
-    some_key = customers.agg(F.max(KEY)).first()[0]
-    with_logo = {LOGO: FINGERPRINTS[LOGO]}
+    last_key = customers.agg(F.max(KEY)).first()[0]
     timings = []
-    for location in ("default", "separate"):
-        for payload_id in (SMALL_PAYLOAD, LARGE_PAYLOAD):
-            table = new_table(spark, MASTER_WITH_LOGO, separate_location=location == "separate")
-            steps = {
-                "load": lambda: append_with_logo(table, customers, lookup, payload_id).n_stored_rows,
-                "scan_with_logo": lambda: _drain(table.read(summaries=with_logo)),
-                "scan_without_logo": lambda: _drain(table.read(MASTER.names)),
-                "point_read": lambda: _drain(table.snapshot().find(some_key)),
-            }
-            timings += [(location, payload_id, step, *_timed(run)) for step, run in steps.items()]
-    rows = F.array(*(F.struct(*map(F.lit, timing)) for timing in timings))
-    schema = "location: string, payload_id: bigint, step: string, n_rows: bigint, seconds: double"
-    report = spark.tvf.inline(rows.cast(f"array<struct<{schema}>>"))
+    for location, payload_id in product(("default", "separate"), (SMALL_PAYLOAD, LARGE_PAYLOAD)):
+        table = new_table(spark, MASTER_WITH_LOGO, separate_location=location == "separate")
+        steps = _time_load_and_reads(partial(append_with_logo, table, customers, lookup, payload_id), last_key)
+        timings += [F.struct(*map(F.lit, (location, payload_id, *step))) for step in steps]
+    report = spark.tvf.inline(F.array(*timings).cast(f"array<struct<{TIMING_SCHEMA}>>"))
     return report.selectExpr("*", "n_rows / seconds AS rows_per_second")
 
 
@@ -166,13 +162,18 @@ def _load_each_logo(spark: SparkSession, data_dir: str, separate_location: bool)
             yield payload_id, table
 
 
-def _drain(rows: DataFrame) -> int:
-    """Compute every column of every row without keeping any, and return the number of rows."""
-    delivered = Observation()
-    rows.observe(delivered, F.count("*").alias("n_rows")).write.format("noop").mode("append").save()
-    return delivered.get["n_rows"]
-
-
-def _timed(step: Callable[[], int]) -> tuple[int, float]:
+def _time_load_and_reads(load: Callable[[], Snapshot], key: int) -> list[tuple[str, int, int, float]]:
+    """The step, rows, table bytes and seconds of the load and of three reads of what it wrote."""
     start = time.perf_counter()
-    return step(), time.perf_counter() - start
+    loaded = load()
+    steps = [("load", loaded.n_stored_rows, loaded.n_stored_bytes, time.perf_counter() - start)]
+    reads = {
+        "scan_with_logo": lambda: loaded.read(summaries={LOGO: fingerprint}),
+        "scan_without_logo": lambda: loaded.read(MASTER.names),
+        "point_read": lambda: loaded.find(key),
+    }
+    for step, read in reads.items():
+        start, delivered = time.perf_counter(), Observation()
+        read().observe(delivered, F.expr("count(*) AS n_rows")).write.format("noop").mode("append").save()
+        steps.append((step, delivered.get["n_rows"], loaded.n_stored_bytes, time.perf_counter() - start))
+    return steps

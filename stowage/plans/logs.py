@@ -35,6 +35,11 @@ def transaction_log_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.log_volume(read_input(spark, data_dir, "log_records"))
 
 
+def changes_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every changed page with its log records and row slots, to find the pages that updates keep hitting."""
+    return transactions.changes_per_page(read_input(spark, data_dir, "log_records"))
+
+
 def nested_transaction_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with the outermost one that caused it, and the log written beneath it."""
     return transactions.nested_rollup(read_input(spark, data_dir, "log_records"))

@@ -31,6 +31,11 @@ TRANSACTION_LOG_VOLUME = f"""
     FROM log_records LEFT JOIN names USING (transaction_id)
     WHERE {_IS_CHANGE} GROUP BY name, operation, context"""
 
+CHANGES_PER_PAGE = f"""
+    SELECT alloc_unit_name, page_id, count(*) AS n_records, sum(log_record_length)::BIGINT AS log_bytes,
+           count(DISTINCT slot_id) FILTER (slot_id != -1) AS n_slots
+    FROM log_records WHERE {_IS_CHANGE} AND page_id IS NOT NULL GROUP BY alloc_unit_name, page_id"""
+
 NESTED_TRANSACTION_ROLLUP = """
     WITH RECURSIVE sizes AS (
         SELECT transaction_id, sum(log_record_length)::BIGINT AS own_bytes

@@ -7,9 +7,10 @@ from stowage.operators import footprint as reports
 from stowage.operators.copies import covering_spec
 from stowage.operators.inspection import sampled_tiers, size_quantiles
 from stowage.sources.inputs import read_input
-from stowage.spec import FORCED, OVERSIZED
+from stowage.spec import FORCED, OVERSIZED, ROW_BUDGET, Placement
 
 SPACE_COLUMNS = ("tier", "n_rows", "base_bytes", "moved_bytes", "payload_bytes")
+CANDIDATE_BUDGETS = (512, 2048, ROW_BUDGET, 32_768)
 
 
 def footprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,14 @@ def placement_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return compared.select("policy", "tier", "n_rows", "n_moved", "base_bytes", "max_base_bytes", "moved_bytes")
 
 
+def row_budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base and side sizes under smaller and larger row budgets, for choosing one."""
+    policies = {f"budget_{budget}": Placement(budget) for budget in CANDIDATE_BUDGETS}
+    return reports.compare_policies(_customers(spark, data_dir), CUSTOMERS, policies).selectExpr(
+        "int(split_part(policy, '_', 2)) AS budget", "tier", "n_rows", "n_moved", "base_bytes", "moved_bytes"
+    )
+
+
 def widest_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` widest customers of each nation, and the column that makes each wide."""
     widest = reports.widest_rows(_customers(spark, data_dir), CUSTOMERS, [NATION], n)

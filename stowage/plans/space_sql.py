@@ -37,6 +37,13 @@ PLACEMENT_POLICY_COMPARISON = f"""
           FROM {placed_rows("stored_customers", logo="coalesce(octet_length(c_companylogo), 1)", force=True)})
     GROUP BY ALL"""
 
+ROW_BUDGET_SWEEP = " UNION ALL ".join(
+    f"""SELECT {budget} AS budget, tier, count(*) AS n_rows,
+               {total("n_moved")}, {total("base_bytes")}, {total("moved_bytes")}
+        FROM {placed_rows("stored_customers", budget=budget)} GROUP BY tier"""
+    for budget in (512, 2048, 8060, 32_768)
+)
+
 WIDEST_ROWS = f"""
     SELECT c_nationkey,
            (row_number() OVER (PARTITION BY c_nationkey ORDER BY row_bytes DESC, c_custkey))::INT AS rank_no,

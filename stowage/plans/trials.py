@@ -44,7 +44,7 @@ def comment_update_in_row(spark: SparkSession, data_dir: str, customer: int = 1)
     """Give one customer the lookup's long text as a comment, and return every row's width before and after."""
     update = _set_from_lookup(spark, data_dir, f"{KEY} = {customer}", SMALL_PAYLOAD)
     before, after = _trial(spark, data_dir, MASTER_WIDENED, COMMENT, update)
-    return _read_back(after, before).selectExpr(
+    return _read_back(after, COMMENT, before).selectExpr(
         KEY, "c_name", COMMENT_SHA256, "old.row_bytes AS old_bytes", "row_bytes AS new_bytes", "tier"
     )
 
@@ -59,7 +59,7 @@ def comment_update_overflow(spark: SparkSession, data_dir: str, customer: int =
         return updated
 
     _, after = _trial(spark, data_dir, MASTER_WIDENED, COMMENT, fill)
-    return _read_back(after).selectExpr(KEY, "c_name", COMMENT_SHA256, "base_bytes", "moved_bytes", "tier")
+    return _read_back(after, COMMENT).selectExpr(KEY, "c_name", COMMENT_SHA256, "base_bytes", "moved_bytes", "tier")
 
 
 def small_logo_update(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
@@ -74,7 +74,7 @@ def large_logo_update(spark: SparkSession, data_dir: str, customer: int = 1) ->
     """Give one customer the large logo, and show that it leaves its row yet reads back whole."""
     update = _set_from_lookup(spark, data_dir, f"{KEY} = {customer}", LARGE_PAYLOAD)
     _, after = _trial(spark, data_dir, MASTER_WITH_LOGO, LOGO, update)
-    return _read_back(after).selectExpr(KEY, "c_name", "tier", "base_bytes", LOGO_BYTES, LOGO_SHA256)
+    return _read_back(after, LOGO).selectExpr(KEY, "c_name", "tier", "base_bytes", LOGO_BYTES, LOGO_SHA256)
 
 
 def forced_offload_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def placeholder_offload_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _give_even_keys_a_logo(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     before, after = _trial(spark, data_dir, spec, LOGO, _set_from_lookup(spark, data_dir, EVEN_KEYS, SMALL_PAYLOAD))
-    return _read_back(after, before).selectExpr(
+    return _read_back(after, LOGO, before).selectExpr(
         KEY, "old.base_bytes AS old_base_bytes", "base_bytes AS new_base_bytes", LOGO_BYTES, LOGO_SHA256
     )
 
@@ -127,10 +127,10 @@ def _footprints(before: Snapshot, after: Snapshot) -> DataFrame:
     return old.selectExpr("'before' AS stage", "*").union(new.selectExpr("'after'", "*"))
 
 
-def _read_back(after: Snapshot, before: Snapshot | None = None) -> DataFrame:
-    """The updated rows with their placement and, given ``before``, their earlier widths as ``old``."""
-    rows = place(after.base, after.spec)
-    if before:
-        old_widths = place(before.base, before.spec).selectExpr(KEY, "struct(row_bytes, base_bytes) AS old")
-        rows = rows.join(old_widths, KEY, "left")
-    return after.fetch(rows, after.spec.names, FINGERPRINTS)
+def _read_back(after: Snapshot, column: str, before: Snapshot | None = None) -> DataFrame:
+    """The updated rows with their placement, name and ``column``; given ``before``, their old widths too."""
+    rows = after.fetch(place(after.base, after.spec), ["c_name", column], FINGERPRINTS)
+    if before is None:
+        return rows
+    old_widths = place(before.base, before.spec).selectExpr(KEY, "struct(row_bytes, base_bytes) AS old")
+    return rows.join(old_widths, KEY, "left")

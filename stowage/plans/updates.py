@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from stowage.functions.text import equals_ignore_case
 from stowage.functions.values import byte_length, fingerprint
-from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO, PAYLOAD_SOURCES, UPDATE_NAME
+from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO, PAYLOAD_SOURCES, SMALL_PAYLOAD, UPDATE_NAME
 from stowage.operators import changes, updates
 from stowage.operators.backlog import Backlog, update_id_of, with_update_stamps
+from stowage.operators.lookup import pick_payload
 from stowage.operators.maintenance import audit_references
-from stowage.operators.placement import ref_of
+from stowage.operators.placement import ref_of, size_of
 from stowage.plans.common import COMMENT_SHA256, FINGERPRINTS, LOGO_BYTES, LOGO_SHA256, working_copy
 from stowage.scratch import new_folder
 from stowage.sources import parquet
@@ -34,6 +35,16 @@ def update_where(spark: SparkSession, data_dir: str, segment: str = "HARDWARE")
     )
 
 
+def fill_missing_logos(spark: SparkSession, data_dir: str, payload_id: int = SMALL_PAYLOAD) -> DataFrame:
+    """Give every customer whose logo is null or empty a picture from the lookup, and list the changes."""
+    table = working_copy(spark, data_dir)
+    before = table.snapshot()
+    picture = pick_payload(read_input(spark, data_dir, "blob_data"), payload_id, PAYLOAD_SOURCES[LOGO], CUSTOMERS, LOGO)
+    missing = F.expr(f"coalesce({size_of(LOGO)}, 0) = 0")
+    after = updates.update_from(table, missing, picture, reads=(), name="fill missing logos")
+    return changes.changes_between(before, after)
+
+
 def apply_payload_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the backlog of comment and logo updates, and return every customer with the updates that won."""
     table = working_copy(spark, data_dir, STAMPED_CUSTOMERS)

@@ -31,6 +31,13 @@ UPDATE_WHERE = """
            sha256(if(matched, repeat('b', 8000), c_comment)) AS comment_sha256, sha256(c_companylogo) AS logo_sha256
     FROM stored_customers"""
 
+FILL_MISSING_LOGOS = """
+    SELECT c_custkey, 'c_companylogo' AS column_name, 'fill missing logos' AS transaction_name,
+           if(c_companylogo IS NULL, 'SET', if(blob_binary IS NULL, 'CLEAR', 'REPLACE')) AS operation,
+           octet_length(c_companylogo) AS old_bytes, octet_length(blob_binary) AS new_bytes
+    FROM stored_customers, blob_data
+    WHERE id = 1 AND coalesce(c_companylogo, ''::BLOB) = ''::BLOB AND c_companylogo IS DISTINCT FROM blob_binary"""
+
 APPLY_PAYLOAD_UPDATES = f"SELECT c_custkey, comment_update_id, logo_update_id, {DIGESTS} FROM {_updated()}"
 
 UPDATE_OFFLOADED = f"""

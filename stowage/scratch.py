@@ -47,17 +47,24 @@ def spill(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Materialize one side of a join, measure it, and choose the join strategy by its real size.
+def join_side(side: DataFrame, n_bytes: float) -> DataFrame:
+    """Choose the strategy for a join with ``side``, which is known to take at most ``n_bytes`` in memory.
 
     Up to `BROADCAST_LIMIT_BYTES` it is broadcast, so the other side is not shuffled at all. Beyond
-    that the join is a sort-merge of two plain inputs, the shape in which adaptive execution can
-    split a hot key over many tasks; it cannot when one side is an aggregate on the join key.
+    that the join is a sort-merge, whatever Spark would guess from compressed file sizes.
+    """
+    return side.hint("broadcast" if n_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """`join_side` for a side of unknown size, which is materialized and measured first.
+
+    Materializing it also makes a sort-merge join one of two plain inputs. In that shape adaptive
+    execution can split a hot key over many tasks; it cannot when a side is an aggregate on that key.
     """
     size = Observation()
-    row_bytes = F.expr(f"cast({_row_bytes(side.schema)} AS bigint)")
-    side = materialize(side.observe(size, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(side) if (size.get["bytes"] or 0) <= BROADCAST_LIMIT_BYTES else side.hint("merge")
+    side = materialize(side.observe(size, F.expr(f"sum(bigint({_row_bytes(side.schema)})) AS n_bytes")))
+    return join_side(side, size.get["n_bytes"] or 0)
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:

@@ -14,13 +14,17 @@ from stowage.sources.location import Location
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.versions import Layer, Step
 
-# Values are unique and never filtered on, so dictionaries and statistics would only cost time.
-# Digests are spread evenly over all files; the Bloom filter lets a point read skip all but one.
 SIDE_OPTIONS = parquet.LARGE_VALUE_OPTIONS | {
+    # Values are unique and never filtered on, so dictionaries and statistics would only cost time.
     "parquet.enable.dictionary#value": "false",
     "parquet.column.statistics.enabled#value": "false",
+    # Digests are spread evenly over the files and sorted within each. A read of one digest finds
+    # its row group by the Bloom filter, and then a short page by the page index.
     "parquet.bloom.filter.enabled#sha256": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.row.count.limit": "128",
+    # The marker tells a finished attempt from a broken one.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 

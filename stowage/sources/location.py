@@ -47,10 +47,6 @@ class Location:
     def n_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def n_files(self) -> int:
-        """The number of files at any depth, markers and checksums included."""
-        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
-
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -11,15 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.constraints import with_computed
-from stowage.operators.offload import SIDE_SCHEMA, Shared, Summaries, base_schema, rehydrate
+from stowage.operators.offload import SIDE_SCHEMA, Shared, Summaries, base_schema, rehydrate, summarize
 from stowage.operators.ordering import latest_per_key
 from stowage.operators.placement import ref_of
+from stowage.scratch import join_side
 from stowage.sources import parquet
 from stowage.sources.versions import Layer, Version
 from stowage.spec import TableSpec
 
 DELETED = "_deleted"
 
+# Up to this many moved values are sought one by one; more are found by scanning their side table.
+MAX_SOUGHT_VALUES = 200
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -38,6 +43,11 @@ class Snapshot:
         """The number of base rows in the files. Until compaction this includes superseded ones."""
         return sum(layer.n_rows for layer in self.version.layers)
 
+    @property
+    def n_stored_bytes(self) -> int:
+        """The size on disk of what this version's layers wrote."""
+        return sum(layer.n_bytes for layer in self.version.layers)
+
     @property
     def side_path(self) -> str:
         """Where moved values are kept: the table's separate location, or else its own folder."""
@@ -57,57 +67,65 @@ class Snapshot:
                 folders.setdefault(name, []).extend(f"{self.side_path}/{folder}" for folder in written)
         return folders
 
+    @cached_property
+    def base(self) -> DataFrame:
+        """The base rows: values that stayed, and references to those that moved."""
+        return self._without_deleted(self.base_with_deletions())
+
     def read(self, columns: Sequence[str] | None = None, summaries: Summaries | None = None) -> DataFrame:
         """The rows with moved values back in place. Side tables of other columns are not opened.
 
         ``summaries`` maps a column to a function of its value, such as its length, to return
-        instead of the value. That is much cheaper than applying the function afterwards.
+        instead of the value. It runs in the scans, which is much cheaper than applying it afterwards.
         """
         columns = columns or self.spec.names
-        return with_computed(self.fetch(self.base, columns, summaries), self.spec, columns)
+        summaries = _among(summaries, columns)
+        base = self._without_deleted(self.base_with_deletions(summaries))
+        return with_computed(rehydrate(base, self._sides(columns), self.spec, summaries), self.spec, columns)
 
-    def find(self, *key, columns: Sequence[str] | None = None, summaries: Summaries | None = None) -> DataFrame:
-        """The row with ``key``, if any, without scanning the table.
+    def read_where(
+        self, condition: Column, columns: Sequence[str] | None = None, summaries: Summaries | None = None
+    ) -> DataFrame:
+        """`read` for the rows that meet ``condition``, which may use only columns that never move.
 
-        The key skips base files by their statistics. The row's references are looked at first, so
-        that each moved value is sought only in the write that stored it, through a Bloom filter.
+        If those rows refer to few moved values, just these are sought in the side tables, through
+        their Bloom filters. Otherwise the side tables are joined in full.
         """
+        # Resolving the condition without the movable columns raises if it uses one.
+        self.base.drop(*(field.name for field in self.spec.movable)).select(condition)
         columns = columns or self.spec.names
+        summaries, sides, base = _among(summaries, columns), self._sides(columns), self.base.where(condition)
+        if sides:
+            digests = base.selectExpr(*(f"{ref_of(name)}.sha256 AS {name}" for name in sides)).dropna("all")
+            wanted = digests.take(MAX_SOUGHT_VALUES + 1)
+            if len(wanted) <= MAX_SOUGHT_VALUES:
+                for name in sides:
+                    sides[name] = sides[name].where(F.col("sha256").isin({row[name] for row in wanted} - {None}))
+        return with_computed(rehydrate(summarize(base, summaries), sides, self.spec, summaries), self.spec, columns)
+
+    def find(self, *key, columns: Sequence[str] | None = None, summaries: Summaries | None = None) -> DataFrame:
+        """The row with ``key``, if any. In a table ordered by its key this skips all other data."""
         tests = (F.col(name) == value for name, value in zip(self.spec.key, key, strict=True))
-        row = self.base.where(reduce(Column.__and__, tests))
-        needed = self._stored_inputs(columns)
-        moved = [name for name in needed if name in self.side_folders]
-        refs = row.select(*map(ref_of, moved)).first() if moved else None
-        sides = {
-            name: self.side(name, ref.stored_in).where(F.col("sha256") == ref.sha256)
-            for name, ref in zip(moved, refs or ())
-            if ref is not None
-        }
-        return with_computed(rehydrate(row, sides, self.spec, needed, summaries), self.spec, columns)
+        return self.read_where(reduce(operator.and_, tests), columns, summaries)
 
     def fetch(self, base: DataFrame, columns: Sequence[str], summaries: Summaries | None = None) -> DataFrame:
-        """Put the moved values of ``columns`` back into ``base``, a selection of this table's base rows."""
-        needed = self._stored_inputs(columns)
-        sides = {name: self.side(name) for name in needed if name in self.side_folders}
-        return rehydrate(base, sides, self.spec, needed, summaries)
+        """Put the moved values of ``columns`` back into ``base``, which derives from this table's base rows."""
+        summaries = _among(summaries, columns)
+        return rehydrate(summarize(base, summaries), self._sides(columns), self.spec, summaries)
 
-    @cached_property
-    def base(self) -> DataFrame:
-        """The base rows: values that stayed, and references to those that moved."""
-        rows = self.base_with_deletions()
-        if any(layer.supersedes for layer in self.version.layers):
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        return rows.drop(DELETED)
-
-    def base_with_deletions(self) -> DataFrame:
+    def base_with_deletions(self, summaries: Summaries | None = None) -> DataFrame:
         """The newest base row of every key, including rows that only mark their key as deleted.
 
         The bulk of the table is not ranked or sorted: it is anti-joined with the keys changed since.
         """
-        schema = f"{base_schema(self.spec)}, {DELETED} boolean"
+
+        def scan(folders: Sequence[str]) -> DataFrame:
+            rows = parquet.read(self.spark, f"{base_schema(self.spec)}, {DELETED} boolean", folders)
+            return summarize(rows, summaries) if summaries else rows
+
         n_settled = len(list(takewhile(lambda layer: not layer.supersedes, self.version.layers)))
-        settled = parquet.read(self.spark, schema, self.base_folders[:n_settled])
-        changes = [parquet.read(self.spark, schema, [folder]) for folder in self.base_folders[n_settled:]]
+        settled = scan(self.base_folders[:n_settled])
+        changes = [scan([folder]) for folder in self.base_folders[n_settled:]]
         if not changes:
             return settled
         key = self.spec.key
@@ -118,12 +136,12 @@ class Snapshot:
             changed = latest_per_key(aged, key, ["_age"]).drop("_age")
         changed_keys = reduce(DataFrame.union, changes).selectExpr(*(f"{name} AS _changed_{name}" for name in key))
         same_key = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in key))
-        return settled.join(changed_keys, same_key, "left_anti").unionByName(changed)
+        n_bytes = self.only(self.version.layers[n_settled:]).n_stored_rows * self.spec.max_key_bytes
+        return settled.join(join_side(changed_keys, n_bytes), same_key, "left_anti").union(changed)
 
-    def side(self, column: str, write_id: str = "") -> DataFrame:
-        """The stored values of ``column``, or those of one write. Unused ones remain until compaction."""
-        folders = [f for f in self.side_folders.get(column, []) if f.startswith(f"{self.side_path}/{write_id}")]
-        return parquet.read(self.spark, SIDE_SCHEMA, folders)
+    def side(self, column: str) -> DataFrame:
+        """The stored values of ``column``. Those that no row refers to any more remain until compaction."""
+        return parquet.read(self.spark, SIDE_SCHEMA, self.side_folders.get(column, []))
 
     def detach(self, base: DataFrame) -> tuple[DataFrame, Shared]:
         """Prepare some of these base rows for a write that stores its own copy of their moved values.
@@ -144,8 +162,17 @@ class Snapshot:
         """The part of this version that ``layers`` make up."""
         return replace(self, version=replace(self.version, layers=tuple(layers)))
 
-    def _stored_inputs(self, columns: Sequence[str]) -> list[str]:
-        """The stored columns among ``columns``, and those that the computed ones mention."""
+    def _sides(self, columns: Sequence[str]) -> dict[str, DataFrame]:
+        """The side tables of ``columns``, and of the columns that the computed ones among them mention."""
         wanted = [self.spec[name] for name in columns]
         formulas = " ".join(field.computed.lower() for field in wanted if field.computed)
-        return [field.name for field in self.spec.stored if field in wanted or field.name in formulas]
+        return {name: self.side(name) for name in self.side_folders if self.spec[name] in wanted or name in formulas}
+
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        if any(layer.supersedes for layer in self.version.layers):
+            rows = rows.where(f"{DELETED} IS NOT TRUE")
+        return rows.drop(DELETED)
+
+
+def _among(summaries: Summaries | None, columns: Sequence[str]) -> Summaries:
+    return {name: summary for name, summary in (summaries or {}).items() if name in columns}

@@ -7,7 +7,7 @@ overwritten or deleted: a reader keeps the version it started with, and a failed
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,6 +74,12 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return Snapshot(self.spark, self.path, version)
 
+    def history(self) -> Iterator[Snapshot]:
+        """Every version there has been at this path, the newest first."""
+        latest = self._log.latest()
+        for number in range(latest.number if latest else 0, 0, -1):
+            yield Snapshot(self.spark, self.path, self._log.get(number))
+
     @property
     def spec(self) -> TableSpec:
         return self.snapshot().spec

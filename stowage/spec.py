@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -209,6 +210,12 @@ class TableSpec:
     def fixed_bytes(self) -> int:
         return sum(field.fixed_bytes or 0 for field in self.stored)
 
+    @property
+    def max_key_bytes(self) -> float:
+        """A bound on the memory that one key takes as a Spark row; infinite if a key column is unbounded."""
+        widths = (self[name].max_bytes or (math.inf if self[name].large else 8) for name in self.key)
+        return 8 + sum(8 + width for width in widths)
+
     @property
     def ddl(self) -> str:
         """The stored columns as a Spark schema string."""

@@ -6,12 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stowage.functions.times import as_instant, hour_start
 from stowage.operators.traces import PAGE_SPLIT, PAGE_WRITE, events_named
+from stowage.scratch import materialize
 from stowage.sources.table import Table
 from stowage.sources.versions import Step
-from stowage.spec import TableSpec
+from stowage.spec import Field, TableSpec
 from stowage.streaming.session import DISK_STATE, StreamSession
 
+HOURLY_COUNTS = TableSpec(
+    (
+        Field("hour_start", "timestamp_ntz"),
+        Field("file_id", "int"),
+        Field("n_writes", "bigint"),
+        Field("n_splits", "bigint"),
+        Field("splits_per_write", "double", computed="try_divide(n_splits, n_writes)"),
+    ),
+    key=("hour_start", "file_id"),
+)
+
 
 class Histogram(StreamSession):
     """A running count, ``n_events``, of the rows that match ``where``, per value of the columns ``by``.
@@ -71,34 +84,45 @@ class HourlyPageActivity(StreamSession):
         self._database, self._max_lateness = database, max_lateness
 
     def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
-        # Watermarks need an instant, so the zone-less times are taken as UTC and turned back below.
-        events = source.where(events_named(self._database, PAGE_WRITE, PAGE_SPLIT)).selectExpr(
+        events = source.where(events_named(self._database, PAGE_WRITE, PAGE_SPLIT)).select(
             "event_id",
             "file_id",
-            f"event_name = '{PAGE_SPLIT}' AS is_split",
-            "timestamp_micros((ts - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND) AS instant",
+            F.expr(f"event_name = '{PAGE_SPLIT}' AS is_split"),
+            hour_start(F.col("ts")).alias("hour_start"),
+            as_instant(F.col("ts")).alias("instant"),
+            F.current_timestamp().alias("delivered_at"),
         )
         if self._max_lateness:
             events = events.withWatermark("instant", self._max_lateness)
-        counts = (
-            events.dropDuplicates(["event_id", "instant"])
-            .groupBy(F.window("instant", "1 hour"), "file_id")
-            .agg(F.expr("count_if(NOT is_split) AS n_writes"), F.expr("count_if(is_split) AS n_splits"))
-            .selectExpr(
-                "TIMESTAMP_NTZ '1970-01-01' + unix_seconds(window.start) * INTERVAL '1' SECOND AS hour_start",
-                "file_id",
-                "n_writes",
-                "n_splits",
-                "try_divide(n_splits, n_writes) AS splits_per_write",
-            )
+        # Unlike dropDuplicates, an aggregation folds the copies of an event before it shuffles them.
+        first_seen = (
+            events.groupBy("event_id", "instant", "hour_start", "file_id", "is_split")
+            .agg(F.expr("min(delivered_at) = max(delivered_at) AS is_new"))
+            .where("is_new")
         )
-        spec = TableSpec.like(counts, key=("hour_start", "file_id"))
-        target = Table.open_or_create(self.spark, f"{folder}/counts", spec)
+        target = Table.open_or_create(self.spark, f"{folder}/counts", HOURLY_COUNTS)
 
-        def publish(changed_counts: DataFrame, _: int) -> None:
-            target.upsert(changed_counts, check_key=False)
+        def count(new_events: DataFrame, delivery: int) -> None:
+            _add_counts(target, new_events, Step(self.name, delivery))
 
-        return counts.writeStream.outputMode("update").foreachBatch(publish)
+        return first_seen.writeStream.outputMode("update").foreachBatch(count)
 
     def _read(self, folder: str) -> DataFrame:
         return Table(self.spark, f"{folder}/counts").read()
+
+
+def _add_counts(target: Table, new_events: DataFrame, step: Step) -> None:
+    """Add the events to the stored counts of their hours and files."""
+    bucket = HOURLY_COUNTS.key
+    # Computed even if the step is done already: a delivery's state is saved only once it has been read.
+    added = materialize(
+        new_events.groupBy(*bucket).agg(F.expr("count_if(NOT is_split)"), F.expr("count_if(is_split)"), F.lit(True))
+    )
+    totals = (
+        target.read(HOURLY_COUNTS.stored_names)
+        .withColumn("changed", F.lit(False))
+        .union(added)
+        .groupBy(*bucket)
+        .agg(*(F.sum(name).alias(name) for name in ("n_writes", "n_splits")), F.max("changed").alias("changed"))
+    )
+    target.upsert(totals.where("changed").drop("changed"), step=step, check_key=False)

@@ -6,14 +6,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from stowage import Field, Placement, Table, TableSpec
 from stowage.functions.values import byte_length
 from stowage.operators.constraints import KeyViolation, by_position
 from stowage.operators.files import locate_rows
-from stowage.operators.maintenance import audit_references, compact_small_files
+from stowage.operators.maintenance import audit_references, compact_small_files, retired_folders
+from stowage.sources import snapshot as snapshot_module
 from stowage.sources import table as table_module
 from stowage.sources.versions import Step
 from stowage.spec import INLINE, LARGE_ONLY
@@ -84,6 +85,17 @@ def test_find_pushes_the_key_and_the_digest_into_the_scans(table, rows):
     assert "EqualTo(id,6)" in plan and plan.count("EqualTo(sha256,") == 2
 
 
+@pytest.mark.parametrize("limit", [1, 200], ids=["too many to seek", "few"])
+def test_a_filtered_read_is_whole_however_many_values_it_needs(table, rows, monkeypatch, limit):
+    monkeypatch.setattr(snapshot_module, "MAX_SOUGHT_VALUES", limit)
+    stored = table.append(rows)
+    selected = stored.read_where(F.col("id") > 3)
+    assert rows_of(selected) == ROWS[3:]
+    assert ("In(sha256" in plan_of(selected)) == (limit == 200)
+    with pytest.raises(AnalysisException):
+        stored.read_where(F.col("note").isNull())
+
+
 def test_omitted_columns_get_their_default_and_explicit_nulls_stay(spark, table):
     table.append(frame(spark, "ID int", [(1,)]))
     table.append(frame(spark, "picture binary, id bigint", [(None, 2)]))
@@ -171,6 +183,16 @@ def test_truncate_keeps_the_definition_and_drop_deletes_no_file(spark, table, ro
     assert Table.open_or_create(spark, table.path, SPEC.select("id")).read().columns == ["id"]
 
 
+def test_retired_folders_are_those_that_no_kept_version_reads(table, rows):
+    first = table.append(rows)
+    second = table.overwrite(first.base.where("id > 4"))
+    assert retired_folders(table) == first.base_folders
+    table.compact()
+    assert retired_folders(table, keep_versions=2) == first.base_folders
+    old_values = [folder for folders in first.side_folders.values() for folder in folders]
+    assert retired_folders(table) == sorted([*first.base_folders, *second.base_folders, *old_values])
+
+
 def test_random_changes_match_a_dictionary_while_layers_are_merged(spark, table, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_LAYERS", 3)
     dice = random.Random(1)
