@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from stowage.functions.times import moment
 from stowage.operators.constraints import default_sql
+from stowage.operators.joins import lookup_join
 from stowage.operators.ordering import Order, number_rows
-from stowage.scratch import broadcast_if_small
 from stowage.sources.catalog import CatalogTable
 from stowage.sources.table import Table
 from stowage.spec import Field
@@ -62,7 +62,7 @@ def not_yet_loaded(rows: DataFrame, table: Table, guard: str) -> DataFrame:
     if not current.version.layers:
         return rows
     loaded = current.read([guard]).where(spanned_by(rows, guard)).distinct()
-    return rows.join(broadcast_if_small(loaded), guard, "left_anti")
+    return lookup_join(rows, loaded, [guard], "left_anti")
 
 
 def spanned_by(rows: DataFrame, column: str) -> Column:

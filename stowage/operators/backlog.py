@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.concurrency import together
 from stowage.functions.values import fingerprint
+from stowage.operators.joins import broadcast_if_small, lookup_join, measured
 from stowage.operators.lookup import as_cells
 from stowage.operators.offload import always_moves
 from stowage.operators.ordering import look_back
-from stowage.scratch import broadcast_if_small, materialize
+from stowage.scratch import materialize
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
 from stowage.spec import Field, TableSpec
@@ -60,15 +60,12 @@ class Backlog:
         can be applied again, in parts or in any order, with the same outcome.
         """
         current = table.snapshot()
-        winners, payloads = together(
-            table.spark,
-            lambda: broadcast_if_small(self._winners()),
-            lambda: broadcast_if_small(self._payloads(current.spec)),
-        )
+        payloads, n_bytes = measured(self._payloads(current.spec))
+        winners = broadcast_if_small(self._winners(payloads, n_bytes))
         rows = current.base.join(winners, self.key).withColumns({_winner(c): _unless_stale(c) for c in self.sources})
         rows = rows.where(" OR ".join(f"{_winner(column)} IS NOT NULL" for column in self.sources))
         for column in self.sources:
-            rows = _set_from_winner(rows, column, payloads)
+            rows = _set_from_winner(_with_payload(rows, column, payloads, n_bytes), column)
         shared = {column: self._shared_values(winners, current.spec, column) for column in self.sources}
         return table.upsert(materialize(rows), name=name, shared=shared, check_key=False)
 
@@ -78,12 +75,14 @@ class Backlog:
         Returns the key and the structs ``old`` and ``new``, with ``summary`` of each of ``columns``.
         """
         pairs = rows.select(self.key, F.struct(*(summary(F.col(c)).alias(c) for c in columns)).alias("old"))
-        pairs = pairs.join(self._winners(), self.key, "left")
+        written = (summary(F.col(source)).alias(column) for column, source in self.sources.items())
+        payloads, n_bytes = measured(self.lookup.select("id", *written))
+        winners = self._winners(payloads, n_bytes)
         new = {column: f"old.{column}" for column in columns}
         for column in (column for column in columns if column in self.sources):
-            payloads = self.lookup.select("id", summary(F.col(self.sources[column])).alias(column))
-            pairs = _with_payload(pairs, column, payloads).withColumnRenamed("_payload", column)
+            winners = _with_payload(winners, column, payloads, n_bytes).withColumnRenamed("_payload", column)
             new[column] = f"if({_winner(column)} IS NULL, old.{column}, {column}) AS {column}"
+        pairs = pairs.join(winners, self.key, "left")
         return pairs.selectExpr(self.key, "old", f"struct({', '.join(new.values())}) AS new")
 
     def history(self, rows: DataFrame) -> DataFrame:
@@ -95,13 +94,13 @@ class Backlog:
             self.key, list(self.sources), "column_name", "stored"
         )
         replayed = look_back(
-            self._well_formed().distinct().join(written, ["blob_id", "column_name"]),
+            lookup_join(self._well_formed().distinct(), written, ["blob_id", "column_name"]),
             keys=[self.key, "column_name"],
             order=["committed_at", "update_id"],
             sums={"n_earlier": F.lit(1)},
             latest={"previous": F.col("new")},
         )
-        return replayed.join(stored, [self.key, "column_name"]).selectExpr(
+        return lookup_join(replayed, stored, [self.key, "column_name"]).selectExpr(
             "update_id",
             self.key,
             "column_name",
@@ -116,9 +115,10 @@ class Backlog:
             "update_id", "committed_at", self.key, "lower(target_column) AS column_name", "blob_id"
         ).where(F.col("column_name").isin(list(self.sources)) & F.col(self.key).isNotNull())
 
-    def _winners(self) -> DataFrame:
+    def _winners(self, payloads: DataFrame, n_bytes: int) -> DataFrame:
         """One row per key with the latest update of each column. A busy key is reduced before the shuffle."""
-        known = self._well_formed().join(self.lookup.selectExpr("id AS blob_id"), "blob_id", "left_semi")
+        ids = payloads.selectExpr("id AS blob_id")
+        known = lookup_join(self._well_formed(), ids, ["blob_id"], "left_semi", n_bytes=n_bytes)
         latest = "max(if(column_name = '{}', struct(committed_at, update_id, blob_id), NULL))"
         return known.groupBy(self.key).agg(*(F.expr(latest.format(c)).alias(_winner(c)) for c in self.sources))
 
@@ -144,22 +144,20 @@ def _unless_stale(column: str) -> Column:
     return F.expr(f"if({stored_at} > {winner}.committed_at OR ({same_time}), NULL, {winner})")
 
 
-def _set_from_winner(rows: DataFrame, column: str, payloads: DataFrame) -> DataFrame:
-    """Where a row has a winner for ``column``, set the column and its stamp from it."""
-    winner = _winner(column)
-    new = {cell: f"_payload.{cell}" for cell in payloads.schema[column].dataType.names}
-    new |= {update_id_of(column): f"{winner}.update_id", updated_at_of(column): f"{winner}.committed_at"}
-    return (
-        _with_payload(rows, column, payloads)
-        .withColumns({cell: F.expr(f"if({winner} IS NULL, {cell}, {value})") for cell, value in new.items()})
-        .drop("_payload", winner)
-    )
-
-
-def _with_payload(rows: DataFrame, column: str, payloads: DataFrame) -> DataFrame:
+def _with_payload(rows: DataFrame, column: str, payloads: DataFrame, n_bytes: int) -> DataFrame:
     """Add, as ``_payload``, ``column`` of the row of ``payloads`` whose id the winner for that column names."""
+    wanting = rows.selectExpr("*", f"{_winner(column)}.blob_id AS _blob_id")
     entries = payloads.selectExpr("id AS _blob_id", f"{column} AS _payload")
-    return rows.join(entries, F.expr(f"{_winner(column)}.blob_id = _blob_id"), "left").drop("_blob_id")
+    return lookup_join(wanting, entries, ["_blob_id"], "left", n_bytes=n_bytes).drop("_blob_id")
+
+
+def _set_from_winner(rows: DataFrame, column: str) -> DataFrame:
+    """Where a row has a winner for ``column``, set the column from ``_payload`` and stamp it."""
+    winner = _winner(column)
+    new = {cell: f"_payload.{cell}" for cell in rows.schema["_payload"].dataType.names}
+    new |= {update_id_of(column): f"{winner}.update_id", updated_at_of(column): f"{winner}.committed_at"}
+    cells = {cell: F.expr(f"if({winner} IS NULL, {cell}, {value})") for cell, value in new.items()}
+    return rows.withColumns(cells).drop("_payload", winner)
 
 
 def _winner(column: str) -> str:

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from stowage.operators.intake import resolve_offers
+from stowage.operators.joins import broadcast_if_small
 from stowage.operators.placement import ref_of
-from stowage.scratch import broadcast_if_small
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
 from stowage.spec import TableSpec

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowage.scratch import broadcast_if_small
+from stowage.operators.joins import broadcast_if_small
 from stowage.sources.snapshot import Snapshot
 
 INVENTORY_SCHEMA = (

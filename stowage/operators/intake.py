@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from stowage.concurrency import together
 from stowage.operators.constraints import apply_defaults, broken_rules, is_valid, split_valid
+from stowage.operators.joins import lookup_join
 from stowage.operators.ordering import latest_per_key
 from stowage.operators.placement import ref_of
 from stowage.operators.updates import base_rows_of
-from stowage.scratch import broadcast_if_small, materialize
+from stowage.scratch import materialize
 from stowage.sources import parquet
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
@@ -61,7 +62,7 @@ def validated_append(table: Table, offers: DataFrame, omitted: Mapping[str, str]
         .agg(F.min(F.struct(*ARRIVAL)).intake_id.alias("first_id"))
         .join(current.base.selectExpr(*key, "true AS stored"), key, "left")
     )
-    outcomes = brief.join(broadcast_if_small(first_offers), key, "left").selectExpr(
+    outcomes = lookup_join(brief, first_offers, key, "left").selectExpr(
         "intake_id",
         *key,
         """CASE WHEN NOT valid OR first_id IS NULL THEN 'invalid'

@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.operators.joins import lookup_join
 from stowage.operators.runs import by_variant
-from stowage.scratch import broadcast_if_small
 
 # Features more nearly collinear than this are treated as saying the same thing.
 COLLINEAR_BELOW = 1e-13
@@ -67,7 +67,7 @@ def expected_durations(runs: DataFrame) -> DataFrame:
             F.expr("avg(timed_ms) AS mean_ms"),
         )
     )
-    return runs.join(broadcast_if_small(lines), "variant", "left").selectExpr(
+    return lookup_join(runs, lines, ["variant"], "left").selectExpr(
         "id",
         "variant",
         "coalesce(n_train, 0) AS n_train",

@@ -5,25 +5,44 @@ it, its SHA-256 and its length. So a write stores a value once however many rows
 and equality are known without fetching anything, and base rows can be rewritten on their own.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stowage.functions.values import byte_length, sha256
+from stowage.operators.joins import lookup_join
 from stowage.operators.placement import moves, ref_of, size_of, with_moves, with_sizes
 from stowage.spec import TableSpec
 
 REF_TYPE = "struct<stored_in: string, sha256: string, bytes: bigint>"
-SIDE_SCHEMA = "stored_in string, sha256 string, value binary"
+SIDE_SCHEMA = "stored_in string, sha256 string, bytes bigint, value binary"
 
-# Per column, a function of the value to return instead of the value.
+# Room for the address of a side row, and for a summary of its value, when sizing a broadcast.
+SIDE_ROW_BYTES = 256
+
+# Per column, a function with a small result, such as a length or a digest, to return instead of the value.
 Summaries = Mapping[str, Callable[[Column], Column]]
 
 # Per column, the values that rows carry as pending references, in a DataFrame with one ``value`` column.
 Shared = Mapping[str, DataFrame]
 
 
+class Side(NamedTuple):
+    """The moved values of one column, with upper bounds on their number and their total length."""
+
+    rows: DataFrame
+    n_values: int
+    value_bytes: int
+
+    def only(self, refs: Collection[Row]) -> "Side":
+        """Narrow it to the values of a few references, by filters that Parquet can use."""
+        writes, lengths = {ref.stored_in for ref in refs}, {ref.sha256: ref.bytes for ref in refs}
+        rows = self.rows.where(F.col("stored_in").isin(writes) & F.col("sha256").isin(set(lengths)))
+        return Side(rows, len(writes) * len(lengths), len(writes) * sum(lengths.values()))
+
+
 def base_schema(spec: TableSpec) -> str:
     """The columns of a base row: those of the table, and a reference for each that can move."""
     return ", ".join([spec.ddl, *(f"{ref_of(field.name)} {REF_TYPE}" for field in spec.movable)])
@@ -82,7 +101,7 @@ def summarize(base: DataFrame, summaries: Summaries) -> DataFrame:
     return base.withColumns({name: summary(F.col(name)) for name, summary in summaries.items()})
 
 
-def rehydrate(base: DataFrame, sides: Mapping[str, DataFrame], spec: TableSpec, summaries: Summaries) -> DataFrame:
+def rehydrate(base: DataFrame, sides: Mapping[str, Side], spec: TableSpec, summaries: Summaries) -> DataFrame:
     """Put moved values back into their base rows, from the side table of each column in ``sides``.
 
     Pass only the sides that are needed: Spark keeps a left join even if nothing reads from it.
@@ -90,25 +109,23 @@ def rehydrate(base: DataFrame, sides: Mapping[str, DataFrame], spec: TableSpec,
     A column named in ``summaries`` must have been through `summarize`. Its moved values get the
     same treatment before the join, once per stored value, so no value is ever shuffled.
     """
+    rows = base
     # Unbounded columns come last so that their values pass through no further join.
     for name in sorted(sides, key=lambda name: spec[name].large):
-        value = F.col("value").cast(spec[name].stored_type)
-        fetched = summaries[name](value) if name in summaries else value
-        side = sides[name].select(F.expr("stored_in || sha256 AS _address"), fetched.alias("_fetched"))
-        # Spark sizes a broadcast by the compressed files, which says little about whole values.
-        base = _fetch(base, side if name in summaries else side.hint("merge"), spec, name)
-    return base
-
-
-def _fetch(base: DataFrame, side: DataFrame, spec: TableSpec, name: str) -> DataFrame:
-    ref = ref_of(name)
-    # Rows with nothing to fetch get scattered addresses that match nothing. A null address would
-    # send them all to one task.
-    scatter_by = spec.key or [field.name for field in spec.stored if field.fixed_bytes is not None] or [name]
-    address = f"coalesce({ref}.stored_in || {ref}.sha256, string(xxhash64({', '.join(scatter_by)})))"
-    value = f"""
-        CASE WHEN {ref} IS NULL THEN {name}
-             WHEN _address IS NOT NULL THEN _fetched
-             ELSE raise_error('the side table of {name} lacks the value ' || {ref}.sha256) END"""
-    joined = base.join(side, F.expr(f"{address} = _address"), "left")
-    return joined.withColumn(name, F.expr(value)).drop("_address", "_fetched")
+        side, ref = sides[name], ref_of(name)
+        value, n_bytes = F.col("value").cast(spec[name].stored_type), side.n_values * SIDE_ROW_BYTES
+        if name in summaries:
+            value = summaries[name](value)
+        else:
+            n_bytes += side.value_bytes
+        stored = side.rows.select(F.expr("stored_in || sha256 AS _address"), F.struct(value.alias("v")).alias("_found"))
+        address = f"{ref}.stored_in || {ref}.sha256 AS _address"
+        restored = f"""
+            CASE WHEN {ref} IS NULL THEN {name}
+                 WHEN _found IS NOT NULL THEN _found.v
+                 ELSE raise_error('the side table of {name} lacks the value ' || {ref}.sha256) END"""
+        joined = lookup_join(
+            rows.selectExpr("*", address), stored, ["_address"], "left", n_bytes=n_bytes, keys=base.selectExpr(address)
+        )
+        rows = joined.withColumn(name, F.expr(restored)).drop("_address", "_found")
+    return rows

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.times import format_millis, millis_between
+from stowage.operators.joins import lookup_join
 from stowage.operators.ordering import look_back
-from stowage.scratch import broadcast_if_small
 
 
 def with_duration(runs: DataFrame) -> DataFrame:
@@ -40,9 +40,8 @@ def throughput(runs: DataFrame) -> DataFrame:
     totals = ranked.groupBy("variant").agg(F.sum("timed").alias("n_timed"))
     in_the_middle = "2 * shorter <= n_timed AND n_timed <= 2 * (shorter + timed)"
     return (
-        ranked.join(broadcast_if_small(totals), "variant")
-        # Grouping by the bare join key would tie the totals to the join's partitions, hot ones included.
-        .groupBy(F.struct("variant").alias("variant"))
+        lookup_join(ranked, totals, ["variant"])
+        .groupBy("variant")
         .agg(
             F.expr("sum(runs) AS n_runs"),
             F.expr("sum(timed) AS n_timed"),
@@ -50,7 +49,6 @@ def throughput(runs: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(timed * timed_ms), 0) AS total_ms"),
             F.expr(f"avg(if({in_the_middle}, timed_ms, NULL)) AS median_ms"),
         )
-        .withColumn("variant", F.col("variant.variant"))
         .withColumn("rows_per_second", F.expr("try_divide(1000D * total_rows, total_ms)"))
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.text import equals_ignore_case
 from stowage.functions.times import micros_between
+from stowage.operators.joins import lookup_join
 from stowage.operators.ordering import look_back
 from stowage.operators.trees import climb
 from stowage.scratch import spill
@@ -117,20 +118,16 @@ def split_lineage(events: DataFrame, database: str) -> DataFrame:
     parents = births.selectExpr("file_id", "new_page_id AS page_id", "birth AS parent_birth")
     pages = births.selectExpr("*", "birth.page_id", "birth.event_id AS node")
     chains = climb(
-        pages.join(parents, ["file_id", "page_id"])
+        lookup_join(pages, parents, ["file_id", "page_id"])
         .where("parent_birth < birth")
         .selectExpr("node", "parent_birth.event_id AS parent")
     )
     origins = births.selectExpr("birth.event_id AS first_birth", "birth.page_id AS origin_page_id")
-    return (
-        pages.join(chains, "node", "left")
-        .withColumn("first_birth", F.coalesce("root", "node"))
-        .join(origins, "first_birth")
-        .selectExpr(
-            "file_id",
-            "new_page_id",
-            "page_id AS parent_page_id",
-            "origin_page_id",
-            "int(coalesce(depth, 0) + 1) AS generation",
-        )
+    traced = pages.join(chains, "node", "left").withColumn("first_birth", F.coalesce("root", "node"))
+    return lookup_join(traced, origins, ["first_birth"]).selectExpr(
+        "file_id",
+        "new_page_id",
+        "page_id AS parent_page_id",
+        "origin_page_id",
+        "int(coalesce(depth, 0) + 1) AS generation",
     )

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.text import starts_with_ignore_case, without_last
+from stowage.operators.joins import lookup_join
 from stowage.operators.ordering import number_rows
 from stowage.operators.trees import climb
-from stowage.scratch import broadcast_if_small, spill
+from stowage.scratch import spill
 
 # Log vocabulary: the context and the operation that carry no change, and the record that opens a transaction.
 NO_CONTEXT, SYSTEM_MARKER, BEGIN = "LCX_NULL", "LOP_INSYSXACT", "LOP_BEGIN_XACT"
@@ -35,7 +36,7 @@ def transaction_records(log: DataFrame, name: str, unit_prefix: str | None = Non
     if unit_prefix is not None:
         changes = changes.where(starts_with_ignore_case("alloc_unit_name", unit_prefix))
     details = ["operation", "context", "log_record_length", "alloc_unit_name", "page_id", "slot_id"]
-    records = changes.join(broadcast_if_small(marked), "block", "left_semi").select("current_lsn", *details)
+    records = lookup_join(changes, marked, ["block"], "left_semi").select("current_lsn", *details)
     return number_rows(records, ["current_lsn"]).select("current_lsn", "row_no", *details)
 
 
@@ -107,21 +108,18 @@ def nested_rollup(log: DataFrame) -> DataFrame:
         "transactions",
     )
     parents = transactions.selectExpr("node AS parent", "began_at AS parent_began_at")
-    nested = climb(transactions.join(parents, "parent").where("parent_began_at < began_at"), weight="own_bytes")
-
-    below_roots = nested.where("depth = 1").groupBy(F.col("root").alias("node")).agg(F.sum("total").alias("below"))
-    root_names = transactions.where("name IS NOT NULL").selectExpr("node AS root_id", "name AS root_name")
-    return (
-        transactions.join(nested, "node", "left")
-        .join(below_roots, "node", "left")
-        .withColumn("root_id", F.coalesce("root", "node"))
-        .join(root_names, "root_id", "left")
-        .selectExpr(
-            "node AS transaction_id",
-            "root_id",
-            "int(coalesce(depth, 0)) AS depth",
-            "root_name",
-            "own_bytes",
-            "coalesce(total, own_bytes + coalesce(below, 0)) AS total_bytes",
-        )
+    links = lookup_join(transactions.where("parent IS NOT NULL"), parents, ["parent"])
+    nested = climb(links.where("parent_began_at < began_at"), weight="own_bytes")
+
+    below = nested.where("depth = 1").groupBy(F.col("root").alias("node")).agg(F.sum("total").alias("below"))
+    roots = (
+        transactions.join(nested, "node", "left_anti")
+        .join(below, "node", "left")
+        .selectExpr("node", "node AS root", "0 AS depth", "name", "own_bytes", "own_bytes + coalesce(below, 0)")
+    )
+    root_names = transactions.where("name IS NOT NULL").selectExpr("node AS root", "name")
+    with_sizes = nested.join(transactions.select("node", "own_bytes"), "node")
+    others = lookup_join(with_sizes, root_names, ["root"], "left", keys=nested)
+    return roots.union(others.selectExpr("node", "root", "int(depth)", "name", "own_bytes", "total")).toDF(
+        "transaction_id", "root_id", "depth", "root_name", "own_bytes", "total_bytes"
     )

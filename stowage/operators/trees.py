@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stowage.scratch import join_side, spill
+from stowage.operators.joins import broadcast_if_small
+from stowage.scratch import spill
 
 # How many times further a node sees after each pass. The jumps of one pass share one lookup table.
 GROWTH = 4
@@ -37,7 +38,9 @@ def climb(links: DataFrame, weight: str | None = None) -> DataFrame:
 
 
 def _extend_reach(nodes: DataFrame, n_nodes: int, reach: int) -> DataFrame:
-    above = join_side(nodes.selectExpr("node AS root", "root AS next_root", "depth AS further"), n_nodes * LINK_BYTES)
+    # Each jump joins two plain inputs, so adaptive execution can split an ancestor that many nodes share.
+    above = nodes.selectExpr("node AS root", "root AS next_root", "depth AS further")
+    above = broadcast_if_small(above, n_nodes * LINK_BYTES)
     totals = ["total"] if "total" in nodes.columns else []
 
     # ``passed`` collects the ancestors that are a whole number of ``reach`` steps up.

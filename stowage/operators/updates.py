@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.operators.joins import broadcast_if_small
 from stowage.operators.lookup import Payload
 from stowage.operators.offload import Shared
 from stowage.operators.placement import ref_of, size_of, with_sizes
-from stowage.scratch import broadcast_if_small, materialize
+from stowage.scratch import materialize
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
 

@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.operators.chunks import join_chunks
+from stowage.operators.joins import lookup_join
 from stowage.operators.ordering import latest_per_key
-from stowage.scratch import broadcast_if_small, materialize
+from stowage.operators.updates import update_by_key
+from stowage.scratch import materialize
+from stowage.sources.snapshot import Snapshot
+from stowage.sources.table import Table
+
+LATEST = ("sent_at", "piece_id")
 
 _PRESENT = "piece.filled AND chunk_no >= 0 AND chunk_no < chunk_count"
 
@@ -42,27 +48,20 @@ class Uploads:
         headers = slots.groupBy("upload_id").agg(F.max("piece").alias("latest")).select("upload_id", "latest.*")
         headers = headers.drop("filled")
         status = (
-            slots.join(broadcast_if_small(headers), "upload_id")
-            # Grouping by the bare join key would tie the count to the join's partitions, hot ones included.
-            .groupBy(F.struct(*headers.columns).alias("header"))
+            lookup_join(slots, headers, ["upload_id"])
+            .groupBy(*headers.columns)
             .agg(F.expr(f"count_if({_PRESENT}) AS n_present"))
-            .select("header.*", "n_present")
             .withColumn("complete", F.expr("n_present > 0 AND n_present = chunk_count"))
         )
         return cls(pieces, key, materialize(status), slots)
 
-    def newest_complete(self) -> DataFrame:
-        """The rows of ``status`` for each key's complete upload whose latest piece is latest."""
-        complete = self.status.where(f"complete AND {self.key} IS NOT NULL")
-        return latest_per_key(complete, [self.key], ["sent_at", "piece_id"])
-
     def assemble(self, chosen: DataFrame) -> DataFrame:
         """The complete uploads among ``chosen``, some rows of ``status``, each with its ``value``.
 
         The pieces of any other upload are never gathered, however many there are.
         """
         wanted = (
-            self.slots.join(broadcast_if_small(chosen.where("complete")), "upload_id")
+            lookup_join(self.slots, chosen.where("complete"), ["upload_id"])
             .where(_PRESENT)
             .selectExpr("piece.piece_id AS used_id", *chosen.columns)
         )
@@ -72,3 +71,17 @@ class Uploads:
     def with_values(self) -> DataFrame:
         """All rows of ``status`` with their ``value``, which is null unless the upload is complete."""
         return self.assemble(self.status).unionByName(self.status.where("NOT complete"), allowMissingColumns=True)
+
+    def attach(self, table: Table, column: str) -> Snapshot:
+        """Set ``column`` and ``upload_id`` of each stored row from its complete upload with the latest piece."""
+        newest = latest_per_key(self.status.where(f"complete AND {self.key} IS NOT NULL"), [self.key], LATEST)
+        values = self.assemble(newest).selectExpr(self.key, "upload_id", f"value AS {column}")
+        return update_by_key(table, materialize(values), name="attach uploads")
+
+    def unusable(self, stored: DataFrame) -> DataFrame:
+        """The uploads that are incomplete, or whose key is not among the ``stored`` rows."""
+        return (
+            lookup_join(self.status, stored.selectExpr(self.key, "true AS stored"), [self.key], "left")
+            .selectExpr("upload_id", self.key, "complete", "stored IS NOT NULL AS key_stored")
+            .where("NOT (complete AND key_stored)")
+        )

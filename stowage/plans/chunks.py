@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.concurrency import together
 from stowage.functions.values import byte_length, sha256
 from stowage.model import CUSTOMERS, KEY, LOGO
 from stowage.operators.chunks import chunk_values, join_chunks
-from stowage.operators.updates import update_by_key
 from stowage.operators.uploads import Uploads
 from stowage.plans.common import FINGERPRINTS, LOGO_BYTES, LOGO_SHA256, save_report, working_copy
-from stowage.scratch import materialize, new_folder
+from stowage.scratch import new_folder
 from stowage.sources import parquet
 from stowage.sources.inputs import read_input
 from stowage.spec import Field
@@ -55,14 +55,16 @@ def attach_uploaded_logos(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Uploads that are incomplete or have no stored customer are saved as a report.
     """
-    table = working_copy(spark, data_dir, CUSTOMERS.with_fields(Field("upload_id", "bigint", bookkeeping=True)))
-    uploads = Uploads.of(read_input(spark, data_dir, "logo_chunks"), KEY)
-    unusable = (
-        uploads.status.join(table.read([KEY]).withColumn("stored", F.lit(True)), KEY, "left")
-        .selectExpr("upload_id", KEY, "complete", "stored IS NOT NULL AS customer_stored")
-        .where("NOT (complete AND customer_stored)")
+    spec = CUSTOMERS.with_fields(Field("upload_id", "bigint", bookkeeping=True))
+    table, uploads = together(
+        spark,
+        lambda: working_copy(spark, data_dir, spec),
+        lambda: Uploads.of(read_input(spark, data_dir, "logo_chunks"), KEY),
+    )
+    customers = table.read([KEY])
+    updated, _ = together(
+        spark,
+        lambda: uploads.attach(table, LOGO),
+        lambda: save_report(table, "unusable_uploads", uploads.unusable(customers)),
     )
-    save_report(table, "unusable_uploads", unusable)
-    logos = uploads.assemble(uploads.newest_complete()).selectExpr(KEY, "upload_id", f"value AS {LOGO}")
-    updated = update_by_key(table, materialize(logos), name="attach uploaded logos")
     return updated.read([KEY, "upload_id", LOGO], FINGERPRINTS).selectExpr(KEY, "upload_id", LOGO_BYTES, LOGO_SHA256)

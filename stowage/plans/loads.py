@@ -14,9 +14,9 @@ from stowage.model import INTAKE, KEY, LARGE_PAYLOAD, LOGO, MASTER, MASTER_WITH_
 from stowage.operators.appends import append_with_identity, not_yet_loaded
 from stowage.operators.copies import build_covering_copy
 from stowage.operators.footprint import footprint, location_usage, read_cost
+from stowage.operators.joins import lookup_join
 from stowage.operators.loader import Loader, RunLog, append_with_logo
 from stowage.plans.common import LOGO_BYTES, new_table, save_report
-from stowage.scratch import broadcast_if_small
 from stowage.sources.catalog import Namespace
 from stowage.sources.inputs import read_input
 from stowage.sources.snapshot import Snapshot
@@ -124,7 +124,7 @@ def guarded_batch_load(spark: SparkSession, data_dir: str, cutover: str = CUTOVE
     intake = read_input(spark, data_dir, "customer_intake")
     table = new_table(spark, INTAKE.with_fields(Field("loaded_in", "int")).but(key=("intake_id",)))
     begun = intake.where(F.col("received_at") < moment(cutover)).select("batch_id").distinct()
-    early_batches = intake.join(broadcast_if_small(begun), "batch_id", "left_semi")
+    early_batches = lookup_join(intake, begun, ["batch_id"], "left_semi")
     for run, offered in enumerate((early_batches, intake, intake), start=1):
         new_rows = not_yet_loaded(offered, table, guard="batch_id").dropDuplicates(["intake_id"])
         table.append(new_rows.withColumn("loaded_in", F.lit(run)), check_key=False)

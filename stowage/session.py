@@ -3,10 +3,9 @@
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Joins on a shared value or a busy key rely on adaptive execution to split the hot partition.
+    # Adaptive execution sizes the output files, and splits what skew the salted joins leave.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A reader batch is counted in rows, and a row can be megabytes wide.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams cut lineage in every delivery; let Spark clear those checkpoints once unused.

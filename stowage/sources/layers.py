@@ -4,7 +4,7 @@ import hashlib
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from stowage.concurrency import together
@@ -12,7 +12,7 @@ from stowage.operators.offload import SIDE_SCHEMA, Shared, base_rows, moved_valu
 from stowage.sources import parquet
 from stowage.sources.location import Location
 from stowage.sources.snapshot import Snapshot
-from stowage.sources.versions import Layer, Step
+from stowage.sources.versions import Layer, SideFolder, Step
 
 SIDE_OPTIONS = parquet.LARGE_VALUE_OPTIONS | {
     # Values are unique and never filtered on, so dictionaries and statistics would only cost time.
@@ -53,38 +53,44 @@ class LayerWriter:
         base = base_rows(rows, spec, self._write_id).hint("rebalance", *spec.key)
         return self._write(rows, base.sortWithinPartitions(*spec.order or spec.key), shared, supersedes=True)
 
-    def write_values(self, rows: DataFrame, shared: Shared) -> dict[str, list[str]]:
+    def write_values(self, rows: DataFrame, shared: Shared) -> tuple[SideFolder, ...]:
         """Store each distinct moved value once, unless a finished earlier attempt has it already."""
         if not self._table.spec.movable:
-            return {}
+            return ()
         values = moved_values(rows, self._table.spec)
         for name, given in shared.items():
             values = values.union(given.selectExpr(f"'{name}'", "sha2(value, 256)", "cast(value AS binary)"))
-        for name, folders in self._finished_values().items():
-            stored = parquet.read(self._table.spark, SIDE_SCHEMA, [f"{self._table.side_path}/{f}" for f in folders])
-            digests = stored.selectExpr(f"'{name}' AS column_name", "sha256")
-            values = values.join(digests, ["column_name", "sha256"], "left_anti")
+        values = values.dropDuplicates(["column_name", "sha256"])
+
+        folders = []
+        for attempt in self._side_folder.names():
+            if (self._side_folder / attempt / "_SUCCESS").exists():
+                reader = self._table.spark.read.schema(f"{SIDE_SCHEMA}, column_name string")
+                stored = reader.parquet((self._side_folder / attempt).path)
+                folders += self._described(attempt, stored.agg(*self._sizes()).first().asDict())
+                values = values.join(stored.select("column_name", "sha256"), ["column_name", "sha256"], "left_anti")
+
+        attempt, written = _new_id(), Observation()
         (
-            values.dropDuplicates(["column_name", "sha256"])
-            .withColumn("stored_in", F.lit(self._write_id))
+            values.selectExpr("*", f"'{self._write_id}' AS stored_in", "bigint(octet_length(value)) AS bytes")
+            .observe(written, *self._sizes())
             .write.options(**SIDE_OPTIONS)
             .partitionBy("column_name")
-            .parquet((self._side_folder / _new_id()).path)
+            .parquet((self._side_folder / attempt).path)
         )
-        return self._finished_values()
+        return (*folders, *self._described(attempt, written.get))
 
     @property
     def _side_folder(self) -> Location:
         return Location(self._table.spark, f"{self._table.side_path}/{self._write_id}")
 
-    def _finished_values(self) -> dict[str, list[str]]:
-        folders = {}
-        for attempt in self._side_folder.names():
-            entries = (self._side_folder / attempt).names()
-            for entry in entries:
-                if entry.startswith("column_name=") and "_SUCCESS" in entries:
-                    folders.setdefault(entry.partition("=")[2], []).append(f"{self._write_id}/{attempt}/{entry}")
-        return folders
+    def _sizes(self) -> list[Column]:
+        """For each column, an aggregate of the number and the bytes of its values."""
+        lengths = {f.name: f"if(column_name = '{f.name}', bytes, NULL)" for f in self._table.spec.movable}
+        return [F.expr(f"struct(count({length}), sum({length})) AS {name}") for name, length in lengths.items()]
+
+    def _described(self, attempt: str, sizes: Mapping[str, Row]) -> list[SideFolder]:
+        return [SideFolder(name, self._write_id, attempt, *size) for name, size in sizes.items() if size[0]]
 
     def _write(self, rows: DataFrame, base: DataFrame, shared: Shared, supersedes: bool) -> Layer:
         spark, folder = self._table.spark, f"base/{self._write_id}/{_new_id()}"

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.constraints import with_computed
-from stowage.operators.offload import SIDE_SCHEMA, Shared, Summaries, base_schema, rehydrate, summarize
+from stowage.operators.joins import broadcast_if_small
+from stowage.operators.offload import SIDE_SCHEMA, Shared, Side, Summaries, base_schema, rehydrate, summarize
 from stowage.operators.ordering import latest_per_key
 from stowage.operators.placement import ref_of
-from stowage.scratch import join_side
 from stowage.sources import parquet
 from stowage.sources.versions import Layer, Version
 from stowage.spec import TableSpec
@@ -62,9 +62,8 @@ class Snapshot:
     def side_folders(self) -> dict[str, list[str]]:
         """The folders of each column that has moved values."""
         folders = {}
-        for layer in self.version.layers:
-            for name, written in layer.values.items():
-                folders.setdefault(name, []).extend(f"{self.side_path}/{folder}" for folder in written)
+        for folder in self.version.values:
+            folders.setdefault(folder.column, []).append(f"{self.side_path}/{folder.relative_path}")
         return folders
 
     @cached_property
@@ -96,11 +95,10 @@ class Snapshot:
         columns = columns or self.spec.names
         summaries, sides, base = _among(summaries, columns), self._sides(columns), self.base.where(condition)
         if sides:
-            digests = base.selectExpr(*(f"{ref_of(name)}.sha256 AS {name}" for name in sides)).dropna("all")
-            wanted = digests.take(MAX_SOUGHT_VALUES + 1)
+            refs = base.selectExpr(*(f"{ref_of(name)} AS {name}" for name in sides)).dropna("all")
+            wanted = refs.take(MAX_SOUGHT_VALUES + 1)
             if len(wanted) <= MAX_SOUGHT_VALUES:
-                for name in sides:
-                    sides[name] = sides[name].where(F.col("sha256").isin({row[name] for row in wanted} - {None}))
+                sides = {name: side.only({row[name] for row in wanted} - {None}) for name, side in sides.items()}
         return with_computed(rehydrate(summarize(base, summaries), sides, self.spec, summaries), self.spec, columns)
 
     def find(self, *key, columns: Sequence[str] | None = None, summaries: Summaries | None = None) -> DataFrame:
@@ -137,7 +135,7 @@ class Snapshot:
         changed_keys = reduce(DataFrame.union, changes).selectExpr(*(f"{name} AS _changed_{name}" for name in key))
         same_key = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in key))
         n_bytes = self.only(self.version.layers[n_settled:]).n_stored_rows * self.spec.max_key_bytes
-        return settled.join(join_side(changed_keys, n_bytes), same_key, "left_anti").union(changed)
+        return settled.join(broadcast_if_small(changed_keys, n_bytes), same_key, "left_anti").union(changed)
 
     def side(self, column: str) -> DataFrame:
         """The stored values of ``column``. Those that no row refers to any more remain until compaction."""
@@ -149,7 +147,7 @@ class Snapshot:
         Returns the rows with pending references, and the values to pass as ``shared``. Each value
         is copied once, from side table to side table, and never joined to the rows that share it.
         """
-        write_ids = {f.split("/")[0] for layer in self.version.layers for fs in layer.values.values() for f in fs}
+        write_ids = {folder.write_id for folder in self.version.values}
         pending, shared = {}, {}
         for name in (name for name in self.side_folders if ref_of(name) in base.columns):
             ref = F.col(ref_of(name))
@@ -162,11 +160,17 @@ class Snapshot:
         """The part of this version that ``layers`` make up."""
         return replace(self, version=replace(self.version, layers=tuple(layers)))
 
-    def _sides(self, columns: Sequence[str]) -> dict[str, DataFrame]:
+    def _sides(self, columns: Sequence[str]) -> dict[str, Side]:
         """The side tables of ``columns``, and of the columns that the computed ones among them mention."""
         wanted = [self.spec[name] for name in columns]
         formulas = " ".join(field.computed.lower() for field in wanted if field.computed)
-        return {name: self.side(name) for name in self.side_folders if self.spec[name] in wanted or name in formulas}
+        sides = {}
+        for name in self.side_folders:
+            if self.spec[name] in wanted or name in formulas:
+                folders = [folder for folder in self.version.values if folder.column == name]
+                size = sum(folder.n_values for folder in folders), sum(folder.value_bytes for folder in folders)
+                sides[name] = Side(self.side(name), *size)
+        return sides
 
     def _without_deleted(self, rows: DataFrame) -> DataFrame:
         if any(layer.supersedes for layer in self.version.layers):

@@ -119,15 +119,12 @@ class Table:
         current = self.snapshot()
         if current.version.includes(step):
             return current
-        still_referred_to = [name for name in current.side_folders if ref_of(name) in rows.columns]
+        inherited = [folder for folder in current.version.values if ref_of(folder.column) in rows.columns]
         rows = conform(rows, current.spec)
         if check_key and current.spec.key:
             require_unique_key(rows, current.spec.key)
         written = LayerWriter(current, step).write_rows(rows, shared or {})
-        for name in still_referred_to:
-            for layer in current.version.layers:
-                written.values.setdefault(name, []).extend(layer.values.get(name, []))
-        return self._commit(current, "overwrite", [written], step)
+        return self._commit(current, "overwrite", [replace(written, values=(*inherited, *written.values))], step)
 
     def attach(self, folder: str) -> Snapshot:
         """Add the rows of existing Parquet files to the table where they lie, unchecked and unplaced."""

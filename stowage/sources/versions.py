@@ -20,20 +20,37 @@ class Step(NamedTuple):
     number: int
 
 
+class SideFolder(NamedTuple):
+    """A folder with moved values of one column: how many, and their bytes before compression."""
+
+    column: str
+    write_id: str
+    attempt: str
+    n_values: int
+    value_bytes: int
+
+    @property
+    def relative_path(self) -> str:
+        return f"{self.write_id}/{self.attempt}/column_name={self.column}"
+
+
 @dataclass(frozen=True)
 class Layer:
-    """What one write added: a folder of base rows and, per column, folders of moved values.
+    """What one write added: a folder of base ``rows``, and folders of moved ``values``.
 
-    The name of a value folder starts with the id of the write that filled it. The rows of a layer
-    that ``supersedes`` take the place of earlier rows with the same key.
+    The rows of a layer that ``supersedes`` take the place of earlier rows with the same key.
     """
 
     rows: str
-    values: dict[str, list[str]]
+    values: tuple[SideFolder, ...]
     n_rows: int
     n_bytes: int
     supersedes: bool
 
+    @classmethod
+    def from_dict(cls, saved: dict) -> Layer:
+        return cls(**saved | {"values": tuple(SideFolder(*folder) for folder in saved["values"])})
+
 
 @dataclass(frozen=True)
 class Version:
@@ -45,6 +62,10 @@ class Version:
     steps: dict[str, int] = field(default_factory=dict)
     name: str | None = None
 
+    @property
+    def values(self) -> list[SideFolder]:
+        return [folder for layer in self.layers for folder in layer.values]
+
     def includes(self, step: Step | None) -> bool:
         return step is not None and step.name in self.steps and step.number <= self.steps[step.name]
 
@@ -93,7 +114,7 @@ class VersionLog:
     def get(self, number: int) -> Version:
         if self._last_used is None or self._last_used.number != number:
             saved = self._records.load(number)
-            layers = tuple(Layer(**layer) for layer in saved["layers"])
+            layers = tuple(map(Layer.from_dict, saved["layers"]))
             self._last_used = Version(**saved | {"spec": TableSpec.from_dict(saved["spec"]), "layers": layers})
         return self._last_used
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stowage.functions.times import millis_between_sql, moment
+from stowage.operators.joins import lookup_join
 from stowage.operators.ordering import look_back
 from stowage.operators.traces import BATCH_STARTING, LOCK, page_locks, user_batch_events
-from stowage.scratch import broadcast_if_small, materialize
+from stowage.scratch import materialize
 from stowage.sources.table import Table
 from stowage.spec import Field, TableSpec
 from stowage.streaming.session import DISK_STATE, StreamSession
@@ -98,13 +99,9 @@ def _link_markers(target: Table, arrived: DataFrame) -> None:
         earliest = markers.agg(F.min("ts")).first()[0]
         if earliest is None:
             return
-        since = broadcast_if_small(markers.groupBy("session_id").agg(F.min("ts").alias("since")))
-        unsettled = (
-            current.read()
-            .where(F.col("next_ts").isNull() | (F.col("next_ts") >= moment(earliest)))
-            .join(since, "session_id")
-            .where("next_ts IS NULL OR next_ts >= since")
-        )
+        since = markers.groupBy("session_id").agg(F.min("ts").alias("since"))
+        recent = current.read().where(F.col("next_ts").isNull() | (F.col("next_ts") >= moment(earliest)))
+        unsettled = lookup_join(recent, since, ["session_id"]).where("next_ts IS NULL OR next_ts >= since")
         markers = markers.union(unsettled.selectExpr(*arrived.columns, "true AS stored", "next_id"))
 
     once = markers.groupBy(*arrived.columns).agg(F.max("stored").alias("stored"), F.max("next_id").alias("known_id"))

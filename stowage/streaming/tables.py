@@ -10,9 +10,10 @@ from stowage.concurrency import together
 from stowage.operators.appends import not_yet_loaded, spanned_by
 from stowage.operators.backlog import Backlog
 from stowage.operators.constraints import apply_defaults, split_valid
+from stowage.operators.joins import lookup_join
 from stowage.operators.placement import place
 from stowage.operators.uploads import Uploads
-from stowage.scratch import broadcast_if_small, materialize
+from stowage.scratch import materialize
 from stowage.sources.table import Table
 from stowage.sources.versions import Step
 from stowage.spec import INLINE, Field, TableSpec
@@ -109,8 +110,8 @@ class UploadAssembler(StreamSession):
         def assemble(arrived: DataFrame, delivery: int) -> None:
             known = pieces.append(arrived, step=Step(self.name, delivery)).read()
             if delivery:
-                touched = broadcast_if_small(arrived.select("upload_id").distinct())
-                known = known.where(spanned_by(arrived, "upload_id")).join(touched, "upload_id", "left_semi")
+                touched = arrived.select("upload_id").distinct()
+                known = lookup_join(known.where(spanned_by(arrived, "upload_id")), touched, ["upload_id"], "left_semi")
             target.upsert(Uploads.of(known, self._key).with_values().select(*spec.names), check_key=False)
 
         return source.writeStream.foreachBatch(assemble)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stowage import build_session
+from stowage.operators import joins
 from tests.datasets import awkward_tables, write_tables
 from tests.support import settings
 
@@ -45,8 +46,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def like_a_cluster(spark):
-    """Keep tiny inputs in many partitions and shuffle their joins, in a zone that changes its clocks."""
+def like_a_cluster(spark, monkeypatch):
+    """Keep tiny inputs in many partitions and join them as if they were huge, in a zone that changes its clocks."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     with settings(
         spark,
         {

@@ -7,57 +7,43 @@ from pyspark.sql import functions as F
 
 from stowage import Field, Table, TableSpec, scratch
 from stowage.functions.values import byte_length
+from stowage.operators import joins
 from stowage.operators.models import fit_linear
 from stowage.operators.sketches import hot_pages
 from stowage.plans import intake, reads, space
+from stowage.sources import parquet
 from stowage.spec import LARGE_ONLY
 from tests.support import largest_partition_share, plan_of, rows_of, settings
 
 PICTURES = TableSpec((Field("id", "bigint"), Field("picture", "binary")), key=("id",), placement=LARGE_ONLY)
+MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "64"}
 
 
-@pytest.fixture
-def small_skew_limits(spark, like_a_cluster):
-    """Scale the sizes at which Spark splits a hot partition down to those of the test's data."""
-    limits = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    with settings(spark, limits):
-        yield
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, like_a_cluster, how):
+    key = "CASE id % 10 WHEN 0 THEN id % 5000 WHEN 1 THEN NULL WHEN 2 THEN NULL ELSE -id % 2 END AS key"
+    facts = spark.range(20_000).selectExpr("id", key)
+    side = spark.range(0, 5000, 4).selectExpr("id AS key", "id + 1 AS value")
+    with settings(spark, MANY_PARTITIONS):
+        joined = joins.lookup_join(facts, side, ["key"], how)
+        assert rows_of(joined) == rows_of(facts.join(side, "key", how))
+        assert "SortMergeJoin" in plan_of(joined) and largest_partition_share(joined) < 0.2
 
 
-def test_a_join_side_is_broadcast_only_below_its_measured_limit(spark, small_skew_limits, monkeypatch):
-    facts = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
-    totals = facts.groupBy("key").count()
-    assert "BroadcastHashJoin" in plan_of(facts.join(scratch.broadcast_if_small(totals), "key"))
+@pytest.mark.parametrize(("n_rows", "strategy"), [(10, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_side_is_broadcast_by_its_real_size_however_well_it_compresses(spark, tmp_path, n_rows, strategy):
+    side = spark.range(n_rows).selectExpr("id", "struct(repeat('x', 500000) AS text) AS nested")
+    side = joins.broadcast_if_small(parquet.write(side, f"{tmp_path}/side"))
+    assert strategy in plan_of(spark.range(10**9).join(side, "id"))
 
-    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 1000)
-    joined = facts.join(scratch.broadcast_if_small(totals), "key")
-    assert len(joined.collect()) == 90_000
-    assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
-
-def test_compression_does_not_hide_the_size_of_a_join_side(spark, tmp_path):
-    spark.range(100).selectExpr("id", "struct(repeat('x', 500000) AS text) AS nested").write.parquet(f"{tmp_path}/side")
-    side = scratch.broadcast_if_small(spark.read.parquet(f"{tmp_path}/side"))
-    assert "Broadcast" not in plan_of(spark.range(10**9).join(side, "id"))
-
-
-def test_rows_that_share_one_value_are_split_when_it_is_fetched(spark, tmp_path, small_skew_limits):
-    picture = "binary(string(if(id % 3 = 0, -1, id % 999))) AS picture"
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", picture)
-    fetched = Table.create(spark, str(tmp_path), PICTURES).append(rows, check_key=False).read()
-    assert len(fetched.collect()) == 60_000
-    assert "skew=true" in plan_of(fetched)
-
-
-def test_rows_without_a_moved_value_do_not_meet_in_one_task(spark, tmp_path, like_a_cluster):
-    rows = spark.range(4000).selectExpr("id", "if(id < 10, binary(string(id)), NULL) AS picture")
+@pytest.mark.parametrize("summaries", [{}, {"picture": byte_length}], ids=["whole", "summarized"])
+def test_rows_that_share_a_value_or_have_none_do_not_meet_in_one_task(spark, tmp_path, like_a_cluster, summaries):
+    picture = "binary(CASE id % 5 WHEN 0 THEN string(id) WHEN 1 THEN 'stock' WHEN 2 THEN 'stock' END) AS picture"
+    rows = spark.range(20_000).selectExpr("id", picture)
     stored = Table.create(spark, str(tmp_path), PICTURES).append(rows, check_key=False)
-    assert largest_partition_share(stored.read(summaries={"picture": byte_length})) < 0.2
+    with settings(spark, MANY_PARTITIONS):
+        assert largest_partition_share(stored.read(summaries=summaries)) < 0.1
 
 
 @pytest.mark.parametrize("job", [intake.key_violations, intake.column_violations, intake.source_reconciliation])

@@ -43,7 +43,7 @@ def test_assignments_see_the_old_row_with_its_moved_values(table):
 def test_an_update_writes_only_matching_rows_and_only_the_values_it_sets(table):
     updated = update_where(table, F.col("id") == 1, {"b": F.lit(LONG.upper())}, reads=())
     added = updated.version.layers[-1]
-    assert added.n_rows == 1 and list(added.values) == ["b"]
+    assert added.n_rows == 1 and [folder.column for folder in added.values] == ["b"]
     assert rows_of(updated.find(1)) == [(1, "x", LONG.upper(), PICTURE)]
 
 
