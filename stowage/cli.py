@@ -19,7 +19,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--output", help="write the whole result to this new folder instead of showing its start")
-        command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument("--master", help="the Spark master, unless the Spark installation names it")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(option, type=parameter.annotation, default=parameter.default, help="(%(default)s)")
@@ -29,7 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output, master = options.pop("job"), options.pop("output"), options.pop("master")
-    result = job(build_session(master), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = job(build_session(master, settings), **options)
     if output:
         parquet.write(result, output)
     else:

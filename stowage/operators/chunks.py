@@ -26,10 +26,16 @@ def chunk_values(rows: DataFrame, key: Sequence[str], column: str, size: int = C
 
 
 def join_chunks(chunks: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Undo `chunk_values`: the key, ``n_chunks`` and the binary ``value``.
+    """Join each key's pieces by ``chunk_no``, giving the key, ``n_chunks`` and the binary ``value``.
 
     A group is exactly one value, so it is no larger than the cell it becomes.
     """
     return chunks.groupBy(*key).agg(
         F.expr("int(count(*)) AS n_chunks"), F.expr("listagg(chunk) WITHIN GROUP (ORDER BY chunk_no) AS value")
     )
+
+
+def restore_values(chunks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Undo `chunk_values`, as `join_chunks` does, but without shuffling values that are one piece."""
+    whole = chunks.where("chunk_count = 1").select(*key, "chunk_count", "chunk")
+    return join_chunks(chunks.where("chunk_count > 1"), key).union(whole)

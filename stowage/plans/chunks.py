@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stowage.concurrency import together
 from stowage.functions.values import byte_length, sha256
 from stowage.model import CUSTOMERS, KEY, LOGO
-from stowage.operators.chunks import chunk_values, join_chunks
+from stowage.operators.chunks import chunk_values, restore_values
 from stowage.operators.uploads import Uploads
 from stowage.plans.common import FINGERPRINTS, LOGO_BYTES, LOGO_SHA256, save_report, working_copy
 from stowage.scratch import new_folder
@@ -28,7 +28,7 @@ def text_chunk_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_input(spark, data_dir, "documents")
     pieces = parquet.write(chunk_values(documents, ["doc_id"], "text"), new_folder(spark, "text_chunks"))
     text = F.col("value").cast("string")
-    restored = join_chunks(pieces, ["doc_id"]).select(
+    restored = restore_values(pieces, ["doc_id"]).select(
         "doc_id",
         "n_chunks",
         byte_length(text).alias("text_bytes"),

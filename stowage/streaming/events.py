@@ -12,7 +12,7 @@ from stowage.scratch import materialize
 from stowage.sources.table import Table
 from stowage.sources.versions import Step
 from stowage.spec import Field, TableSpec
-from stowage.streaming.session import DISK_STATE, StreamSession
+from stowage.streaming.session import StreamSession, disk_state
 
 HOURLY_COUNTS = TableSpec(
     (
@@ -37,6 +37,10 @@ class Histogram(StreamSession):
         super().__init__(spark, name, home)
         self._where, self._by = where, by
 
+    def _settings(self) -> dict[str, str]:
+        # Each partition saves its state in every delivery, and a few counts need only a few partitions.
+        return {"spark.sql.shuffle.partitions": "4"}
+
     def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
         counts = source.where(self._where).groupBy(*self._by).agg(F.count("*").alias("n_events"))
         target = Table.open_or_create(self.spark, f"{folder}/counts", TableSpec.like(counts))
@@ -77,12 +81,13 @@ class HourlyPageActivity(StreamSession):
     feed with a known ``max_lateness``, such as ``"2 days"``, can have older state dropped instead.
     """
 
-    defaults = DISK_STATE
-
     def __init__(self, spark: SparkSession, name: str, home: str, database: str, max_lateness: str | None = None):
         super().__init__(spark, name, home)
         self._database, self._max_lateness = database, max_lateness
 
+    def _settings(self) -> dict[str, str]:
+        return disk_state(self.spark)
+
     def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
         events = source.where(events_named(self._database, PAGE_WRITE, PAGE_SPLIT)).select(
             "event_id",

@@ -11,7 +11,7 @@ from stowage.operators.traces import BATCH_STARTING, LOCK, page_locks, user_batc
 from stowage.scratch import materialize
 from stowage.sources.table import Table
 from stowage.spec import Field, TableSpec
-from stowage.streaming.session import DISK_STATE, StreamSession
+from stowage.streaming.session import StreamSession, disk_state
 
 # Every batch start and completion, with the one that follows it in its session as far as is known.
 MARKERS = TableSpec(
@@ -35,12 +35,13 @@ class OpenLocks(StreamSession):
     cannot open them again. The table holds only the open ones.
     """
 
-    defaults = DISK_STATE
-
     def __init__(self, spark: SparkSession, name: str, home: str, database: str):
         super().__init__(spark, name, home)
         self._database = database
 
+    def _settings(self) -> dict[str, str]:
+        return disk_state(self.spark)
+
     def _writer(self, source: DataFrame, folder: str) -> DataStreamWriter:
         locks = (
             page_locks(source, self._database)

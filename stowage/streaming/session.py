@@ -1,5 +1,6 @@
 """What all streaming sessions share: a name, a durable home, and start, resume and replace."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 class StreamSession(ABC):
     """A named stream that keeps its progress, state and results in ``<home>/<name>``.
@@ -31,9 +34,6 @@ class StreamSession(ABC):
     or a later one, carries on where it stopped. Names ignore case.
     """
 
-    # Settings for the session's query, used where the Spark session does not set its own.
-    defaults: Mapping[str, str] = {}
-
     def __init__(self, spark: SparkSession, name: str, home: str):
         self.spark = spark
         self.name = identifier(name)
@@ -80,6 +80,10 @@ class StreamSession(ABC):
     def _read(self, folder: str) -> DataFrame:
         """The result held by the tables under ``folder``."""
 
+    def _settings(self) -> Mapping[str, str]:
+        """Spark settings that the query starts with, and then keeps for the life of its checkpoint."""
+        return {}
+
     def _folder(self) -> str:
         if not self._generations.newest():
             self.replace()
@@ -88,18 +92,27 @@ class StreamSession(ABC):
     def _run(self, source: DataFrame, folder: str, **trigger) -> StreamingQuery:
         self.stop()
         writer = self._writer(source, folder).queryName(self.name).trigger(**trigger)
-        with _unless_set(self.spark, self.defaults):
+        with _temporarily(self.spark, self._settings()):
             return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
+def disk_state(spark: SparkSession) -> dict[str, str]:
+    """Those of `DISK_STATE` that the Spark session does not set itself."""
+    return {key: value for key, value in DISK_STATE.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings it lacks. A query keeps those it was started with."""
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Spark has no settings per query: a query copies those of the session at the moment it starts."""
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

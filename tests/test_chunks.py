@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stowage.operators.chunks import chunk_values, join_chunks
+from stowage.operators.chunks import chunk_values, join_chunks, restore_values
 from stowage.operators.uploads import Uploads
 from stowage.sources.inputs import SCHEMAS
 from tests.support import frame, rows_of
@@ -16,7 +16,7 @@ from tests.support import frame, rows_of
 def test_any_text_survives_being_cut_inside_characters(spark, texts, size):
     pieces = chunk_values(frame(spark, "id int, text string", list(enumerate(texts))), ["id"], "text", size)
     assert all(len(piece.chunk) <= size for piece in pieces.collect())
-    restored = join_chunks(pieces.repartition(3), ["id"]).selectExpr("id", "n_chunks", "string(value)")
+    restored = restore_values(pieces.repartition(3), ["id"]).selectExpr("id", "n_chunks", "string(value)")
     expected = [(n, -(-len(text.encode()) // size) or 1, text) for n, text in enumerate(texts) if text is not None]
     assert rows_of(restored) == expected
 

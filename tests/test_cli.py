@@ -5,6 +5,8 @@ import pytest
 from stowage.cli import main
 from stowage.plans.registry import jobs
 
+README = (Path(__file__).parent.parent / "README.md").read_text()
+
 
 def test_a_job_takes_its_parameters_as_options_and_writes_its_result(spark, awkward_dir, tmp_path):
     main(["top_n_load", awkward_dir, "--n", "3", "--output", str(tmp_path / "result")])
@@ -14,5 +16,12 @@ def test_a_job_takes_its_parameters_as_options_and_writes_its_result(spark, awkw
 def test_the_help_and_the_readme_list_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    shown, readme = capsys.readouterr().out, (Path(__file__).parent.parent / "README.md").read_text()
-    assert [name for name in jobs() if name not in shown or f"`{name}`" not in readme] == []
+    shown = capsys.readouterr().out
+    assert [name for name in jobs() if name not in shown or f"`{name}`" not in README] == []
+
+
+def test_the_readmes_table_example_runs(spark, tmp_path):
+    example = README.split("## Use it on your own tables")[1].split("```python")[1].split("```")[0]
+    names = {"spark": spark, "folder": str(tmp_path)}
+    exec(example, names)
+    assert names["after"].find(77).first().scan == b"x" * 200 * 77

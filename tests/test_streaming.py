@@ -71,6 +71,7 @@ def test_histogram(spark, awkward_dir, run_with_restarts):
     writes = events_named(LOAD_DATABASE, PAGE_WRITE)
     result = run_with_restarts("trace_events", lambda home: Histogram(spark, "s", home, writes, ["file_id"]))
     assert_matches_sql(result, awkward_dir, streams_sql.STREAM_WRITE_HISTOGRAM)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_capture(spark, awkward_dir, run_with_restarts):
