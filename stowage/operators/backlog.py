@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.values import fingerprint
-from stowage.operators.joins import broadcast_if_small, lookup_join, measured
+from stowage.operators.joins import Measured, broadcast_if_small, lookup_join, measured
 from stowage.operators.lookup import as_cells
 from stowage.operators.offload import always_moves
 from stowage.operators.ordering import look_back
@@ -37,6 +37,26 @@ def with_update_stamps(spec: TableSpec, columns: Sequence[str]) -> TableSpec:
     return spec
 
 
+@dataclass(frozen=True)
+class _Winners:
+    """``ids`` has each key's winning update per column, and ``payloads`` what each lookup id writes there."""
+
+    ids: Measured
+    payloads: Measured
+
+    def with_payload(self, rows: DataFrame, column: str) -> DataFrame:
+        """To ``rows`` that were joined with ``ids``, add as ``_payload`` what their winner writes to ``column``."""
+        blob_id = f"{_winner(column)}.blob_id AS _blob_id"
+        return lookup_join(
+            rows.selectExpr("*", blob_id),
+            self.payloads.rows.selectExpr("id AS _blob_id", f"{column} AS _payload"),
+            ["_blob_id"],
+            "left",
+            n_bytes=self.payloads.n_bytes,
+            keys=self.ids.rows.selectExpr(blob_id),
+        ).drop("_blob_id")
+
+
 @dataclass(frozen=True)
 class Backlog:
     """Updates of the form ``(update_id, committed_at, <key>, target_column, blob_id)``.
@@ -60,13 +80,13 @@ class Backlog:
         can be applied again, in parts or in any order, with the same outcome.
         """
         current = table.snapshot()
-        payloads, n_bytes = measured(self._payloads(current.spec))
-        winners = broadcast_if_small(self._winners(payloads, n_bytes))
-        rows = current.base.join(winners, self.key).withColumns({_winner(c): _unless_stale(c) for c in self.sources})
+        winners = self._winners(self._payloads(current.spec))
+        rows = current.base.join(broadcast_if_small(*winners.ids), self.key)
+        rows = rows.withColumns({_winner(column): _unless_stale(column) for column in self.sources})
         rows = rows.where(" OR ".join(f"{_winner(column)} IS NOT NULL" for column in self.sources))
         for column in self.sources:
-            rows = _set_from_winner(_with_payload(rows, column, payloads, n_bytes), column)
-        shared = {column: self._shared_values(winners, current.spec, column) for column in self.sources}
+            rows = _set_from_winner(winners.with_payload(rows, column), column)
+        shared = {column: self._shared_values(winners.ids.rows, current.spec, column) for column in self.sources}
         return table.upsert(materialize(rows), name=name, shared=shared, check_key=False)
 
     def preview(self, rows: DataFrame, columns: Sequence[str], summary: Callable[[Column], Column]) -> DataFrame:
@@ -74,16 +94,17 @@ class Backlog:
 
         Returns the key and the structs ``old`` and ``new``, with ``summary`` of each of ``columns``.
         """
-        pairs = rows.select(self.key, F.struct(*(summary(F.col(c)).alias(c) for c in columns)).alias("old"))
         written = (summary(F.col(source)).alias(column) for column, source in self.sources.items())
-        payloads, n_bytes = measured(self.lookup.select("id", *written))
-        winners = self._winners(payloads, n_bytes)
-        new = {column: f"old.{column}" for column in columns}
+        winners = self._winners(self.lookup.select("id", *written))
+        updated, new = winners.ids.rows, {column: f"old.{column}" for column in columns}
         for column in (column for column in columns if column in self.sources):
-            winners = _with_payload(winners, column, payloads, n_bytes).withColumnRenamed("_payload", column)
+            updated = winners.with_payload(updated, column).withColumnRenamed("_payload", column)
             new[column] = f"if({_winner(column)} IS NULL, old.{column}, {column}) AS {column}"
-        pairs = pairs.join(winners, self.key, "left")
-        return pairs.selectExpr(self.key, "old", f"struct({', '.join(new.values())}) AS new")
+        return (
+            rows.select(self.key, F.struct(*(summary(F.col(column)).alias(column) for column in columns)).alias("old"))
+            .join(updated, self.key, "left")
+            .selectExpr(self.key, "old", f"struct({', '.join(new.values())}) AS new")
+        )
 
     def history(self, rows: DataFrame) -> DataFrame:
         """Replay the backlog on ``rows``: one row per applied update, with what it overwrote and wrote."""
@@ -115,12 +136,14 @@ class Backlog:
             "update_id", "committed_at", self.key, "lower(target_column) AS column_name", "blob_id"
         ).where(F.col("column_name").isin(list(self.sources)) & F.col(self.key).isNotNull())
 
-    def _winners(self, payloads: DataFrame, n_bytes: int) -> DataFrame:
-        """One row per key with the latest update of each column. A busy key is reduced before the shuffle."""
-        ids = payloads.selectExpr("id AS blob_id")
-        known = lookup_join(self._well_formed(), ids, ["blob_id"], "left_semi", n_bytes=n_bytes)
+    def _winners(self, payloads: DataFrame) -> _Winners:
+        """Find the latest update of each key and column. A busy key is reduced before the shuffle."""
+        lookup = measured(payloads)
+        blob_ids = lookup.rows.selectExpr("id AS blob_id")
+        known = lookup_join(self._well_formed(), blob_ids, ["blob_id"], "left_semi", n_bytes=lookup.n_bytes)
         latest = "max(if(column_name = '{}', struct(committed_at, update_id, blob_id), NULL))"
-        return known.groupBy(self.key).agg(*(F.expr(latest.format(c)).alias(_winner(c)) for c in self.sources))
+        ids = known.groupBy(self.key).agg(*(F.expr(latest.format(c)).alias(_winner(c)) for c in self.sources))
+        return _Winners(measured(ids), lookup)
 
     def _payloads(self, spec: TableSpec) -> DataFrame:
         """The lookup's ids with, for each column, a struct of the base-row cells that an update sets."""
@@ -144,13 +167,6 @@ def _unless_stale(column: str) -> Column:
     return F.expr(f"if({stored_at} > {winner}.committed_at OR ({same_time}), NULL, {winner})")
 
 
-def _with_payload(rows: DataFrame, column: str, payloads: DataFrame, n_bytes: int) -> DataFrame:
-    """Add, as ``_payload``, ``column`` of the row of ``payloads`` whose id the winner for that column names."""
-    wanting = rows.selectExpr("*", f"{_winner(column)}.blob_id AS _blob_id")
-    entries = payloads.selectExpr("id AS _blob_id", f"{column} AS _payload")
-    return lookup_join(wanting, entries, ["_blob_id"], "left", n_bytes=n_bytes).drop("_blob_id")
-
-
 def _set_from_winner(rows: DataFrame, column: str) -> DataFrame:
     """Where a row has a winner for ``column``, set the column from ``_payload`` and stamp it."""
     winner = _winner(column)

@@ -5,6 +5,7 @@ times over.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,12 +15,24 @@ from stowage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 
+# Hot keys are cut finer than one partition's share, because hashing the pieces spreads them unevenly.
+PIECES_PER_PARTITION = 8
 
-def measured(side: DataFrame) -> tuple[DataFrame, int]:
+
+class Measured(NamedTuple):
+    rows: DataFrame
+    n_bytes: int
+
+
+def fits_broadcast(n_bytes: float) -> bool:
+    return n_bytes <= BROADCAST_LIMIT_BYTES
+
+
+def measured(side: DataFrame) -> Measured:
     """Materialize ``side``, and return it with the bytes that it takes in memory."""
     size = Observation()
     side = materialize(side.observe(size, F.expr(f"sum(bigint({_row_bytes(side.schema)})) AS n_bytes")))
-    return side, size.get["n_bytes"] or 0
+    return Measured(side, size.get["n_bytes"] or 0)
 
 
 def broadcast_if_small(side: DataFrame, n_bytes: float | None = None) -> DataFrame:
@@ -29,7 +42,7 @@ def broadcast_if_small(side: DataFrame, n_bytes: float | None = None) -> DataFra
     """
     if n_bytes is None:
         side, n_bytes = measured(side)
-    return side.hint("broadcast" if n_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+    return side.hint("broadcast" if fits_broadcast(n_bytes) else "merge")
 
 
 def lookup_join(
@@ -43,15 +56,15 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, in which any key may be hot, with one ``side`` row per key.
 
-    A small side is broadcast, as by `broadcast_if_small`. Otherwise a key with more than one
-    partition's share of ``rows`` is salted over as many partitions as it needs, and its side row
-    is repeated for each. Null counts as a key here. The shares take one more narrow pass over
-    ``rows``, or over ``keys`` if the caller has the same keys at less cost.
+    A small side is broadcast, as by `broadcast_if_small`. Otherwise each key with a large share of
+    ``rows``, null included, is salted in proportion to that share, and its side row is repeated
+    for every salt. The shares take one more narrow pass over ``rows``, or over ``keys`` if the
+    caller has the same keys at less cost.
     """
     on = list(on)
     if n_bytes is None:
         side, n_bytes = measured(side)
-    if n_bytes <= BROADCAST_LIMIT_BYTES:
+    if fits_broadcast(n_bytes):
         return rows.join(F.broadcast(side), on, how)
 
     hot = F.broadcast(_hot_keys(rows if keys is None else keys, on))
@@ -68,10 +81,10 @@ def lookup_join(
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys that need more than one shuffle partition. There are fewer of them than partitions."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The keys that fill more than one of the equal pieces of ``rows``. So there are fewer keys than pieces."""
+    n_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.struct(*on).alias("_hot_key")).count()
-    n_salts = F.ceil(F.col("count") * n_partitions / counts.agg(F.sum("count")).scalar())
+    n_salts = F.ceil(F.col("count") * n_pieces / counts.agg(F.sum("count")).scalar())
     return counts.select("_hot_key", n_salts.alias("_n_salts")).where("_n_salts > 1")
 
 

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import broadcast_if_small
+from stowage.operators.joins import fits_broadcast, lookup_join
 from stowage.scratch import spill
 
-# How many times further a node sees after each pass. The jumps of one pass share one lookup table.
-GROWTH = 4
-
-# The size of one row of that table: three integers and a header.
+# What a node takes in the table that a jump looks it up in: three integers and a row header.
 LINK_BYTES = 32
 
 
@@ -33,20 +30,22 @@ def climb(links: DataFrame, weight: str | None = None) -> DataFrame:
             return nodes
         if seen.get["climbing"] == n_climbing:
             raise ValueError("no node reached its root in a whole pass, so the parent links form a cycle")
-        nodes = _extend_reach(nodes, seen.get["all"], reach)
-        reach, n_climbing = GROWTH * reach, seen.get["climbing"]
+        n_bytes = seen.get["all"] * LINK_BYTES
+        # Further jumps through the same broadcast cost no further stage.
+        n_jumps = 3 if fits_broadcast(n_bytes) else 1
+        nodes = _jump(nodes, reach, n_jumps, n_bytes)
+        reach, n_climbing = (n_jumps + 1) * reach, seen.get["climbing"]
 
 
-def _extend_reach(nodes: DataFrame, n_nodes: int, reach: int) -> DataFrame:
-    # Each jump joins two plain inputs, so adaptive execution can split an ancestor that many nodes share.
+def _jump(nodes: DataFrame, reach: int, n_jumps: int, n_bytes: int) -> DataFrame:
+    """Let each node that is still climbing go on, ``n_jumps`` times, as far as the ancestor it has reached can see."""
     above = nodes.selectExpr("node AS root", "root AS next_root", "depth AS further")
-    above = broadcast_if_small(above, n_nodes * LINK_BYTES)
     totals = ["total"] if "total" in nodes.columns else []
 
     # ``passed`` collects the ancestors that are a whole number of ``reach`` steps up.
     walks = nodes.where(f"depth = {reach}").selectExpr("*", "array() AS passed")
-    for jump in range(1, GROWTH):
-        walks = walks.join(above, "root", "left").selectExpr(
+    for jump in range(1, n_jumps + 1):
+        walks = lookup_join(walks, above, ["root"], "left", n_bytes=n_bytes).selectExpr(
             "node",
             "coalesce(next_root, root) AS root",
             "depth + coalesce(further, 0) AS depth",
