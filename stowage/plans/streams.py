@@ -1,6 +1,8 @@
-"""Jobs that run a streaming session over all the input there is, and return its final result.
+"""Jobs that run a streaming session over all the input there is, and return its result.
 
-To keep a session running instead, build it the same way and call ``start``.
+A session keeps its progress and results in ``home``. Run a job again with the same home and it
+works off only what has arrived since; without a home it starts afresh. To keep a session running
+instead, build it the same way and call ``start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,74 +10,84 @@ from pyspark.sql import DataFrame, SparkSession
 from stowage.model import INTAKE, KEY, LOAD_DATABASE, LOCK_DATABASE, OMITTED, PAYLOAD_SOURCES
 from stowage.operators.traces import LOCK, PAGE_SPLIT, PAGE_WRITE, events_named, page_lock_events, user_batch_events
 from stowage.plans.chunks import describe_uploads
-from stowage.plans.common import working_copy
 from stowage.plans.updates import STAMPED_CUSTOMERS, winning_updates
 from stowage.scratch import new_folder
 from stowage.sources.inputs import read_input, stream_input
+from stowage.sources.table import Table
+from stowage.sources.versions import Step
 from stowage.spec import OVERSIZED
 from stowage.streaming.events import Capture, Histogram, HourlyPageActivity
 from stowage.streaming.locks import BatchDurations, OpenLocks
 from stowage.streaming.tables import OffloadIngest, UpdateFeed, UploadAssembler
 
 
-def stream_write_histogram(spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE) -> DataFrame:
+def stream_write_histogram(
+    spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE, home: str = ""
+) -> DataFrame:
     """A running count of one database's page writes per file."""
-    session = Histogram(spark, "page_writes", _home(spark), events_named(database, PAGE_WRITE), by=["file_id"])
+    session = Histogram(spark, "page_writes", _or_new(spark, home), events_named(database, PAGE_WRITE), by=["file_id"])
     return session.catch_up(stream_input(spark, data_dir, "trace_events"))
 
 
-def stream_split_histogram(spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE) -> DataFrame:
+def stream_split_histogram(
+    spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE, home: str = ""
+) -> DataFrame:
     """A running count of one database's page splits per file."""
-    session = Histogram(spark, "page_splits", _home(spark), events_named(database, PAGE_SPLIT), by=["file_id"])
+    session = Histogram(spark, "page_splits", _or_new(spark, home), events_named(database, PAGE_SPLIT), by=["file_id"])
     return session.catch_up(stream_input(spark, data_dir, "trace_events"))
 
 
-def stream_capture(spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE) -> DataFrame:
+def stream_capture(spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE, home: str = "") -> DataFrame:
     """One database's page locks and user batches, captured into one table."""
     wanted = page_lock_events(database) | user_batch_events(database)
     columns = ["event_id", "ts", "event_name", "database_name", *LOCK, "lock_mode"]
-    session = Capture(spark, "locks_and_batches", _home(spark), wanted, columns)
+    session = Capture(spark, "locks_and_batches", _or_new(spark, home), wanted, columns)
     return session.catch_up(stream_input(spark, data_dir, "trace_events"))
 
 
-def stream_hourly_histogram(spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE) -> DataFrame:
+def stream_hourly_histogram(
+    spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE, home: str = ""
+) -> DataFrame:
     """Page writes and splits per file and hour, so that bursts of splits stand out."""
-    session = HourlyPageActivity(spark, "hourly_page_activity", _home(spark), database)
+    session = HourlyPageActivity(spark, "hourly_page_activity", _or_new(spark, home), database)
     return session.catch_up(stream_input(spark, data_dir, "trace_events"))
 
 
-def stream_open_locks(spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE) -> DataFrame:
+def stream_open_locks(spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE, home: str = "") -> DataFrame:
     """The page locks that were taken and not yet released."""
-    session = OpenLocks(spark, "open_locks", _home(spark), database)
+    session = OpenLocks(spark, "open_locks", _or_new(spark, home), database)
     return session.catch_up(stream_input(spark, data_dir, "trace_events"))
 
 
-def stream_batch_durations(spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE) -> DataFrame:
+def stream_batch_durations(
+    spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE, home: str = ""
+) -> DataFrame:
     """Every user batch with its completion and duration, corrected for events that came late."""
-    session = BatchDurations(spark, "batch_durations", _home(spark), database)
+    session = BatchDurations(spark, "batch_durations", _or_new(spark, home), database)
     return session.catch_up(stream_input(spark, data_dir, "trace_events"))
 
 
-def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table, kept current from the stream of comment and logo updates."""
-    table = working_copy(spark, data_dir, STAMPED_CUSTOMERS)
-    lookup = read_input(spark, data_dir, "blob_data")
-    session = UpdateFeed("payload_updates", _home(spark), table, lookup, PAYLOAD_SOURCES)
+def stream_apply_updates(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
+    """A copy of the customer table, kept current from the stream of comment and logo updates."""
+    home = _or_new(spark, home)
+    table = Table.open_or_create(spark, f"{home}/customers", STAMPED_CUSTOMERS)
+    table.append(read_input(spark, data_dir, "stored_customers"), step=Step("first load", 1), check_key=False)
+    session = UpdateFeed("payload_updates", home, table, read_input(spark, data_dir, "blob_data"), PAYLOAD_SOURCES)
     session.catch_up(stream_input(spark, data_dir, "payload_updates"))
     return winning_updates(table)
 
 
-def stream_offload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_offload_ingest(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """Every offered customer, validated and staged with oversized values apart, or rejected."""
-    session = OffloadIngest(spark, "customer_intake", _home(spark), INTAKE.but(placement=OVERSIZED), OMITTED)
+    session = OffloadIngest(spark, "customer_intake", _or_new(spark, home), INTAKE.but(placement=OVERSIZED), OMITTED)
     return session.catch_up(stream_input(spark, data_dir, "customer_intake"))
 
 
-def stream_assemble_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_assemble_chunks(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """Every upload, assembled from pieces that come late, out of order or corrected."""
-    session = UploadAssembler(spark, "logo_uploads", _home(spark), KEY)
+    session = UploadAssembler(spark, "logo_uploads", _or_new(spark, home), KEY)
     return describe_uploads(session.catch_up(stream_input(spark, data_dir, "logo_chunks")))
 
 
-def _home(spark: SparkSession) -> str:
-    return new_folder(spark, "sessions")
+def _or_new(spark: SparkSession, home: str) -> str:
+    return home or new_folder(spark, "sessions")

@@ -1,9 +1,9 @@
 """Jobs that load the customer master, try one update on it, and show what that does to the rows' layout."""
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.concurrency import together
@@ -35,18 +35,15 @@ from stowage.spec import LARGE_ONLY, TableSpec
 # The width of the reference in a table whose rows all get one from the start.
 RESERVED_REF_BYTES = 16
 
-EVEN_KEYS = f"{KEY} % 2 = 0"
-
+# Sets the named column of a table, and returns the table as it leaves it.
 Update = Callable[[Table, str], Snapshot]
 
 
 def comment_update_in_row(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
     """Give one customer the lookup's long text as a comment, and return every row's width before and after."""
-    update = _set_from_lookup(spark, data_dir, f"{KEY} = {customer}", SMALL_PAYLOAD)
-    before, after = _trial(spark, data_dir, MASTER_WIDENED, COMMENT, update)
-    return _read_back(after, COMMENT, before).selectExpr(
-        KEY, "c_name", COMMENT_SHA256, "old.row_bytes AS old_bytes", "row_bytes AS new_bytes", "tier"
-    )
+    update = _set_from_lookup(data_dir, F.col(KEY) == customer, SMALL_PAYLOAD)
+    rows = _run_trial(spark, data_dir, MASTER_WIDENED, COMMENT, update).rows_with_old_widths()
+    return rows.selectExpr(KEY, "c_name", COMMENT_SHA256, "old_bytes", "row_bytes AS new_bytes", "tier")
 
 
 def comment_update_overflow(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
@@ -58,23 +55,23 @@ def comment_update_overflow(spark: SparkSession, data_dir: str, customer: int =
         save_report(table, "updated_customer", updated.find(customer))
         return updated
 
-    _, after = _trial(spark, data_dir, MASTER_WIDENED, COMMENT, fill)
-    return _read_back(after, COMMENT).selectExpr(KEY, "c_name", COMMENT_SHA256, "base_bytes", "moved_bytes", "tier")
+    rows = _run_trial(spark, data_dir, MASTER_WIDENED, COMMENT, fill).rows()
+    return rows.selectExpr(KEY, "c_name", COMMENT_SHA256, "base_bytes", "moved_bytes", "tier")
 
 
 def small_logo_update(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
     """Give one customer the small logo, and return the table's footprint before and after."""
-    update = _set_from_lookup(spark, data_dir, f"{KEY} = {customer}", SMALL_PAYLOAD)
-    return _footprints(*_trial(spark, data_dir, MASTER_WITH_LOGO, LOGO, update)).selectExpr(
+    update = _set_from_lookup(data_dir, F.col(KEY) == customer, SMALL_PAYLOAD)
+    return _run_trial(spark, data_dir, MASTER_WITH_LOGO, LOGO, update).footprints.selectExpr(
         "stage", "tier", "n_rows", "n_payloads AS n_logos", "base_bytes", "moved_bytes", "payload_bytes AS logo_bytes"
     )
 
 
 def large_logo_update(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
     """Give one customer the large logo, and show that it leaves its row yet reads back whole."""
-    update = _set_from_lookup(spark, data_dir, f"{KEY} = {customer}", LARGE_PAYLOAD)
-    _, after = _trial(spark, data_dir, MASTER_WITH_LOGO, LOGO, update)
-    return _read_back(after, LOGO).selectExpr(KEY, "c_name", "tier", "base_bytes", LOGO_BYTES, LOGO_SHA256)
+    update = _set_from_lookup(data_dir, F.col(KEY) == customer, LARGE_PAYLOAD)
+    rows = _run_trial(spark, data_dir, MASTER_WITH_LOGO, LOGO, update).rows()
+    return rows.selectExpr(KEY, "c_name", "tier", "base_bytes", LOGO_BYTES, LOGO_SHA256)
 
 
 def forced_offload_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,54 +80,56 @@ def forced_offload_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placeholder_offload_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same in a table whose logo defaults to a placeholder: the reference is there, so no row grows."""
+    """With a default placeholder kept apart, give even keys a logo: the reference is there, so no row grows."""
     spec = MASTER.with_fields(LOGO_WITH_PLACEHOLDER).but(placement=replace(LARGE_ONLY, ref_bytes=RESERVED_REF_BYTES))
     return _give_even_keys_a_logo(spark, data_dir, spec)
 
 
-def _give_even_keys_a_logo(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    before, after = _trial(spark, data_dir, spec, LOGO, _set_from_lookup(spark, data_dir, EVEN_KEYS, SMALL_PAYLOAD))
-    return _read_back(after, LOGO, before).selectExpr(
-        KEY, "old.base_bytes AS old_base_bytes", "base_bytes AS new_base_bytes", LOGO_BYTES, LOGO_SHA256
-    )
+@dataclass(frozen=True)
+class _Trial:
+    """The table before and after ``column`` was updated, and its footprint at both stages."""
 
+    column: str
+    before: Snapshot
+    after: Snapshot
+    footprints: DataFrame
 
-def _trial(spark: SparkSession, data_dir: str, spec: TableSpec, column: str, update: Update) -> tuple[Snapshot, ...]:
-    """Load all customers without ``column``, then let ``update`` set it; return the table before and after.
+    def rows(self) -> DataFrame:
+        """The rows after the update with their placement, their name, and the fingerprint of ``column``."""
+        return self.after.fetch(place(self.after.base, self.after.spec), ["c_name", self.column], FINGERPRINTS)
 
-    The list of changes and both footprints are saved as reports.
-    """
+    def rows_with_old_widths(self) -> DataFrame:
+        old = place(self.before.base, self.before.spec).select(KEY, "row_bytes", "base_bytes")
+        return self.rows().join(old.toDF(KEY, "old_bytes", "old_base_bytes"), KEY, "left")
+
+
+def _run_trial(spark: SparkSession, data_dir: str, spec: TableSpec, column: str, update: Update) -> _Trial:
+    """Load all customers without ``column``, let ``update`` set it, and save the changes and footprints as reports."""
     with Namespace.temporary(spark, "trial") as namespace:
         side_path = (namespace.root / "large_values").path
         table = namespace.versioned_table("customers", spec, recreate=True, side_path=side_path)
         before = table.append(read_input(spark, data_dir, "source_customers").drop(column), check_key=False)
         after = update(table, column)
-        together(
+        old = footprint(before.base, spec).selectExpr("'before' AS stage", "*")
+        new = footprint(after.base, spec).selectExpr("'after' AS stage", "*")
+        footprints, _ = together(
             spark,
+            lambda: save_report(table, "footprint", old.union(new)),
             lambda: save_report(table, "changes", changes_between(before, after)),
-            lambda: save_report(table, "footprint", _footprints(before, after)),
         )
-        return before, after
+        return _Trial(column, before, after, footprints)
 
 
-def _set_from_lookup(spark: SparkSession, data_dir: str, condition: str, payload_id: int) -> Update:
+def _give_even_keys_a_logo(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    update = _set_from_lookup(data_dir, F.col(KEY) % 2 == 0, SMALL_PAYLOAD)
+    rows = _run_trial(spark, data_dir, spec, LOGO, update).rows_with_old_widths()
+    return rows.selectExpr(KEY, "old_base_bytes", "base_bytes AS new_base_bytes", LOGO_BYTES, LOGO_SHA256)
+
+
+def _set_from_lookup(data_dir: str, condition: Column, payload_id: int) -> Update:
     def update(table: Table, column: str) -> Snapshot:
-        lookup = read_input(spark, data_dir, "blob_data")
+        lookup = read_input(table.spark, data_dir, "blob_data")
         payload = pick_payload(lookup, payload_id, PAYLOAD_SOURCES[column], table.spec, column)
-        return update_from(table, F.expr(condition), payload, reads=(), name=UPDATE_NAME)
+        return update_from(table, condition, payload, reads=(), name=UPDATE_NAME)
 
     return update
-
-
-def _footprints(before: Snapshot, after: Snapshot) -> DataFrame:
-    old, new = footprint(before.base, before.spec), footprint(after.base, after.spec)
-    return old.selectExpr("'before' AS stage", "*").union(new.selectExpr("'after'", "*"))
-
-
-def _read_back(after: Snapshot, column: str, before: Snapshot | None = None) -> DataFrame:
-    """The updated rows with their placement, name and ``column``; given ``before``, their old widths too."""
-    rows = after.fetch(place(after.base, after.spec), ["c_name", column], FINGERPRINTS)
-    if before is None:
-        return rows
-    old_widths = place(before.base, before.spec).selectExpr(KEY, "struct(row_bytes, base_bytes) AS old")
-    return rows.join(old_widths, KEY, "left")

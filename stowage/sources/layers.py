@@ -93,7 +93,7 @@ class LayerWriter:
         return [SideFolder(name, self._write_id, attempt, *size) for name, size in sizes.items() if size[0]]
 
     def _write(self, rows: DataFrame, base: DataFrame, shared: Shared, supersedes: bool) -> Layer:
-        spark, folder = self._table.spark, f"base/{self._write_id}/{_new_id()}"
+        spark, folder = self._table.spark, f"base/{_new_id()}"
         destination, written = Location(spark, f"{self._table.path}/{folder}"), Observation()
         writer = base.observe(written, F.expr("count(*) AS n_rows")).write.options(**parquet.LARGE_VALUE_OPTIONS)
         values, _ = together(spark, lambda: self.write_values(rows, shared), lambda: writer.parquet(destination.path))

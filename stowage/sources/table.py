@@ -130,7 +130,7 @@ class Table:
         """Add the rows of existing Parquet files to the table where they lie, unchecked and unplaced."""
         current, files = self.snapshot(), Location(self.spark, folder)
         n_rows = parquet.read(self.spark, current.spec.ddl, [folder]).count()
-        added = Layer(files.uri(), {}, n_rows, files.n_bytes(), supersedes=False)
+        added = Layer(files.uri(), (), n_rows, files.n_bytes(), supersedes=False)
         return self._commit(current, "attach", [*current.version.layers, added])
 
     def stage_values(self, rows: DataFrame, step: Step) -> None:

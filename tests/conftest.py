@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stowage import build_session
-from stowage.operators import joins
 from tests.datasets import awkward_tables, write_tables
-from tests.support import settings
+from tests.support import cluster_conditions
 
 
 @pytest.fixture(scope="session")
@@ -46,15 +45,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def like_a_cluster(spark, monkeypatch):
-    """Keep tiny inputs in many partitions and join them as if they were huge, in a zone that changes its clocks."""
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    ):
+def like_a_cluster(spark):
+    with cluster_conditions(spark):
         yield

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from stowage.operators import joins
+
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     struct = DataType.fromDDL(schema)
@@ -67,6 +70,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cluster_conditions(spark: SparkSession) -> Iterator[None]:
+    """Keep tiny inputs in many partitions and join them as if they were huge, in a zone that changes its clocks."""
+    conditions = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    with settings(spark, conditions), patch.object(joins, "BROADCAST_LIMIT_BYTES", 0):
+        yield
+
+
 def _sorted(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, 0 if isinstance(value, float) else value) for value in row])
 

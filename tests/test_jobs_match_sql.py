@@ -1,6 +1,10 @@
 """Every job that SQL can state returns what its SQL does, on ordinary, awkward and empty tables."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,7 +12,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from stowage.plans.registry import jobs
 from tests.datasets import awkward_tables, write_tables
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, cluster_conditions, plan_of
 
 JOBS = jobs()
 SQL = {
@@ -28,35 +32,76 @@ TAKE_ONE_PAYLOAD = [
 ]
 
 
-@pytest.fixture
-def plans(monkeypatch) -> list[str]:
-    """The plans of everything that a job checkpoints or writes on its way."""
-    seen = []
-    checkpoint, write = DataFrame.checkpoint, DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: seen.append(plan_of(rows)) or checkpoint(rows))
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: seen.append(plan_of(to._df)) or write(to, path))
-    return seen
+def check(spark, name: str, data_dir: str) -> None:
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, SQL[name])
+
+
+@contextmanager
+def checking(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Check the jobs that a test class has selected, several at a time, since each mostly waits for planning."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(check, spark, name, data_dir) for name in selected}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def refusing_bad_plans(owner: type, action: str):
+    """Make an action fail if its plan has a cross join or evaluates Python row by row."""
+    run = getattr(owner, action)
+
+    def guarded(subject, *arguments):
+        plan = plan_of(subject._df if isinstance(subject, DataFrameWriter) else subject)
+        assert [step for step in NEVER_PLANNED if step in plan] == []
+        return run(subject, *arguments)
 
+    return patch.object(owner, action, guarded)
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables_without_cross_joins_or_python(spark, sample_dir, plans, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_sql(result, sample_dir, SQL[name])
-    assert [step for step in NEVER_PLANNED for plan in (*plans, plan_of(result)) if step in plan] == []
 
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, sample_dir):
+        with (
+            refusing_bad_plans(DataFrame, "checkpoint"),
+            refusing_bad_plans(DataFrame, "collect"),
+            refusing_bad_plans(DataFrameWriter, "parquet"),
+            checking(request, spark, sample_dir) as running,
+        ):
+            yield running
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables(spark, awkward_dir, like_a_cluster, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, SQL[name])
+    @pytest.mark.parametrize("name", SQL)
+    def test_matches_without_cross_joins_or_python(self, checks, name):
+        checks[name].result()
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, SQL[name])
+class TestOnAwkwardTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, awkward_dir):
+        with cluster_conditions(spark), checking(request, spark, awkward_dir) as running:
+            yield running
+
+    @pytest.mark.parametrize("name", SQL)
+    def test_matches_when_nothing_fits_a_broadcast(self, checks, name):
+        checks[name].result()
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, empty_dir):
+        with checking(request, spark, empty_dir) as running:
+            yield running
+
+    @pytest.mark.parametrize("name", SQL)
+    def test_matches(self, checks, name):
+        checks[name].result()
 
 
 @pytest.mark.parametrize("name", TAKE_ONE_PAYLOAD)
 @pytest.mark.parametrize("lookup", [[(3, b"x", "x")], [(1, None, None), (2, None, None)]], ids=["absent", "null"])
 def test_without_a_payload(spark, tmp_path, lookup, name):
-    data_dir = write_tables(tmp_path, {"source_customers": awkward_tables()["source_customers"], "blob_data": lookup})
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, SQL[name])
+    tables = {"source_customers": awkward_tables()["source_customers"], "blob_data": lookup}
+    check(spark, name, write_tables(tmp_path, tables))
