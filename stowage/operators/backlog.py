@@ -87,7 +87,7 @@ class Backlog:
         for column in self.sources:
             rows = _set_from_winner(winners.with_payload(rows, column), column)
         shared = {column: self._shared_values(winners.ids.rows, current.spec, column) for column in self.sources}
-        return table.upsert(materialize(rows), name=name, shared=shared, check_key=False)
+        return table.upsert(materialize(rows), name=name, shared=shared, check_key=False, based_on=current)
 
     def preview(self, rows: DataFrame, columns: Sequence[str], summary: Callable[[Column], Column]) -> DataFrame:
         """What the backlog would do to ``rows``, without writing or shuffling any value.

@@ -23,7 +23,8 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
     """Shape ``rows`` for writing, matching columns by name.
 
     An omitted column gets its default, or null; an explicit null stays null. A column that the
-    table lacks is an error unless it is named in ``keep``.
+    table lacks is an error unless it is named in ``keep``. In a base row, a value that has been
+    set takes the place of the reference beside it.
     """
     given = {name.lower() for name in rows.columns}
     refs = [ref_of(field.name) for field in spec.movable]
@@ -33,9 +34,12 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
     def value(field: Field) -> str:
         return f"cast({field.name} AS {field.stored_type})" if field.name in given else default_sql(field)
 
+    def reference(name: str) -> str:
+        return f"if({name} IS NULL, {ref_of(name)}, NULL)" if ref_of(name) in given else f"cast(NULL AS {REF_TYPE})"
+
     return rows.selectExpr(
         *(f"{value(field)} AS {field.name}" for field in spec.stored),
-        *(ref if ref in given else f"cast(NULL AS {REF_TYPE}) AS {ref}" for ref in refs),
+        *(f"{reference(field.name)} AS {ref_of(field.name)}" for field in spec.movable),
         *keep,
     )
 
@@ -51,7 +55,11 @@ def by_position(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def with_computed(rows: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
     """Select ``columns`` from stored rows, working out those that are computed."""
-    return rows.selectExpr(*(f"{spec[name].computed or name} AS {spec[name].name}" for name in columns))
+
+    def value(field: Field) -> str:
+        return f"cast({field.computed} AS {field.stored_type}) AS {field.name}" if field.computed else field.name
+
+    return rows.selectExpr(*(value(spec[name]) for name in columns))
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec, omitted: Mapping[str, str]) -> DataFrame:

@@ -42,5 +42,6 @@ def refresh_covering_copy(copy: Table, offers: DataFrame, omitted: Mapping[str,
     key = list(current.spec.key)
     resolved = resolve_offers(current, offers, omitted)
     untouched = current.base.join(broadcast_if_small(resolved.select(*key)), key, "left_anti")
-    copy.overwrite(untouched.unionByName(resolved.drop("stored"), allowMissingColumns=True), check_key=False)
+    refreshed = untouched.unionByName(resolved.drop("stored"), allowMissingColumns=True)
+    copy.overwrite(refreshed, check_key=False, based_on=current)
     return resolved

@@ -74,7 +74,11 @@ def validated_append(table: Table, offers: DataFrame, omitted: Mapping[str, str]
 
     refused = judged.where("outcome != 'loaded'").withColumn("broken_rules", broken_rules(spec))
     admitted = apply_defaults(judged.where("outcome = 'loaded'"), spec, omitted).select(*spec.stored_names)
-    together(table.spark, lambda: parquet.write(refused, quarantine), lambda: table.append(admitted, check_key=False))
+    together(
+        table.spark,
+        lambda: parquet.write(refused, quarantine),
+        lambda: table.append(admitted, check_key=False, based_on=current),
+    )
     return outcomes
 
 
@@ -107,11 +111,12 @@ def upsert_offers(table: Table, offers: DataFrame, omitted: Mapping[str, str], q
 
     Returns the merged keys with their ``action``, inserted or updated.
     """
-    valid, invalid = split_valid(offers, table.spec)
+    current = table.snapshot()
+    valid, invalid = split_valid(offers, current.spec)
     resolved, _ = together(
         table.spark,
-        lambda: resolve_offers(table.snapshot(), valid, omitted),
+        lambda: resolve_offers(current, valid, omitted),
         lambda: parquet.write(invalid.dropDuplicates(["intake_id"]), quarantine),
     )
-    table.upsert(resolved.drop("stored"), check_key=False)
-    return resolved.selectExpr(*table.spec.key, "if(stored IS NULL, 'inserted', 'updated') AS action")
+    table.upsert(resolved.drop("stored"), check_key=False, based_on=current)
+    return resolved.selectExpr(*current.spec.key, "if(stored IS NULL, 'inserted', 'updated') AS action")

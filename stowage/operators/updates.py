@@ -32,6 +32,7 @@ def update_where(
     """
     current = table.snapshot()
     spec, base = current.spec, current.base
+    assignments = {column.lower(): value for column, value in assignments.items()}
     if changed_key := set(assignments) & set(spec.key):
         raise ValueError(f"an update cannot change the key columns {sorted(changed_key)}")
     visible = [column for column in spec.stored_names if reads is None or column in (*spec.key, *reads)]
@@ -46,7 +47,7 @@ def update_where(
             *(value.alias(column) for column, value in assignments.items()),
         )
     )
-    return table.upsert(materialize(changed), name=name, shared=shared, check_key=False)
+    return table.upsert(materialize(changed), name=name, shared=shared, check_key=False, based_on=current)
 
 
 def update_from(
@@ -69,4 +70,4 @@ def update_by_key(table: Table, changes: DataFrame, *, name: str | None = None)
     key = list(current.spec.key)
     assigned = [column for column in changes.columns if column not in key]
     untouched = base_rows_of(current, changes).drop(*assigned, *map(ref_of, assigned))
-    return table.upsert(materialize(untouched.join(changes.hint("merge"), key)), name=name)
+    return table.upsert(materialize(untouched.join(changes.hint("merge"), key)), name=name, based_on=current)

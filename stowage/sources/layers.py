@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage.concurrency import together
 from stowage.operators.offload import SIDE_SCHEMA, Shared, base_rows, moved_values
+from stowage.operators.placement import ref_of
 from stowage.sources import parquet
 from stowage.sources.location import Location
 from stowage.sources.snapshot import Snapshot
@@ -95,11 +96,19 @@ class LayerWriter:
     def _write(self, rows: DataFrame, base: DataFrame, shared: Shared, supersedes: bool) -> Layer:
         spark, folder = self._table.spark, f"base/{_new_id()}"
         destination, written = Location(spark, f"{self._table.path}/{folder}"), Observation()
-        writer = base.observe(written, F.expr("count(*) AS n_rows")).write.options(**parquet.LARGE_VALUE_OPTIONS)
+        base = base.observe(written, F.expr("count(*) AS n_rows"), F.expr(f"bool_or({self._is_stray()}) AS strays"))
+        writer = base.write.options(**parquet.LARGE_VALUE_OPTIONS)
         values, _ = together(spark, lambda: self.write_values(rows, shared), lambda: writer.parquet(destination.path))
+        if written.get["strays"]:
+            raise ValueError("the rows refer to values that this table does not hold; detach them from their own table")
         n_bytes = destination.n_bytes() + (self._side_folder.n_bytes() if values else 0)
         return Layer(folder, values, written.get["n_rows"], n_bytes, supersedes)
 
+    def _is_stray(self) -> str:
+        """SQL for whether a base row refers to a write that is neither this one nor part of the table."""
+        known = ", ".join(f"'{name}'" for name in {self._write_id, *(f.write_id for f in self._table.version.values)})
+        return " OR ".join(f"{ref_of(f.name)}.stored_in NOT IN ({known})" for f in self._table.spec.movable) or "false"
+
 
 def _new_id() -> str:
     return uuid.uuid4().hex[:16]

@@ -78,7 +78,7 @@ class Snapshot:
         instead of the value. It runs in the scans, which is much cheaper than applying it afterwards.
         """
         columns = columns or self.spec.names
-        summaries = _among(summaries, columns)
+        summaries = self._summaries_of(columns, summaries)
         base = self._without_deleted(self.base_with_deletions(summaries))
         return with_computed(rehydrate(base, self._sides(columns), self.spec, summaries), self.spec, columns)
 
@@ -93,7 +93,8 @@ class Snapshot:
         # Resolving the condition without the movable columns raises if it uses one.
         self.base.drop(*(field.name for field in self.spec.movable)).select(condition)
         columns = columns or self.spec.names
-        summaries, sides, base = _among(summaries, columns), self._sides(columns), self.base.where(condition)
+        summaries = self._summaries_of(columns, summaries)
+        sides, base = self._sides(columns), self.base.where(condition)
         if sides:
             refs = base.selectExpr(*(f"{ref_of(name)} AS {name}" for name in sides)).dropna("all")
             wanted = refs.take(MAX_SOUGHT_VALUES + 1)
@@ -108,7 +109,7 @@ class Snapshot:
 
     def fetch(self, base: DataFrame, columns: Sequence[str], summaries: Summaries | None = None) -> DataFrame:
         """Put the moved values of ``columns`` back into ``base``, which derives from this table's base rows."""
-        summaries = _among(summaries, columns)
+        summaries = self._summaries_of(columns, summaries)
         return rehydrate(summarize(base, summaries), self._sides(columns), self.spec, summaries)
 
     def base_with_deletions(self, summaries: Summaries | None = None) -> DataFrame:
@@ -161,22 +162,22 @@ class Snapshot:
         return replace(self, version=replace(self.version, layers=tuple(layers)))
 
     def _sides(self, columns: Sequence[str]) -> dict[str, Side]:
-        """The side tables of ``columns``, and of the columns that the computed ones among them mention."""
-        wanted = [self.spec[name] for name in columns]
-        formulas = " ".join(field.computed.lower() for field in wanted if field.computed)
+        """The side tables that a read of ``columns`` needs."""
+        needed = {self.spec[name].name for name in columns} | self.spec.inputs_of(columns)
         sides = {}
-        for name in self.side_folders:
-            if self.spec[name] in wanted or name in formulas:
-                folders = [folder for folder in self.version.values if folder.column == name]
-                size = sum(folder.n_values for folder in folders), sum(folder.value_bytes for folder in folders)
-                sides[name] = Side(self.side(name), *size)
+        for name in (name for name in self.side_folders if name in needed):
+            folders = [folder for folder in self.version.values if folder.column == name]
+            sides[name] = Side(self.side(name), sum(f.n_values for f in folders), sum(f.value_bytes for f in folders))
         return sides
 
+    def _summaries_of(self, columns: Sequence[str], summaries: Summaries | None) -> Summaries:
+        wanted = {name.lower() for name in columns}
+        chosen = {name.lower(): summary for name, summary in (summaries or {}).items() if name.lower() in wanted}
+        if needed_whole := self.spec.inputs_of(columns) & chosen.keys():
+            raise ValueError(f"{sorted(needed_whole)} cannot be summarized while a computed column reads them")
+        return chosen
+
     def _without_deleted(self, rows: DataFrame) -> DataFrame:
         if any(layer.supersedes for layer in self.version.layers):
             rows = rows.where(f"{DELETED} IS NOT TRUE")
         return rows.drop(DELETED)
-
-
-def _among(summaries: Summaries | None, columns: Sequence[str]) -> Summaries:
-    return {name: summary for name, summary in (summaries or {}).items() if name in columns}

@@ -42,6 +42,8 @@ class Table:
     ``check_key``
         Refuse null and repeated keys before writing. Turn it off only for rows that are unique
         by construction.
+    ``based_on``
+        The snapshot that the rows were worked out from. The write fails if the table has changed since.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -96,9 +98,10 @@ class Table:
         shared: Shared | None = None,
         step: Step | None = None,
         check_key: bool = True,
+        based_on: Snapshot | None = None,
     ) -> Snapshot:
         """Add ``rows``. Columns are matched by name; omitted ones get a constant from ``fill``, or their default."""
-        current = self.snapshot()
+        current = based_on or self.snapshot()
         if current.version.includes(step):
             return current
         layers = current.version.layers
@@ -109,14 +112,20 @@ class Table:
         return self._tidy(self._commit(current, "append", [*layers, added], step))
 
     def overwrite(
-        self, rows: DataFrame, *, shared: Shared | None = None, step: Step | None = None, check_key: bool = True
+        self,
+        rows: DataFrame,
+        *,
+        shared: Shared | None = None,
+        step: Step | None = None,
+        check_key: bool = True,
+        based_on: Snapshot | None = None,
     ) -> Snapshot:
         """Replace all rows with ``rows`` at once.
 
         They may be read from this table. If they are its base rows, their references stay valid
         and the moved values are not written again.
         """
-        current = self.snapshot()
+        current = based_on or self.snapshot()
         if current.version.includes(step):
             return current
         inherited = [folder for folder in current.version.values if ref_of(folder.column) in rows.columns]
@@ -151,13 +160,14 @@ class Table:
         shared: Shared | None = None,
         step: Step | None = None,
         check_key: bool = True,
+        based_on: Snapshot | None = None,
     ) -> Snapshot:
         """Put ``rows`` in place of those with the same keys, and add the rest.
 
         A row for which ``delete`` is true removes its key instead. Only ``rows`` are written, so
         the cost follows the size of the change, not of the table. The version is labelled ``name``.
         """
-        current = self.snapshot()
+        current = based_on or self.snapshot()
         if not current.spec.key:
             raise ValueError(f"the table at {self.path} has no key to match rows by")
         if current.version.includes(step):

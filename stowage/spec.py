@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -179,6 +180,11 @@ class TableSpec:
         """Keep the named columns, which must include the key and the order."""
         return replace(self, fields=tuple(self[name] for name in names))
 
+    def inputs_of(self, names: Iterable[str]) -> set[str]:
+        """The stored columns that the computed ones among ``names`` mention."""
+        formulas = " ".join(self[name].computed or "" for name in names)
+        return set(re.findall(r"\w+", formulas.lower())) & set(self.stored_names)
+
     @cached_property
     def names(self) -> tuple[str, ...]:
         return tuple(field.name for field in self.fields)

@@ -109,6 +109,8 @@ def test_a_computed_column_sees_moved_values(spark, tmp_path, rows):
     spec = SPEC.with_fields(Field("letters", "int", computed="length(note)"))
     stored = Table.create(spark, str(tmp_path), spec).append(rows)
     assert rows_of(stored.read(["id", "letters"])) == rows_of(rows.select("id", F.length("note")))
+    with pytest.raises(ValueError, match="computed"):
+        stored.read(summaries={"NOTE": byte_length})
 
 
 @pytest.mark.parametrize("keys", [[20, 20], [None], [21, 3]], ids=["repeated", "null", "stored"])
@@ -158,19 +160,27 @@ def test_a_restart_stores_the_values_that_came_since_the_first_attempt(table, ro
     assert rows_of(table.overwrite(rows, step=Step("reload", 1)).read()) == ROWS
 
 
-def test_a_writer_that_lost_the_race_fails(spark, table, rows, monkeypatch):
-    write_rows = table_module.LayerWriter.write_rows
-
-    def overtaken(*arguments):
-        Table(spark, table.path).truncate()
-        return write_rows(*arguments)
-
-    monkeypatch.setattr(table_module.LayerWriter, "write_rows", overtaken)
+def test_a_writer_that_lost_the_race_fails(spark, table, rows):
+    seen = table.append(rows)
+    Table(spark, table.path).truncate()
     with pytest.raises(FileExistsError):
-        table.append(rows)
+        table.upsert(seen.read(), based_on=seen)
     assert table.read().count() == 0
 
 
+def test_a_value_set_in_a_base_row_replaces_its_reference(table, rows):
+    edited = table.append(rows).base.where("id = 6").withColumn("note", F.lit("edited"))
+    assert rows_of(table.upsert(edited).find(6)) == [(6, "edited", ROWS[5][2])]
+
+
+def test_references_into_another_table_are_refused_until_detached(spark, table, rows, tmp_path):
+    source, other = table.append(rows), Table.create(spark, str(tmp_path / "other"), SPEC)
+    with pytest.raises(ValueError, match="does not hold"):
+        other.append(source.base)
+    detached, shared = source.detach(source.base)
+    assert rows_of(other.append(detached, shared=shared).read()) == ROWS
+
+
 def test_truncate_keeps_the_definition_and_drop_deletes_no_file(spark, table, rows, tmp_path):
     table.append(rows)
     files = data_files(tmp_path)
