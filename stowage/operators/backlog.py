@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.values import fingerprint
-from stowage.operators.joins import Measured, broadcast_if_small, lookup_join, measured
+from stowage.operators.joins import Measured, lookup_join, measured
 from stowage.operators.lookup import as_cells
 from stowage.operators.offload import always_moves
 from stowage.operators.ordering import look_back
@@ -81,7 +81,7 @@ class Backlog:
         """
         current = table.snapshot()
         winners = self._winners(self._payloads(current.spec))
-        rows = current.base.join(broadcast_if_small(*winners.ids), self.key)
+        rows = current.join_base(winners.ids)
         rows = rows.withColumns({_winner(column): _unless_stale(column) for column in self.sources})
         rows = rows.where(" OR ".join(f"{_winner(column)} IS NOT NULL" for column in self.sources))
         for column in self.sources:

@@ -21,6 +21,7 @@ PIECES_PER_PARTITION = 8
 
 class Measured(NamedTuple):
     rows: DataFrame
+    n_rows: int
     n_bytes: int
 
 
@@ -29,10 +30,10 @@ def fits_broadcast(n_bytes: float) -> bool:
 
 
 def measured(side: DataFrame) -> Measured:
-    """Materialize ``side``, and return it with the bytes that it takes in memory."""
-    size = Observation()
-    side = materialize(side.observe(size, F.expr(f"sum(bigint({_row_bytes(side.schema)})) AS n_bytes")))
-    return Measured(side, size.get["n_bytes"] or 0)
+    """Materialize ``side``, and return it with its number of rows and the bytes they take in memory."""
+    size, n_bytes = Observation(), F.expr(f"sum(bigint({_row_bytes(side.schema)})) AS n_bytes")
+    side = materialize(side.observe(size, F.expr("count(*) AS n_rows"), n_bytes))
+    return Measured(side, size.get["n_rows"], size.get["n_bytes"] or 0)
 
 
 def broadcast_if_small(side: DataFrame, n_bytes: float | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def broadcast_if_small(side: DataFrame, n_bytes: float | None = None) -> DataFra
     The side is `measured` unless ``n_bytes`` gives a bound on its size.
     """
     if n_bytes is None:
-        side, n_bytes = measured(side)
+        side, _, n_bytes = measured(side)
     return side.hint("broadcast" if fits_broadcast(n_bytes) else "merge")
 
 
@@ -63,7 +64,7 @@ def lookup_join(
     """
     on = list(on)
     if n_bytes is None:
-        side, n_bytes = measured(side)
+        side, _, n_bytes = measured(side)
     if fits_broadcast(n_bytes):
         return rows.join(F.broadcast(side), on, how)
 

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 
 from stowage.operators.files import datasets_of, list_files
 from stowage.operators.placement import ref_of
+from stowage.sources.parquet import TARGET_FILE_BYTES
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
 
-TARGET_FILE_BYTES = 128 << 20
-
 
 def compact_small_files(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the table into ordered files of about ``target_bytes``, never more than it had.

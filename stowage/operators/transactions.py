@@ -7,7 +7,7 @@ from stowage.functions.text import starts_with_ignore_case, without_last
 from stowage.operators.joins import lookup_join
 from stowage.operators.ordering import number_rows
 from stowage.operators.trees import climb
-from stowage.scratch import spill
+from stowage.scratch import materialize, spill
 
 # Log vocabulary: the context and the operation that carry no change, and the record that opens a transaction.
 NO_CONTEXT, SYSTEM_MARKER, BEGIN = "LCX_NULL", "LOP_INSYSXACT", "LOP_BEGIN_XACT"
@@ -37,7 +37,8 @@ def transaction_records(log: DataFrame, name: str, unit_prefix: str | None = Non
         changes = changes.where(starts_with_ignore_case("alloc_unit_name", unit_prefix))
     details = ["operation", "context", "log_record_length", "alloc_unit_name", "page_id", "slot_id"]
     records = lookup_join(changes, marked, ["block"], "left_semi").select("current_lsn", *details)
-    return number_rows(records, ["current_lsn"]).select("current_lsn", "row_no", *details)
+    # Numbering samples its input before it sorts it, which would otherwise scan the whole log again.
+    return number_rows(materialize(records), ["current_lsn"]).select("current_lsn", "row_no", *details)
 
 
 def log_volume(log: DataFrame) -> DataFrame:

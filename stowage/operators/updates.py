@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import broadcast_if_small
+from stowage.operators.joins import measured
 from stowage.operators.lookup import Payload
 from stowage.operators.offload import Shared
 from stowage.operators.placement import ref_of, size_of, with_sizes
@@ -60,8 +60,7 @@ def update_from(
 
 def base_rows_of(current: Snapshot, keys: DataFrame) -> DataFrame:
     """The base rows whose keys occur in ``keys``. A few keys are found without shuffling the table."""
-    key = list(current.spec.key)
-    return current.base.join(broadcast_if_small(keys.select(*key).distinct()), key, "left_semi")
+    return current.join_base(measured(keys.select(*current.spec.key).distinct()), "left_semi")
 
 
 def update_by_key(table: Table, changes: DataFrame, *, name: str | None = None) -> Snapshot:

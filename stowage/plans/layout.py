@@ -8,7 +8,6 @@ from stowage.model import CUSTOMERS, CUSTOMERS_BY_KEY, KEY, LOGO, MASTER, NATION
 from stowage.operators import files
 from stowage.operators.chunks import chunk_values
 from stowage.operators.copies import covering_spec
-from stowage.operators.maintenance import TARGET_FILE_BYTES
 from stowage.plans.common import COMMENT_SHA256, LOGO_BYTES, LOGO_SHA256, fingerprinted, new_table, working_copy
 from stowage.scratch import materialize, new_folder
 from stowage.sources import parquet
@@ -41,7 +40,7 @@ def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.selectExpr("file_no", "n_rows", f"least.{KEY} AS min_key", f"greatest.{KEY} AS max_key")
 
 
-def file_fill(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def file_fill(spark: SparkSession, data_dir: str, target_bytes: int = parquet.TARGET_FILE_BYTES) -> DataFrame:
     """Store the customers, and report how full each base and side file is against the target size."""
     stored = working_copy(spark, data_dir).snapshot()
     return files.file_fill(files.list_files(spark, files.datasets_of(stored)), target_bytes)

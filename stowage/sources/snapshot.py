@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from itertools import takewhile
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.constraints import with_computed
-from stowage.operators.joins import broadcast_if_small
+from stowage.operators.joins import Measured, broadcast_if_small
 from stowage.operators.offload import SIDE_SCHEMA, Shared, Side, Summaries, base_schema, rehydrate, summarize
 from stowage.operators.ordering import latest_per_key
 from stowage.operators.placement import ref_of
@@ -22,8 +22,9 @@ from stowage.spec import TableSpec
 
 DELETED = "_deleted"
 
-# Up to this many moved values are sought one by one; more are found by scanning their side table.
+# Up to this many moved values, or keys, are sought by name; more are found by a scan of the whole.
 MAX_SOUGHT_VALUES = 200
+MAX_SOUGHT_KEYS = 20_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class Snapshot:
         """
         columns = columns or self.spec.names
         summaries = self._summaries_of(columns, summaries)
-        base = self._without_deleted(self.base_with_deletions(summaries))
+        base = self._without_deleted(self.base_with_deletions(lambda scan: summarize(scan, summaries)))
         return with_computed(rehydrate(base, self._sides(columns), self.spec, summaries), self.spec, columns)
 
     def read_where(
@@ -112,19 +113,29 @@ class Snapshot:
         summaries = self._summaries_of(columns, summaries)
         return rehydrate(summarize(base, summaries), self._sides(columns), self.spec, summaries)
 
-    def base_with_deletions(self, summaries: Summaries | None = None) -> DataFrame:
+    def join_base(self, keyed: Measured, how: str = "inner") -> DataFrame:
+        """An inner or semi join of the base rows with ``keyed``, which has one row per key.
+
+        If there are fewer keys than the table has files, the key columns alone are scanned to find
+        the files that hold them, and only those files are read in full.
+        """
+        key, base = list(self.spec.key), self.base
+        side = broadcast_if_small(keyed.rows, keyed.n_bytes)
+        if keyed.n_rows < min(MAX_SOUGHT_KEYS, self.n_stored_bytes // parquet.TARGET_FILE_BYTES):
+            homes = self._scan(self.base_folders).select(*key, "_metadata.file_name").join(side, key, "left_semi")
+            names = [name for (name,) in homes.select("file_name").distinct().collect()]
+            in_those_files = F.col("_metadata.file_name").isin(names)
+            base = self._without_deleted(self.base_with_deletions(lambda scan: scan.where(in_those_files)))
+        return base.join(side, key, how)
+
+    def base_with_deletions(self, in_each_scan: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
         """The newest base row of every key, including rows that only mark their key as deleted.
 
         The bulk of the table is not ranked or sorted: it is anti-joined with the keys changed since.
         """
-
-        def scan(folders: Sequence[str]) -> DataFrame:
-            rows = parquet.read(self.spark, f"{base_schema(self.spec)}, {DELETED} boolean", folders)
-            return summarize(rows, summaries) if summaries else rows
-
         n_settled = len(list(takewhile(lambda layer: not layer.supersedes, self.version.layers)))
-        settled = scan(self.base_folders[:n_settled])
-        changes = [scan([folder]) for folder in self.base_folders[n_settled:]]
+        settled = in_each_scan(self._scan(self.base_folders[:n_settled]))
+        changes = [in_each_scan(self._scan([folder])) for folder in self.base_folders[n_settled:]]
         if not changes:
             return settled
         key = self.spec.key
@@ -161,6 +172,9 @@ class Snapshot:
         """The part of this version that ``layers`` make up."""
         return replace(self, version=replace(self.version, layers=tuple(layers)))
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return parquet.read(self.spark, f"{base_schema(self.spec)}, {DELETED} boolean", folders)
+
     def _sides(self, columns: Sequence[str]) -> dict[str, Side]:
         """The side tables that a read of ``columns`` needs."""
         needed = {self.spec[name].name for name in columns} | self.spec.inputs_of(columns)

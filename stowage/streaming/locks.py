@@ -14,6 +14,7 @@ from stowage.spec import Field, TableSpec
 from stowage.streaming.session import StreamSession, disk_state
 
 # Every batch start and completion, with the one that follows it in its session as far as is known.
+# The order lets a delivery skip the markers whose successor came before anything it brings.
 MARKERS = TableSpec(
     (
         Field("event_id", "bigint"),
@@ -25,6 +26,7 @@ MARKERS = TableSpec(
         Field("next_is_start", "boolean"),
     ),
     key=("event_id",),
+    order=("next_ts", "event_id"),
 )
 
 

@@ -13,7 +13,9 @@ from stowage import Field, Placement, Table, TableSpec
 from stowage.functions.values import byte_length
 from stowage.operators.constraints import KeyViolation, by_position
 from stowage.operators.files import locate_rows
+from stowage.operators.joins import measured
 from stowage.operators.maintenance import audit_references, compact_small_files, retired_folders
+from stowage.sources import parquet
 from stowage.sources import snapshot as snapshot_module
 from stowage.sources import table as table_module
 from stowage.sources.versions import Step
@@ -96,6 +98,15 @@ def test_a_filtered_read_is_whole_however_many_values_it_needs(table, rows, monk
         stored.read_where(F.col("note").isNull())
 
 
+def test_a_few_keys_are_joined_from_only_the_files_that_hold_them(spark, table, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(parquet, "TARGET_FILE_BYTES", 100)
+    table.append(spark.range(800))
+    stored = table.upsert(frame(spark, "id bigint, note string", [(1, "new"), (2, None)]), delete=F.isnull("note"))
+    joined = stored.join_base(measured(spark.range(-1, 3)))
+    assert rows_of(joined.select("id", "note")) == [(0, None), (1, "new")]
+    assert sum(file.name in plan_of(joined) for file in data_files(stored.base_folders[0])) == 1
+
+
 def test_omitted_columns_get_their_default_and_explicit_nulls_stay(spark, table):
     table.append(frame(spark, "ID int", [(1,)]))
     table.append(frame(spark, "picture binary, id bigint", [(None, 2)]))
