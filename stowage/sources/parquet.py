@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 TARGET_FILE_BYTES = 128 << 20
 
-# Parquet checks the size of a page only every 100 rows by default, too rarely for rows of megabytes.
-LARGE_VALUE_OPTIONS = {"parquet.page.size.row.check.min": "4", "parquet.page.size.row.check.max": "1000"}
+# Parquet's defaults suit narrow rows. It checks the size of a page only every 100 rows, and its
+# pages of 20,000 keys would make a read of one key decode the values of all the others.
+LARGE_VALUE_OPTIONS = {
+    "parquet.page.size.row.check.min": "4",
+    "parquet.page.size.row.check.max": "1000",
+    "parquet.page.row.count.limit": "2048",
+}
 
 
 def read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:

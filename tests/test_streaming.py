@@ -14,6 +14,7 @@ from stowage.plans import streams_sql
 from stowage.plans.chunks import describe_uploads
 from stowage.plans.common import working_copy
 from stowage.plans.updates import STAMPED_CUSTOMERS, winning_updates
+from stowage.sources import table as table_module
 from stowage.sources.inputs import read_input, stream_input
 from stowage.spec import OVERSIZED
 from stowage.streaming.events import Capture, Histogram, HourlyPageActivity
@@ -45,7 +46,8 @@ class Feed:
 
 @pytest.fixture
 def run_with_restarts(spark, tmp_path, monkeypatch, like_a_cluster):
-    """Run a new session object for each portion. The second one dies right after its first commit."""
+    """Run a new session object for each portion. The second dies after its first commit; the third merges layers."""
+    monkeypatch.setattr(table_module, "MAX_LAYERS", 2)
     commit = Table._commit
 
     def commit_then_die(*arguments, **options):
