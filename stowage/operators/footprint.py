@@ -26,12 +26,14 @@ def footprint(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataF
 
 def location_usage(table: Snapshot) -> DataFrame:
     """Two rows: the number and bytes of the table's base rows, and of the values they keep apart."""
-    return place(table.base, table.spec).agg(
+    totals = place(table.base, table.spec).agg(
         F.expr("count(*) AS n_base"),
         F.expr("coalesce(sum(base_bytes), 0) AS base_bytes"),
         F.expr("coalesce(sum(n_moved), 0) AS n_side"),
         F.expr("coalesce(sum(moved_bytes), 0) AS side_bytes"),
-    ).selectExpr("stack(2, 'base', n_base, base_bytes, 'side', n_side, side_bytes) AS (location, n_rows, total_bytes)")
+    )
+    two_rows = "stack(2, 'base', n_base, base_bytes, 'side', n_side, side_bytes)"
+    return totals.selectExpr(f"{two_rows} AS (location, n_rows, total_bytes)")
 
 
 def read_cost(table: Snapshot, reads: Mapping[str, Sequence[str]]) -> DataFrame:

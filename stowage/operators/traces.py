@@ -22,6 +22,9 @@ BATCH_STARTING, BATCH_COMPLETED = "sql_batch_starting", "sql_batch_completed"
 # A page lock belongs to one session and one page.
 LOCK = ("session_id", "file_id", "page_id")
 
+# What a completed batch reports: its reads of row pages, and of large-value pages.
+READ_COUNTS = ("logical_reads", "lob_reads")
+
 
 def events_named(database: str, *names: str) -> Column:
     """Events of the given kinds in ``database``, whose name may be in any case."""
@@ -102,6 +105,23 @@ def batch_page_access(events: DataFrame, database: str) -> DataFrame:
     )
 
 
+def read_io(events: DataFrame) -> DataFrame:
+    """Page reads and processor time of completed batches, per database and by whether they read large values."""
+    return (
+        events.where(F.col("event_name") == BATCH_COMPLETED)
+        .dropna(subset=list(READ_COUNTS))
+        .selectExpr("event_id", "lower(database_name) AS database_name", *READ_COUNTS, "cpu_us")
+        .distinct()
+        .groupBy("database_name", F.expr("lob_reads > 0 AS reads_large_values"))
+        .agg(
+            F.expr("count(*) AS n_batches"),
+            *(F.sum(name).alias(name) for name in READ_COUNTS),
+            F.expr("avg(logical_reads + lob_reads) AS reads_per_batch"),
+            F.expr("avg(cpu_us) AS cpu_us_per_batch"),
+        )
+    )
+
+
 def split_lineage(events: DataFrame, database: str) -> DataFrame:
     """For each page made by a split: its parent, the page its chain of splits began at, and how many steps back.
 

@@ -93,34 +93,41 @@ def nested_rollup(log: DataFrame) -> DataFrame:
     A transaction's first begin record names its parent. The link counts only if the parent began
     earlier, which rules out cycles.
     """
-    first_begin = f"""
-        min(if(operation = '{BEGIN}', struct(current_lsn, parent_transaction_id, transaction_name), NULL)) AS began"""
-    transactions = spill(
-        log.where("transaction_id IS NOT NULL")
-        .groupBy(F.col("transaction_id").alias("node"))
-        .agg(F.expr("sum(log_record_length) AS own_bytes"), F.expr(first_begin))
-        .selectExpr(
-            "node",
-            "own_bytes",
-            "began.current_lsn AS began_at",
-            "began.parent_transaction_id AS parent",
-            "began.transaction_name AS name",
-        ),
-        "transactions",
-    )
+    transactions = spill(_transactions(log), "transactions")
     parents = transactions.selectExpr("node AS parent", "began_at AS parent_began_at")
     links = lookup_join(transactions.where("parent IS NOT NULL"), parents, ["parent"])
-    nested = climb(links.where("parent_began_at < began_at"), weight="own_bytes")
+    climbed = climb(links.where("parent_began_at < began_at"), weight="own_bytes")
 
-    below = nested.where("depth = 1").groupBy(F.col("root").alias("node")).agg(F.sum("total").alias("below"))
-    roots = (
-        transactions.join(nested, "node", "left_anti")
+    below = climbed.where("depth = 1").groupBy(F.col("root").alias("node")).agg(F.sum("total").alias("below"))
+    outermost = (
+        transactions.join(climbed, "node", "left_anti")
         .join(below, "node", "left")
-        .selectExpr("node", "node AS root", "0 AS depth", "name", "own_bytes", "own_bytes + coalesce(below, 0)")
+        .selectExpr("*", "node AS root", "0 AS depth", "own_bytes + coalesce(below, 0) AS total")
     )
     root_names = transactions.where("name IS NOT NULL").selectExpr("node AS root", "name")
-    with_sizes = nested.join(transactions.select("node", "own_bytes"), "node")
-    others = lookup_join(with_sizes, root_names, ["root"], "left", keys=nested)
-    return roots.union(others.selectExpr("node", "root", "int(depth)", "name", "own_bytes", "total")).toDF(
-        "transaction_id", "root_id", "depth", "root_name", "own_bytes", "total_bytes"
+    nested = lookup_join(climbed, root_names, ["root"], "left").join(transactions.select("node", "own_bytes"), "node")
+    return nested.unionByName(outermost.select(*nested.columns)).selectExpr(
+        "node AS transaction_id",
+        "root AS root_id",
+        "int(depth) AS depth",
+        "name AS root_name",
+        "own_bytes",
+        "total AS total_bytes",
+    )
+
+
+def _transactions(log: DataFrame) -> DataFrame:
+    """One row per transaction, as ``node``: the bytes of its records, and what its first begin record says."""
+    begin_record = f"if(operation = '{BEGIN}', struct(current_lsn, parent_transaction_id, transaction_name), NULL)"
+    return (
+        log.where("transaction_id IS NOT NULL")
+        .groupBy("transaction_id")
+        .agg(F.expr("sum(log_record_length) AS own_bytes"), F.expr(f"min({begin_record}) AS began"))
+        .selectExpr(
+            "transaction_id AS node",
+            "own_bytes",
+            "began.current_lsn AS began_at",
+            "began.parent_transaction_id AS parent",
+            "began.transaction_name AS name",
+        )
     )

@@ -54,12 +54,13 @@ def _jump(nodes: DataFrame, reach: int, n_jumps: int, n_bytes: int) -> DataFrame
         )
     arrived = nodes.where(f"depth < {reach}")
     if not totals:
-        return arrived.union(walks.drop("passed"))
+        return arrived.unionByName(walks.drop("passed"))
 
     # Each walker keeps its own row, and hands its total to the ancestors it passed.
     shares = walks.selectExpr("posexplode(array(node) || passed) AS (place, node)", "root", "depth", "total")
+    own_only = {name: F.expr(f"if(place = 0, {name}, NULL)") for name in ("root", "depth")}
     return (
-        arrived.union(shares.selectExpr("node", "if(place = 0, root, NULL)", "if(place = 0, depth, NULL)", "total"))
+        arrived.unionByName(shares.withColumns(own_only).drop("place"))
         .groupBy("node")
         .agg(F.expr("max(root) AS root"), F.expr("max(depth) AS depth"), F.expr("sum(total) AS total"))
         .where("root IS NOT NULL")

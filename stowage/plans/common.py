@@ -1,12 +1,17 @@
 """What the ready-made jobs share."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowage.functions.values import fingerprint
 from stowage.model import COMMENT, CUSTOMERS, LOGO
 from stowage.scratch import new_folder
 from stowage.sources import parquet
 from stowage.sources.inputs import read_input
+from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
 from stowage.spec import TableSpec
 
@@ -37,6 +42,12 @@ def working_copy(spark: SparkSession, data_dir: str, spec: TableSpec = CUSTOMERS
     return table
 
 
-def save_report(table: Table, name: str, report: DataFrame) -> DataFrame:
+def stacked(label: str, label_type: str, parts: Mapping[int | str, DataFrame]) -> DataFrame:
+    """Reports of the same shape as one, with the key of each in a first column named ``label``."""
+    labelled = (part.select(F.lit(key).cast(label_type).alias(label), "*") for key, part in parts.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def save_report(table: Table | Snapshot, name: str, report: DataFrame) -> DataFrame:
     """Keep a by-product of a job in the ``reports`` folder of the table it is about, and read it back."""
     return parquet.write(report, f"{table.path}/reports/{name}")

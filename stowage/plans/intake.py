@@ -8,7 +8,7 @@ from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO, MASTER, NATION, OMITTED
 from stowage.operators import constraints, intake
 from stowage.operators.changes import reconcile
 from stowage.operators.copies import covering_spec, refresh_covering_copy
-from stowage.plans.common import COMMENT_SHA256, FINGERPRINTS, LOGO_SHA256, fingerprinted, working_copy
+from stowage.plans.common import COMMENT_SHA256, FINGERPRINTS, LOGO_SHA256, fingerprinted, stacked, working_copy
 from stowage.sources.inputs import read_input
 from stowage.spec import LARGE_ONLY
 
@@ -62,16 +62,17 @@ def covering_copy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     copy = working_copy(spark, data_dir, covering_spec(CUSTOMERS.but(placement=LARGE_ONLY), [NATION], [LOGO]))
     offers = read_input(spark, data_dir, "customer_intake").where(constraints.is_valid(copy.spec))
     merged = refresh_covering_copy(copy, offers, OMITTED)
-    movers = merged.where(f"stored.{NATION} != {NATION}")
-    facts = (
-        copy.read([NATION, LOGO], {LOGO: byte_length})
-        .selectExpr(NATION, "'row' AS fact", f"{LOGO} AS logo_bytes")
-        .union(merged.where("stored IS NULL").selectExpr(NATION, "'new'", "NULL"))
-        .union(movers.selectExpr(f"stack(2, {NATION}, 'in', stored.{NATION}, 'out')", "NULL"))
-    )
-    return facts.groupBy(NATION).agg(
+    movers, no_logo = merged.where(f"stored.{NATION} != {NATION}"), f"0L AS {LOGO}"
+    facts = {
+        "row": copy.read([NATION, LOGO], {LOGO: byte_length}),
+        "new": merged.where("stored IS NULL").selectExpr(NATION, no_logo),
+        "in": movers.selectExpr(NATION, no_logo),
+        "out": movers.selectExpr(f"stored.{NATION}", no_logo),
+    }
+    per_nation = stacked("fact", "string", facts).groupBy(NATION)
+    return per_nation.agg(
         F.expr("count_if(fact = 'row') AS n_rows"),
-        F.expr("coalesce(sum(logo_bytes), 0) AS logo_bytes"),
+        F.expr(f"coalesce(sum({LOGO}), 0) AS logo_bytes"),
         F.expr("count_if(fact = 'new') AS n_new"),
         F.expr("count_if(fact = 'in') AS n_moved_in"),
         F.expr("count_if(fact = 'out') AS n_moved_out"),

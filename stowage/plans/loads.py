@@ -1,8 +1,8 @@
 """Jobs that fill tables, and show where the payloads end up and what that costs."""
 
 import time
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,11 +16,10 @@ from stowage.operators.copies import build_covering_copy
 from stowage.operators.footprint import footprint, location_usage, read_cost
 from stowage.operators.joins import lookup_join
 from stowage.operators.loader import Loader, RunLog, append_with_logo
-from stowage.plans.common import LOGO_BYTES, new_table, save_report
+from stowage.plans.common import LOGO_BYTES, new_table, save_report, stacked
 from stowage.sources.catalog import Namespace
 from stowage.sources.inputs import read_input
 from stowage.sources.snapshot import Snapshot
-from stowage.sources.table import Table
 from stowage.spec import INLINE, LARGE_ONLY, Field, Identity, TableSpec
 
 # Loads that run in two portions take what happened before this time first.
@@ -52,24 +51,21 @@ def logged_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_placement_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all customers with the small logo, then with the large one; report each load's tiers and read costs."""
-    reports = []
-    for payload_id, table in _load_each_logo(spark, data_dir, separate_location=False):
-        loaded = table.snapshot()
+    reports = {}
+    for payload_id, loaded in _load_each_logo(spark, data_dir, separate_location=False).items():
         space = footprint(loaded.base, loaded.spec).select("tier", "n_rows", "base_bytes", "moved_bytes")
         reads = read_cost(loaded, {"logo_bytes": [LOGO], "narrow_read_bytes": MASTER.names})
-        reports.append(space.join(reads, "tier").selectExpr(f"{payload_id}L AS payload_id", "*"))
-    return reduce(DataFrame.union, reports)
+        reports[payload_id] = space.join(reads, "tier")
+    return stacked("payload_id", "bigint", reports)
 
 
 def separate_location_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do the same two loads into a table with a separate location, and report what reaches that location."""
-    reports, reads = [], []
-    for payload_id, table in _load_each_logo(spark, data_dir, separate_location=True):
-        loaded, label = table.snapshot(), f"{payload_id}L AS payload_id"
-        reports.append(location_usage(loaded).selectExpr(label, "*"))
-        reads.append(read_cost(loaded, {"full": loaded.spec.names, "narrow": MASTER.names}).selectExpr(label, "*"))
-    save_report(table, "bytes_read", reduce(DataFrame.union, reads))
-    return reduce(DataFrame.union, reports)
+    """Load all customers with each logo into a table with a separate location; report what reaches it."""
+    loads = _load_each_logo(spark, data_dir, separate_location=True)
+    reads = {"with_logo": MASTER_WITH_LOGO.names, "without_logo": MASTER.names}
+    bytes_read = {payload_id: read_cost(loaded, reads) for payload_id, loaded in loads.items()}
+    save_report(loads[LARGE_PAYLOAD], "bytes_read", stacked("payload_id", "bigint", bytes_read))
+    return stacked("payload_id", "bigint", {payload_id: location_usage(loaded) for payload_id, loaded in loads.items()})
 
 
 def covering_copy_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +74,7 @@ def covering_copy_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = append_with_logo(table, *_customers_and_lookup(spark, data_dir), SMALL_PAYLOAD)
     table_usage = save_report(table, "usage_before_copy", location_usage(loaded))
     copy = build_covering_copy(loaded, f"{table.path}_by_nation", by=[NATION], include=[LOGO])
-    return table_usage.selectExpr("1 AS copy_id", "*").union(location_usage(copy.snapshot()).selectExpr("2", "*"))
+    return stacked("copy_id", "int", {1: table_usage, 2: location_usage(copy.snapshot())})
 
 
 def layout_timings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,13 +139,13 @@ def _loader(namespace: Namespace, data_dir: str) -> Loader:
     return Loader(namespace, *_customers_and_lookup(namespace.spark, data_dir))
 
 
-def _load_each_logo(spark: SparkSession, data_dir: str, separate_location: bool) -> Iterator[tuple[int, Table]]:
-    """Give one table as it stands after each of two logged loads of all customers.
+def _load_each_logo(spark: SparkSession, data_dir: str, separate_location: bool) -> dict[int, Snapshot]:
+    """By payload id, one table as it stands after each of two logged loads of all customers.
 
     A table with a separate location is truncated between the loads; any other is recreated.
     """
     customers, lookup = _customers_and_lookup(spark, data_dir)
-    n_customers = customers.count()
+    n_customers, loads = customers.count(), {}
     with Namespace.temporary(spark, "placement") as namespace:
         log = RunLog(namespace)
         side_path = (namespace.root / "large_values").path if separate_location else None
@@ -158,8 +154,9 @@ def _load_each_logo(spark: SparkSession, data_dir: str, separate_location: bool)
             table = namespace.versioned_table("customers", MASTER_WITH_LOGO, recreate=recreate, side_path=side_path)
             if not recreate:
                 table.truncate()
-            log.record(run_name, n_customers, partial(append_with_logo, table, customers, lookup, payload_id))
-            yield payload_id, table
+            load = partial(append_with_logo, table, customers, lookup, payload_id)
+            loads[payload_id] = log.record(run_name, n_customers, load)
+    return loads
 
 
 def _time_load_and_reads(load: Callable[[], Snapshot], key: int) -> list[tuple[str, int, int, float]]:

@@ -19,7 +19,7 @@ def transaction_records(spark: SparkSession, data_dir: str, name: str = UPDATE_N
 def transaction_records_for_table(
     spark: SparkSession, data_dir: str, name: str = UPDATE_NAME, table: str = "demo.customers"
 ) -> DataFrame:
-    """`transaction_records` for the allocation units whose names start with that of one table."""
+    """What a named transaction did to the allocation units of one table, in log order."""
     return transactions.transaction_records(read_input(spark, data_dir, "log_records"), name, unit_prefix=table)
 
 

@@ -1,8 +1,8 @@
 """Jobs that run a streaming session over all the input there is, and return its result.
 
-A session keeps its progress and results in ``home``. Run a job again with the same home and it
-works off only what has arrived since; without a home it starts afresh. To keep a session running
-instead, build it the same way and call ``start``.
+A session keeps its progress and results in ``home``. Run a job again with the same home and
+options, and it works off only what has arrived since; without a home it starts afresh. To keep a
+session running instead, build it the same way and call ``start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

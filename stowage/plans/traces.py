@@ -9,8 +9,6 @@ from stowage.operators import sketches, traces
 from stowage.operators.models import fit_linear
 from stowage.sources.inputs import read_input
 
-READ_COUNTS = ["logical_reads", "lob_reads"]
-
 
 def lock_hold_times(spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE) -> DataFrame:
     """Every page lock with its release, and how long it was held."""
@@ -27,17 +25,22 @@ def split_lineage(spark: SparkSession, data_dir: str, database: str = LOAD_DATAB
     return traces.split_lineage(read_input(spark, data_dir, "trace_events"), database)
 
 
+def read_io_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page reads and processor time of batches that read large values, beside those of batches that do not."""
+    return traces.read_io(read_input(spark, data_dir, "trace_events"))
+
+
 def read_cost_model(spark: SparkSession, data_dir: str, train_until: str = "2025-03-05") -> DataFrame:
     """Learn the processor time of row-page and large-value reads, and predict it for the later batches."""
     batches = (
         read_input(spark, data_dir, "trace_events")
         .where(F.col("event_name") == traces.BATCH_COMPLETED)
-        .dropna(subset=READ_COUNTS)
-        .select("event_id", "ts", *READ_COUNTS, "cpu_us")
+        .dropna(subset=list(traces.READ_COUNTS))
+        .select("event_id", "ts", *traces.READ_COUNTS, "cpu_us")
         .distinct()
     )
     earlier = F.col("ts") < moment(train_until)
-    model = fit_linear(batches.where(earlier), READ_COUNTS, "cpu_us")
+    model = fit_linear(batches.where(earlier), traces.READ_COUNTS, "cpu_us")
     predicted = model.predict() if model else F.lit(None).cast("double")
     return batches.where(~earlier).drop("ts").withColumn("predicted_us", predicted)
 

@@ -34,6 +34,14 @@ BATCH_PAGE_ACCESS = f"""
         AND (l.ts, l.event_id) < (coalesce(next_ts, 'infinity'), coalesce(next_id, 0))
     GROUP BY ALL"""
 
+READ_IO_SUMMARY = """
+    SELECT lower(database_name) AS database_name, e.lob_reads > 0 AS reads_large_values, count(*) AS n_batches,
+           sum(e.logical_reads)::BIGINT AS logical_reads, sum(e.lob_reads)::BIGINT AS lob_reads,
+           avg(e.logical_reads + e.lob_reads) AS reads_per_batch, avg(cpu_us) AS cpu_us_per_batch
+    FROM (SELECT DISTINCT * FROM trace_events) e
+    WHERE event_name = 'sql_batch_completed' AND e.logical_reads IS NOT NULL AND e.lob_reads IS NOT NULL
+    GROUP BY 1, 2"""
+
 SPLIT_LINEAGE = """
     WITH RECURSIVE births AS (
         SELECT file_id, new_page_id, page_id, ts, event_id FROM trace_events

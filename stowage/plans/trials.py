@@ -25,7 +25,7 @@ from stowage.operators.footprint import footprint
 from stowage.operators.lookup import pick_payload
 from stowage.operators.placement import place
 from stowage.operators.updates import update_from, update_where
-from stowage.plans.common import COMMENT_SHA256, FINGERPRINTS, LOGO_BYTES, LOGO_SHA256, save_report
+from stowage.plans.common import COMMENT_SHA256, FINGERPRINTS, LOGO_BYTES, LOGO_SHA256, save_report, stacked
 from stowage.sources.catalog import Namespace
 from stowage.sources.inputs import read_input
 from stowage.sources.snapshot import Snapshot
@@ -110,11 +110,10 @@ def _run_trial(spark: SparkSession, data_dir: str, spec: TableSpec, column: str,
         table = namespace.versioned_table("customers", spec, recreate=True, side_path=side_path)
         before = table.append(read_input(spark, data_dir, "source_customers").drop(column), check_key=False)
         after = update(table, column)
-        old = footprint(before.base, spec).selectExpr("'before' AS stage", "*")
-        new = footprint(after.base, spec).selectExpr("'after' AS stage", "*")
+        stages = {"before": footprint(before.base, spec), "after": footprint(after.base, spec)}
         footprints, _ = together(
             spark,
-            lambda: save_report(table, "footprint", old.union(new)),
+            lambda: save_report(table, "footprint", stacked("stage", "string", stages)),
             lambda: save_report(table, "changes", changes_between(before, after)),
         )
         return _Trial(column, before, after, footprints)

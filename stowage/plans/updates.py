@@ -11,7 +11,7 @@ from stowage.operators.backlog import Backlog, update_id_of, with_update_stamps
 from stowage.operators.lookup import pick_payload
 from stowage.operators.maintenance import audit_references
 from stowage.operators.placement import ref_of, size_of
-from stowage.plans.common import COMMENT_SHA256, FINGERPRINTS, LOGO_BYTES, LOGO_SHA256, working_copy
+from stowage.plans.common import COMMENT_SHA256, FINGERPRINTS, LOGO_BYTES, LOGO_SHA256, stacked, working_copy
 from stowage.scratch import new_folder
 from stowage.sources import parquet
 from stowage.sources.inputs import read_input
@@ -80,8 +80,7 @@ def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a table's logo references after the logo updates, and again after compaction has freed space."""
     table = working_copy(spark, data_dir, STAMPED_CUSTOMERS.but(placement=LARGE_ONLY))
     updated = audit_references(_backlog(spark, data_dir, columns=[LOGO]).apply(table))
-    compacted = audit_references(table.compact())
-    return updated.selectExpr("'updated' AS stage", "*").union(compacted.selectExpr("'compacted'", "*"))
+    return stacked("stage", "string", {"updated": updated, "compacted": audit_references(table.compact())})
 
 
 def change_feed(spark: SparkSession, data_dir: str, transaction_name: str = UPDATE_NAME) -> DataFrame:

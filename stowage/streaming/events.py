@@ -119,15 +119,12 @@ class HourlyPageActivity(StreamSession):
 def _add_counts(target: Table, new_events: DataFrame, step: Step) -> None:
     """Add the events to the stored counts of their hours and files."""
     bucket = HOURLY_COUNTS.key
+    counts = F.expr("count_if(NOT is_split) AS n_writes"), F.expr("count_if(is_split) AS n_splits")
     # Computed even if the step is done already: a delivery's state is saved only once it has been read.
-    added = materialize(
-        new_events.groupBy(*bucket).agg(F.expr("count_if(NOT is_split)"), F.expr("count_if(is_split)"), F.lit(True))
-    )
+    added = materialize(new_events.groupBy(*bucket).agg(*counts)).withColumn("changed", F.lit(True))
     totals = (
-        target.read(HOURLY_COUNTS.stored_names)
-        .withColumn("changed", F.lit(False))
-        .union(added)
+        added.unionByName(target.read(HOURLY_COUNTS.stored_names), allowMissingColumns=True)
         .groupBy(*bucket)
-        .agg(*(F.sum(name).alias(name) for name in ("n_writes", "n_splits")), F.max("changed").alias("changed"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_writes", "n_splits")), F.bool_or("changed").alias("changed"))
     )
     target.upsert(totals.where("changed").drop("changed"), step=step, check_key=False)

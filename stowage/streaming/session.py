@@ -85,8 +85,9 @@ class StreamSession(ABC):
         return {}
 
     def _folder(self) -> str:
+        """The folder of the current generation. Each `replace` begins a new one."""
         if not self._generations.newest():
-            self.replace()
+            self._generations.add(1, {"folder": unique_name("generation")})
         return (self._home / self._generations.load(self._generations.newest())["folder"]).path
 
     def _run(self, source: DataFrame, folder: str, **trigger) -> StreamingQuery:
