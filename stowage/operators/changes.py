@@ -93,7 +93,7 @@ def reconcile(source: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 
 
 def _stored_fingerprints(base: DataFrame, spec: TableSpec) -> DataFrame:
-    columns = {field.name: fingerprint(field.name) for field in spec.variable}
+    columns = {field.name: fingerprint(field.name) for field in spec.variable if field.name not in spec.key}
     for field in spec.movable:
         ref = ref_of(field.name)
         from_ref = F.expr(f"struct({ref}.bytes AS bytes, {ref}.sha256 AS sha256)")

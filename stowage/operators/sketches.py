@@ -12,12 +12,14 @@ def distinct_pages(events: DataFrame, log2_buckets: int = 15) -> DataFrame:
     The standard error is about 1.04 over the square root of the number of buckets: 0.6% by default.
     """
     return (
-        events.dropna(subset=["database_name", "file_id", "page_id"])
-        .groupBy(F.lower("database_name").alias("database_name"), "event_name")
+        _with_merge_group(events.dropna(subset=["database_name", "file_id", "page_id"]))
+        .groupBy("merge_group", F.lower("database_name").alias("database_name"), "event_name")
         .agg(
             F.expr("count(*) AS n_events"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(file_id, page_id), {log2_buckets})) AS approx_pages"),
+            F.expr(f"hll_sketch_agg(xxhash64(file_id, page_id), {log2_buckets}) AS sketch"),
         )
+        .groupBy("database_name", "event_name")
+        .agg(F.expr("sum(n_events) AS n_events"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_pages"))
     )
 
 
@@ -30,12 +32,16 @@ def hot_pages(events: DataFrame, min_share: float) -> DataFrame:
     n_reported = math.ceil(2 / min_share)
     n_tracked = math.ceil(16 / min_share)
     return (
-        events.dropna(subset=["file_id", "page_id"])
+        _with_merge_group(events.dropna(subset=["file_id", "page_id"]))
+        .groupBy("merge_group")
         .agg(
-            F.expr(f"approx_top_k(file_id || ':' || page_id, {n_reported}, {n_tracked}) AS pages"),
             F.expr("count(*) AS n_events"),
+            F.expr(f"approx_top_k_accumulate(file_id || ':' || page_id, {n_tracked}) AS sketch"),
         )
-        .selectExpr("inline(pages)", "n_events")
+        # Grouping by a constant gives no row for no events, where there would be no sketch to read.
+        .groupBy(F.lit(True))
+        .agg(F.expr("sum(n_events) AS n_events"), F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_reported}))", "n_events")
         .where(f"count >= {0.75 * min_share}D * n_events")
         .selectExpr(
             "int(split_part(item, ':', 1)) AS file_id",
@@ -44,3 +50,9 @@ def hot_pages(events: DataFrame, min_share: float) -> DataFrame:
             "n_events",
         )
     )
+
+
+def _with_merge_group(events: DataFrame) -> DataFrame:
+    """Group the scan's tasks, whose sketches are then merged in two steps and not all in one task."""
+    n_groups = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.withColumn("merge_group", F.spark_partition_id() % n_groups)

@@ -45,4 +45,6 @@ def stream_input(spark: SparkSession, folder: str, name: str, max_delivery_bytes
     if Location(spark, path).is_file():
         # A file stream watches a folder or a pattern, so one file is given as a pattern for itself.
         path = f"{folder}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_delivery_bytes).parquet(path)
+    # By default Spark would silently skip a file that was written a week before the newest it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_delivery_bytes, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(path)

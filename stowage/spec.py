@@ -37,6 +37,8 @@ def identifier(name: str) -> str:
     """Return ``name`` in lower case, refusing anything that is unsafe in SQL or in a path."""
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a name of letters, digits and underscores")
+    if name.lower() in ("null", "true", "false", "not"):
+        raise ValueError(f"SQL would not read {name!r} as a name")
     return name.lower()
 
 

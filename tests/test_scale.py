@@ -9,7 +9,7 @@ from stowage import Field, Table, TableSpec, scratch
 from stowage.functions.values import byte_length
 from stowage.operators import joins
 from stowage.operators.models import fit_linear
-from stowage.operators.sketches import hot_pages
+from stowage.operators.sketches import distinct_pages, hot_pages
 from stowage.plans import intake, reads, space
 from stowage.sources import parquet
 from stowage.spec import LARGE_ONLY
@@ -80,6 +80,12 @@ def test_hot_pages_are_found_among_far_more_pages_than_the_sketch_tracks(spark):
     assert [row[2] for row in found] == pytest.approx([2000, 200_000], abs=300)
 
 
+def test_merged_sketches_count_many_pages_within_five_percent(spark):
+    columns = ["'Db' AS database_name", "'read' AS event_name", "1 AS file_id", "id % 200000 AS page_id"]
+    [estimate] = rows_of(distinct_pages(spark.range(0, 600_000, numPartitions=20).selectExpr(*columns)))
+    assert estimate == ("db", "read", 600_000, pytest.approx(200_000, rel=0.05))
+
+
 def test_a_fit_survives_constant_and_redundant_features(spark):
     rows = spark.range(100).selectExpr("id AS a", "2 * id AS twice", "5 AS constant", "7 + 3 * id AS label")
     model = fit_linear(rows, ["a", "twice", "constant"], "label")

@@ -42,6 +42,7 @@ def test_a_definition_survives_json(spec):
     "define",
     [
         lambda: Field("a b", "int"),
+        lambda: Field("NULL", "int"),
         lambda: Field("tags", "array<string>"),
         lambda: Identity("id", step=0),
         lambda: TableSpec((Field("a", "int"), Field("A", "int"))),

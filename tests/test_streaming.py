@@ -1,6 +1,8 @@
 """Streams give the batch answer however the input is cut, across restarts and after a failed delivery."""
 
+import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -26,7 +28,7 @@ from tests.support import assert_matches_sql, rows_of
 
 
 class Feed:
-    """A landing folder that receives one of the awkward tables in portions."""
+    """A landing folder that receives one of the awkward tables in portions, each in an older file than the last."""
 
     def __init__(self, spark, folder: Path, name: str, in_time_order: bool = False):
         self._spark, self._folder, self._name = spark, folder, name
@@ -37,7 +39,10 @@ class Feed:
 
     def deliver(self) -> int:
         portion = self.portions.pop(0)
-        write_table(self._folder / f"{self._name}.parquet" / f"{len(self.portions)}.parquet", self._name, portion)
+        file = self._folder / f"{self._name}.parquet" / f"{len(self.portions)}.parquet"
+        write_table(file, self._name, portion)
+        written_at = datetime(2020 + len(self.portions), 1, 1).timestamp()
+        os.utime(file, (written_at, written_at))
         return len(portion)
 
     def stream(self):

@@ -83,6 +83,16 @@ def test_the_change_list_names_what_differs_without_opening_a_side_table(table):
     assert rows_of(changes_between(before, table.compact())) == expected
 
 
+def test_a_text_key_and_columns_named_like_keywords_work_throughout(spark, tmp_path):
+    fields = (Field("order", "string"), Field("from", "string"), Field("value", "binary"))
+    spec = TableSpec(fields, key=("order",), placement=SPEC.placement)
+    table = Table.create(spark, str(tmp_path), spec)
+    before = table.append(frame(spark, spec.ddl, [("a", LONG, PICTURE), ("b", "short", None)]))
+    after = update_where(table, F.col("order") == "b", {"from": F.lit(LONG)}, reads=())
+    assert rows_of(changes_between(before, after)) == [("b", "from", None, "REPLACE", 5, 200)]
+    assert rows_of(table.compact().read()) == [("a", LONG, PICTURE), ("b", LONG, None)]
+
+
 def test_a_backlog_may_be_applied_in_parts_in_any_order_and_again(spark, awkward_dir):
     table = working_copy(spark, awkward_dir, STAMPED_CUSTOMERS)
     updates, lookup = read_input(spark, awkward_dir, "payload_updates"), read_input(spark, awkward_dir, "blob_data")
