@@ -57,7 +57,8 @@ def retired_folders(table: Table, keep_versions: int = 1) -> list[str]:
     """The folders that earlier versions used and the newest ``keep_versions`` do not.
 
     The library deletes no data; this is the list for a retention job. Keep enough versions for the
-    slowest reader. Folders of writes that were never committed are not listed, as one may resume.
+    slowest reader. A folder that was attached from elsewhere is listed too once its rows have been
+    rewritten. Folders of writes that were never committed are not listed, as one may resume.
     """
     in_use, retired = set(), set()
     for age, snapshot in enumerate(table.history()):

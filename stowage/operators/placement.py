@@ -86,16 +86,16 @@ def place_sizes(sized: DataFrame, spec: TableSpec) -> DataFrame:
     n_moved = _total(f"int({moves(name)})" for name in names)
     moved_bytes = _total(f"if({moves(name)}, {size_of(name)}, 0L)" for name in names)
     row_bytes = width_sql(spec.stored)
-    return with_moves(sized, spec).selectExpr(
-        "*",
-        f"{row_bytes} AS row_bytes",
-        f"{row_bytes} - {moved_bytes} + {spec.placement.ref_bytes} * {n_moved} AS base_bytes",
-        f"{moved_bytes} AS moved_bytes",
-        f"int({n_moved}) AS n_moved",
-        f"{_total(f'coalesce({size_of(name)}, 0L)' for name in large)} AS large_bytes",
-        f"{_total(f'int({size_of(name)} IS NOT NULL)' for name in large)} AS n_large",
-        f"{_tier_sql({field: moves(field.name) for field in spec.variable})} AS tier",
-    )
+    measures = {
+        "row_bytes": row_bytes,
+        "base_bytes": f"{row_bytes} - {moved_bytes} + {spec.placement.ref_bytes} * {n_moved}",
+        "moved_bytes": moved_bytes,
+        "n_moved": f"int({n_moved})",
+        "large_bytes": _total(f"coalesce({size_of(name)}, 0L)" for name in large),
+        "n_large": _total(f"int({size_of(name)} IS NOT NULL)" for name in large),
+        "tier": _tier_sql({field: moves(field.name) for field in spec.variable}),
+    }
+    return with_moves(sized, spec).withColumns({name: F.expr(sql) for name, sql in measures.items()})
 
 
 def place(rows: DataFrame, spec: TableSpec) -> DataFrame:

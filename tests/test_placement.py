@@ -60,6 +60,12 @@ def test_a_key_never_moves_and_a_row_that_cannot_fit_is_kept(spark):
     assert rows_of(placed.select("base_bytes", "moved_bytes", "tier")) == [(224, 50, "LOB")]
 
 
+def test_a_column_named_like_a_measure_is_measured_and_then_replaced(spark):
+    spec = TableSpec((Field("tier", "varchar(500)"),), placement=Placement(budget=100))
+    placed = place(frame(spark, spec.ddl, [("gold" * 50,)]), spec)
+    assert rows_of(placed.select("row_bytes", "tier")) == [(200, "ROW_OVERFLOW")]
+
+
 def test_placement_is_one_stage_of_generated_code(spark, sample_dir):
     plan = plan_of(place(spark.read.parquet(f"{sample_dir}/stored_customers.parquet"), CUSTOMERS))
     assert "Exchange" not in plan
