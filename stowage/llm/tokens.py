@@ -7,7 +7,8 @@ them. Vocabulary files are read on the driver and broadcast, so executors need n
 import base64
 import heapq
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stowage.llm.texts import bounds_of, byte_strings, owners, small_batches, split_words, text_bytes
+from stowage.llm.texts import bounds_of, byte_strings, owners, small_batches, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -31,7 +32,10 @@ LEAF_BYTES, LEAF_IDS = 6, 1024
 
 # What each worker remembers: this many encodings of short byte strings, and this much text of whole words.
 CACHE_ENTRIES, CACHED_LENGTH = 1 << 18, 48
-WORD_CACHE_BYTES = 16 << 20
+WORD_CACHE_BYTES = 24 << 20
+
+# The upper- and lower-case letters of Latin-1, none of which combines with a neighbour when normalized.
+LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.lower() != letter.upper())
 
 END_OF_DOCUMENT = 1
 
@@ -62,6 +66,62 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = ""
     )
 
 
+class WordCache:
+    """Encodes texts by running ``encode_word`` once for each different word, and gathering the results.
+
+    Texts are cut only where no token can span the cut and no split pattern looks across it: before
+    ASCII white space that follows something else, between a letter and common punctuation, and between
+    a lone line break and a letter. So a word carries the white space before it.
+    """
+
+    def __init__(self, encode_word: Callable[[str], Sequence[int]]):
+        self._encode_word = encode_word
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, and their bounds."""
+        data, bounds = text_bytes(texts)
+        cuts = self._cuts(data, bounds)
+        words = byte_strings(data, cuts).dictionary_encode()
+        if self._words.nbytes > WORD_CACHE_BYTES:
+            self._forget()
+
+        # The known words are looked up among the batch's, as those make the smaller hash table.
+        hits = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        entries, known = np.full(len(words.dictionary), -1), np.flatnonzero(hits >= 0)
+        entries[hits[known]] = known
+        new_words = words.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+        new_ids, new_bounds = [], [0]
+        for word in new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            new_ids += self._encode_word(word)
+            new_bounds.append(len(new_ids))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(new_bounds, np.array(new_ids, ID_TYPE))])
+
+        encoded = self._ids.take(entries).take(words.indices)
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
+
+    @staticmethod
+    def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+        is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+        # Other white space is two bytes that begin with C2, or three that begin with E1 to E3.
+        may_end_space = is_space.copy()
+        may_end_space[1:] |= data[:-1] == 0xC2
+        may_end_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
+
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_space[1:] & ~may_end_space[:-1]
+        is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & is_letter[1:]
+        is_cut[1:-1] |= is_letter[:-1] & (data[1:] >= ord("!")) & (data[1:] <= ord("/"))
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+
+
 class BytePairCodec:
     """Byte-level BPE as a tree reduction.
 
@@ -180,55 +240,29 @@ def decode_documents(encoded: DataFrame, ranks_path: str | Path) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-class WordEncoder:
-    """Runs a tokenizer that drops white space on each different word once, instead of on every text."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        spaced = self._tokenizer.encode(" a  b\n", add_special_tokens=False)
-        if spaced.ids != self._tokenize(pa.array(["a", "b"])).flatten().to_pylist():
-            raise ValueError("packing needs a tokenizer that splits at white space and drops it")
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts``, and their bounds."""
-        words = split_words(*text_bytes(texts))
-        if self._words.nbytes > WORD_CACHE_BYTES:
-            self._forget()
-        # The known words are looked up among the batch's, as those make the smaller hash table.
-        hits = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
-        entries = np.full(len(words.vocabulary), -1)
-        entries[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
-        new_words = words.vocabulary.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
-
-        encoded = self._ids.take(entries).take(words.codes)
-        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.bounds].astype(np.int64)
-
-    def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        spellings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = [], [np.zeros(0, np.int64)]
-        for start in range(0, len(spellings), 1024):
-            some = spellings[start : start + 1024]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.array(ids, ID_TYPE))
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
-
-
 @lru_cache(1)
-def load_word_encoder(definition: str) -> WordEncoder:
-    """The encoder for a tokenizer's JSON definition. A worker keeps it, and its cache, between tasks."""
-    return WordEncoder(definition)
+def load_word_encoder(definition: str) -> WordCache:
+    """An encoder for a word-level tokenizer's JSON definition. A worker keeps it, and its cache, between tasks."""
+    tokenizer = Tokenizer.from_str(definition)
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    prepared = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter))[0][0] for letter in LETTERS}
+    prepared[ord(" ")] = ""
+    is_plain, run_model = re.compile(f" ?[{LETTERS}]+").fullmatch, tokenizer.model.tokenize
+
+    def encode_word(word: str) -> list[int]:
+        # Normalizing and splitting take most of a tokenizer's time, and for plain letters are a table lookup.
+        if is_plain(word):
+            return [token.id for token in run_model(word.translate(prepared))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    encoder, probe = WordCache(encode_word), f"A probe, with {LETTERS}.\nIt's  42 words..."
+    if encoder.encode(pa.array([probe]))[0].tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
+        raise ValueError("packing needs a tokenizer that drops white space and splits punctuation from words")
+    return encoder
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str | Path, window: int = 2048, shard_bytes: int = 6 << 20
+    documents: DataFrame, tokenizer_path: str | Path, window: int = 2048, shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """Pack ``documents`` into sequences of ``window`` tokens, in which each stands among lexically close ones.
 
@@ -239,10 +273,11 @@ def pack_documents(
     Returns one row per piece: ``doc_id``, its ``start`` and ``length`` within the document's
     ``doc_tokens``, its ``sequence_id`` and ``offset`` there, and its ``ids``. Each document ends with
     `END_OF_DOCUMENT`, which is all that a null or empty text has. Rows without an id are left out. Rows
-    with the same id are one document, that with the greatest packed ids.
+    with the same id are one document, that with the most tokens.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    narrow_type = np.min_scalar_type(Tokenizer.from_file(str(tokenizer_path)).get_vocab_size())
     # A document counts for some bytes even if it is empty, which bounds the rows of a shard too.
     n_bytes = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(256)))).first()[0] or 0
     n_shards = n_bytes // shard_bytes + 1
@@ -251,15 +286,17 @@ def pack_documents(
         encoder = load_word_encoder(definition.value)
         for batch in small_batches(batches, 4 << 20):
             ids, bounds = encoder.encode(batch["text"])
-            ended = np.insert(ids, bounds[1:], END_OF_DOCUMENT)
-            packed = byte_strings(ended, (bounds + np.arange(len(bounds))) * ID_TYPE.itemsize)
+            ended = np.insert(ids.astype(narrow_type), bounds[1:], END_OF_DOCUMENT)
+            packed = byte_strings(ended, (bounds + np.arange(len(bounds))) * narrow_type.itemsize)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed.cast(pa.binary())})
+        pa.default_memory_pool().release_unused()
 
     def pack(shard: pa.Table) -> pa.Table:
-        order = pc.sort_indices(shard, [("doc_id", "ascending"), ("ids", "descending")]).to_numpy()
+        sized = shard.append_column("size", pc.binary_length(shard["ids"]))
+        order = pc.sort_indices(sized, [("size", "descending"), ("ids", "descending")]).to_numpy()
         doc_ids, firsts = np.unique(shard["doc_id"].to_numpy()[order], return_index=True)
         data, byte_bounds = text_bytes(shard["ids"].take(order[firsts]).combine_chunks())
-        ids, bounds = data.view(ID_TYPE), byte_bounds // ID_TYPE.itemsize
+        ids, bounds = data.view(narrow_type).astype(ID_TYPE), byte_bounds // narrow_type.itemsize
         pieces = np.array(list(fill_windows(Bm25Index(ids, bounds), np.diff(bounds), window)))
         document, start, length, sequence, offset = pieces.T
         spans = zip((bounds[document] + start).tolist(), length.tolist(), strict=True)
