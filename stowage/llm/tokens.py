@@ -131,26 +131,23 @@ class BytePairCodec:
     in the pair too. So a join re-encodes only a window around the seam, and checks the window's two ends.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._spellings = {rank: spelling for spelling, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        self._split = regex.compile(SPLIT_PATTERN).findall
         self._merge_short = lru_cache(CACHE_ENTRIES)(self.merge)
-        self._pieces: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of ``text``. No token spans two matches of the pattern, so those just concatenate."""
-        known = self._pieces.get
-        return b"".join([known(piece) or self._encode_piece(piece) for piece in self._split(text)])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        # A piece that is itself a token is that token, whether or not merges would lead to it.
-        ids = np.array([self._ranks[data]] if data in self._ranks else self.reduce(data), ID_TYPE).tobytes()
-        if len(self._pieces) >= 2 * CACHE_ENTRIES:
-            self._pieces.clear()
-        if len(data) <= CACHED_LENGTH:
-            self._pieces[piece] = ids
+        self._words = WordCache(self._encode_word)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, and their bounds."""
+        return self._words.encode(texts)
+
+    def _encode_word(self, word: str) -> list[int]:
+        """No token spans two matches of the split pattern, so joining those is plain concatenation."""
+        ids = []
+        for piece in map(str.encode, self._split(word)):
+            # A piece that is itself a token is that token, whether or not merges would lead to it.
+            ids += (self._ranks[piece],) if piece in self._ranks else self.reduce(piece)
         return ids
 
     def decode(self, ids: Sequence[int]) -> bytes:
@@ -167,7 +164,7 @@ class BytePairCodec:
 
     def join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
         """Re-encode around the seam, doubling the window on each side whose next token would not stand."""
-        if not left or not right:
+        if not left or not right or self._stand(left[-1], right[0]):
             return left + right
         n_left = n_right = 1
         while True:
@@ -205,13 +202,13 @@ class BytePairCodec:
 
 
 @lru_cache(1)
-def load_codec(rank_file: bytes, pattern: str) -> BytePairCodec:
+def load_codec(rank_file: bytes) -> BytePairCodec:
     """The codec for a file of lines "base64-token rank". A worker keeps it, and its caches, between tasks."""
     lines = (line.split() for line in rank_file.splitlines() if line)
-    return BytePairCodec({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+    return BytePairCodec({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode_documents(documents: DataFrame, ranks_path: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks_path: str | Path) -> DataFrame:
     """Add the ``ids`` of each row's ``text``, in place of any column of that name.
 
     A null or empty text has no ids. The spelling of a special token is ordinary text. Every row is
@@ -221,8 +218,9 @@ def encode_documents(documents: DataFrame, ranks_path: str | Path, pattern: str
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = load_codec(rank_file.value, pattern)
-        return pa.array((codec.encode(text.as_py() or "") for text in texts), pa.binary(), size=len(texts))
+        codec = load_codec(rank_file.value)
+        parts = (codec.encode(part["text"]) for part in small_batches([pa.record_batch({"text": texts})], 4 << 20))
+        return pa.concat_arrays([byte_strings(ids, bounds * ID_TYPE.itemsize) for ids, bounds in parts]).cast(pa.binary())
 
     return documents.withColumn("ids", encode("text"))
 
@@ -233,7 +231,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str | Path) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
-        codec = load_codec(rank_file.value, SPLIT_PATTERN)
+        codec = load_codec(rank_file.value)
         ids = (np.frombuffer(value.as_py() or b"", ID_TYPE).tolist() for value in packed)
         return pa.array(map(codec.decode, ids), pa.binary(), size=len(packed))
 
