@@ -48,11 +48,21 @@ def learn_languages(labelled: DataFrame, max_documents: int = 400, max_passages:
     reach the driver. Rows without a label or a letter teach nothing. More than `MAX_LANGUAGES` labels
     are refused.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    if not counts:
+        return {}
+
+    # Only about twice as many lots as can win are sent to a language's task, however common it is.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 48)) / (1 << 48)
+    chances = F.create_map(*(F.lit(part) for lang, count in counts for part in (lang, 2 * max_documents / count)))
+    drawn = Window.partitionBy("lang").orderBy(lot, "text")
     shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
     passages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     samples = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.where(lot < chances[F.col("lang")])
         .select("lang", "text", F.row_number().over(drawn).alias("draw"))
         .where(F.col("draw") <= max_documents)
         .select("lang", F.explode(passages).alias("passage"))
@@ -61,12 +71,9 @@ def learn_languages(labelled: DataFrame, max_documents: int = 400, max_passages:
         .where(F.col("draw") <= max_passages)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
+        .collect()
     )
-    if len(samples) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    return _without_foreign_passages(dict(samples))
+    return _without_foreign_passages(dict(sorted(samples)))
 
 
 def _without_foreign_passages(passages: Mapping[str, list[str]]) -> dict[str, str]:
