@@ -1,38 +1,57 @@
 """Run a ready-made job from the command line."""
 
 import argparse
+import importlib
 import inspect
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
-from stowage.plans.registry import jobs
+from pyspark.sql import DataFrame
+
+from stowage import plans
 from stowage.session import build_session
-from stowage.sources import parquet
+from stowage.sources.parquet import LARGE_VALUE_OPTIONS
+
+
+def jobs(package: ModuleType = plans) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``package`` that turns a session and a data folder into a DataFrame."""
+    found = {}
+    for entry in pkgutil.iter_modules(package.__path__):
+        module = importlib.import_module(f"{package.__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            takes_inputs = list(signature.parameters)[:2] == ["spark", "data_dir"]
+            if takes_inputs and signature.return_annotation is DataFrame and not name.startswith("_"):
+                found[name] = function
+    return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(package: ModuleType = plans) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="stowage", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(package).items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--output", help="write the whole result to this new folder instead of showing its start")
         command.add_argument("--master", help="the Spark master, unless the Spark installation names it")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, type=parameter.annotation, default=parameter.default, help="(%(default)s)")
+            option, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+            parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+            command.add_argument(option, default=parameter.default, help="(%(default)s)", **parsing)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, package: ModuleType = plans) -> None:
+    options = vars(build_parser(package).parse_args(arguments))
     job, output, master = options.pop("job"), options.pop("output"), options.pop("master")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     result = job(build_session(master, settings), **options)
     if output:
-        parquet.write(result, output)
+        result.write.options(**LARGE_VALUE_OPTIONS).parquet(output)
     else:
         result.show()

@@ -1,9 +1,8 @@
-"""The definitions of the customer, note and run-log tables that the ready-made jobs work on."""
+"""The tables that the ready-made jobs work on. Each input lies at ``<folder>/<name>.parquet``."""
 
 from dataclasses import replace
 
-from stowage.functions.times import millis_between_sql
-from stowage.functions.values import PLACEHOLDER_SQL
+from stowage.functions import PLACEHOLDER, fingerprint
 from stowage.spec import OVERSIZED, Field, Identity, TableSpec
 
 KEY, NATION, COMMENT, LOGO = "c_custkey", "c_nationkey", "c_comment", "c_companylogo"
@@ -27,7 +26,7 @@ MASTER = TableSpec(
 SMALL_COLUMNS = tuple(name for name in MASTER.names if name != COMMENT)
 
 LOGO_FIELD = Field(LOGO, "binary")
-LOGO_WITH_PLACEHOLDER = replace(LOGO_FIELD, default=PLACEHOLDER_SQL)
+LOGO_WITH_PLACEHOLDER = replace(LOGO_FIELD, default=f"X'{PLACEHOLDER.hex()}'")
 
 MASTER_WITH_LOGO = MASTER.with_fields(LOGO_FIELD)
 MASTER_WIDENED = MASTER.with_fields(Field("c_name", "varchar(256)"), Field(COMMENT, "varchar(8000)"))
@@ -37,6 +36,18 @@ MASTER_WIDENED = MASTER.with_fields(Field("c_name", "varchar(256)"), Field(COMME
 CUSTOMERS_BY_KEY = MASTER_WIDENED.with_fields(LOGO_WITH_PLACEHOLDER)
 CUSTOMERS = CUSTOMERS_BY_KEY.but(order=())
 
+# The lookup column from which each large customer column is set.
+PAYLOAD_SOURCES = {COMMENT: "blob_string", LOGO: "blob_binary"}
+
+# The customer table with a record of the update that last set each large column.
+STAMPED_CUSTOMERS = CUSTOMERS.with_fields(
+    *(Field(f"{name}_update_id", "bigint", bookkeeping=True) for name in PAYLOAD_SOURCES),
+    *(Field(f"{name}_updated_at", "timestamp_ntz", bookkeeping=True) for name in PAYLOAD_SOURCES),
+)
+
+# Reports show a large value by its length and digest. A read with these summaries returns them in its place.
+FINGERPRINTS = {COMMENT: fingerprint, LOGO: fingerprint}
+
 # The flag by which an offered customer says that a column was left out.
 OMITTED = {LOGO: "logo_omitted"}
 
@@ -63,6 +74,9 @@ NOTES = TableSpec(
     identity=Identity("id"),
 )
 
+# A duration counts the millisecond boundaries between its ends.
+_MILLISECONDS = "floor((({} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND) / 1000)"
+
 RUN_LOG = TableSpec(
     (
         Field("id", "bigint", nullable=False),
@@ -71,7 +85,7 @@ RUN_LOG = TableSpec(
         Field("start_date", "timestamp_ntz", nullable=False),
         Field("end_date", "timestamp_ntz"),
         Field("rows_written", "bigint"),
-        Field("diff_ms", "bigint", computed=millis_between_sql("start_date", "end_date")),
+        Field("diff_ms", "bigint", computed=" - ".join(map(_MILLISECONDS.format, ("end_date", "start_date")))),
     ),
     key=("id",),
     identity=Identity("id"),
@@ -80,11 +94,42 @@ RUN_LOG = TableSpec(
 # Ids of the two standard entries of the payload lookup.
 SMALL_PAYLOAD, LARGE_PAYLOAD = 1, 2
 
-# The lookup column from which each large customer column is set.
-PAYLOAD_SOURCES = {COMMENT: "blob_string", LOGO: "blob_binary"}
-
 # The databases in the event feed whose page activity, and whose locks and batches, are watched.
 LOAD_DATABASE, LOCK_DATABASE = "ERP_Demo", "demo_db"
 
 # The transaction name under which large values are updated.
 UPDATE_NAME = "UpdateRecord"
+
+SCHEMAS = {
+    "source_customers": MASTER.ddl,
+    "stored_customers": CUSTOMERS.ddl,
+    "customer_intake": INTAKE.ddl,
+    "blob_data": "id bigint, blob_binary binary, blob_string string",
+    "payload_updates": (
+        "update_id bigint, transaction_name string, committed_at timestamp_ntz, c_custkey bigint,"
+        " target_column string, blob_id bigint"
+    ),
+    "logo_chunks": (
+        "piece_id bigint, upload_id bigint, c_custkey bigint, chunk_no int, chunk_count int,"
+        " sent_at timestamp_ntz, chunk binary"
+    ),
+    "wide_notes": "id bigint, c1 string, c2 string",
+    "load_runs": "id bigint, name string, num_of_rows bigint, start_date timestamp_ntz, end_date timestamp_ntz",
+    "log_records": (
+        "current_lsn string, operation string, context string, transaction_id bigint,"
+        " parent_transaction_id bigint, transaction_name string, log_record_length int,"
+        " alloc_unit_name string, page_id bigint, slot_id int"
+    ),
+    "trace_events": (
+        "event_id bigint, ts timestamp_ntz, event_name string, database_name string, session_id bigint,"
+        " is_system boolean, file_id int, page_id bigint, new_page_id bigint, resource_type string,"
+        " lock_mode string, logical_reads bigint, lob_reads bigint, cpu_us bigint"
+    ),
+    "split_customers": (
+        f"{MASTER.ddl}, comment_value_id bigint, comment_bytes bigint, comment_sha256 string,"
+        " logo_value_id bigint, logo_bytes bigint, logo_sha256 string"
+    ),
+    "side_values": "value_id bigint, payload binary",
+    "nation": "n_nationkey int, n_name string",
+    "documents": "doc_id bigint, text string",
+}

@@ -1 +1 @@
-"""Reusable steps that take DataFrames or tables and know nothing about where those are stored."""
+"""The steps that several jobs share: placing and fetching values, column rules, updates, and work under skew."""

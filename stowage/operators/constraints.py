@@ -1,22 +1,47 @@
 """Column rules that Parquet does not enforce: defaults, not-null, declared widths and keys."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.functions import byte_length
 from stowage.operators.offload import REF_TYPE
 from stowage.operators.placement import ref_of
 from stowage.spec import Field, TableSpec
 
+FINDING_TYPE = "struct<column_name: string, rule: string, value_bytes: bigint, limit_bytes: bigint>"
 
-class KeyViolation(ValueError):
-    """A write was refused because it would leave a null or repeated key in the table."""
 
+class WriteRefused(ValueError):
+    """A table refused a write as a whole, and is unchanged."""
 
-def default_sql(field: Field) -> str:
-    """SQL for the value that a column gets when a writer leaves it out."""
-    return f"cast({field.default or 'NULL'} AS {field.stored_type})"
+
+class KeyViolation(WriteRefused):
+    """The write would have left a null or repeated key in the table."""
+
+
+class RuleViolation(WriteRefused):
+    """Rows of the write break column rules. ``n_rows`` counts them by column and rule."""
+
+    def __init__(self, n_rows: Mapping[tuple[str, str], int]):
+        super().__init__("; ".join(f"{n} rows break {rule} on {column}" for (column, rule), n in n_rows.items()))
+        self.n_rows = n_rows
+
+
+class Rule(NamedTuple):
+    column: str
+    name: str
+    is_broken: Column
+    limit_bytes: int | None = None
+
+
+def default_of(field: Field) -> Column:
+    """The value that a column gets when a writer leaves it out."""
+    return (F.expr(field.default) if field.default else F.lit(None)).cast(field.stored_type)
 
 
 def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -26,22 +51,21 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
     table lacks is an error unless it is named in ``keep``. In a base row, a value that has been
     set takes the place of the reference beside it.
     """
-    given = {name.lower() for name in rows.columns}
-    refs = [ref_of(field.name) for field in spec.movable]
-    if unknown := given - {*spec.stored_names, *refs, *keep}:
+    given = frozenset(name.lower() for name in rows.columns)
+    if unknown := given - {*spec.stored_names, *(ref_of(field.name) for field in spec.movable), *keep}:
         raise ValueError(f"the table stores no columns named {sorted(unknown)}")
+    return rows.select(*_base_columns(spec, given), *keep)
 
-    def value(field: Field) -> str:
-        return f"cast({field.name} AS {field.stored_type})" if field.name in given else default_sql(field)
-
-    def reference(name: str) -> str:
-        return f"if({name} IS NULL, {ref_of(name)}, NULL)" if ref_of(name) in given else f"cast(NULL AS {REF_TYPE})"
 
-    return rows.selectExpr(
-        *(f"{value(field)} AS {field.name}" for field in spec.stored),
-        *(f"{reference(field.name)} AS {ref_of(field.name)}" for field in spec.movable),
-        *keep,
-    )
+@lru_cache
+def _base_columns(spec: TableSpec, given: frozenset[str]) -> list[Column]:
+    columns = {}
+    for field in spec.stored:
+        columns[field.name] = F.col(field.name).cast(field.stored_type) if field.name in given else default_of(field)
+    for field in spec.movable:
+        ref = ref_of(field.name)
+        columns[ref] = F.when(F.isnull(field.name), F.col(ref)) if ref in given else F.lit(None).cast(REF_TYPE)
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def by_position(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -55,67 +79,62 @@ def by_position(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def with_computed(rows: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
     """Select ``columns`` from stored rows, working out those that are computed."""
-
-    def value(field: Field) -> str:
-        return f"cast({field.computed} AS {field.stored_type}) AS {field.name}" if field.computed else field.name
-
-    return rows.selectExpr(*(value(spec[name]) for name in columns))
+    fields = [spec[name] for name in columns]
+    return rows.select(*(F.expr(f.computed).cast(f.stored_type).alias(f.name) if f.computed else f.name for f in fields))
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec, omitted: Mapping[str, str]) -> DataFrame:
     """Fill defaults row by row. ``omitted`` maps a column to the flag that says it was left out."""
     return rows.withColumns(
-        {name: F.expr(f"if({flag}, {default_sql(spec[name])}, {name})") for name, flag in omitted.items()}
+        {name: F.when(F.col(flag), default_of(spec[name])).otherwise(F.col(name)) for name, flag in omitted.items()}
     )
 
 
 def is_valid(spec: TableSpec) -> Column:
     """True for a row that keeps every not-null rule and declared width, else false; never null."""
-    return F.expr(" AND ".join(f"({broken}) IS NOT TRUE" for broken in _rules(spec)) or "true")
+    return reduce(operator.and_, (~rule.is_broken.eqNullSafe(True) for rule in _rules(spec)), F.lit(True))
 
 
 def broken_rules(spec: TableSpec) -> Column:
     """An array of ``(column_name, rule, value_bytes, limit_bytes)`` for each rule that a row breaks."""
-    findings = ", ".join(f"if({broken}, {finding}, NULL)" for broken, finding in _rules(spec).items())
-    finding_type = "struct<column_name: string, rule: string, value_bytes: bigint, limit_bytes: bigint>"
-    return F.expr(f"array_compact(cast(array({findings}) AS array<{finding_type}>))")
-
+    findings = []
+    for rule in _rules(spec):
+        value_bytes = F.lit(None) if rule.limit_bytes is None else byte_length(rule.column)
+        finding = F.struct(F.lit(rule.column), F.lit(rule.name), value_bytes, F.lit(rule.limit_bytes))
+        findings.append(F.when(rule.is_broken, finding.cast(FINDING_TYPE)))
+    return F.array_compact(F.array(*findings).cast(f"array<{FINDING_TYPE}>"))
 
-def column_violations(rows: DataFrame, spec: TableSpec, identify_by: Sequence[str]) -> DataFrame:
-    """One row for each rule that a row breaks. Copies of a row are reported once."""
-    return rows.where(~is_valid(spec)).select(*identify_by, F.inline(broken_rules(spec))).distinct()
 
+def require_valid(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise `RuleViolation` if any of ``rows``, which went through `conform`, breaks a column rule."""
+    rules = _rules(spec, referring=spec.movable)
+    counts = rows.agg(*(F.count_if(rule.is_broken) for rule in rules)).first() if rules else ()
+    if n_rows := {(rule.column, rule.name): count for rule, count in zip(rules, counts, strict=True) if count}:
+        raise RuleViolation(n_rows)
 
-def split_valid(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """The rows that keep the column rules, and the others with the rules they break."""
-    valid = is_valid(spec)
-    return rows.where(valid), rows.where(~valid).withColumn("broken_rules", broken_rules(spec))
 
-
-def require_unique_key(rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> None:
-    """Raise `KeyViolation` if a key of ``rows`` is null, repeats, or is in ``stored`` already."""
+def require_unique_key(rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> int:
+    """Return the number of ``rows``, or raise `KeyViolation` if a key is null, repeats, or is in ``stored``."""
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    offenders = counts.where(" OR ".join(["_rows > 1", *(f"{name} IS NULL" for name in key)])).drop("_rows")
+    offends = reduce(operator.or_, map(F.isnull, key), F.col("_rows") > 1)
+    judged = counts.withColumn("_offends", offends)
     if stored is not None:
-        offenders = offenders.unionByName(stored.select(*key).join(counts, list(key), "left_semi"))
-    if (example := offenders.orderBy(*key).first()) is not None:
-        raise KeyViolation(f"the key {example.asDict()} is null, repeated or already stored")
+        collisions = stored.select(*key).join(counts, list(key), "left_semi")
+        judged = judged.union(collisions.select(*key, F.lit(0), F.lit(True)))
+    n_rows, example = judged.agg(F.sum("_rows"), F.min(F.when(F.col("_offends"), F.to_json(F.struct(*key))))).first()
+    if example is not None:
+        raise KeyViolation(f"the key on {', '.join(key)} is null, repeated or already stored, as in {example}")
+    return n_rows or 0
 
 
-def _rules(spec: TableSpec) -> dict[str, str]:
-    """Map the SQL test for each broken rule to the SQL for its description."""
-    rules = {}
+def _rules(spec: TableSpec, referring: Sequence[Field] = ()) -> list[Rule]:
+    """The table's column rules. For the ``referring`` columns, a reference stands in for its value."""
+    rules = []
     for field in spec.stored:
+        moved_bytes = F.col(f"{ref_of(field.name)}.bytes") if field in referring else F.lit(None)
         if not field.nullable and not (spec.identity and spec.identity.column == field.name):
-            rules[f"{field.name} IS NULL"] = _finding(field, "not_null", "NULL", "NULL")
+            rules.append(Rule(field.name, "not_null", F.isnull(field.name) & moved_bytes.isNull()))
         if field.max_bytes is not None:
-            length = f"octet_length({field.name})"
-            rules[f"{length} > {field.max_bytes}"] = _finding(field, "max_bytes", length, str(field.max_bytes))
+            too_long = F.coalesce(byte_length(field.name), moved_bytes) > field.max_bytes
+            rules.append(Rule(field.name, "max_bytes", too_long, field.max_bytes))
     return rules
-
-
-def _finding(field: Field, rule: str, value_bytes: str, limit_bytes: str) -> str:
-    return (
-        f"named_struct('column_name', '{field.name}', 'rule', '{rule}',"
-        f" 'value_bytes', bigint({value_bytes}), 'limit_bytes', bigint({limit_bytes}))"
-    )

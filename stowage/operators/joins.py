@@ -7,7 +7,7 @@ times over.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -31,8 +31,8 @@ def fits_broadcast(n_bytes: float) -> bool:
 
 def measured(side: DataFrame) -> Measured:
     """Materialize ``side``, and return it with its number of rows and the bytes they take in memory."""
-    size, n_bytes = Observation(), F.expr(f"sum(bigint({_row_bytes(side.schema)})) AS n_bytes")
-    side = materialize(side.observe(size, F.expr("count(*) AS n_rows"), n_bytes))
+    size, n_bytes = Observation(), F.sum(_row_bytes(side.schema)).alias("n_bytes")
+    side = materialize(side.observe(size, F.count("*").alias("n_rows"), n_bytes))
     return Measured(side, size.get["n_rows"], size.get["n_bytes"] or 0)
 
 
@@ -70,14 +70,14 @@ def lookup_join(
 
     hot = F.broadcast(_hot_keys(rows if keys is None else keys, on))
 
-    def with_salt(keyed: DataFrame, salt: str) -> DataFrame:
+    def with_salt(keyed: DataFrame, salt: Column) -> DataFrame:
         marked = keyed.join(hot, F.struct(*on) == F.col("_hot_key"), "left").fillna({"_n_salts": 1})
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_n_salts")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
 
     # The salt depends on the row alone, so a retried task sends each row where it went before.
-    hashed = ", ".join(f"`{field.name}`" for field in rows.schema if not isinstance(field.dataType, BinaryType))
-    spread = with_salt(rows, f"pmod(xxhash64({hashed}), _n_salts)")
-    repeated = with_salt(side, "explode(sequence(0, _n_salts - 1))")
+    hashed = [f"`{field.name}`" for field in rows.schema if not isinstance(field.dataType, BinaryType)]
+    spread = with_salt(rows, F.pmod(F.xxhash64(*hashed), F.col("_n_salts")))
+    repeated = with_salt(side, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
     return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -86,18 +86,18 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     n_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.struct(*on).alias("_hot_key")).count()
     n_salts = F.ceil(F.col("count") * n_pieces / counts.agg(F.sum("count")).scalar())
-    return counts.select("_hot_key", n_salts.alias("_n_salts")).where("_n_salts > 1")
+    return counts.select("_hot_key", n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)
 
 
-def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    """SQL for the memory that one row takes: a word for each field, plus its variable bytes."""
-    terms = [str(8 * (len(schema) + 1))]
+def _row_bytes(schema: StructType, prefix: str = "") -> Column:
+    """The memory that one row takes: a word for each field, plus its variable bytes."""
+    total = F.lit(8 * (len(schema) + 1)).cast("bigint")
     for field in schema:
         column = f"{prefix}`{field.name}`"
         if isinstance(field.dataType, StructType):
-            terms.append(_row_bytes(field.dataType, f"{column}."))
+            total += _row_bytes(field.dataType, f"{column}.")
         elif isinstance(field.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length({column}), 0L)")
+            total += F.coalesce(F.octet_length(column), F.lit(0))
         elif isinstance(field.dataType, (ArrayType, MapType)):
             raise TypeError(f"cannot measure the collection column {field.name}")
-    return " + ".join(terms)
+    return total

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stowage.functions.values import byte_length, sha256
-from stowage.operators.joins import lookup_join
+from stowage.functions import byte_length
+from stowage.operators.joins import fits_broadcast, lookup_join
 from stowage.operators.placement import moves, ref_of, size_of, with_moves, with_sizes
 from stowage.spec import TableSpec
 
@@ -55,29 +55,27 @@ def base_rows(rows: DataFrame, spec: TableSpec, write_id: str) -> DataFrame:
     """
     if not spec.movable:
         return rows
-    columns = {name: name for name in rows.columns}
+    cells = {}
     for name in (field.name for field in spec.movable):
-        ref = ref_of(name)
-        columns[name] = f"if({moves(name)}, NULL, {name}) AS {name}"
-        columns[ref] = f"""
-            if({moves(name)},
-               named_struct('stored_in', coalesce({ref}.stored_in, '{write_id}'),
-                            'sha256', coalesce({ref}.sha256, sha2({name}, 256)),
-                            'bytes', {size_of(name)}),
-               NULL) AS {ref}"""
-    return with_moves(with_sizes(rows, spec), spec).selectExpr(*columns.values())
+        ref, leaves = F.col(ref_of(name)), F.col(moves(name))
+        reference = F.struct(
+            F.coalesce(ref["stored_in"], F.lit(write_id)).alias("stored_in"),
+            F.coalesce(ref["sha256"], F.sha2(name, 256)).alias("sha256"),
+            F.col(size_of(name)).alias("bytes"),
+        )
+        cells |= {name: F.when(~leaves, F.col(name)), ref_of(name): F.when(leaves, reference)}
+    return with_moves(with_sizes(rows, spec), spec).withColumns(cells).select(*rows.columns)
 
 
 def moved_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The values that `base_rows` takes out, as ``(column_name, sha256, value)``, repeats included."""
     names = [field.name for field in spec.movable]
-    leaving = with_moves(with_sizes(rows, spec), spec).selectExpr(
-        *(f"if({moves(name)}, cast({name} AS binary), NULL) AS {name}" for name in names)
-    )
     return (
-        leaving.unpivot([], names, "column_name", "value")
-        .where("value IS NOT NULL")
-        .selectExpr("column_name", "sha2(value, 256) AS sha256", "value")
+        with_moves(with_sizes(rows, spec), spec)
+        .select(*(F.when(F.col(moves(name)), F.col(name).cast("binary")).alias(name) for name in names))
+        .unpivot([], names, "column_name", "value")
+        .where(F.isnotnull("value"))
+        .select("column_name", F.sha2("value", 256).alias("sha256"), "value")
     )
 
 
@@ -93,7 +91,7 @@ def always_moves(value: Column, spec: TableSpec, name: str) -> Column:
 
 def pending_ref(value: Column) -> Column:
     """A reference to ``value`` for the next write, which must be given the value as ``shared``."""
-    return F.struct(F.lit(None), sha256(value), byte_length(value)).cast(REF_TYPE)
+    return F.struct(F.lit(None), F.sha2(value, 256), byte_length(value)).cast(REF_TYPE)
 
 
 def summarize(base: DataFrame, summaries: Summaries) -> DataFrame:
@@ -108,24 +106,35 @@ def rehydrate(base: DataFrame, sides: Mapping[str, Side], spec: TableSpec, summa
 
     A column named in ``summaries`` must have been through `summarize`. Its moved values get the
     same treatment before the join, once per stored value, so no value is ever shuffled.
+
+    Sides that are too large to broadcast are joined only to the rows that refer to one of them. The
+    other rows, usually most, go straight from the scan to the result.
     """
-    rows = base
-    # Unbounded columns come last so that their values pass through no further join.
-    for name in sorted(sides, key=lambda name: spec[name].large):
-        side, ref = sides[name], ref_of(name)
-        value, n_bytes = F.col("value").cast(spec[name].stored_type), side.n_values * SIDE_ROW_BYTES
-        if name in summaries:
-            value = summaries[name](value)
-        else:
-            n_bytes += side.value_bytes
-        stored = side.rows.select(F.expr("stored_in || sha256 AS _address"), F.struct(value.alias("v")).alias("_found"))
-        address = f"{ref}.stored_in || {ref}.sha256 AS _address"
-        restored = f"""
-            CASE WHEN {ref} IS NULL THEN {name}
-                 WHEN _found IS NOT NULL THEN _found.v
-                 ELSE raise_error('the side table of {name} lacks the value ' || {ref}.sha256) END"""
-        joined = lookup_join(
-            rows.selectExpr("*", address), stored, ["_address"], "left", n_bytes=n_bytes, keys=base.selectExpr(address)
-        )
-        rows = joined.withColumn(name, F.expr(restored)).drop("_address", "_found")
-    return rows
+    n_bytes = {
+        name: side.n_values * SIDE_ROW_BYTES + (0 if name in summaries else side.value_bytes)
+        for name, side in sides.items()
+    }
+
+    def restore(rows: DataFrame, names: list[str]) -> DataFrame:
+        keys = rows
+        # Unbounded columns come last so that their values pass through no further join.
+        for name in sorted(names, key=lambda name: spec[name].large):
+            ref, value = F.col(ref_of(name)), F.col("value").cast(spec[name].stored_type)
+            found = F.struct((summaries[name](value) if name in summaries else value).alias("value"))
+            stored = sides[name].rows.select(F.concat("stored_in", "sha256").alias("_address"), found.alias("_found"))
+            address = F.concat(ref["stored_in"], ref["sha256"]).alias("_address")
+            restored = (
+                F.when(ref.isNull(), F.col(name))
+                .when(F.isnotnull("_found"), F.col("_found.value"))
+                .otherwise(F.raise_error(F.concat(F.lit(f"the side table of {name} lacks the value "), ref["sha256"])))
+            )
+            joined = lookup_join(
+                rows.select("*", address), stored, ["_address"], "left", n_bytes=n_bytes[name], keys=keys.select(address)
+            )
+            rows = joined.withColumn(name, restored).drop("_address", "_found")
+        return rows
+
+    if shuffled := [name for name in sides if not fits_broadcast(n_bytes[name])]:
+        refers = F.coalesce(*map(ref_of, shuffled)).isNotNull()
+        base = base.where(~refers).unionByName(restore(base.where(refers), shuffled))
+    return restore(base, [name for name in sides if name not in shuffled])

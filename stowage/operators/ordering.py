@@ -4,17 +4,23 @@ A plain window sends each group, or without a group the whole table, through one
 are range-partitioned on group and order together, which cuts a large group into as many slices
 as it needs. Each slice is worked on alone and then corrected by what the slices before it carry
 over. The corrections are one row per shuffle partition, so they are safe to broadcast.
+
+Rows that are ordered by links to a parent, not by a sort key, are resolved by `climb`.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from stowage.scratch import materialize
+from stowage.operators.joins import fits_broadcast, lookup_join
+from stowage.scratch import materialize, new_folder
 
 Order = Sequence[Column | str]
 
+# What a node takes in the table that a jump looks it up in: three integers and a row header.
+LINK_BYTES = 32
+
 
 def number_rows(rows: DataFrame, order: Order, name: str = "row_no", start: int = 1, step: int = 1) -> DataFrame:
     """Number all rows in ``order`` without gaps. The result's partitions are in that order too."""
@@ -22,14 +28,15 @@ def number_rows(rows: DataFrame, order: Order, name: str = "row_no", start: int
     sliced = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position")
+        .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
+    rows_before = F.sum("n_rows").over(Window.orderBy("_slice")) - F.col("n_rows")
     offsets = (
         sliced.groupBy("_slice")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("min(_position) AS first_position"))
-        .selectExpr("_slice", "sum(n_rows) OVER (ORDER BY _slice) - n_rows - first_position AS _offset")
+        .agg(F.count("*").alias("n_rows"), F.min("_position").alias("first_position"))
+        .select("_slice", (rows_before - F.col("first_position")).alias("_offset"))
     )
-    number = F.expr(f"{start} + {step} * (_position + _offset)")
+    number = start + step * (F.col("_position") + F.col("_offset"))
     return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, number.alias(name))
 
 
@@ -77,12 +84,13 @@ def look_back(
     handed_on = {name: F.when(F.col("_closes"), followed_by(name, F.col(name), own)) for name, own in values.items()}
     carried = F.struct(*(so_far(name, value).over(earlier_slices).alias(name) for name, value in handed_on.items()))
     carries = (
-        sliced.where("_opens OR _closes")
+        sliced.where(F.col("_opens") | F.col("_closes"))
         .select("_opens", F.col("_slice").alias("_into"), group.alias("_group"), carried.alias("_carry"))
-        .where("_opens")
+        .where(F.col("_opens"))
         .drop("_opens")
     )
-    joined = sliced.join(F.broadcast(carries), F.expr("_slice = _into") & (group == F.col("_group")), "left")
+    goes_on = (F.col("_slice") == F.col("_into")) & (group == F.col("_group"))
+    joined = sliced.join(F.broadcast(carries), goes_on, "left")
     return joined.select(
         *rows.columns, *(followed_by(name, F.col(f"_carry.{name}"), F.col(name)).alias(name) for name in values)
     )
@@ -95,9 +103,76 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int, na
     within ``spark.sql.optimizer.windowGroupLimitThreshold``, so a hot group costs nothing extra.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, rank).where(f"{name} <= {n}")
+    return rows.withColumn(name, rank).where(F.col(name) <= n)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """For each key, the one row that is greatest in the columns ``by``."""
     return top_per_group(rows, keys, [F.desc(name) for name in by], 1, "_rank").drop("_rank")
+
+
+def climb(links: DataFrame, weight: str | None = None) -> DataFrame:
+    """Follow ``links`` to their roots. They have one row per integer ``node`` with a ``parent``, and no cycles.
+
+    Returns ``node``, ``root`` and ``depth``, the number of steps between them. With ``weight``, a
+    column of ``links``, it adds ``total``: the node's weight plus that of all its descendants.
+
+    This is pointer jumping: each pass multiplies how far a node can see. A pass writes only the nodes
+    that were still climbing, and the amounts that they hand up.
+    """
+    spark, folder = links.sparkSession, new_folder(links.sparkSession, "climb")
+    weights = [F.col(weight).cast("bigint").alias("total")] if weight else []
+    moved = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"), *weights)
+    depth, reach, arrived = F.col("depth"), 1, moved.limit(0)
+    n_climbing = n_bytes = None
+    while True:
+        # Here ``root`` is the ancestor ``reach`` steps up, or the real root if that is nearer, and
+        # ``total`` covers the descendants fewer than ``reach`` steps down. A row without a root is
+        # an amount for a node that arrived in an earlier pass.
+        seen = Observation()
+        observed = moved.observe(seen, F.count("*").alias("all"), F.count(F.when(depth == reach, 1)).alias("climbing"))
+        # A written table, unlike a checkpoint, also resets the size estimate that each self-join squares.
+        observed.write.parquet(f"{folder}/{reach}")
+        moved = spark.read.schema(moved.schema).parquet(f"{folder}/{reach}")
+        arrived, climbing = arrived.unionByName(moved.where(~depth.eqNullSafe(reach))), moved.where(depth == reach)
+        if not seen.get["climbing"]:
+            return _merge_totals(arrived).where(F.col("root").isNotNull()) if weight else arrived
+        if seen.get["climbing"] == n_climbing:
+            raise ValueError("no node reached its root in a whole pass, so the parent links form a cycle")
+        n_bytes = n_bytes or seen.get["all"] * LINK_BYTES
+        # Further jumps through the same broadcast cost no further stage.
+        n_jumps = 3 if fits_broadcast(n_bytes) else 1
+        moved = _jump(climbing, arrived.where(depth.isNotNull()).unionByName(climbing), reach, n_jumps, n_bytes)
+        reach, n_climbing = (n_jumps + 1) * reach, seen.get["climbing"]
+
+
+def _jump(climbing: DataFrame, nodes: DataFrame, reach: int, n_jumps: int, n_bytes: int) -> DataFrame:
+    """Let each climbing node go on, ``n_jumps`` times, as far as the ancestor that it has reached can see."""
+    above = nodes.select("node", "root", "depth").toDF("root", "next_root", "further")
+
+    # ``passed`` collects the node and its ancestors that are a whole number of ``reach`` steps up.
+    walks = climbing.withColumn("passed", F.array("node"))
+    for jump in range(1, n_jumps + 1):
+        passed = F.when(F.col("depth") == jump * reach, F.array_append("passed", F.col("root")))
+        walks = (
+            lookup_join(walks, above, ["root"], "left", n_bytes=n_bytes)
+            .withColumns(
+                {
+                    "root": F.coalesce("next_root", "root"),
+                    "depth": F.col("depth") + F.zeroifnull("further"),
+                    "passed": passed.otherwise(F.col("passed")),
+                }
+            )
+            .drop("next_root", "further")
+        )
+    if "total" not in climbing.columns:
+        return walks.drop("passed")
+
+    # Each walker keeps its own row, and hands its total to the ancestors it passed.
+    shares = walks.select(F.posexplode("passed").alias("place", "node"), "root", "depth", "total")
+    own_only = {name: F.when(F.col("place") == 0, F.col(name)) for name in ("root", "depth")}
+    return _merge_totals(shares.withColumns(own_only))
+
+
+def _merge_totals(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("node").agg(F.max("root"), F.max("depth"), F.sum("total")).toDF("node", "root", "depth", "total")

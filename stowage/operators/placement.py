@@ -7,12 +7,14 @@ The functions work on plain rows and on the base rows of a written table alike.
 moved value is null and has a reference beside it, in the column named by `ref_of`.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.spec import ROW_BUDGET, Field, Placement, TableSpec
+from stowage.functions import byte_length
+from stowage.spec import Field, Placement, TableSpec
 
 IN_ROW, ROW_OVERFLOW, LOB = TIERS = ("IN_ROW", "ROW_OVERFLOW", "LOB")
 
@@ -34,12 +36,7 @@ def moves(name: str) -> str:
 
 def with_sizes(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the length of each variable-width value, wherever it is stored; null for null."""
-
-    def length(name: str) -> str:
-        inline = f"cast(octet_length({name}) AS bigint)"
-        return f"coalesce({ref_of(name)}.bytes, {inline})" if ref_of(name) in rows.columns else inline
-
-    return rows.selectExpr("*", *(f"{length(field.name)} AS {size_of(field.name)}" for field in spec.variable))
+    return rows.withColumns(_sizes(spec, _referring(rows, spec)))
 
 
 def with_moves(sized: DataFrame, spec: TableSpec) -> DataFrame:
@@ -50,52 +47,12 @@ def with_moves(sized: DataFrame, spec: TableSpec) -> DataFrame:
     leaves first. A value no longer than a reference is never worth moving, and one that is
     already stored apart stays apart.
     """
-    policy = spec.placement
-
-    def already_apart(field: Field) -> str:
-        if field in spec.movable and field.large and policy.large_apart:
-            return f"{size_of(field.name)} IS NOT NULL"
-        return f"{ref_of(field.name)} IS NOT NULL" if ref_of(field.name) in sized.columns else "false"
-
-    if policy.budget is None:
-        return sized.selectExpr("*", *(f"{already_apart(field)} AS {moves(field.name)}" for field in spec.variable))
-
-    held = [f"_{field.name}_held" for field in spec.movable]
-    staying = width_sql([field for field in spec.stored if field not in spec.movable])
-
-    def leaves(field: Field) -> str:
-        if field not in spec.movable:
-            return "false"
-        position = spec.movable.index(field)
-        own = held[position]
-        earlier = [f"if({other} >= {own}, {policy.ref_bytes}L, {other})" for other in held[:position]]
-        later = [f"if({other} > {own}, {policy.ref_bytes}L, {other})" for other in held[position + 1 :]]
-        width_at_its_turn = " + ".join([staying, own, *earlier, *later])
-        return f"{already_apart(field)} OR ({own} > {policy.ref_bytes}L AND {width_at_its_turn} > {policy.budget}L)"
-
-    in_row = (f"if({already_apart(f)}, {policy.ref_bytes}L, coalesce({size_of(f.name)}, 0L))" for f in spec.movable)
-    return sized.selectExpr("*", *(f"{width} AS {name}" for width, name in zip(in_row, held))).selectExpr(
-        *sized.columns, *(f"({leaves(field)}) AS {moves(field.name)}" for field in spec.variable)
-    )
+    return sized.withColumns(move_decisions(spec, _referring(sized, spec)))
 
 
 def place_sizes(sized: DataFrame, spec: TableSpec) -> DataFrame:
     """`place` for rows that carry only the lengths of their values, as named by `size_of`."""
-    names = [field.name for field in spec.variable]
-    large = [field.name for field in spec.variable if field.large]
-    n_moved = _total(f"int({moves(name)})" for name in names)
-    moved_bytes = _total(f"if({moves(name)}, {size_of(name)}, 0L)" for name in names)
-    row_bytes = width_sql(spec.stored)
-    measures = {
-        "row_bytes": row_bytes,
-        "base_bytes": f"{row_bytes} - {moved_bytes} + {spec.placement.ref_bytes} * {n_moved}",
-        "moved_bytes": moved_bytes,
-        "n_moved": f"int({n_moved})",
-        "large_bytes": _total(f"coalesce({size_of(name)}, 0L)" for name in large),
-        "n_large": _total(f"int({size_of(name)} IS NOT NULL)" for name in large),
-        "tier": _tier_sql({field: moves(field.name) for field in spec.variable}),
-    }
-    return with_moves(sized, spec).withColumns({name: F.expr(sql) for name, sql in measures.items()})
+    return with_moves(sized, spec).withColumns(_measures(spec))
 
 
 def place(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -109,45 +66,90 @@ def place(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Base rows are described as they were written: a value counts as moved if it has a reference.
     """
-    if any(ref_of(field.name) in rows.columns for field in spec.variable):
+    if _referring(rows, spec):
         spec = spec.but(placement=Placement(budget=None, ref_bytes=spec.placement.ref_bytes))
     return place_sizes(with_sizes(rows, spec), spec)
 
 
-def stored_tier(spec: TableSpec) -> Column:
-    """The tier of a base row, from its references alone, without reading any of its values."""
-    return F.expr(_tier_sql({field: f"{ref_of(field.name)} IS NOT NULL" for field in spec.movable}))
+def footprint(placed: DataFrame, by: Sequence[str] = (), **further: Column) -> DataFrame:
+    """Rows and bytes per group and tier, and any ``further`` aggregates, for rows that went through `place`.
 
+    ``payload_bytes`` and ``n_payloads`` cover the non-null values of unbounded columns, wherever
+    they are. A value counts once for each row that carries it, even if it is stored only once.
+    """
+    return placed.groupBy(*by, "tier").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("n_moved").alias("n_moved"),
+        F.sum("n_large").alias("n_payloads"),
+        F.sum("base_bytes").alias("base_bytes"),
+        F.max("base_bytes").alias("max_base_bytes"),
+        F.sum("moved_bytes").alias("moved_bytes"),
+        F.sum("large_bytes").alias("payload_bytes"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
+    )
 
-def width_sql(fields: Sequence[Field]) -> str:
-    """SQL for the bytes that ``fields`` take in a row that went through `with_sizes`."""
-    lengths = (f"coalesce({size_of(field.name)}, 0L)" for field in fields if field.fixed_bytes is None)
-    return _total(lengths, sum(field.fixed_bytes or 0 for field in fields))
 
+def width_of(fields: Sequence[Field]) -> Column:
+    """The bytes that ``fields`` take in a row that went through `with_sizes`."""
+    fixed = F.lit(sum(field.fixed_bytes or 0 for field in fields)).cast("bigint")
+    return sum((F.zeroifnull(size_of(field.name)) for field in fields if field.fixed_bytes is None), fixed)
 
-def row_width(rows: DataFrame, spec: TableSpec, budget: int = ROW_BUDGET) -> DataFrame:
-    """Each row's key and width, and how that compares with ``budget``. A row exactly at it fits."""
-    width = width_sql(spec.stored)
-    return with_sizes(rows, spec).selectExpr(
-        *spec.key, f"{width} AS row_bytes", f"{width} > {budget} AS over_budget", f"{budget} - {width} AS spare_bytes"
-    )
 
+def tier_of(fields: Sequence[Field]) -> Column:
+    """The highest tier among the values of ``fields``, in a row that went through `with_moves`."""
+    large_first = sorted(fields, key=lambda field: not field.large)
+    tiers = (F.when(F.col(moves(field.name)), LOB if field.large else ROW_OVERFLOW) for field in large_first)
+    return F.coalesce(*tiers, F.lit(IN_ROW))
 
-def classify_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key and variable-width column, with the value's length and its own tier."""
-    values = ", ".join(
-        f"named_struct('column_name', '{field.name}', 'value_bytes', {size_of(field.name)},"
-        f" 'tier', {_tier_sql({field: moves(field.name)})})"
-        for field in spec.variable
-    )
-    return with_moves(with_sizes(rows, spec), spec).selectExpr(*spec.key, f"inline(array({values}))")
+
+def _referring(rows: DataFrame, spec: TableSpec) -> tuple[Field, ...]:
+    """The columns that have a reference beside them in ``rows``."""
+    return tuple(field for field in spec.variable if ref_of(field.name) in rows.columns)
+
+
+# The expressions below take hundreds of calls into the JVM to build, and every write needs them again.
 
 
-def _tier_sql(moved: dict[Field, str]) -> str:
-    large = " OR ".join(test for field, test in moved.items() if field.large) or "false"
-    bounded = " OR ".join(test for field, test in moved.items() if not field.large) or "false"
-    return f"CASE WHEN {large} THEN '{LOB}' WHEN {bounded} THEN '{ROW_OVERFLOW}' ELSE '{IN_ROW}' END"
+@lru_cache
+def _sizes(spec: TableSpec, referring: tuple[Field, ...]) -> dict[str, Column]:
+    sizes = {field: byte_length(field.name) for field in spec.variable}
+    sizes |= {field: F.coalesce(f"{ref_of(field.name)}.bytes", sizes[field]) for field in referring}
+    return {size_of(field.name): size for field, size in sizes.items()}
 
 
-def _total(terms: Iterable[str], start: int = 0) -> str:
-    return "(" + " + ".join([f"{start}L", *terms]) + ")"
+@lru_cache
+def move_decisions(spec: TableSpec, referring: tuple[Field, ...] = ()) -> dict[str, Column]:
+    """The columns that `with_moves` adds. Only the references of the ``referring`` columns are heeded."""
+    policy = spec.placement
+    apart = dict.fromkeys(spec.variable, F.lit(False))
+    apart |= {field: F.isnotnull(ref_of(field.name)) for field in referring}
+    if policy.large_apart:
+        apart |= {field: F.isnotnull(size_of(field.name)) for field in spec.movable if field.large}
+
+    leaves = dict(apart)
+    if policy.budget is not None:
+        held = [F.when(apart[f], policy.ref_bytes).otherwise(F.zeroifnull(size_of(f.name))) for f in spec.movable]
+        staying = width_of([field for field in spec.stored if field not in spec.movable])
+        for position, (field, own) in enumerate(zip(spec.movable, held, strict=True)):
+            earlier = (F.when(other >= own, policy.ref_bytes).otherwise(other) for other in held[:position])
+            later = (F.when(other > own, policy.ref_bytes).otherwise(other) for other in held[position + 1 :])
+            width_at_its_turn = sum((*earlier, *later), staying + own)
+            leaves[field] |= (own > policy.ref_bytes) & (width_at_its_turn > policy.budget)
+    return {moves(field.name): decision for field, decision in leaves.items()}
+
+
+@lru_cache
+def _measures(spec: TableSpec) -> dict[str, Column]:
+    names, large = [field.name for field in spec.variable], [field for field in spec.variable if field.large]
+    zero, row_bytes = F.lit(0).cast("bigint"), width_of(spec.stored)
+    n_moved = sum((F.col(moves(name)).cast("int") for name in names), F.lit(0))
+    moved_bytes = sum((F.when(F.col(moves(name)), F.col(size_of(name))).otherwise(0) for name in names), zero)
+    return {
+        "row_bytes": row_bytes,
+        "base_bytes": row_bytes - moved_bytes + spec.placement.ref_bytes * n_moved,
+        "moved_bytes": moved_bytes,
+        "n_moved": n_moved,
+        "large_bytes": width_of(large),
+        "n_large": sum((F.isnotnull(size_of(field.name)).cast("int") for field in large), zero),
+        "tier": tier_of(spec.variable),
+    }

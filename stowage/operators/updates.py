@@ -1,17 +1,120 @@
-"""Set columns on the rows of a table that match a condition or a key."""
+"""Change a written table: append numbered or literal rows, set columns, make a covering copy, list what changed."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import measured
-from stowage.operators.lookup import Payload
-from stowage.operators.offload import Shared
+from stowage.functions import fingerprint
+from stowage.operators.constraints import default_of
+from stowage.operators.joins import lookup_join, measured
+from stowage.operators.offload import REF_TYPE, Shared, always_moves, pending_ref
+from stowage.operators.ordering import Order, number_rows
 from stowage.operators.placement import ref_of, size_of, with_sizes
 from stowage.scratch import materialize
+from stowage.sources.catalog import CatalogTable
+from stowage.sources.parquet import near_values_of
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
+from stowage.spec import Field, TableSpec
+
+# The largest lookup value that may become a literal, which passes through the driver and into every task.
+MAX_LITERAL_BYTES = 4 << 20
+
+
+def next_identity(table: Table | CatalogTable) -> int:
+    """The number that the next appended row gets: one step past the last that is stored."""
+    identity = table.spec.identity
+    furthest = F.max if identity.step > 0 else F.min
+    last = table.read([identity.column]).agg(furthest(identity.column)).first()[0]
+    return identity.start if last is None else last + identity.step
+
+
+def append_with_identity(table: Table | CatalogTable, rows: DataFrame, order: Order) -> None:
+    """Append ``rows``, numbering them in ``order`` without gaps. Stored rows keep their numbers.
+
+    Columns that the table lacks may be used in ``order``, and are then left out.
+    """
+    spec = table.spec
+    numbered = number_rows(rows, order, spec.identity.column, next_identity(table), spec.identity.step)
+    columns = [name for name in numbered.columns if name.lower() in spec.names]
+    table.append(numbered.select(*columns), check_key=spec.identity.column not in spec.key)
+
+
+def insert_values(table: Table | CatalogTable, *rows: Mapping[str, object]) -> None:
+    """Append a few literal rows, each a mapping from column to a Python value or a constant expression."""
+    spec = table.spec
+    if unknown := {name for row in rows for name in row} - set(spec.names):
+        raise ValueError(f"the table stores no columns named {sorted(unknown)}")
+    if spec.identity:
+        first = next_identity(table)
+        rows = [{**row, spec.identity.column: first + n * spec.identity.step} for n, row in enumerate(rows)]
+
+    def cell(row: Mapping[str, object], field: Field) -> Column:
+        value = row.get(field.name, default_of(field))
+        # As a literal, a datetime would be read in the local zone.
+        return F.lit(str(value) if isinstance(value, datetime) else value).cast(field.stored_type).alias(field.name)
+
+    literals = F.array(*(F.struct(*(cell(row, field) for field in spec.stored)) for row in rows))
+    numbered_key = spec.identity is not None and spec.identity.column in spec.key
+    table.append(table.spark.tvf.inline(literals), check_key=not numbered_key)
+
+
+def not_yet_loaded(rows: DataFrame, table: Table, guard: str) -> DataFrame:
+    """The ``rows`` whose ``guard`` value no row of the table has, which makes a load safe to repeat.
+
+    Only the guard column of the table is read, and only near the values that ``rows`` have.
+    """
+    current = table.snapshot()
+    if not current.version.layers:
+        return rows
+    loaded = current.read([guard]).where(near_values_of(rows, guard)).distinct()
+    return lookup_join(rows, loaded, [guard], "left_anti")
+
+
+@dataclass(frozen=True)
+class Payload:
+    """One lookup value, as the ``cells`` to set in each row and the ``shared`` values to write once."""
+
+    found: bool
+    cells: dict[str, Column]
+    shared: Shared
+
+
+def as_cells(value: Column, spec: TableSpec, name: str) -> dict[str, Column]:
+    """The base-row cells for putting ``value`` in column ``name``.
+
+    A value that is sure to leave its row travels as a reference, so it is hashed and stored once.
+    """
+    if spec[name] not in spec.movable:
+        return {name: value}
+    apart = always_moves(value, spec, name)
+    return {name: F.when(~apart, value), ref_of(name): F.when(apart, pending_ref(value))}
+
+
+def pick_payload(lookup: DataFrame, payload_id: int, source: str, spec: TableSpec, name: str) -> Payload:
+    """Take column ``source`` of the lookup row with ``payload_id``, for column ``name`` of a table.
+
+    The one cell becomes a literal, so attaching it to a table of any size needs no join. A value over
+    `MAX_LITERAL_BYTES` is refused unless the table keeps it apart, as every row would get a copy.
+    """
+    chosen = lookup.where(F.col("id") == payload_id).select(F.col(source).alias("value"))
+    cells = as_cells(F.col("value"), spec, name)
+    too_large = (F.octet_length(cells[name]) > MAX_LITERAL_BYTES).eqNullSafe(True)
+    cells |= {name: F.when(~too_large, cells[name]), "_too_large": too_large}
+    matches = chosen.select(*(cell.alias(column) for column, cell in cells.items())).take(2)
+    if len(matches) > 1:
+        raise ValueError(f"the lookup has several rows with id {payload_id}")
+    if not matches:
+        return Payload(False, {}, {})
+    if matches[0]["_too_large"]:
+        raise ValueError(f"payload {payload_id} is too large to copy into every row; give the table a row budget")
+    literals = {name: F.lit(matches[0][name]).cast(spec[name].stored_type)}
+    if (ref := matches[0].asDict().get(ref_of(name))) is None:
+        return Payload(True, literals, {})
+    return Payload(True, literals | {ref_of(name): F.struct(*map(F.lit, ref)).cast(REF_TYPE)}, {name: chosen})
 
 
 def update_where(
@@ -38,10 +141,10 @@ def update_where(
     visible = [column for column in spec.stored_names if reads is None or column in (*spec.key, *reads)]
     replaced = {*assignments, *map(ref_of, assignments)}
     changed = (
-        current.fetch(with_sizes(base.selectExpr("*", "struct(*) AS _old"), spec), visible)
+        current.fetch(with_sizes(base.withColumn("_old", F.struct(*base.columns)), spec), visible)
         .select("_old", *visible, *(size_of(field.name) for field in spec.variable))
         .withColumn("_matches", condition)
-        .where("_matches")
+        .where(F.col("_matches"))
         .select(
             *(f"_old.{column}" for column in base.columns if column not in replaced),
             *(value.alias(column) for column, value in assignments.items()),
@@ -58,15 +161,84 @@ def update_from(
     return update_where(table, condition, payload.cells, reads=reads, name=name, shared=payload.shared)
 
 
-def base_rows_of(current: Snapshot, keys: DataFrame) -> DataFrame:
-    """The base rows whose keys occur in ``keys``. A few keys are found without shuffling the table."""
-    return current.join_base(measured(keys.select(*current.spec.key).distinct()), "left_semi")
-
+def update_by_key(
+    table: Table, changes: DataFrame, *, name: str | None = None, keys: DataFrame | None = None
+) -> Snapshot:
+    """Set the columns of ``changes``, which has one row per key, on the stored rows with those keys.
 
-def update_by_key(table: Table, changes: DataFrame, *, name: str | None = None) -> Snapshot:
-    """Set the columns of ``changes``, which has one row per key, on the stored rows with those keys."""
+    If ``changes`` are costly to compute, pass ``keys`` with the same keys, and they are computed only once.
+    """
     current = table.snapshot()
     key = list(current.spec.key)
     assigned = [column for column in changes.columns if column not in key]
-    untouched = base_rows_of(current, changes).drop(*assigned, *map(ref_of, assigned))
-    return table.upsert(materialize(untouched.join(changes.hint("merge"), key)), name=name, based_on=current)
+    affected = current.join_base(measured((changes if keys is None else keys).select(*key).distinct()), "left_semi")
+    updated = affected.drop(*assigned, *map(ref_of, assigned)).join(changes.hint("merge"), key)
+    return table.upsert(materialize(updated), name=name, based_on=current)
+
+
+def covering_spec(spec: TableSpec, by: Sequence[str], include: Sequence[str]) -> TableSpec:
+    """The definition of a covering copy: a second table, ordered by ``by``, with all that a certain read needs.
+
+    The key is part of the order, so a value of ``by`` with a large share of the rows is spread
+    over many files and tasks.
+    """
+    order = (*by, *spec.key)
+    return spec.but(order=order, identity=None).select(*order, *include)
+
+
+def build_covering_copy(source: Snapshot, path: str, by: Sequence[str], include: Sequence[str]) -> Table:
+    """Write a covering copy of a table, with the same placement and its own copy of the moved values."""
+    spec = covering_spec(source.spec, by, include)
+    base = source.fetch(source.base, by).select(*spec.names, *(ref_of(field.name) for field in spec.movable))
+    rows, shared = source.detach(base)
+    copy = Table.create(source.spark, path, spec)
+    copy.append(rows, shared=shared, check_key=False)
+    return copy
+
+
+def changes_between(before: Snapshot, after: Snapshot) -> DataFrame:
+    """`list_changes` for the variable-width columns of two versions of one table.
+
+    No side table is read, as references hold the fingerprints. If ``after`` only added layers,
+    just the keys in those layers are compared.
+    """
+    spec, key, n_common = after.spec, list(after.spec.key), len(before.version.layers)
+    old, new = before.base, after.base
+    if after.version.layers[:n_common] == before.version.layers:
+        added = after.only(after.version.layers[n_common:])
+        old, new = old.join(added.base_with_deletions().select(*key), key, "left_semi"), added.base
+
+    def fingerprints(version: Snapshot) -> Column:
+        columns = {field.name: fingerprint(field.name) for field in spec.variable if field.name not in key}
+        for field in version.spec.movable:
+            ref = F.col(ref_of(field.name))
+            from_ref = F.struct(ref["bytes"].alias("bytes"), ref["sha256"].alias("sha256"))
+            columns[field.name] = F.when(ref.isNull(), columns[field.name]).otherwise(from_ref)
+        return F.struct(*(value.alias(name) for name, value in columns.items()))
+
+    old, new = old.select(*key, fingerprints(before).alias("old")), new.select(*key, fingerprints(after).alias("new"))
+    return list_changes(old.join(new, key, "full"), key, after.version.name)
+
+
+def list_changes(pairs: DataFrame, key: Sequence[str], name: str | None) -> DataFrame:
+    """One row per key and column whose value differs between the structs of fingerprints ``old`` and ``new``.
+
+    ``operation`` is SET if the old value was null, CLEAR if the new one is, and else REPLACE.
+    """
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("was"), F.col(f"new.{c}").alias("now"))
+        for c in pairs.schema["old"].dataType.names
+    ]
+    operation = F.when(F.isnull("was.bytes"), "SET").when(F.isnull("now.bytes"), "CLEAR").otherwise("REPLACE")
+    return (
+        pairs.select(*key, F.inline(F.array(*cells)))
+        .where(~F.equal_null("was.sha256", "now.sha256"))
+        .select(
+            *key,
+            "column_name",
+            F.lit(name).cast("string").alias("transaction_name"),
+            operation.alias("operation"),
+            F.col("was.bytes").alias("old_bytes"),
+            F.col("now.bytes").alias("new_bytes"),
+        )
+    )

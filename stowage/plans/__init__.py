@@ -1,5 +1,6 @@
 """Ready-made jobs. Each takes a session and the folder of the input tables and returns a DataFrame.
 
-Whatever a job writes goes to a new folder under ``spark.checkpoint.dir``. A module named
-``*_sql`` states the results of the module beside it in DuckDB SQL, for the tests to compare with.
+Whatever a job writes goes to a new folder under ``spark.checkpoint.dir``, unless it takes a ``home``.
+A module named ``*_sql`` states the results of the module beside it in DuckDB SQL, for the tests to
+compare with.
 """

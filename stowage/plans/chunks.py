@@ -1,53 +1,68 @@
-"""Jobs that store large values as bounded pieces, and that assemble uploaded pieces into logos."""
+"""Jobs that store large values as bounded pieces, and that assemble uploaded pieces into logos.
+
+Uploaded pieces may be late, repeated, resent or lost. A piece has a ``piece_id``, an ``upload_id``, the
+key of the row it is meant for, ``chunk_no``, ``chunk_count``, ``sent_at`` and its bytes in ``chunk``. Of
+two pieces the later one is that with the greater ``sent_at``, then ``piece_id``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.concurrency import together
-from stowage.functions.values import byte_length, sha256
-from stowage.model import CUSTOMERS, KEY, LOGO
-from stowage.operators.chunks import chunk_values, restore_values
-from stowage.operators.uploads import Uploads
-from stowage.plans.common import FINGERPRINTS, LOGO_BYTES, LOGO_SHA256, save_report, working_copy
-from stowage.scratch import new_folder
-from stowage.sources import parquet
-from stowage.sources.inputs import read_input
+from stowage.functions import byte_length
+from stowage.model import CUSTOMERS, FINGERPRINTS, KEY, LOGO, SCHEMAS
+from stowage.operators.joins import broadcast_if_small, lookup_join
+from stowage.operators.ordering import latest_per_key
+from stowage.operators.updates import update_by_key
+from stowage.scratch import materialize, new_folder
+from stowage.sources.parquet import LARGE_VALUE_OPTIONS
+from stowage.sources.table import Table
 from stowage.spec import Field
 
+CHUNK_BYTES = 8000
+UPLOAD_STATE = ("upload_id", KEY, "chunk_count", "n_present", "complete")
+
 
 def chunk_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every logo as numbered pieces, and describe the pieces as read back."""
-    pieces = chunk_values(read_input(spark, data_dir, "stored_customers"), [KEY], LOGO)
-    return parquet.write(pieces, new_folder(spark, "logo_chunks")).select(
-        KEY, "chunk_no", "chunk_count", byte_length("chunk").alias("chunk_bytes"), sha256("chunk").alias("chunk_sha256")
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    path = new_folder(spark, "logo_chunks")
+    chunk_values(customers, [KEY], LOGO).write.options(**LARGE_VALUE_OPTIONS).parquet(path)
+    return spark.read.parquet(path).select(
+        KEY,
+        "chunk_no",
+        "chunk_count",
+        byte_length("chunk").alias("chunk_bytes"),
+        F.sha2("chunk", 256).alias("chunk_sha256"),
     )
 
 
 def text_chunk_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document as byte pieces, restore the texts from those, and describe the restored texts."""
-    documents = read_input(spark, data_dir, "documents")
-    pieces = parquet.write(chunk_values(documents, ["doc_id"], "text"), new_folder(spark, "text_chunks"))
+    documents = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    path = new_folder(spark, "text_chunks")
+    chunk_values(documents, ["doc_id"], "text").write.options(**LARGE_VALUE_OPTIONS).parquet(path)
     text = F.col("value").cast("string")
-    restored = restore_values(pieces, ["doc_id"]).select(
+    restored = restore_values(spark.read.parquet(path), ["doc_id"]).select(
         "doc_id",
         "n_chunks",
         byte_length(text).alias("text_bytes"),
         F.length(text).cast("bigint").alias("text_chars"),
-        sha256(text).alias("text_sha256"),
+        F.sha2(text, 256).alias("text_sha256"),
     )
     return documents.select("doc_id").join(restored, "doc_id", "left").fillna({"n_chunks": 0})
 
 
 def assemble_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the uploads to a table, the complete ones with their logos, and describe each."""
-    uploads = Uploads.of(read_input(spark, data_dir, "logo_chunks"), KEY)
-    return describe_uploads(parquet.write(uploads.with_values(), new_folder(spark, "uploads")))
-
-
-def describe_uploads(uploads: DataFrame) -> DataFrame:
-    """Show uploads by their state, and by the length and digest of the logo."""
-    state = ["upload_id", KEY, "chunk_count", "n_present", "complete"]
-    return uploads.select(*state, byte_length("value").alias("logo_bytes"), sha256("value").alias("logo_sha256"))
+    pieces = spark.read.schema(SCHEMAS["logo_chunks"]).parquet(f"{data_dir}/logo_chunks.parquet")
+    uploads = Uploads(pieces.withColumn("filled", F.isnotnull("chunk"))).with_values(pieces)
+    path = new_folder(spark, "uploads")
+    uploads.write.options(**LARGE_VALUE_OPTIONS).parquet(path)
+    written = spark.read.schema(uploads.schema).parquet(path)
+    return written.select(*UPLOAD_STATE, byte_length("value").alias("logo_bytes"), F.sha2("value", 256).alias("logo_sha256"))
 
 
 def attach_uploaded_logos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,16 +70,109 @@ def attach_uploaded_logos(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Uploads that are incomplete or have no stored customer are saved as a report.
     """
-    spec = CUSTOMERS.with_fields(Field("upload_id", "bigint", bookkeeping=True))
-    table, uploads = together(
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    pieces = spark.read.schema(SCHEMAS["logo_chunks"]).parquet(f"{data_dir}/logo_chunks.parquet")
+    home, spec = new_folder(spark, "uploads"), CUSTOMERS.with_fields(Field("upload_id", "bigint", bookkeeping=True))
+    table = Table.create(spark, f"{home}/customers", spec, f"{home}/values")
+    stored, uploads = together(
         spark,
-        lambda: working_copy(spark, data_dir, spec),
-        lambda: Uploads.of(read_input(spark, data_dir, "logo_chunks"), KEY),
+        lambda: table.append(customers, check_key=False),
+        lambda: Uploads(pieces.withColumn("filled", F.isnotnull("chunk"))),
+    )
+
+    newest = latest_per_key(uploads.status.where(F.col("complete") & F.isnotnull(KEY)), [KEY], ["sent_at", "piece_id"])
+    logos = uploads.assemble(newest, pieces).select(KEY, "upload_id", F.col("value").alias(LOGO))
+    unusable = (
+        lookup_join(uploads.status, stored.read([KEY]).withColumn("stored", F.lit(True)), [KEY], "left")
+        .select("upload_id", KEY, "complete", F.isnotnull("stored").alias("key_stored"))
+        .where(~(F.col("complete") & F.col("key_stored")))
     )
-    customers = table.read([KEY])
     updated, _ = together(
         spark,
-        lambda: uploads.attach(table, LOGO),
-        lambda: save_report(table, "unusable_uploads", uploads.unusable(customers)),
+        lambda: update_by_key(table, logos, name="attach uploads", keys=newest),
+        lambda: unusable.write.parquet(f"{table.path}/reports/unusable_uploads"),
+    )
+    return updated.read([KEY, "upload_id", LOGO], FINGERPRINTS).select(
+        KEY, "upload_id", F.col(LOGO).bytes.alias("logo_bytes"), F.col(LOGO).sha256.alias("logo_sha256")
+    )
+
+
+def chunk_values(rows: DataFrame, key: Sequence[str], column: str, size: int = CHUNK_BYTES) -> DataFrame:
+    """One row per piece of ``column``: the key, ``chunk_no`` from 0, ``chunk_count`` and ``chunk``.
+
+    Text is cut as bytes, even inside a character. An empty value gives one empty piece and a
+    null gives none, so that the two stay distinct.
+    """
+    if size < 1:
+        raise ValueError("a chunk must hold at least one byte")
+    chunk = F.substring("_value", F.col("chunk_no") * size + 1, size)
+    return (
+        rows.where(F.isnotnull(column))
+        .select(*key, F.col(column).cast("binary").alias("_value"))
+        .withColumn("chunk_count", F.greatest(F.ceil(F.octet_length("_value") / size).cast("int"), F.lit(1)))
+        .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), F.col("chunk_count") - 1)))
+        .select(*key, "chunk_no", "chunk_count", chunk.alias("chunk"))
+    )
+
+
+def join_chunks(chunks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Undo `chunk_values`: the key, ``n_chunks`` and the binary ``value``. Copies of a piece count once.
+
+    Copies are folded before the one shuffle, so a group is no larger than the cell it becomes.
+    """
+    # An ordered aggregate has no form in the column API.
+    in_order = F.expr("listagg(chunk) WITHIN GROUP (ORDER BY chunk_no)")
+    return (
+        chunks.groupBy(*key)
+        .agg(F.collect_set(F.struct("chunk_no", "chunk")).alias("_pieces"))
+        .select(*key, F.inline("_pieces"))
+        .groupBy(*key)
+        .agg(F.count("*").cast("int").alias("n_chunks"), in_order.alias("value"))
     )
-    return updated.read([KEY, "upload_id", LOGO], FINGERPRINTS).selectExpr(KEY, "upload_id", LOGO_BYTES, LOGO_SHA256)
+
+
+def restore_values(chunks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`join_chunks` for pieces without copies, which spares values of one piece the shuffle."""
+    whole = chunks.where(F.col("chunk_count") == 1).select(*key, "chunk_count", "chunk")
+    return join_chunks(chunks.where(F.col("chunk_count") > 1), key).union(whole)
+
+
+class Uploads:
+    """The state of the uploads among ``pieces``, which need only say whether they are ``filled``, not with what.
+
+    ``status`` has one row per upload. Its latest piece gives the key, ``chunk_count``, ``sent_at``
+    and ``piece_id``. For each announced chunk number the latest piece counts, and ``n_present`` is
+    how many of those are filled. An upload is ``complete`` if none is missing.
+    """
+
+    def __init__(self, pieces: DataFrame):
+        piece = F.struct("sent_at", "piece_id", KEY, "chunk_count", "filled")
+        self._slots = materialize(pieces.groupBy("upload_id", "chunk_no").agg(F.max(piece).alias("piece")))
+        self._present = F.col("piece.filled") & (F.col("chunk_no") >= 0) & (F.col("chunk_no") < F.col("chunk_count"))
+        latest = self._slots.groupBy("upload_id").agg(F.max("piece").alias("latest"))
+        headers = latest.select("upload_id", "latest.*").drop("filled")
+        self.status = materialize(
+            lookup_join(self._slots, headers, ["upload_id"])
+            .groupBy(*headers.columns)
+            .agg(F.count_if(self._present).alias("n_present"))
+            .withColumn("complete", (F.col("n_present") > 0) & (F.col("n_present") == F.col("chunk_count")))
+        )
+
+    def assemble(self, chosen: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The complete uploads among ``chosen``, some rows of ``status``, each with its ``value`` from ``pieces``.
+
+        While the ids of the used pieces fit a broadcast, all others are dropped in the scan, and the used
+        ones are shuffled once.
+        """
+        used = (
+            lookup_join(self._slots, chosen.where(F.col("complete")), ["upload_id"])
+            .where(self._present)
+            .select(F.col("piece.piece_id").alias("used_id"), *chosen.columns)
+        )
+        chunks = pieces.select(F.col("piece_id").alias("used_id"), "chunk_no", "chunk")
+        return join_chunks(chunks.join(broadcast_if_small(used), "used_id"), chosen.columns).drop("n_chunks")
+
+    def with_values(self, pieces: DataFrame) -> DataFrame:
+        """All rows of ``status`` with their ``value``, which is null unless the upload is complete."""
+        incomplete = self.status.where(~F.col("complete"))
+        return self.assemble(self.status, pieces).unionByName(incomplete, allowMissingColumns=True)

@@ -1,88 +1,288 @@
-"""Jobs that check offered customers, bring them into the stored table, and compare that with the master."""
+"""Jobs that check offered customers, bring them into the stored table, and compare that with the master.
+
+An offer has the table's columns, an ``intake_id``, a ``batch_id`` and a ``received_at`` time.
+Rows with the same ``intake_id`` are redeliveries of one offer. ``omitted`` maps a column to the
+flag by which a sender says that it left the column out, which differs from sending null.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions.values import byte_length, sha256, value_state
-from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO, MASTER, NATION, OMITTED, SMALL_COLUMNS
-from stowage.operators import constraints, intake
-from stowage.operators.changes import reconcile
-from stowage.operators.copies import covering_spec, refresh_covering_copy
-from stowage.plans.common import COMMENT_SHA256, FINGERPRINTS, LOGO_SHA256, fingerprinted, stacked, working_copy
-from stowage.sources.inputs import read_input
+from stowage.concurrency import together
+from stowage.functions import byte_length, fingerprint, value_state
+from stowage.model import COMMENT, CUSTOMERS, FINGERPRINTS, INTAKE, KEY, LOGO, MASTER, NATION, OMITTED, SMALL_COLUMNS
+from stowage.operators import constraints
+from stowage.operators.constraints import WriteRefused, broken_rules, is_valid
+from stowage.operators.joins import broadcast_if_small, lookup_join, measured
+from stowage.operators.ordering import latest_per_key
+from stowage.operators.placement import ref_of
+from stowage.operators.updates import covering_spec
+from stowage.scratch import materialize, new_folder
+from stowage.sources.parquet import LARGE_VALUE_OPTIONS
+from stowage.sources.snapshot import Snapshot
+from stowage.sources.table import Table
 from stowage.spec import LARGE_ONLY
 
+ARRIVAL = ("received_at", "intake_id")
+
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each offer whose logo was left out the placeholder; a logo sent as null stays null."""
-    offers = constraints.apply_defaults(read_input(spark, data_dir, "customer_intake"), CUSTOMERS, OMITTED)
-    return offers.select(
-        "intake_id",
-        KEY,
-        F.col(OMITTED[LOGO]).alias("defaulted"),
-        value_state(F.col(LOGO)).alias("logo_state"),
-        byte_length(LOGO).alias("logo_bytes"),
-        sha256(LOGO).alias("logo_sha256"),
-    ).distinct()
+    offers = spark.read.schema(INTAKE.ddl).parquet(f"{data_dir}/customer_intake.parquet")
+    return (
+        constraints.apply_defaults(offers, CUSTOMERS, OMITTED)
+        .select(
+            "intake_id",
+            KEY,
+            F.col(OMITTED[LOGO]).alias("defaulted"),
+            value_state(F.col(LOGO)).alias("logo_state"),
+            byte_length(LOGO).alias("logo_bytes"),
+            F.sha2(LOGO, 256).alias("logo_sha256"),
+        )
+        .distinct()
+    )
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offered keys that would break the primary key, among the offers or against stored customers."""
-    offers, stored = read_input(spark, data_dir, "customer_intake"), read_input(spark, data_dir, "stored_customers")
-    return intake.key_violations(offers, stored, CUSTOMERS.key)
+    offers = spark.read.schema(INTAKE.ddl).parquet(f"{data_dir}/customer_intake.parquet")
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    return (
+        offers.where(F.isnotnull(KEY))
+        .select(KEY, "batch_id", "intake_id")
+        .distinct()
+        .groupBy(KEY)
+        .agg(
+            F.count("*").alias("n_offers"),
+            F.count_distinct("batch_id").alias("n_batches"),
+            F.min("intake_id").alias("first_intake_id"),
+        )
+        .join(customers.select(KEY, F.lit(True).alias("already_stored")), KEY, "left")
+        .fillna({"already_stored": False})
+        .where((F.col("n_offers") > 1) | F.col("already_stored"))
+    )
 
 
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offered values that are null where they must not be, or wider than their column."""
-    return constraints.column_violations(read_input(spark, data_dir, "customer_intake"), CUSTOMERS, ["intake_id"])
+    offers = spark.read.schema(INTAKE.ddl).parquet(f"{data_dir}/customer_intake.parquet")
+    return offers.where(~is_valid(CUSTOMERS)).select("intake_id", F.inline(broken_rules(CUSTOMERS))).distinct()
 
 
 def validated_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the offers that the stored table's rules admit, and return what became of each."""
-    table = working_copy(spark, data_dir)
-    offers = read_input(spark, data_dir, "customer_intake")
-    outcomes = intake.validated_append(table, offers, OMITTED, quarantine=f"{table.path}_quarantine")
-    logos = table.read([KEY, LOGO], {LOGO: byte_length})
-    loaded = outcomes.where("outcome = 'loaded'").join(logos, KEY, "left")
-    every_offer = loaded.unionByName(outcomes.where("outcome != 'loaded'"), allowMissingColumns=True)
-    return every_offer.selectExpr("intake_id", KEY, "outcome", f"{LOGO} AS logo_bytes")
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    offers = spark.read.schema(INTAKE.ddl).parquet(f"{data_dir}/customer_intake.parquet")
+    home = new_folder(spark, "validated_append")
+    table = Table.create(spark, f"{home}/customers", CUSTOMERS, f"{home}/values")
+    table.append(customers, check_key=False)
+    table.enforce_rules()
+
+    outcomes = append_offers(table, offers, OMITTED, quarantine=f"{home}/quarantine")
+    is_loaded = F.col("outcome") == "loaded"
+    return (
+        outcomes.where(is_loaded)
+        .join(table.read([KEY, LOGO], {LOGO: byte_length}), KEY, "left")
+        .unionByName(outcomes.where(~is_loaded), allowMissingColumns=True)
+        .select("intake_id", KEY, "outcome", F.col(LOGO).alias("logo_bytes"))
+    )
+
+
+def append_offers(table: Table, offers: DataFrame, omitted: Mapping[str, str], quarantine: str) -> DataFrame:
+    """Append the offers that the table's rules admit, and write the others to the folder ``quarantine``.
+
+    Returns each offer's id, key and ``outcome``: invalid if it breaks a column rule, key_stored,
+    key_repeated if a valid offer of its key arrived earlier, or loaded.
+    """
+    current = table.snapshot()
+    spec, key = current.spec, list(current.spec.key)
+
+    # Outcomes are decided on ids alone, so the offers' bytes are shuffled once, by their unique id.
+    brief = materialize(offers.select(*ARRIVAL, *key, is_valid(spec).alias("valid")).distinct())
+    first_offers = (
+        brief.where(F.col("valid"))
+        .groupBy(*key)
+        .agg(F.min(F.struct(*ARRIVAL)).intake_id.alias("first_id"))
+        .join(current.base.select(*key, F.lit(True).alias("stored")), key, "left")
+    )
+    outcome = (
+        F.when(~F.col("valid") | F.isnull("first_id"), "invalid")
+        .when(F.col("stored"), "key_stored")
+        .when(F.col("intake_id") != F.col("first_id"), "key_repeated")
+        .otherwise("loaded")
+    )
+    outcomes = lookup_join(brief, first_offers, key, "left").select("intake_id", *key, outcome.alias("outcome"))
+    judged = materialize(offers.dropDuplicates(["intake_id"]).join(outcomes.drop(*key), "intake_id", "left"))
+
+    is_loaded = F.col("outcome") == "loaded"
+    refused = judged.where(~is_loaded).withColumn("broken_rules", broken_rules(spec))
+    admitted = constraints.apply_defaults(judged.where(is_loaded), spec, omitted).select(*spec.stored_names)
+    together(
+        table.spark,
+        lambda: refused.write.options(**LARGE_VALUE_OPTIONS).parquet(quarantine),
+        lambda: table.append(admitted, check_key=False, based_on=current),
+    )
+    return outcomes
+
+
+def enforced_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try six writes on a table that enforces its own rules, and show that a bad one is refused whole.
+
+    First the stored customers overwrite it. Then all the latest offers are tried as an overwrite, an
+    append and an upsert, and last the valid ones among them as an append and an upsert.
+    """
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    intake = spark.read.schema(INTAKE.ddl).parquet(f"{data_dir}/customer_intake.parquet")
+    # Offers without a key replace no others, so each is a group of its own.
+    intake = intake.withColumn("keyless_id", F.when(F.isnull(KEY), F.col("intake_id")))
+    offers = materialize(latest_per_key(intake, [KEY, "keyless_id"], ARRIVAL).select(*CUSTOMERS.names))
+    valid = is_valid(CUSTOMERS)
+
+    home = new_folder(spark, "enforced_writes")
+    table = Table.create(spark, f"{home}/customers", CUSTOMERS.but(enforced=True), f"{home}/values")
+    attempts = [
+        (table.overwrite, customers),
+        *((write, offers) for write in (table.overwrite, table.append, table.upsert)),
+        *((write, offers.where(valid)) for write in (table.append, table.upsert)),
+    ]
+    facts = []
+    for write_no, (write, rows) in enumerate(attempts, start=1):
+        collisions = rows.join(table.read([KEY]), KEY, "left_semi").where(F.lit(write == table.append))
+        try:
+            write(rows)
+            committed = True
+        except WriteRefused:
+            committed = False
+        attempt = F.lit(write_no).alias("write_no"), F.lit(committed).alias("committed")
+        read_back = table.read([LOGO], {LOGO: byte_length})
+        facts += [
+            rows.select(*attempt, F.count("*").alias("n_offered"), F.count_if(~valid).alias("n_invalid")),
+            collisions.select(*attempt, F.count("*").alias("n_collisions")),
+            read_back.select(*attempt, F.count("*").alias("n_rows"), F.zeroifnull(F.sum(LOGO)).alias("logo_bytes")),
+        ]
+    measures = ("n_offered", "n_invalid", "n_collisions", "committed", "n_rows", "logo_bytes")
+    return (
+        reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), facts)
+        .groupBy("write_no")
+        .agg(*(F.max(name).alias(name) for name in measures))
+    )
 
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the offers into the stored table, keeping logos that were left out, and return the merged table."""
-    table = working_copy(spark, data_dir)
-    offers = read_input(spark, data_dir, "customer_intake")
-    actions = intake.upsert_offers(table, offers, OMITTED, quarantine=f"{table.path}_quarantine")
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    offers = spark.read.schema(INTAKE.ddl).parquet(f"{data_dir}/customer_intake.parquet")
+    home = new_folder(spark, "upsert")
+    table = Table.create(spark, f"{home}/customers", CUSTOMERS, f"{home}/values")
+    table.append(customers, check_key=False)
+    actions = upsert_offers(table, offers, OMITTED, quarantine=f"{home}/quarantine")
     merged = table.read(summaries=FINGERPRINTS).join(actions, KEY, "left")
-    return merged.selectExpr(*SMALL_COLUMNS, COMMENT_SHA256, LOGO_SHA256, "coalesce(action, 'kept') AS action")
+    return merged.select(
+        *SMALL_COLUMNS,
+        F.col(COMMENT).sha256.alias("comment_sha256"),
+        F.col(LOGO).sha256.alias("logo_sha256"),
+        F.coalesce("action", F.lit("kept")).alias("action"),
+    )
+
+
+def upsert_offers(table: Table, offers: DataFrame, omitted: Mapping[str, str], quarantine: str) -> DataFrame:
+    """Merge the latest valid offer of each key into the table; invalid ones go to ``quarantine``.
+
+    Returns the merged keys with their ``action``, inserted or updated.
+    """
+    current = table.snapshot()
+    valid = is_valid(current.spec)
+    invalid = offers.where(~valid).dropDuplicates(["intake_id"]).withColumn("broken_rules", broken_rules(current.spec))
+    resolved, _ = together(
+        table.spark,
+        lambda: resolve_offers(current, offers.where(valid), omitted),
+        lambda: invalid.write.options(**LARGE_VALUE_OPTIONS).parquet(quarantine),
+    )
+    table.upsert(resolved.drop("stored"), check_key=False, based_on=current)
+    return resolved.select(*current.spec.key, F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("action"))
 
 
 def covering_copy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the by-nation copy from the offers, and report each nation's size, arrivals and moves."""
-    copy = working_copy(spark, data_dir, covering_spec(CUSTOMERS.but(placement=LARGE_ONLY), [NATION], [LOGO]))
-    offers = read_input(spark, data_dir, "customer_intake").where(constraints.is_valid(copy.spec))
-    merged = refresh_covering_copy(copy, offers, OMITTED)
-    movers, no_logo = merged.where(f"stored.{NATION} != {NATION}"), f"0L AS {LOGO}"
-    facts = {
-        "row": copy.read([NATION, LOGO], {LOGO: byte_length}),
-        "new": merged.where("stored IS NULL").selectExpr(NATION, no_logo),
-        "in": movers.selectExpr(NATION, no_logo),
-        "out": movers.selectExpr(f"stored.{NATION}", no_logo),
-    }
-    per_nation = stacked("fact", "string", facts).groupBy(NATION)
-    return per_nation.agg(
-        F.expr("count_if(fact = 'row') AS n_rows"),
-        F.expr(f"coalesce(sum({LOGO}), 0) AS logo_bytes"),
-        F.expr("count_if(fact = 'new') AS n_new"),
-        F.expr("count_if(fact = 'in') AS n_moved_in"),
-        F.expr("count_if(fact = 'out') AS n_moved_out"),
+    """Refresh the by-nation copy from the offers, and report each nation's size, arrivals and moves.
+
+    The base rows are sorted afresh in one commit, as a changed row may belong anywhere. Of the moved
+    values only the new ones are written.
+    """
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    offers = spark.read.schema(INTAKE.ddl).parquet(f"{data_dir}/customer_intake.parquet")
+    home, spec = new_folder(spark, "by_nation"), covering_spec(CUSTOMERS.but(placement=LARGE_ONLY), [NATION], [LOGO])
+    copy = Table.create(spark, f"{home}/by_nation", spec, f"{home}/values")
+    current = copy.append(customers.select(*spec.names), check_key=False)
+
+    merged = resolve_offers(current, offers.where(is_valid(spec)), OMITTED)
+    untouched = current.base.join(broadcast_if_small(merged.select(KEY)), KEY, "left_anti")
+    rows = untouched.unionByName(merged.drop("stored"), allowMissingColumns=True)
+    refreshed = copy.overwrite(rows, check_key=False, based_on=current)
+
+    old_nation = F.col("stored")[NATION]
+    movers = merged.where(old_nation != F.col(NATION))
+    return (
+        refreshed.read([NATION, LOGO], {LOGO: byte_length})
+        .withColumn("fact", F.lit("row"))
+        .union(merged.where(F.isnull("stored")).select(NATION, F.lit(0), F.lit("new")))
+        .union(movers.select(NATION, F.lit(0), F.lit("in")))
+        .union(movers.select(old_nation, F.lit(0), F.lit("out")))
+        .groupBy(NATION)
+        .agg(
+            F.count_if(F.col("fact") == "row").alias("n_rows"),
+            F.zeroifnull(F.sum(LOGO)).alias("logo_bytes"),
+            F.count_if(F.col("fact") == "new").alias("n_new"),
+            F.count_if(F.col("fact") == "in").alias("n_moved_in"),
+            F.count_if(F.col("fact") == "out").alias("n_moved_out"),
+        )
+    )
+
+
+def resolve_offers(current: Snapshot, offers: DataFrame, omitted: Mapping[str, str]) -> DataFrame:
+    """The row that the latest offer of each key asks for.
+
+    An omitted column keeps its stored value, by reference if it was moved. For a new key it gets
+    the column's default. The struct ``stored`` has the fixed-width columns of the row that is
+    being replaced, and is null for a new key.
+    """
+    spec, key = current.spec, list(current.spec.key)
+    latest = latest_per_key(offers.select(*spec.stored_names, *ARRIVAL, *omitted.values()), key, ARRIVAL)
+    affected = current.join_base(measured(offers.select(*key).distinct()), "left_semi")
+    stored = F.col("stored")
+    columns = {name: F.col(name) for name in spec.stored_names}
+    for name, flag in omitted.items():
+        columns[name] = F.when(F.col(flag) & stored.isNotNull(), stored[name]).otherwise(F.col(name))
+        if spec[name] in spec.movable:
+            columns[ref_of(name)] = F.when(F.col(flag), stored[ref_of(name)])
+    fixed = (stored[field.name].alias(field.name) for field in spec.stored if field not in spec.variable)
+    columns["stored"] = F.when(stored.isNotNull(), F.struct(*fixed))
+    return materialize(
+        constraints.apply_defaults(latest, spec, omitted)
+        .join(affected.select(*key, F.struct("*").alias("stored")).hint("merge"), key, "left")
+        .select(*(column.alias(name) for name, column in columns.items()))
     )
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers that the master or the stored table lacks, or in which the two differ."""
-    source = fingerprinted(read_input(spark, data_dir, "source_customers"))
-    stored = fingerprinted(read_input(spark, data_dir, "stored_customers").select(*MASTER.names))
-    growth = f"coalesce(new.{COMMENT}.bytes, 0) - coalesce(old.{COMMENT}.bytes, 0)"
-    drifted = reconcile(source, stored, MASTER.key)
-    return drifted.selectExpr(KEY, "status", "changed_columns", f"{growth} AS comment_delta")
+    """The customers that the master or the stored table lacks, or in which the two differ. Null equals only null."""
+    master = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    compared = [name for name in MASTER.names if name != KEY]
+    values = F.struct(*(fingerprint(name).alias(name) if name == COMMENT else name for name in compared))
+    source, stored = F.col("source"), F.col("stored")
+    status = F.when(stored.isNull(), "source_only").when(source.isNull(), "stored_only").otherwise("changed")
+    differing = F.concat_ws(",", *(F.when(~source[name].eqNullSafe(stored[name]), name) for name in compared))
+    return (
+        master.select(KEY, values.alias("source"))
+        .join(customers.select(KEY, values.alias("stored")), KEY, "full")
+        .where(~source.eqNullSafe(stored))
+        .select(
+            KEY,
+            status.alias("status"),
+            F.when(status == "changed", differing).alias("changed_columns"),
+            (F.zeroifnull(stored[COMMENT].bytes) - F.zeroifnull(source[COMMENT].bytes)).alias("comment_delta"),
+        )
+    )

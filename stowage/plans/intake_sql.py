@@ -72,3 +72,41 @@ SOURCE_RECONCILIATION = f"""
                coalesce(strlen(b.c_comment), 0) - coalesce(strlen(a.c_comment), 0) AS comment_delta
         FROM source_customers a FULL JOIN stored_customers b ON a.c_custkey = b.c_custkey)
     WHERE changed_columns IS DISTINCT FROM ''"""
+
+
+def _attempt(n: int, write: str, rows: str) -> str:
+    """The verdict on write ``n``, and the table as it leaves it."""
+    old = f"table_{n - 1}"
+    kept = {"overwrite": "false", "append": "true", "upsert": f"c_custkey NOT IN (SELECT c_custkey FROM {rows})"}[write]
+    return f"""
+    verdict_{n} AS MATERIALIZED (
+        SELECT {n} AS write_no, count(*) AS n_offered, count(*) FILTER (NOT offered.valid) AS n_invalid,
+               count({old}.c_custkey) FILTER ({write == "append"}) AS n_collisions,
+               n_invalid + n_collisions = 0 AS committed
+        FROM {rows} offered LEFT JOIN {old} ON offered.c_custkey = {old}.c_custkey),
+    table_{n} AS MATERIALIZED (
+        SELECT * FROM {old} WHERE NOT (SELECT committed FROM verdict_{n}) OR {kept}
+        UNION ALL SELECT * FROM {rows} WHERE (SELECT committed FROM verdict_{n}))"""
+
+
+_WRITES = [
+    (1, "overwrite", "stored"),
+    (2, "overwrite", "offers"),
+    (3, "append", "offers"),
+    (4, "upsert", "offers"),
+    (5, "append", "valid_offers"),
+    (6, "upsert", "valid_offers"),
+]
+_OUTCOMES = (f"FROM verdict_{n}, (SELECT count(*) AS n_rows, {total('logo_bytes')} FROM table_{n})" for n in range(1, 7))
+_BRIEF = f"c_custkey, {VALID_OFFER} AS valid, octet_length(c_companylogo) AS logo_bytes"
+
+ENFORCED_WRITES = f"""
+    WITH stored AS (SELECT {_BRIEF} FROM stored_customers),
+    offers AS (
+        SELECT {_BRIEF} FROM (SELECT DISTINCT * FROM customer_intake)
+        QUALIFY c_custkey IS NULL
+             OR row_number() OVER (PARTITION BY c_custkey ORDER BY received_at DESC, intake_id DESC) = 1),
+    valid_offers AS (SELECT * FROM offers WHERE valid),
+    table_0 AS (SELECT * FROM stored WHERE false),
+    {",".join(_attempt(*write) for write in _WRITES)}
+    {" UNION ALL ".join(_OUTCOMES)}"""

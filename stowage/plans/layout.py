@@ -1,55 +1,87 @@
 """Jobs that write customers in a chosen order or layout, and report on the files that result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.concurrency import together
-from stowage.model import CUSTOMERS, CUSTOMERS_BY_KEY, KEY, LOGO, MASTER, NATION
-from stowage.operators import files
-from stowage.operators.chunks import chunk_values
-from stowage.operators.copies import covering_spec
-from stowage.plans.common import COMMENT_SHA256, LOGO_BYTES, LOGO_SHA256, fingerprinted, new_table, working_copy
+from stowage.functions import byte_length
+from stowage.model import COMMENT, CUSTOMERS, CUSTOMERS_BY_KEY, KEY, LOGO, MASTER, NATION
+from stowage.operators.joins import broadcast_if_small
+from stowage.operators.updates import covering_spec
+from stowage.plans.chunks import chunk_values
 from stowage.scratch import materialize, new_folder
-from stowage.sources import parquet
-from stowage.sources.inputs import read_input
+from stowage.sources.parquet import LARGE_VALUE_OPTIONS, TARGET_FILE_BYTES
 from stowage.sources.snapshot import Snapshot
-from stowage.spec import INLINE, LARGE_ONLY, TableSpec
+from stowage.sources.table import Table
+from stowage.spec import INLINE, LARGE_ONLY
+
+INVENTORY_SCHEMA = (
+    "dataset string, file_name string, row_group int, column_name string, n_values bigint,"
+    " stored_bytes bigint, uncompressed_bytes bigint"
+)
 
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customers in key order after checking their keys, and return where each row landed."""
-    stored = _clustered(spark, data_dir, "stored_customers", CUSTOMERS_BY_KEY)
-    return fingerprinted(files.locate_rows(stored)).selectExpr(KEY, "file_no", "row_no", COMMENT_SHA256, LOGO_SHA256)
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    table = Table.create(spark, new_folder(spark, "clustered"), CUSTOMERS_BY_KEY.but(placement=INLINE))
+    return locate_rows(table.append(customers)).select(
+        KEY, "file_no", "row_no", F.sha2(COMMENT, 256).alias("comment_sha256"), F.sha2(LOGO, 256).alias("logo_sha256")
+    )
 
 
 def covering_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy by nation with the logos in its rows, so that reading a nation touches only its files."""
-    copy = working_copy(spark, data_dir, covering_spec(CUSTOMERS.but(placement=INLINE), [NATION], [LOGO]))
-    return fingerprinted(files.locate_rows(copy.snapshot())).selectExpr(KEY, NATION, "row_no", LOGO_BYTES, LOGO_SHA256)
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    spec = covering_spec(CUSTOMERS.but(placement=INLINE), [NATION], [LOGO])
+    copy = Table.create(spark, new_folder(spark, "by_nation"), spec)
+    return locate_rows(copy.append(customers.select(*spec.names), check_key=False)).select(
+        KEY, NATION, "row_no", byte_length(LOGO).alias("logo_bytes"), F.sha2(LOGO, 256).alias("logo_sha256")
+    )
 
 
 def row_locator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master in key order, and give every row's file and position, as numbers and as a label."""
-    located = files.locate_rows(_clustered(spark, data_dir, "source_customers", MASTER))
-    return located.select(KEY, "c_name", "file_no", "slot_no", "address", "row_no")
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    table = Table.create(spark, new_folder(spark, "clustered"), MASTER.but(placement=INLINE))
+    return locate_rows(table.append(customers)).select(KEY, "c_name", "file_no", "slot_no", "address", "row_no")
 
 
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master in key order, and give the row count and key range of each file."""
-    per_file = files.rows_per_file(_clustered(spark, data_dir, "source_customers", MASTER))
-    return per_file.selectExpr("file_no", "n_rows", f"least.{KEY} AS min_key", f"greatest.{KEY} AS max_key")
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    table = Table.create(spark, new_folder(spark, "clustered"), MASTER.but(placement=INLINE))
+    return file_ranges(table.append(customers)).select(
+        "file_no", "n_rows", F.col("least")[KEY].alias("min_key"), F.col("greatest")[KEY].alias("max_key")
+    )
 
 
-def file_fill(spark: SparkSession, data_dir: str, target_bytes: int = parquet.TARGET_FILE_BYTES) -> DataFrame:
-    """Store the customers, and report how full each base and side file is against the target size."""
-    stored = working_copy(spark, data_dir).snapshot()
-    return files.file_fill(files.list_files(spark, files.datasets_of(stored)), target_bytes)
+def file_fill(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Store the customers, and report how full each base and side file is. Under a quarter counts as small."""
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home = new_folder(spark, "file_fill")
+    stored = Table.create(spark, f"{home}/customers", CUSTOMERS, f"{home}/values").append(customers, check_key=False)
+    used = F.col("used_bytes")
+    return list_files(spark, datasets_of(stored)).select(
+        "dataset",
+        "file_name",
+        used,
+        F.greatest(target_bytes - used, F.lit(0)).alias("free_bytes"),
+        (used / target_bytes).alias("fill_ratio"),
+        (4 * used < target_bytes).alias("is_small"),
+    )
 
 
 def storage_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customers, and list the values and bytes of each dataset, file, row group and column in order."""
-    stored = working_copy(spark, data_dir).snapshot()
-    inventory = files.storage_inventory(files.list_files(spark, files.datasets_of(stored)))
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home = new_folder(spark, "inventory")
+    stored = Table.create(spark, f"{home}/customers", CUSTOMERS, f"{home}/values").append(customers, check_key=False)
+    inventory = read_footers(list_files(spark, datasets_of(stored)))
     return materialize(inventory).orderBy("dataset", "file_name", "row_group", "column_name")
 
 
@@ -59,35 +91,132 @@ def layout_stored_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     A full read touches every column of a layout. A narrow read touches the base rows' columns
     other than the logo and its reference.
     """
-    plain, chunk_folder = CUSTOMERS.but(placement=INLINE), new_folder(spark, "logo_chunks")
-
-    def written(spec: TableSpec) -> dict[str, list[str]]:
-        return files.datasets_of(working_copy(spark, data_dir, spec).snapshot())
-
-    inline, offloaded, without_logo, _ = together(
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home, plain = new_folder(spark, "layouts"), CUSTOMERS.but(placement=INLINE)
+    tables = {
+        "inline": Table.create(spark, f"{home}/inline", plain),
+        "offloaded": Table.create(spark, f"{home}/offloaded", CUSTOMERS.but(placement=LARGE_ONLY), f"{home}/values"),
+        "chunked": Table.create(spark, f"{home}/chunked", plain.select(*MASTER.names)),
+    }
+    together(
         spark,
-        lambda: written(plain),
-        lambda: written(CUSTOMERS.but(placement=LARGE_ONLY)),
-        lambda: written(plain.select(*MASTER.names)),
-        lambda: parquet.write(chunk_values(read_input(spark, data_dir, "stored_customers"), [KEY], LOGO), chunk_folder),
+        lambda: tables["inline"].append(customers, check_key=False),
+        lambda: tables["offloaded"].append(customers, check_key=False),
+        lambda: tables["chunked"].append(customers.drop(LOGO), check_key=False),
+        lambda: chunk_values(customers, [KEY], LOGO).write.options(**LARGE_VALUE_OPTIONS).parquet(f"{home}/chunks"),
     )
-    layouts = {"inline": inline, "offloaded": offloaded, "chunked": without_logo | {"side": [chunk_folder]}}
-    datasets = {f"{layout}/{name}": folders for layout, parts in layouts.items() for name, folders in parts.items()}
-    in_base = "endswith(dataset, '/base')"
-    narrow = f"{in_base} AND NOT startswith(column_name, '{LOGO}')"
+
+    datasets = {"chunked/side": [f"{home}/chunks"]}
+    for layout, table in tables.items():
+        datasets |= {f"{layout}/{name}": folders for name, folders in datasets_of(table.snapshot()).items()}
+    in_base, stored_bytes = F.col("dataset").endswith("/base"), F.col("stored_bytes")
+    narrow = in_base & ~F.col("column_name").startswith(LOGO)
     return (
-        files.storage_inventory(files.list_files(spark, datasets))
+        read_footers(list_files(spark, datasets))
         .groupBy(F.substring_index("dataset", "/", 1).alias("layout"))
         .agg(
-            F.expr("count(DISTINCT file_name) AS n_files"),
-            F.expr(f"sum(if({in_base}, stored_bytes, 0)) AS base_bytes"),
-            F.expr(f"sum(if({in_base}, 0, stored_bytes)) AS side_bytes"),
-            F.expr(f"sum(if({narrow}, stored_bytes, 0)) AS narrow_read_bytes"),
-            F.expr("sum(stored_bytes) AS full_read_bytes"),
-            F.expr("sum(uncompressed_bytes) AS uncompressed_bytes"),
+            F.count_distinct("file_name").alias("n_files"),
+            F.sum(F.when(in_base, stored_bytes).otherwise(0)).alias("base_bytes"),
+            F.sum(F.when(~in_base, stored_bytes).otherwise(0)).alias("side_bytes"),
+            F.sum(F.when(narrow, stored_bytes).otherwise(0)).alias("narrow_read_bytes"),
+            F.sum(stored_bytes).alias("full_read_bytes"),
+            F.sum("uncompressed_bytes").alias("uncompressed_bytes"),
+        )
+    )
+
+
+def file_ranges(table: Snapshot) -> DataFrame:
+    """One row per non-empty base file, with its row count and its least and greatest row by the stored order.
+
+    ``file_no`` numbers the files from 1 by their least row, and ``rows_before`` counts the rows of
+    all earlier files. Only this summary, one row per file, is ranked in one place.
+    """
+    position = F.struct(*table.spec.order)
+    in_order = Window.orderBy("least", "file_path")
+    return (
+        _with_file_columns(table)
+        .groupBy("file_path")
+        .agg(F.count("*").alias("n_rows"), F.min(position).alias("least"), F.max(position).alias("greatest"))
+        .select(
+            "*",
+            F.row_number().over(in_order).alias("file_no"),
+            (F.sum("n_rows").over(in_order) - F.col("n_rows")).alias("rows_before"),
         )
     )
 
 
-def _clustered(spark: SparkSession, data_dir: str, name: str, spec: TableSpec) -> Snapshot:
-    return new_table(spark, spec.but(placement=INLINE)).append(read_input(spark, data_dir, name))
+def locate_rows(table: Snapshot) -> DataFrame:
+    """The base rows with their real positions. These change on a rewrite, so they are no keys.
+
+    ``slot_no`` is the position in file ``file_no`` from 0, ``address`` both as ``(file:slot)``,
+    and ``row_no`` the position from 1 when the files are read one after another.
+    """
+    files = broadcast_if_small(file_ranges(table).select("file_path", "file_no", "rows_before"))
+    return (
+        _with_file_columns(table)
+        .join(files, "file_path")
+        .withColumn("address", F.format_string("(%d:%d)", "file_no", "slot_no"))
+        .withColumn("row_no", F.col("rows_before") + F.col("slot_no") + 1)
+        .drop("file_path", "rows_before")
+    )
+
+
+def _with_file_columns(table: Snapshot) -> DataFrame:
+    if any(layer.supersedes for layer in table.version.layers):
+        raise ValueError("the table has superseded rows in its files; compact it before asking for positions")
+    if not table.version.layers:
+        return table.base.withColumns({"file_path": F.lit(""), "slot_no": F.lit(0).cast("bigint")})
+    return table.base.select("*", "_metadata.file_path", F.col("_metadata.row_index").alias("slot_no"))
+
+
+def datasets_of(table: Snapshot) -> dict[str, list[str]]:
+    """The folders of a table by what they hold: ``base``, and ``side/<column>`` for moved values."""
+    return {"base": table.base_folders} | {f"side/{name}": folders for name, folders in table.side_folders.items()}
+
+
+def list_files(spark: SparkSession, datasets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``dataset``, ``path``, ``file_name`` and ``used_bytes`` of every Parquet file, without opening any."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    listings = [
+        reader.load(list(folders)).select(F.lit(name), "path", "length")
+        for name, folders in datasets.items()
+        if folders
+    ]
+    nothing = spark.range(0).select(F.lit(""), F.lit(""), "id").toDF("dataset", "path", "used_bytes").limit(0)
+    return reduce(DataFrame.union, listings, nothing).withColumn("file_name", F.substring_index("path", "/", -1))
+
+
+def read_footers(files: DataFrame, file_system: FileSystem | None = None) -> DataFrame:
+    """For each of `list_files`, one row per row group and column, from footers read on the executors.
+
+    PyArrow opens the files, and knows nothing of Hadoop's settings. Where its own defaults do not reach
+    the store, pass a ``file_system`` with the endpoint and credentials.
+    """
+
+    def read(batches):
+        # Self-contained, so that executors need PyArrow but not this library.
+        from urllib.parse import quote, urlsplit
+
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        text, count = pa.string(), pa.int64()
+        types = [text, text, pa.int32(), text, count, count, count]
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            if file_system:
+                uri = urlsplit(file["path"])
+                store, path = file_system, uri.path if uri.scheme == "hdfs" else uri.netloc.split("@")[0] + uri.path
+            else:
+                store, path = FileSystem.from_uri(quote(file["path"].replace("s3a://", "s3://", 1), safe=":/@"))
+            footer = pq.read_metadata(path, filesystem=store)
+            chunks = [
+                (file["dataset"], file["file_name"], group, chunk.path_in_schema, chunk.num_values,
+                 chunk.total_compressed_size, chunk.total_uncompressed_size)
+                for group in range(footer.num_row_groups)
+                for chunk in map(footer.row_group(group).column, range(footer.num_columns))
+            ]
+            if chunks:
+                yield pa.record_batch([pa.array(*column) for column in zip(zip(*chunks), types)], names=names)
+
+    names = [column.split()[0] for column in INVENTORY_SCHEMA.split(",")]
+    return files.select("dataset", "path", "file_name").mapInArrow(read, INVENTORY_SCHEMA)

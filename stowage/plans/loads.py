@@ -1,112 +1,218 @@
 """Jobs that fill tables, and show where the payloads end up and what that costs."""
 
+import hashlib
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowage.functions.times import moment
-from stowage.functions.values import fingerprint
-from stowage.model import INTAKE, KEY, LARGE_PAYLOAD, LOGO, MASTER, MASTER_WITH_LOGO, NATION, SMALL_PAYLOAD
-from stowage.operators.appends import append_with_identity, not_yet_loaded
-from stowage.operators.copies import build_covering_copy
-from stowage.operators.footprint import footprint, location_usage, read_cost
+from stowage.functions import byte_length, format_millis
+from stowage.model import (
+    INTAKE,
+    KEY,
+    LARGE_PAYLOAD,
+    LOGO,
+    LOGO_FIELD,
+    MASTER,
+    MASTER_WITH_LOGO,
+    NATION,
+    PAYLOAD_SOURCES,
+    RUN_LOG,
+    SCHEMAS,
+    SMALL_PAYLOAD,
+)
+from stowage.operators.constraints import require_unique_key
 from stowage.operators.joins import lookup_join
-from stowage.operators.loader import Loader, RunLog, append_with_logo
-from stowage.plans.common import LOGO_BYTES, new_table, save_report, stacked
-from stowage.sources.catalog import Namespace
-from stowage.sources.inputs import read_input
+from stowage.operators.placement import footprint, place, ref_of, size_of, width_of
+from stowage.operators.updates import (
+    append_with_identity,
+    build_covering_copy,
+    insert_values,
+    not_yet_loaded,
+    pick_payload,
+)
+from stowage.scratch import new_folder
+from stowage.sources.catalog import CatalogTable, Namespace
 from stowage.sources.snapshot import Snapshot
-from stowage.spec import INLINE, LARGE_ONLY, Field, Identity, TableSpec
+from stowage.sources.table import Table
+from stowage.spec import FORCED, INLINE, LARGE_ONLY, Field, Identity, TableSpec
 
 # Loads that run in two portions take what happened before this time first.
 CUTOVER = "2025-03-04 12:00:00"
 
-TIMING_SCHEMA = "location string, payload_id bigint, step string, n_rows bigint, table_bytes bigint, seconds double"
-
+TIMING_SCHEMA = (
+    "location string, payload_id bigint, step string, n_rows bigint, logo_bytes bigint, table_bytes bigint,"
+    " seconds double"
+)
+
+
+def load_with_payload(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "large logo",
+    row_count: int = 0,
+    small_picture: bool = False,
+    recreate: bool = False,
+    home: str = "",
+) -> DataFrame:
+    """Run the loader, which by default gives every customer the large logo, and return its target.
+
+    The target and the run log stay in ``home``, where later runs and readers find them by name. The
+    other arguments are those of `Loader.run`.
+    """
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    loader = Loader(loader_namespace(spark, home or new_folder(spark, "loader")), customers, lookup)
+    log = loader.run(name, row_count, small_picture, recreate)
+    loaded = loader.target.snapshot()
+    log.write.parquet(f"{loaded.path}/reports/run_log/version={loaded.version.number}")
+    return loaded.read([*MASTER.names, LOGO], {LOGO: byte_length}).withColumnRenamed(LOGO, "logo_bytes")
+
+
+def lasting_loader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the loader job twice in one home, and show that truncating keeps a table's rule and recreating drops it."""
+    home = new_folder(spark, "loader")
+    loader_namespace(spark, home).versioned_table("customers", MASTER_WITH_LOGO.but(placement=FORCED))
+
+    def run_and_reopen(name: str, recreate: bool) -> DataFrame:
+        load_with_payload(spark, data_dir, name, small_picture=True, recreate=recreate, home=home)
+        namespace = loader_namespace(spark, home)
+        n_logged = namespace.catalog_table("load_runs", RUN_LOG).read().count()
+        table = namespace.versioned_table("customers", MASTER_WITH_LOGO).snapshot()
+        return place(table.base, table.spec).select(
+            F.lit(name).alias("name"),
+            F.lit(n_logged).cast("bigint").alias("n_logged"),
+            F.count("*").alias("n_rows"),
+            F.count(ref_of(LOGO)).alias("n_logos_apart"),
+            F.zeroifnull(F.sum("base_bytes")).alias("base_bytes"),
+        )
 
-def load_with_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the loader with its defaults, which give every customer the large logo, and return the target."""
-    with Namespace.temporary(spark, "loader") as namespace:
-        loader = _loader(namespace, data_dir)
-        save_report(loader.target, "run_log", loader.run("large logo"))
-        return loader.target.read(summaries={LOGO: fingerprint}).selectExpr(*MASTER.names, LOGO_BYTES)
+    kept = run_and_reopen("kept", recreate=False)
+    return kept.unionByName(run_and_reopen("rebuilt", recreate=True))
 
 
 def logged_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload one target three times, continuing the existing run log, and return that log."""
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    earlier_runs = spark.read.schema(SCHEMAS["load_runs"]).parquet(f"{data_dir}/load_runs.parquet")
     with Namespace.temporary(spark, "reloads") as namespace:
-        loader = _loader(namespace, data_dir)
-        loader.log.table.append(read_input(spark, data_dir, "load_runs"), check_key=False)
+        loader = Loader(namespace, customers, lookup)
+        loader.log.append(earlier_runs, check_key=False)
         loader.run("first", small_picture=True, recreate=True)
         loader.run("second", row_count=1000)
         loader.run("third", small_picture=True)
-        return loader.log.table.read().selectExpr(
-            "id", "name", "num_of_rows", "rows_written", "(end_date >= start_date) IS TRUE AS finished"
-        )
+        finished = (F.col("end_date") >= F.col("start_date")).eqNullSafe(True)
+        return loader.log.read().select("id", "name", "num_of_rows", "rows_written", finished.alias("finished"))
 
 
 def default_placement_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all customers with the small logo, then with the large one; report each load's tiers and read costs."""
-    reports = {}
+    reports = []
     for payload_id, loaded in _load_each_logo(spark, data_dir, separate_location=False).items():
-        space = footprint(loaded.base, loaded.spec).select("tier", "n_rows", "base_bytes", "moved_bytes")
-        reads = read_cost(loaded, {"logo_bytes": [LOGO], "narrow_read_bytes": MASTER.names})
-        reports[payload_id] = space.join(reads, "tier")
-    return stacked("payload_id", "bigint", reports)
+        with_logo = loaded.fetch(place(loaded.base, loaded.spec), [LOGO], {LOGO: byte_length})
+        space = footprint(with_logo, logo_bytes=F.zeroifnull(F.sum(LOGO)))
+        reports.append(
+            space.join(_bytes_read(loaded, MASTER.names), "tier").select(
+                F.lit(payload_id).cast("bigint").alias("payload_id"),
+                "tier",
+                "n_rows",
+                "base_bytes",
+                "moved_bytes",
+                "logo_bytes",
+                F.col("bytes_read").alias("narrow_read_bytes"),
+            )
+        )
+    return reports[0].unionByName(reports[1])
 
 
 def separate_location_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all customers with each logo into a table with a separate location; report what reaches it."""
-    loads = _load_each_logo(spark, data_dir, separate_location=True)
-    reads = {"with_logo": MASTER_WITH_LOGO.names, "without_logo": MASTER.names}
-    bytes_read = {payload_id: read_cost(loaded, reads) for payload_id, loaded in loads.items()}
-    save_report(loads[LARGE_PAYLOAD], "bytes_read", stacked("payload_id", "bigint", bytes_read))
-    return stacked("payload_id", "bigint", {payload_id: location_usage(loaded) for payload_id, loaded in loads.items()})
+    """Load all customers with each logo into a table with a separate location; report what reaches it.
+
+    The bytes that reads with and without the logo deliver are saved beside the table.
+    """
+    usage, reads = [], []
+    for payload_id, loaded in _load_each_logo(spark, data_dir, separate_location=True).items():
+        label = F.lit(payload_id).cast("bigint").alias("payload_id")
+        usage.append(location_usage(loaded).select(label, "*"))
+        with_logo = _bytes_read(loaded, MASTER_WITH_LOGO.names).toDF("tier", "with_logo")
+        without_logo = _bytes_read(loaded, MASTER.names).toDF("tier", "without_logo")
+        reads.append(with_logo.join(without_logo, "tier").select(label, "*"))
+    reads[0].unionByName(reads[1]).write.parquet(f"{loaded.path}/reports/bytes_read")
+    return usage[0].unionByName(usage[1])
 
 
 def covering_copy_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load customers with logos kept apart, add a by-nation copy with the logo, and report what both take."""
-    table = new_table(spark, MASTER_WITH_LOGO.but(placement=LARGE_ONLY))
-    loaded = append_with_logo(table, *_customers_and_lookup(spark, data_dir), SMALL_PAYLOAD)
-    table_usage = save_report(table, "usage_before_copy", location_usage(loaded))
-    copy = build_covering_copy(loaded, f"{table.path}_by_nation", by=[NATION], include=[LOGO])
-    return stacked("copy_id", "int", {1: table_usage, 2: location_usage(copy.snapshot())})
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    home = new_folder(spark, "covering_copy")
+    table = Table.create(spark, f"{home}/customers", MASTER_WITH_LOGO.but(placement=LARGE_ONLY), f"{home}/values")
+    loaded = append_with_logo(table, customers, lookup, SMALL_PAYLOAD)
+    usage = location_usage(loaded)
+    usage.write.parquet(f"{table.path}/reports/usage_before_copy")
+    copy = build_covering_copy(loaded, f"{home}/by_nation", by=[NATION], include=[LOGO])
+    return (
+        spark.read.schema(usage.schema)
+        .parquet(f"{table.path}/reports/usage_before_copy")
+        .select(F.lit(1).alias("copy_id"), "*")
+        .unionByName(location_usage(copy.snapshot()).withColumn("copy_id", F.lit(2)))
+    )
 
 
 def layout_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time a load, scans with and without the logo and a point read, for each logo and each location.
 
-    The scan with the logo reads and digests every stored logo. ``n_rows`` is what the step wrote
-    or delivered, and ``table_bytes`` what the loaded table takes on disk.
+    A read delivers whole rows, each with its whole logo if it asks for one. ``n_rows`` is what the step
+    wrote or delivered, ``logo_bytes`` the logo bytes it delivered, and ``table_bytes`` the table's size on disk.
     """
-    customers, lookup = _customers_and_lookup(spark, data_dir)
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
     last_key = customers.agg(F.max(KEY)).first()[0]
     timings = []
     for location, payload_id in product(("default", "separate"), (SMALL_PAYLOAD, LARGE_PAYLOAD)):
-        table = new_table(spark, MASTER_WITH_LOGO, separate_location=location == "separate")
-        steps = _time_load_and_reads(partial(append_with_logo, table, customers, lookup, payload_id), last_key)
-        timings += [F.struct(*map(F.lit, (location, payload_id, *step))) for step in steps]
-    report = spark.tvf.inline(F.array(*timings).cast(f"array<struct<{TIMING_SCHEMA}>>"))
-    return report.selectExpr("*", "n_rows / seconds AS rows_per_second")
+        home = new_folder(spark, "timings")
+        side_path = f"{home}/values" if location == "separate" else None
+        table = Table.create(spark, f"{home}/customers", MASTER_WITH_LOGO, side_path)
+        start = time.perf_counter()
+        loaded = append_with_logo(table, customers, lookup, payload_id)
+        steps = [("load", loaded.n_stored_rows, None, loaded.n_stored_bytes, time.perf_counter() - start)]
+
+        reads = {
+            "scan_with_logo": loaded.read,
+            "scan_without_logo": partial(loaded.read, MASTER.names),
+            "point_read": partial(loaded.find, last_key),
+        }
+        for step, read in reads.items():
+            start, delivered = time.perf_counter(), Observation()
+            rows = read()
+            logo_bytes = F.sum(byte_length(LOGO) if LOGO in rows.columns else F.lit(0))
+            rows = rows.observe(delivered, F.count("*").alias("n_rows"), logo_bytes.alias("logo_bytes"))
+            rows.write.format("noop").mode("append").save()
+            seconds = time.perf_counter() - start
+            steps.append((step, delivered.get["n_rows"], delivered.get["logo_bytes"], loaded.n_stored_bytes, seconds))
+        timings += [F.struct(*map(F.lit, (location, payload_id, *step))).cast(f"struct<{TIMING_SCHEMA}>") for step in steps]
+    return spark.tvf.inline(F.array(*timings)).withColumn("rows_per_second", F.col("n_rows") / F.col("seconds"))
 
 
 def top_n_load(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """Fill a new table with the ``n`` customers that have the least keys, and return it with their ranks."""
-    table = new_table(spark, MASTER.but(order=(), placement=INLINE).with_fields(Field("row_no", "bigint")))
-    first = read_input(spark, data_dir, "source_customers").orderBy(KEY).limit(n)
-    return table.append(first.selectExpr("*", f"row_number() OVER (ORDER BY {KEY}) AS row_no"), check_key=False).read()
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    first = customers.orderBy(KEY).limit(n).withColumn("row_no", F.row_number().over(Window.orderBy(KEY)))
+    spec = MASTER.but(order=(), placement=INLINE).with_fields(Field("row_no", "bigint"))
+    return Table.create(spark, new_folder(spark, "first_customers"), spec).append(first, check_key=False).read()
 
 
 def assign_identity(spark: SparkSession, data_dir: str, cutover: str = CUTOVER) -> DataFrame:
     """Append all events to a table with an identity column, in two loads whose numbers continue."""
-    events = read_input(spark, data_dir, "trace_events").select("event_id", "ts")
+    events = spark.read.schema("event_id bigint, ts timestamp_ntz").parquet(f"{data_dir}/trace_events.parquet")
     spec = TableSpec.like(events).with_fields(Field("id", "bigint")).but(key=("id",), identity=Identity("id"))
-    table = new_table(spark, spec)
-    early = F.col("ts") < moment(cutover)
+    table = Table.create(spark, new_folder(spark, "numbered_events"), spec)
+    early = F.col("ts") < F.lit(cutover).cast("timestamp_ntz")
     for portion in (early, ~early):
         append_with_identity(table, events.where(portion).distinct(), order=["ts", "event_id"])
     return table.read()
@@ -117,9 +223,10 @@ def guarded_batch_load(spark: SparkSession, data_dir: str, cutover: str = CUTOVE
 
     The first run is offered the batches that had begun to arrive by ``cutover``, the others all.
     """
-    intake = read_input(spark, data_dir, "customer_intake")
-    table = new_table(spark, INTAKE.with_fields(Field("loaded_in", "int")).but(key=("intake_id",)))
-    begun = intake.where(F.col("received_at") < moment(cutover)).select("batch_id").distinct()
+    intake = spark.read.schema(INTAKE.ddl).parquet(f"{data_dir}/customer_intake.parquet")
+    spec = INTAKE.with_fields(Field("loaded_in", "int")).but(key=("intake_id",))
+    table = Table.create(spark, new_folder(spark, "batches"), spec)
+    begun = intake.where(F.col("received_at") < F.lit(cutover).cast("timestamp_ntz")).select("batch_id").distinct()
     early_batches = lookup_join(intake, begun, ["batch_id"], "left_semi")
     for run, offered in enumerate((early_batches, intake, intake), start=1):
         new_rows = not_yet_loaded(offered, table, guard="batch_id").dropDuplicates(["intake_id"])
@@ -127,50 +234,120 @@ def guarded_batch_load(spark: SparkSession, data_dir: str, cutover: str = CUTOVE
     return (
         table.read()
         .groupBy("batch_id", "loaded_in")
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum(octet_length({LOGO})), 0) AS logo_bytes"))
+        .agg(F.count("*").alias("n_rows"), F.zeroifnull(F.sum(F.octet_length(LOGO))).alias("logo_bytes"))
     )
 
 
-def _customers_and_lookup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "source_customers"), read_input(spark, data_dir, "blob_data")
+class Loader:
+    """Loads the customers of ``source``, defined by ``source_spec``, into the table ``target``, and logs each run.
 
+    The namespace's run log is created if absent, and only ever appended to.
+    """
 
-def _loader(namespace: Namespace, data_dir: str) -> Loader:
-    return Loader(namespace, *_customers_and_lookup(namespace.spark, data_dir))
+    def __init__(
+        self,
+        namespace: Namespace,
+        source: DataFrame,
+        lookup: DataFrame,
+        source_spec: TableSpec = MASTER,
+        target: str = "customers",
+    ):
+        self._namespace, self._source, self._lookup, self._target = namespace, source, lookup, target
+        self._spec = source_spec.with_fields(LOGO_FIELD)
+        self.log = namespace.catalog_table("load_runs", RUN_LOG)
+
+    @property
+    def target(self) -> Table:
+        return self._namespace.versioned_table(self._target, self._spec)
+
+    def run(self, name: str, row_count: int = 0, small_picture: bool = False, recreate: bool = False) -> DataFrame:
+        """Empty the target, load the customers with keys 1 to ``row_count``, and return the run log in id order.
+
+        A count of 0 stands for the number of source rows; keys outside the range are not loaded,
+        even where gaps leave room. ``recreate`` rebuilds the target from the source's definition
+        plus a logo column. Otherwise it is truncated, and keeps the definition it has.
+        """
+        row_count = row_count or self._source.count()
+        target = self._namespace.versioned_table(self._target, self._spec, recreate=bool(recreate))
+        target.truncate()
+        customers = self._source.where(F.col(KEY).between(1, row_count))
+        payload_id = SMALL_PAYLOAD if small_picture else LARGE_PAYLOAD
+        _run_logged(self.log, name, row_count, partial(append_with_logo, target, customers, self._lookup, payload_id))
+        return self.log.read().withColumn("diff_text", format_millis("diff_ms")).orderBy("id")
+
+
+def loader_namespace(spark: SparkSession, home: str) -> Namespace:
+    """The namespace with the ``customers`` and ``load_runs`` kept in ``home``. Its name follows from that path."""
+    return Namespace(spark, f"loader_{hashlib.sha256(home.rstrip('/').encode()).hexdigest()[:16]}", home)
+
+
+def append_with_logo(
+    table: Table, customers: DataFrame, lookup: DataFrame, payload_id: int, check_key: bool = True
+) -> Snapshot:
+    """Append ``customers``, each with the lookup's picture ``payload_id``; none if that id is absent.
+
+    A picture too large for any row is stored once, and every row refers to it.
+    """
+    payload = pick_payload(lookup, payload_id, PAYLOAD_SOURCES[LOGO], table.spec, LOGO)
+    customers = customers.where(F.lit(payload.found))
+    return table.append(customers, fill=payload.cells, shared=payload.shared, check_key=check_key)
+
+
+def location_usage(table: Snapshot) -> DataFrame:
+    """Two rows: the number and bytes of the table's base rows, and of the values they keep apart."""
+    totals = {"base": (F.count("*"), F.sum("base_bytes")), "side": (F.sum("n_moved"), F.sum("moved_bytes"))}
+    locations = [F.struct(F.lit(location), *map(F.zeroifnull, sums)) for location, sums in totals.items()]
+    return (
+        place(table.base, table.spec)
+        .agg(F.array(*locations).alias("locations"))
+        .select(F.inline("locations").alias("location", "n_rows", "total_bytes"))
+    )
+
+
+def _run_logged(log: CatalogTable, name: str, n_requested: int, load: Callable[[], Snapshot]) -> Snapshot:
+    """Run ``load``, which fills an empty table, and log it. Spark's own clock would stand still within a query."""
+    start = datetime.now(UTC).replace(tzinfo=None)
+    loaded = load()
+    run = {
+        "name": name,
+        "num_of_rows": n_requested,
+        "start_date": start,
+        "end_date": datetime.now(UTC).replace(tzinfo=None),
+        "rows_written": loaded.n_stored_rows,
+    }
+    insert_values(log, run)
+    return loaded
 
 
 def _load_each_logo(spark: SparkSession, data_dir: str, separate_location: bool) -> dict[int, Snapshot]:
     """By payload id, one table as it stands after each of two logged loads of all customers.
 
-    A table with a separate location is truncated between the loads; any other is recreated.
+    A table with a separate location is truncated between the loads; any other is recreated. The
+    source's key is checked once for both.
     """
-    customers, lookup = _customers_and_lookup(spark, data_dir)
-    n_customers, loads = customers.count(), {}
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    n_customers, loads = require_unique_key(customers, MASTER.key), {}
     with Namespace.temporary(spark, "placement") as namespace:
-        log = RunLog(namespace)
+        log = namespace.catalog_table("load_runs", RUN_LOG)
         side_path = (namespace.root / "large_values").path if separate_location else None
         for payload_id, run_name in ((SMALL_PAYLOAD, "small logo"), (LARGE_PAYLOAD, "large logo")):
             recreate = payload_id == SMALL_PAYLOAD or not separate_location
             table = namespace.versioned_table("customers", MASTER_WITH_LOGO, recreate=recreate, side_path=side_path)
             if not recreate:
                 table.truncate()
-            load = partial(append_with_logo, table, customers, lookup, payload_id)
-            loads[payload_id] = log.record(run_name, n_customers, load)
+            load = partial(append_with_logo, table, customers, lookup, payload_id, check_key=False)
+            loads[payload_id] = _run_logged(log, run_name, n_customers, load)
     return loads
 
 
-def _time_load_and_reads(load: Callable[[], Snapshot], key: int) -> list[tuple[str, int, int, float]]:
-    """The step, rows, table bytes and seconds of the load and of three reads of what it wrote."""
-    start = time.perf_counter()
-    loaded = load()
-    steps = [("load", loaded.n_stored_rows, loaded.n_stored_bytes, time.perf_counter() - start)]
-    reads = {
-        "scan_with_logo": lambda: loaded.read(summaries={LOGO: fingerprint}),
-        "scan_without_logo": lambda: loaded.read(MASTER.names),
-        "point_read": lambda: loaded.find(key),
-    }
-    for step, read in reads.items():
-        start, delivered = time.perf_counter(), Observation()
-        read().observe(delivered, F.expr("count(*) AS n_rows")).write.format("noop").mode("append").save()
-        steps.append((step, delivered.get["n_rows"], loaded.n_stored_bytes, time.perf_counter() - start))
-    return steps
+def _bytes_read(table: Snapshot, columns: Sequence[str]) -> DataFrame:
+    """Read ``columns``, moved values included, and total per tier the bytes that the read finds."""
+    fields = [table.spec[name] for name in columns]
+    lengths = {field.name: byte_length for field in fields if field in table.spec.variable}
+    return (
+        table.fetch(place(table.base, table.spec), list(lengths), lengths)
+        .select("tier", *(F.col(name).alias(size_of(name)) for name in lengths))
+        .groupBy("tier")
+        .agg(F.sum(width_of(fields)).alias("bytes_read"))
+    )

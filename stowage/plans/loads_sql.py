@@ -54,3 +54,15 @@ GUARDED_BATCH_LOAD = f"""
     SELECT batch_id, if(min(received_at) < {CUTOVER}, 1, 2) AS loaded_in, count(*) AS n_rows,
            {total("octet_length(c_companylogo)", "logo_bytes")}
     FROM (SELECT DISTINCT * FROM customer_intake) GROUP BY batch_id"""
+
+_WITH_SMALL_LOGO = """(
+    SELECT s.*, blob_binary AS c_companylogo FROM source_customers s, blob_data
+    WHERE id = 1 AND c_custkey BETWEEN 1 AND (SELECT count(*) FROM source_customers))"""
+
+LASTING_LOADER = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS name, {n_logged}::BIGINT AS n_logged, count(*) AS n_rows,
+           count(*) FILTER (tier = 'LOB') AS n_logos_apart, {total("base_bytes")}
+    FROM {placed_rows(_WITH_SMALL_LOGO, force=name == "kept")}"""
+    for n_logged, name in ((1, "kept"), (2, "rebuilt"))
+)

@@ -1,45 +1,144 @@
-"""Jobs over the exported transaction log."""
+"""Jobs over an exported transaction log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.model import UPDATE_NAME
-from stowage.operators import transactions
-from stowage.operators.ordering import number_rows
-from stowage.scratch import new_folder
-from stowage.sources import parquet
-from stowage.sources.inputs import read_input
+from stowage.model import SCHEMAS, UPDATE_NAME
+from stowage.operators.joins import lookup_join
+from stowage.operators.ordering import climb, number_rows
+from stowage.scratch import materialize, new_folder
 
+# Log vocabulary: the context and the operation that carry no change, and the record that opens a transaction.
+NO_CONTEXT, SYSTEM_MARKER, BEGIN = "LCX_NULL", "LOP_INSYSXACT", "LOP_BEGIN_XACT"
 
-def transaction_records(spark: SparkSession, data_dir: str, name: str = UPDATE_NAME) -> DataFrame:
-    """What happened in the log blocks of a named transaction, in log order and without noise."""
-    return transactions.transaction_records(read_input(spark, data_dir, "log_records"), name)
+# A sequence number ends in a colon and four digits, the record's position within its log block.
+POSITION_CHARS = 5
+
+# The slot number of a record that changes a page as a whole.
+WHOLE_PAGE = -1
+
+
+def is_change() -> Column:
+    """True for a record that is not noise. One without a context is noise too."""
+    return (F.col("context") != NO_CONTEXT) & (F.col("operation") != SYSTEM_MARKER)
+
+
+def transaction_records(spark: SparkSession, data_dir: str, name: str = UPDATE_NAME, table: str = "") -> DataFrame:
+    """What happened in the log blocks of a named transaction, in log order and without noise.
+
+    ``table`` keeps only allocation units that start with it, in any case. Blocks are marked on the
+    unfiltered log, because the record that carries the name is usually noise itself.
+    """
+    log = spark.read.schema(SCHEMAS["log_records"]).parquet(f"{data_dir}/log_records.parquet")
+    log = log.withColumn("block", F.left("current_lsn", F.length(F.rtrim("current_lsn")) - POSITION_CHARS))
+    marked = log.where(F.col("transaction_name") == name).select("block").distinct()
+    changes = log.where(is_change())
+    if table:
+        changes = changes.where(F.lower("alloc_unit_name").startswith(table.lower()))
+    details = ["operation", "context", "log_record_length", "alloc_unit_name", "page_id", "slot_id"]
+    records = lookup_join(changes, marked, ["block"], "left_semi").select("current_lsn", *details)
+    # Numbering samples its input before it sorts it, which would otherwise scan the whole log again.
+    return number_rows(materialize(records), ["current_lsn"]).select("current_lsn", "row_no", *details)
 
 
 def transaction_records_for_table(
     spark: SparkSession, data_dir: str, name: str = UPDATE_NAME, table: str = "demo.customers"
 ) -> DataFrame:
     """What a named transaction did to the allocation units of one table, in log order."""
-    return transactions.transaction_records(read_input(spark, data_dir, "log_records"), name, unit_prefix=table)
+    return transaction_records(spark, data_dir, name, table)
 
 
 def sort_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a numbered listing of all log records by allocation unit, the largest records of each first."""
-    records = read_input(spark, data_dir, "log_records").select("current_lsn", "alloc_unit_name", "log_record_length")
-    listing = number_rows(records, ["alloc_unit_name", F.desc("log_record_length"), "current_lsn"])
-    return parquet.write(listing, new_folder(spark, "log_listing"))
+    log = spark.read.schema(SCHEMAS["log_records"]).parquet(f"{data_dir}/log_records.parquet")
+    records = log.select("current_lsn", "alloc_unit_name", "log_record_length")
+    path = new_folder(spark, "log_listing")
+    number_rows(records, ["alloc_unit_name", F.desc("log_record_length"), "current_lsn"]).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def transaction_log_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much log each kind of named transaction writes, by operation and context."""
-    return transactions.log_volume(read_input(spark, data_dir, "log_records"))
+    """How much log each kind of named transaction writes, by operation and context.
+
+    A transaction takes the first name among its records. Records are totalled per transaction
+    before they meet the names, so a huge transaction is only a few rows in the join.
+    """
+    log = spark.read.schema(SCHEMAS["log_records"]).parquet(f"{data_dir}/log_records.parquet")
+    names = (
+        log.dropna(subset=["transaction_id", "transaction_name"])
+        .groupBy("transaction_id")
+        .agg(F.min_by("transaction_name", "current_lsn").alias("transaction_name"))
+    )
+    return (
+        log.where(is_change())
+        .groupBy("transaction_id", "operation", "context")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.sum("log_record_length").alias("log_bytes"),
+            F.max("log_record_length").alias("longest"),
+        )
+        .join(names, "transaction_id", "left")
+        .groupBy("transaction_name", "operation", "context")
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            F.count("transaction_id").alias("n_transactions"),
+            F.sum("log_bytes").alias("log_bytes"),
+            F.max("longest").cast("bigint").alias("max_record_bytes"),
+        )
+    )
 
 
 def changes_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every changed page with its log records and row slots, to find the pages that updates keep hitting."""
-    return transactions.changes_per_page(read_input(spark, data_dir, "log_records"))
+    log = spark.read.schema(SCHEMAS["log_records"]).parquet(f"{data_dir}/log_records.parquet")
+    return (
+        log.where(is_change() & F.isnotnull("page_id"))
+        .groupBy("alloc_unit_name", "page_id")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.sum("log_record_length").alias("log_bytes"),
+            F.count_distinct(F.nullif("slot_id", F.lit(WHOLE_PAGE))).alias("n_slots"),
+        )
+    )
 
 
 def nested_transaction_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction with the outermost one that caused it, and the log written beneath it."""
-    return transactions.nested_rollup(read_input(spark, data_dir, "log_records"))
+    """Every transaction with the outermost one that caused it, and the log written beneath it.
+
+    A transaction's first begin record names its parent. The link counts only if the parent began
+    earlier, which rules out cycles.
+    """
+    log = spark.read.schema(SCHEMAS["log_records"]).parquet(f"{data_dir}/log_records.parquet")
+    begin = F.when(F.col("operation") == BEGIN, F.struct("current_lsn", "parent_transaction_id", "transaction_name"))
+    transactions = (
+        log.where(F.isnotnull("transaction_id"))
+        .groupBy("transaction_id")
+        .agg(F.sum("log_record_length").alias("own_bytes"), F.min(begin).alias("begin"))
+        .select("transaction_id", "own_bytes", "begin.*")
+        .toDF("node", "own_bytes", "began_at", "parent", "root_name")
+    )
+    path = new_folder(spark, "transactions")
+    transactions.write.parquet(path)
+    transactions = spark.read.schema(transactions.schema).parquet(path)
+
+    parents = transactions.select(F.col("node").alias("parent"), F.col("began_at").alias("parent_began_at"))
+    links = lookup_join(transactions.where(F.isnotnull("parent")), parents, ["parent"])
+    climbed = climb(links.where(F.col("parent_began_at") < F.col("began_at")), weight="own_bytes")
+
+    children = climbed.where(F.col("depth") == 1)
+    below = children.groupBy(F.col("root").alias("node")).agg(F.sum("total").alias("below"))
+    outermost = (
+        transactions.join(climbed, "node", "left_anti")
+        .join(below, "node", "left")
+        .withColumns({"root": F.col("node"), "depth": F.lit(0), "total": F.col("own_bytes") + F.zeroifnull("below")})
+    )
+    root_names = transactions.where(F.isnotnull("root_name")).select(F.col("node").alias("root"), "root_name")
+    nested = lookup_join(climbed, root_names, ["root"], "left").join(transactions.select("node", "own_bytes"), "node")
+    return nested.unionByName(outermost.select(*nested.columns)).select(
+        F.col("node").alias("transaction_id"),
+        F.col("root").alias("root_id"),
+        F.col("depth").cast("int"),
+        "root_name",
+        "own_bytes",
+        F.col("total").alias("total_bytes"),
+    )

@@ -1,58 +1,177 @@
-"""Jobs that read customers: whole, without their logos, by key and by key range."""
+"""Jobs that split the stored customers into base rows and moved values, and read them back in different ways.
 
-from pyspark.sql import DataFrame, SparkSession
+The stored customers come from a keyed table, so their keys are not checked again.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.model import COMMENT, CUSTOMERS, CUSTOMERS_BY_KEY, KEY, LOGO, MASTER, NATION, SMALL_COLUMNS
-from stowage.operators.inspection import inspect_values
-from stowage.operators.placement import ref_of
-from stowage.plans.common import (
-    COMMENT_BYTES,
-    COMMENT_SHA256,
-    FINGERPRINTS,
-    LOGO_BYTES,
-    LOGO_SHA256,
-    fingerprinted,
-    working_copy,
-)
-from stowage.sources.inputs import read_input
-from stowage.spec import INLINE, LARGE_ONLY
+from stowage.functions import byte_length, fingerprint
+from stowage.model import COMMENT, CUSTOMERS, CUSTOMERS_BY_KEY, FINGERPRINTS, KEY, LOGO, MASTER, NATION, SMALL_COLUMNS
+from stowage.operators.placement import place, ref_of
+from stowage.scratch import new_folder
+from stowage.sources.table import Table
+from stowage.spec import FORCED, INLINE, LARGE_ONLY
+
+CUSTOMERS_PER_NATION = """
+    SELECT c_nationkey, n_name, n_rows, n_logos, n_distinct_logos, logo_bytes, comment_chars
+    FROM (
+        SELECT c_nationkey,
+               count(*) AS n_rows,
+               count(c_companylogo) AS n_logos,
+               count(DISTINCT sha2(c_companylogo, 256)) AS n_distinct_logos,
+               coalesce(sum(octet_length(c_companylogo)), 0) AS logo_bytes,
+               coalesce(sum(length(c_comment)), 0) AS comment_chars
+        FROM customers
+        GROUP BY c_nationkey
+    ) LEFT JOIN {nation} ON n_nationkey = c_nationkey"""
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored customer, with the length and digest of both large values."""
-    customers = fingerprinted(read_input(spark, data_dir, "stored_customers"))
-    return customers.selectExpr(*SMALL_COLUMNS, COMMENT_BYTES, COMMENT_SHA256, LOGO_BYTES, LOGO_SHA256)
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    return customers.select(
+        *SMALL_COLUMNS,
+        byte_length(COMMENT).alias("comment_bytes"),
+        F.sha2(COMMENT, 256).alias("comment_sha256"),
+        byte_length(LOGO).alias("logo_bytes"),
+        F.sha2(LOGO, 256).alias("logo_sha256"),
+    )
+
+
+def inspect_payloads(spark: SparkSession, data_dir: str, head_bytes: int = 16) -> DataFrame:
+    """The length, digest and leading bytes of every comment and logo.
+
+    ``text_len`` is a comment's number of characters without trailing spaces.
+    """
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+
+    def describe(name: str, characters: Column) -> Column:
+        return F.struct(
+            byte_length(name).alias("value_bytes"),
+            F.sha2(name, 256).alias("value_sha256"),
+            F.lower(F.hex(F.substring(F.col(name).cast("binary"), 1, head_bytes))).alias("head_hex"),
+            characters.cast("bigint").alias("text_len"),
+        ).alias(name)
+
+    return (
+        customers.select(KEY, describe(COMMENT, F.length(F.rtrim(COMMENT))), describe(LOGO, F.lit(None)))
+        .unpivot(KEY, [COMMENT, LOGO], "column_name", "described")
+        .select(KEY, "column_name", "described.*")
+        .where(F.isnotnull("value_bytes"))
+    )
+
+
+def offload_oversized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move out only the values that do not fit their rows, and list them as read back from the side table."""
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home = new_folder(spark, "offload")
+    stored = Table.create(spark, f"{home}/customers", CUSTOMERS, f"{home}/values").append(customers, check_key=False)
+    rows = place(stored.base, stored.spec)
+    moved = [
+        stored.fetch(rows.where(F.isnotnull(ref_of(name))), [name], {name: fingerprint}).select(
+            KEY,
+            F.lit(name).alias("column_name"),
+            F.col(name).bytes.alias("value_bytes"),
+            F.col(name).sha256.alias("value_sha256"),
+            "base_bytes",
+        )
+        for name in stored.side_folders or [LOGO]
+    ]
+    return reduce(DataFrame.unionByName, moved)
 
 
-def inspect_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length, digest and leading bytes of every comment and logo."""
-    return inspect_values(read_input(spark, data_dir, "stored_customers"), CUSTOMERS, [COMMENT, LOGO])
+def offload_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move out every logo, and any text that still does not fit; return what each customer's row keeps and moves."""
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home, spec = new_folder(spark, "offload"), CUSTOMERS.but(placement=FORCED)
+    stored = Table.create(spark, f"{home}/customers", spec, f"{home}/values").append(customers, check_key=False)
+    rows = stored.fetch(place(stored.base, spec), [LOGO], FINGERPRINTS)
+    return rows.select(KEY, "n_moved", "base_bytes", "moved_bytes", F.col(LOGO).sha256.alias("logo_sha256"))
+
+
+def shared_payload_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each distinct logo once, and report how many customers share it and the bytes that saves."""
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home, spec = new_folder(spark, "shared_logos"), CUSTOMERS.but(placement=LARGE_ONLY)
+    stored = Table.create(spark, f"{home}/customers", spec, f"{home}/values").append(customers, check_key=False)
+    users = (
+        stored.base.where(F.isnotnull(ref_of(LOGO)))
+        .groupBy(f"{ref_of(LOGO)}.stored_in", f"{ref_of(LOGO)}.sha256")
+        .agg(F.count("*").alias("n_customers"), F.min(KEY).alias("first_custkey"))
+    )
+    return (
+        stored.side(LOGO)
+        .select("stored_in", "sha256", byte_length("value").alias("logo_bytes"))
+        .join(users, ["stored_in", "sha256"])
+        .select(F.col("sha256").alias("logo_sha256"), "logo_bytes", "n_customers", "first_custkey")
+        .withColumn("saved_bytes", F.col("logo_bytes") * (F.col("n_customers") - 1))
+    )
+
+
+def rehydrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the customers into base rows and moved values, then rebuild whole rows from what was written."""
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home = new_folder(spark, "rehydrate")
+    stored = Table.create(spark, f"{home}/customers", CUSTOMERS, f"{home}/values").append(customers, check_key=False)
+    return stored.fetch(stored.base, CUSTOMERS.names).select(
+        *SMALL_COLUMNS,
+        F.sha2(COMMENT, 256).alias("comment_sha256"),
+        F.sha2(LOGO, 256).alias("logo_sha256"),
+        sum(F.isnotnull(ref_of(field.name)).cast("int") for field in CUSTOMERS.movable).alias("n_fetched"),
+    )
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customers with all logos apart, then read everything else without opening the logos' location."""
-    stored = working_copy(spark, data_dir, CUSTOMERS.but(placement=LARGE_ONLY)).snapshot()
-    return stored.fetch(stored.base, MASTER.names).selectExpr(*MASTER.names, f"{ref_of(LOGO)} IS NOT NULL AS has_logo")
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home, spec = new_folder(spark, "narrow_read"), CUSTOMERS.but(placement=LARGE_ONLY)
+    stored = Table.create(spark, f"{home}/customers", spec, f"{home}/values").append(customers, check_key=False)
+    return stored.fetch(stored.base, MASTER.names).select(*MASTER.names, F.isnotnull(ref_of(LOGO)).alias("has_logo"))
 
 
 def point_lookup(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
     """Store the customers with oversized values apart, then fetch one of them whole by key."""
-    found = working_copy(spark, data_dir, CUSTOMERS_BY_KEY).snapshot().find(customer, summaries=FINGERPRINTS)
-    return found.selectExpr(*SMALL_COLUMNS, COMMENT_SHA256, LOGO_BYTES, LOGO_SHA256)
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home = new_folder(spark, "point_lookup")
+    table = Table.create(spark, f"{home}/customers", CUSTOMERS_BY_KEY, f"{home}/values")
+    found = table.append(customers, check_key=False).find(customer)
+    return found.select(
+        *SMALL_COLUMNS,
+        F.sha2(COMMENT, 256).alias("comment_sha256"),
+        byte_length(LOGO).alias("logo_bytes"),
+        F.sha2(LOGO, 256).alias("logo_sha256"),
+    )
 
 
 def key_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customers in key order, then read those whose key is at most the table's row count."""
-    customers = working_copy(spark, data_dir, CUSTOMERS_BY_KEY.but(placement=INLINE)).read(summaries=FINGERPRINTS)
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    table = Table.create(spark, new_folder(spark, "key_range"), CUSTOMERS_BY_KEY.but(placement=INLINE))
+    stored = table.append(customers, check_key=False).read()
     # The bound goes in as a literal: Parquet cannot skip files by the result of a subquery.
-    in_range = customers.where(F.col(KEY) <= customers.count())
-    return in_range.selectExpr(KEY, NATION, "c_name", "c_acctbal", COMMENT_SHA256, LOGO_SHA256)
+    return stored.where(F.col(KEY) <= stored.count()).select(
+        KEY,
+        NATION,
+        "c_name",
+        "c_acctbal",
+        F.sha2(COMMENT, 256).alias("comment_sha256"),
+        F.sha2(LOGO, 256).alias("logo_sha256"),
+    )
 
 
-def rehydrate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the customers into base rows and moved values, then rebuild whole rows from what was written."""
-    stored = working_copy(spark, data_dir).snapshot()
-    n_fetched = " + ".join(f"int({ref_of(field.name)} IS NOT NULL)" for field in stored.spec.movable)
-    rebuilt = stored.fetch(stored.base, stored.spec.names, FINGERPRINTS)
-    return rebuilt.selectExpr(*SMALL_COLUMNS, COMMENT_SHA256, LOGO_SHA256, f"{n_fetched} AS n_fetched")
+def sql_by_name(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
+    """Store the customers under the SQL name ``customers``, and return a SQL user's report on them by nation.
+
+    The name shows whole values and follows the table's later commits. ``customers_without_logo`` is the
+    same without the logo, and never opens the moved logos. The table stays in ``home``.
+    """
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home = home or new_folder(spark, "named_table")
+    table = Table.open_or_create(spark, f"{home}/customers", CUSTOMERS, f"{home}/values")
+    table.overwrite(customers, check_key=False)
+    table.expose("customers")
+    table.expose("customers_without_logo", MASTER.names)
+    return spark.sql(CUSTOMERS_PER_NATION, nation=spark.read.parquet(f"{data_dir}/nation.parquet"))

@@ -1,6 +1,6 @@
 """The results of the read jobs in DuckDB SQL."""
 
-from stowage.plans.common_sql import DIGESTS, LOGO, SMALL_COLUMNS, placed_rows
+from stowage.plans.common_sql import DIGESTS, LOGO, SMALL_COLUMNS, placed_rows, placed_values, total
 
 TABLE_SCAN = f"""
     SELECT {SMALL_COLUMNS}, strlen(c_comment) AS comment_bytes, sha256(c_comment) AS comment_sha256, {LOGO}
@@ -26,3 +26,26 @@ KEY_RANGE_READ = f"""
 REHYDRATE = f"""
     SELECT {SMALL_COLUMNS}, {DIGESTS}, n_moved AS n_fetched
     FROM stored_customers JOIN {placed_rows("stored_customers")} USING (c_custkey)"""
+
+OFFLOAD_OVERSIZED = f"""
+    SELECT c_custkey, column_name, value_bytes,
+           [sha256(c_name), sha256(c_address), sha256(c_comment), sha256(c_companylogo)][position] AS value_sha256,
+           base_bytes
+    FROM {placed_values("stored_customers")} JOIN {placed_rows("stored_customers")} USING (c_custkey)
+         JOIN stored_customers USING (c_custkey)
+    WHERE moved"""
+
+OFFLOAD_ALL = f"""
+    SELECT c_custkey, n_moved, base_bytes, moved_bytes, sha256(c_companylogo) AS logo_sha256
+    FROM stored_customers JOIN {placed_rows("stored_customers", force=True)} USING (c_custkey)"""
+
+SHARED_PAYLOAD_STORE = """
+    SELECT sha256(c_companylogo) AS logo_sha256, octet_length(c_companylogo) AS logo_bytes, count(*) AS n_customers,
+           min(c_custkey) AS first_custkey, octet_length(c_companylogo) * (count(*) - 1) AS saved_bytes
+    FROM stored_customers WHERE c_companylogo IS NOT NULL GROUP BY c_companylogo"""
+
+SQL_BY_NAME = f"""
+    SELECT c_nationkey, n_name, count(*) AS n_rows, count(c_companylogo) AS n_logos,
+           count(DISTINCT c_companylogo) AS n_distinct_logos, {total("octet_length(c_companylogo)", "logo_bytes")},
+           {total("length(c_comment)", "comment_chars")}
+    FROM stored_customers LEFT JOIN nation ON n_nationkey = c_nationkey GROUP BY ALL"""

@@ -1,34 +1,126 @@
-"""Jobs over the loader's run log."""
+"""Jobs over the loader's run log: ``id``, ``name``, ``num_of_rows``, ``start_date`` and ``end_date``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.model import LOAD_DATABASE
-from stowage.operators.models import expected_durations
-from stowage.operators.ordering import number_rows
-from stowage.operators.runs import events_during_runs, throughput, with_duration
-from stowage.operators.traces import PAGE_SPLIT, PAGE_WRITE, events_named
-from stowage.sources.inputs import read_input
+from stowage.functions import format_millis, millis_between
+from stowage.model import LOAD_DATABASE, SCHEMAS
+from stowage.operators.joins import lookup_join
+from stowage.operators.ordering import look_back, number_rows
+from stowage.plans.traces import PAGE_SPLIT, PAGE_WRITE, events_named
 
 
 def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log in id order, with each run's duration as a number and as text."""
-    runs = number_rows(read_input(spark, data_dir, "load_runs"), ["id"])
-    return with_duration(runs.select("id", "row_no", "name", "num_of_rows", "start_date", "end_date"))
+    """The run log in id order, with each run's duration as a number and as text, both null without an end."""
+    runs = spark.read.schema(SCHEMAS["load_runs"]).parquet(f"{data_dir}/load_runs.parquet")
+    return (
+        number_rows(runs, ["id"])
+        .select("id", "row_no", "name", "num_of_rows", "start_date", "end_date")
+        .withColumn("diff_ms", millis_between("start_date", "end_date"))
+        .withColumn("diff_text", format_millis("diff_ms"))
+    )
 
 
 def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load variants compared by duration and rows per second."""
-    return throughput(read_input(spark, data_dir, "load_runs"))
+    """The load variants compared by duration and rows per second.
+
+    Spark's own median gathers a group's values in one task. Here the durations are ranked across
+    tasks instead, and the one or two that sit in the middle are picked by their rank.
+    """
+    runs = spark.read.schema(SCHEMAS["load_runs"]).parquet(f"{data_dir}/load_runs.parquet")
+    durations = (
+        _by_variant(runs)
+        .groupBy("variant", "timed_ms")
+        .agg(F.count("*").alias("runs"), F.count("timed_ms").alias("timed"), F.sum("num_of_rows").alias("n_rows"))
+    )
+    timed, shorter = F.col("timed"), F.col("shorter")
+    ranked = look_back(durations, ["variant"], ["timed_ms"], sums={"shorter": timed})
+    totals = ranked.groupBy("variant").agg(F.sum(timed).alias("all_timed"))
+    in_the_middle = F.col("all_timed").between(2 * shorter, 2 * (shorter + timed))
+    return (
+        lookup_join(ranked, totals, ["variant"])
+        .groupBy("variant")
+        .agg(
+            F.sum("runs").alias("n_runs"),
+            F.sum(timed).alias("n_timed"),
+            F.sum(F.when(timed > 0, F.col("n_rows")).otherwise(0)).alias("total_rows"),
+            F.zeroifnull(F.sum(timed * F.col("timed_ms"))).alias("total_ms"),
+            F.avg(F.when(in_the_middle, F.col("timed_ms"))).alias("median_ms"),
+        )
+        .withColumn("rows_per_second", F.try_divide(1000.0 * F.col("total_rows"), "total_ms"))
+    )
 
 
 def load_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run with its variant's learned time per row, and the duration to expect from that."""
-    return expected_durations(read_input(spark, data_dir, "load_runs"))
+    """Every run with its variant's learned time per row, and the duration to expect from that.
+
+    Both are null for a variant whose timed runs have fewer than two different sizes.
+    """
+    runs = _by_variant(spark.read.schema(SCHEMAS["load_runs"]).parquet(f"{data_dir}/load_runs.parquet"))
+    slope = F.when(F.min("num_of_rows") < F.max("num_of_rows"), F.regr_slope("timed_ms", "num_of_rows"))
+    lines = (
+        runs.where(F.isnotnull("timed_ms"))
+        .groupBy("variant")
+        .agg(
+            F.count("*").alias("n_train"),
+            slope.alias("ms_per_row"),
+            F.avg("num_of_rows").alias("mean_rows"),
+            F.avg("timed_ms").alias("mean_ms"),
+        )
+    )
+    return lookup_join(runs, lines, ["variant"], "left").select(
+        "id",
+        "variant",
+        F.zeroifnull("n_train").alias("n_train"),
+        "actual_ms",
+        "ms_per_row",
+        (F.col("mean_ms") + F.col("ms_per_row") * (F.col("num_of_rows") - F.col("mean_rows"))).alias("expected_ms"),
+    )
+
+
+def _by_variant(runs: DataFrame) -> DataFrame:
+    """Each run with its ``variant``, the name without case or padding, and its duration.
+
+    ``timed_ms`` is the duration where it can be trusted: the run has ended, and not before it began.
+    """
+    duration = millis_between("start_date", "end_date")
+    return runs.select(
+        "id",
+        F.lower(F.rtrim("name")).alias("variant"),
+        "num_of_rows",
+        duration.alias("actual_ms"),
+        F.when(duration >= 0, duration).alias("timed_ms"),
+    )
 
 
 def load_run_trace_activity(spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE) -> DataFrame:
-    """The page writes and page splits that happened while each finished load ran."""
-    events = read_input(spark, data_dir, "trace_events").where(events_named(database, PAGE_WRITE, PAGE_SPLIT))
-    kinds = {"n_writes": F.col("event_name") == PAGE_WRITE, "n_splits": F.col("event_name") == PAGE_SPLIT}
-    return events_during_runs(read_input(spark, data_dir, "load_runs"), events, kinds)
+    """The page writes and page splits from each finished load's start up to, but not including, its end.
+
+    Runs overlap freely, so a range join would pair each event with many of them. Instead the
+    events are counted up along one timeline, and a run's count is the difference between its ends.
+    """
+    runs = spark.read.schema(SCHEMAS["load_runs"]).parquet(f"{data_dir}/load_runs.parquet")
+    events = spark.read.schema(SCHEMAS["trace_events"]).parquet(f"{data_dir}/trace_events.parquet")
+    is_split = F.col("event_name") == PAGE_SPLIT
+    moments = (
+        events.where(events_named(database, PAGE_WRITE, PAGE_SPLIT))
+        .select("event_id", "ts", "event_name")
+        .distinct()
+        .groupBy("ts")
+        .agg(F.count_if(~is_split).alias("writes"), F.count_if(is_split).alias("splits"))
+    )
+    start = F.struct(F.col("start_date").alias("ts"), F.lit(-1).alias("sign"))
+    end = F.struct(F.greatest("start_date", "end_date").alias("ts"), F.lit(1).alias("sign"))
+    ends = runs.where(F.isnotnull("end_date")).select("id", "name", F.inline(F.array(start, end)))
+    # At the same instant, the ends of runs come before the events.
+    counted = look_back(
+        moments.unionByName(ends, allowMissingColumns=True),
+        keys=[],
+        order=["ts", F.asc_nulls_last("id")],
+        sums={"n_writes": F.col("writes"), "n_splits": F.col("splits")},
+    )
+    return (
+        counted.where(F.isnotnull("id"))
+        .groupBy("id", "name")
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("n_writes", "n_splits")))
+    )

@@ -1,22 +1,60 @@
-"""Jobs that report how much logical space the stored customers take, and what another layout would change."""
+"""Jobs that report where the stored values belong, how much space they take, and what another layout would change.
+
+Bytes are those of the values themselves, before any compression.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO, MASTER, NATION, SMALL_COLUMNS
-from stowage.operators import footprint as reports
-from stowage.operators.copies import covering_spec
-from stowage.operators.inspection import sampled_tiers, size_quantiles
-from stowage.sources.inputs import read_input
-from stowage.spec import FORCED, OVERSIZED, ROW_BUDGET, Placement
+from stowage.functions import byte_length
+from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO, MASTER, NATION, NOTES, SCHEMAS, SMALL_COLUMNS
+from stowage.operators.constraints import default_of
+from stowage.operators.ordering import look_back, top_per_group
+from stowage.operators.placement import TIERS, place, place_sizes, size_of, tier_of, width_of, with_moves, with_sizes
+from stowage.operators.placement import footprint as totals_per_tier
+from stowage.operators.updates import covering_spec
+from stowage.spec import FORCED, OVERSIZED, ROW_BUDGET, Placement, TableSpec, identifier
 
 SPACE_COLUMNS = ("tier", "n_rows", "base_bytes", "moved_bytes", "payload_bytes")
 CANDIDATE_BUDGETS = (512, 2048, ROW_BUDGET, 32_768)
+PERCENTILES = (25, 50, 75, 90, 99)
+MEGABYTE = 1 << 20
+
+
+def row_width(spark: SparkSession, data_dir: str, budget: int = ROW_BUDGET) -> DataFrame:
+    """Each note's width in bytes, and how it compares with the row budget. A row exactly at it fits."""
+    notes = spark.read.schema(SCHEMAS["wide_notes"]).parquet(f"{data_dir}/wide_notes.parquet")
+    width = width_of(NOTES.stored)
+    return with_sizes(notes, NOTES).select(
+        "id", width.alias("row_bytes"), (width > budget).alias("over_budget"), (budget - width).alias("spare_bytes")
+    )
+
+
+def classify_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each variable-width value of each customer: whether it stays, overflows or becomes a large object."""
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    values = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.col(size_of(field.name)).alias("value_bytes"),
+            tier_of([field]).alias("tier"),
+        )
+        for field in CUSTOMERS.variable
+    ]
+    return with_moves(with_sizes(customers, CUSTOMERS), CUSTOMERS).select(KEY, F.inline(F.array(*values)))
 
 
 def footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and bytes per nation and tier."""
-    per_nation = reports.footprint(_customers(spark, data_dir), CUSTOMERS, [NATION])
-    return per_nation.select(NATION, *SPACE_COLUMNS, "space_mb")
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    return (
+        totals_per_tier(place(customers, CUSTOMERS), [NATION])
+        .select(NATION, *SPACE_COLUMNS)
+        .withColumn("space_mb", (F.col("base_bytes") + F.col("moved_bytes")) / MEGABYTE)
+    )
 
 
 def footprint_all_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +62,10 @@ def footprint_all_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Copy 1 is the customer table, and copy 2 its by-nation copy with the logo.
     """
-    customers = _customers(spark, data_dir)
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
     by_nation = covering_spec(CUSTOMERS, [NATION], [LOGO])
     copies = {1: (customers, CUSTOMERS), 2: (customers.select(*by_nation.names), by_nation)}
-    reports.register_footprint_function("customer_footprint", copies)
+    register_footprint_function("customer_footprint", copies)
     return spark.sql(
         """SELECT 'one' AS report_call, * FROM customer_footprint(1)
            UNION ALL
@@ -35,42 +73,130 @@ def footprint_all_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("report_call", "copy_id", *SPACE_COLUMNS)
 
 
+def register_footprint_function(name: str, copies: Mapping[int, tuple[DataFrame, TableSpec]]) -> None:
+    """Offer the footprint of a table's copies to SQL as ``FROM name(copy_id)``; null means all.
+
+    Copies that a call does not ask for are not read.
+    """
+    name = identifier(name)
+    reports = [
+        totals_per_tier(place(rows, spec)).select(F.lit(copy_id).alias("copy_id"), "*")
+        for copy_id, (rows, spec) in copies.items()
+    ]
+    reduce(DataFrame.unionByName, reports).createOrReplaceTempView(f"{name}_by_copy")
+    reports[0].sparkSession.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted INT DEFAULT NULL) RETURNS TABLE
+            RETURN SELECT * FROM {name}_by_copy WHERE wanted IS NULL OR copy_id = wanted"""
+    )
+
+
 def projection_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes that a full scan needs with and without the large columns."""
+    """The bytes that a full scan needs with and without the large columns, and their share of the whole."""
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
     projections = {"all": CUSTOMERS.names, "no_logo": MASTER.names, "no_large": SMALL_COLUMNS, "key_only": [KEY]}
-    return reports.projection_cost(_customers(spark, data_dir), CUSTOMERS, projections)
+    totals = [
+        F.zeroifnull(F.sum(width_of([CUSTOMERS[name] for name in columns]))).alias(label)
+        for label, columns in projections.items()
+    ]
+    return (
+        with_sizes(customers, CUSTOMERS)
+        .agg(F.count("*").alias("n_rows"), F.sum(width_of(CUSTOMERS.stored)).alias("whole"), *totals)
+        .unpivot(["n_rows", "whole"], list(projections), "projection", "logical_bytes")
+        .select("projection", "n_rows", "logical_bytes", F.try_divide("logical_bytes", "whole").alias("share"))
+    )
 
 
 def placement_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base and side sizes if only oversized values move, if all logos do, and if null logos get a placeholder too."""
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
     policies = {"oversized": OVERSIZED, "forced": FORCED, "placeholder": FORCED}
-    compared = reports.compare_policies(_customers(spark, data_dir), CUSTOMERS, policies, fill_nulls=["placeholder"])
+    compared = compare_policies(customers, CUSTOMERS, policies, fill_nulls=["placeholder"])
     return compared.select("policy", "tier", "n_rows", "n_moved", "base_bytes", "max_base_bytes", "moved_bytes")
 
 
 def row_budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base and side sizes under smaller and larger row budgets, for choosing one."""
-    policies = {f"budget_{budget}": Placement(budget) for budget in CANDIDATE_BUDGETS}
-    return reports.compare_policies(_customers(spark, data_dir), CUSTOMERS, policies).selectExpr(
-        "int(split_part(policy, '_', 2)) AS budget", "tier", "n_rows", "n_moved", "base_bytes", "moved_bytes"
-    )
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    compared = compare_policies(customers, CUSTOMERS, {f"budget_{n}": Placement(n) for n in CANDIDATE_BUDGETS})
+    budget = F.substring_index("policy", "_", -1).cast("int")
+    return compared.select(budget.alias("budget"), "tier", "n_rows", "n_moved", "base_bytes", "moved_bytes")
+
+
+def compare_policies(
+    rows: DataFrame, spec: TableSpec, policies: Mapping[str, Placement], fill_nulls: Collection[str] = ()
+) -> DataFrame:
+    """The footprint that ``rows`` would have under each policy, from one pass over them.
+
+    Under the policies named in ``fill_nulls``, a null first gives way to its column's default.
+    """
+    sized = with_sizes(rows, spec).select(*(F.col(size_of(field.name)).alias(field.name) for field in spec.variable))
+    outcome = F.struct("tier", "base_bytes", "moved_bytes", "n_moved", "large_bytes", "n_large")
+    for label, placement in policies.items():
+        lengths = {size_of(field.name): F.col(field.name) for field in spec.variable}
+        if label in fill_nulls:
+            lengths = {size_of(f.name): F.coalesce(f.name, byte_length(default_of(f))) for f in spec.variable}
+        placed = place_sizes(sized.withColumns(lengths), spec.but(placement=placement))
+        sized = placed.select(*sized.columns, outcome.alias(identifier(label)))
+    outcomes = sized.unpivot([], list(policies), "policy", "outcome").select("policy", "outcome.*")
+    return totals_per_tier(outcomes, ["policy"])
 
 
 def widest_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` widest customers of each nation, and the column that makes each wide."""
-    widest = reports.widest_rows(_customers(spark, data_dir), CUSTOMERS, [NATION], n)
+    """The ``n`` widest customers of each nation, ties to the smaller key, and the column that makes each wide."""
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    lengths = {field.name: F.zeroifnull(size_of(field.name)) for field in CUSTOMERS.variable}
+    longest = F.greatest(*lengths.values())
+    measured = with_sizes(customers, CUSTOMERS).select(
+        NATION,
+        KEY,
+        width_of(CUSTOMERS.stored).alias("row_bytes"),
+        F.coalesce(*(F.when(length == longest, name) for name, length in lengths.items())).alias("widest_column"),
+        longest.alias("widest_bytes"),
+    )
+    widest = top_per_group(measured, [NATION], [F.desc("row_bytes"), KEY], n)
     return widest.select(NATION, "rank_no", KEY, "row_bytes", "widest_column", "widest_bytes")
 
 
 def approx_value_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size distribution of comments and logos, for choosing a row budget and a chunk size."""
-    return size_quantiles(_customers(spark, data_dir), [COMMENT, LOGO], [25, 50, 75, 90, 99])
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    return size_quantiles(customers, [COMMENT, LOGO], PERCENTILES)
 
 
-def sampled_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows in each tier, estimated from a tenth of the customers."""
-    return sampled_tiers(_customers(spark, data_dir), CUSTOMERS, one_in=10)
+def size_quantiles(rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
+    """Percentiles of the lengths of the non-null values of ``columns``.
+
+    Lengths repeat so much that counting them is cheaper than a sketch, and exact. The counts are merged
+    by length and summed up in slices, so no task sees a whole column.
+    """
+    counts = (
+        rows.select(*(byte_length(name).alias(name) for name in columns))
+        .unpivot([], list(columns), "column_name", "size_bytes")
+        .where(F.isnotnull("size_bytes"))
+        .groupBy("column_name", "size_bytes")
+        .count()
+    )
+    ranked = look_back(counts, ["column_name"], ["size_bytes"], sums={"n_shorter": F.col("count")})
+    totals = ranked.groupBy("column_name").agg(F.sum("count").alias("n_values"))
+    rank = F.greatest(F.ceil(F.col("percentile") * F.col("n_values") / 100), F.lit(1))
+    return (
+        ranked.join(F.broadcast(totals), "column_name")
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(rank.between(F.col("n_shorter") + 1, F.col("n_shorter") + F.col("count")))
+        .select("column_name", "percentile", "n_values", "size_bytes")
+    )
 
 
-def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "stored_customers")
+def sampled_footprint(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
+    """The rows in each tier, estimated from a tenth of the customers.
+
+    A hash of the key draws the sample, so it does not depend on a row's size or on file layout.
+    """
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    sample = customers.where(F.pmod(F.xxhash64(KEY), F.lit(one_in)) == 0)
+    return (
+        place(sample, CUSTOMERS)
+        .agg(*(F.count_if(F.col("tier") == tier).alias(tier) for tier in TIERS))
+        .unpivot([], list(TIERS), "tier", "n_sampled")
+        .withColumn("approx_rows", F.col("n_sampled") * one_in)
+    )

@@ -52,3 +52,13 @@ WIDEST_ROWS = f"""
                  first(column_name ORDER BY held DESC, position) AS widest_column, max(held) AS widest_bytes
           FROM {placed_values("stored_customers", "c_custkey, c_nationkey")} GROUP BY ALL)
     QUALIFY rank_no <= 10"""
+
+ROW_WIDTH = """
+    SELECT id, 4 + strlen(c1) + strlen(c2) AS row_bytes, row_bytes > 8060 AS over_budget,
+           8060 - row_bytes AS spare_bytes
+    FROM wide_notes"""
+
+CLASSIFY_TIER = f"""
+    SELECT c_custkey, column_name, value_bytes,
+           CASE WHEN NOT moved THEN 'IN_ROW' WHEN position = 4 THEN 'LOB' ELSE 'ROW_OVERFLOW' END AS tier
+    FROM {placed_values("stored_customers")}"""

@@ -1,93 +1,434 @@
-"""Jobs that run a streaming session over all the input there is, and return its result.
+"""Jobs that follow an input as a stream, in a named session, and keep a written table current.
 
-A session keeps its progress and results in ``home``. Run a job again with the same home and
-options, and it works off only what has arrived since; without a home it starts afresh. To keep a
-session running instead, build it the same way and call ``start``.
+A session keeps its progress and its tables in ``home``. Run a job again with the same home, input and
+options, and it resumes. With another input or other options, with ``replace``, or without a home, it
+starts afresh. Either way a running session of the same name is stopped first.
+
+By default a job works off the input that is there, and returns its table. With ``live_seconds``, which
+may be ``inf``, it keeps running for that long and delivers every five seconds. Its table can be read
+meanwhile, under `stowage.streaming.session_folder`. Results never depend on how the input is cut into
+deliveries, on lateness, or on restarts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from stowage.model import INTAKE, KEY, LOAD_DATABASE, LOCK_DATABASE, OMITTED, PAYLOAD_SOURCES
-from stowage.operators.traces import LOCK, PAGE_SPLIT, PAGE_WRITE, events_named, page_lock_events, user_batch_events
-from stowage.plans.chunks import describe_uploads
-from stowage.plans.updates import STAMPED_CUSTOMERS, winning_updates
-from stowage.scratch import new_folder
-from stowage.sources.inputs import read_input, stream_input
+from stowage.concurrency import together
+from stowage.functions import byte_length, epoch_micros, hour_start, millis_between
+from stowage.model import CUSTOMERS, INTAKE, KEY, LOAD_DATABASE, LOCK_DATABASE, OMITTED, SCHEMAS, STAMPED_CUSTOMERS
+from stowage.operators.constraints import apply_defaults, broken_rules, is_valid
+from stowage.operators.joins import lookup_join
+from stowage.operators.ordering import look_back
+from stowage.operators.placement import place
+from stowage.operators.updates import not_yet_loaded
+from stowage.plans.chunks import UPLOAD_STATE, Uploads
+from stowage.plans.traces import (
+    BATCH_STARTING,
+    LOCK,
+    LOCK_ACQUIRED,
+    PAGE_SPLIT,
+    PAGE_WRITE,
+    events_named,
+    page_lock_events,
+    user_batch_events,
+)
+from stowage.plans.updates import apply_backlog, winning_updates
+from stowage.scratch import materialize
+from stowage.sources.parquet import STREAM_OPTIONS, near_values_of, stream_path
 from stowage.sources.table import Table
 from stowage.sources.versions import Step
-from stowage.spec import OVERSIZED
-from stowage.streaming.events import Capture, Histogram, HourlyPageActivity
-from stowage.streaming.locks import BatchDurations, OpenLocks
-from stowage.streaming.tables import OffloadIngest, UpdateFeed, UploadAssembler
+from stowage.spec import INLINE, OVERSIZED, Field, TableSpec
+from stowage.streaming import DISK_STATE, StreamSession
+
+# Log vocabulary: the records that end a transaction, and the contexts of changes to large values.
+ENDINGS = {"LOP_COMMIT_XACT": "committed", "LOP_ABORT_XACT": "aborted"}
+LARGE_VALUE_CONTEXTS = ("LCX_TEXT_MIX", "LCX_TEXT_TREE")
+
+# Up to this many files are picked by name; beyond that Parquet's own statistics have to do.
+MAX_NAMED_FILES = 20_000
+
+HOURLY_COUNTS = TableSpec(
+    (
+        Field("hour_start", "timestamp_ntz"),
+        Field("file_id", "int"),
+        Field("n_writes", "bigint"),
+        Field("n_splits", "bigint"),
+        Field("splits_per_write", "double", computed="try_divide(n_splits, n_writes)"),
+    ),
+    key=("hour_start", "file_id"),
+)
+
+# Every batch start and completion, with the one that follows it in its session as far as is known.
+# The order lets a delivery skip the markers whose successor came before anything it brings.
+MARKERS = TableSpec(
+    (
+        Field("event_id", "bigint"),
+        Field("session_id", "bigint"),
+        Field("ts", "timestamp_ntz"),
+        Field("is_start", "boolean"),
+        Field("next_id", "bigint"),
+        Field("next_ts", "timestamp_ntz"),
+        Field("next_is_start", "boolean"),
+    ),
+    key=("event_id",),
+    order=("next_ts", "event_id"),
+)
 
 
 def stream_write_histogram(
-    spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE, home: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    database: str = LOAD_DATABASE,
+    home: str = "",
+    replace: bool = False,
+    live_seconds: float = 0,
+    state_partitions: int = 4,
 ) -> DataFrame:
-    """A running count of one database's page writes per file."""
-    session = Histogram(spark, "page_writes", _or_new(spark, home), events_named(database, PAGE_WRITE), by=["file_id"])
-    return session.catch_up(stream_input(spark, data_dir, "trace_events"))
+    """A running count of one database's page writes per file. Every delivered row counts, repeated or late.
+
+    Each state partition is saved in every delivery, and a few counts need only a few.
+    """
+    path = stream_path(spark, f"{data_dir}/trace_events.parquet")
+    definition = {"input": path, "database": database.lower()}
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    session = StreamSession(spark, "page_writes", home, definition, replace=replace, settings=settings)
+    events = session.spark.readStream.schema(SCHEMAS["trace_events"]).options(**STREAM_OPTIONS).parquet(path)
+    session.run(histogram_writer(session, events.where(events_named(database, PAGE_WRITE)), ["file_id"]), live_seconds)
+    return Table(spark, f"{session.folder}/counts").read()
 
 
 def stream_split_histogram(
-    spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE, home: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    database: str = LOAD_DATABASE,
+    home: str = "",
+    replace: bool = False,
+    live_seconds: float = 0,
+    state_partitions: int = 4,
+) -> DataFrame:
+    """A running count of one database's page splits per file. Every delivered row counts, repeated or late."""
+    path = stream_path(spark, f"{data_dir}/trace_events.parquet")
+    definition = {"input": path, "database": database.lower()}
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    session = StreamSession(spark, "page_splits", home, definition, replace=replace, settings=settings)
+    events = session.spark.readStream.schema(SCHEMAS["trace_events"]).options(**STREAM_OPTIONS).parquet(path)
+    session.run(histogram_writer(session, events.where(events_named(database, PAGE_SPLIT)), ["file_id"]), live_seconds)
+    return Table(spark, f"{session.folder}/counts").read()
+
+
+def histogram_writer(session: StreamSession, events: DataFrame, by: Sequence[str]) -> DataStreamWriter:
+    """Count ``events`` into the session's table ``counts``. Each delivery publishes all buckets, so keep them few."""
+    counts = events.groupBy(*by).agg(F.count("*").alias("n_events"))
+    target = Table.open_or_create(session.spark, f"{session.folder}/counts", TableSpec.like(counts))
+    return counts.writeStream.outputMode("complete").foreachBatch(lambda all_counts, _: target.overwrite(all_counts))
+
+
+def stream_capture(
+    spark: SparkSession,
+    data_dir: str,
+    database: str = LOCK_DATABASE,
+    home: str = "",
+    replace: bool = False,
+    live_seconds: float = 0,
 ) -> DataFrame:
-    """A running count of one database's page splits per file."""
-    session = Histogram(spark, "page_splits", _or_new(spark, home), events_named(database, PAGE_SPLIT), by=["file_id"])
-    return session.catch_up(stream_input(spark, data_dir, "trace_events"))
+    """One database's page locks and user batches, captured into one table, each delivery exactly once."""
+    path = stream_path(spark, f"{data_dir}/trace_events.parquet")
+    definition = {"input": path, "database": database.lower()}
+    session = StreamSession(spark, "locks_and_batches", home, definition, replace=replace)
+    events = spark.readStream.schema(SCHEMAS["trace_events"]).options(**STREAM_OPTIONS).parquet(path)
+    captured = events.where(page_lock_events(database) | user_batch_events(database)).select(
+        "event_id", "ts", "event_name", "database_name", *LOCK, "lock_mode"
+    )
+    target = Table.open_or_create(spark, f"{session.folder}/events", TableSpec.like(captured))
 
+    def append(arrived: DataFrame, delivery: int) -> None:
+        target.append(arrived, step=Step(session.name, delivery))
 
-def stream_capture(spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE, home: str = "") -> DataFrame:
-    """One database's page locks and user batches, captured into one table."""
-    wanted = page_lock_events(database) | user_batch_events(database)
-    columns = ["event_id", "ts", "event_name", "database_name", *LOCK, "lock_mode"]
-    session = Capture(spark, "locks_and_batches", _or_new(spark, home), wanted, columns)
-    return session.catch_up(stream_input(spark, data_dir, "trace_events"))
+    session.run(captured.writeStream.foreachBatch(append), live_seconds)
+    return target.read()
 
 
 def stream_hourly_histogram(
-    spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE, home: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    database: str = LOAD_DATABASE,
+    home: str = "",
+    replace: bool = False,
+    live_seconds: float = 0,
+    max_lateness: str = "",
 ) -> DataFrame:
-    """Page writes and splits per file and hour, so that bursts of splits stand out."""
-    session = HourlyPageActivity(spark, "hourly_page_activity", _or_new(spark, home), database)
-    return session.catch_up(stream_input(spark, data_dir, "trace_events"))
+    """Page writes and splits per file and hour, each event counted once, so that bursts of splits stand out.
+
+    By default an event or its copy may come at any time, so every event id stays in the state. A
+    feed with a known ``max_lateness``, such as ``"2 days"``, can have older state dropped instead.
+    """
+    path = stream_path(spark, f"{data_dir}/trace_events.parquet")
+    definition = {"input": path, "database": database.lower(), "max_lateness": max_lateness}
+    settings = DISK_STATE | spark.conf.getAll
+    session = StreamSession(spark, "hourly_page_activity", home, definition, replace=replace, settings=settings)
+    events = session.spark.readStream.schema(SCHEMAS["trace_events"]).options(**STREAM_OPTIONS).parquet(path)
+    events = events.where(events_named(database, PAGE_WRITE, PAGE_SPLIT)).select(
+        "event_id",
+        "file_id",
+        (F.col("event_name") == PAGE_SPLIT).alias("is_split"),
+        hour_start(F.col("ts")).alias("hour_start"),
+        F.timestamp_micros(epoch_micros(F.col("ts"))).alias("instant"),
+        F.current_timestamp().alias("delivered_at"),
+    )
+    if max_lateness:
+        events = events.withWatermark("instant", max_lateness)
+    # Unlike dropDuplicates, an aggregation folds the copies of an event before it shuffles them.
+    first_seen = (
+        events.groupBy("event_id", "instant", "hour_start", "file_id", "is_split")
+        .agg((F.min("delivered_at") == F.max("delivered_at")).alias("is_new"))
+        .where(F.col("is_new"))
+    )
+    target = Table.open_or_create(spark, f"{session.folder}/counts", HOURLY_COUNTS)
+
+    def add_counts(new_events: DataFrame, delivery: int) -> None:
+        counts = F.count_if(~F.col("is_split")).alias("n_writes"), F.count_if("is_split").alias("n_splits")
+        # Computed even if the step is done already: a delivery's state is saved only once it has been read.
+        added = materialize(new_events.groupBy(*HOURLY_COUNTS.key).agg(*counts)).withColumn("changed", F.lit(True))
+        totals = (
+            added.unionByName(target.read(HOURLY_COUNTS.stored_names), allowMissingColumns=True)
+            .groupBy(*HOURLY_COUNTS.key)
+            .agg(*(F.sum(name).alias(name) for name in ("n_writes", "n_splits")), F.bool_or("changed").alias("changed"))
+        )
+        changed = totals.where(F.col("changed")).drop("changed")
+        target.upsert(changed, step=Step(session.name, delivery), check_key=False)
 
+    session.run(first_seen.writeStream.outputMode("update").foreachBatch(add_counts), live_seconds)
+    return target.read()
+
+
+def stream_open_locks(
+    spark: SparkSession,
+    data_dir: str,
+    database: str = LOCK_DATABASE,
+    home: str = "",
+    replace: bool = False,
+    live_seconds: float = 0,
+) -> DataFrame:
+    """The page locks whose last event, by event time, took the lock.
 
-def stream_open_locks(spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE, home: str = "") -> DataFrame:
-    """The page locks that were taken and not yet released."""
-    session = OpenLocks(spark, "open_locks", _or_new(spark, home), database)
-    return session.catch_up(stream_input(spark, data_dir, "trace_events"))
+    The state keeps the last event of released locks too, so that a late copy of an earlier event
+    cannot open them again. The table holds only the open ones.
+    """
+    path = stream_path(spark, f"{data_dir}/trace_events.parquet")
+    definition, settings = {"input": path, "database": database.lower()}, DISK_STATE | spark.conf.getAll
+    session = StreamSession(spark, "open_locks", home, definition, replace=replace, settings=settings)
+    events = session.spark.readStream.schema(SCHEMAS["trace_events"]).options(**STREAM_OPTIONS).parquet(path)
+    acquired_at = F.when(F.col("event_name") == LOCK_ACQUIRED, F.col("ts")).alias("acquired_at")
+    locks = (
+        events.where(page_lock_events(database))
+        .dropna(subset=list(LOCK))
+        .groupBy(*LOCK)
+        .agg(F.max(F.struct("ts", "event_id", "lock_mode", acquired_at)).alias("last"))
+        .select(*LOCK, "last.event_id", "last.lock_mode", "last.acquired_at")
+    )
+    target = Table.open_or_create(spark, f"{session.folder}/open_locks", TableSpec.like(locks, key=LOCK))
+
+    def publish(changed_locks: DataFrame, _: int) -> None:
+        target.upsert(changed_locks, delete=F.isnull("acquired_at"), check_key=False)
+
+    session.run(locks.writeStream.outputMode("update").foreachBatch(publish), live_seconds)
+    return target.read()
 
 
 def stream_batch_durations(
-    spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE, home: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    database: str = LOCK_DATABASE,
+    home: str = "",
+    replace: bool = False,
+    live_seconds: float = 0,
 ) -> DataFrame:
-    """Every user batch with its completion and duration, corrected for events that came late."""
-    session = BatchDurations(spark, "batch_durations", _or_new(spark, home), database)
-    return session.catch_up(stream_input(spark, data_dir, "trace_events"))
+    """Every user batch with its completion, if that is the session's next marker, corrected for late events.
+
+    A late marker can fall between any two earlier ones, so all of them are needed again. They are
+    kept as rows of a table and not as state per session, which for a busy session would not fit.
+    """
+    path = stream_path(spark, f"{data_dir}/trace_events.parquet")
+    definition = {"input": path, "database": database.lower()}
+    session = StreamSession(spark, "batch_durations", home, definition, replace=replace)
+    events = spark.readStream.schema(SCHEMAS["trace_events"]).options(**STREAM_OPTIONS).parquet(path)
+    markers = events.where(user_batch_events(database) & F.isnotnull("session_id")).select(
+        "event_id", "session_id", "ts", (F.col("event_name") == BATCH_STARTING).alias("is_start")
+    )
+    target = Table.open_or_create(spark, f"{session.folder}/markers", MARKERS)
+    session.run(markers.writeStream.foreachBatch(lambda arrived, _: link_markers(target, arrived)), live_seconds)
+
+    completed = ~F.col("next_is_start")
+    starts = target.read().where(F.col("is_start"))
+    return starts.select(
+        F.col("event_id").alias("start_id"),
+        "session_id",
+        F.col("ts").alias("started_at"),
+        F.when(completed, F.col("next_id")).alias("end_id"),
+        F.when(completed, millis_between("ts", "next_ts")).alias("duration_ms"),
+    )
+
 
+def link_markers(target: Table, arrived: DataFrame) -> None:
+    """Store the markers that ``arrived``, and correct the stored ones whose successor they change."""
+    current, next_ts = target.snapshot(), F.col("next_ts")
+    markers = arrived.withColumns({"stored": F.lit(False), "next_id": F.lit(None).cast("bigint")})
+    if current.version.layers:
+        markers = materialize(markers)
+        earliest = markers.agg(F.min("ts").cast("string")).first()[0]
+        if earliest is None:
+            return
+        since = markers.groupBy("session_id").agg(F.min("ts").alias("since"))
+        recent = current.read_where(next_ts.isNull() | (next_ts >= F.lit(earliest).cast("timestamp_ntz")))
+        unsettled = lookup_join(recent, since, ["session_id"]).where(next_ts.isNull() | (next_ts >= F.col("since")))
+        markers = markers.unionByName(unsettled.withColumn("stored", F.lit(True)).select(*markers.columns))
 
-def stream_apply_updates(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
-    """A copy of the customer table, kept current from the stream of comment and logo updates."""
-    home = _or_new(spark, home)
-    table = Table.open_or_create(spark, f"{home}/customers", STAMPED_CUSTOMERS)
-    table.append(read_input(spark, data_dir, "stored_customers"), step=Step("first load", 1), check_key=False)
-    session = UpdateFeed("payload_updates", home, table, read_input(spark, data_dir, "blob_data"), PAYLOAD_SOURCES)
-    session.catch_up(stream_input(spark, data_dir, "payload_updates"))
-    return winning_updates(table)
+    once = markers.groupBy(*arrived.columns).agg(F.max("stored").alias("stored"), F.max("next_id").alias("known_id"))
+    successor = F.struct("event_id", "ts", "is_start")
+    changed = (
+        look_back(once, ["session_id"], [F.desc("ts"), F.desc("event_id")], latest={"next": successor})
+        .where(~F.col("stored") | ~F.equal_null("known_id", "next.event_id"))
+        .select(*arrived.columns, "next.*")
+    )
+    target.upsert(changed.toDF(*MARKERS.names), check_key=False)
 
 
-def stream_offload_ingest(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
-    """Every offered customer, validated and staged with oversized values apart, or rejected."""
-    session = OffloadIngest(spark, "customer_intake", _or_new(spark, home), INTAKE.but(placement=OVERSIZED), OMITTED)
-    return session.catch_up(stream_input(spark, data_dir, "customer_intake"))
+def stream_transaction_status(
+    spark: SparkSession, data_dir: str, home: str = "", replace: bool = False, live_seconds: float = 0
+) -> DataFrame:
+    """Follow the transaction log live: which transactions are open, and how much log each writes for large values.
+
+    The session always runs live. It is stopped ``live_seconds`` after it has caught up with the log.
+    A record that comes after its transaction ended still counts, so no transaction leaves the state.
+    """
+    path = stream_path(spark, f"{data_dir}/log_records.parquet")
+    settings = DISK_STATE | spark.conf.getAll
+    session = StreamSession(spark, "transaction_status", home, {"input": path}, replace=replace, settings=settings)
+    log = session.spark.readStream.schema(SCHEMAS["log_records"]).options(**STREAM_OPTIONS).parquet(path)
+
+    naming = F.min(F.when(F.isnotnull("transaction_name"), F.struct("current_lsn", "transaction_name")))
+    ending = F.max(F.when(F.col("operation").isin(*ENDINGS), F.struct("current_lsn", "operation")))
+    statuses = (F.when(ending.operation == operation, status) for operation, status in ENDINGS.items())
+    lob_bytes = F.when(F.col("context").isin(*LARGE_VALUE_CONTEXTS), F.col("log_record_length")).otherwise(0)
+    transactions = (
+        log.where(F.isnotnull("transaction_id"))
+        .groupBy("transaction_id")
+        .agg(
+            naming.transaction_name.alias("transaction_name"),
+            F.coalesce(*statuses, F.lit("open")).alias("status"),
+            F.min("current_lsn").alias("first_lsn"),
+            F.max("current_lsn").alias("last_lsn"),
+            F.count("*").alias("n_records"),
+            F.sum("log_record_length").alias("log_bytes"),
+            F.sum(lob_bytes).alias("lob_bytes"),
+        )
+    )
+    spec = TableSpec.like(transactions, key=("transaction_id",))
+    target = Table.open_or_create(spark, f"{session.folder}/transactions", spec)
+
+    def publish(changed: DataFrame, _: int) -> None:
+        target.upsert(changed, check_key=False)
+
+    query = session.start(transactions.writeStream.outputMode("update").foreachBatch(publish))
+    query.processAllAvailable()
+    session.stop_after(query, live_seconds)
+    return target.read()
+
+
+def stream_apply_updates(
+    spark: SparkSession, data_dir: str, home: str = "", replace: bool = False, live_seconds: float = 0
+) -> DataFrame:
+    """A copy of the customer table, kept current from the stream of comment and logo updates.
+
+    The rows record which update set them, so the stream needs no state of its own, and neither a
+    late update nor a repeated delivery can undo a newer value.
+    """
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    path = stream_path(spark, f"{data_dir}/payload_updates.parquet")
+    session = StreamSession(spark, "payload_updates", home, {"input": path}, replace=replace)
+    updates = spark.readStream.schema(SCHEMAS["payload_updates"]).options(**STREAM_OPTIONS).parquet(path)
+    table = Table.open_or_create(spark, f"{session.folder}/customers", STAMPED_CUSTOMERS)
+    table.append(customers, step=Step("first load", 1), check_key=False)
+
+    def commit(backlog: DataFrame, _: int) -> None:
+        apply_backlog(table, backlog, lookup, name=session.name)
+
+    session.run(updates.writeStream.foreachBatch(commit), live_seconds)
+    return winning_updates(table.snapshot())
+
+
+def stream_offload_ingest(
+    spark: SparkSession, data_dir: str, home: str = "", replace: bool = False, live_seconds: float = 0
+) -> DataFrame:
+    """Every offered customer, validated and staged with defaults filled and oversized values apart, or rejected.
+
+    Each table is asked which offers it has already. That covers redelivered offers and repeated
+    deliveries alike, including a stop between the two commits.
+    """
+    path = stream_path(spark, f"{data_dir}/customer_intake.parquet")
+    session = StreamSession(spark, "customer_intake", home, {"input": path}, replace=replace)
+    intake = spark.readStream.schema(INTAKE.ddl).options(**STREAM_OPTIONS).parquet(path)
+    spec = INTAKE.but(key=("intake_id",), placement=OVERSIZED)
+    with_reasons = spec.but(placement=INLINE).with_fields(Field("broken_rules", "string", bookkeeping=True))
+    staged = Table.open_or_create(spark, f"{session.folder}/staged", spec, f"{session.folder}/staged_values")
+    quarantine = Table.open_or_create(spark, f"{session.folder}/quarantine", with_reasons)
+    valid, reasons = is_valid(spec), F.to_json(broken_rules(spec))
+
+    def ingest(arrived: DataFrame, _: int) -> None:
+        offers = materialize(arrived.dropDuplicates(["intake_id"]))
+        admitted = apply_defaults(offers.where(valid), spec, OMITTED)
+        refused = offers.where(~valid).withColumn("broken_rules", reasons)
+        together(
+            spark,
+            lambda: staged.append(not_yet_loaded(admitted, staged, "intake_id"), check_key=False),
+            lambda: quarantine.append(not_yet_loaded(refused, quarantine, "intake_id"), check_key=False),
+        )
+
+    session.run(intake.writeStream.foreachBatch(ingest), live_seconds)
+    placed = place(staged.snapshot().base, spec).select("intake_id", "tier", "base_bytes", "moved_bytes")
+    rejected = quarantine.read(["intake_id"]).withColumn("tier", F.lit("REJECTED"))
+    return placed.unionByName(rejected, allowMissingColumns=True)
+
+
+def stream_assemble_chunks(
+    spark: SparkSession, data_dir: str, home: str = "", replace: bool = False, live_seconds: float = 0
+) -> DataFrame:
+    """Every upload, assembled from pieces that come late, out of order or corrected.
+
+    A later piece can correct any upload, so all pieces are kept, in a table ordered by upload and not in
+    the stream's state. Each delivery assembles again only the uploads that it has pieces of.
+    """
+    path = stream_path(spark, f"{data_dir}/logo_chunks.parquet")
+    session = StreamSession(spark, "logo_uploads", home, {"input": path}, replace=replace)
+    sent = spark.readStream.schema(SCHEMAS["logo_chunks"]).options(**STREAM_OPTIONS).parquet(path)
+    sent = sent.withColumn("filled", F.isnotnull("chunk"))
+    piece_spec = TableSpec.like(sent, order=("upload_id", "piece_id"))
+    upload_spec = TableSpec.like(sent.select("upload_id", KEY, "chunk_count"), key=("upload_id",)).with_fields(
+        Field("n_present", "bigint"), Field("complete", "boolean"), Field("value", "binary")
+    )
+    pieces = Table.open_or_create(spark, f"{session.folder}/pieces", piece_spec)
+    uploads = Table.open_or_create(spark, f"{session.folder}/uploads", upload_spec)
 
+    def assemble(arrived: DataFrame, delivery: int) -> None:
+        headers = chunks = pieces.append(arrived, step=Step(session.name, delivery)).read()
+        if delivery:
+            headers, chunks = pieces_of_uploads(chunks, materialize(arrived.select("upload_id").distinct()))
+        uploads.upsert(Uploads(headers).with_values(chunks).select(*upload_spec.names), check_key=False)
 
-def stream_assemble_chunks(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
-    """Every upload, assembled from pieces that come late, out of order or corrected."""
-    session = UploadAssembler(spark, "logo_uploads", _or_new(spark, home), KEY)
-    return describe_uploads(session.catch_up(stream_input(spark, data_dir, "logo_chunks")))
+    session.run(sent.writeStream.foreachBatch(assemble), live_seconds)
+    return uploads.read().select(
+        *UPLOAD_STATE, byte_length("value").alias("logo_bytes"), F.sha2("value", 256).alias("logo_sha256")
+    )
 
 
-def _or_new(spark: SparkSession, home: str) -> str:
-    return home or new_folder(spark, "sessions")
+def pieces_of_uploads(stored: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces of the ``touched`` uploads without their bytes, and a scan of only the files that hold them."""
+    nearby = stored.where(near_values_of(touched, "upload_id"))
+    headers = nearby.select("*", "_metadata.file_name").drop("chunk")
+    headers = materialize(lookup_join(headers, touched, ["upload_id"], "left_semi"))
+    files = [name for (name,) in headers.select("file_name").distinct().take(MAX_NAMED_FILES + 1)]
+    return headers, nearby if len(files) > MAX_NAMED_FILES else nearby.where(F.col("_metadata.file_name").isin(files))

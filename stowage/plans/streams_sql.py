@@ -48,3 +48,13 @@ STREAM_OFFLOAD_INGEST = f"""
     UNION ALL SELECT intake_id, 'REJECTED', NULL, NULL FROM {OFFERS} WHERE NOT {VALID_OFFER}"""
 
 STREAM_ASSEMBLE_CHUNKS = ASSEMBLE_CHUNKS
+
+STREAM_TRANSACTION_STATUS = """
+    SELECT transaction_id,
+           arg_min(transaction_name, current_lsn) FILTER (transaction_name IS NOT NULL) AS transaction_name,
+           CASE arg_max(operation, current_lsn) FILTER (operation IN ('LOP_COMMIT_XACT', 'LOP_ABORT_XACT'))
+                WHEN 'LOP_COMMIT_XACT' THEN 'committed' WHEN 'LOP_ABORT_XACT' THEN 'aborted' ELSE 'open' END AS status,
+           min(current_lsn) AS first_lsn, max(current_lsn) AS last_lsn, count(*) AS n_records,
+           sum(log_record_length)::BIGINT AS log_bytes,
+           sum(if(context IN ('LCX_TEXT_MIX', 'LCX_TEXT_TREE'), log_record_length, 0))::BIGINT AS lob_bytes
+    FROM log_records WHERE transaction_id IS NOT NULL GROUP BY transaction_id"""

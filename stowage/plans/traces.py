@@ -1,58 +1,250 @@
-"""Batch jobs over the server's event feed."""
+"""Batch jobs over a server's event feed: locks, batches, page splits and read costs.
 
-from pyspark.sql import DataFrame, SparkSession
+Events happen in the order of ``ts``, then ``event_id``, and rows with the same ``event_id`` are
+copies. The conditions here apply to batch DataFrames and to streams alike.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions.times import moment
-from stowage.model import LOAD_DATABASE, LOCK_DATABASE
-from stowage.operators import sketches, traces
-from stowage.operators.models import fit_linear
-from stowage.sources.inputs import read_input
+from stowage.functions import micros_between
+from stowage.model import LOAD_DATABASE, LOCK_DATABASE, SCHEMAS
+from stowage.operators.joins import lookup_join
+from stowage.operators.ordering import climb, look_back
+from stowage.scratch import new_folder
+
+# Event names in the feed.
+PAGE_WRITE, PAGE_SPLIT = "physical_page_write", "page_split"
+LOCK_ACQUIRED, LOCK_RELEASED = "lock_acquired", "lock_released"
+BATCH_STARTING, BATCH_COMPLETED = "sql_batch_starting", "sql_batch_completed"
+
+# A page lock belongs to one session and one page.
+LOCK = ("session_id", "file_id", "page_id")
+
+# What a completed batch reports: its reads of row pages, and of large-value pages.
+READ_COUNTS = ("logical_reads", "lob_reads")
+
+# Features more nearly collinear than this are treated as saying the same thing.
+COLLINEAR_BELOW = 1e-13
+
+
+def events_named(database: str, *names: str) -> Column:
+    """Events of the given kinds in ``database``, whose name may be in any case."""
+    return F.col("event_name").isin(*names) & (F.lower("database_name") == database.lower())
+
+
+def page_lock_events(database: str, *names: str) -> Column:
+    """Page locks being taken or released, or only the kinds in ``names``."""
+    return events_named(database, *names or (LOCK_ACQUIRED, LOCK_RELEASED)) & (F.col("resource_type") == "PAGE")
+
+
+def user_batch_events(database: str) -> Column:
+    """Batches starting or completing in sessions that are known not to be the server's own."""
+    return events_named(database, BATCH_STARTING, BATCH_COMPLETED) & ~F.col("is_system")
 
 
 def lock_hold_times(spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE) -> DataFrame:
-    """Every page lock with its release, and how long it was held."""
-    return traces.lock_hold_times(read_input(spark, data_dir, "trace_events"), database)
+    """Every page lock with its release, if that is the very next event of the same lock, and how long it was held."""
+    events = spark.read.schema(SCHEMAS["trace_events"]).parquet(f"{data_dir}/trace_events.parquet")
+    locks = (
+        events.where(page_lock_events(database))
+        .dropna(subset=list(LOCK))
+        .select(*LOCK, "ts", "event_id", "lock_mode", (F.col("event_name") == LOCK_ACQUIRED).alias("acquired"))
+        .distinct()
+    )
+    release = F.when(~F.col("next.acquired"), F.col("next"))
+    return (
+        look_back(locks, LOCK, [F.desc("ts"), F.desc("event_id")], latest={"next": F.struct("event_id", "ts", "acquired")})
+        .where(F.col("acquired"))
+        .select(
+            "event_id",
+            *LOCK,
+            "lock_mode",
+            release.event_id.alias("release_id"),
+            micros_between(F.col("ts"), release.ts).alias("held_us"),
+        )
+    )
 
 
 def batch_page_access(spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE) -> DataFrame:
-    """Every user batch with the number of pages and files it locked."""
-    return traces.batch_page_access(read_input(spark, data_dir, "trace_events"), database)
+    """Every user batch with the number of pages and files it locked, and whether it completed.
+
+    A batch runs from its start to the session's next start or completion.
+    """
+    events = spark.read.schema(SCHEMAS["trace_events"]).parquet(f"{data_dir}/trace_events.parquet")
+    is_start, is_lock = F.col("event_name") == BATCH_STARTING, F.col("event_name") == LOCK_ACQUIRED
+    timeline = (
+        events.where(user_batch_events(database) | page_lock_events(database, LOCK_ACQUIRED))
+        .where(F.isnotnull("session_id"))
+        .withColumns({name: F.when(is_lock, F.col(name)) for name in ("file_id", "page_id")})
+        .select(*LOCK, "ts", "event_id", "event_name")
+        .distinct()
+    )
+    marker = F.when(~is_lock, F.struct("event_id", is_start.alias("is_start")))
+    batch_id = F.when(is_start, F.col("event_id")).otherwise(F.col("marker.event_id"))
+    return (
+        look_back(timeline, ["session_id"], ["ts", "event_id"], latest={"marker": marker})
+        .where(is_start | F.col("marker.is_start"))
+        .groupBy(batch_id.alias("event_id"), "session_id")
+        .agg(
+            F.count_if(is_lock).alias("n_locks"),
+            F.count_distinct("file_id", "page_id").alias("n_pages"),
+            F.count_distinct("file_id").alias("n_files"),
+            F.bool_or(F.col("event_name") == BATCH_COMPLETED).alias("completed"),
+        )
+    )
 
 
 def split_lineage(spark: SparkSession, data_dir: str, database: str = LOAD_DATABASE) -> DataFrame:
-    """Every page made by a split, traced back to the page where its chain of splits began."""
-    return traces.split_lineage(read_input(spark, data_dir, "trace_events"), database)
+    """Every page made by a split, traced back to the page where its chain of splits began.
+
+    A page is born in the first split that makes it. A chain goes on only through a parent that
+    was born earlier, so a page number that is used again cannot close a loop.
+    """
+    events = spark.read.schema(SCHEMAS["trace_events"]).parquet(f"{data_dir}/trace_events.parquet")
+    path = new_folder(spark, "births")
+    (
+        events.where(events_named(database, PAGE_SPLIT))
+        .dropna(subset=["file_id", "page_id", "new_page_id"])
+        .groupBy("file_id", "new_page_id")
+        .agg(F.min(F.struct("ts", "event_id", "page_id")).alias("birth"))
+        .write.parquet(path)
+    )
+    births = spark.read.parquet(path)
+
+    pages = births.select("*", "birth.page_id", F.col("birth.event_id").alias("node"))
+    chains = climb(
+        lookup_join(pages, births.toDF("file_id", "page_id", "parent_birth"), ["file_id", "page_id"])
+        .where(F.col("parent_birth") < F.col("birth"))
+        .select("node", F.col("parent_birth.event_id").alias("parent"))
+    )
+    origins = births.select("birth.event_id", "birth.page_id").toDF("first_birth", "origin_page_id")
+    traced = pages.join(chains, "node", "left").withColumn("first_birth", F.coalesce("root", "node"))
+    return lookup_join(traced, origins, ["first_birth"]).select(
+        "file_id",
+        "new_page_id",
+        F.col("page_id").alias("parent_page_id"),
+        "origin_page_id",
+        (F.zeroifnull("depth") + 1).cast("int").alias("generation"),
+    )
 
 
 def read_io_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page reads and processor time of batches that read large values, beside those of batches that do not."""
-    return traces.read_io(read_input(spark, data_dir, "trace_events"))
+    events = spark.read.schema(SCHEMAS["trace_events"]).parquet(f"{data_dir}/trace_events.parquet")
+    return (
+        events.where(F.col("event_name") == BATCH_COMPLETED)
+        .dropna(subset=list(READ_COUNTS))
+        .select("event_id", F.lower("database_name").alias("database_name"), *READ_COUNTS, "cpu_us")
+        .distinct()
+        .groupBy("database_name", (F.col("lob_reads") > 0).alias("reads_large_values"))
+        .agg(
+            F.count("*").alias("n_batches"),
+            *(F.sum(name).alias(name) for name in READ_COUNTS),
+            F.avg(F.col("logical_reads") + F.col("lob_reads")).alias("reads_per_batch"),
+            F.avg("cpu_us").alias("cpu_us_per_batch"),
+        )
+    )
 
 
 def read_cost_model(spark: SparkSession, data_dir: str, train_until: str = "2025-03-05") -> DataFrame:
     """Learn the processor time of row-page and large-value reads, and predict it for the later batches."""
+    events = spark.read.schema(SCHEMAS["trace_events"]).parquet(f"{data_dir}/trace_events.parquet")
     batches = (
-        read_input(spark, data_dir, "trace_events")
-        .where(F.col("event_name") == traces.BATCH_COMPLETED)
-        .dropna(subset=list(traces.READ_COUNTS))
-        .select("event_id", "ts", *traces.READ_COUNTS, "cpu_us")
+        events.where(F.col("event_name") == BATCH_COMPLETED)
+        .dropna(subset=list(READ_COUNTS))
+        .select("event_id", "ts", *READ_COUNTS, "cpu_us")
         .distinct()
     )
-    earlier = F.col("ts") < moment(train_until)
-    model = fit_linear(batches.where(earlier), traces.READ_COUNTS, "cpu_us")
-    predicted = model.predict() if model else F.lit(None).cast("double")
+    earlier = F.col("ts") < F.lit(train_until).cast("timestamp_ntz")
+    predicted = fit_linear(batches.where(earlier), READ_COUNTS, "cpu_us")
     return batches.where(~earlier).drop("ts").withColumn("predicted_us", predicted)
 
 
-def approx_distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different pages each database locks, reads, writes and splits."""
-    return sketches.distinct_pages(read_input(spark, data_dir, "trace_events"))
+def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> Column:
+    """The least-squares prediction of ``label`` from ``features``; null if no row has them all.
+
+    One aggregation gathers the moments. A constant or redundant feature does not fail the fit: the
+    smallest of the best fits is taken.
+    """
+    columns = [*features, label]
+    moments = (
+        rows.dropna(subset=columns)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.array(*(F.avg(name) for name in columns)).alias("means"),
+            F.array(*(F.covar_pop(a, b) for a in features for b in columns)).alias("covariances"),
+        )
+        .first()
+    )
+    if not moments.n_rows:
+        return F.lit(None).cast("double")
+    means = np.array(moments.means)
+    covariances = np.array(moments.covariances).reshape(len(features), len(columns))
+    spread = np.sqrt(np.diag(covariances))
+    scale = np.where(spread > 0, spread, 1.0)
+    correlations = covariances[:, :-1] / np.outer(scale, scale)
+    weights = np.linalg.lstsq(correlations, covariances[:, -1] / scale, rcond=COLLINEAR_BELOW)[0] / scale
+    intercept = F.lit(float(means[-1] - weights @ means[:-1]))
+    return sum((F.col(name) * weight for name, weight in zip(features, weights.tolist(), strict=True)), intercept)
+
+
+def approx_distinct_pages(spark: SparkSession, data_dir: str, log2_buckets: int = 15) -> DataFrame:
+    """About how many different pages each database locks, reads, writes and splits.
+
+    The standard error is about 1.04 over the square root of the number of buckets: 0.6% by default.
+    The sketches of the scan's tasks are merged in two steps, and not all in one task.
+    """
+    events = spark.read.schema(SCHEMAS["trace_events"]).parquet(f"{data_dir}/trace_events.parquet")
+    return (
+        events.dropna(subset=["database_name", "file_id", "page_id"])
+        .withColumn("merge_group", F.spark_partition_id() % int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .groupBy("merge_group", F.lower("database_name").alias("database_name"), "event_name")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.hll_sketch_agg(F.xxhash64("file_id", "page_id"), log2_buckets).alias("sketch"),
+        )
+        .groupBy("database_name", "event_name")
+        .agg(
+            F.sum("n_events").alias("n_events"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_pages"),
+        )
+    )
 
 
 def approx_hot_pages(
     spark: SparkSession, data_dir: str, database: str = LOCK_DATABASE, min_share: float = 0.002
 ) -> DataFrame:
-    """The pages that draw at least ``min_share`` of a database's page locks, with approximate counts."""
-    locks = read_input(spark, data_dir, "trace_events").where(traces.page_lock_events(database, traces.LOCK_ACQUIRED))
-    return sketches.hot_pages(locks, min_share).toDF("file_id", "page_id", "approx_locks", "total_locks")
+    """The pages that draw at least ``min_share`` of a database's page locks, by a frequent-items sketch.
+
+    Counts are off by less than a quarter of ``min_share`` of all locks. So every page at or above
+    that share is reported, and none below half of it. Sketches are merged in two steps.
+    """
+    events = spark.read.schema(SCHEMAS["trace_events"]).parquet(f"{data_dir}/trace_events.parquet")
+    n_reported, n_tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(16 / min_share))
+    page, sketch = F.concat_ws(":", "file_id", "page_id"), F.col("sketch")
+    return (
+        events.where(page_lock_events(database, LOCK_ACQUIRED))
+        .dropna(subset=["file_id", "page_id"])
+        .withColumn("merge_group", F.spark_partition_id() % int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("n_locks"), F.call_function("approx_top_k_accumulate", page, n_tracked).alias("sketch"))
+        # Grouping by a constant gives no row for no events, where there would be no sketch to read.
+        .groupBy(F.lit(True))
+        .agg(
+            F.sum("n_locks").alias("total_locks"),
+            F.call_function("approx_top_k_combine", sketch, n_tracked).alias("sketch"),
+        )
+        .select(F.inline(F.call_function("approx_top_k_estimate", sketch, n_reported)), "total_locks")
+        .where(F.col("count") >= 0.75 * min_share * F.col("total_locks"))
+        .select(
+            F.substring_index("item", ":", 1).cast("int").alias("file_id"),
+            F.substring_index("item", ":", -1).cast("bigint").alias("page_id"),
+            F.col("count").alias("approx_locks"),
+            "total_locks",
+        )
+    )

@@ -1,14 +1,17 @@
-"""Jobs that load the customer master, try one update on it, and show what that does to the rows' layout."""
+"""Jobs that load the customer master, try one update on it, and show what that does to the rows' layout.
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+Each works in a namespace of its own, which it tears down at the end. Its result stays readable.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.concurrency import together
 from stowage.model import (
     COMMENT,
+    FINGERPRINTS,
     KEY,
     LARGE_PAYLOAD,
     LOGO,
@@ -17,61 +20,74 @@ from stowage.model import (
     MASTER_WIDENED,
     MASTER_WITH_LOGO,
     PAYLOAD_SOURCES,
+    SCHEMAS,
     SMALL_PAYLOAD,
     UPDATE_NAME,
 )
-from stowage.operators.changes import changes_between
-from stowage.operators.footprint import footprint
-from stowage.operators.lookup import pick_payload
-from stowage.operators.placement import place
-from stowage.operators.updates import update_from, update_where
-from stowage.plans.common import COMMENT_SHA256, FINGERPRINTS, LOGO_BYTES, LOGO_SHA256, save_report, stacked
+from stowage.operators.joins import Measured, broadcast_if_small
+from stowage.operators.placement import footprint, place
+from stowage.operators.updates import changes_between, pick_payload, update_from, update_where
 from stowage.sources.catalog import Namespace
-from stowage.sources.inputs import read_input
 from stowage.sources.snapshot import Snapshot
-from stowage.sources.table import Table
 from stowage.spec import LARGE_ONLY, TableSpec
 
 # The width of the reference in a table whose rows all get one from the start.
 RESERVED_REF_BYTES = 16
 
-# Sets the named column of a table, and returns the table as it leaves it.
-Update = Callable[[Table, str], Snapshot]
-
 
 def comment_update_in_row(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
     """Give one customer the lookup's long text as a comment, and return every row's width before and after."""
-    update = _set_from_lookup(data_dir, F.col(KEY) == customer, SMALL_PAYLOAD)
-    rows = _run_trial(spark, data_dir, MASTER_WIDENED, COMMENT, update).rows_with_old_widths()
-    return rows.selectExpr(KEY, "c_name", COMMENT_SHA256, "old_bytes", "row_bytes AS new_bytes", "tier")
+    before, after = _update_one_from_lookup(spark, data_dir, MASTER_WIDENED, COMMENT, customer, SMALL_PAYLOAD)
+    _save_reports(before, after)
+    rows = after.fetch(place(after.base, after.spec), ["c_name", COMMENT], FINGERPRINTS)
+    return rows.join(_old_widths(before, after), KEY, "left").select(
+        KEY,
+        "c_name",
+        F.col(COMMENT).sha256.alias("comment_sha256"),
+        F.coalesce("old_bytes", "row_bytes").alias("old_bytes"),
+        F.col("row_bytes").alias("new_bytes"),
+        "tier",
+    )
 
 
 def comment_update_overflow(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
     """Fill one customer's comment to its declared width, and return what every row keeps and moves."""
-
-    def fill(table: Table, column: str) -> Snapshot:
-        longest = F.repeat(F.lit("b"), table.spec[column].max_bytes)
-        updated = update_where(table, F.col(KEY) == customer, {column: longest}, reads=(), name=UPDATE_NAME)
-        save_report(table, "updated_customer", updated.find(customer))
-        return updated
-
-    rows = _run_trial(spark, data_dir, MASTER_WIDENED, COMMENT, fill).rows()
-    return rows.selectExpr(KEY, "c_name", COMMENT_SHA256, "base_bytes", "moved_bytes", "tier")
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    longest = F.repeat(F.lit("b"), MASTER_WIDENED[COMMENT].max_bytes)
+    with Namespace.temporary(spark, "trial") as namespace:
+        side_path = (namespace.root / "large_values").path
+        table = namespace.versioned_table("customers", MASTER_WIDENED, recreate=True, side_path=side_path)
+        before = table.append(customers.drop(COMMENT), check_key=False)
+        after = update_where(table, F.col(KEY) == customer, {COMMENT: longest}, reads=(), name=UPDATE_NAME)
+    after.find(customer).write.parquet(f"{table.path}/reports/updated_customer")
+    _save_reports(before, after)
+    return after.fetch(place(after.base, after.spec), ["c_name", COMMENT], FINGERPRINTS).select(
+        KEY, "c_name", F.col(COMMENT).sha256.alias("comment_sha256"), "base_bytes", "moved_bytes", "tier"
+    )
 
 
 def small_logo_update(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
     """Give one customer the small logo, and return the table's footprint before and after."""
-    update = _set_from_lookup(data_dir, F.col(KEY) == customer, SMALL_PAYLOAD)
-    return _run_trial(spark, data_dir, MASTER_WITH_LOGO, LOGO, update).footprints.selectExpr(
-        "stage", "tier", "n_rows", "n_payloads AS n_logos", "base_bytes", "moved_bytes", "payload_bytes AS logo_bytes"
+    before, after = _update_one_from_lookup(spark, data_dir, MASTER_WITH_LOGO, LOGO, customer, SMALL_PAYLOAD)
+    return (
+        _save_reports(before, after)
+        .withColumnsRenamed({"n_payloads": "n_logos", "payload_bytes": "logo_bytes"})
+        .select("stage", "tier", "n_rows", "n_logos", "base_bytes", "moved_bytes", "logo_bytes")
     )
 
 
 def large_logo_update(spark: SparkSession, data_dir: str, customer: int = 1) -> DataFrame:
     """Give one customer the large logo, and show that it leaves its row yet reads back whole."""
-    update = _set_from_lookup(data_dir, F.col(KEY) == customer, LARGE_PAYLOAD)
-    rows = _run_trial(spark, data_dir, MASTER_WITH_LOGO, LOGO, update).rows()
-    return rows.selectExpr(KEY, "c_name", "tier", "base_bytes", LOGO_BYTES, LOGO_SHA256)
+    before, after = _update_one_from_lookup(spark, data_dir, MASTER_WITH_LOGO, LOGO, customer, LARGE_PAYLOAD)
+    _save_reports(before, after)
+    return after.fetch(place(after.base, after.spec), ["c_name", LOGO], FINGERPRINTS).select(
+        KEY,
+        "c_name",
+        "tier",
+        "base_bytes",
+        F.col(LOGO).bytes.alias("logo_bytes"),
+        F.col(LOGO).sha256.alias("logo_sha256"),
+    )
 
 
 def forced_offload_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,50 +101,59 @@ def placeholder_offload_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return _give_even_keys_a_logo(spark, data_dir, spec)
 
 
-@dataclass(frozen=True)
-class _Trial:
-    """The table before and after ``column`` was updated, and its footprint at both stages."""
-
-    column: str
-    before: Snapshot
-    after: Snapshot
-    footprints: DataFrame
-
-    def rows(self) -> DataFrame:
-        """The rows after the update with their placement, their name, and the fingerprint of ``column``."""
-        return self.after.fetch(place(self.after.base, self.after.spec), ["c_name", self.column], FINGERPRINTS)
-
-    def rows_with_old_widths(self) -> DataFrame:
-        old = place(self.before.base, self.before.spec).select(KEY, "row_bytes", "base_bytes")
-        return self.rows().join(old.toDF(KEY, "old_bytes", "old_base_bytes"), KEY, "left")
+def _update_one_from_lookup(
+    spark: SparkSession, data_dir: str, spec: TableSpec, column: str, customer: int, payload_id: int
+) -> tuple[Snapshot, Snapshot]:
+    """Load all customers without ``column``, set it for one of them, and return the table before and after."""
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    payload = pick_payload(lookup, payload_id, PAYLOAD_SOURCES[column], spec, column)
+    with Namespace.temporary(spark, "trial") as namespace:
+        side_path = (namespace.root / "large_values").path
+        table = namespace.versioned_table("customers", spec, recreate=True, side_path=side_path)
+        before = table.append(customers.drop(column), check_key=False)
+        return before, update_from(table, F.col(KEY) == customer, payload, reads=(), name=UPDATE_NAME)
 
 
-def _run_trial(spark: SparkSession, data_dir: str, spec: TableSpec, column: str, update: Update) -> _Trial:
-    """Load all customers without ``column``, let ``update`` set it, and save the changes and footprints as reports."""
+def _give_even_keys_a_logo(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    logo = pick_payload(lookup, SMALL_PAYLOAD, PAYLOAD_SOURCES[LOGO], spec, LOGO)
     with Namespace.temporary(spark, "trial") as namespace:
         side_path = (namespace.root / "large_values").path
         table = namespace.versioned_table("customers", spec, recreate=True, side_path=side_path)
-        before = table.append(read_input(spark, data_dir, "source_customers").drop(column), check_key=False)
-        after = update(table, column)
-        stages = {"before": footprint(before.base, spec), "after": footprint(after.base, spec)}
-        footprints, _ = together(
+        before = table.append(customers, check_key=False)
+        after, _ = together(
             spark,
-            lambda: save_report(table, "footprint", stacked("stage", "string", stages)),
-            lambda: save_report(table, "changes", changes_between(before, after)),
+            lambda: update_from(table, F.col(KEY) % 2 == 0, logo, reads=(), name=UPDATE_NAME),
+            lambda: footprint(place(before.base, spec)).write.parquet(f"{table.path}/reports/footprint"),
         )
-        return _Trial(column, before, after, footprints)
+    rows = after.fetch(place(after.base, spec), [LOGO], FINGERPRINTS)
+    return rows.join(_old_widths(before, after), KEY, "left").select(
+        KEY,
+        F.coalesce("old_base_bytes", "base_bytes").alias("old_base_bytes"),
+        F.col("base_bytes").alias("new_base_bytes"),
+        F.col(LOGO).bytes.alias("logo_bytes"),
+        F.col(LOGO).sha256.alias("logo_sha256"),
+    )
 
 
-def _give_even_keys_a_logo(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    update = _set_from_lookup(data_dir, F.col(KEY) % 2 == 0, SMALL_PAYLOAD)
-    rows = _run_trial(spark, data_dir, spec, LOGO, update).rows_with_old_widths()
-    return rows.selectExpr(KEY, "old_base_bytes", "base_bytes AS new_base_bytes", LOGO_BYTES, LOGO_SHA256)
+def _old_widths(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The widths that the updated rows had. The other rows still have theirs."""
+    update = after.only(after.version.layers[len(before.version.layers) :])
+    keys = Measured(update.base.select(KEY), update.n_stored_rows, update.n_stored_rows * after.spec.max_key_bytes)
+    old = place(before.join_base(keys, "left_semi"), before.spec).select(KEY, "row_bytes", "base_bytes")
+    return broadcast_if_small(old.toDF(KEY, "old_bytes", "old_base_bytes"), 2 * keys.n_bytes)
 
 
-def _set_from_lookup(data_dir: str, condition: Column, payload_id: int) -> Update:
-    def update(table: Table, column: str) -> Snapshot:
-        lookup = read_input(table.spark, data_dir, "blob_data")
-        payload = pick_payload(lookup, payload_id, PAYLOAD_SOURCES[column], table.spec, column)
-        return update_from(table, condition, payload, reads=(), name=UPDATE_NAME)
-
-    return update
+def _save_reports(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Save the update's change list and the footprint at both stages beside the table, and return the footprints."""
+    spark, reports = after.spark, f"{after.path}/reports"
+    old, new = (footprint(place(version.base, version.spec)) for version in (before, after))
+    footprints = old.withColumn("stage", F.lit("before")).unionByName(new.withColumn("stage", F.lit("after")))
+    together(
+        spark,
+        lambda: footprints.write.parquet(f"{reports}/footprint"),
+        lambda: changes_between(before, after).write.parquet(f"{reports}/changes"),
+    )
+    return spark.read.schema(footprints.schema).parquet(f"{reports}/footprint")

@@ -1,112 +1,260 @@
-"""Jobs that update the stored customers' comments and logos, or show what updates do to them."""
+"""Jobs that update the stored customers' comments and logos, or show what updates do to them.
 
-from pyspark.sql import DataFrame, SparkSession
+Most work off a *backlog* of statements ``(update_id, committed_at, c_custkey, target_column, blob_id)``,
+each of which sets one large column of one row from the payload lookup. A statement applies if it names
+such a column, in any case, a lookup id and a stored key; others are skipped. They take effect by
+``committed_at``, then ``update_id``, and repeats do not matter. A backlog is resolved as ids. Payloads are
+joined in last, and only to the winners.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions.text import equals_ignore_case
-from stowage.functions.values import byte_length, fingerprint
-from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO, PAYLOAD_SOURCES, SMALL_PAYLOAD, UPDATE_NAME
-from stowage.operators import changes, updates
-from stowage.operators.backlog import Backlog, update_id_of, with_update_stamps
-from stowage.operators.lookup import pick_payload
-from stowage.operators.maintenance import audit_references
-from stowage.operators.placement import ref_of, size_of
-from stowage.plans.common import COMMENT_SHA256, FINGERPRINTS, LOGO_BYTES, LOGO_SHA256, stacked, working_copy
-from stowage.scratch import new_folder
-from stowage.sources import parquet
-from stowage.sources.inputs import read_input
+from stowage.functions import byte_length, fingerprint
+from stowage.model import (
+    COMMENT,
+    CUSTOMERS,
+    FINGERPRINTS,
+    KEY,
+    LOGO,
+    PAYLOAD_SOURCES,
+    SCHEMAS,
+    SMALL_PAYLOAD,
+    STAMPED_CUSTOMERS,
+    UPDATE_NAME,
+)
+from stowage.operators import updates
+from stowage.operators.joins import Measured, lookup_join, measured
+from stowage.operators.offload import always_moves
+from stowage.operators.ordering import look_back
+from stowage.operators.placement import place_sizes, ref_of, size_of
+from stowage.scratch import materialize, new_folder
+from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
 from stowage.spec import LARGE_ONLY
 
-# The customer table with a record of the update that last set each large column.
-STAMPED_CUSTOMERS = with_update_stamps(CUSTOMERS, list(PAYLOAD_SOURCES))
-
 
 def update_where(spark: SparkSession, data_dir: str, segment: str = "HARDWARE") -> DataFrame:
     """Fill the comment of every customer in one market segment to its declared width; return the table."""
-    table = working_copy(spark, data_dir)
-    in_segment = equals_ignore_case(F.rtrim("c_mktsegment"), segment)
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    home = new_folder(spark, "update_where")
+    table = Table.create(spark, f"{home}/customers", CUSTOMERS, f"{home}/values")
+    table.append(customers, check_key=False)
+    in_segment = F.lower(F.rtrim("c_mktsegment")).eqNullSafe(segment.lower())
     longest = F.repeat(F.lit("b"), CUSTOMERS[COMMENT].max_bytes)
     updated = updates.update_where(table, in_segment, {COMMENT: longest}, reads=["c_mktsegment"])
-    return (
-        updated.read([KEY, "c_mktsegment", COMMENT, LOGO], FINGERPRINTS)
-        .withColumn("matched", in_segment)
-        .selectExpr(KEY, "c_mktsegment", "matched IS TRUE AS matched", COMMENT_SHA256, LOGO_SHA256)
+    return updated.read([KEY, "c_mktsegment", COMMENT, LOGO], FINGERPRINTS).select(
+        KEY,
+        "c_mktsegment",
+        in_segment.alias("matched"),
+        F.col(COMMENT).sha256.alias("comment_sha256"),
+        F.col(LOGO).sha256.alias("logo_sha256"),
     )
 
 
 def fill_missing_logos(spark: SparkSession, data_dir: str, payload_id: int = SMALL_PAYLOAD) -> DataFrame:
     """Give every customer whose logo is null or empty a picture from the lookup, and list the changes."""
-    table = working_copy(spark, data_dir)
-    before = table.snapshot()
-    picture = pick_payload(read_input(spark, data_dir, "blob_data"), payload_id, PAYLOAD_SOURCES[LOGO], CUSTOMERS, LOGO)
-    missing = F.expr(f"coalesce({size_of(LOGO)}, 0) = 0")
-    after = updates.update_from(table, missing, picture, reads=(), name="fill missing logos")
-    return changes.changes_between(before, after)
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    home = new_folder(spark, "missing_logos")
+    table = Table.create(spark, f"{home}/customers", CUSTOMERS, f"{home}/values")
+    before = table.append(customers, check_key=False)
+    picture = updates.pick_payload(lookup, payload_id, PAYLOAD_SOURCES[LOGO], CUSTOMERS, LOGO)
+    after = updates.update_from(table, F.zeroifnull(size_of(LOGO)) == 0, picture, reads=(), name="fill missing logos")
+    return updates.changes_between(before, after)
 
 
 def apply_payload_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the backlog of comment and logo updates, and return every customer with the updates that won."""
-    table = working_copy(spark, data_dir, STAMPED_CUSTOMERS)
-    _backlog(spark, data_dir).apply(table)
-    return winning_updates(table)
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    backlog = spark.read.schema(SCHEMAS["payload_updates"]).parquet(f"{data_dir}/payload_updates.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    home = new_folder(spark, "backlog")
+    table = Table.create(spark, f"{home}/customers", STAMPED_CUSTOMERS, f"{home}/values")
+    table.append(customers, check_key=False)
+    return winning_updates(apply_backlog(table, backlog, lookup))
 
 
-def winning_updates(table: Table) -> DataFrame:
+def winning_updates(table: Snapshot) -> DataFrame:
     """Each customer of a table like `STAMPED_CUSTOMERS`: which updates set the large values, and their digests."""
-    return table.read([KEY, update_id_of(COMMENT), update_id_of(LOGO), COMMENT, LOGO], FINGERPRINTS).selectExpr(
+    return table.read([KEY, f"{COMMENT}_update_id", f"{LOGO}_update_id", COMMENT, LOGO], FINGERPRINTS).select(
         KEY,
-        f"{update_id_of(COMMENT)} AS comment_update_id",
-        f"{update_id_of(LOGO)} AS logo_update_id",
-        COMMENT_SHA256,
-        LOGO_SHA256,
+        F.col(f"{COMMENT}_update_id").alias("comment_update_id"),
+        F.col(f"{LOGO}_update_id").alias("logo_update_id"),
+        F.col(COMMENT).sha256.alias("comment_sha256"),
+        F.col(LOGO).sha256.alias("logo_sha256"),
     )
 
 
 def update_offloaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the logo updates to a table that keeps all logos apart; return each final logo and its origin."""
-    table = working_copy(spark, data_dir, STAMPED_CUSTOMERS.but(placement=LARGE_ONLY))
-    had_logo = table.snapshot().base.selectExpr(KEY, f"{ref_of(LOGO)} IS NOT NULL AS had_logo")
-    updated = _backlog(spark, data_dir, columns=[LOGO]).apply(table)
-    origin = f"CASE WHEN {update_id_of(LOGO)} IS NULL THEN 'kept' WHEN had_logo THEN 'replaced' ELSE 'added' END"
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    backlog = spark.read.schema(SCHEMAS["payload_updates"]).parquet(f"{data_dir}/payload_updates.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    home = new_folder(spark, "backlog")
+    table = Table.create(spark, f"{home}/customers", STAMPED_CUSTOMERS.but(placement=LARGE_ONLY), f"{home}/values")
+    before = table.append(customers, check_key=False)
+    after = apply_backlog(table, backlog, lookup, [LOGO])
+    has_logo = F.isnotnull(ref_of(LOGO))
+    origin = F.when(F.isnull(f"{LOGO}_update_id"), "kept").when(F.col("had_logo"), "replaced").otherwise("added")
     return (
-        updated.fetch(updated.base.where(f"{ref_of(LOGO)} IS NOT NULL"), [LOGO], FINGERPRINTS)
-        .join(had_logo, KEY)
-        .selectExpr(KEY, f"{origin} AS origin", LOGO_BYTES, LOGO_SHA256)
+        after.fetch(after.base.where(has_logo), [LOGO], FINGERPRINTS)
+        .join(before.base.select(KEY, has_logo.alias("had_logo")), KEY)
+        .select(KEY, origin.alias("origin"), F.col(LOGO).bytes.alias("logo_bytes"), F.col(LOGO).sha256.alias("logo_sha256"))
     )
 
 
-def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a table's logo references after the logo updates, and again after compaction has freed space."""
-    table = working_copy(spark, data_dir, STAMPED_CUSTOMERS.but(placement=LARGE_ONLY))
-    updated = audit_references(_backlog(spark, data_dir, columns=[LOGO]).apply(table))
-    return stacked("stage", "string", {"updated": updated, "compacted": audit_references(table.compact())})
-
-
 def change_feed(spark: SparkSession, data_dir: str, transaction_name: str = UPDATE_NAME) -> DataFrame:
     """Write the net changes that the updates of one transaction name make to large values to a change table."""
-    backlog = _backlog(spark, data_dir, transaction_name=transaction_name)
-    pairs = backlog.preview(read_input(spark, data_dir, "stored_customers"), list(PAYLOAD_SOURCES), fingerprint)
-    return parquet.write(changes.change_feed(pairs, [KEY], transaction_name), new_folder(spark, "changes"))
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    backlog = spark.read.schema(SCHEMAS["payload_updates"]).parquet(f"{data_dir}/payload_updates.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    named = backlog.where(F.col("transaction_name") == transaction_name)
+    pairs = preview_backlog(customers, named, lookup, list(PAYLOAD_SOURCES), fingerprint)
+    path = new_folder(spark, "changes")
+    updates.list_changes(pairs, [KEY], transaction_name).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def update_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes the backlog adds to base rows and side table, and how many rows it moves between tiers."""
+    """How many bytes the backlog adds to base rows and side table, and how many rows it moves between tiers.
+
+    Rows are placed afresh before and after, as `Table.reorganize` would place them.
+    """
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    backlog = spark.read.schema(SCHEMAS["payload_updates"]).parquet(f"{data_dir}/payload_updates.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
     variable = [field.name for field in CUSTOMERS.variable]
-    pairs = _backlog(spark, data_dir).preview(read_input(spark, data_dir, "stored_customers"), variable, byte_length)
-    return changes.update_growth(pairs, CUSTOMERS)
+    pairs = preview_backlog(customers, backlog, lookup, variable, byte_length)
+    for version in ("old", "new"):
+        sized = pairs.select("old", "new", *(F.col(version)[name].alias(size_of(name)) for name in variable))
+        pairs = place_sizes(sized, CUSTOMERS).withColumn(version, F.struct("tier", "base_bytes", "moved_bytes"))
+    old, new = F.col("old"), F.col("new")
+    return pairs.groupBy(old.tier.alias("old_tier"), new.tier.alias("new_tier")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(new.base_bytes > old.base_bytes).alias("n_grown"),
+        F.sum(new.base_bytes - old.base_bytes).alias("base_delta"),
+        F.sum(new.moved_bytes - old.moved_bytes).alias("moved_delta"),
+    )
 
 
 def update_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applied update with the size of the value it overwrote, and whether it changed anything."""
-    return _backlog(spark, data_dir).history(read_input(spark, data_dir, "stored_customers"))
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    backlog = spark.read.schema(SCHEMAS["payload_updates"]).parquet(f"{data_dir}/payload_updates.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    columns = list(PAYLOAD_SOURCES)
+    written = lookup.select(F.col("id").alias("blob_id"), *(fingerprint(PAYLOAD_SOURCES[c]).alias(c) for c in columns))
+    written = written.unpivot("blob_id", columns, "column_name", "new")
+    stored = customers.select(KEY, *(fingerprint(column).alias(column) for column in columns))
+    stored = stored.unpivot(KEY, columns, "column_name", "stored")
+    replayed = look_back(
+        lookup_join(_well_formed(backlog, columns).distinct(), written, ["blob_id", "column_name"]),
+        keys=[KEY, "column_name"],
+        order=["committed_at", "update_id"],
+        sums={"n_earlier": F.lit(1)},
+        latest={"previous": F.col("new")},
+    )
+    old, new = F.coalesce("previous", "stored"), F.col("new")
+    return lookup_join(replayed, stored, [KEY, "column_name"]).select(
+        "update_id",
+        KEY,
+        "column_name",
+        (F.col("n_earlier") + 1).alias("version_no"),
+        old.bytes.alias("old_bytes"),
+        new.bytes.alias("new_bytes"),
+        (~old.sha256.eqNullSafe(new.sha256)).alias("changed"),
+    )
+
+
+def apply_backlog(
+    table: Table,
+    backlog: DataFrame,
+    lookup: DataFrame,
+    columns: Sequence[str] = tuple(PAYLOAD_SOURCES),
+    name: str | None = None,
+) -> Snapshot:
+    """Commit the updates of ``columns`` to a table like `STAMPED_CUSTOMERS`.
+
+    An update is written only if it is newer than the one that the row records. So a backlog
+    can be applied again, in parts or in any order, with the same outcome.
+    """
+    current = table.snapshot()
+    cells = {column: updates.as_cells(F.col(PAYLOAD_SOURCES[column]), current.spec, column) for column in columns}
+    packed = (F.struct(*(value.alias(cell) for cell, value in cells[column].items())).alias(column) for column in columns)
+    payloads = measured(lookup.select("id", *packed))
+    winners = _winners(backlog, payloads, columns)
+
+    rows = current.join_base(winners)
+    for column in columns:
+        winner, stored_at = F.col(f"{column}_winner"), F.col(f"{column}_updated_at")
+        same_time = (stored_at == winner.committed_at) & (F.col(f"{column}_update_id") >= winner.update_id)
+        is_stale = (stored_at > winner.committed_at) | same_time
+        rows = rows.withColumn(f"{column}_winner", F.when(is_stale, None).otherwise(winner))
+    rows = rows.dropna("all", subset=[f"{column}_winner" for column in columns])
+
+    shared = {}
+    for column in columns:
+        winner = F.col(f"{column}_winner")
+        new = {cell: F.col("payload")[cell] for cell in cells[column]}
+        new |= {f"{column}_update_id": winner.update_id, f"{column}_updated_at": winner.committed_at}
+        rows = (
+            _with_payload(rows, winners, payloads, column)
+            .withColumns({cell: F.when(winner.isNull(), F.col(cell)).otherwise(value) for cell, value in new.items()})
+            .drop("payload", f"{column}_winner")
+        )
+        # The values that winners put into the column by reference are written once, not per row.
+        shared[column] = (
+            lookup.join(winners.rows.select(winner.blob_id.alias("id")).distinct(), "id", "left_semi")
+            .select(F.col(PAYLOAD_SOURCES[column]).alias("value"))
+            .where(always_moves(F.col("value"), current.spec, column))
+        )
+    return table.upsert(materialize(rows), name=name, shared=shared, check_key=False, based_on=current)
+
+
+def preview_backlog(
+    rows: DataFrame, backlog: DataFrame, lookup: DataFrame, columns: Sequence[str], summary: Callable[[Column], Column]
+) -> DataFrame:
+    """What the backlog would do to ``rows``, without writing or shuffling any value.
+
+    Returns the key and the structs ``old`` and ``new``, with ``summary`` of each of ``columns``.
+    """
+    updatable = [column for column in columns if column in PAYLOAD_SOURCES]
+    payloads = measured(lookup.select("id", *(summary(F.col(PAYLOAD_SOURCES[c])).alias(c) for c in updatable)))
+    winners = _winners(backlog, payloads, updatable)
+    updated, new = winners.rows, {column: F.col("old")[column] for column in columns}
+    for column in updatable:
+        updated = _with_payload(updated, winners, payloads, column).withColumnRenamed("payload", column)
+        new[column] = F.when(F.isnull(f"{column}_winner"), new[column]).otherwise(F.col(column))
+    return (
+        rows.select(KEY, F.struct(*(summary(F.col(column)).alias(column) for column in columns)).alias("old"))
+        .join(updated, KEY, "left")
+        .select(KEY, "old", F.struct(*(value.alias(column) for column, value in new.items())).alias("new"))
+    )
+
+
+def _well_formed(backlog: DataFrame, columns: Sequence[str]) -> DataFrame:
+    statements = backlog.select("update_id", "committed_at", KEY, F.lower("target_column").alias("column_name"), "blob_id")
+    return statements.where(F.col("column_name").isin(*columns) & F.isnotnull(KEY))
+
+
+def _winners(backlog: DataFrame, payloads: Measured, columns: Sequence[str]) -> Measured:
+    """The latest applicable update of each key and column. A busy key is reduced before the shuffle."""
+    blob_ids = payloads.rows.select(F.col("id").alias("blob_id"))
+    update = F.struct("committed_at", "update_id", "blob_id")
+    return measured(
+        lookup_join(_well_formed(backlog, columns), blob_ids, ["blob_id"], "left_semi", n_bytes=payloads.n_bytes)
+        .groupBy(KEY)
+        .agg(*(F.max(F.when(F.col("column_name") == column, update)).alias(f"{column}_winner") for column in columns))
+    )
 
 
-def _backlog(
-    spark: SparkSession, data_dir: str, columns: list[str] | None = None, transaction_name: str | None = None
-) -> Backlog:
-    statements = read_input(spark, data_dir, "payload_updates")
-    if transaction_name is not None:
-        statements = statements.where(F.col("transaction_name") == transaction_name)
-    sources = {column: PAYLOAD_SOURCES[column] for column in columns or PAYLOAD_SOURCES}
-    return Backlog(statements, read_input(spark, data_dir, "blob_data"), KEY, sources)
+def _with_payload(rows: DataFrame, winners: Measured, payloads: Measured, column: str) -> DataFrame:
+    """To ``rows`` that were joined with the ``winners``, add as ``payload`` what their winner writes to ``column``."""
+    blob_id = F.col(f"{column}_winner.blob_id")
+    written = payloads.rows.select(F.col("id").alias("blob_id"), F.col(column).alias("payload"))
+    keys = winners.rows.select(blob_id)
+    joined = lookup_join(rows.select("*", blob_id), written, ["blob_id"], "left", n_bytes=payloads.n_bytes, keys=keys)
+    return joined.drop("blob_id")

@@ -9,7 +9,8 @@ _APPLICABLE = """(
       AND c_custkey IN (SELECT c_custkey FROM stored_customers))"""
 
 
-def _updated(only: str = "true") -> str:
+def updated_customers(only: str = "true") -> str:
+    """The stored customers after those updates of the backlog for which ``only`` holds."""
     return f"""(
     WITH winners AS (
         SELECT * FROM (
@@ -38,15 +39,15 @@ FILL_MISSING_LOGOS = """
     FROM stored_customers, blob_data
     WHERE id = 1 AND coalesce(c_companylogo, ''::BLOB) = ''::BLOB AND c_companylogo IS DISTINCT FROM blob_binary"""
 
-APPLY_PAYLOAD_UPDATES = f"SELECT c_custkey, comment_update_id, logo_update_id, {DIGESTS} FROM {_updated()}"
+APPLY_PAYLOAD_UPDATES = f"SELECT c_custkey, comment_update_id, logo_update_id, {DIGESTS} FROM {updated_customers()}"
 
 UPDATE_OFFLOADED = f"""
     SELECT c_custkey,
            if(logo_update_id IS NULL, 'kept', if(old_logo IS NULL, 'added', 'replaced')) AS origin, {LOGO}
-    FROM {_updated()} WHERE c_companylogo IS NOT NULL"""
+    FROM {updated_customers()} WHERE c_companylogo IS NOT NULL"""
 
 CHANGE_FEED = f"""
-    WITH updated AS {_updated("transaction_name = 'UpdateRecord'")}
+    WITH updated AS {updated_customers("transaction_name = 'UpdateRecord'")}
     SELECT c_custkey, column_name, 'UpdateRecord' AS transaction_name,
            CASE WHEN was IS NULL THEN 'SET' WHEN now IS NULL THEN 'CLEAR' ELSE 'REPLACE' END AS operation,
            octet_length(was) AS old_bytes, octet_length(now) AS new_bytes
@@ -59,7 +60,7 @@ UPDATE_GROWTH = f"""
     SELECT a.tier AS old_tier, b.tier AS new_tier, count(*) AS n_rows,
            count(*) FILTER (b.base_bytes > a.base_bytes) AS n_grown,
            {total("b.base_bytes - a.base_bytes", "base_delta")}, {total("b.moved_bytes - a.moved_bytes", "moved_delta")}
-    FROM {placed_rows("stored_customers")} a JOIN {placed_rows(_updated())} b USING (c_custkey)
+    FROM {placed_rows("stored_customers")} a JOIN {placed_rows(updated_customers())} b USING (c_custkey)
     GROUP BY ALL"""
 
 UPDATE_HISTORY = f"""

@@ -34,10 +34,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and order, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def spill(rows: DataFrame, label: str) -> DataFrame:
-    """Like `materialize`, but through Parquet, so later steps can skip columns and know the size."""
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

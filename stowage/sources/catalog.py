@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowage.operators.constraints import conform, require_unique_key, with_computed
 from stowage.scratch import new_folder, unique_name
@@ -33,6 +34,16 @@ class CatalogTable:
             require_unique_key(rows, self.spec.key, self.spark.table(self.name))
         rows.write.insertInto(self.name)
 
+    def describe(self) -> DataFrame:
+        """One row per column: its name, position from 1 and type, and the numbers of rows and of nulls."""
+        rows = self.read()
+        columns = [
+            F.struct(F.lit(name), F.lit(position), F.lit(data_type), F.count("*"), F.count_if(F.isnull(name)))
+            for position, (name, data_type) in enumerate(rows.dtypes, start=1)
+        ]
+        described = rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return described.toDF("column_name", "column_no", "data_type", "n_rows", "n_null")
+
     def truncate(self) -> None:
         """Point the table at a new, empty folder, keeping its definition."""
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(_data_folder(self.home, empty=True))}")
@@ -83,10 +94,15 @@ class Namespace:
     def versioned_table(
         self, name: str, spec: TableSpec, *, recreate: bool = False, side_path: str | None = None
     ) -> Table:
-        """Return the versioned table ``name``, creating it if absent. ``recreate`` drops any old one first."""
+        """Return the versioned table ``name``, creating it if absent. ``recreate`` drops any old one first.
+
+        The SQL names that `Table.expose` gave it become available in this session.
+        """
         if recreate:
             self.drop_table(name)
-        return Table.open_or_create(self.spark, self._versioned(name).path, spec, side_path)
+        table = Table.open_or_create(self.spark, self._versioned(name).path, spec, side_path)
+        table.refresh_views()
+        return table
 
     def drop_table(self, name: str) -> None:
         """Drop the table ``name``, of either kind, if it exists."""

@@ -1,13 +1,16 @@
 """The two Parquet writes behind every change to a table: base rows and moved values."""
 
 import hashlib
+import operator
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from stowage.concurrency import together
+from stowage.functions import byte_length
 from stowage.operators.offload import SIDE_SCHEMA, Shared, base_rows, moved_values
 from stowage.operators.placement import ref_of
 from stowage.sources import parquet
@@ -44,7 +47,8 @@ class LayerWriter:
         spec = self._table.spec
         if fill:
             base = base_rows(parquet.clustered(rows, spec.order, n_files).withColumns(fill), spec, self._write_id)
-            return self._write(rows.withColumns(fill), base, shared, supersedes=False)
+            unknown = [field.name for field in spec.movable if ref_of(field.name) not in fill]
+            return self._write(rows.withColumns(fill), base, shared, supersedes=False, seldom_moved=unknown)
         base = parquet.clustered(base_rows(rows, spec, self._write_id), spec.order, n_files)
         return self._write(rows, base, shared, supersedes=False)
 
@@ -60,7 +64,7 @@ class LayerWriter:
             return ()
         values = moved_values(rows, self._table.spec)
         for name, given in shared.items():
-            values = values.union(given.selectExpr(f"'{name}'", "sha2(value, 256)", "cast(value AS binary)"))
+            values = values.union(given.select(F.lit(name), F.sha2("value", 256), F.col("value").cast("binary")))
         values = values.dropDuplicates(["column_name", "sha256"])
 
         folders = []
@@ -73,7 +77,7 @@ class LayerWriter:
 
         attempt, written = _new_id(), Observation()
         (
-            values.selectExpr("*", f"'{self._write_id}' AS stored_in", "bigint(octet_length(value)) AS bytes")
+            values.withColumns({"stored_in": F.lit(self._write_id), "bytes": byte_length("value")})
             .observe(written, *self._sizes())
             .write.options(**SIDE_OPTIONS)
             .partitionBy("column_name")
@@ -87,27 +91,44 @@ class LayerWriter:
 
     def _sizes(self) -> list[Column]:
         """For each column, an aggregate of the number and the bytes of its values."""
-        lengths = {f.name: f"if(column_name = '{f.name}', bytes, NULL)" for f in self._table.spec.movable}
-        return [F.expr(f"struct(count({length}), sum({length})) AS {name}") for name, length in lengths.items()]
+        lengths = {f.name: F.when(F.col("column_name") == f.name, F.col("bytes")) for f in self._table.spec.movable}
+        return [F.struct(F.count(length), F.sum(length)).alias(name) for name, length in lengths.items()]
 
     def _described(self, attempt: str, sizes: Mapping[str, Row]) -> list[SideFolder]:
         return [SideFolder(name, self._write_id, attempt, *size) for name, size in sizes.items() if size[0]]
 
-    def _write(self, rows: DataFrame, base: DataFrame, shared: Shared, supersedes: bool) -> Layer:
+    def _write(
+        self, rows: DataFrame, base: DataFrame, shared: Shared, supersedes: bool, seldom_moved: Sequence[str] = ()
+    ) -> Layer:
+        """Write base rows and values at the same time, unless new values can only be in ``seldom_moved`` columns.
+
+        Then the base rows go first, and show whether ``rows`` need to be read again for values at all.
+        """
         spark, folder = self._table.spark, f"base/{_new_id()}"
         destination, written = Location(spark, f"{self._table.path}/{folder}"), Observation()
-        base = base.observe(written, F.expr("count(*) AS n_rows"), F.expr(f"bool_or({self._is_stray()}) AS strays"))
-        writer = base.write.options(**parquet.LARGE_VALUE_OPTIONS)
-        values, _ = together(spark, lambda: self.write_values(rows, shared), lambda: writer.parquet(destination.path))
+        base = base.observe(
+            written,
+            F.count("*").alias("n_rows"),
+            F.bool_or(self._is_stray()).alias("strays"),
+            F.count(F.coalesce(*map(ref_of, seldom_moved), F.lit(None))).alias("n_moved"),
+        )
+        write_base = partial(base.write.options(**parquet.LARGE_VALUE_OPTIONS).parquet, destination.path)
+        if seldom_moved:
+            write_base()
+            any_moved = written.get["n_moved"] > 0
+            values = self.write_values(rows.where(F.lit(any_moved)), shared) if any_moved or shared else ()
+        else:
+            values, _ = together(spark, lambda: self.write_values(rows, shared), write_base)
         if written.get["strays"]:
             raise ValueError("the rows refer to values that this table does not hold; detach them from their own table")
         n_bytes = destination.n_bytes() + (self._side_folder.n_bytes() if values else 0)
         return Layer(folder, values, written.get["n_rows"], n_bytes, supersedes)
 
-    def _is_stray(self) -> str:
-        """SQL for whether a base row refers to a write that is neither this one nor part of the table."""
-        known = ", ".join(f"'{name}'" for name in {self._write_id, *(f.write_id for f in self._table.version.values)})
-        return " OR ".join(f"{ref_of(f.name)}.stored_in NOT IN ({known})" for f in self._table.spec.movable) or "false"
+    def _is_stray(self) -> Column:
+        """Whether a base row refers to a write that is neither this one nor part of the table."""
+        known = {self._write_id, *(folder.write_id for folder in self._table.version.values)}
+        strays = (~F.col(f"{ref_of(field.name)}.stored_in").isin(known) for field in self._table.spec.movable)
+        return reduce(operator.or_, strays, F.lit(False))
 
 
 def _new_id() -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, for the bookkeeping that sits beside the data. Nothing here deletes data."""
+    """A file or folder, for the bookkeeping that sits beside the data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -38,6 +38,15 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def rename_to(self, other: Location) -> None:
+        """Move a finished folder into place, so that all its files appear at once."""
+        if other.exists() or not self._file_system.rename(self._hadoop_path, other._hadoop_path):
+            raise FileExistsError(other.path)
+
+    def erase(self) -> None:
+        """Delete a folder. It is only for folders that the caller has itself made in this run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

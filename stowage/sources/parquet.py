@@ -1,9 +1,14 @@
-"""Plain Parquet folders. A write never replaces files: it fails if its folder exists."""
+"""Parquet for wide rows: how to lay files out, how to skip them, and how to follow a folder as a stream."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from stowage.sources.location import Location
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -15,6 +20,12 @@ LARGE_VALUE_OPTIONS = {
     "parquet.page.row.count.limit": "2048",
 }
 
+# A backlog is worked off in bounded deliveries. By default Spark would also silently skip a file that
+# was written a week before the newest it has seen.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(64 << 30), "maxFileAge": "36500d"}
+
+MAX_RANGES = 32
+
 
 def read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     """Read ``folders`` with a declared schema. No folders give no rows."""
@@ -23,12 +34,6 @@ def read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
-def write(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new folder and return them as read back from it."""
-    rows.write.options(**LARGE_VALUE_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def clustered(rows: DataFrame, order: Sequence[Column | str], n_files: int | None = None) -> DataFrame:
     """Arrange rows so that a write gives sorted files whose ranges do not overlap.
 
@@ -38,3 +43,26 @@ def clustered(rows: DataFrame, order: Sequence[Column | str], n_files: int | Non
         return rows.repartition(n_files) if n_files else rows
     ranges = rows.repartitionByRange(n_files, *order) if n_files else rows.repartitionByRange(*order)
     return ranges.sortWithinPartitions(*order)
+
+
+def near_values_of(rows: DataFrame, column: str) -> Column:
+    """A test that every value of ``column`` in ``rows`` passes, in a form that skips Parquet files and pages.
+
+    Integers are covered by up to `MAX_RANGES` ranges, so that one straggler far from the other values
+    does not let everything between them through.
+    """
+    value, data_type = F.col(column), rows.schema[column].dataType
+    ends = F.min(value).cast("string"), F.max(value).cast("string")
+    ranges = [rows.agg(*ends).first()]
+    least, greatest = ranges[0]
+    if isinstance(data_type, IntegralType) and least != greatest:
+        cell = F.floor((value.cast("double") - float(least)) * (MAX_RANGES / (int(greatest) - int(least) + 1)))
+        ranges = rows.where(value.isNotNull()).groupBy(cell.alias("cell")).agg(*ends).drop("cell").collect()
+    tests = (value.between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)) for low, high in ranges)
+    return reduce(operator.or_, tests)
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A file stream watches a folder or a pattern, so a single file is given as a pattern for itself."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}" if Location(spark, path).is_file() else path

@@ -6,15 +6,13 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.constraints import with_computed
-from stowage.operators.joins import Measured, broadcast_if_small
+from stowage.operators.joins import Measured, broadcast_if_small, fits_broadcast
 from stowage.operators.offload import SIDE_SCHEMA, Shared, Side, Summaries, base_schema, rehydrate, summarize
-from stowage.operators.ordering import latest_per_key
 from stowage.operators.placement import ref_of
 from stowage.sources import parquet
 from stowage.sources.versions import Layer, Version
@@ -26,6 +24,8 @@ DELETED = "_deleted"
 MAX_SOUGHT_VALUES = 200
 MAX_SOUGHT_KEYS = 20_000
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -67,6 +67,11 @@ class Snapshot:
             folders.setdefault(folder.column, []).append(f"{self.side_path}/{folder.relative_path}")
         return folders
 
+    @property
+    def folders(self) -> set[str]:
+        """All folders that this version reads."""
+        return set(self.base_folders).union(*self.side_folders.values())
+
     @cached_property
     def base(self) -> DataFrame:
         """The base rows: values that stayed, and references to those that moved."""
@@ -84,20 +89,35 @@ class Snapshot:
         return with_computed(rehydrate(base, self._sides(columns), self.spec, summaries), self.spec, columns)
 
     def read_where(
-        self, condition: Column, columns: Sequence[str] | None = None, summaries: Summaries | None = None
+        self,
+        condition: Column,
+        columns: Sequence[str] | None = None,
+        summaries: Summaries | None = None,
+        *,
+        on_key: bool = False,
     ) -> DataFrame:
         """`read` for the rows that meet ``condition``, which may use only columns that never move.
 
         If those rows refer to few moved values, just these are sought in the side tables, through
-        their Bloom filters. Otherwise the side tables are joined in full.
+        their Bloom filters. Otherwise the side tables are joined in full. ``on_key`` says that the
+        condition uses only the key, so that it can narrow the search for newer rows too.
         """
         # Resolving the condition without the movable columns raises if it uses one.
         self.base.drop(*(field.name for field in self.spec.movable)).select(condition)
         columns = columns or self.spec.names
         summaries = self._summaries_of(columns, summaries)
-        sides, base = self._sides(columns), self.base.where(condition)
+
+        def matching(scan: DataFrame) -> DataFrame:
+            return scan.where(condition)
+
+        def of_matching_rows(keys: DataFrame) -> DataFrame:
+            candidates = broadcast_if_small(matching(self._scan(self.base_folders)).select(self._key().alias("_key")))
+            return keys.join(candidates, self._key() == F.col("_key"), "left_semi")
+
+        changed_keys = self._changed_keys(in_each_scan=matching) if on_key else self._changed_keys(of_matching_rows)
+        sides, base = self._sides(columns), self._without_deleted(self._newest(matching, changed_keys))
         if sides:
-            refs = base.selectExpr(*(f"{ref_of(name)} AS {name}" for name in sides)).dropna("all")
+            refs = base.select(*(F.col(ref_of(name)).alias(name) for name in sides)).dropna("all")
             wanted = refs.take(MAX_SOUGHT_VALUES + 1)
             if len(wanted) <= MAX_SOUGHT_VALUES:
                 sides = {name: side.only({row[name] for row in wanted} - {None}) for name, side in sides.items()}
@@ -106,7 +126,7 @@ class Snapshot:
     def find(self, *key, columns: Sequence[str] | None = None, summaries: Summaries | None = None) -> DataFrame:
         """The row with ``key``, if any. In a table ordered by its key this skips all other data."""
         tests = (F.col(name) == value for name, value in zip(self.spec.key, key, strict=True))
-        return self.read_where(reduce(operator.and_, tests), columns, summaries)
+        return self.read_where(reduce(operator.and_, tests), columns, summaries, on_key=True)
 
     def fetch(self, base: DataFrame, columns: Sequence[str], summaries: Summaries | None = None) -> DataFrame:
         """Put the moved values of ``columns`` back into ``base``, which derives from this table's base rows."""
@@ -119,35 +139,62 @@ class Snapshot:
         If there are fewer keys than the table has files, the key columns alone are scanned to find
         the files that hold them, and only those files are read in full.
         """
-        key, base = list(self.spec.key), self.base
-        side = broadcast_if_small(keyed.rows, keyed.n_bytes)
+        key, side, wanted = list(self.spec.key), broadcast_if_small(keyed.rows, keyed.n_bytes), F.lit(True)
         if keyed.n_rows < min(MAX_SOUGHT_KEYS, self.n_stored_bytes // parquet.TARGET_FILE_BYTES):
             homes = self._scan(self.base_folders).select(*key, "_metadata.file_name").join(side, key, "left_semi")
             names = [name for (name,) in homes.select("file_name").distinct().collect()]
-            in_those_files = F.col("_metadata.file_name").isin(names)
-            base = self._without_deleted(self.base_with_deletions(lambda scan: scan.where(in_those_files)))
-        return base.join(side, key, how)
+            wanted = F.col("_metadata.file_name").isin(names)
+
+        def in_those_files(scan: DataFrame) -> DataFrame:
+            return scan.where(wanted)
+
+        changed_keys = self._changed_keys(lambda keys: keys.join(side, key, "left_semi"), in_those_files)
+        return self._without_deleted(self._newest(lambda scan: in_those_files(scan).join(side, key, how), changed_keys))
 
-    def base_with_deletions(self, in_each_scan: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
-        """The newest base row of every key, including rows that only mark their key as deleted.
+    def base_with_deletions(self, in_each_scan: Narrowing = lambda scan: scan) -> DataFrame:
+        """The base rows that no later layer supersedes, including those that only mark their key as deleted."""
+        return self._newest(in_each_scan, self._changed_keys())
 
-        The bulk of the table is not ranked or sorted: it is anti-joined with the keys changed since.
+    def _newest(self, in_each_scan: Narrowing, changed_keys: DataFrame | None) -> DataFrame:
+        """The rows of all layers, narrowed first, less those whose key is among the ``changed_keys`` of a later one.
+
+        Nothing is ranked or sorted, so filters reach every scan. Layers are read in *eras*, each of
+        which begins with a superseding layer, and the rows of the last era need no join at all.
+        """
+        eras: list[list[str]] = [[]]
+        for layer, folder in zip(self.version.layers, self.base_folders, strict=True):
+            if layer.supersedes:
+                eras.append([])
+            eras[-1].append(folder)
+        latest = in_each_scan(self._scan(eras.pop()))
+        scans = [in_each_scan(self._scan(era)).withColumn("_era", F.lit(n)) for n, era in enumerate(eras) if era]
+        if not scans:
+            return latest
+        superseded = (self._key() == F.col("_changed_key")) & (F.col("_changed_in") > F.col("_era"))
+        return reduce(DataFrame.union, scans).join(changed_keys, superseded, "left_anti").drop("_era").union(latest)
+
+    def _changed_keys(
+        self, if_too_many: Narrowing | None = None, in_each_scan: Narrowing = lambda scan: scan
+    ) -> DataFrame | None:
+        """The keys of the superseding layers, each with the number of the era that its layer begins.
+
+        If they do not fit a broadcast, ``if_too_many`` can cut them down to those that the read may meet.
         """
-        n_settled = len(list(takewhile(lambda layer: not layer.supersedes, self.version.layers)))
-        settled = in_each_scan(self._scan(self.base_folders[:n_settled]))
-        changes = [in_each_scan(self._scan([folder])) for folder in self.base_folders[n_settled:]]
-        if not changes:
-            return settled
-        key = self.spec.key
-        if len(changes) == 1:
-            changed = changes[0]
-        else:
-            aged = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(n)) for n, rows in enumerate(changes)))
-            changed = latest_per_key(aged, key, ["_age"]).drop("_age")
-        changed_keys = reduce(DataFrame.union, changes).selectExpr(*(f"{name} AS _changed_{name}" for name in key))
-        same_key = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in key))
-        n_bytes = self.only(self.version.layers[n_settled:]).n_stored_rows * self.spec.max_key_bytes
-        return settled.join(broadcast_if_small(changed_keys, n_bytes), same_key, "left_anti").union(changed)
+        changes = self.only([layer for layer in self.version.layers if layer.supersedes])
+        scans = [
+            in_each_scan(self._scan([folder])).select(*self.spec.key, F.lit(era).alias("_changed_in"))
+            for era, folder in enumerate(changes.base_folders, start=1)
+        ]
+        if not scans:
+            return None
+        keys, n_bytes = reduce(DataFrame.union, scans), changes.n_stored_rows * self.spec.max_key_bytes
+        if if_too_many and not fits_broadcast(n_bytes):
+            keys, n_bytes = if_too_many(keys), None
+        return broadcast_if_small(keys.select(self._key().alias("_changed_key"), "_changed_in"), n_bytes)
+
+    def _key(self) -> Column:
+        """The key as one value, in which a null equals a null."""
+        return F.struct(*self.spec.key)
 
     def side(self, column: str) -> DataFrame:
         """The stored values of ``column``. Those that no row refers to any more remain until compaction."""
@@ -163,7 +210,7 @@ class Snapshot:
         pending, shared = {}, {}
         for name in (name for name in self.side_folders if ref_of(name) in base.columns):
             ref = F.col(ref_of(name))
-            used = base.selectExpr(f"{ref_of(name)}.stored_in", f"{ref_of(name)}.sha256").distinct()
+            used = base.select(f"{ref_of(name)}.stored_in", f"{ref_of(name)}.sha256").distinct()
             shared[name] = self.side(name).join(used, ["stored_in", "sha256"], "left_semi").select("value")
             pending[ref_of(name)] = ref.withField("stored_in", F.when(~ref.stored_in.isin(write_ids), ref.stored_in))
         return base.withColumns(pending), shared
@@ -193,5 +240,5 @@ class Snapshot:
 
     def _without_deleted(self, rows: DataFrame) -> DataFrame:
         if any(layer.supersedes for layer in self.version.layers):
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
+            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
         return rows.drop(DELETED)

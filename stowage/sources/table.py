@@ -1,8 +1,8 @@
 """Tables whose base rows and moved values change together, all or nothing.
 
 Plain Parquet cannot update a row, and cannot make two folders appear at once. So every change
-is written to new folders first, and then published by one small version record. Nothing is ever
-overwritten or deleted: a reader keeps the version it started with, and a failed write is unseen.
+is written to new folders first, and then published by one small version record. No file is ever
+overwritten: a reader keeps the version it started with, and a failed write is unseen.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.operators.constraints import conform, require_unique_key
+from stowage.operators.constraints import conform, require_unique_key, require_valid
 from stowage.operators.offload import Shared, Summaries
-from stowage.operators.placement import ref_of
+from stowage.operators.placement import move_decisions, moves, ref_of, with_sizes
 from stowage.sources import parquet
 from stowage.sources.layers import LayerWriter
 from stowage.sources.location import Location
 from stowage.sources.snapshot import DELETED, Snapshot
 from stowage.sources.versions import Layer, Step, Version, VersionLog
-from stowage.spec import TableSpec
+from stowage.spec import Placement, TableSpec, identifier
 
 # Past this many layers the newest are merged, taking in older ones up to this multiple of their size.
 MAX_LAYERS = 16
@@ -44,18 +44,23 @@ class Table:
         by construction.
     ``based_on``
         The snapshot that the rows were worked out from. The write fails if the table has changed since.
+
+    An ``enforced`` table also checks its column rules first. A refused write changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._log = VersionLog(Location(spark, self.path) / "versions")
+        self._own_folders: set[str] = set()
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, spec: TableSpec, side_path: str | None = None) -> Table:
         """Create an empty table in place of any that is there. Moved values go to ``side_path`` if given."""
         table = cls(spark, path)
         previous = table._log.latest()
+        for name in previous.views if table.exists() else ():
+            spark.catalog.dropTempView(name)
         table._log.add(Version(previous.number + 1 if previous else 1, "create", spec, side_path))
         return table
 
@@ -106,6 +111,8 @@ class Table:
             return current
         layers = current.version.layers
         rows = conform(rows, current.spec)
+        if current.spec.enforced:
+            require_valid(rows.withColumns(dict(fill or {})), current.spec)
         if check_key and current.spec.key:
             require_unique_key(rows, current.spec.key, current.base if layers else None)
         added = LayerWriter(current, step).write_rows(rows, shared or {}, fill)
@@ -130,6 +137,8 @@ class Table:
             return current
         inherited = [folder for folder in current.version.values if ref_of(folder.column) in rows.columns]
         rows = conform(rows, current.spec)
+        if current.spec.enforced:
+            require_valid(rows, current.spec)
         if check_key and current.spec.key:
             require_unique_key(rows, current.spec.key)
         written = LayerWriter(current, step).write_rows(rows, shared or {})
@@ -174,12 +183,15 @@ class Table:
             return current
         layers = current.version.layers
         rows = conform(rows.withColumn(DELETED, F.lit(False) if delete is None else delete), current.spec, [DELETED])
+        staying = rows.where(~F.col(DELETED).eqNullSafe(True))
+        if current.spec.enforced:
+            require_valid(staying, current.spec)
         if check_key:
             require_unique_key(rows, current.spec.key)
         if layers:
             changed = LayerWriter(current, step).write_changes(rows, shared or {})
         else:
-            changed = LayerWriter(current, step).write_rows(rows.where(f"{DELETED} IS NOT TRUE"), shared or {})
+            changed = LayerWriter(current, step).write_rows(staying, shared or {})
         return self._tidy(self._commit(current, "upsert", [*layers, changed], step, name))
 
     def truncate(self) -> Snapshot:
@@ -195,6 +207,85 @@ class Table:
         """Rewrite the table in its stored order, without superseded rows or unused values."""
         return self._merge(self.snapshot(), 0, n_files)
 
+    def reorganize(self, placement: Placement | None = None) -> Snapshot:
+        """`compact`, and place every row afresh: under ``placement``, which then stays the table's rule, if given.
+
+        Rows are placed by their lengths first, so only the values that return to their rows are joined
+        to them. Those that stay apart are copied from side table to side table.
+        """
+        current = self.snapshot()
+        spec = current.spec.but(placement=placement or current.spec.placement)
+        names = [field.name for field in current.spec.movable]
+        refs = {}
+        for name in names:
+            ref, stays_apart = F.col(ref_of(name)), F.col(moves(name))
+            refs |= {ref_of(name): F.when(~stays_apart, ref), f"_{name}_kept": F.when(stays_apart, ref)}
+        decided = with_sizes(current.base, spec).withColumns(move_decisions(spec)).withColumns(refs)
+        kept_refs = (F.col(f"_{name}_kept").alias(ref_of(name)) for name in names if spec[name] in spec.movable)
+        rows, shared = current.detach(current.fetch(decided, names).select(*spec.stored_names, *kept_refs))
+
+        current = replace(current, version=replace(current.version, spec=spec))
+        return self._commit(current, "reorganize", [LayerWriter(current).write_rows(conform(rows, spec), shared)])
+
+    def purge(self, keys: DataFrame) -> Snapshot:
+        """Rewrite the table without the rows that have one of ``keys``, and without the values only they used.
+
+        Unlike a deletion by `upsert`, this leaves no trace of them in the new version's files. Earlier
+        versions keep theirs until `erase_retired` or a retention job removes them.
+        """
+        current = self.snapshot()
+        key = list(current.spec.key)
+        if current.base.join(keys, key, "left_semi").isEmpty():
+            return current
+        rows, shared = current.detach(current.base.join(keys, key, "left_anti").select(*current.base.columns))
+        return self._commit(current, "purge", [LayerWriter(current).write_rows(rows, shared)])
+
+    def retired_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that earlier versions used and the newest ``keep_versions`` do not.
+
+        This is the list for a retention job. Keep enough versions for the slowest reader. A folder
+        that was attached from elsewhere is listed too once its rows have been rewritten. Folders of
+        writes that were never committed are not listed, as one may resume.
+        """
+        in_use, retired = set(), set()
+        for age, snapshot in enumerate(self.history()):
+            (in_use if age < keep_versions else retired).update(snapshot.folders)
+        return sorted(retired - in_use)
+
+    def erase_retired(self) -> list[str]:
+        """Delete the retired folders that this very object wrote, and return the others, which it leaves alone."""
+        retired = set(self.retired_folders())
+        for folder in self._own_folders:
+            if folder in retired:
+                Location(self.spark, folder).erase()
+        return sorted(retired - self._own_folders)
+
+    def enforce_rules(self) -> Snapshot:
+        """Make the table refuse later writes that break its column rules. Stored rows are not checked."""
+        current = self.snapshot()
+        strict = replace(current, version=replace(current.version, spec=current.spec.but(enforced=True)))
+        return self._commit(strict, "enforce", list(current.version.layers))
+
+    def expose(self, name: str, columns: Sequence[str] | None = None) -> None:
+        """Let SQL select whole values of ``columns`` under ``name``, in any case, as from a plain table.
+
+        The name is stored with the table. It is a view of the session that follows each of the
+        session's commits; `refresh_views` brings it to another session, or up to that one's commits.
+        """
+        current = self.snapshot()
+        views = current.version.views | {identifier(name): list(columns or current.spec.names)}
+        if views == current.version.views:
+            self.refresh_views()
+        else:
+            exposed = replace(current, version=replace(current.version, views=views))
+            self._commit(exposed, "expose", list(current.version.layers))
+
+    def refresh_views(self) -> None:
+        """Point the table's SQL names in this session at its latest version."""
+        current = self.snapshot()
+        for name, columns in current.version.views.items():
+            current.read(columns).createOrReplaceTempView(name)
+
     def _tidy(self, current: Snapshot) -> Snapshot:
         """Keep the number of layers bounded without rewriting the bulk of the table each time."""
         layers = current.version.layers
@@ -226,4 +317,13 @@ class Table:
             steps=current.version.steps | ({step.name: step.number} if step else {}),
         )
         self._log.add(version)
-        return Snapshot(self.spark, self.path, version)
+        committed = Snapshot(self.spark, self.path, version)
+        # Attached folders, and those of a step's earlier attempt, were made by someone else.
+        if operation != "attach" and step is None:
+            self._own_folders |= committed.folders - current.folders
+        if operation == "drop":
+            for view in version.views:
+                self.spark.catalog.dropTempView(view)
+        elif version.views:
+            self.refresh_views()
+        return committed

@@ -61,6 +61,7 @@ class Version:
     layers: tuple[Layer, ...] = ()
     steps: dict[str, int] = field(default_factory=dict)
     name: str | None = None
+    views: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def values(self) -> list[SideFolder]:

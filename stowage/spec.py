@@ -136,7 +136,8 @@ class TableSpec:
     """The definition of a table.
 
     ``key`` identifies a row. ``order`` is the order in which each write stores its rows, so that
-    filters on those columns skip files; leave it empty to store rows as they come.
+    filters on those columns skip files; leave it empty to store rows as they come. An ``enforced``
+    table refuses a write in which any row breaks a not-null rule or a declared width.
     """
 
     fields: tuple[Field, ...]
@@ -144,6 +145,7 @@ class TableSpec:
     order: tuple[str, ...] = ()
     placement: Placement = INLINE
     identity: Identity | None = None
+    enforced: bool = False
 
     def __post_init__(self) -> None:
         if len(set(self.names)) < len(self.names):
@@ -165,13 +167,14 @@ class TableSpec:
             tuple(saved["order"]),
             Placement(**saved["placement"]),
             saved["identity"] and Identity(**saved["identity"]),
+            saved.get("enforced", False),
         )
 
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name.lower()]
 
     def but(self, **options) -> TableSpec:
-        """The same columns with another key, order, placement or identity."""
+        """The same columns with other options, such as the key, order or placement."""
         return replace(self, **options)
 
     def with_fields(self, *fields: Field) -> TableSpec:

@@ -4,6 +4,7 @@ They keep the tables' promises about nulls and keys, and are otherwise as awkwar
 values on and around every limit, ties, copies, hot keys, long chains and times in a clock change.
 """
 
+import hashlib
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -12,7 +13,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from stowage.sources.inputs import SCHEMAS
+from stowage.model import SCHEMAS
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -171,9 +172,10 @@ class _Maker:
 
     def log_records(self) -> list[tuple]:
         chain = [("LOP_BEGIN_XACT", "LCX_NULL", n, n - 1, f"level {n}") for n in range(1000, 1070)]
+        ends = ("LOP_COMMIT_XACT", "LOP_ABORT_XACT")
         others = [
             (
-                self.pick("LOP_BEGIN_XACT", "LOP_MODIFY_ROW", "LOP_MODIFY_ROW", "LOP_INSYSXACT", "lop_begin_xact"),
+                self.pick("LOP_BEGIN_XACT", "LOP_MODIFY_ROW", "LOP_MODIFY_ROW", "LOP_INSYSXACT", "lop_begin_xact", *ends),
                 self.pick("LCX_NULL", "lcx_null", "LCX_CLUSTERED", "LCX_TEXT_MIX", None),
                 self.mostly(self.hot(1, 80), None),
                 self.mostly(self.hot(1, 80), None, 1035),
@@ -211,6 +213,24 @@ class _Maker:
         ]
         return self.with_copies(events + chain)
 
+    def split_customers(self) -> list[tuple]:
+        self.side = {value_id: self.logo() for value_id in range(-2, 80, 2)}
+
+        def reference() -> tuple:
+            meant = self.hot(2, 40) * 2
+            payload = self.side.get(meant) or b""
+            length = self.pick(len(payload), len(payload), len(payload), None, len(payload) + 1)
+            digest = self.mostly(hashlib.sha256(payload).hexdigest(), None, None, "junk")
+            return self.pick(meant, meant, meant, meant + 1, meant + 2, None), length, digest
+
+        return [(*self.customer(key), *reference(), *reference()) for key in range(-1, 70)]
+
+    def side_values(self) -> list[tuple]:
+        return list(self.side.items())
+
+    def nation(self) -> list[tuple]:
+        return [(0, "NORTH"), (1, None), (7, "SOUTH"), (50, "UNUSED")]
+
     def documents(self) -> list[tuple]:
         texts = [None, "", " ", "a\0b\r\n", "a" * 7999 + "😀", "€" * 8000]
         texts += ["x" * length for length in (7999, 8000, 8001, 16_000)]

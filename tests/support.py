@@ -1,6 +1,9 @@
 """Helpers that the tests share."""
 
+import json
 import math
+import tempfile
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from stowage import Table, TableSpec
+from stowage.model import CUSTOMERS, SCHEMAS
 from stowage.operators import joins
+from stowage.scratch import new_folder
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
@@ -22,6 +28,18 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def working_copy(spark: SparkSession, data_dir: str, spec: TableSpec = CUSTOMERS) -> Table:
+    """A new table with all stored customers, and a separate location for its moved values."""
+    home = new_folder(spark, "test")
+    table = Table.create(spark, f"{home}/customers", spec, f"{home}/values")
+    table.append(read_input(spark, data_dir, "stored_customers"), check_key=False)
+    return table
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples."""
     return _sorted([tuple(row) for row in result.collect()])
@@ -55,6 +73,30 @@ def largest_partition_share(result: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its tasks have ``read`` and ``shuffled``, from an event log of just that block."""
+    context, jvm, counts = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain_file = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "block", jvm.scala.Option.empty(), jvm.java.net.URI(folder), plain_file, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield counts
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "block").read_text().splitlines():
+            if '"SparkListenerTaskEnd"' in line and (metrics := json.loads(line).get("Task Metrics")):
+                counts["read"] += metrics["Input Metrics"]["Records Read"]
+                counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -6,14 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowage import Field, Identity, Namespace, TableSpec
-from stowage.functions.values import byte_length
-from stowage.model import KEY, LOGO, MASTER, MASTER_WITH_LOGO
-from stowage.operators.appends import append_with_identity, insert_values, not_yet_loaded
+from stowage.functions import byte_length
+from stowage.model import KEY, LOGO, MASTER, MASTER_WITH_LOGO, SCHEMAS
 from stowage.operators.constraints import KeyViolation
-from stowage.operators.footprint import location_usage
-from stowage.operators.loader import Loader
+from stowage.operators.updates import append_with_identity, insert_values, not_yet_loaded
+from stowage.plans.loads import Loader, location_usage
 from stowage.scratch import unique_name
-from stowage.sources.inputs import SCHEMAS
 from stowage.spec import LARGE_ONLY
 from tests.support import frame, rows_of
 

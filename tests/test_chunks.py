@@ -5,9 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stowage.operators.chunks import chunk_values, join_chunks, restore_values
-from stowage.operators.uploads import Uploads
-from stowage.sources.inputs import SCHEMAS
+from stowage.model import SCHEMAS
+from stowage.plans.chunks import Uploads, chunk_values, join_chunks, restore_values
 from tests.support import frame, rows_of
 
 
@@ -39,7 +38,8 @@ def test_the_latest_piece_decides_even_if_it_spoils_the_upload(spark):
         (7, 3, 5, 0, 1, early, b""),
         (8, 4, 5, 0, 0, early, b"nothing announced"),
     ]
-    uploads = Uploads.of(frame(spark, SCHEMAS["logo_chunks"], pieces), "c_custkey").with_values()
+    pieces = frame(spark, SCHEMAS["logo_chunks"], pieces)
+    uploads = Uploads(pieces.withColumn("filled", F.isnotnull("chunk"))).with_values(pieces)
     assert rows_of(uploads.select("upload_id", "c_custkey", "n_present", "complete", "value")) == [
         (1, 6, 2, True, b"ab"),
         (2, 5, 0, False, None),

@@ -2,8 +2,10 @@ from pathlib import Path
 
 import pytest
 
-from stowage.cli import main
-from stowage.plans.registry import jobs
+from stowage.cli import jobs, main
+from stowage.model import MASTER_WITH_LOGO
+from stowage.plans.loads import loader_namespace
+from tests.support import rows_of
 
 README = (Path(__file__).parent.parent / "README.md").read_text()
 
@@ -13,6 +15,19 @@ def test_a_job_takes_its_parameters_as_options_and_writes_its_result(spark, awkw
     assert sorted(row.c_custkey for row in spark.read.parquet(str(tmp_path / "result")).collect()) == [-2, -1, 0]
 
 
+def test_two_loader_runs_share_a_run_log_and_leave_a_table_that_sql_finds_by_name(spark, awkward_dir, tmp_path):
+    loader = ["load_with_payload", awkward_dir, "--home", str(tmp_path)]
+    main([*loader, "--name", "first", "--row-count", "5"])
+    main([*loader, "--name", "second", "--row-count", "2", "--small-picture", "--recreate"])
+    namespace = loader_namespace(spark, str(tmp_path))
+    log = spark.sql(f"SELECT id, name, rows_written FROM {namespace.name}.load_runs")
+    assert rows_of(log) == [(1, "first", 5), (2, "second", 2)]
+    namespace.versioned_table("customers", MASTER_WITH_LOGO).expose("loaded")
+    assert rows_of(spark.sql("SELECT c_custkey, length(c_companylogo) FROM loaded")) == [(1, 4582), (2, 4582)]
+    namespace.teardown()
+    assert not spark.catalog.tableExists("loaded")
+
+
 def test_the_help_and_the_readme_list_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -1,10 +1,11 @@
 import hashlib
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
-from stowage.functions import text, times, values
+from stowage import functions
+from stowage.model import RUN_LOG
+from stowage.plans.traces import events_named
 from tests.support import frame
 
 
@@ -21,32 +22,27 @@ def test_durations_count_millisecond_boundaries_in_any_session_zone(spark, like_
         (datetime(2025, 1, 1), None),
     ]
     schema = "a timestamp_ntz, b timestamp_ntz"
-    assert evaluate(spark, schema, spans, times.millis_between("a", "b")) == [1, 0, 1, -3_600_000, None]
-    micros = times.micros_between(F.col("a"), F.col("b"))
+    assert evaluate(spark, schema, spans, functions.millis_between("a", "b")) == [1, 0, 1, -3_600_000, None]
+    logged = evaluate(spark, "start_date timestamp_ntz, end_date timestamp_ntz", spans, F.expr(RUN_LOG["diff_ms"].computed))
+    assert logged == [1, 0, 1, -3_600_000, None]
+    micros = functions.micros_between(F.col("a"), F.col("b"))
     assert evaluate(spark, schema, spans, micros) == [200, 899, 100, -3_600_000_000, None]
 
 
 def test_durations_are_formatted_with_dots(spark):
-    formatted = evaluate(spark, "n bigint", [(0,), (999,), (1_234_567,), (-1200,), (None,)], times.format_millis("n"))
+    formatted = evaluate(spark, "n bigint", [(0,), (999,), (1_234_567,), (-1200,), (None,)], functions.format_millis("n"))
     assert formatted == ["0 ms", "999 ms", "1.234.567 ms", "-1.200 ms", None]
 
 
-@pytest.mark.parametrize(
-    ("function", "expected"),
-    [
-        (lambda: text.equals_ignore_case("s", "a.B_c"), [True, False, False, False, None]),
-        (lambda: text.starts_with_ignore_case("s", "a.b_"), [True, True, False, False, None]),
-        (lambda: text.unpadded_length("s"), [5, 5, 5, 1, None]),
-        (lambda: text.without_last("s", 2), ["A.b", "a.b", "axb", "", None]),
-    ],
-)
-def test_text_rules(spark, function, expected):
-    assert evaluate(spark, "s string", [("A.b_C",), ("a.b_c ",), ("axbxc",), ("ä",), (None,)], function()) == expected
+def test_a_database_name_matches_in_any_case_but_white_space_counts_and_nothing_is_a_wildcard(spark):
+    events = [("e", name) for name in ("A.b_C", "a.b_c ", "axbxc", "ä", None)]
+    matches = evaluate(spark, "event_name string, database_name string", events, events_named("a.B_c", "e"))
+    assert matches == [True, False, False, False, None]
 
 
 def test_null_empty_and_placeholder_stay_distinct(spark):
     logos = [(None,), (b"",), (b"\0",), (b"\0\0",)]
-    states = evaluate(spark, "v binary", logos, values.value_state(F.col("v")))
+    states = evaluate(spark, "v binary", logos, functions.value_state(F.col("v")))
     assert states == ["null", "empty", "placeholder", "value"]
     expected = [(None, None), *((len(logo), hashlib.sha256(logo).hexdigest()) for (logo,) in logos[1:])]
-    assert evaluate(spark, "v binary", logos, values.fingerprint("v")) == expected
+    assert evaluate(spark, "v binary", logos, functions.fingerprint("v")) == expected

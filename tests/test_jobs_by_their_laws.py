@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from stowage.plans import layout, loads, space, traces, updates
+from stowage.plans import layout, loads, space, traces, upkeep
 from stowage.plans.common_sql import DIGESTS, placed_rows
 from stowage.plans.updates_sql import UPDATE_OFFLOADED
 from tests.support import assert_matches_sql, duck, rows_of
@@ -86,13 +86,16 @@ def test_an_empty_table_has_no_files_to_report(spark, empty_dir, job):
 def test_layout_timings_cover_every_step_of_all_four_loads(spark, sample_dir):
     timings = loads.layout_timings(spark, sample_dir).collect()
     [(n_customers,)] = duck(sample_dir, "SELECT count(*) FROM source_customers")[1]
+    logo_bytes = dict(duck(sample_dir, "SELECT id, octet_length(blob_binary) FROM blob_data")[1])
     assert len({row[:3] for row in timings}) == len(timings) == 16
     for row in timings:
         assert row.seconds > 0 and row.n_rows == (1 if row.step == "point_read" else n_customers)
+        whole_logos = row.n_rows * logo_bytes[row.payload_id]
+        assert row.logo_bytes == {"load": None, "scan_without_logo": 0}.get(row.step, whole_logos)
 
 
 def test_reference_audit_finds_the_replaced_logos_that_compaction_frees(spark, awkward_dir):
-    audits = {row.stage: row for row in updates.reference_audit(spark, awkward_dir).collect()}
+    audits = {row.stage: row for row in upkeep.reference_audit(spark, awkward_dir).collect()}
     logos = [(digest, length) for _, _, length, digest in duck(awkward_dir, UPDATE_OFFLOADED)[1]]
     for audit in audits.values():
         assert (audit.n_references, audit.n_dangling, audit.n_corrupt) == (len(logos), 0, 0)

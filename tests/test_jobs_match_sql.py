@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from stowage.plans.registry import jobs
+from stowage.cli import jobs
 from tests.datasets import awkward_tables, write_tables
 from tests.support import assert_matches_sql, cluster_conditions, plan_of
 
@@ -25,6 +25,7 @@ NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython
 
 TAKE_ONE_PAYLOAD = [
     "load_with_payload",
+    "lasting_loader",
     "separate_location_load",
     "covering_copy_load",
     "comment_update_in_row",

@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stowage.operators.ordering import look_back, number_rows, top_per_group
-from stowage.operators.trees import climb
+from stowage.operators.ordering import climb, look_back, number_rows, top_per_group
 from tests.support import frame, largest_partition_share, plan_of, rows_of
 
 

@@ -1,19 +1,20 @@
 """Properties of the plans that decide whether a job survives large, skewed input."""
 
+from statistics import median
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from stowage import Field, Table, TableSpec, scratch
-from stowage.functions.values import byte_length
+from stowage.functions import byte_length
+from stowage.model import KEY, LOGO, SCHEMAS, STAMPED_CUSTOMERS
 from stowage.operators import joins
-from stowage.operators.models import fit_linear
-from stowage.operators.sketches import distinct_pages, hot_pages
-from stowage.plans import intake, reads, space
-from stowage.sources import parquet
-from stowage.spec import LARGE_ONLY
-from tests.support import largest_partition_share, plan_of, rows_of, settings
+from stowage.plans import intake, reads, space, streams, traces
+from stowage.plans.chunks import Uploads
+from stowage.plans.updates import apply_backlog
+from stowage.spec import INLINE, LARGE_ONLY
+from tests.support import counting_rows, frame, largest_partition_share, plan_of, rows_of, settings
 
 PICTURES = TableSpec((Field("id", "bigint"), Field("picture", "binary")), key=("id",), placement=LARGE_ONLY)
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "64"}
@@ -33,7 +34,8 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, l
 @pytest.mark.parametrize(("n_rows", "strategy"), [(10, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_side_is_broadcast_by_its_real_size_however_well_it_compresses(spark, tmp_path, n_rows, strategy):
     side = spark.range(n_rows).selectExpr("id", "struct(repeat('x', 500000) AS text) AS nested")
-    side = joins.broadcast_if_small(parquet.write(side, f"{tmp_path}/side"))
+    side.write.parquet(f"{tmp_path}/side")
+    side = joins.broadcast_if_small(spark.read.parquet(f"{tmp_path}/side"))
     assert strategy in plan_of(spark.range(10**9).join(side, "id"))
 
 
@@ -46,6 +48,93 @@ def test_rows_that_share_a_value_or_have_none_do_not_meet_in_one_task(spark, tmp
         assert largest_partition_share(stored.read(summaries=summaries)) < 0.1
 
 
+def test_rows_without_a_reference_pass_through_no_shuffle(spark, tmp_path, like_a_cluster):
+    rows = spark.range(20_000).withColumn("picture", F.when(F.col("id") < 50, F.col("id").cast("string").cast("binary")))
+    stored = Table.create(spark, str(tmp_path), PICTURES).append(rows, check_key=False)
+    with counting_rows(spark) as counts:
+        whole = rows_of(stored.read())
+    assert whole == rows_of(rows) and 100 <= counts["shuffled"] < 500
+
+
+def test_a_read_of_updated_layers_ranks_nothing_and_filters_every_scan(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), PICTURES.with_fields(Field("mark", "int")).but(placement=INLINE))
+    for mark, (write, start) in enumerate([(table.append, 0), (table.upsert, 3), (table.append, 10), (table.upsert, 12)]):
+        write(spark.range(start, start + 5).withColumn("mark", F.lit(mark)))
+    filtered = table.read(["id", "mark"]).where(F.col("mark") < 3)
+    plan = plan_of(filtered)
+    row_scans = [step for step in plan.splitlines() if "FileScan" in step and "mark:int" in step]
+    assert len(row_scans) == 3 and all("LessThan(mark,3)" in scan for scan in row_scans)
+    assert "Window" not in plan and "Exchange hash" not in plan
+    assert rows_of(filtered) == [(0, 0), (1, 0), (2, 0), *((key, 1) for key in range(3, 8)), (10, 2), (11, 2)]
+    assert all("EqualTo(id,4)" in step for step in plan_of(table.snapshot().find(4)).splitlines() if "FileScan" in step)
+
+
+def assert_shuffles_stay_flat(spark, deliver) -> None:
+    """Over 20 equal deliveries in time order. Medians leave out the delivery that merges layers."""
+    shuffled = []
+    for delivery in range(20):
+        moment = F.lit("2025-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs="id")
+        with counting_rows(spark) as counts:
+            deliver(spark.range(200 * delivery, 200 * (delivery + 1), numPartitions=1).withColumn("ts", moment))
+        shuffled.append(counts["shuffled"])
+    assert median(shuffled[-7:]) <= 1.1 * median(shuffled[1:4])
+
+
+def test_pairing_batches_shuffles_no_more_as_the_history_grows(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), streams.MARKERS)
+
+    def deliver(rows):
+        markers = rows.select("id", F.col("id") % 5, "ts", F.col("id") % 2 == 0)
+        streams.link_markers(table, markers.toDF("event_id", "session_id", "ts", "is_start"))
+
+    assert_shuffles_stay_flat(spark, deliver)
+    assert table.read().where(F.col("next_id") == F.col("event_id") + 5).count() == 3995
+
+
+def test_applying_updates_shuffles_no_more_as_the_history_grows(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), STAMPED_CUSTOMERS.but(placement=INLINE))
+    table.append(spark.range(3000).toDF(KEY))
+    lookup = frame(spark, SCHEMAS["blob_data"], [(1, b"logo", None)])
+
+    def deliver(rows):
+        backlog = rows.select("id", "ts", F.col("id") % 3000, F.lit(LOGO), F.lit(1))
+        apply_backlog(table, backlog.toDF("update_id", "committed_at", KEY, "target_column", "blob_id"), lookup, [LOGO])
+
+    assert_shuffles_stay_flat(spark, deliver)
+    assert rows_of(table.read([f"{LOGO}_update_id"])) == [(update_id,) for update_id in range(1000, 4000)]
+
+
+def test_a_very_late_piece_reopens_only_the_files_of_its_upload(spark, tmp_path):
+    def delivery(number: int):
+        upload_id = F.when(F.col("id") % 100 == 0, number).otherwise(F.col("id"))
+        columns = {"upload_id": upload_id, "chunk": F.lit(b"piece"), "filled": F.lit(True), "sent_at": F.col("id")}
+        columns |= {"piece_id": F.col("id"), KEY: F.lit(1), "chunk_no": F.lit(0), "chunk_count": F.lit(1)}
+        return spark.range(100 * number, 100 * (number + 1), numPartitions=1).withColumns(columns)
+
+    pieces = Table.create(spark, str(tmp_path), TableSpec.like(delivery(0), order=("upload_id",)))
+    for number in range(8):
+        stored = pieces.append(delivery(number))
+    headers, chunks = streams.pieces_of_uploads(stored.read(), delivery(7).select("upload_id"))
+    with counting_rows(spark) as scanned:
+        chunks.collect()
+    assert headers.count() == 101 and scanned["read"] == 200
+
+    uploads = Uploads(headers)
+    assembled = uploads.assemble(uploads.status, stored.read())
+    with counting_rows(spark) as moved:
+        assert len(assembled.collect()) == 100
+    assert moved["shuffled"] == 100
+
+
+def test_size_quantiles_are_merged_by_length_and_not_by_column(spark, monkeypatch):
+    merged, look_back = [], space.look_back
+    monkeypatch.setattr(space, "look_back", lambda rows, *a, **k: merged.append(rows) or look_back(rows, *a, **k))
+    rows = spark.range(1, 1001).select(F.repeat(F.lit("x"), F.col("id").cast("int")).alias("text"))
+    assert rows_of(space.size_quantiles(rows, ["text"], [50])) == [("text", 50, 1000, 500)]
+    [exchange] = [step for step in plan_of(merged[0]).splitlines() if "Exchange" in step]
+    assert "column_name" in exchange and "size_bytes" in exchange
+
+
 @pytest.mark.parametrize("job", [intake.key_violations, intake.column_violations, intake.source_reconciliation])
 def test_checks_that_ignore_the_logo_do_not_read_it(spark, sample_dir, job):
     assert "c_companylogo" not in plan_of(job(spark, sample_dir))
@@ -73,23 +162,26 @@ def test_the_footprint_function_reads_only_the_copy_asked_for_and_joins_laterall
     assert rows_of(lateral) == rows_of(everything.select("copy_id", "tier", "n_rows"))
 
 
-def test_hot_pages_are_found_among_far_more_pages_than_the_sketch_tracks(spark):
+def test_hot_pages_are_found_among_far_more_pages_than_the_sketch_tracks(spark, tmp_path):
     page = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3 ELSE id END AS page_id"
-    found = rows_of(hot_pages(spark.range(600_000).selectExpr("1 AS file_id", page), min_share=0.002))
+    lock = ["'Db' AS database_name", "'lock_acquired' AS event_name", "'PAGE' AS resource_type", "1 AS file_id", page]
+    spark.range(600_000).selectExpr(*lock).write.parquet(f"{tmp_path}/trace_events.parquet")
+    found = rows_of(traces.approx_hot_pages(spark, str(tmp_path), "db", min_share=0.002))
     assert [row[1] for row in found] == [-2, -1]
     assert [row[2] for row in found] == pytest.approx([2000, 200_000], abs=300)
 
 
-def test_merged_sketches_count_many_pages_within_five_percent(spark):
+def test_merged_sketches_count_many_pages_within_five_percent(spark, tmp_path):
     columns = ["'Db' AS database_name", "'read' AS event_name", "1 AS file_id", "id % 200000 AS page_id"]
-    [estimate] = rows_of(distinct_pages(spark.range(0, 600_000, numPartitions=20).selectExpr(*columns)))
+    spark.range(0, 600_000, numPartitions=20).selectExpr(*columns).write.parquet(f"{tmp_path}/trace_events.parquet")
+    [estimate] = rows_of(traces.approx_distinct_pages(spark, str(tmp_path)))
     assert estimate == ("db", "read", 600_000, pytest.approx(200_000, rel=0.05))
 
 
 def test_a_fit_survives_constant_and_redundant_features(spark):
     rows = spark.range(100).selectExpr("id AS a", "2 * id AS twice", "5 AS constant", "7 + 3 * id AS label")
-    model = fit_linear(rows, ["a", "twice", "constant"], "label")
-    assert rows.agg(F.max(F.abs(model.predict() - F.col("label")))).first()[0] < 1e-9
+    predicted = traces.fit_linear(rows, ["a", "twice", "constant"], "label")
+    assert rows.agg(F.max(F.abs(predicted - F.col("label")))).first()[0] < 1e-9
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

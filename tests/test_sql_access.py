@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stowage.model import COMMENT, KEY
+from stowage import Table
+from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO
 from stowage.operators.updates import update_where
-from stowage.plans.common import working_copy
-from stowage.sources.inputs import read_input
-from tests.support import assert_matches_sql
+from stowage.plans.reads import sql_by_name
+from tests.support import assert_matches_sql, read_input, rows_of, working_copy
 
 QUERIES = {
     "range and remainder": "SELECT c.* FROM stored_customers c WHERE c_custkey <= 20 AND c_custkey % 2 = 0",
@@ -33,7 +33,8 @@ QUERIES = {
 @pytest.fixture(scope="module")
 def views(spark, awkward_dir):
     table = working_copy(spark, awkward_dir)
-    update_where(table, F.col(KEY) > 30, {COMMENT: F.col(COMMENT)}).read().createTempView("stored_customers")
+    table.expose("stored_customers")
+    update_where(table, F.col(KEY) > 30, {COMMENT: F.col(COMMENT)})
     read_input(spark, awkward_dir, "blob_data").createTempView("blob_data")
     yield
     for name in ("stored_customers", "blob_data"):
@@ -43,3 +44,15 @@ def views(spark, awkward_dir):
 @pytest.mark.parametrize("name", QUERIES)
 def test_sql_does_not_notice_the_layout(spark, awkward_dir, views, name):
     assert_matches_sql(spark.sql(QUERIES[name]), awkward_dir, QUERIES[name])
+
+
+def test_a_name_follows_commits_reaches_new_sessions_and_has_a_narrow_twin(spark, awkward_dir, tmp_path):
+    sql_by_name(spark, awkward_dir, home=str(tmp_path))
+    assert spark.table("CUSTOMERS").columns == list(CUSTOMERS.names)
+    assert not any(LOGO in file for file in spark.table("customers_without_logo").inputFiles())
+
+    update_where(Table(spark, f"{tmp_path}/customers"), F.col(KEY) == 1, {COMMENT: F.lit("z" * 9000)}, reads=())
+    newcomer = spark.newSession()
+    Table(newcomer, f"{tmp_path}/customers").refresh_views()
+    for session in (spark, newcomer):
+        assert rows_of(session.sql("SELECT c_comment FROM Customers WHERE c_custkey = 1")) == [("z" * 9000,)]

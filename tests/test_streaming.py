@@ -1,156 +1,181 @@
 """Streams give the batch answer however the input is cut, across restarts and after a failed delivery."""
 
+import math
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from stowage import Table
-from stowage.model import INTAKE, KEY, LOAD_DATABASE, LOCK_DATABASE, OMITTED, PAYLOAD_SOURCES
-from stowage.operators.traces import LOCK, PAGE_WRITE, events_named, page_lock_events, user_batch_events
-from stowage.plans import streams_sql
-from stowage.plans.chunks import describe_uploads
-from stowage.plans.common import working_copy
-from stowage.plans.updates import STAMPED_CUSTOMERS, winning_updates
+from stowage.model import SCHEMAS
+from stowage.plans import streams, streams_sql
 from stowage.sources import table as table_module
-from stowage.sources.inputs import read_input, stream_input
-from stowage.spec import OVERSIZED
-from stowage.streaming.events import Capture, Histogram, HourlyPageActivity
-from stowage.streaming.locks import BatchDurations, OpenLocks
-from stowage.streaming.session import DISK_STATE
-from stowage.streaming.tables import OffloadIngest, UpdateFeed, UploadAssembler
+from stowage.sources.parquet import STREAM_OPTIONS
+from stowage.streaming import DISK_STATE, StreamSession, running_session, session_folder, stop_session
 from tests.datasets import awkward_tables, write_table
 from tests.support import assert_matches_sql, rows_of
 
+INPUTS = {
+    "stream_write_histogram": "trace_events",
+    "stream_capture": "trace_events",
+    "stream_hourly_histogram": "trace_events",
+    "stream_open_locks": "trace_events",
+    "stream_batch_durations": "trace_events",
+    "stream_transaction_status": "log_records",
+    "stream_apply_updates": "payload_updates",
+    "stream_offload_ingest": "customer_intake",
+    "stream_assemble_chunks": "logo_chunks",
+}
 
-class Feed:
-    """A landing folder that receives one of the awkward tables in portions, each in an older file than the last."""
 
-    def __init__(self, spark, folder: Path, name: str, in_time_order: bool = False):
-        self._spark, self._folder, self._name = spark, folder, name
+class Feed:
+    """A data folder in which one of the awkward tables arrives in portions, each in an older file than the last."""
+
+    def __init__(self, folder: Path, name: str, in_time_order: bool = False):
+        self._folder, self._name = folder, name
+        self.data_dir, self.home = str(folder), str(folder / "sessions")
+        tables = awkward_tables()
+        for other in ("stored_customers", "blob_data"):
+            write_table(folder / f"{other}.parquet", other, tables[other])
         (folder / f"{name}.parquet").mkdir()
-        rows = awkward_tables()[name]
+        rows = tables[name]
         rows = sorted(rows, key=lambda row: row[1]) if in_time_order else random.Random(3).sample(rows, len(rows))
         self.portions = [rows[len(rows) * n // 3 : len(rows) * (n + 1) // 3] for n in range(3)]
 
     def deliver(self) -> int:
-        portion = self.portions.pop(0)
-        file = self._folder / f"{self._name}.parquet" / f"{len(self.portions)}.parquet"
-        write_table(file, self._name, portion)
+        portion, draft = self.portions.pop(0), self._folder / "draft"
+        write_table(draft, self._name, portion)
         written_at = datetime(2020 + len(self.portions), 1, 1).timestamp()
-        os.utime(file, (written_at, written_at))
+        os.utime(draft, (written_at, written_at))
+        draft.rename(self._folder / f"{self._name}.parquet" / f"{len(self.portions)}.parquet")
         return len(portion)
 
-    def stream(self):
-        return stream_input(self._spark, str(self._folder), self._name)
-
 
 @pytest.fixture
-def run_with_restarts(spark, tmp_path, monkeypatch, like_a_cluster):
-    """Run a new session object for each portion. The second dies after its first commit; the third merges layers."""
+def live(spark):
+    """Start a job that runs until it is stopped, and return its query once it has caught up."""
+    names = []
+
+    def start(job, name: str, *arguments, **options):
+        names.append(name)
+        running = pool.submit(job, spark, *arguments, live_seconds=math.inf, **options)
+        while not (query := running_session(spark, name)):
+            assert not running.done(), running.result()
+            time.sleep(0.05)
+        query.processAllAvailable()
+        return query
+
+    with ThreadPoolExecutor(1) as pool:
+        yield start
+        for name in names:
+            stop_session(spark, name)
+
+
+@pytest.mark.parametrize("name", INPUTS)
+def test_a_job_resumes_for_each_portion_and_after_a_crash(spark, awkward_dir, tmp_path, monkeypatch, like_a_cluster, name):
+    """The second run dies after its first commit, and the third merges layers."""
     monkeypatch.setattr(table_module, "MAX_LAYERS", 2)
-    commit = Table._commit
+    feed, job, commit = Feed(tmp_path, INPUTS[name]), getattr(streams, name), Table._commit
 
     def commit_then_die(*arguments, **options):
         commit(*arguments, **options)
         raise RuntimeError("made-up crash")
 
-    def run(table_name, session):
-        feed, home = Feed(spark, tmp_path, table_name), str(tmp_path / "sessions")
-        feed.deliver()
-        session(home).catch_up(feed.stream())
-        feed.deliver()
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(Table, "_commit", commit_then_die)
-            session(home).catch_up(feed.stream())
-        feed.deliver()
-        session(home).catch_up(feed.stream())
-        return session(home).catch_up(feed.stream())
-
-    return run
-
-
-def test_histogram(spark, awkward_dir, run_with_restarts):
-    writes = events_named(LOAD_DATABASE, PAGE_WRITE)
-    result = run_with_restarts("trace_events", lambda home: Histogram(spark, "s", home, writes, ["file_id"]))
-    assert_matches_sql(result, awkward_dir, streams_sql.STREAM_WRITE_HISTOGRAM)
+    feed.deliver()
+    job(spark, feed.data_dir, home=feed.home)
+    feed.deliver()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(Table, "_commit", commit_then_die)
+        job(spark, feed.data_dir, home=feed.home)
+    feed.deliver()
+    job(spark, feed.data_dir, home=feed.home)
+    assert_matches_sql(job(spark, feed.data_dir, home=feed.home), awkward_dir, getattr(streams_sql, name.upper()))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-
-
-def test_capture(spark, awkward_dir, run_with_restarts):
-    wanted = page_lock_events(LOCK_DATABASE) | user_batch_events(LOCK_DATABASE)
-    columns = ["event_id", "ts", "event_name", "database_name", *LOCK, "lock_mode"]
-    result = run_with_restarts("trace_events", lambda home: Capture(spark, "s", home, wanted, columns))
-    assert_matches_sql(result, awkward_dir, streams_sql.STREAM_CAPTURE)
-
-
-def test_hourly_page_activity(spark, awkward_dir, run_with_restarts):
-    result = run_with_restarts("trace_events", lambda home: HourlyPageActivity(spark, "s", home, LOAD_DATABASE))
-    assert_matches_sql(result, awkward_dir, streams_sql.STREAM_HOURLY_HISTOGRAM)
-
-
-def test_open_locks(spark, awkward_dir, run_with_restarts):
-    result = run_with_restarts("trace_events", lambda home: OpenLocks(spark, "s", home, LOCK_DATABASE))
-    assert_matches_sql(result, awkward_dir, streams_sql.STREAM_OPEN_LOCKS)
     assert all(spark.conf.get(key, None) is None for key in DISK_STATE)
 
 
-def test_batch_durations(spark, awkward_dir, run_with_restarts):
-    result = run_with_restarts("trace_events", lambda home: BatchDurations(spark, "s", home, LOCK_DATABASE))
-    assert_matches_sql(result, awkward_dir, streams_sql.STREAM_BATCH_DURATIONS)
-
-
-def test_update_feed(spark, awkward_dir, run_with_restarts):
-    table, lookup = working_copy(spark, awkward_dir, STAMPED_CUSTOMERS), read_input(spark, awkward_dir, "blob_data")
-    run_with_restarts("payload_updates", lambda home: UpdateFeed("s", home, table, lookup, PAYLOAD_SOURCES))
-    assert_matches_sql(winning_updates(table), awkward_dir, streams_sql.STREAM_APPLY_UPDATES)
-
-
-def test_offload_ingest(spark, awkward_dir, run_with_restarts):
-    spec = INTAKE.but(placement=OVERSIZED)
-    result = run_with_restarts("customer_intake", lambda home: OffloadIngest(spark, "s", home, spec, OMITTED))
-    assert_matches_sql(result, awkward_dir, streams_sql.STREAM_OFFLOAD_INGEST)
-
-
-def test_upload_assembler(spark, awkward_dir, run_with_restarts):
-    result = run_with_restarts("logo_chunks", lambda home: UploadAssembler(spark, "s", home, KEY))
-    assert_matches_sql(describe_uploads(result), awkward_dir, streams_sql.STREAM_ASSEMBLE_CHUNKS)
-
-
 def test_a_lateness_bound_loses_nothing_from_a_feed_that_keeps_it(spark, awkward_dir, tmp_path):
-    feed = Feed(spark, tmp_path, "trace_events", in_time_order=True)
-    session = HourlyPageActivity(spark, "s", str(tmp_path / "sessions"), LOAD_DATABASE, max_lateness="1 hour")
+    feed = Feed(tmp_path, "trace_events", in_time_order=True)
     while feed.portions:
         feed.deliver()
-        session.catch_up(feed.stream())
-    assert_matches_sql(session.result(), awkward_dir, streams_sql.STREAM_HOURLY_HISTOGRAM)
+        counts = streams.stream_hourly_histogram(spark, feed.data_dir, home=feed.home, max_lateness="1 hour")
+    assert_matches_sql(counts, awkward_dir, streams_sql.STREAM_HOURLY_HISTOGRAM)
+
+
+@pytest.mark.parametrize("is_running", [False, True], ids=["stopped", "running"])
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (streams.stream_write_histogram, "page_writes"),
+        (streams.stream_split_histogram, "page_splits"),
+        (streams.stream_capture, "locks_and_batches"),
+    ],
+)
+def test_another_definition_replaces_its_namesake(spark, awkward_dir, tmp_path, live, job, name, is_running):
+    if is_running:
+        live(job, name, awkward_dir, database="Büro", home=str(tmp_path))
+    else:
+        assert job(spark, awkward_dir, database="Büro", home=str(tmp_path)).count() > 0
+    result = job(spark, awkward_dir, home=str(tmp_path))
+    assert_matches_sql(result, awkward_dir, getattr(streams_sql, job.__name__.upper()))
+    assert running_session(spark, name) is None
+
+
+def test_the_same_definition_resumes_unless_told_to_replace(spark, awkward_dir, tmp_path):
+    folders = []
+    for options in ({}, {"database": "erp_DEMO"}, {"replace": True}):
+        counts = streams.stream_write_histogram(spark, awkward_dir, home=str(tmp_path), **options)
+        assert_matches_sql(counts, awkward_dir, streams_sql.STREAM_WRITE_HISTOGRAM)
+        folders.append(session_folder(spark, "page_writes", str(tmp_path)))
+    assert folders[0] == folders[1] != folders[2]
+
+
+def test_a_live_job_delivers_every_five_seconds_to_a_table_that_can_be_read_meanwhile(spark, awkward_dir, tmp_path, live):
+    feed = Feed(tmp_path, "log_records")
+    feed.deliver()
+    query = live(streams.stream_transaction_status, "transaction_status", feed.data_dir, home=feed.home)
+    assert query._jsq.streamingQuery().trigger().intervalMs() == 5000
+    table = Table(spark, f"{session_folder(spark, 'transaction_status', feed.home)}/transactions")
+    assert table.read().count() > 0
+    feed.deliver()
+    feed.deliver()
+    query.processAllAvailable()
+    assert query.isActive
+    assert_matches_sql(table.read(), awkward_dir, streams_sql.STREAM_TRANSACTION_STATUS)
 
 
 def test_starting_resumes_and_replacing_starts_over_but_one_name_never_runs_twice(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "trace_events")
+    feed = Feed(tmp_path, "trace_events")
+    reader = spark.readStream.schema(SCHEMAS["trace_events"]).options(**STREAM_OPTIONS)
+    events = reader.parquet(f"{feed.data_dir}/trace_events.parquet")
 
-    def session(name):
-        return Histogram(spark, name, str(tmp_path / "sessions"), F.lit(True), by=[])
+    def total_after_catching_up(session):
+        session.run(streams.histogram_writer(session, events, by=[]))
+        return rows_of(Table(spark, f"{session.folder}/counts").read())
 
     try:
         first = feed.deliver()
-        old = session("counter").start(feed.stream(), every="100 milliseconds")
+        session = StreamSession(spark, "counter", feed.home, {})
+        old = session.start(streams.histogram_writer(session, events, by=[]), every="100 milliseconds")
         old.processAllAvailable()
-        assert rows_of(session("counter").result()) == [(first,)]
+        assert rows_of(Table(spark, f"{session.folder}/counts").read()) == [(first,)]
 
-        resumed = session("Counter").start(feed.stream())
+        session = StreamSession(spark, "Counter", feed.home, {})
+        resumed = session.start(streams.histogram_writer(session, events, by=[]))
         assert not old.isActive and [query.id for query in spark.streams.active] == [resumed.id] == [old.id]
 
-        session("counter").replace(skipping=feed.stream())
+        session = StreamSession(spark, "counter", feed.home, {}, replace=True)
+        session.skip_backlog(events, lambda source: streams.histogram_writer(session, source, by=[]))
         assert spark.streams.active == []
         second = feed.deliver()
-        assert rows_of(session("counter").catch_up(feed.stream())) == [(second,)]
+        assert total_after_catching_up(session) == [(second,)]
 
-        session("counter").replace()
-        assert rows_of(session("counter").catch_up(feed.stream())) == [(first + second,)]
+        session = StreamSession(spark, "counter", feed.home, {}, replace=True)
+        assert total_after_catching_up(session) == [(first + second,)]
     finally:
-        session("counter").stop()
+        stop_session(spark, "counter")

@@ -6,15 +6,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from stowage import Field, Placement, Table, TableSpec
-from stowage.functions.values import byte_length
+from stowage.functions import byte_length
 from stowage.operators.constraints import KeyViolation, by_position
-from stowage.operators.files import locate_rows
 from stowage.operators.joins import measured
-from stowage.operators.maintenance import audit_references, compact_small_files, retired_folders
+from stowage.plans.layout import datasets_of, list_files, locate_rows, read_footers
+from stowage.plans.upkeep import audit_references, compact_small_files
 from stowage.sources import parquet
 from stowage.sources import snapshot as snapshot_module
 from stowage.sources import table as table_module
@@ -207,11 +208,11 @@ def test_truncate_keeps_the_definition_and_drop_deletes_no_file(spark, table, ro
 def test_retired_folders_are_those_that_no_kept_version_reads(table, rows):
     first = table.append(rows)
     second = table.overwrite(first.base.where("id > 4"))
-    assert retired_folders(table) == first.base_folders
+    assert table.retired_folders() == first.base_folders
     table.compact()
-    assert retired_folders(table, keep_versions=2) == first.base_folders
+    assert table.retired_folders(keep_versions=2) == first.base_folders
     old_values = [folder for folders in first.side_folders.values() for folder in folders]
-    assert retired_folders(table) == sorted([*first.base_folders, *second.base_folders, *old_values])
+    assert table.retired_folders() == sorted([*first.base_folders, *second.base_folders, *old_values])
 
 
 def test_random_changes_match_a_dictionary_while_layers_are_merged(spark, table, monkeypatch):
@@ -275,3 +276,8 @@ def test_positions_are_refused_while_files_hold_superseded_rows(table, rows):
     table.append(rows)
     with pytest.raises(ValueError, match="compact"):
         locate_rows(table.upsert(rows.where("id = 1")))
+
+
+def test_footers_can_be_read_through_a_given_file_system(spark, table, rows):
+    files = list_files(spark, datasets_of(table.append(rows)))
+    assert rows_of(read_footers(files, LocalFileSystem())) == rows_of(read_footers(files)) != []

@@ -5,19 +5,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stowage import Field, Placement, Table, TableSpec
-from stowage.model import CUSTOMERS, KEY, LOGO, NATION, OMITTED, PAYLOAD_SOURCES
-from stowage.operators.backlog import Backlog
-from stowage.operators.changes import changes_between
-from stowage.operators.copies import build_covering_copy
-from stowage.operators.intake import upsert_offers, validated_append
-from stowage.operators.lookup import pick_payload
-from stowage.operators.updates import update_by_key, update_from, update_where
+from stowage.model import CUSTOMERS, KEY, LOGO, NATION, OMITTED, SCHEMAS, STAMPED_CUSTOMERS
+from stowage.operators.updates import (
+    MAX_LITERAL_BYTES,
+    build_covering_copy,
+    changes_between,
+    pick_payload,
+    update_by_key,
+    update_from,
+    update_where,
+)
 from stowage.plans import intake_sql, updates_sql
-from stowage.plans.common import working_copy
-from stowage.plans.updates import STAMPED_CUSTOMERS, winning_updates
-from stowage.sources.inputs import SCHEMAS, read_input
+from stowage.plans.intake import append_offers, upsert_offers
+from stowage.plans.updates import apply_backlog, winning_updates
 from stowage.spec import INLINE
-from tests.support import assert_matches_sql, duck, frame, plan_of, rows_of
+from tests.support import assert_matches_sql, duck, frame, plan_of, read_input, rows_of, working_copy
 
 SPEC = TableSpec(
     (Field("id", "int"), Field("a", "varchar(500)"), Field("b", "varchar(500)"), Field("picture", "binary")),
@@ -62,6 +64,13 @@ def test_a_missing_payload_changes_nothing_and_an_ambiguous_one_is_an_error(spar
         pick_payload(lookup, 1, "blob_binary", SPEC, "picture")
 
 
+def test_a_huge_payload_is_shared_by_reference_or_refused_but_never_a_literal(spark):
+    lookup = frame(spark, SCHEMAS["blob_data"], [(1, bytes(MAX_LITERAL_BYTES + 1), None)])
+    assert list(pick_payload(lookup, 1, "blob_binary", SPEC, "picture").shared) == ["picture"]
+    with pytest.raises(ValueError, match="too large"):
+        pick_payload(lookup, 1, "blob_binary", SPEC.but(placement=INLINE), "picture")
+
+
 def test_updating_by_key_adds_no_rows(spark, table):
     updated = update_by_key(table, frame(spark, "id int, picture binary", [(1, None), (9, PICTURE)]))
     assert rows_of(updated.read()) == [(1, "x", LONG, None), *ROWS[1:]]
@@ -97,15 +106,15 @@ def test_a_backlog_may_be_applied_in_parts_in_any_order_and_again(spark, awkward
     table = working_copy(spark, awkward_dir, STAMPED_CUSTOMERS)
     updates, lookup = read_input(spark, awkward_dir, "payload_updates"), read_input(spark, awkward_dir, "blob_data")
     for part in ("update_id >= 1000", "update_id < 1000"):
-        applied = Backlog(updates.where(part), lookup, KEY, PAYLOAD_SOURCES).apply(table)
-    assert_matches_sql(winning_updates(table), awkward_dir, updates_sql.APPLY_PAYLOAD_UPDATES)
-    assert Backlog(updates, lookup, KEY, PAYLOAD_SOURCES).apply(table).version.layers == applied.version.layers
+        applied = apply_backlog(table, updates.where(part), lookup)
+    assert_matches_sql(winning_updates(applied), awkward_dir, updates_sql.APPLY_PAYLOAD_UPDATES)
+    assert apply_backlog(table, updates, lookup).version.layers == applied.version.layers
 
 
 def test_a_validated_append_keeps_stored_rows_and_quarantines_each_refusal_once(spark, awkward_dir, tmp_path):
     table = working_copy(spark, awkward_dir)
     stored = rows_of(table.read())
-    validated_append(table, read_input(spark, awkward_dir, "customer_intake"), OMITTED, str(tmp_path / "refused"))
+    append_offers(table, read_input(spark, awkward_dir, "customer_intake"), OMITTED, str(tmp_path / "refused"))
     outcomes = [(intake_id, outcome) for intake_id, _, outcome, _ in duck(awkward_dir, intake_sql.VALIDATED_APPEND)[1]]
 
     quarantine = spark.read.parquet(str(tmp_path / "refused"))
