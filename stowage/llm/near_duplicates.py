@@ -88,7 +88,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75)
         for batch in small_batches(batches):
             shingles, bounds = shingle_sets(batch["text"], width)
             sizes = np.diff(bounds)
-            can_link = (sizes > 0) & (100 * batch["count"].fill_null(0).to_numpy() >= percent * sizes)
+            can_link = (sizes > 0) & (100 * batch["n_places"].fill_null(0).to_numpy() >= percent * sizes)
             digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, bounds[1:-1])]
             kept = shingles[can_link[owners(bounds)]].view(np.int64)
             yield pa.record_batch(
@@ -103,7 +103,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75)
     with early_shuffle_cleanup(spark):
         # A document can link only if enough of its shingles occur elsewhere. The others keep just their size.
         n_shingles = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_SHINGLE
-        n_shared = repeated_places(texts, shingle_places, n_shingles).groupBy("doc_id").count().checkpoint()
+        n_shared = repeated_places(texts, shingle_places, n_shingles).drop("spans").checkpoint()
         (
             texts.join(n_shared, "doc_id", "left")
             .mapInArrow(make_sets, "id long, size long, digest binary, shingles array<long>")
@@ -203,7 +203,12 @@ def _join_sets(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _probe_trie(
-    paths: list[np.ndarray], sizes: np.ndarray, weights: np.ndarray, stored: np.ndarray, probes: np.ndarray, percent: int
+    paths: list[np.ndarray],
+    sizes: np.ndarray,
+    weights: np.ndarray,
+    stored: np.ndarray,
+    probes: np.ndarray,
+    percent: int,
 ) -> np.ndarray:
     """Which ``stored`` sets (rows) are similar enough to which ``probes`` (columns).
 
@@ -377,8 +382,8 @@ def _tiles(members: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
 
 def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The rows of a tile's two blocks, which may be one and the same."""
-    blocks = tile["block"].to_numpy()
-    return np.flatnonzero(blocks == tile["low_block"][0].as_py()), np.flatnonzero(blocks == tile["high_block"][0].as_py())
+    blocks, low, high = (tile[name].to_numpy() for name in ("block", "low_block", "high_block"))
+    return np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
 
 def _summarize_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> pa.Table:

@@ -15,19 +15,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.llm.repeats import Places, early_shuffle_cleanup, one_row_per_id, repeated_places
 from stowage.llm.texts import (
     MULTIPLIER,
+    bounds_of,
     owners,
+    pack_runs,
     room_left,
     run_bounds,
-    scramble,
     small_batches,
     split_words,
     text_bytes,
+    unpack_runs,
     window_hashes,
 )
 from stowage.operators.joins import lookup_join
@@ -41,7 +43,7 @@ MAX_PLACE_WINDOWS = 1 << 14
 
 # Stretches are cut into pieces of at most this many windows, and those are gathered into blocks of at
 # most this many bytes. Three positions of a block fit one long.
-PIECE_WINDOWS, BLOCK_BYTES = 512, (1 << 21) - 1
+PIECE_WINDOWS, BLOCK_BYTES = 512, 1 << 20
 
 # The first ranks are the bytes themselves, as many as fit a non-negative long.
 SEED_BYTES = 7
@@ -117,7 +119,7 @@ def remove_repeated_words(documents: DataFrame, window: int = 20) -> DataFrame:
     with early_shuffle_cleanup(spark):
         catalog = _mark_copies(texts).checkpoint()
         bytes_per_place = BYTES_PER_WORD * (window - anchor + 2) // 2
-        stretches = _stretches(texts, catalog, word_minimizers, bytes_per_place, work, within_documents=True)
+        stretches = _stretches(texts, catalog, word_minimizers, bytes_per_place, within_documents=True)
         walks = stretches.mapInArrow(cut_walks, "doc_id long, start int, nodes array<long>, words array<string>")
         walks.write.parquet(f"{work}/walks", compression="zstd")
         walks = spark.read.parquet(f"{work}/walks")
@@ -213,13 +215,20 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
     anchor = 8 * max(window // 12, 1)
 
     def byte_minimizers(batch: pa.Array) -> Places:
-        data, bounds = text_bytes(batch)
-        octets = scramble(_next_eight_bytes(data))
-        hashes = octets.copy()
-        for offset in range(8, anchor, 8):
-            hashes *= MULTIPLIER
-            hashes[:-offset] += octets[offset:]
-        return _minimizers(hashes, bounds, anchor, window)
+        found, first_row = [], 0
+        # There are eight bytes of hash for every byte of text, and small parts keep them in the processor's cache.
+        for part in small_batches([pa.record_batch({"text": batch})], 64 << 10):
+            data, bounds = text_bytes(part["text"])
+            octets = _next_eight_bytes(data) * MULTIPLIER
+            octets ^= octets >> 32
+            hashes = octets.copy()
+            for offset in range(8, anchor, 8):
+                hashes *= MULTIPLIER
+                hashes[:-offset] += octets[offset:]
+            places = _minimizers(hashes, bounds, anchor, window)
+            found.append(places._replace(row=places.row + first_row))
+            first_row += len(part)
+        return Places(*map(np.concatenate, zip(*found, strict=True)))
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -227,7 +236,8 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
             spans = batch["spans"].flatten()
             starts, stops = spans.field("start").to_numpy(), spans.field("stop").to_numpy()
             span, number = _counting(-(-(stops - starts) // PIECE_WINDOWS))
-            rows, starts = pc.list_parent_indices(batch["spans"]).to_numpy()[span], starts[span] + number * PIECE_WINDOWS
+            rows = pc.list_parent_indices(batch["spans"]).to_numpy()[span]
+            starts = starts[span] + number * PIECE_WINDOWS
             sizes = np.minimum(stops[span] - starts, PIECE_WINDOWS) + window - 1
             pieces = zip((bounds[rows] + starts).tolist(), sizes.tolist(), strict=True)
             yield pa.record_batch(
@@ -241,7 +251,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
 
     with early_shuffle_cleanup(spark):
         catalog = _mark_copies(texts).checkpoint()
-        stretches = _stretches(texts, catalog, byte_minimizers, (window - anchor + 2) // 2, work)
+        stretches = _stretches(texts, catalog, byte_minimizers, (window - anchor + 2) // 2)
         pieces = stretches.mapInArrow(cut_pieces, "likeness int, doc_id long, start int, bytes binary")
         pieces.write.parquet(f"{work}/pieces", compression="zstd")
 
@@ -258,7 +268,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
         splitters = spark.sparkContext.broadcast(_splitters(blocks, window, n_partitions))
 
         depths = [SEED_BYTES]
-        answers = blocks.select("block", F.lit(0).alias("range"), F.array("doc_id").alias("answer")).limit(0)
+        answers = blocks.select("block", F.lit(0).alias("range"), F.col("bytes").alias("answer")).limit(0)
         while depths[-1] < window:
             depths = [*depths, min(2 * depths[-1], window)]
             is_last = depths[-1] == window
@@ -268,7 +278,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
                 .applyInArrow(_pair_sender(depths, splitters, is_last), PAIRS_SCHEMA)
                 .repartitionById(n_partitions, "range")
                 .groupBy("range")
-                .applyInArrow(_first_documents if is_last else _rerank, "block long, range int, answer array<long>")
+                .applyInArrow(_first_documents if is_last else _rerank, "block long, range int, answer binary")
                 .write.parquet(f"{work}/depth_{depths[-1]}", compression="zstd")
             )
             answers = spark.read.parquet(f"{work}/depth_{depths[-1]}")
@@ -343,32 +353,24 @@ def _stretches(
     catalog: DataFrame,
     find_minimizers: Callable[[pa.Array], Places],
     bytes_per_place: int,
-    work: str,
     within_documents: bool = False,
 ) -> DataFrame:
-    """The texts that may hold repeats, with the ``spans`` of positions at which a repeated window can start.
-
-    Spans with much in common tend to have the same ``likeness``, the least fingerprint in them.
-    """
+    """The texts that may hold repeats, with the ``spans`` of positions at which a repeated window can start."""
     originals = catalog.where(~F.col("is_copy"))
     n_places = (originals.agg(F.sum("n_bytes")).first()[0] or 0) // bytes_per_place
     places = repeated_places(texts.join(originals, "doc_id", "left_semi"), find_minimizers, n_places, within_documents)
-    places.write.parquet(f"{work}/places", compression="zstd")
-    places = texts.sparkSession.read.parquet(f"{work}/places").withColumn("stop", F.col("start") + F.col("length"))
-    return texts.join(_merge_spans(places, likeness=F.min("fingerprint")), "doc_id")
+    return texts.join(places.checkpoint(), "doc_id")
 
 
-def _merge_spans(spans: DataFrame, **summaries: Column) -> DataFrame:
+def _merge_spans(spans: DataFrame) -> DataFrame:
     """Per ``doc_id``, the sorted ``spans`` that result from uniting those (start, stop) that touch or overlap."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    n_gaps = F.count_if("after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    merged = {"start": F.min("start"), "stop": F.max("stop"), **summaries}
     return (
         spans.withColumn("after_gap", F.col("start") > reached)
-        .withColumn("n_gaps", n_gaps)
+        .withColumn("n_gaps", F.count_if("after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "n_gaps")
-        .agg(F.struct(*(value.alias(name) for name, value in merged.items())).alias("span"))
+        .agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("span"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
@@ -405,21 +407,20 @@ def _within_characters(text: bytes, spans: list[dict]) -> Iterator[dict]:
 
 
 def _result_batch(rows: list[tuple], spans_type: pa.DataType) -> pa.RecordBatch:
-    types = {"doc_id": pa.int64(), "size": pa.int64(), "n_removed": pa.int64(), "spans": spans_type, "kept": pa.binary()}
+    types = dict.fromkeys(("doc_id", "size", "n_removed"), pa.int64()) | {"spans": spans_type, "kept": pa.binary()}
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(types)))
 
 
 # Prefix doubling.
 
-PAIRS_SCHEMA = "block long, range int, head array<long>, tail array<long>, repeats array<boolean>, doc_id array<long>"
+PAIRS_SCHEMA = "block long, range int, head binary, tail binary, evidence binary"
 
 
 class Prefixes(NamedTuple):
     """A block's suffixes, sorted by their first bytes up to some depth. Equal prefixes form one *slot*.
 
     ``positions`` are those of the suffixes in ``data``, and ``slot_bounds`` divides them into slots.
-    ``heads`` and ``tails`` give each slot's two halves as slots of the depth before. ``seeds`` are the
-    bytes of each slot of the first depth, as a number.
+    ``heads`` and ``tails`` give each slot's two halves as slots of the depth before.
     """
 
     data: np.ndarray
@@ -428,7 +429,6 @@ class Prefixes(NamedTuple):
     slot_bounds: np.ndarray
     heads: np.ndarray
     tails: np.ndarray
-    seeds: np.ndarray
 
 
 def _next_eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -440,17 +440,21 @@ def _next_eight_bytes(data: np.ndarray) -> np.ndarray:
 def _sort_block(pieces: pa.Table, depths: list[int]) -> Prefixes:
     """Group a block's equal prefixes. That is cheaper to redo in each round than to store for every position."""
     data, bounds = text_bytes(pieces["bytes"].combine_chunks())
-    room, bits = room_left(bounds), len(data).bit_length()
-    seeds, slots = np.unique(_next_eight_bytes(data) >> 8 * (8 - SEED_BYTES), return_inverse=True)
-    for shorter, depth in pairwise(depths):
-        positions = np.flatnonzero(room >= depth)
-        # A block is small enough for both halves and the position to share one sort key.
-        keys = np.sort((slots[positions] << bits | slots[positions + depth - shorter]) << bits | positions)
-        pairs, positions = keys >> bits, keys & (1 << bits) - 1
-        slot_bounds = run_bounds(pairs)
-        slots[positions] = owners(slot_bounds)
-    heads, tails = np.divmod(pairs[slot_bounds[:-1]], 1 << bits)
-    return Prefixes(data, bounds, positions, slot_bounds, heads, tails, seeds.astype(np.int64))
+    room, bits, everywhere = room_left(bounds).astype(np.int32), len(data).bit_length(), np.arange(len(data))
+    # A block is small enough for five bytes, or for two slots, to share one sort key with their position.
+    keys = np.sort((_next_eight_bytes(data) >> 24).view(np.int64) << bits | everywhere)
+    slots = np.zeros(len(data), np.int32)
+    for shorter, depth in pairwise([5, *depths]):
+        slots[keys & (1 << bits) - 1] = np.cumsum(np.append(False, keys[1:] ^ keys[:-1] >= 1 << bits), dtype=np.int32)
+        keys = np.left_shift(slots, bits, dtype=np.int64)
+        keys[: shorter - depth] |= slots[depth - shorter :]
+        keys <<= bits
+        keys |= everywhere
+        keys = keys[room >= depth]
+        keys.sort()
+    slot_bounds = run_bounds(keys >> bits)
+    pairs, mask = keys[slot_bounds[:-1]] >> bits, (1 << bits) - 1
+    return Prefixes(data, bounds, keys & mask, slot_bounds, pairs >> bits, pairs & mask)
 
 
 def _in_source_order(pieces: pa.Table) -> pa.Table:
@@ -459,7 +463,7 @@ def _in_source_order(pieces: pa.Table) -> pa.Table:
 
 def _by_slot(answers: pa.Table) -> np.ndarray:
     """The answers to a block's last pairs. Slots and ranges are in the same order, so they only need lining up."""
-    return pc.list_flatten(answers.sort_by("range")["answer"]).to_numpy()
+    return unpack_runs(answers.sort_by("range")["answer"], np.int64)
 
 
 def _splitters(blocks: DataFrame, window: int, n_partitions: int) -> np.ndarray:
@@ -475,36 +479,42 @@ def _splitters(blocks: DataFrame, window: int, n_partitions: int) -> np.ndarray:
 
 
 def _pair_sender(depths: list[int], splitters: Broadcast, is_last: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The function that turns a block and its ranks so far into one sorted run of rank pairs per range."""
+    """The function that turns a block and its ranks so far into one sorted run of rank pairs per range.
+
+    A pair's ``evidence`` is whether the block has it more than once, or in the last round its first document.
+    """
 
     def send_pairs(pieces: pa.Table, answers: pa.Table) -> pa.Table:
         pieces = _in_source_order(pieces)
         block = _sort_block(pieces, depths)
-        ranks = _by_slot(answers) if answers.num_rows else block.seeds
-        heads, tails = ranks[block.heads], ranks[block.tails]
+        firsts = block.slot_bounds[:-1]
+        if answers.num_rows:
+            ranks = _by_slot(answers)
+            heads, tails = ranks[block.heads], ranks[block.tails]
+        else:
+            ranks = (_next_eight_bytes(block.data) >> 8 * (8 - SEED_BYTES)).view(np.int64)
+            heads, tails = ranks[block.positions[firsts]], ranks[block.positions[firsts] + depths[-1] - SEED_BYTES]
         settled = (heads == UNIQUE) | (tails == UNIQUE)
         heads[settled] = tails[settled] = UNIQUE
 
-        firsts = block.slot_bounds[:-1]
         prefixes = np.ndarray(len(block.data) - depths[-1] + 1, f"S{depths[-1]}", block.data, strides=(1,))
         cuts = np.searchsorted(prefixes[block.positions[firsts]], splitters.value.astype(prefixes.dtype))
         cuts = np.concatenate([[0], cuts, [len(firsts)]])
         ranges, bounds = np.flatnonzero(np.diff(cuts)), np.unique(cuts)
 
-        repeats, doc_ids = pa.nulls(len(ranges), pa.list_(pa.bool_())), pa.nulls(len(ranges), pa.list_(pa.int64()))
         if is_last:
-            holders = np.repeat(pieces["doc_id"].to_numpy(), np.diff(block.piece_bounds))[block.positions]
-            doc_ids = pa.ListArray.from_arrays(bounds, np.where(settled, 0, np.minimum.reduceat(holders, firsts)))
+            # Pieces are in the order of their documents, and the positions of a slot ascend.
+            holders = np.repeat(pieces["doc_id"].to_numpy(), np.diff(block.piece_bounds))
+            evidence = np.where(settled, 0, holders[block.positions[firsts]])
         else:
-            repeats = pa.ListArray.from_arrays(bounds, np.diff(block.slot_bounds) > 1)
+            evidence = np.diff(block.slot_bounds) > 1
         return pa.table(
             {
                 "block": pa.repeat(pieces["block"][0], len(ranges)),
                 "range": ranges.astype(np.int32),
-                "head": pa.ListArray.from_arrays(bounds, heads),
-                "tail": pa.ListArray.from_arrays(bounds, tails),
-                "repeats": repeats,
-                "doc_id": doc_ids,
+                "head": pack_runs(heads, bounds),
+                "tail": pack_runs(tails, bounds),
+                "evidence": pack_runs(evidence, bounds),
             }
         )
 
@@ -513,34 +523,35 @@ def _pair_sender(depths: list[int], splitters: Broadcast, is_last: bool) -> Call
 
 def _sort_pairs(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The order of a range's unsettled pairs, and the bounds of the equal ones in that order."""
-    heads, tails = pc.list_flatten(runs["head"]).to_numpy(), pc.list_flatten(runs["tail"]).to_numpy()
-    order = np.flatnonzero(heads != UNIQUE)
-    order = order[np.argsort(tails[order])]
-    order = order[np.argsort(heads[order], kind="stable")]
+    heads, tails = unpack_runs(runs["head"], np.int64), unpack_runs(runs["tail"], np.int64)
+    pairs = pa.record_batch({"head": heads, "tail": tails})
+    order = pc.sort_indices(pairs, [("head", "ascending"), ("tail", "ascending")]).to_numpy().view(np.int64)
+    order = order[np.count_nonzero(heads == UNIQUE) :]
     return order, run_bounds(heads[order], tails[order])
 
 
 def _answer(runs: pa.Table, order: np.ndarray, values: np.ndarray, settled: int) -> pa.Table:
     """Hand ``values``, given in sorted ``order``, back to the runs that asked. Other pairs get ``settled``."""
-    bounds = np.cumsum([0, *pc.list_value_length(runs["head"]).to_numpy()])
-    answers = np.full(bounds[-1], settled)
+    bounds = bounds_of(pc.binary_length(runs["head"]).to_numpy() // 8)
+    answers = np.full(bounds[-1], settled, np.int64)
     answers[order] = values
-    return runs.select(["block", "range"]).append_column("answer", pa.ListArray.from_arrays(bounds, answers))
+    return runs.select(["block", "range"]).append_column("answer", pack_runs(answers, bounds))
 
 
 def _rerank(runs: pa.Table) -> pa.Table:
     """Give each pair of a range its rank in the global order, or `UNIQUE` if only one position has it."""
     order, bounds = _sort_pairs(runs)
-    group = owners(bounds)
-    shared = (np.diff(bounds) > 1)[group] | pc.list_flatten(runs["repeats"]).to_numpy()[order]
-    return _answer(runs, order, np.where(shared, runs["range"][0].as_py() << 32 | group, UNIQUE), UNIQUE)
+    sizes = np.diff(bounds)
+    shared = (sizes > 1) | unpack_runs(runs["evidence"], np.bool_)[order[bounds[:-1]]]
+    ranks = np.where(shared, runs["range"][0].as_py() << 32 | np.arange(len(sizes)), UNIQUE)
+    return _answer(runs, order, np.repeat(ranks, sizes), UNIQUE)
 
 
 def _first_documents(runs: pa.Table) -> pa.Table:
     """Give each pair of a range the least document that has it. A settled pair gets one that precedes none."""
     order, bounds = _sort_pairs(runs)
-    first = np.minimum.reduceat(pc.list_flatten(runs["doc_id"]).to_numpy()[order], bounds[:-1])
-    return _answer(runs, order, first[owners(bounds)], np.iinfo(np.int64).max)
+    first = np.minimum.reduceat(unpack_runs(runs["evidence"], np.int64)[order], bounds[:-1])
+    return _answer(runs, order, np.repeat(first, np.diff(bounds)), np.iinfo(np.int64).max)
 
 
 def _later_windows(pieces: pa.Table, answers: pa.Table, depths: list[int]) -> pa.Table:

@@ -15,11 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowage.llm.texts import owners, run_bounds, scramble, small_batches
+from stowage.llm.texts import owners, pack_runs, run_bounds, scramble, small_batches, unpack_runs
 
 PLACES_PER_BUCKET = 1 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+PLACE_TYPES = {"doc_id": np.int64, "start": np.int32, "length": np.int16, "fingerprint": np.int32}
+PACKED_SCHEMA = "bucket int, doc_id binary, start binary, length binary, fingerprint binary"
+SPANS_SCHEMA = "doc_id long, n_places long, spans array<struct<start: int, stop: int, likeness: int>>"
+
 
 class Places(NamedTuple):
     """Runs of ``length`` positions from ``start`` in the texts of a batch, in text order, each with a 64-bit hash."""
@@ -68,48 +72,68 @@ def repeated_places(
     """The places in ``texts`` (doc_id, text) whose hash also occurs in another document.
 
     With ``within_documents``, a second place in the same document counts too. ``n_places`` is a rough
-    total, which only sizes the buckets. Returns ``doc_id``, ``start``, ``length`` and ``fingerprint``.
-
-    Places are dealt into buckets by one half of their hash, and compared by the other. A batch sends
-    each bucket one row of arrays, which takes a fraction of the time and space of a row per place.
+    total, which only sizes the buckets. Returns one row per document that has such places: its ``doc_id``,
+    ``n_places``, and the sorted ``spans`` that they form together. Spans with much in common tend to have
+    the same ``likeness``, the least fingerprint in them.
+
+    Places are dealt into buckets by one half of their hash and compared by the other, their fingerprint.
+    The repeated ones are dealt again, by document. A task sends each bucket one row of packed arrays,
+    which takes a fraction of the time and space of a row per place. Common hashes are salted batch by
+    batch, so a retried task must get its ``texts`` in the same order, as it does from files and from sorts.
     """
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = n_partitions * (n_places // (n_partitions * PLACES_PER_BUCKET) + 1)
 
+    def packed(places: dict[str, np.ndarray], routes: np.ndarray) -> dict[str, pa.Array]:
+        buckets = (routes % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        bounds = run_bounds(buckets[order])
+        runs = {name: pack_runs(places[name].astype(dtype)[order], bounds) for name, dtype in PLACE_TYPES.items()}
+        return {"bucket": pa.array(buckets[order[bounds[:-1]]], pa.int32()), **runs}
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             places = find_places(batch["text"])
             doc_ids, hashes = batch["doc_id"].to_numpy(), scramble(places.hash)
             routes = hashes >> 32
             routes[_surplus(places)] += scramble(doc_ids[:1].astype(np.uint64)) >> 32
-            buckets = (routes % n_buckets).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            bounds = run_bounds(buckets[order])
-            columns = {
-                "doc_id": doc_ids[places.row],
-                "start": places.start.astype(np.int32),
-                "length": places.length.astype(np.int16),
-                "fingerprint": hashes.astype(np.int32),
-            }
-            lists = {name: pa.ListArray.from_arrays(bounds, values[order]) for name, values in columns.items()}
-            yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), **lists})
+            columns = places._asdict() | {"doc_id": doc_ids[places.row], "fingerprint": hashes}
+            yield pa.record_batch(packed(columns, routes))
 
     def keep_repeated(bucket: pa.Table) -> pa.Table:
-        places = pa.table({name: pc.list_flatten(bucket[name]) for name in bucket.column_names if name != "bucket"})
-        fingerprints = places["fingerprint"].to_numpy()
-        order = np.argsort(fingerprints)
-        bounds = run_bounds(fingerprints[order])
-        holders = order if within_documents else places["doc_id"].to_numpy()[order]
-        several = np.minimum.reduceat(holders, bounds[:-1]) != np.maximum.reduceat(holders, bounds[:-1])
-        return places.take(np.sort(order[several[owners(bounds)]]))
-
-    dealt = "bucket int, doc_id array<long>, start array<int>, length array<short>, fingerprint array<int>"
+        places = {name: unpack_runs(bucket[name], dtype) for name, dtype in PLACE_TYPES.items()}
+        keys = np.sort(places["fingerprint"].astype(np.int64) << 32 | np.arange(len(places["fingerprint"])))
+        order, bounds = keys & 0xFFFFFFFF, run_bounds(keys >> 32)
+        holders = order if within_documents else places["doc_id"][order]
+        group = owners(bounds)
+        several = np.zeros(len(bounds), bool)
+        several[group[holders != holders[bounds[group]]]] = True
+        places = {name: values[order[several[group]]] for name, values in places.items()}
+        return pa.table(packed(places, scramble(places["doc_id"].astype(np.uint64))))
+
+    def merge_by_document(bucket: pa.Table) -> pa.Table:
+        places = {name: unpack_runs(bucket[name], dtype) for name, dtype in PLACE_TYPES.items()}
+        doc_ids, documents, counts = np.unique(places["doc_id"], return_inverse=True, return_counts=True)
+        order = np.argsort(documents << 32 | places["start"])
+        documents, starts = documents[order], places["start"][order]
+        stops = starts + places["length"][order]
+        firsts = np.flatnonzero(np.append(True, (documents[1:] != documents[:-1]) | (starts[1:] > stops[:-1])))
+        merged = {
+            "start": starts[firsts],
+            "stop": np.maximum.reduceat(stops, firsts),
+            "likeness": np.minimum.reduceat(places["fingerprint"][order], firsts),
+        }
+        spans = pa.ListArray.from_arrays(run_bounds(documents[firsts]), pa.record_batch(merged).to_struct_array())
+        return pa.table({"doc_id": doc_ids, "n_places": counts, "spans": spans})
+
     return (
         texts.select("doc_id", "text")
-        .mapInArrow(deal, dealt)
+        .mapInArrow(deal, PACKED_SCHEMA)
         .repartitionById(n_partitions, "bucket")
         .groupBy("bucket")
-        .applyInArrow(keep_repeated, "doc_id long, start int, length short, fingerprint int")
+        .applyInArrow(keep_repeated, PACKED_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(merge_by_document, SPANS_SCHEMA)
     )
 
 

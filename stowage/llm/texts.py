@@ -56,6 +56,16 @@ def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def pack_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of ``values`` as one binary value. Spark moves those at a fraction of the cost of arrays."""
+    return byte_strings(values, bounds * values.itemsize).cast(pa.binary())
+
+
+def unpack_runs(runs: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values of all ``runs`` from `pack_runs`, one run after the other."""
+    return text_bytes(runs.combine_chunks())[0].view(dtype)
+
+
 def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """Split texts at ASCII white space: the blank, and the control characters from tab to carriage return."""
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 
 from stowage.llm import passages
-from stowage.llm.repeats import SHUFFLE_CLEANUP, Places, repeated_places
+from stowage.llm.repeats import SHUFFLE_CLEANUP, Places, _surplus, repeated_places
 from tests.llm.brute_force import without_repeated_bytes, without_repeated_words
-from tests.support import frame, largest_partition_share, rows_of, settings
+from tests.support import frame, rows_of
 
 
 def test_the_word_job_digests_what_is_left(spark, sample_dir, sample_texts):
@@ -62,16 +62,15 @@ def test_whole_characters_are_kept_on_request(spark):
     assert rows_of(kept)[1] == (2, "ĩê".encode())
 
 
-def test_a_fingerprint_that_every_document_has_is_found_everywhere_but_crowds_no_task(spark, like_a_cluster):
+def test_a_fingerprint_that_every_document_has_is_salted_and_still_found_everywhere(spark):
     def one_common_and_one_own(texts: pa.Array) -> Places:
         rows, starts = np.divmod(np.arange(2 * len(texts)), 2)
-        return Places(rows, starts, starts, texts.cast(pa.uint64()).to_numpy()[rows] * starts.astype(np.uint64))
+        return Places(rows, starts, starts + 1, texts.cast(pa.uint64()).to_numpy()[rows] * starts.astype(np.uint64))
 
-    documents = spark.range(1, 4001, numPartitions=20).toDF("doc_id")
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        found = repeated_places(documents.withColumn("text", documents.doc_id.cast("string")), one_common_and_one_own, 1)
-        assert rows_of(found.select("doc_id", "start")) == [(doc_id, 0) for doc_id in range(1, 4001)]
-        assert largest_partition_share(found) < 0.3
+    assert _surplus(one_common_and_one_own(pa.array(range(1, 101)))).tolist() == list(range(4, 200, 2))
+    documents = spark.range(1, 401, numPartitions=5).toDF("doc_id")
+    found = repeated_places(documents.withColumn("text", documents.doc_id.cast("string")), one_common_and_one_own, 1)
+    assert rows_of(found.select("doc_id", "n_places", "spans.stop")) == [(doc_id, 1, [1]) for doc_id in range(1, 401)]
 
 
 @pytest.mark.parametrize("job", [passages.deduplicated_words, passages.deduplicated_bytes])
