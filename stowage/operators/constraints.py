@@ -79,8 +79,11 @@ def by_position(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def with_computed(rows: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
     """Select ``columns`` from stored rows, working out those that are computed."""
-    fields = [spec[name] for name in columns]
-    return rows.select(*(F.expr(f.computed).cast(f.stored_type).alias(f.name) if f.computed else f.name for f in fields))
+
+    def value(field: Field) -> Column | str:
+        return F.expr(field.computed).cast(field.stored_type).alias(field.name) if field.computed else field.name
+
+    return rows.select(*(value(spec[name]) for name in columns))
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec, omitted: Mapping[str, str]) -> DataFrame:

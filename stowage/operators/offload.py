@@ -116,7 +116,7 @@ def rehydrate(base: DataFrame, sides: Mapping[str, Side], spec: TableSpec, summa
     }
 
     def restore(rows: DataFrame, names: list[str]) -> DataFrame:
-        keys = rows
+        scanned = rows
         # Unbounded columns come last so that their values pass through no further join.
         for name in sorted(names, key=lambda name: spec[name].large):
             ref, value = F.col(ref_of(name)), F.col("value").cast(spec[name].stored_type)
@@ -128,9 +128,8 @@ def rehydrate(base: DataFrame, sides: Mapping[str, Side], spec: TableSpec, summa
                 .when(F.isnotnull("_found"), F.col("_found.value"))
                 .otherwise(F.raise_error(F.concat(F.lit(f"the side table of {name} lacks the value "), ref["sha256"])))
             )
-            joined = lookup_join(
-                rows.select("*", address), stored, ["_address"], "left", n_bytes=n_bytes[name], keys=keys.select(address)
-            )
+            rows, keys = rows.select("*", address), scanned.select(address)
+            joined = lookup_join(rows, stored, ["_address"], "left", n_bytes=n_bytes[name], keys=keys)
             rows = joined.withColumn(name, restored).drop("_address", "_found")
         return rows
 

@@ -175,4 +175,5 @@ def _jump(climbing: DataFrame, nodes: DataFrame, reach: int, n_jumps: int, n_byt
 
 
 def _merge_totals(nodes: DataFrame) -> DataFrame:
-    return nodes.groupBy("node").agg(F.max("root"), F.max("depth"), F.sum("total")).toDF("node", "root", "depth", "total")
+    merged = nodes.groupBy("node").agg(F.max("root"), F.max("depth"), F.sum("total"))
+    return merged.toDF("node", "root", "depth", "total")

@@ -62,7 +62,9 @@ def assemble_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "uploads")
     uploads.write.options(**LARGE_VALUE_OPTIONS).parquet(path)
     written = spark.read.schema(uploads.schema).parquet(path)
-    return written.select(*UPLOAD_STATE, byte_length("value").alias("logo_bytes"), F.sha2("value", 256).alias("logo_sha256"))
+    return written.select(
+        *UPLOAD_STATE, byte_length("value").alias("logo_bytes"), F.sha2("value", 256).alias("logo_sha256")
+    )
 
 
 def attach_uploaded_logos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -202,7 +202,8 @@ def upsert_offers(table: Table, offers: DataFrame, omitted: Mapping[str, str], q
         lambda: invalid.write.options(**LARGE_VALUE_OPTIONS).parquet(quarantine),
     )
     table.upsert(resolved.drop("stored"), check_key=False, based_on=current)
-    return resolved.select(*current.spec.key, F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("action"))
+    action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
+    return resolved.select(*current.spec.key, action.alias("action"))
 
 
 def covering_copy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

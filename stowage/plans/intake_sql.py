@@ -97,7 +97,8 @@ _WRITES = [
     (5, "append", "valid_offers"),
     (6, "upsert", "valid_offers"),
 ]
-_OUTCOMES = (f"FROM verdict_{n}, (SELECT count(*) AS n_rows, {total('logo_bytes')} FROM table_{n})" for n in range(1, 7))
+_SIZE = f"count(*) AS n_rows, {total('logo_bytes')}"
+_OUTCOMES = [f"FROM verdict_{n}, (SELECT {_SIZE} FROM table_{n})" for n, _, _ in _WRITES]
 _BRIEF = f"c_custkey, {VALID_OFFER} AS valid, octet_length(c_companylogo) AS logo_bytes"
 
 ENFORCED_WRITES = f"""

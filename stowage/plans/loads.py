@@ -195,8 +195,9 @@ def layout_timings(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.write.format("noop").mode("append").save()
             seconds = time.perf_counter() - start
             steps.append((step, delivered.get["n_rows"], delivered.get["logo_bytes"], loaded.n_stored_bytes, seconds))
-        timings += [F.struct(*map(F.lit, (location, payload_id, *step))).cast(f"struct<{TIMING_SCHEMA}>") for step in steps]
-    return spark.tvf.inline(F.array(*timings)).withColumn("rows_per_second", F.col("n_rows") / F.col("seconds"))
+        timings += [(location, payload_id, *step) for step in steps]
+    report = F.array(*(F.struct(*map(F.lit, timing)).cast(f"struct<{TIMING_SCHEMA}>") for timing in timings))
+    return spark.tvf.inline(report).withColumn("rows_per_second", F.col("n_rows") / F.col("seconds"))
 
 
 def top_n_load(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:

@@ -56,9 +56,10 @@ def lock_hold_times(spark: SparkSession, data_dir: str, database: str = LOCK_DAT
         .select(*LOCK, "ts", "event_id", "lock_mode", (F.col("event_name") == LOCK_ACQUIRED).alias("acquired"))
         .distinct()
     )
+    event = F.struct("event_id", "ts", "acquired")
     release = F.when(~F.col("next.acquired"), F.col("next"))
     return (
-        look_back(locks, LOCK, [F.desc("ts"), F.desc("event_id")], latest={"next": F.struct("event_id", "ts", "acquired")})
+        look_back(locks, LOCK, [F.desc("ts"), F.desc("event_id")], latest={"next": event})
         .where(F.col("acquired"))
         .select(
             "event_id",

@@ -102,7 +102,8 @@ def update_offloaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         after.fetch(after.base.where(has_logo), [LOGO], FINGERPRINTS)
         .join(before.base.select(KEY, has_logo.alias("had_logo")), KEY)
-        .select(KEY, origin.alias("origin"), F.col(LOGO).bytes.alias("logo_bytes"), F.col(LOGO).sha256.alias("logo_sha256"))
+        .select(KEY, origin, f"{LOGO}.bytes", f"{LOGO}.sha256")
+        .toDF(KEY, "origin", "logo_bytes", "logo_sha256")
     )
 
 
@@ -183,7 +184,7 @@ def apply_backlog(
     """
     current = table.snapshot()
     cells = {column: updates.as_cells(F.col(PAYLOAD_SOURCES[column]), current.spec, column) for column in columns}
-    packed = (F.struct(*(value.alias(cell) for cell, value in cells[column].items())).alias(column) for column in columns)
+    packed = (F.struct(*(value.alias(cell) for cell, value in cells[c].items())).alias(c) for c in columns)
     payloads = measured(lookup.select("id", *packed))
     winners = _winners(backlog, payloads, columns)
 
@@ -236,7 +237,8 @@ def preview_backlog(
 
 
 def _well_formed(backlog: DataFrame, columns: Sequence[str]) -> DataFrame:
-    statements = backlog.select("update_id", "committed_at", KEY, F.lower("target_column").alias("column_name"), "blob_id")
+    column_name = F.lower("target_column").alias("column_name")
+    statements = backlog.select("update_id", "committed_at", KEY, column_name, "blob_id")
     return statements.where(F.col("column_name").isin(*columns) & F.isnotnull(KEY))
 
 

@@ -117,7 +117,7 @@ def purge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.tvf.inline(F.array(*savings)).write.parquet(f"{table.path}/reports/purged")
 
     remaining = table.read([KEY, LOGO], FINGERPRINTS).withColumn("in_table", F.lit(True))
-    stored_logos = table.snapshot().side(LOGO).select(F.sha2("value", 256).alias("original"), F.lit(True).alias("stored"))
+    stored_logos = table.snapshot().side(LOGO).select(F.sha2("value", 256), F.lit(True)).toDF("original", "stored")
     return (
         lookup_join(customers.select(KEY, F.sha2(LOGO, 256).alias("original")), stored_logos, ["original"], "left")
         .join(remaining, KEY, "left")
@@ -214,7 +214,7 @@ def side_store_repair(spark: SparkSession, data_dir: str, home: str = "") -> Dat
 def _references(customers: DataFrame) -> DataFrame:
     """One row for each reference of a split table, with its ``column_name`` and its `REFERENCE_PARTS`."""
     references = [
-        F.struct(F.lit(column).alias("column_name"), *(F.col(f"{prefix}_{part}").alias(part) for part in REFERENCE_PARTS))
+        F.struct(F.lit(column).alias("column_name"), *(F.col(f"{prefix}_{p}").alias(p) for p in REFERENCE_PARTS))
         for column, prefix in REFERENCE_PREFIXES.items()
     ]
     return customers.select(KEY, F.inline(F.array(*references))).where(F.isnotnull("value_id"))

@@ -30,6 +30,6 @@ SIDE_STORE_REPAIR = """
                 AND coalesce(value_bytes = length, true)) AS spare_id
         FROM recorded WHERE named_id IS NOT NULL)
     SELECT c_custkey, column_name,
-           CASE WHEN kept_id IS NOT NULL THEN 'kept' WHEN spare_id IS NOT NULL THEN 'relinked' ELSE 'lost' END AS outcome,
+           if(kept_id IS NOT NULL, 'kept', if(spare_id IS NOT NULL, 'relinked', 'lost')) AS outcome,
            actual.*
     FROM judged LEFT JOIN actual ON value_id = coalesce(kept_id, spare_id)"""

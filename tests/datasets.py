@@ -172,10 +172,10 @@ class _Maker:
 
     def log_records(self) -> list[tuple]:
         chain = [("LOP_BEGIN_XACT", "LCX_NULL", n, n - 1, f"level {n}") for n in range(1000, 1070)]
-        ends = ("LOP_COMMIT_XACT", "LOP_ABORT_XACT")
+        rarer = ("LOP_INSYSXACT", "lop_begin_xact", "LOP_COMMIT_XACT", "LOP_ABORT_XACT")
         others = [
             (
-                self.pick("LOP_BEGIN_XACT", "LOP_MODIFY_ROW", "LOP_MODIFY_ROW", "LOP_INSYSXACT", "lop_begin_xact", *ends),
+                self.pick("LOP_BEGIN_XACT", "LOP_MODIFY_ROW", "LOP_MODIFY_ROW", *rarer),
                 self.pick("LCX_NULL", "lcx_null", "LCX_CLUSTERED", "LCX_TEXT_MIX", None),
                 self.mostly(self.hot(1, 80), None),
                 self.mostly(self.hot(1, 80), None, 1035),

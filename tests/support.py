@@ -77,7 +77,8 @@ def largest_partition_share(result: DataFrame) -> float:
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     """After the block, the rows that its tasks have ``read`` and ``shuffled``, from an event log of just that block."""
     context, jvm, counts = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
-    plain_file = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    plain_file = context.getConf().set("spark.eventLog.compress", "false")
+    plain_file.set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
         log = jvm.org.apache.spark.scheduler.EventLoggingListener(
             "block", jvm.scala.Option.empty(), jvm.java.net.URI(folder), plain_file, context.hadoopConfiguration()

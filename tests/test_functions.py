@@ -23,14 +23,16 @@ def test_durations_count_millisecond_boundaries_in_any_session_zone(spark, like_
     ]
     schema = "a timestamp_ntz, b timestamp_ntz"
     assert evaluate(spark, schema, spans, functions.millis_between("a", "b")) == [1, 0, 1, -3_600_000, None]
-    logged = evaluate(spark, "start_date timestamp_ntz, end_date timestamp_ntz", spans, F.expr(RUN_LOG["diff_ms"].computed))
+    run_schema = "start_date timestamp_ntz, end_date timestamp_ntz"
+    logged = evaluate(spark, run_schema, spans, F.expr(RUN_LOG["diff_ms"].computed))
     assert logged == [1, 0, 1, -3_600_000, None]
     micros = functions.micros_between(F.col("a"), F.col("b"))
     assert evaluate(spark, schema, spans, micros) == [200, 899, 100, -3_600_000_000, None]
 
 
 def test_durations_are_formatted_with_dots(spark):
-    formatted = evaluate(spark, "n bigint", [(0,), (999,), (1_234_567,), (-1200,), (None,)], functions.format_millis("n"))
+    durations = [(0,), (999,), (1_234_567,), (-1200,), (None,)]
+    formatted = evaluate(spark, "n bigint", durations, functions.format_millis("n"))
     assert formatted == ["0 ms", "999 ms", "1.234.567 ms", "-1.200 ms", None]
 
 

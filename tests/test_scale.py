@@ -49,7 +49,8 @@ def test_rows_that_share_a_value_or_have_none_do_not_meet_in_one_task(spark, tmp
 
 
 def test_rows_without_a_reference_pass_through_no_shuffle(spark, tmp_path, like_a_cluster):
-    rows = spark.range(20_000).withColumn("picture", F.when(F.col("id") < 50, F.col("id").cast("string").cast("binary")))
+    picture = F.when(F.col("id") < 50, F.col("id").cast("string").cast("binary"))
+    rows = spark.range(20_000).withColumn("picture", picture)
     stored = Table.create(spark, str(tmp_path), PICTURES).append(rows, check_key=False)
     with counting_rows(spark) as counts:
         whole = rows_of(stored.read())
@@ -58,7 +59,8 @@ def test_rows_without_a_reference_pass_through_no_shuffle(spark, tmp_path, like_
 
 def test_a_read_of_updated_layers_ranks_nothing_and_filters_every_scan(spark, tmp_path):
     table = Table.create(spark, str(tmp_path), PICTURES.with_fields(Field("mark", "int")).but(placement=INLINE))
-    for mark, (write, start) in enumerate([(table.append, 0), (table.upsert, 3), (table.append, 10), (table.upsert, 12)]):
+    writes = [(table.append, 0), (table.upsert, 3), (table.append, 10), (table.upsert, 12)]
+    for mark, (write, start) in enumerate(writes):
         write(spark.range(start, start + 5).withColumn("mark", F.lit(mark)))
     filtered = table.read(["id", "mark"]).where(F.col("mark") < 3)
     plan = plan_of(filtered)

@@ -77,7 +77,7 @@ def live(spark):
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_a_job_resumes_for_each_portion_and_after_a_crash(spark, awkward_dir, tmp_path, monkeypatch, like_a_cluster, name):
+def test_a_job_resumes_per_portion_and_after_a_crash(spark, awkward_dir, tmp_path, monkeypatch, like_a_cluster, name):
     """The second run dies after its first commit, and the third merges layers."""
     monkeypatch.setattr(table_module, "MAX_LAYERS", 2)
     feed, job, commit = Feed(tmp_path, INPUTS[name]), getattr(streams, name), Table._commit
@@ -135,7 +135,7 @@ def test_the_same_definition_resumes_unless_told_to_replace(spark, awkward_dir,
     assert folders[0] == folders[1] != folders[2]
 
 
-def test_a_live_job_delivers_every_five_seconds_to_a_table_that_can_be_read_meanwhile(spark, awkward_dir, tmp_path, live):
+def test_a_live_job_delivers_every_five_seconds_to_a_readable_table(spark, awkward_dir, tmp_path, live):
     feed = Feed(tmp_path, "log_records")
     feed.deliver()
     query = live(streams.stream_transaction_status, "transaction_status", feed.data_dir, home=feed.home)

@@ -83,7 +83,8 @@ def test_the_purge_job_reports_what_it_deleted_from_both_datasets(spark, awkward
     home = Path(urlparse(next(file for file in result.inputFiles() if "/by_nation/" in file)).path).parents[3]
     report = spark.read.parquet(str(home / "customers/reports/purged")).collect()
     assert [(row.n_deleted, row.freed_bytes > 0) for row in report] == [(len(gone), True)] * 2
-    assert all(gone.isdisjoint(pq.read_table(file)["c_custkey"].to_pylist()) for file in home.glob("*/base/*/*.parquet"))
+    keys = {key for file in home.glob("*/base/*/*.parquet") for key in pq.read_table(file)["c_custkey"].to_pylist()}
+    assert keys and gone and keys.isdisjoint(gone)
 
 
 def test_a_repair_keeps_every_row_and_only_used_values_and_needs_no_second(spark, awkward_dir, tmp_path):
