@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stowage.llm.texts import bounds_of, byte_strings, owners, small_batches, text_bytes
+from stowage.llm.texts import bounds_of, byte_strings, owners, pack_runs, small_batches, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -220,7 +220,7 @@ def encode_documents(documents: DataFrame, ranks_path: str | Path) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         codec = load_codec(rank_file.value)
         parts = (codec.encode(part["text"]) for part in small_batches([pa.record_batch({"text": texts})], 4 << 20))
-        return pa.concat_arrays([byte_strings(ids, bounds * ID_TYPE.itemsize) for ids, bounds in parts]).cast(pa.binary())
+        return pa.concat_arrays([pack_runs(ids, bounds) for ids, bounds in parts])
 
     return documents.withColumn("ids", encode("text"))
 
@@ -285,8 +285,7 @@ def pack_documents(
         for batch in small_batches(batches, 4 << 20):
             ids, bounds = encoder.encode(batch["text"])
             ended = np.insert(ids.astype(narrow_type), bounds[1:], END_OF_DOCUMENT)
-            packed = byte_strings(ended, (bounds + np.arange(len(bounds))) * narrow_type.itemsize)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed.cast(pa.binary())})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack_runs(ended, bounds + np.arange(len(bounds)))})
         pa.default_memory_pool().release_unused()
 
     def pack(shard: pa.Table) -> pa.Table:

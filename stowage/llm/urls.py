@@ -34,62 +34,11 @@ RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
-# A starter table of labelled URLs, all made up. Blocked are gambling, adult content, drug sales,
-# advertising and tracking, and link spam. Allowed are news, learning, software, public life and hobbies.
-STARTER_URLS = {
-    BLOCK: """
-        https://www.royal-casino.example.com/en/slots https://casino-bonus.example.net/de/jackpot.html
-        http://m.onlinecasino.example.org/fr/4410 https://blog.poker-win.example.com/es/bonus/
-        https://sports-bets.example.net/en/odds http://www.bets-online.example.org/de/207
-        https://win-jackpot.example.com/free-spins https://m.lucky-betting.example.net/roulette/88
-        https://www.adult-cams.example.org/en/live http://adultvideo.example.com/fr/3051.html
-        https://m.xxx-tube.example.net/es/porn https://blog.hot-adult.example.com/de/escort/
-        http://free-porn.example.org/xxx/962 https://www.sex-dating.example.net/en/singles
-        https://cheap-viagra.example.com/en/order http://www.diet-pills.example.net/fr/5173/
-        https://blog.pills-online.example.org/es/buy-cheap https://m.cheap-meds.example.com/no-prescription
-        https://ads.example.net/click/6284 http://m.click-tracker.example.org/en/pixel
-        https://popup-ads.example.com/de/banner.html https://www.adtrack.example.net/track/redirect
-        http://ads-server.example.org/es/739 https://blog.link-farm.example.com/en/backlinks
-        https://www.seo-spam.example.net/fr/1846 http://spam-mailer.example.org/de/offer/
-        https://content-farm.example.org/en/9025.html https://m.free-money.example.com/claim-prize
-        https://warez-crack.example.net/keygen/57 http://www.payday-loans.example.org/es/fast-cash
-    """,
-    ALLOW: """
-        https://www.daily-news.example.com/en/world https://thetimes.example.net/de/politik.html
-        http://m.weather.example.org/fr/4428 https://blog.northern-herald.example.com/es/cultura/
-        https://sports-report.example.net/en/results http://www.university.example.org/de/215
-        https://encyclopedia.example.com/wiki/history https://m.mathematics.example.net/lessons/86
-        https://www.open-library.example.org/en/books http://dictionary.example.com/fr/3097.html
-        https://m.science.example.net/es/fisica https://blog.research.example.com/de/studien/
-        http://free-software.example.org/manual/941 https://www.documentation.example.net/en/guide
-        https://developer.example.com/en/api http://www.engineering.example.net/fr/5139/
-        https://blog.online-course.example.org/es/tutorial https://m.health.example.com/nutrition
-        https://council.example.net/minutes/6250 http://m.national-archive.example.org/en/records
-        https://museum.example.com/de/sammlung.html https://www.transport.example.net/timetable
-        http://foundation.example.org/es/762 https://blog.gardening.example.com/en/roses
-        https://www.cuisine.example.net/fr/1803 http://wandern.example.org/de/touren/
-        https://theatre.example.org/en/9074.html https://m.photography.example.com/gallery
-        https://forum.example.net/thread/53 http://www.travel-notes.example.org/es/viajes
-        https://blog.another-reader.example.net/en/7316 https://m.orchestra.example.org/en/2689/
-        https://www.statistics.example.org/en/8140 https://blog.astronomy.example.org/fr/etoiles
-        https://m.handwerk.example.net/de/3572 https://literature.example.net/en/poems.html
-        https://www.example.com/ https://example.org/about https://blog.example.net/ https://m.example.org/contact
-    """,
-}
-
-
-def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: str = "") -> DataFrame:
-    """Judge every page's URL. The model learns from a Parquet table (url, verdict), or from the starter table."""
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the URL of every page, having learned from the small table ``url_labels`` (url, verdict)."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    if labelled_urls:
-        labelled = spark.read.parquet(labelled_urls)
-    else:
-        lists = F.create_map(*(F.lit(part) for entry in STARTER_URLS.items() for part in entry))
-        labelled = (
-            spark.range(1, numPartitions=1)
-            .select(F.explode(lists).alias("verdict", "urls"))
-            .select(F.explode(F.regexp_extract_all("urls", F.lit(r"\S+"), 0)).alias("url"), "verdict")
-        )
+    labelled = spark.read.parquet(f"{data_dir}/url_labels.parquet")
     judged = judge_urls(pages.select("page_id", "url"), train_url_model(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 

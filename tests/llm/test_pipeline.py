@@ -38,7 +38,8 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, sample_di
         kept = stage(spark, documents, sample_dir)
         assert kept.dtypes == documents.dtypes
         assert {"c"} <= {row.kept for row in kept.collect()} <= {"c", None}
-    assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, documents, sample_dir).collect()} == {*odd_texts}
+    pieces = corpus_pipeline.pack_sequences(spark, documents, sample_dir).collect()
+    assert {piece.doc_id for piece in pieces} == set(odd_texts)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus_dir):

@@ -19,7 +19,7 @@ def test_measurements_equal_counting_word_by_word(texts):
 def test_the_verdict_job_applies_the_base_rules_without_a_shuffle(spark, sample_dir, sample_texts):
     verdicts = quality.quality_verdicts(spark, sample_dir)
     rows = verdicts.collect()
-    assert {row.doc_id: row[1:6] for row in rows} == {key: base_measurements(text) for key, text in sample_texts.items()}
+    assert {row.doc_id: row[1:6] for row in rows} == {n: base_measurements(text) for n, text in sample_texts.items()}
     for row in rows:
         assert row.base_failed == (row.n_words < 10 or 100 * row.n_repeat_words > 20 * row.n_words)
         assert row.kept == (row.failure_bits == 0)
@@ -41,7 +41,8 @@ def test_each_rule_sets_its_own_bit_and_ablation_counts_them(spark):
     texts += [" ".join(word * 3 for word in words), clean.upper(), "12345678 ".join(words), " and ".join(words)]
     texts += ["NO WAY"]
     ledger = quality.rule_ledger(frame(spark, "doc_id int, text string", list(enumerate(texts))))
-    assert [bits for _, bits in rows_of(ledger.select("doc_id", "failure_bits"))] == [0, 1, 2, 4, 8, 16, 32, 64, 128, 33]
+    failures = [bits for _, bits in rows_of(ledger.select("doc_id", "failure_bits"))]
+    assert failures == [0, 1, 2, 4, 8, 16, 32, 64, 128, 33]
     assert [quality.apply_policy(ledger, policy).filter("kept").count() for policy in ("v1", "v2")] == [7, 1]
 
     report = {row[:2]: row[2:] for row in quality.ablate_rules(ledger).collect()}

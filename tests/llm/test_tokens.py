@@ -84,7 +84,8 @@ def test_the_round_trip_job_digests_ids_and_bytes_without_a_shuffle(spark, sampl
     expected = []
     for doc_id, text in sorted(sample_texts.items()):
         ids = library.encode_ordinary(text)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))))
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))
+        expected.append((doc_id, len(ids), *digests))
     result = tokens.token_round_trip(spark, sample_dir)
     assert rows_of(result) == expected and "Exchange" not in plan_of(result)
 
@@ -110,7 +111,7 @@ def test_the_packing_job_places_every_id_once(spark, sample_dir, sample_texts, w
     assert_well_packed(tokens.packed_sequences(spark, sample_dir).collect(), sample_texts, word_tokenizer, 2048, 1)
 
 
-def test_odd_rows_are_packed_alike_however_they_are_partitioned(unruly_documents, odd_texts, tokenizer_dir, word_tokenizer):
+def test_odd_rows_pack_alike_however_they_are_partitioned(unruly_documents, odd_texts, tokenizer_dir, word_tokenizer):
     def pack(documents):
         return tokens.pack_documents(documents, tokenizer_dir / "word_bpe_49k.json", window=64, shard_bytes=100_000)
 

@@ -1,7 +1,5 @@
 """URL rules and the model behind them. All URLs here are made up for the tests."""
 
-import pytest
-
 from stowage.llm import urls
 from tests.support import frame, plan_of, rows_of
 
@@ -40,8 +38,14 @@ def test_the_model_generalizes_to_held_out_urls_but_never_overrules(spark):
     assert rows_of(judged.select("url", "verdict")) == sorted(held_out)
 
 
-def test_the_job_judges_every_page_in_the_jvm_without_reading_html(spark, sample_dir):
-    verdicts = urls.url_verdicts(spark, sample_dir)
+def run_job(spark, folder, pages_dir: str, labelled: list[tuple]):
+    spark.read.parquet(f"{pages_dir}/pages.parquet").write.parquet(f"{folder}/pages.parquet")
+    frame(spark, "url string, verdict string", labelled).write.parquet(f"{folder}/url_labels.parquet")
+    return urls.url_verdicts(spark, str(folder))
+
+
+def test_the_job_judges_every_page_in_the_jvm_without_reading_html(spark, sample_dir, tmp_path):
+    verdicts = run_job(spark, tmp_path, sample_dir, [("http://casino.org/", "block"), ("http://museum.org/", "allow")])
     rows = verdicts.collect()
     assert len(rows) == spark.read.parquet(f"{sample_dir}/pages.parquet").count()
     assert {row.verdict for row in rows} == {"allow", "block"}
@@ -49,7 +53,5 @@ def test_the_job_judges_every_page_in_the_jvm_without_reading_html(spark, sample
 
 
 def test_empty_tables_give_no_weights_and_no_rows(spark, empty_corpus_dir, tmp_path):
-    labelled = frame(spark, "url string, verdict string", [])
-    assert urls.train_url_model(labelled, n_buckets=8) == pytest.approx(UNTRAINED)
-    labelled.write.parquet(str(tmp_path / "labelled"))
-    assert urls.url_verdicts(spark, empty_corpus_dir, str(tmp_path / "labelled")).collect() == []
+    assert urls.train_url_model(frame(spark, "url string, verdict string", []), n_buckets=8) == UNTRAINED
+    assert run_job(spark, tmp_path, empty_corpus_dir, []).collect() == []
