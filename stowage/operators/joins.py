@@ -54,13 +54,14 @@ def lookup_join(
     *,
     n_bytes: float | None = None,
     keys: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, in which any key may be hot, with one ``side`` row per key.
 
     A small side is broadcast, as by `broadcast_if_small`. Otherwise each key with a large share of
     ``rows``, null included, is salted in proportion to that share, and its side row is repeated
     for every salt. The shares take one more narrow pass over ``rows``, or over ``keys`` if the
-    caller has the same keys at less cost.
+    caller has the same keys at less cost. They take none if ``side`` has them ``counted_in`` a column.
     """
     on = list(on)
     if n_bytes is None:
@@ -68,7 +69,8 @@ def lookup_join(
     if fits_broadcast(n_bytes):
         return rows.join(F.broadcast(side), on, how)
 
-    hot = F.broadcast(_hot_keys(rows if keys is None else keys, on))
+    counts = side.select(*on, counted_in) if counted_in else (rows if keys is None else keys).groupBy(*on).count()
+    hot = F.broadcast(_hot_keys(counts.toDF(*on, "_count"), on))
 
     def with_salt(keyed: DataFrame, salt: Column) -> DataFrame:
         marked = keyed.join(hot, F.struct(*on) == F.col("_hot_key"), "left").fillna({"_n_salts": 1})
@@ -81,12 +83,11 @@ def lookup_join(
     return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one of the equal pieces of ``rows``. So there are fewer keys than pieces."""
-    n_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.struct(*on).alias("_hot_key")).count()
-    n_salts = F.ceil(F.col("count") * n_pieces / counts.agg(F.sum("count")).scalar())
-    return counts.select("_hot_key", n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)
+def _hot_keys(counts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that fill more than one of the equal pieces of all rows. So there are fewer keys than pieces."""
+    n_pieces = PIECES_PER_PARTITION * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.ceil(F.col("_count") * n_pieces / counts.agg(F.sum("_count")).scalar())
+    return counts.select(F.struct(*on).alias("_hot_key"), n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> Column:
