@@ -1,5 +1,6 @@
 """Slow and obvious versions of the corpus operators, over texts and vectors by id."""
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -96,8 +97,7 @@ def cosine_groups(vectors: dict, threshold: float = 0.95) -> dict[int, tuple[int
         if vector and None not in vector and np.isfinite(vector).all() and any(vector):
             by_length[len(vector)].append(vec_id)
     for ids in by_length.values():
-        matrix = np.array([vectors[vec_id] for vec_id in ids], np.float64)
-        norms = np.linalg.norm(matrix, axis=1)
-        close = np.triu(matrix @ matrix.T / np.outer(norms, norms) >= threshold, 1)
+        units = np.array([np.divide(vectors[vec_id], math.hypot(*vectors[vec_id])) for vec_id in ids])
+        close = np.triu(units @ units.T >= threshold, 1)
         links += [(ids[first], ids[second]) for first, second in np.argwhere(close)]
     return components(vectors, links)
