@@ -38,6 +38,9 @@ LINKS_SCHEMA = "id long, n_links long, root long"
 # A block holds about this many members at most, and fewer if their sets are long.
 BLOCK_MEMBERS, BLOCK_TOKENS = 2048, 1 << 18
 
+# The weight of a token whose match no overlap can make up for.
+VETO = -(2**31 - 1)
+
 # The most cells in a table of which probe holds which token.
 MAX_PROBE_CELLS = 1 << 25
 
@@ -67,6 +70,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75)
     first few shingles of each, so a set goes to the groups of only those. There the sets are stored in a
     trie, which `_probe_trie` walks. Shingles that occur in exactly the same documents always match
     together, and are folded into one weighted *token*; a long text with one near copy has just one.
+    Tokens with the same first holder share a group, so a family of near copies meets only a few times.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links
     lead to) and ``n_links`` (the documents linked directly, copies included). A text of fewer than ``width``
@@ -128,31 +132,36 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75)
             .where(F.col("frequency") > 1)
             .write.parquet(f"{work}/vocabulary")
         )
+        vocabulary = spark.read.parquet(f"{work}/vocabulary")
         token = ["frequency", "first_holder", "token"]
         from_here_on = Window.partitionBy("id").orderBy(*map(F.desc, token)).rowsBetween(Window.unboundedPreceding, 0)
+        # The prefix ends where the rest of the set would be too little even if all of it matched.
+        prefix = F.filter("path", lambda entry: 100 * entry["remaining"] >= percent * F.col("size"))
         ordered_sets = (
-            lookup_join(postings, spark.read.parquet(f"{work}/vocabulary"), ["hash"], n_bytes=np.inf)
+            lookup_join(postings, vocabulary, ["hash"], n_bytes=np.inf, counted_in="frequency")
             .groupBy("id", *token)
             .agg(F.count("*").cast("int").alias("weight"))
             .withColumn("remaining", F.sum("weight").over(from_here_on))
             .groupBy("id")
             .agg(F.sort_array(F.collect_list(F.struct(*token, "weight", "remaining"))).alias("path"))
             .join(representatives.drop("digest"), "id")
+            .select("id", "size", "n_copies", "path.token", "path.weight", F.array_distinct(prefix["first_holder"]))
+            .toDF("id", "size", "n_copies", "tokens", "weights", "groups")
             .checkpoint()
         )
 
-        # The prefix ends where the rest of the set would be too little even if all of it matched.
-        prefix = F.filter("path", lambda entry: 100 * entry["remaining"] >= percent * F.col("size"))
-        members = ordered_sets.select("id", F.size("path").alias("n_tokens"), F.inline(prefix))
-        group = ["first_holder", "token"]
+        # A pair that shares an earlier group belongs there. So a path begins with those groups, as tokens that veto.
+        earlier = F.sort_array(F.filter("groups", lambda group: group < F.col("group")))
+        members = ordered_sets.select("id", F.size("tokens").alias("n_tokens"), F.explode("groups").alias("group"))
         load = F.count("*") / BLOCK_MEMBERS + F.sum("n_tokens") / BLOCK_TOKENS
-        groups = members.groupBy(*group).agg(F.when(F.count("*") > 1, F.ceil(load)).alias("n_blocks")).dropna()
+        groups = members.groupBy("group").agg(F.when(F.count("*") > 1, F.ceil(load)).alias("n_blocks")).dropna()
         links = (
-            _tiles(members.select("id", *group), groups, group)
+            _tiles(members.drop("n_tokens"), groups, "group")
             .join(ordered_sets, "id")
-            .withColumns({"tokens": F.col("path.token"), "weights": F.col("path.weight")})
-            .drop("path")
-            .groupBy(*group, "low_block", "high_block")
+            .withColumn("tokens", F.concat(earlier, "tokens"))
+            .withColumn("weights", F.concat(F.array_repeat(F.lit(VETO), F.size(earlier)), "weights"))
+            .drop("groups")
+            .groupBy("group", "low_block", "high_block")
             .applyInArrow(lambda tile: _join_sets(tile, percent), LINKS_SCHEMA)
             .checkpoint()
         )
@@ -180,17 +189,13 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _join_sets(tile: pa.Table, percent: int) -> pa.Table:
-    """Link the sets of a tile whose first common token is the group's."""
+    """Link the similar sets of a tile, unless they share a token that vetoes."""
     stored, probes = _sides(tile)
     sizes = tile["size"].to_numpy()
     bounds = bounds_of(pc.list_value_length(tile["tokens"]).to_numpy())
-    tokens = pc.list_flatten(tile["tokens"]).to_numpy()
-    vocabulary, codes = np.unique(tokens, return_inverse=True)
-
-    # A pair that shares a token before the group's belongs to that token's group, so such a match vetoes it.
-    before_group = np.arange(len(tokens)) < np.flatnonzero(tokens == tile["token"][0].as_py())[owners(bounds)]
+    vocabulary, codes = np.unique(pc.list_flatten(tile["tokens"]).to_numpy(), return_inverse=True)
     weights = np.zeros(len(vocabulary), np.int64)
-    weights[codes] = np.where(before_group, -sizes.max(), pc.list_flatten(tile["weights"]).to_numpy())
+    weights[codes] = pc.list_flatten(tile["weights"]).to_numpy()
 
     paths = np.split(codes, bounds[1:-1])
     stored = np.array(sorted(stored, key=lambda member: paths[member].tobytes()), np.int64)
@@ -308,7 +313,7 @@ def cosine_components(
         leaves = members.groupBy("node").agg(n_blocks.alias("n_blocks")).dropna()
         homes = members.groupBy("id").agg(F.collect_list("node").alias("leaves"))
         links = (
-            _tiles(members, leaves, ["node"])
+            _tiles(members, leaves, "node")
             .join(vectors.join(homes, "id"), "id")
             .withColumn("leaves", F.filter("leaves", lambda leaf: leaf < F.col("node")))
             .groupBy("node", "low_block", "high_block")
@@ -369,10 +374,10 @@ def _compare_vectors(tile: pa.Table, threshold: float) -> pa.Table:
     return _summarize_links(tile, left, right, linked)
 
 
-def _tiles(members: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
+def _tiles(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Deal each group's members into its ``n_blocks`` blocks, and repeat each for every tile of its block."""
     return (
-        lookup_join(members, groups, key)
+        lookup_join(members, groups, [key])
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
