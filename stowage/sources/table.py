@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stowage.operators.constraints import conform, require_unique_key, require_valid
 from stowage.operators.offload import Shared, Summaries
 from stowage.operators.placement import move_decisions, moves, ref_of, with_sizes
+from stowage.scratch import materialize
 from stowage.sources import parquet
 from stowage.sources.layers import LayerWriter
 from stowage.sources.location import Location
@@ -219,10 +220,16 @@ class Table:
         refs = {}
         for name in names:
             ref, stays_apart = F.col(ref_of(name)), F.col(moves(name))
-            refs |= {ref_of(name): F.when(~stays_apart, ref), f"_{name}_kept": F.when(stays_apart, ref)}
-        decided = with_sizes(current.base, spec).withColumns(move_decisions(spec)).withColumns(refs)
-        kept_refs = (F.col(f"_{name}_kept").alias(ref_of(name)) for name in names if spec[name] in spec.movable)
-        rows, shared = current.detach(current.fetch(decided, names).select(*spec.stored_names, *kept_refs))
+            refs |= {ref_of(name): F.when(stays_apart, ref), f"_{name}_other": F.when(~stays_apart, ref)}
+        decided = with_sizes(current.base, spec).withColumns(move_decisions(spec))
+        rows, shared = current.detach(decided.withColumns(refs))
+
+        # For the fetch, the references of returning values change places with those that stay.
+        swap = {ref_of(name): F.col(f"_{name}_other") for name in names}
+        swap |= {f"_{name}_other": F.col(ref_of(name)) for name in names}
+        rows = current.fetch(rows.withColumns(swap), names).withColumns(swap)
+        kept_refs = (ref_of(name) for name in names if spec[name] in spec.movable)
+        rows = materialize(rows.select(*spec.stored_names, *kept_refs))
 
         current = replace(current, version=replace(current.version, spec=spec))
         return self._commit(current, "reorganize", [LayerWriter(current).write_rows(conform(rows, spec), shared)])
