@@ -32,6 +32,7 @@ from stowage.llm.texts import (
 )
 from stowage.operators.joins import lookup_join
 from stowage.scratch import new_folder, shared_folder
+from stowage.sources.location import Location
 
 LINKS_SCHEMA = "id long, n_links long, root long"
 
@@ -166,8 +167,10 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75)
             .checkpoint()
         )
         grouped = _spread_to_copies(candidates.select("id", "digest"), representatives, links)
+        everyone = sets.select("id", "size").join(grouped, "id", "left").checkpoint()
+    Location(spark, work).erase()
 
-    return sets.join(grouped, "id", "left").select(
+    return everyone.select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),

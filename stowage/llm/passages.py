@@ -34,6 +34,7 @@ from stowage.llm.texts import (
 )
 from stowage.operators.joins import lookup_join
 from stowage.scratch import new_folder
+from stowage.sources.location import Location
 
 # A rough size of a word with its blank. It only serves to size buckets.
 BYTES_PER_WORD = 6
@@ -170,6 +171,7 @@ def remove_repeated_words(documents: DataFrame, window: int = 20) -> DataFrame:
         )
         later = lookup_join(paths, repeated, ["path"], n_bytes=np.inf).where(source != F.col("first_source"))
         removed = _merge_spans(later).checkpoint()
+    Location(spark, work).erase()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -289,6 +291,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
             .applyInArrow(lambda rows, firsts: _later_windows(rows, firsts, depths), "doc_id long, start int, stop int")
         )
         removed = _merge_spans(matches).checkpoint()
+    Location(spark, work).erase()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
