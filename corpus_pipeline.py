@@ -55,15 +55,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows without an id go, and a repeated id stays once.
     """
     docs = one_row_per_id(docs)
-    shortened = remove_repeated_bytes(docs, whole_characters=True).where(F.col("n_removed") > 0)
-    rest = F.col("kept").cast("string")
-    document = F.col("document").withField("text", F.coalesce(rest, "document.text"))
+    shortened = remove_repeated_bytes(docs, whole_characters=True)
+    rest, was_cut = F.col("kept").cast("string"), F.col("n_removed") > 0
+    document = F.col("document").withField("text", F.when(F.col("had_text"), rest))
     if "n_chars" in docs.columns:
-        document = document.withField("n_chars", F.coalesce(F.length(rest), "document.n_chars"))
+        document = document.withField("n_chars", F.when(was_cut, F.length(rest)).otherwise(F.col("document.n_chars")))
+    # The old text stays out of the join, as the other side brings the new one.
+    other_columns = F.struct("*").withField("text", F.lit(""))
     return (
-        docs.select("doc_id", F.struct("*").alias("document"))
-        .join(shortened, "doc_id", "left")
-        .where(rest.isNull() | (rest != ""))
+        docs.select("doc_id", F.isnotnull("text").alias("had_text"), other_columns.alias("document"))
+        .join(shortened, "doc_id")
+        .where(~was_cut | (rest != ""))
         .select(document.alias("document"))
         .select("document.*")
     )
