@@ -476,8 +476,8 @@ def _splitters(blocks: DataFrame, window: int, n_partitions: int) -> np.ndarray:
     n_samples = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES)
     offset = F.pmod(F.hash("doc_id", "start"), F.octet_length("bytes") - window + 1)
     drawn = blocks.sample(min(1.0, n_samples / max(n_pieces, 1)), seed=0)
-    sample = drawn.select(F.substring("bytes", offset + 1, window)).take(2 * n_samples)
-    windows = np.sort(np.array([bytes(row[0]) for row in sample], f"S{window}"))
+    sample = drawn.select(F.substring("bytes", offset + 1, window)).limit(2 * n_samples).toArrow()
+    windows = np.sort(unpack_runs(sample[0], np.dtype(f"S{window}")))
     return np.unique(windows[:: max(len(windows) // n_ranges, 1)][1:])
 
 

@@ -61,7 +61,7 @@ def pack_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return byte_strings(values, bounds * values.itemsize).cast(pa.binary())
 
 
-def unpack_runs(runs: pa.ChunkedArray, dtype: type) -> np.ndarray:
+def unpack_runs(runs: pa.ChunkedArray, dtype: type | np.dtype) -> np.ndarray:
     """The values of all ``runs`` from `pack_runs`, one run after the other."""
     return text_bytes(runs.combine_chunks())[0].view(dtype)
 
