@@ -58,10 +58,11 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, in which any key may be hot, with one ``side`` row per key.
 
-    A small side is broadcast, as by `broadcast_if_small`. Otherwise each key with a large share of
-    ``rows``, null included, is salted in proportion to that share, and its side row is repeated
-    for every salt. The shares take one more narrow pass over ``rows``, or over ``keys`` if the
-    caller has the same keys at less cost. They take none if ``side`` has them ``counted_in`` a column.
+    A small side is broadcast, as by `broadcast_if_small`; an infinite ``n_bytes`` rules that out
+    without measuring. Otherwise each key with a large share of ``rows``, null included, is salted in
+    proportion to that share, and its side row is repeated for every salt. The shares take one more
+    narrow pass over ``rows``, or over ``keys`` if the caller has the same keys at less cost. They take
+    none if ``side`` has them ``counted_in`` a column.
     """
     on = list(on)
     if n_bytes is None:

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, TimestampNTZType
 
 from stowage.sources.location import Location
 
@@ -52,11 +52,13 @@ def near_values_of(rows: DataFrame, column: str) -> Column:
     does not let everything between them through.
     """
     value, data_type = F.col(column), rows.schema[column].dataType
-    ends = F.min(value).cast("string"), F.max(value).cast("string")
+    # As a Python value, a timestamp without a zone would come back in the local one.
+    carrier = "string" if isinstance(data_type, TimestampNTZType) else data_type
+    ends = F.min(value).cast(carrier), F.max(value).cast(carrier)
     ranges = [rows.agg(*ends).first()]
     least, greatest = ranges[0]
     if isinstance(data_type, IntegralType) and least != greatest:
-        cell = F.floor((value.cast("double") - float(least)) * (MAX_RANGES / (int(greatest) - int(least) + 1)))
+        cell = F.floor((value.cast("double") - float(least)) * (MAX_RANGES / (greatest - least + 1)))
         ranges = rows.where(value.isNotNull()).groupBy(cell.alias("cell")).agg(*ends).drop("cell").collect()
     tests = (value.between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)) for low, high in ranges)
     return reduce(operator.or_, tests)

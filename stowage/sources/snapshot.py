@@ -112,7 +112,8 @@ class Snapshot:
 
         def of_matching_rows(keys: DataFrame) -> DataFrame:
             candidates = broadcast_if_small(matching(self._scan(self.base_folders)).select(self._key().alias("_key")))
-            return keys.join(candidates, self._key() == F.col("_key"), "left_semi")
+            nearby = parquet.near_values_of(candidates.select("_key.*"), self.spec.key[0]) | F.isnull(self.spec.key[0])
+            return keys.where(nearby).join(candidates, self._key() == F.col("_key"), "left_semi")
 
         changed_keys = self._changed_keys(in_each_scan=matching) if on_key else self._changed_keys(of_matching_rows)
         sides, base = self._sides(columns), self._without_deleted(self._newest(matching, changed_keys))
@@ -171,7 +172,9 @@ class Snapshot:
         if not scans:
             return latest
         superseded = (self._key() == F.col("_changed_key")) & (F.col("_changed_in") > F.col("_era"))
-        return reduce(DataFrame.union, scans).join(changed_keys, superseded, "left_anti").drop("_era").union(latest)
+        # Spark would push an anti join into every era, and read the changed keys again for each.
+        older = reduce(DataFrame.union, scans).join(changed_keys, superseded, "left").where(F.isnull("_changed_in"))
+        return older.drop("_era", *changed_keys.columns).union(latest)
 
     def _changed_keys(
         self, if_too_many: Narrowing | None = None, in_each_scan: Narrowing = lambda scan: scan

@@ -66,7 +66,7 @@ def test_a_read_of_updated_layers_ranks_nothing_and_filters_every_scan(spark, tm
     plan = plan_of(filtered)
     row_scans = [step for step in plan.splitlines() if "FileScan" in step and "mark:int" in step]
     assert len(row_scans) == 3 and all("LessThan(mark,3)" in scan for scan in row_scans)
-    assert "Window" not in plan and "Exchange hash" not in plan
+    assert "Window" not in plan and "Exchange hash" not in plan and plan.count("FileScan") == 5
     assert rows_of(filtered) == [(0, 0), (1, 0), (2, 0), *((key, 1) for key in range(3, 8)), (10, 2), (11, 2)]
     assert all("EqualTo(id,4)" in step for step in plan_of(table.snapshot().find(4)).splitlines() if "FileScan" in step)
 
