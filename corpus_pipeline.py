@@ -44,7 +44,7 @@ def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the least id. Rows without an id go, and a repeated id stays once."""
     docs = one_row_per_id(docs)
-    surplus = jaccard_components(docs).where(F.col("doc_id") != F.col("component_id"))
+    surplus = jaccard_components(docs, count_links=False).where(F.col("doc_id") != F.col("component_id"))
     return docs.join(surplus, "doc_id", "left_anti").to(docs.schema)
 
 

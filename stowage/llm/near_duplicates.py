@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.llm.repeats import Places, early_shuffle_cleanup, one_row_per_id, repeated_places
@@ -64,7 +64,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.
     return cosine_components(embeddings, threshold).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75, count_links: bool = True) -> DataFrame:
     """An exact self-join of ``documents`` on the Jaccard similarity of their shingles, by prefix trees.
 
     Shingles are ordered globally, the rarest first. Two sets that reach ``percent`` must share one of the
@@ -77,6 +77,9 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75)
     lead to) and ``n_links`` (the documents linked directly, copies included). A text of fewer than ``width``
     words is one shingle. A null or wordless text has none and links with nothing. Null and repeated ids
     are settled by `one_row_per_id`; other columns are ignored.
+
+    Counting the links in a family of near copies means comparing all its members with each other. Without
+    ``count_links`` there is no ``n_links``, and the same components take work in proportion to the family.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -151,31 +154,73 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75)
             .checkpoint()
         )
 
-        # A pair that shares an earlier group belongs there. So a path begins with those groups, as tokens that veto.
-        earlier = F.sort_array(F.filter("groups", lambda group: group < F.col("group")))
-        members = ordered_sets.select("id", F.size("tokens").alias("n_tokens"), F.explode("groups").alias("group"))
-        load = F.count("*") / BLOCK_MEMBERS + F.sum("n_tokens") / BLOCK_TOKENS
-        groups = members.groupBy("group").agg(F.when(F.count("*") > 1, F.ceil(load)).alias("n_blocks")).dropna()
-        links = (
-            _tiles(members.drop("n_tokens"), groups, "group")
-            .join(ordered_sets, "id")
-            .withColumn("tokens", F.concat(earlier, "tokens"))
-            .withColumn("weights", F.concat(F.array_repeat(F.lit(VETO), F.size(earlier)), "weights"))
-            .drop("groups")
-            .groupBy("group", "low_block", "high_block")
-            .applyInArrow(lambda tile: _join_sets(tile, percent), LINKS_SCHEMA)
-            .checkpoint()
-        )
+        # A member takes the room of its tokens in a block, and of as many more as keep the members few enough.
+        load = F.size("tokens") + BLOCK_TOKENS // BLOCK_MEMBERS
+        members = ordered_sets.select("id", load.alias("load"), F.explode("groups").alias("group"))
+        n_blocks = F.when(F.count("*") > 1, F.ceil(F.sum("load") / BLOCK_TOKENS))
+        groups = members.groupBy("group").agg(n_blocks.alias("n_blocks")).dropna()
+        dealt = lookup_join(members, groups, ["group"]).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+        if count_links:
+            links = _link_sets(_tiles(dealt, "group", F.col("n_blocks")), ordered_sets, percent)
+        else:
+            links = _connecting_links(dealt, ordered_sets, percent)
         grouped = _spread_to_copies(candidates.select("id", "digest"), representatives, links)
         everyone = sets.select("id", "size").join(grouped, "id", "left").checkpoint()
     Location(spark, work).erase()
 
-    return everyone.select(
+    components = everyone.select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return components if count_links else components.drop("n_links")
+
+
+def _connecting_links(dealt: DataFrame, ordered_sets: DataFrame, percent: int) -> DataFrame:
+    """Enough links to give the exact components, found without comparing a large family with itself.
+
+    First every block of a group meets only block 0, which already connects a family of near copies. A
+    further link inside a component changes nothing. So the second pass takes each group's largest component
+    as settled, and compares only the members outside it: with each other, and with all of its members.
+    """
+    links = _link_sets(_tiles(dealt, "group", F.lit(1)), ordered_sets, percent)
+    crowded = dealt.where(F.col("n_blocks") > 1).select("id", "load", "group").checkpoint()
+    if crowded.isEmpty():
+        return links
+    roots = connected_components(links.select("id", "root"))
+    crowded = crowded.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).checkpoint()
+    unsettled = (
+        crowded.groupBy("group", "root")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("group")
+        .agg(
+            F.max(F.struct("load", "root"))["root"].alias("family"),
+            F.ceil((F.sum("load") - F.max("load")) / BLOCK_TOKENS).alias("n_open"),
+            F.ceil(F.max("load") / BLOCK_TOKENS).alias("n_settled"),
+        )
+        .where(F.col("n_open") > 0)
+    )
+    lot, n_open, n_settled = F.xxhash64("id"), F.col("n_open"), F.col("n_settled")
+    block = F.when(F.col("root") == F.col("family"), n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
+    redealt = lookup_join(crowded, unsettled, ["group"]).withColumns({"block": block, "n_blocks": n_open + n_settled})
+    further = _link_sets(_tiles(redealt, "group", n_open), ordered_sets, percent)
+    return further.unionByName(roots, allowMissingColumns=True)
+
+
+def _link_sets(tiles: DataFrame, ordered_sets: DataFrame, percent: int) -> DataFrame:
+    """Fetch the sets of each tile's members, and join them there."""
+    # A pair that shares an earlier group belongs there. So a path begins with those groups, as tokens that veto.
+    earlier = F.sort_array(F.filter("groups", lambda group: group < F.col("group")))
+    return (
+        tiles.join(ordered_sets, "id")
+        .withColumn("tokens", F.concat(earlier, "tokens"))
+        .withColumn("weights", F.concat(F.array_repeat(F.lit(VETO), F.size(earlier)), "weights"))
+        .drop("groups")
+        .groupBy("group", "low_block", "high_block")
+        .applyInArrow(lambda tile: _join_sets(tile, percent), LINKS_SCHEMA)
+        .checkpoint()
+    )
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -315,8 +360,9 @@ def cosine_components(
         n_blocks = F.when(F.count("*") > 1, F.ceil(F.count("*") / BLOCK_MEMBERS))
         leaves = members.groupBy("node").agg(n_blocks.alias("n_blocks")).dropna()
         homes = members.groupBy("id").agg(F.collect_list("node").alias("leaves"))
+        dealt = lookup_join(members, leaves, ["node"]).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
         links = (
-            _tiles(members, leaves, "node")
+            _tiles(dealt, "node", F.col("n_blocks"))
             .join(vectors.join(homes, "id"), "id")
             .withColumn("leaves", F.filter("leaves", lambda leaf: leaf < F.col("node")))
             .groupBy("node", "low_block", "high_block")
@@ -377,14 +423,16 @@ def _compare_vectors(tile: pa.Table, threshold: float) -> pa.Table:
     return _summarize_links(tile, left, right, linked)
 
 
-def _tiles(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Deal each group's members into its ``n_blocks`` blocks, and repeat each for every tile of its block."""
+def _tiles(dealt: DataFrame, key: str, n_open: Column) -> DataFrame:
+    """Repeat each member of a group for every tile of its ``block``, which is one of ``n_blocks``.
+
+    The first ``n_open`` blocks meet all blocks, themselves included. The others meet only those.
+    """
+    n_partners = F.when(F.col("block") < n_open, F.col("n_blocks")).otherwise(n_open)
     return (
-        lookup_join(members, groups, [key])
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        dealt.select(key, "id", "block", F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other"))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("other", "n_blocks")
+        .drop("other")
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from stowage.llm import near_duplicates
 from tests.llm.brute_force import components, cosine_groups, jaccard_groups
-from tests.support import frame, rows_of
+from tests.support import counting_rows, frame, rows_of
 
 
 def as_rows(by_id: dict) -> list[tuple]:
@@ -31,6 +31,29 @@ def test_small_sets_that_overlap_in_every_way(spark):
     assert rows_of(found) == as_rows(jaccard_groups(texts, 1, 60))
 
 
+def test_components_stay_exact_when_links_are_not_counted(spark, monkeypatch):
+    # Blocks this small leave most links to the second pass.
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 5)
+    dice = random.Random(4)
+    texts = {doc_id: " ".join(dice.sample("abcdefghijklmnop", dice.randint(1, 9))) for doc_id in range(300)}
+    texts |= {300: None, 301: "", 302: texts[0]}
+    documents = frame(spark, "doc_id int, text string", list(texts.items()))
+    found = near_duplicates.jaccard_components(documents, 1, 65, count_links=False)
+    assert rows_of(found) == [row[:3] for row in as_rows(jaccard_groups(texts, 1, 65))]
+
+
+def test_a_family_of_near_copies_takes_linear_work_when_links_are_not_counted(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 8)
+    story, shuffled = " ".join(f"word{number}" for number in range(12)), []
+    for n_members in (400, 1600):
+        documents = frame(spark, "doc_id int, text string", [(n, f"{story} ending{n}") for n in range(n_members)])
+        with counting_rows(spark) as counts:
+            found = rows_of(near_duplicates.jaccard_components(documents, count_links=False))
+        assert found == [(doc_id, 9, 0) for doc_id in range(n_members)]
+        shuffled.append(counts["shuffled"])
+    assert shuffled[1] < 4.5 * shuffled[0]
+
+
 def test_the_embedding_job_keeps_the_first_of_each_group(spark, larger_dir):
     vectors = dict(spark.read.parquet(f"{larger_dir}/embeddings.parquet").select("vec_id", "embedding").collect())
     expected = [(key, n_links, root, key == root) for key, root, n_links in as_rows(cosine_groups(vectors))]
