@@ -30,7 +30,7 @@ from stowage.llm.texts import (
     text_bytes,
     window_hashes,
 )
-from stowage.operators.joins import lookup_join
+from stowage.operators.joins import lookup_join, measured
 from stowage.scratch import new_folder, shared_folder
 from stowage.sources.location import Location
 
@@ -119,10 +119,10 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75,
         )
         sets = spark.read.parquet(f"{work}/sets")
         candidates = sets.where(F.col("digest").isNotNull())
-        representatives = (
-            candidates.groupBy("digest")
-            .agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("n_copies"))
-            .checkpoint()
+        representatives, _, n_bytes = measured(
+            candidates.groupBy("digest").agg(
+                F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("n_copies")
+            )
         )
 
         postings = candidates.join(representatives, "id", "left_semi").select("id", F.explode("shingles").alias("hash"))
@@ -159,13 +159,16 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75,
         members = ordered_sets.select("id", load.alias("load"), F.explode("groups").alias("group"))
         n_blocks = F.when(F.count("*") > 1, F.ceil(F.sum("load") / BLOCK_TOKENS))
         groups = members.groupBy("group").agg(n_blocks.alias("n_blocks")).dropna()
-        dealt = lookup_join(members, groups, ["group"]).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+        # Every group is named after a representative, so the size of those bounds that of the groups.
+        dealt = lookup_join(members, groups, ["group"], n_bytes=n_bytes)
+        dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
         if count_links:
             links = _link_sets(_tiles(dealt, "group", F.col("n_blocks")), ordered_sets, percent)
         else:
             links = _connecting_links(dealt, ordered_sets, percent)
-        grouped = _spread_to_copies(candidates.select("id", "digest"), representatives, links)
-        everyone = sets.select("id", "size").join(grouped, "id", "left").checkpoint()
+        grouped = _spread_to_copies(candidates.select("id", "size", "digest"), representatives, n_bytes, links)
+        unlinked = sets.where(F.col("digest").isNull()).select("id", "size")
+        everyone = grouped.unionByName(unlinked, allowMissingColumns=True).checkpoint()
     Location(spark, work).erase()
 
     components = everyone.select(
@@ -185,12 +188,14 @@ def _connecting_links(dealt: DataFrame, ordered_sets: DataFrame, percent: int) -
     as settled, and compares only the members outside it: with each other, and with all of its members.
     """
     links = _link_sets(_tiles(dealt, "group", F.lit(1)), ordered_sets, percent)
-    crowded = dealt.where(F.col("n_blocks") > 1).select("id", "load", "group").checkpoint()
-    if crowded.isEmpty():
-        return links
-    roots = connected_components(links.select("id", "root"))
-    crowded = crowded.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).checkpoint()
-    unsettled = (
+    roots = connected_components(links.select("id", "root")).withColumn("n_links", F.lit(None).cast("long"))
+    crowded = (
+        dealt.where(F.col("n_blocks") > 1)
+        .join(roots, "id", "left")
+        .select("id", "load", "group", F.coalesce("root", "id").alias("root"))
+        .checkpoint()
+    )
+    unsettled, n_unsettled, n_bytes = measured(
         crowded.groupBy("group", "root")
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
@@ -201,11 +206,13 @@ def _connecting_links(dealt: DataFrame, ordered_sets: DataFrame, percent: int) -
         )
         .where(F.col("n_open") > 0)
     )
+    if not n_unsettled:
+        return roots
     lot, n_open, n_settled = F.xxhash64("id"), F.col("n_open"), F.col("n_settled")
     block = F.when(F.col("root") == F.col("family"), n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
-    redealt = lookup_join(crowded, unsettled, ["group"]).withColumns({"block": block, "n_blocks": n_open + n_settled})
-    further = _link_sets(_tiles(redealt, "group", n_open), ordered_sets, percent)
-    return further.unionByName(roots, allowMissingColumns=True)
+    redealt = lookup_join(crowded, unsettled, ["group"], n_bytes=n_bytes)
+    redealt = redealt.withColumns({"block": block, "n_blocks": n_open + n_settled})
+    return _link_sets(_tiles(redealt, "group", n_open), ordered_sets, percent).unionByName(roots)
 
 
 def _link_sets(tiles: DataFrame, ordered_sets: DataFrame, percent: int) -> DataFrame:
@@ -334,8 +341,8 @@ def cosine_components(
 
     with early_shuffle_cleanup(spark):
         usable = usable.mapInArrow(digest, f"{rows.schema.toDDL()}, digest binary").checkpoint()
-        representatives = (
-            usable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n_copies")).checkpoint()
+        representatives, _, n_bytes = measured(
+            usable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
         )
         vectors = usable.drop("digest").join(representatives.drop("digest"), "id").checkpoint()
 
@@ -369,7 +376,7 @@ def cosine_components(
             .applyInArrow(lambda tile: _compare_vectors(tile, threshold), LINKS_SCHEMA)
             .checkpoint()
         )
-        grouped = _spread_to_copies(usable.select("id", "digest"), representatives, links)
+        grouped = _spread_to_copies(usable.select("id", "digest"), representatives, n_bytes, links)
 
     return rows.join(grouped, "id", "left").select(
         F.col("id").alias("vec_id"),
@@ -451,21 +458,29 @@ def _summarize_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, linked
     first, second = left[rows], right[columns]
     n_links = np.bincount(first, n_copies[second], len(ids)) + np.bincount(second, n_copies[first], len(ids))
 
-    # Union-find on members numbered in id order: hook each root to the least root beside it, then flatten.
     sorted_ids, numbers = np.unique(ids, return_inverse=True)
-    roots, first, second = np.arange(len(ids)), numbers[first], numbers[second]
+    roots = _union_find(len(ids), numbers[first], numbers[second])
+    found = pa.table({"id": ids, "n_links": n_links.astype(np.int64), "root": sorted_ids[roots[numbers]]})
+    return found.filter(n_links > 0)
+
+
+def _union_find(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The least node that each node reaches: hook each root to the least root beside it, flatten, and repeat."""
+    roots = np.arange(n_nodes)
     while len(first):
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
         while (roots[roots] != roots).any():
             roots = roots[roots]
         apart = roots[first] != roots[second]
         first, second = roots[first[apart]], roots[second[apart]]
-    found = pa.table({"id": ids, "n_links": n_links.astype(np.int64), "root": sorted_ids[roots[numbers]]})
-    return found.filter(n_links > 0)
+    return roots
 
 
-def _spread_to_copies(rows: DataFrame, representatives: DataFrame, links: DataFrame) -> DataFrame:
-    """Give ``rows`` (id, digest) the ``component_id`` and ``n_links`` that the tiles found for their representative."""
+def _spread_to_copies(rows: DataFrame, representatives: DataFrame, n_bytes: int, links: DataFrame) -> DataFrame:
+    """Replace each row's ``digest`` by the ``component_id`` and ``n_links`` of its representative.
+
+    ``n_bytes`` is the size of the ``representatives``, which bounds that of what is looked up.
+    """
     found = (
         representatives.join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
         .join(connected_components(links.select("id", "root")), "id", "left")
@@ -475,31 +490,56 @@ def _spread_to_copies(rows: DataFrame, representatives: DataFrame, links: DataFr
             (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
         )
     )
-    return lookup_join(rows, found, ["digest"]).drop("digest")
+    return lookup_join(rows, found, ["digest"], n_bytes=n_bytes).drop("digest")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> DataFrame:
     """For each ``id`` of the two-column ``edges`` but the least of its component, that least id as ``root``.
 
-    Edges point from the greater id to the smaller, and two steps alternate until they form stars, which
-    takes few rounds even for long chains (Kiveris and others, 2014). The large star step moves each edge's
-    lower end on to that end's least neighbour. The small star step hangs all of a node's lower neighbours
-    on the least of them. No step gathers the neighbours of a node, and hot nodes are salted.
+    Edges point from the greater id to the smaller. Each task first contracts its own into stars, about
+    ``edges_per_task`` at a time, which needs no shuffle. Then two steps alternate until the stars of all
+    tasks have merged, which takes few rounds even for long chains (Kiveris and others, 2014). The small star
+    step hangs all of a node's lower neighbours on the least of them. The large star step moves each edge's
+    lower end on to that end's least neighbour. No step gathers the neighbours of a node, and hot nodes are salted.
     """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, n_held = [batch], len(batch)
+            while n_held < edges_per_task and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                n_held += len(batch)
+            ends = np.concatenate([part[end].to_numpy() for end in ("id", "root") for part in held])
+            ids, numbers = np.unique(ends, return_inverse=True)
+            roots = ids[_union_find(len(ids), numbers[:n_held], numbers[n_held:])]
+            yield pa.record_batch({"id": ids[ids != roots], "root": roots[ids != roots]})
+
     shared_folder(edges.sparkSession)
-    edges = edges.select(F.greatest(*edges.columns).alias("id"), F.least(*edges.columns).alias("root"))
-    edges = edges.where(F.col("id") != F.col("root"))
+    ends = [F.col(name).cast("long") for name in edges.columns]
+    edges = (
+        edges.coalesce(edges.count() // edges_per_task + 1)
+        .select(F.greatest(*ends).alias("id"), F.least(*ends).alias("root"))
+        .where(F.col("id") != F.col("root"))
+        .mapInArrow(contract, "id long, root long")
+        .checkpoint()
+    )
     while True:
+        # In a forest of stars, the upper end of an edge is an end of no other.
+        tangled = (
+            edges.select(F.posexplode(F.array("id", "root")).alias("end", "node"))
+            .groupBy("node")
+            .agg(F.count("*").alias("n_edges"), F.bool_or(F.col("end") == 0).alias("is_upper"))
+            .where((F.col("n_edges") > 1) & F.col("is_upper"))
+        )
+        if tangled.isEmpty():
+            return edges
+        least = edges.groupBy("id").agg(F.min("root").alias("least"))
+        hanging = F.when(F.col("root") == F.col("least"), F.col("id")).otherwise(F.col("root"))
+        edges = lookup_join(edges, least, ["id"]).select(hanging.alias("id"), F.col("least").alias("root"))
         onward = edges.groupBy("id").agg(F.min("root")).toDF("root", "onward")
         edges = (
             lookup_join(edges, onward, ["root"], "left")
-            .groupBy("id", F.coalesce("onward", "root").alias("root"))
-            .agg(F.bool_or(F.col("onward").isNotNull()).alias("moved"))
+            .select("id", F.coalesce("onward", "root").alias("root"))
+            .distinct()
             .checkpoint()
         )
-        is_settled = (F.count("*") == 1) & ~F.bool_or("moved")
-        nodes = edges.groupBy("id").agg(F.min("root").alias("least"), is_settled.alias("settled"))
-        if nodes.where(~F.col("settled")).isEmpty():
-            return edges.drop("moved")
-        hanging = F.when(F.col("root") == F.col("least"), F.col("id")).otherwise(F.col("root"))
-        edges = lookup_join(edges, nodes, ["id"]).select(hanging.alias("id"), F.col("least").alias("root"))

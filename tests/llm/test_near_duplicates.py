@@ -31,7 +31,7 @@ def test_small_sets_that_overlap_in_every_way(spark):
     assert rows_of(found) == as_rows(jaccard_groups(texts, 1, 60))
 
 
-def test_components_stay_exact_when_links_are_not_counted(spark, monkeypatch):
+def test_components_stay_exact_when_links_are_not_counted(spark, monkeypatch, like_a_cluster):
     # Blocks this small leave most links to the second pass.
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 5)
     dice = random.Random(4)
@@ -83,13 +83,14 @@ def test_deep_trees_recall_pairs_just_above_the_threshold_and_link_none_below(sp
     assert set(n_links[800:]) == {0} and max(n_links) == 1 and np.mean(n_links[:800]) > 0.99
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(spark):
+@pytest.mark.parametrize("edges_per_task", [10, 1000], ids=["spread over tasks", "within a task"])
+def test_components_of_a_long_chain_a_star_and_random_edges(spark, edges_per_task):
     dice = random.Random(5)
     chain = dice.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (7, 7)]
     edges += [(dice.randrange(1000, 1300), dice.randrange(1000, 1300)) for _ in range(200)]
     roots = components({node for edge in edges for node in edge}, edges)
-    found = near_duplicates.connected_components(frame(spark, "a int, b int", edges))
+    found = near_duplicates.connected_components(frame(spark, "a int, b int", edges).repartition(8), edges_per_task)
     assert rows_of(found) == sorted((node, root) for node, (root, _) in roots.items() if node != root)
 
 
