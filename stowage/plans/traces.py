@@ -54,13 +54,14 @@ def lock_hold_times(spark: SparkSession, data_dir: str, database: str = LOCK_DAT
         events.where(page_lock_events(database))
         .dropna(subset=list(LOCK))
         .select(*LOCK, "ts", "event_id", "lock_mode", (F.col("event_name") == LOCK_ACQUIRED).alias("acquired"))
-        .distinct()
     )
     event = F.struct("event_id", "ts", "acquired")
     release = F.when(~F.col("next.acquired"), F.col("next"))
+    # Copies of an event are neighbours in this order, so they need no shuffle of their own to be found.
+    is_copy = F.col("next.event_id").eqNullSafe(F.col("event_id"))
     return (
         look_back(locks, LOCK, [F.desc("ts"), F.desc("event_id")], latest={"next": event})
-        .where(F.col("acquired"))
+        .where(F.col("acquired") & ~is_copy)
         .select(
             "event_id",
             *LOCK,

@@ -164,6 +164,26 @@ def test_the_footprint_function_reads_only_the_copy_asked_for_and_joins_laterall
     assert rows_of(lateral) == rows_of(everything.select("copy_id", "tier", "n_rows"))
 
 
+def test_lock_events_lose_their_copies_without_a_further_shuffle(spark, tmp_path, like_a_cluster):
+    # Event 0 comes a thousand times, which is more than one slice's share of the rows.
+    event_id = F.greatest(F.col("id") - 999, F.lit(0))
+    columns = {
+        "event_id": event_id,
+        "ts": F.lit("2025-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=event_id),
+        "event_name": F.when(event_id % 2 == 0, traces.LOCK_ACQUIRED).otherwise(traces.LOCK_RELEASED),
+        "database_name": F.lit("db"),
+        "resource_type": F.lit("PAGE"),
+        "session_id": F.lit(1).cast("bigint"),
+        "file_id": F.lit(1),
+        "page_id": F.lit(1).cast("bigint"),
+    }
+    spark.range(4999).withColumns(columns).write.parquet(f"{tmp_path}/trace_events.parquet")
+    with counting_rows(spark) as counts:
+        held = rows_of(traces.lock_hold_times(spark, str(tmp_path), "db").select("event_id", "release_id", "held_us"))
+    assert held == [(event_id, event_id + 1, 1_000_000) for event_id in range(0, 4000, 2)]
+    assert counts["shuffled"] < 2.05 * 4999
+
+
 def test_hot_pages_are_found_among_far_more_pages_than_the_sketch_tracks(spark, tmp_path):
     page = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3 ELSE id END AS page_id"
     lock = ["'Db' AS database_name", "'lock_acquired' AS event_name", "'PAGE' AS resource_type", "1 AS file_id", page]
