@@ -7,7 +7,7 @@ returns no pairs, only each member's number of links and one link that keeps its
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 from math import sqrt
 
@@ -312,7 +312,12 @@ def _probe_trie(
 
 
 def cosine_components(
-    embeddings: DataFrame, threshold: float = 0.95, n_trees: int = 8, leaf_size: int = 512, spill: float = 0.3
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    n_trees: int = 8,
+    leaf_size: int = 512,
+    spill: float = 0.3,
+    n_waves: int = 4,
 ) -> DataFrame:
     """Link the rows of ``embeddings`` (vec_id, embedding) by cosine, with a forest of random-projection trees.
 
@@ -323,6 +328,9 @@ def cosine_components(
     link is never false. A pair is missed only if every tree parts it, which for a pair right at the
     threshold happens in about 4% of the splits; add trees for billions of vectors.
 
+    A vector travels to each of its leaves, which makes many copies of the table. So the leaves are compared
+    in ``n_waves``, and only one wave's copies are on disk at a time. The result does not depend on it.
+
     Returns one row per vector: ``vec_id``, ``n_links`` (the vectors linked directly, copies included) and
     ``component_id`` (the least id that links lead to). A vector that is null, empty or zero, or has a null
     or non-finite component, links with nothing, nor do vectors of different lengths. Null and repeated
@@ -364,18 +372,26 @@ def cosine_components(
             placed = marked.dropna().join(vectors, "id").mapInArrow(descend, "id long, node long").checkpoint()
         members = settled.union(placed).checkpoint()
 
-        n_blocks = F.when(F.count("*") > 1, F.ceil(F.count("*") / BLOCK_MEMBERS))
-        leaves = members.groupBy("node").agg(n_blocks.alias("n_blocks")).dropna()
+        sizes = members.groupBy("node").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("n_blocks"))
+        crowded, _, crowded_bytes = measured(sizes.where(F.col("n_blocks") > 1))
         homes = members.groupBy("id").agg(F.collect_list("node").alias("leaves"))
-        dealt = lookup_join(members, leaves, ["node"]).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-        links = (
-            _tiles(dealt, "node", F.col("n_blocks"))
-            .join(vectors.join(homes, "id"), "id")
-            .withColumn("leaves", F.filter("leaves", lambda leaf: leaf < F.col("node")))
-            .groupBy("node", "low_block", "high_block")
-            .applyInArrow(lambda tile: _compare_vectors(tile, threshold), LINKS_SCHEMA)
-            .checkpoint()
-        )
+        residents = vectors.join(homes, "id").checkpoint().withColumn("node", F.explode("leaves"))
+        waves = []
+        for wave in range(n_waves):
+            in_wave = residents.where(F.pmod("node", F.lit(n_waves)) == wave)
+            dealt = (
+                lookup_join(in_wave, crowded, ["node"], "left", n_bytes=crowded_bytes)
+                .fillna({"n_blocks": 1})
+                .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+                .withColumn("leaves", F.filter("leaves", lambda leaf: leaf < F.col("node")))
+            )
+            waves.append(
+                _tiles(dealt, "node", F.col("n_blocks"), "embedding", "n_copies", "leaves")
+                .groupBy("node", "low_block", "high_block")
+                .applyInArrow(lambda tile: _compare_vectors(tile, threshold), LINKS_SCHEMA)
+                .checkpoint()
+            )
+        links = reduce(lambda found, more: found.union(more), waves)
         grouped = _spread_to_copies(usable.select("id", "digest"), representatives, n_bytes, links)
 
     return rows.join(grouped, "id", "left").select(
@@ -430,14 +446,15 @@ def _compare_vectors(tile: pa.Table, threshold: float) -> pa.Table:
     return _summarize_links(tile, left, right, linked)
 
 
-def _tiles(dealt: DataFrame, key: str, n_open: Column) -> DataFrame:
+def _tiles(dealt: DataFrame, key: str, n_open: Column, *carried: str) -> DataFrame:
     """Repeat each member of a group for every tile of its ``block``, which is one of ``n_blocks``.
 
-    The first ``n_open`` blocks meet all blocks, themselves included. The others meet only those.
+    The first ``n_open`` blocks meet all blocks, themselves included. The others meet only those. Of a
+    member's other columns, only those ``carried`` come along.
     """
     n_partners = F.when(F.col("block") < n_open, F.col("n_blocks")).otherwise(n_open)
     return (
-        dealt.select(key, "id", "block", F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other"))
+        dealt.select(key, "id", "block", *carried, F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other"))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .drop("other")
     )
