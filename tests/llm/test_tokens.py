@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from stowage.llm import tokens
 from stowage.llm.texts import bounds_of
-from tests.support import plan_of, rows_of
+from tests.support import frame, plan_of, rows_of
 
 FRAGMENTS = [*"aeSt.,'1 \n\t\r\x1c\x85\xa0\u2003\u3000éßµÿJ\u030c\u0301Σ日😀", "'re", "the", "  ", "<|endoftext|>"]
 tricky_texts = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1)
@@ -120,6 +120,46 @@ def test_odd_rows_pack_alike_however_they_are_partitioned(unruly_documents, odd_
     assert sorted(pieces) == sorted(pack(unruly_documents.repartition(5)).collect())
 
 
+def test_a_seed_finds_its_near_copy_in_any_shard(spark, tokenizer_dir, word_tokenizer):
+    # Texts made up for the test: pairs that differ in one word. Each word is one token, so a pair fills a window.
+    words = sorted(word for word in word_tokenizer.get_vocab() if word.isascii() and word.isalpha() and word.islower())
+    words = [word for word in words[:2000] if len(word_tokenizer.encode(word, add_special_tokens=False)) == 1]
+    texts = {key: " ".join(words[key // 2 * 16 + key % 2 :][:15]) for key in range(16)}
+    documents = frame(spark, "doc_id bigint, text string", list(texts.items()))
+    pieces = tokens.pack_documents(documents, tokenizer_dir / "word_bpe_49k.json", window=32, shard_bytes=512).collect()
+    assert len({(piece.sequence_id, piece.doc_id // 2) for piece in pieces}) == 8
+    assert_well_packed(pieces, texts, word_tokenizer, window=32, n_shards=1)
+
+
+def test_searching_all_shards_ranks_as_one_whole_index_does(spark, tmp_path):
+    dice = np.random.default_rng(0)
+    documents = [dice.integers(3000, size=dice.integers(1, 16)).repeat(dice.integers(1, 4)) for _ in range(3000)]
+    rows = []
+    for number, ids in enumerate(documents):
+        terms, counts = np.unique(ids, return_counts=True)
+        rows.append((min(number // 100, 7), number, len(ids), packed(terms), packed(counts)))
+    numbered = frame(spark, "shard bigint, number bigint, doc_tokens bigint, terms binary, counts binary", rows)
+    sharded = tokens.ShardedBm25Index(numbered, tokens.ID_TYPE, str(tmp_path / "index"))
+    whole = tokens.Bm25Index(np.concatenate(documents), bounds_of([*map(len, documents)]))
+
+    unused = np.arange(3000) % 4 > 0
+    seeds = np.flatnonzero(~unused).tolist()
+    found = sharded.search(seeds, unused)
+    for seed in seeds:
+        scores = whole.scores(seed)
+        assert unused[found[seed]].all() and len(set(found[seed])) == tokens.PAGE_SIZE
+        np.testing.assert_allclose(scores[found[seed]], np.sort(scores[unused])[::-1][: tokens.PAGE_SIZE], rtol=1e-5)
+
+
+def test_a_seed_whose_neighbours_were_taken_searches_again():
+    def same_neighbour_for_all(seeds, unused):
+        return dict.fromkeys(seeds, np.flatnonzero(unused)[-1:])
+
+    windows = list(tokens.fill_windows_together(same_neighbour_for_all, np.full(300, 7), window=10))
+    laid = [(document, start + at) for pieces in windows for document, start, size, _ in pieces for at in range(size)]
+    assert sorted(laid) == [(document, at) for document in range(300) for at in range(7)] and len(windows) == 210
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused_for_packing(tokenizer_dir):
     with pytest.raises(ValueError, match="white space"):
         tokens.load_word_encoder((tokenizer_dir / "byte_bpe_50k.json").read_text(encoding="utf-8"))
