@@ -42,9 +42,8 @@ LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.lower() !=
 
 END_OF_DOCUMENT = 1
 
-# BM25's usual saturation of term counts and weight of document length, and the terms in a seed's query.
+# BM25's usual saturation of term counts and weight of document length.
 K1, B = 1.2, 0.75
-QUERY_TERMS = 16
 
 # One in so many windows is open at a time, up to a limit. The seeds of the open windows share a pass over the index.
 WINDOWS_PER_OPEN, MAX_OPEN = 32, 1024
@@ -576,16 +575,15 @@ class Bm25Index:
         weights = bm25_weights(counts, frequency[terms], lengths[documents] / lengths.mean(), len(lengths))
 
         self._n_documents = len(lengths)
-        self._terms, self._weights = terms, weights
+        self._terms = terms
         self._term_bounds = np.searchsorted(documents, np.arange(len(bounds)))
         by_term = np.argsort(terms, kind="stable")
         self._postings, self._posting_weights = documents[by_term], weights[by_term]
         self._posting_bounds = bounds_of(frequency).tolist()
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the `QUERY_TERMS` terms that weigh most in document ``seed``."""
-        own = slice(*self._term_bounds[seed : seed + 2])
-        query = self._terms[own][np.argsort(-self._weights[own], kind="stable")[:QUERY_TERMS]]
+        """Every document's BM25 score for all the distinct terms of document ``seed``."""
+        query = self._terms[slice(*self._term_bounds[seed : seed + 2])]
         lists = [slice(*self._posting_bounds[term : term + 2]) for term in query.tolist()]
         documents = np.concatenate([self._postings[part] for part in lists])
         weights = np.concatenate([self._posting_weights[part] for part in lists])

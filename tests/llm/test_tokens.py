@@ -177,6 +177,13 @@ def test_index_scores_are_bm25():
     assert index.scores(0) == pytest.approx([sum(weight(term, own) for term in (2, 3, 4)) for own in documents])
 
 
+def test_a_seed_with_many_terms_of_its_own_still_finds_its_neighbour():
+    documents = [[*range(100, 140), 2, 3, 4], [5, 6, 7], [2, 3, 4]]
+    lengths = np.array([*map(len, documents)])
+    pieces = tokens.fill_windows(tokens.Bm25Index(np.concatenate(documents), bounds_of(lengths)), lengths, window=46)
+    assert [document for document, _, _, sequence, _ in pieces if sequence == 0] == [0, 2]
+
+
 def test_each_window_is_filled_with_the_topic_of_its_seed():
     dice, lengths = np.random.default_rng(0), np.full(40, 25)
     ids = np.concatenate([dice.integers(20, size=25) + 100 * (number % 5) for number in range(40)])
