@@ -82,17 +82,22 @@ class WordCache:
 
     Texts are cut only where no token can span the cut and no split pattern looks across it: before
     ASCII white space that follows something else, between a letter and common punctuation, and between
-    a lone line break and a letter. So a word carries the white space before it.
+    a lone line break and a letter. So a word carries the white space before it. A tokenizer with other
+    rules passes ``find_cuts``, which turns the bytes and bounds of texts into the bounds of their words.
     """
 
-    def __init__(self, encode_word: Callable[[str], Sequence[int]]):
-        self._encode_word = encode_word
+    def __init__(
+        self,
+        encode_word: Callable[[str], Sequence[int]],
+        find_cuts: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    ):
+        self._encode_word, self._find_cuts = encode_word, find_cuts or self._cuts
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and their bounds."""
         data, bounds = text_bytes(texts)
-        cuts = self._cuts(data, bounds)
+        cuts = self._find_cuts(data, bounds)
         words = byte_strings(data, cuts).dictionary_encode()
         if self._words.nbytes > WORD_CACHE_BYTES:
             self._forget()
