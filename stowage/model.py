@@ -36,6 +36,9 @@ MASTER_WIDENED = MASTER.with_fields(Field("c_name", "varchar(256)"), Field(COMME
 CUSTOMERS_BY_KEY = MASTER_WIDENED.with_fields(LOGO_WITH_PLACEHOLDER)
 CUSTOMERS = CUSTOMERS_BY_KEY.but(order=())
 
+# Ranges of keys that fill about one file: of the working table, and of one nation in a copy with only the logo.
+KEYS_PER_PARTITION, KEYS_PER_COPY_PARTITION = 1 << 16, 1 << 22
+
 # The lookup column from which each large customer column is set.
 PAYLOAD_SOURCES = {COMMENT: "blob_string", LOGO: "blob_binary"}
 

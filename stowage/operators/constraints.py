@@ -116,13 +116,17 @@ def require_valid(rows: DataFrame, spec: TableSpec) -> None:
         raise RuleViolation(n_rows)
 
 
-def require_unique_key(rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> int:
-    """Return the number of ``rows``, or raise `KeyViolation` if a key is null, repeats, or is in ``stored``."""
+def require_unique_key(rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None, buckets: int = 0) -> int:
+    """Return the number of ``rows``, or raise `KeyViolation` if a key is null, repeats, or is in ``stored``.
+
+    If ``stored`` has that many ``buckets``, the offered keys go to them, and the stored ones are not shuffled.
+    """
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     offends = reduce(operator.or_, map(F.isnull, key), F.col("_rows") > 1)
     judged = counts.withColumn("_offends", offends)
     if stored is not None:
-        collisions = stored.select(*key).join(counts, list(key), "left_semi")
+        offered = counts.repartition(buckets, *key) if buckets else counts
+        collisions = stored.select(*key).join(offered, list(key), "left_semi")
         judged = judged.union(collisions.select(*key, F.lit(0), F.lit(True)))
     n_rows, example = judged.agg(F.sum("_rows"), F.min(F.when(F.col("_offends"), F.to_json(F.struct(*key))))).first()
     if example is not None:

@@ -46,6 +46,11 @@ def broadcast_if_small(side: DataFrame, n_bytes: float | None = None) -> DataFra
     return side.hint("broadcast" if fits_broadcast(n_bytes) else "merge")
 
 
+def with_keys_among(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """A semi or anti join on ``key`` in which a null equals a null."""
+    return rows.join(keys.select(F.struct(*key).alias("_sought")), F.struct(*key) == F.col("_sought"), how)
+
+
 def lookup_join(
     rows: DataFrame,
     side: DataFrame,

@@ -8,12 +8,13 @@ and equality are known without fetching anything, and base rows can be rewritten
 from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from stowage.functions import byte_length
-from stowage.operators.joins import fits_broadcast, lookup_join
+from stowage.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
 from stowage.operators.placement import moves, ref_of, size_of, with_moves, with_sizes
+from stowage.scratch import materialize
 from stowage.spec import TableSpec
 
 REF_TYPE = "struct<stored_in: string, sha256: string, bytes: bigint>"
@@ -30,17 +31,47 @@ Shared = Mapping[str, DataFrame]
 
 
 class Side(NamedTuple):
-    """The moved values of one column, with upper bounds on their number and their total length."""
+    """The moved values of one column, with upper bounds on their number and their total length.
+
+    The ``rows`` are partitioned by ``write_id``, and by a ``prefix`` of their digest that has ``prefix_bits``.
+    """
 
     rows: DataFrame
     n_values: int
     value_bytes: int
+    prefix_bits: int
 
     def only(self, refs: Collection[Row]) -> "Side":
-        """Narrow it to the values of a few references, by filters that Parquet can use."""
+        """Narrow it to the values of a few references, by filters that skip partitions, row groups and pages."""
         writes, lengths = {ref.stored_in for ref in refs}, {ref.sha256: ref.bytes for ref in refs}
-        rows = self.rows.where(F.col("stored_in").isin(writes) & F.col("sha256").isin(set(lengths)))
-        return Side(rows, len(writes) * len(lengths), len(writes) * sum(lengths.values()))
+        prefixes = {int(digest, 16) >> (256 - self.prefix_bits) for digest in lengths}
+        in_partitions = F.col("write_id").isin(writes) & F.col("prefix").isin(prefixes)
+        rows = self.rows.where(in_partitions & F.col("sha256").isin(set(lengths)))
+        return Side(rows, len(writes) * len(lengths), len(writes) * sum(lengths.values()), self.prefix_bits)
+
+    def holding(self, base: DataFrame, name: str) -> "Side":
+        """Narrow it to the values that column ``name`` of any number of ``base`` rows refers to.
+
+        Spark prunes the other partitions while the query runs, and no reference passes through the driver.
+        """
+        size, refs = Observation(), base.select(f"{ref_of(name)}.*").dropna().distinct()
+        wanted = materialize(refs.observe(size, F.count("*").alias("n_values"), F.sum("bytes").alias("n_bytes")))
+        n_values = size.get["n_values"]
+        # There is one row per partition at most. Spark prunes only by a join side that has a filter of its own.
+        partitions = (
+            wanted.where(F.col("bytes") >= 0)
+            .select(F.col("stored_in").alias("write_id"), digest_prefix(self.prefix_bits).alias("prefix"))
+            .distinct()
+        )
+        addresses = broadcast_if_small(wanted.select("stored_in", "sha256"), n_values * SIDE_ROW_BYTES)
+        rows = self.rows.join(F.broadcast(partitions), partitions.columns, "left_semi")
+        rows = rows.join(addresses, addresses.columns, "left_semi")
+        return Side(rows, n_values, size.get["n_bytes"] or 0, self.prefix_bits)
+
+
+def digest_prefix(n_bits: int) -> Column:
+    """The first bits of the column ``sha256``, as a number."""
+    return F.shiftright(F.conv(F.left("sha256", F.lit(8)), 16, 10).cast("bigint"), 32 - n_bits).cast("int")
 
 
 def base_schema(spec: TableSpec) -> str:

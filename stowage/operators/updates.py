@@ -1,4 +1,4 @@
-"""Change a written table: append numbered or literal rows, set columns, make a covering copy, list what changed."""
+"""Change a written table: append numbered or literal rows, guard a load, set columns, list what changed."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -13,7 +13,6 @@ from stowage.operators.joins import lookup_join, measured
 from stowage.operators.offload import REF_TYPE, Shared, always_moves, pending_ref
 from stowage.operators.ordering import Order, number_rows
 from stowage.operators.placement import ref_of, size_of, with_sizes
-from stowage.scratch import materialize
 from stowage.sources.catalog import CatalogTable
 from stowage.sources.parquet import near_values_of
 from stowage.sources.snapshot import Snapshot
@@ -68,12 +67,23 @@ def not_yet_loaded(rows: DataFrame, table: Table, guard: str) -> DataFrame:
     Only the guard column of the table is read, and only near the values that ``rows`` have.
     """
     current = table.snapshot()
-    if not current.version.layers:
+    if not current.version.parts:
         return rows
     loaded = current.read([guard]).where(near_values_of(rows, guard)).distinct()
     return lookup_join(rows, loaded, [guard], "left_anti")
 
 
+def only_if(rows: DataFrame, condition: Column) -> DataFrame:
+    """All ``rows`` if ``condition`` holds, else none. It is made of subqueries, such as ``~probe.exists()``.
+
+    The condition is part of the plan, so it is decided when the rows are written, not before. As a filter it would
+    have every row read and then dropped. So it filters a gate that each row is joined with, and when adaptive
+    execution finds the gate empty, it never starts their scan.
+    """
+    gate = rows.sparkSession.range(2, numPartitions=1).where(condition).toDF("_lane")
+    return rows.join(F.broadcast(gate), F.pmod(F.hash(rows[0]), F.lit(2)) == F.col("_lane"), "left_semi")
+
+
 @dataclass(frozen=True)
 class Payload:
     """One lookup value, as the ``cells`` to set in each row and the ``shared`` values to write once."""
@@ -130,8 +140,8 @@ def update_where(
 
     All expressions see the row as it was. ``reads`` lists the columns they use besides the key,
     by default all; the moved values of other columns are then not read. The lengths named by
-    `size_of` can always be used. Only the matching rows, and of their moved values only the
-    assigned ones, are written.
+    `size_of` can always be used. Only the files with matching rows are rewritten, and of
+    the moved values only the assigned ones are written.
     """
     current = table.snapshot()
     spec, base = current.spec, current.base
@@ -150,7 +160,7 @@ def update_where(
             *(value.alias(column) for column, value in assignments.items()),
         )
     )
-    return table.upsert(materialize(changed), name=name, shared=shared, check_key=False, based_on=current)
+    return table.upsert(changed, name=name, shared=shared, check_key=False, based_on=current)
 
 
 def update_from(
@@ -173,53 +183,33 @@ def update_by_key(
     assigned = [column for column in changes.columns if column not in key]
     affected = current.join_base(measured((changes if keys is None else keys).select(*key).distinct()), "left_semi")
     updated = affected.drop(*assigned, *map(ref_of, assigned)).join(changes.hint("merge"), key)
-    return table.upsert(materialize(updated), name=name, based_on=current)
-
-
-def covering_spec(spec: TableSpec, by: Sequence[str], include: Sequence[str]) -> TableSpec:
-    """The definition of a covering copy: a second table, ordered by ``by``, with all that a certain read needs.
-
-    The key is part of the order, so a value of ``by`` with a large share of the rows is spread
-    over many files and tasks.
-    """
-    order = (*by, *spec.key)
-    return spec.but(order=order, identity=None).select(*order, *include)
-
-
-def build_covering_copy(source: Snapshot, path: str, by: Sequence[str], include: Sequence[str]) -> Table:
-    """Write a covering copy of a table, with the same placement and its own copy of the moved values."""
-    spec = covering_spec(source.spec, by, include)
-    base = source.fetch(source.base, by).select(*spec.names, *(ref_of(field.name) for field in spec.movable))
-    rows, shared = source.detach(base)
-    copy = Table.create(source.spark, path, spec)
-    copy.append(rows, shared=shared, check_key=False)
-    return copy
+    return table.upsert(updated, name=name, based_on=current)
 
 
 def changes_between(before: Snapshot, after: Snapshot) -> DataFrame:
     """`list_changes` for the variable-width columns of two versions of one table.
 
-    No side table is read, as references hold the fingerprints. If ``after`` only added layers,
-    just the keys in those layers are compared.
+    Only the base files that the versions do not share are read. No side table is, as references hold the fingerprints.
     """
-    spec, key, n_common = after.spec, list(after.spec.key), len(before.version.layers)
-    old, new = before.base, after.base
-    if after.version.layers[:n_common] == before.version.layers:
-        added = after.only(after.version.layers[n_common:])
-        old, new = old.join(added.base_with_deletions().select(*key), key, "left_semi"), added.base
-
-    def fingerprints(version: Snapshot) -> Column:
-        columns = {field.name: fingerprint(field.name) for field in spec.variable if field.name not in key}
-        for field in version.spec.movable:
-            ref = F.col(ref_of(field.name))
-            from_ref = F.struct(ref["bytes"].alias("bytes"), ref["sha256"].alias("sha256"))
-            columns[field.name] = F.when(ref.isNull(), columns[field.name]).otherwise(from_ref)
-        return F.struct(*(value.alias(name) for name, value in columns.items()))
-
-    old, new = old.select(*key, fingerprints(before).alias("old")), new.select(*key, fingerprints(after).alias("new"))
+    key = list(after.spec.key)
+    columns = [field.name for field in after.spec.variable if field.name not in key]
+    old = before.without(after).base.select(*key, comparable(before.spec, columns).alias("old"))
+    new = after.without(before).base.select(*key, comparable(after.spec, columns).alias("new"))
     return list_changes(old.join(new, key, "full"), key, after.version.name)
 
 
+def comparable(spec: TableSpec, columns: Sequence[str]) -> Column:
+    """A base row's ``columns`` as one small struct, with a fingerprint for each variable-width value, moved or not."""
+    cells = []
+    for name in columns:
+        cell, ref = fingerprint(name) if spec[name] in spec.variable else F.col(name), F.col(ref_of(name))
+        if spec[name] in spec.movable:
+            from_ref = F.struct(ref["bytes"].alias("bytes"), ref["sha256"].alias("sha256"))
+            cell = F.when(ref.isNull(), cell).otherwise(from_ref)
+        cells.append(cell.alias(name))
+    return F.struct(*cells)
+
+
 def list_changes(pairs: DataFrame, key: Sequence[str], name: str | None) -> DataFrame:
     """One row per key and column whose value differs between the structs of fingerprints ``old`` and ``new``.
 

@@ -13,13 +13,25 @@ from pyspark.sql import functions as F
 
 from stowage.concurrency import together
 from stowage.functions import byte_length, fingerprint, value_state
-from stowage.model import COMMENT, CUSTOMERS, FINGERPRINTS, INTAKE, KEY, LOGO, MASTER, NATION, OMITTED, SMALL_COLUMNS
+from stowage.model import (
+    COMMENT,
+    CUSTOMERS,
+    FINGERPRINTS,
+    INTAKE,
+    KEY,
+    KEYS_PER_COPY_PARTITION,
+    LOGO,
+    MASTER,
+    NATION,
+    OMITTED,
+    SMALL_COLUMNS,
+)
 from stowage.operators import constraints
 from stowage.operators.constraints import WriteRefused, broken_rules, is_valid
-from stowage.operators.joins import broadcast_if_small, lookup_join, measured
+from stowage.operators.copies import covering_spec
+from stowage.operators.joins import lookup_join, measured
 from stowage.operators.ordering import latest_per_key
 from stowage.operators.placement import ref_of
-from stowage.operators.updates import covering_spec
 from stowage.scratch import materialize, new_folder
 from stowage.sources.parquet import LARGE_VALUE_OPTIONS
 from stowage.sources.snapshot import Snapshot
@@ -206,22 +218,23 @@ def upsert_offers(table: Table, offers: DataFrame, omitted: Mapping[str, str], q
     return resolved.select(*current.spec.key, action.alias("action"))
 
 
-def covering_copy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def covering_copy_refresh(
+    spark: SparkSession, data_dir: str, keys_per_partition: int = KEYS_PER_COPY_PARTITION
+) -> DataFrame:
     """Refresh the by-nation copy from the offers, and report each nation's size, arrivals and moves.
 
-    The base rows are sorted afresh in one commit, as a changed row may belong anywhere. Of the moved
-    values only the new ones are written.
+    The copy is partitioned by nation and range of keys. One commit rewrites, in order, the partitions that
+    lose or gain a customer. Of the moved values only the new ones are written.
     """
     customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
     offers = spark.read.schema(INTAKE.ddl).parquet(f"{data_dir}/customer_intake.parquet")
-    home, spec = new_folder(spark, "by_nation"), covering_spec(CUSTOMERS.but(placement=LARGE_ONLY), [NATION], [LOGO])
+    home, partition_by = new_folder(spark, "by_nation"), [NATION, f"{KEY} DIV {keys_per_partition}"]
+    spec = covering_spec(CUSTOMERS.but(placement=LARGE_ONLY), [NATION], [LOGO], partition_by)
     copy = Table.create(spark, f"{home}/by_nation", spec, f"{home}/values")
     current = copy.append(customers.select(*spec.names), check_key=False)
 
     merged = resolve_offers(current, offers.where(is_valid(spec)), OMITTED)
-    untouched = current.base.join(broadcast_if_small(merged.select(KEY)), KEY, "left_anti")
-    rows = untouched.unionByName(merged.drop("stored"), allowMissingColumns=True)
-    refreshed = copy.overwrite(rows, check_key=False, based_on=current)
+    refreshed = copy.upsert(merged.drop("stored"), check_key=False, based_on=current)
 
     old_nation = F.col("stored")[NATION]
     movers = merged.where(old_nation != F.col(NATION))

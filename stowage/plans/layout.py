@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stowage.concurrency import together
 from stowage.functions import byte_length
 from stowage.model import COMMENT, CUSTOMERS, CUSTOMERS_BY_KEY, KEY, LOGO, MASTER, NATION
+from stowage.operators.chunks import chunk_values
+from stowage.operators.copies import covering_spec
 from stowage.operators.joins import broadcast_if_small
-from stowage.operators.updates import covering_spec
-from stowage.plans.chunks import chunk_values
 from stowage.scratch import materialize, new_folder
 from stowage.sources.parquet import LARGE_VALUE_OPTIONS, TARGET_FILE_BYTES
 from stowage.sources.snapshot import Snapshot
@@ -162,16 +162,12 @@ def locate_rows(table: Snapshot) -> DataFrame:
 
 
 def _with_file_columns(table: Snapshot) -> DataFrame:
-    if any(layer.supersedes for layer in table.version.layers):
-        raise ValueError("the table has superseded rows in its files; compact it before asking for positions")
-    if not table.version.layers:
-        return table.base.withColumns({"file_path": F.lit(""), "slot_no": F.lit(0).cast("bigint")})
     return table.base.select("*", "_metadata.file_path", F.col("_metadata.row_index").alias("slot_no"))
 
 
 def datasets_of(table: Snapshot) -> dict[str, list[str]]:
     """The folders of a table by what they hold: ``base``, and ``side/<column>`` for moved values."""
-    return {"base": table.base_folders} | {f"side/{name}": folders for name, folders in table.side_folders.items()}
+    return {"base": table.base_paths} | {f"side/{name}": folders for name, folders in table.side_folders.items()}
 
 
 def list_files(spark: SparkSession, datasets: Mapping[str, Sequence[str]]) -> DataFrame:

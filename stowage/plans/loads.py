@@ -4,7 +4,7 @@ import hashlib
 import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -25,25 +25,24 @@ from stowage.model import (
     SCHEMAS,
     SMALL_PAYLOAD,
 )
-from stowage.operators.constraints import require_unique_key
+from stowage.operators.constraints import by_position, require_unique_key
+from stowage.operators.copies import build_covering_copy
 from stowage.operators.joins import lookup_join
 from stowage.operators.placement import footprint, place, ref_of, size_of, width_of
-from stowage.operators.updates import (
-    append_with_identity,
-    build_covering_copy,
-    insert_values,
-    not_yet_loaded,
-    pick_payload,
-)
+from stowage.operators.updates import append_with_identity, insert_values, not_yet_loaded, only_if, pick_payload
 from stowage.scratch import new_folder
 from stowage.sources.catalog import CatalogTable, Namespace
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
+from stowage.sources.versions import Step
 from stowage.spec import FORCED, INLINE, LARGE_ONLY, Field, Identity, TableSpec
 
 # Loads that run in two portions take what happened before this time first.
 CUTOVER = "2025-03-04 12:00:00"
 
+# The loads that a scheduler attempts in turn. The last repeats the one before it.
+SCHEDULED_LOADS = ("inline, small logo", "initial fill", "initial fill")
+
 TIMING_SCHEMA = (
     "location string, payload_id bigint, step string, n_rows bigint, logo_bytes bigint, table_bytes bigint,"
     " seconds double"
@@ -61,13 +60,16 @@ def load_with_payload(
 ) -> DataFrame:
     """Run the loader, which by default gives every customer the large logo, and return its target.
 
-    The target and the run log stay in ``home``, where later runs and readers find them by name. The
-    other arguments are those of `Loader.run`.
+    The target and the run log stay in ``home``. Later runs find them there, and SQL finds them as ``customers``
+    and ``load_runs`` in its `loader_namespace`. The other arguments are those of `Loader.run`.
     """
     customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
     lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
-    loader = Loader(loader_namespace(spark, home or new_folder(spark, "loader")), customers, lookup)
+    namespace = loader_namespace(spark, home or new_folder(spark, "loader"))
+    loader = Loader(namespace, customers, lookup)
     log = loader.run(name, row_count, small_picture, recreate)
+    if home:
+        namespace.publish()
     loaded = loader.target.snapshot()
     log.write.parquet(f"{loaded.path}/reports/run_log/version={loaded.version.number}")
     return loaded.read([*MASTER.names, LOGO], {LOGO: byte_length}).withColumnRenamed(LOGO, "logo_bytes")
@@ -180,7 +182,8 @@ def layout_timings(spark: SparkSession, data_dir: str) -> DataFrame:
         table = Table.create(spark, f"{home}/customers", MASTER_WITH_LOGO, side_path)
         start = time.perf_counter()
         loaded = append_with_logo(table, customers, lookup, payload_id)
-        steps = [("load", loaded.n_stored_rows, None, loaded.n_stored_bytes, time.perf_counter() - start)]
+        seconds, table_bytes = time.perf_counter() - start, loaded.n_stored_bytes
+        steps = [("load", loaded.version.n_written, None, table_bytes, seconds)]
 
         reads = {
             "scan_with_logo": loaded.read,
@@ -194,7 +197,7 @@ def layout_timings(spark: SparkSession, data_dir: str) -> DataFrame:
             rows = rows.observe(delivered, F.count("*").alias("n_rows"), logo_bytes.alias("logo_bytes"))
             rows.write.format("noop").mode("append").save()
             seconds = time.perf_counter() - start
-            steps.append((step, delivered.get["n_rows"], delivered.get["logo_bytes"], loaded.n_stored_bytes, seconds))
+            steps.append((step, delivered.get["n_rows"], delivered.get["logo_bytes"], table_bytes, seconds))
         timings += [(location, payload_id, *step) for step in steps]
     report = F.array(*(F.struct(*map(F.lit, timing)).cast(f"struct<{TIMING_SCHEMA}>") for timing in timings))
     return spark.tvf.inline(report).withColumn("rows_per_second", F.col("n_rows") / F.col("seconds"))
@@ -239,6 +242,54 @@ def guarded_batch_load(spark: SparkSession, data_dir: str, cutover: str = CUTOVE
     )
 
 
+def load_unless_logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempt three scheduled loads, each of which runs only if the run log shows no finished run of its name."""
+    customers = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
+    lookup = spark.read.schema(SCHEMAS["blob_data"]).parquet(f"{data_dir}/blob_data.parquet")
+    earlier_runs = spark.read.schema(SCHEMAS["load_runs"]).parquet(f"{data_dir}/load_runs.parquet")
+    home = new_folder(spark, "scheduled_load")
+    target = Table.create(spark, f"{home}/customers", MASTER_WITH_LOGO.but(key=(), order=(), placement=INLINE))
+    log = Table.create(spark, f"{home}/load_runs", RUN_LOG)
+    log.append(earlier_runs, check_key=False)
+
+    picture = lookup.where(F.col("id") == SMALL_PAYLOAD).select(PAYLOAD_SOURCES[LOGO])
+    rows, reports = customers.where(picture.exists()).withColumn("picture", picture.scalar()), []
+    for attempt_no, name in enumerate(SCHEDULED_LOADS, start=1):
+        has_run = load_once(target, log, name, rows)
+        report = target.read([LOGO]).agg(
+            F.lit(attempt_no).alias("attempt_no"),
+            F.lit(name).alias("name"),
+            F.lit(not has_run).alias("skipped"),
+            F.count("*").alias("n_rows"),
+            F.zeroifnull(F.sum(byte_length(LOGO))).alias("logo_bytes"),
+        )
+        reports.append(report.withColumn("n_logged", log.read(["id"]).agg(F.count("*")).scalar()))
+    return reduce(DataFrame.union, reports)
+
+
+def load_once(target: Table, log: Table, name: str, rows: DataFrame) -> bool:
+    """Append ``rows`` to ``target`` by position and log the run, unless ``log`` has a finished one of that name.
+
+    Both writes carry that condition in their own plans. Returns whether the load ran. If an attempt stops between
+    the two, the next one finds its rows in the target, and only logs the run, without a count.
+    """
+    runs, before, step = log.snapshot(), target.snapshot(), Step(f"load {name}", 1)
+    is_due = ~runs.read().where((F.col("name") == name) & (F.col("end_date") >= F.col("start_date"))).exists()
+    start = _now()
+    after = target.append(only_if(by_position(rows, before.spec), is_due), step=step, based_on=before)
+    n_rows = after.version.n_written if after.version.number > before.version.number else 0
+    run = {
+        "id": runs.read(["id"]).agg(F.zeroifnull(F.max("id")) + 1).scalar(),
+        "name": name,
+        "num_of_rows": n_rows,
+        "start_date": str(start),
+        "end_date": str(max(start, _now())),
+        "rows_written": None if before.version.includes(step) else n_rows,
+    }
+    entry = log.spark.range(1, numPartitions=1).where(is_due).select(*(F.lit(v).alias(k) for k, v in run.items()))
+    return log.append(entry, check_key=False, based_on=runs).version.number > runs.version.number
+
+
 class Loader:
     """Loads the customers of ``source``, defined by ``source_spec``, into the table ``target``, and logs each run.
 
@@ -305,16 +356,21 @@ def location_usage(table: Snapshot) -> DataFrame:
     )
 
 
+def _now() -> datetime:
+    """The time in UTC. Spark's own clock would stand still within a query."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _run_logged(log: CatalogTable, name: str, n_requested: int, load: Callable[[], Snapshot]) -> Snapshot:
-    """Run ``load``, which fills an empty table, and log it. Spark's own clock would stand still within a query."""
-    start = datetime.now(UTC).replace(tzinfo=None)
+    """Run ``load``, which fills an empty table, and log it."""
+    start = _now()
     loaded = load()
     run = {
         "name": name,
         "num_of_rows": n_requested,
         "start_date": start,
-        "end_date": datetime.now(UTC).replace(tzinfo=None),
-        "rows_written": loaded.n_stored_rows,
+        "end_date": _now(),
+        "rows_written": loaded.version.n_written,
     }
     insert_values(log, run)
     return loaded

@@ -66,3 +66,15 @@ LASTING_LOADER = " UNION ALL ".join(
     FROM {placed_rows(_WITH_SMALL_LOGO, force=name == "kept")}"""
     for n_logged, name in ((1, "kept"), (2, "rebuilt"))
 )
+
+LOAD_UNLESS_LOGGED = f"""
+    WITH attempts AS (
+        SELECT *, attempt_no = 3 OR name IN (SELECT name FROM load_runs WHERE end_date >= start_date) AS skipped
+        FROM (VALUES (1, 'inline, small logo'), (2, 'initial fill'), (3, 'initial fill')) AS loads(attempt_no, name)
+    ), one_load AS (
+        SELECT count(*) AS n, {total("octet_length(blob_binary)", "bytes")}
+        FROM source_customers, blob_data WHERE id = 1
+    )
+    SELECT attempt_no, name, skipped, n_runs * n AS n_rows, n_runs * bytes AS logo_bytes,
+           n_runs + (SELECT count(*) FROM load_runs) AS n_logged
+    FROM (SELECT *, count(*) FILTER (NOT skipped) OVER (ORDER BY attempt_no) AS n_runs FROM attempts), one_load"""

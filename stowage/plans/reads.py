@@ -165,8 +165,9 @@ def key_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_by_name(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """Store the customers under the SQL name ``customers``, and return a SQL user's report on them by nation.
 
-    The name shows whole values and follows the table's later commits. ``customers_without_logo`` is the
-    same without the logo, and never opens the moved logos. The table stays in ``home``.
+    The name is a permanent view. It shows whole values to every session, and follows the table's later commits.
+    ``customers_without_logo`` is the same without the logo, and never opens the moved logos. The table stays
+    in ``home``.
     """
     customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
     home = home or new_folder(spark, "named_table")

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from stowage.functions import byte_length
 from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO, MASTER, NATION, NOTES, SCHEMAS, SMALL_COLUMNS
 from stowage.operators.constraints import default_of
+from stowage.operators.copies import covering_spec
 from stowage.operators.ordering import look_back, top_per_group
 from stowage.operators.placement import TIERS, place, place_sizes, size_of, tier_of, width_of, with_moves, with_sizes
 from stowage.operators.placement import footprint as totals_per_tier
-from stowage.operators.updates import covering_spec
-from stowage.spec import FORCED, OVERSIZED, ROW_BUDGET, Placement, TableSpec, identifier
+from stowage.sources.catalog import SPACE_REPORT, Namespace
+from stowage.spec import FORCED, OVERSIZED, ROW_BUDGET, Field, Placement, TableSpec, identifier
 
 SPACE_COLUMNS = ("tier", "n_rows", "base_bytes", "moved_bytes", "payload_bytes")
 CANDIDATE_BUDGETS = (512, 2048, ROW_BUDGET, 32_768)
@@ -90,6 +91,30 @@ def register_footprint_function(name: str, copies: Mapping[int, tuple[DataFrame,
     )
 
 
+def space_report_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish two tables of different shapes, and let another session ask for their space before and after a load.
+
+    That session runs nothing but SQL. The namespace, with its tables and its ``space_report``, stays in the catalog.
+    """
+    customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
+    notes = spark.read.schema(SCHEMAS["wide_notes"]).parquet(f"{data_dir}/wide_notes.parquet")
+    namespace, other_session = Namespace.temporary(spark, "space"), spark.newSession()
+    namespace.versioned_table("customers", CUSTOMERS).append(customers, check_key=False)
+    notebook = namespace.versioned_table("notes", NOTES.with_fields(Field("id", "bigint", nullable=False, width=4)))
+    namespace.publish()
+    other_session.sql(f"USE {namespace.name}")
+
+    def ask(stage: str) -> None:
+        calls = (f"SELECT * FROM {SPACE_REPORT}('{name}')" for name in ("Customers", "notes"))
+        other_session.sql(" UNION ALL ".join(calls)).write.parquet(f"{namespace.root.path}/reports/stage={stage}")
+
+    ask("before")
+    notebook.append(notes, check_key=False)
+    ask("after")
+    answers = spark.read.parquet(f"{namespace.root.path}/reports")
+    return answers.select("stage", "table_name", "unit", "n_items", "total_bytes", "space_mb")
+
+
 def projection_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes that a full scan needs with and without the large columns, and their share of the whole."""
     customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")

@@ -62,3 +62,23 @@ CLASSIFY_TIER = f"""
     SELECT c_custkey, column_name, value_bytes,
            CASE WHEN NOT moved THEN 'IN_ROW' WHEN position = 4 THEN 'LOB' ELSE 'ROW_OVERFLOW' END AS tier
     FROM {placed_values("stored_customers")}"""
+
+
+def _units(rows: str, fixed: int) -> str:
+    return f"""(
+    SELECT unit, {total("items", "n_items")}, {total("bytes", "total_bytes")}, total_bytes / 1048576 AS space_mb
+    FROM unnest(['IN_ROW', 'ROW_OVERFLOW', 'LOB']) AS units(unit) LEFT JOIN (
+        SELECT 'IN_ROW' AS unit, 1 AS items, base_bytes AS bytes FROM {placed_rows(rows, fixed=fixed)}
+        UNION ALL
+        SELECT if(position = 4, 'LOB', 'ROW_OVERFLOW'), 1, value_bytes
+        FROM {placed_values(rows, fixed=fixed)} WHERE moved
+    ) USING (unit)
+    GROUP BY unit)"""
+
+
+_NOTES = "SELECT id AS c_custkey, c1 AS c_name, '' AS c_address, c2 AS c_comment, NULL::BLOB AS c_companylogo"
+
+SPACE_REPORT_BY_NAME = f"""
+    SELECT unnest(['before', 'after']) AS stage, 'customers' AS table_name, * FROM {_units("stored_customers", 45)}
+    UNION ALL SELECT 'before', 'notes', * FROM {_units(f"({_NOTES} FROM wide_notes LIMIT 0)", 4)}
+    UNION ALL SELECT 'after', 'notes', * FROM {_units(f"({_NOTES} FROM wide_notes)", 4)}"""

@@ -10,7 +10,7 @@ meanwhile, under `stowage.streaming.session_folder`. Results never depend on how
 deliveries, on lateness, or on restarts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ from stowage.sources.parquet import STREAM_OPTIONS, near_values_of, stream_path
 from stowage.sources.table import Table
 from stowage.sources.versions import Step
 from stowage.spec import INLINE, OVERSIZED, Field, TableSpec
-from stowage.streaming import DISK_STATE, StreamSession
+from stowage.streaming import DELIVERIES_PER_MERGE, DISK_STATE, StreamSession
 
 # Log vocabulary: the records that end a transaction, and the contexts of changes to large values.
 ENDINGS = {"LOP_COMMIT_XACT": "committed", "LOP_ABORT_XACT": "aborted"}
@@ -119,6 +119,18 @@ def stream_split_histogram(
     return Table(spark, f"{session.folder}/counts").read()
 
 
+def into_tables(stream: DataFrame, write: Callable[[DataFrame, int], object], *tables: Table) -> DataStreamWriter:
+    """Have ``write`` put each delivery, given with its number, into ``tables``, and keep their files few."""
+
+    def deliver(rows: DataFrame, delivery: int) -> None:
+        write(rows, delivery)
+        if (delivery + 1) % DELIVERIES_PER_MERGE == 0:
+            for table in tables:
+                table.merge_small_files()
+
+    return stream.writeStream.foreachBatch(deliver)
+
+
 def histogram_writer(session: StreamSession, events: DataFrame, by: Sequence[str]) -> DataStreamWriter:
     """Count ``events`` into the session's table ``counts``. Each delivery publishes all buckets, so keep them few."""
     counts = events.groupBy(*by).agg(F.count("*").alias("n_events"))
@@ -139,16 +151,17 @@ def stream_capture(
     definition = {"input": path, "database": database.lower()}
     session = StreamSession(spark, "locks_and_batches", home, definition, replace=replace)
     events = spark.readStream.schema(SCHEMAS["trace_events"]).options(**STREAM_OPTIONS).parquet(path)
+    session.run(capture_writer(session, events, database), live_seconds)
+    return Table(spark, f"{session.folder}/events").read()
+
+
+def capture_writer(session: StreamSession, events: DataFrame, database: str) -> DataStreamWriter:
+    """Append the page locks and user batches of ``database`` among ``events`` to the session's table ``events``."""
     captured = events.where(page_lock_events(database) | user_batch_events(database)).select(
         "event_id", "ts", "event_name", "database_name", *LOCK, "lock_mode"
     )
-    target = Table.open_or_create(spark, f"{session.folder}/events", TableSpec.like(captured))
-
-    def append(arrived: DataFrame, delivery: int) -> None:
-        target.append(arrived, step=Step(session.name, delivery))
-
-    session.run(captured.writeStream.foreachBatch(append), live_seconds)
-    return target.read()
+    target = Table.open_or_create(session.spark, f"{session.folder}/events", TableSpec.like(captured))
+    return into_tables(captured, lambda rows, delivery: target.append(rows, step=Step(session.name, delivery)), target)
 
 
 def stream_hourly_histogram(
@@ -200,7 +213,7 @@ def stream_hourly_histogram(
         changed = totals.where(F.col("changed")).drop("changed")
         target.upsert(changed, step=Step(session.name, delivery), check_key=False)
 
-    session.run(first_seen.writeStream.outputMode("update").foreachBatch(add_counts), live_seconds)
+    session.run(into_tables(first_seen, add_counts, target).outputMode("update"), live_seconds)
     return target.read()
 
 
@@ -234,7 +247,7 @@ def stream_open_locks(
     def publish(changed_locks: DataFrame, _: int) -> None:
         target.upsert(changed_locks, delete=F.isnull("acquired_at"), check_key=False)
 
-    session.run(locks.writeStream.outputMode("update").foreachBatch(publish), live_seconds)
+    session.run(into_tables(locks, publish, target).outputMode("update"), live_seconds)
     return target.read()
 
 
@@ -259,7 +272,7 @@ def stream_batch_durations(
         "event_id", "session_id", "ts", (F.col("event_name") == BATCH_STARTING).alias("is_start")
     )
     target = Table.open_or_create(spark, f"{session.folder}/markers", MARKERS)
-    session.run(markers.writeStream.foreachBatch(lambda arrived, _: link_markers(target, arrived)), live_seconds)
+    session.run(into_tables(markers, lambda arrived, _: link_markers(target, arrived), target), live_seconds)
 
     completed = ~F.col("next_is_start")
     starts = target.read().where(F.col("is_start"))
@@ -276,7 +289,7 @@ def link_markers(target: Table, arrived: DataFrame) -> None:
     """Store the markers that ``arrived``, and correct the stored ones whose successor they change."""
     current, next_ts = target.snapshot(), F.col("next_ts")
     markers = arrived.withColumns({"stored": F.lit(False), "next_id": F.lit(None).cast("bigint")})
-    if current.version.layers:
+    if current.version.parts:
         markers = materialize(markers)
         earliest = markers.agg(F.min("ts").cast("string")).first()[0]
         if earliest is None:
@@ -332,7 +345,7 @@ def stream_transaction_status(
     def publish(changed: DataFrame, _: int) -> None:
         target.upsert(changed, check_key=False)
 
-    query = session.start(transactions.writeStream.outputMode("update").foreachBatch(publish))
+    query = session.start(into_tables(transactions, publish, target).outputMode("update"))
     query.processAllAvailable()
     session.stop_after(query, live_seconds)
     return target.read()
@@ -357,7 +370,7 @@ def stream_apply_updates(
     def commit(backlog: DataFrame, _: int) -> None:
         apply_backlog(table, backlog, lookup, name=session.name)
 
-    session.run(updates.writeStream.foreachBatch(commit), live_seconds)
+    session.run(into_tables(updates, commit, table), live_seconds)
     return winning_updates(table.snapshot())
 
 
@@ -388,7 +401,7 @@ def stream_offload_ingest(
             lambda: quarantine.append(not_yet_loaded(refused, quarantine, "intake_id"), check_key=False),
         )
 
-    session.run(intake.writeStream.foreachBatch(ingest), live_seconds)
+    session.run(into_tables(intake, ingest, staged, quarantine), live_seconds)
     placed = place(staged.snapshot().base, spec).select("intake_id", "tier", "base_bytes", "moved_bytes")
     rejected = quarantine.read(["intake_id"]).withColumn("tier", F.lit("REJECTED"))
     return placed.unionByName(rejected, allowMissingColumns=True)
@@ -419,7 +432,7 @@ def stream_assemble_chunks(
             headers, chunks = pieces_of_uploads(chunks, materialize(arrived.select("upload_id").distinct()))
         uploads.upsert(Uploads(headers).with_values(chunks).select(*upload_spec.names), check_key=False)
 
-    session.run(sent.writeStream.foreachBatch(assemble), live_seconds)
+    session.run(into_tables(sent, assemble, pieces, uploads), live_seconds)
     return uploads.read().select(
         *UPLOAD_STATE, byte_length("value").alias("logo_bytes"), F.sha2("value", 256).alias("logo_sha256")
     )

@@ -24,7 +24,6 @@ from stowage.model import (
     SMALL_PAYLOAD,
     UPDATE_NAME,
 )
-from stowage.operators.joins import Measured, broadcast_if_small
 from stowage.operators.placement import footprint, place
 from stowage.operators.updates import changes_between, pick_payload, update_from, update_where
 from stowage.sources.catalog import Namespace
@@ -139,11 +138,9 @@ def _give_even_keys_a_logo(spark: SparkSession, data_dir: str, spec: TableSpec)
 
 
 def _old_widths(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The widths that the updated rows had. The other rows still have theirs."""
-    update = after.only(after.version.layers[len(before.version.layers) :])
-    keys = Measured(update.base.select(KEY), update.n_stored_rows, update.n_stored_rows * after.spec.max_key_bytes)
-    old = place(before.join_base(keys, "left_semi"), before.spec).select(KEY, "row_bytes", "base_bytes")
-    return broadcast_if_small(old.toDF(KEY, "old_bytes", "old_base_bytes"), 2 * keys.n_bytes)
+    """The widths that the rows of the rewritten files had. The other rows still have theirs."""
+    old = place(before.without(after).base, before.spec)
+    return old.select(KEY, F.col("row_bytes").alias("old_bytes"), F.col("base_bytes").alias("old_base_bytes"))
 
 
 def _save_reports(before: Snapshot, after: Snapshot) -> DataFrame:

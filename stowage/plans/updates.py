@@ -30,7 +30,7 @@ from stowage.operators.joins import Measured, lookup_join, measured
 from stowage.operators.offload import always_moves
 from stowage.operators.ordering import look_back
 from stowage.operators.placement import place_sizes, ref_of, size_of
-from stowage.scratch import materialize, new_folder
+from stowage.scratch import new_folder
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
 from stowage.spec import LARGE_ONLY
@@ -212,7 +212,7 @@ def apply_backlog(
             .select(F.col(PAYLOAD_SOURCES[column]).alias("value"))
             .where(always_moves(F.col("value"), current.spec, column))
         )
-    return table.upsert(materialize(rows), name=name, shared=shared, check_key=False, based_on=current)
+    return table.upsert(rows, name=name, shared=shared, check_key=False, based_on=current)
 
 
 def preview_backlog(

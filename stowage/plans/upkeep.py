@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from stowage.concurrency import together
 from stowage.functions import byte_length, fingerprint
 from stowage.model import COMMENT, CUSTOMERS, FINGERPRINTS, KEY, LOGO, MASTER, NATION, SCHEMAS, STAMPED_CUSTOMERS
+from stowage.operators.copies import build_covering_copy
 from stowage.operators.joins import broadcast_if_small, lookup_join, measured
 from stowage.operators.placement import place, ref_of
-from stowage.operators.updates import build_covering_copy
 from stowage.plans.layout import list_files
 from stowage.plans.updates import apply_backlog
 from stowage.scratch import materialize, new_folder, unique_name
@@ -110,9 +110,10 @@ def purge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     savings = []
     for name, target in (("by_nation", copy), ("customers", table)):
         before, after = target.snapshot(), target.purge(gone)
+        n_deleted = before.base.count() - after.version.n_written
         target.erase_retired()
         old_bytes, new_bytes = (sum(folder.value_bytes for folder in s.version.values) for s in (before, after))
-        saved = (name, before.n_stored_rows - after.n_stored_rows, old_bytes - new_bytes)
+        saved = (name, n_deleted, old_bytes - new_bytes)
         savings.append(F.struct(*map(F.lit, saved)).cast("struct<dataset string, n_deleted long, freed_bytes long>"))
     spark.tvf.inline(F.array(*savings)).write.parquet(f"{table.path}/reports/purged")
 
@@ -227,7 +228,7 @@ def compact_small_files(table: Table, target_bytes: int = TARGET_FILE_BYTES) ->
     """
 
     def file_sizes(version: Snapshot, stage: str) -> DataFrame:
-        return list_files(table.spark, {"base": version.base_folders}).select(
+        return list_files(table.spark, {"base": version.base_paths}).select(
             F.lit(stage).alias("stage"),
             F.count("*").alias("n_files"),
             F.zeroifnull(F.sum("used_bytes")).alias("total_bytes"),

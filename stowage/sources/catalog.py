@@ -1,4 +1,4 @@
-"""Namespaces in the Spark catalog, and plain tables in them that any SQL user can query."""
+"""Namespaces in the Spark catalog, with the tables and the space report that any SQL user can query in them."""
 
 from __future__ import annotations
 
@@ -9,15 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.constraints import conform, require_unique_key, with_computed
+from stowage.operators.placement import TIERS
 from stowage.scratch import new_folder, unique_name
+from stowage.sources import views
 from stowage.sources.location import Location
+from stowage.sources.parquet import near_values_of
 from stowage.sources.table import Table
 from stowage.spec import TableSpec, identifier
 
+# The view with the space that each published table of a namespace takes, and the function that selects from it.
+SPACE_VIEW, SPACE_REPORT = "table_space", "space_report"
+
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """An append-only external Parquet table. All its values stay in their rows."""
+    """An append-only external Parquet table. All its values stay in their rows.
+
+    With ``spec.buckets`` it is hashed by its key into that many buckets, of which each append writes one sorted
+    file. A bucket is read by one task, so choose enough of them for the size that the table will reach.
+    """
 
     spark: SparkSession
     name: str
@@ -31,8 +41,18 @@ class CatalogTable:
         """Add ``rows``. Columns are matched by name, and omitted ones get their defaults."""
         rows = conform(rows, self.spec)
         if check_key and self.spec.key:
-            require_unique_key(rows, self.spec.key, self.spark.table(self.name))
-        rows.write.insertInto(self.name)
+            stored = self.spark.table(self.name)
+            if self.spec.buckets:
+                stored = stored.where(near_values_of(rows, self.spec.key[0]))
+            require_unique_key(rows, self.spec.key, stored, self.spec.buckets)
+        self._by_bucket(rows).write.insertInto(self.name)
+
+    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the table on its key with ``other``, which has one row per key. With buckets only ``other`` moves."""
+        return self.read().join(self._by_bucket(other).hint("merge"), list(self.spec.key), how)
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.spec.buckets, *self.spec.key) if self.spec.buckets else rows
 
     def describe(self) -> DataFrame:
         """One row per column: its name, position from 1 and type, and the numbers of rows and of nulls."""
@@ -78,8 +98,8 @@ class Namespace:
 
     def catalog_table(self, name: str, spec: TableSpec, *, recreate: bool = False) -> CatalogTable:
         """Return the plain table ``name``, creating it if absent. ``recreate`` drops any old one first."""
-        if spec.movable:
-            raise ValueError("a catalog table cannot keep values apart; use versioned_table")
+        if spec.movable or spec.partition_by:
+            raise ValueError("a catalog table has no values apart and no partitions; use versioned_table")
         if recreate:
             self.drop_table(name)
         qualified, home = f"{self.name}.{identifier(name)}", self.root / "plain" / identifier(name)
@@ -88,32 +108,44 @@ class Namespace:
             for field in spec.stored
         )
         folder = _quoted(_data_folder(home, empty=False))
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet LOCATION {folder}")
+        key = ", ".join(spec.key)
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {spec.buckets:d} BUCKETS" if spec.buckets else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet {layout} LOCATION {folder}")
         return CatalogTable(self.spark, qualified, spec, home)
 
     def versioned_table(
         self, name: str, spec: TableSpec, *, recreate: bool = False, side_path: str | None = None
     ) -> Table:
-        """Return the versioned table ``name``, creating it if absent. ``recreate`` drops any old one first.
-
-        The SQL names that `Table.expose` gave it become available in this session.
-        """
+        """Return the versioned table ``name``, creating it if absent. ``recreate`` drops any old one first."""
         if recreate:
             self.drop_table(name)
-        table = Table.open_or_create(self.spark, self._versioned(name).path, spec, side_path)
-        table.refresh_views()
-        return table
+        return Table.open_or_create(self.spark, self._versioned(name).path, spec, side_path)
+
+    def publish(self, *names: str) -> None:
+        """Give the versioned tables ``names``, by default all, their names in SQL and a place in the space report.
+
+        Any session can then select from ``<namespace>.<name>``, and after ``USE <namespace>`` also from
+        ``space_report('<name>')``; Spark finds a table function only in the current namespace. That gives the
+        items and bytes in each unit of storage, for all published tables if the name is null. Both follow every
+        later commit. The report reads the base rows of the table asked for, and no side table.
+        """
+        for name in names or filter(lambda name: self._versioned(name).exists(), (self.root / "versioned").names()):
+            self._versioned(name).expose(f"{self.name}.{name}")
+        self._define_space_report()
 
     def drop_table(self, name: str) -> None:
         """Drop the table ``name``, of either kind, if it exists."""
         qualified, home = f"{self.name}.{identifier(name)}", self.root / "plain" / identifier(name)
+        self._versioned(name).drop()
+        if self.spark.catalog.tableExists(latest := views.latest_view(self.spark, self._versioned(name).path)):
+            self._define_space_report()
+            self.spark.sql(f"DROP VIEW {latest}")
         if self.spark.catalog.tableExists(qualified):
             if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
                 raise ValueError(f"{qualified} is not an external table; dropping it would delete its files")
             self.spark.sql(f"DROP TABLE {qualified}")
         if home.exists():
             _data_folder(home, empty=True)
-        self._versioned(name).drop()
 
     def teardown(self) -> None:
         """Drop all tables kept under ``root``, then the namespace. Doing it twice is harmless.
@@ -126,6 +158,28 @@ class Namespace:
             self.spark.sql(f"DROP NAMESPACE IF EXISTS {self.name}")
             self._created_here = False
 
+    def _define_space_report(self) -> None:
+        view, function, reports = f"{self.name}.{SPACE_VIEW}", f"{self.name}.{SPACE_REPORT}", []
+        totals = ", ".join(
+            f"'{unit}', zeroifnull(sum({views.UNITS}.{unit}.n_items)), zeroifnull(sum({views.UNITS}.{unit}.bytes))"
+            for unit in TIERS
+        )
+        for name in (self.root / "versioned").names():
+            latest = views.latest_view(self.spark, self._versioned(name).path)
+            if self.spark.catalog.tableExists(latest) and self._versioned(name).exists():
+                units = f"stack({len(TIERS)}, {totals}) AS (unit, n_items, total_bytes)"
+                reports.append(f"SELECT '{name}' AS table_name, * FROM (SELECT {units} FROM {latest})")
+        if not reports:
+            self.spark.sql(f"DROP FUNCTION IF EXISTS {function}")
+            self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+            return
+        views.define(self.spark, view, " UNION ALL ".join(reports))
+        self.spark.sql(
+            f"""CREATE FUNCTION IF NOT EXISTS {function}(wanted STRING DEFAULT NULL)
+                RETURNS TABLE (table_name STRING, unit STRING, n_items BIGINT, total_bytes BIGINT, space_mb DOUBLE)
+                RETURN SELECT *, total_bytes / 1048576 FROM {view} WHERE wanted IS NULL OR table_name = lower(wanted)"""
+        )
+
     def _versioned(self, name: str) -> Table:
         return Table(self.spark, (self.root / "versioned" / identifier(name)).path)
 

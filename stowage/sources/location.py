@@ -4,10 +4,23 @@ from __future__ import annotations
 
 import uuid
 from functools import cached_property
+from itertools import accumulate
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+def plain_uri(encoded: str) -> str:
+    """A file's URI as a scan reports it, in the spelling of `Location.uri`."""
+    uri = urlsplit(encoded)
+    return f"{uri.scheme}:{uri.netloc and '//'}{uri.netloc}{unquote(uri.path)}"
+
+
+def lineage(path: str) -> list[str]:
+    """The folders above ``path``, and the path itself."""
+    return list(accumulate(path.split("/"), "{}/{}".format))
+
+
 class Location:
     """A file or folder, for the bookkeeping that sits beside the data."""
 
@@ -39,12 +52,12 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
 
     def rename_to(self, other: Location) -> None:
-        """Move a finished folder into place, so that all its files appear at once."""
+        """Move a finished file or folder into place, so that all of it appears at once."""
         if other.exists() or not self._file_system.rename(self._hadoop_path, other._hadoop_path):
             raise FileExistsError(other.path)
 
     def erase(self) -> None:
-        """Delete a folder. It is only for folders that the caller has itself made in this run."""
+        """Delete a folder or file. It is only for those that the caller has itself made in this run."""
         self._file_system.delete(self._hadoop_path, True)
 
     def names(self) -> list[str]:
@@ -53,9 +66,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
-    def n_bytes(self) -> int:
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

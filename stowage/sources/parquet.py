@@ -27,11 +27,25 @@ STREAM_OPTIONS = {"maxBytesPerTrigger": str(64 << 30), "maxFileAge": "36500d"}
 MAX_RANGES = 32
 
 
-def read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
-    """Read ``folders`` with a declared schema. No folders give no rows."""
-    if not folders:
-        return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+def read(spark: SparkSession, schema: str, paths: Sequence[str], partitioned_below: str | None = None) -> DataFrame:
+    """Read ``paths`` with a declared schema. No paths give no rows.
+
+    Folder names count as columns only in a table that is ``partitioned_below`` some folder.
+    """
+    if not paths:
+        return spark.read.schema(schema).parquet()
+    options = {"basePath": partitioned_below} if partitioned_below else {"recursiveFileLookup": True}
+    return spark.read.schema(schema).options(**options).parquet(*paths)
+
+
+def is_data(name: str) -> bool:
+    """Whether Spark reads the folder entry ``name``, as opposed to a marker or a checksum."""
+    return not name.startswith(".") and ("=" in name or not name.startswith("_"))
+
+
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain ``scan``, which Spark has from listing them."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def clustered(rows: DataFrame, order: Sequence[Column | str], n_files: int | None = None) -> DataFrame:

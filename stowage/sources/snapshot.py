@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
@@ -11,20 +12,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.constraints import with_computed
-from stowage.operators.joins import Measured, broadcast_if_small, fits_broadcast
+from stowage.operators.joins import Measured, broadcast_if_small, measured, with_keys_among
 from stowage.operators.offload import SIDE_SCHEMA, Shared, Side, Summaries, base_schema, rehydrate, summarize
 from stowage.operators.placement import ref_of
 from stowage.sources import parquet
-from stowage.sources.versions import Layer, Version
+from stowage.sources.location import Location, lineage, plain_uri
+from stowage.sources.versions import SIDE_PARTITIONS, Version
 from stowage.spec import TableSpec
 
-DELETED = "_deleted"
+# The name of a partition's folder starts with this, and goes on with `partition_name`.
+PARTITION = "_part"
 
-# Up to this many moved values, or keys, are sought by name; more are found by a scan of the whole.
+# Up to this many moved values are sought by their digests. More are found by a join that skips partitions.
 MAX_SOUGHT_VALUES = 200
-MAX_SOUGHT_KEYS = 20_000
 
-Narrowing = Callable[[DataFrame], DataFrame]
+
+def partition_name(expressions: Sequence[str]) -> Column:
+    """The values of integer ``expressions`` as one word, such as ``7_12``."""
+    values = (F.coalesce(F.expr(value).cast("bigint").cast("string"), F.lit("null")) for value in expressions)
+    return F.concat_ws("_", *values)
 
 
 @dataclass(frozen=True)
@@ -39,25 +45,24 @@ class Snapshot:
     def spec(self) -> TableSpec:
         return self.version.spec
 
-    @property
-    def n_stored_rows(self) -> int:
-        """The number of base rows in the files. Until compaction this includes superseded ones."""
-        return sum(layer.n_rows for layer in self.version.layers)
-
     @property
     def n_stored_bytes(self) -> int:
-        """The size on disk of what this version's layers wrote."""
-        return sum(layer.n_bytes for layer in self.version.layers)
+        """The size on disk of the base rows and the moved values."""
+        return sum(map(parquet.scanned_bytes, (self.base, *map(self.side, self.side_folders))))
 
     @property
     def side_path(self) -> str:
         """Where moved values are kept: the table's separate location, or else its own folder."""
         return self.version.side_path or f"{self.path}/side"
 
+    @cached_property
+    def uri(self) -> str:
+        return Location(self.spark, self.path).uri()
+
     @property
-    def base_folders(self) -> list[str]:
-        """The folder of each layer. One that was attached from elsewhere is recorded by its full URI."""
-        return [layer.rows if ":" in layer.rows else f"{self.path}/{layer.rows}" for layer in self.version.layers]
+    def base_paths(self) -> list[str]:
+        """The URIs of the folders and single files with base rows."""
+        return [part if ":" in part else f"{self.uri}/{part}" for part in self.version.parts]
 
     @property
     def side_folders(self) -> dict[str, list[str]]:
@@ -68,14 +73,20 @@ class Snapshot:
         return folders
 
     @property
-    def folders(self) -> set[str]:
-        """All folders that this version reads."""
-        return set(self.base_folders).union(*self.side_folders.values())
+    def partitions(self) -> list[str | None]:
+        """The partition of each of the `base_paths`; None if the table has none, or the files were attached."""
+        matches = (re.match(rf"base/\w+/{PARTITION}=([^/]+)", part) for part in self.version.parts)
+        return [match and match[1] for match in matches]
 
     @cached_property
     def base(self) -> DataFrame:
-        """The base rows: values that stayed, and references to those that moved."""
-        return self._without_deleted(self.base_with_deletions())
+        """The base rows, as one Parquet scan: values that stayed, and references to those that moved."""
+        return parquet.read(self.spark, base_schema(self.spec), self.base_paths)
+
+    def side(self, column: str) -> DataFrame:
+        """The stored values of ``column``. Those that no row refers to any more remain until compaction."""
+        folders = self.side_folders.get(column, [])
+        return parquet.read(self.spark, f"{SIDE_SCHEMA}, {SIDE_PARTITIONS}", folders, partitioned_below=self.side_path)
 
     def read(self, columns: Sequence[str] | None = None, summaries: Summaries | None = None) -> DataFrame:
         """The rows with moved values back in place. Side tables of other columns are not opened.
@@ -84,50 +95,27 @@ class Snapshot:
         instead of the value. It runs in the scans, which is much cheaper than applying it afterwards.
         """
         columns = columns or self.spec.names
-        summaries = self._summaries_of(columns, summaries)
-        base = self._without_deleted(self.base_with_deletions(lambda scan: summarize(scan, summaries)))
-        return with_computed(rehydrate(base, self._sides(columns), self.spec, summaries), self.spec, columns)
+        return with_computed(self.fetch(self.base, columns, summaries), self.spec, columns)
 
     def read_where(
-        self,
-        condition: Column,
-        columns: Sequence[str] | None = None,
-        summaries: Summaries | None = None,
-        *,
-        on_key: bool = False,
+        self, condition: Column, columns: Sequence[str] | None = None, summaries: Summaries | None = None
     ) -> DataFrame:
-        """`read` for the rows that meet ``condition``, which may use only columns that never move.
-
-        If those rows refer to few moved values, just these are sought in the side tables, through
-        their Bloom filters. Otherwise the side tables are joined in full. ``on_key`` says that the
-        condition uses only the key, so that it can narrow the search for newer rows too.
-        """
+        """`read` for the rows that meet ``condition``, which may use only columns that never move."""
         # Resolving the condition without the movable columns raises if it uses one.
         self.base.drop(*(field.name for field in self.spec.movable)).select(condition)
-        columns = columns or self.spec.names
-        summaries = self._summaries_of(columns, summaries)
-
-        def matching(scan: DataFrame) -> DataFrame:
-            return scan.where(condition)
-
-        def of_matching_rows(keys: DataFrame) -> DataFrame:
-            candidates = broadcast_if_small(matching(self._scan(self.base_folders)).select(self._key().alias("_key")))
-            nearby = parquet.near_values_of(candidates.select("_key.*"), self.spec.key[0]) | F.isnull(self.spec.key[0])
-            return keys.where(nearby).join(candidates, self._key() == F.col("_key"), "left_semi")
+        return self._read_selection(self.base.where(condition), columns or self.spec.names, summaries)
 
-        changed_keys = self._changed_keys(in_each_scan=matching) if on_key else self._changed_keys(of_matching_rows)
-        sides, base = self._sides(columns), self._without_deleted(self._newest(matching, changed_keys))
-        if sides:
-            refs = base.select(*(F.col(ref_of(name)).alias(name) for name in sides)).dropna("all")
-            wanted = refs.take(MAX_SOUGHT_VALUES + 1)
-            if len(wanted) <= MAX_SOUGHT_VALUES:
-                sides = {name: side.only({row[name] for row in wanted} - {None}) for name, side in sides.items()}
-        return with_computed(rehydrate(summarize(base, summaries), sides, self.spec, summaries), self.spec, columns)
+    def read_keys(
+        self, keys: DataFrame, columns: Sequence[str] | None = None, summaries: Summaries | None = None
+    ) -> DataFrame:
+        """`read` for the rows whose key is among any number of ``keys``. Repeated, null and unknown ones add none."""
+        selected = self.join_base(measured(keys.select(*self.spec.key).distinct()), "left_semi")
+        return self._read_selection(selected, columns or self.spec.names, summaries)
 
     def find(self, *key, columns: Sequence[str] | None = None, summaries: Summaries | None = None) -> DataFrame:
         """The row with ``key``, if any. In a table ordered by its key this skips all other data."""
         tests = (F.col(name) == value for name, value in zip(self.spec.key, key, strict=True))
-        return self.read_where(reduce(operator.and_, tests), columns, summaries, on_key=True)
+        return self.read_where(reduce(operator.and_, tests), columns, summaries)
 
     def fetch(self, base: DataFrame, columns: Sequence[str], summaries: Summaries | None = None) -> DataFrame:
         """Put the moved values of ``columns`` back into ``base``, which derives from this table's base rows."""
@@ -140,99 +128,95 @@ class Snapshot:
         If there are fewer keys than the table has files, the key columns alone are scanned to find
         the files that hold them, and only those files are read in full.
         """
-        key, side, wanted = list(self.spec.key), broadcast_if_small(keyed.rows, keyed.n_bytes), F.lit(True)
-        if keyed.n_rows < min(MAX_SOUGHT_KEYS, self.n_stored_bytes // parquet.TARGET_FILE_BYTES):
-            homes = self._scan(self.base_folders).select(*key, "_metadata.file_name").join(side, key, "left_semi")
-            names = [name for (name,) in homes.select("file_name").distinct().collect()]
-            wanted = F.col("_metadata.file_name").isin(names)
-
-        def in_those_files(scan: DataFrame) -> DataFrame:
-            return scan.where(wanted)
-
-        changed_keys = self._changed_keys(lambda keys: keys.join(side, key, "left_semi"), in_those_files)
-        return self._without_deleted(self._newest(lambda scan: in_those_files(scan).join(side, key, how), changed_keys))
+        side = broadcast_if_small(keyed.rows, keyed.n_bytes)
+        are_few = keyed.n_rows < parquet.scanned_bytes(self.base) // parquet.TARGET_FILE_BYTES
+        return (self.holding(side).base if are_few else self.rows_near(keyed.rows)).join(side, list(self.spec.key), how)
 
-    def base_with_deletions(self, in_each_scan: Narrowing = lambda scan: scan) -> DataFrame:
-        """The base rows that no later layer supersedes, including those that only mark their key as deleted."""
-        return self._newest(in_each_scan, self._changed_keys())
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """A scan that has all base rows with one of ``keys``, and skips the stored data that cannot.
 
-    def _newest(self, in_each_scan: Narrowing, changed_keys: DataFrame | None) -> DataFrame:
-        """The rows of all layers, narrowed first, less those whose key is among the ``changed_keys`` of a later one.
-
-        Nothing is ranked or sorted, so filters reach every scan. Layers are read in *eras*, each of
-        which begins with a superseding layer, and the rows of the last era need no join at all.
-        """
-        eras: list[list[str]] = [[]]
-        for layer, folder in zip(self.version.layers, self.base_folders, strict=True):
-            if layer.supersedes:
-                eras.append([])
-            eras[-1].append(folder)
-        latest = in_each_scan(self._scan(eras.pop()))
-        scans = [in_each_scan(self._scan(era)).withColumn("_era", F.lit(n)) for n, era in enumerate(eras) if era]
-        if not scans:
-            return latest
-        superseded = (self._key() == F.col("_changed_key")) & (F.col("_changed_in") > F.col("_era"))
-        # Spark would push an anti join into every era, and read the changed keys again for each.
-        older = reduce(DataFrame.union, scans).join(changed_keys, superseded, "left").where(F.isnull("_changed_in"))
-        return older.drop("_era", *changed_keys.columns).union(latest)
-
-    def _changed_keys(
-        self, if_too_many: Narrowing | None = None, in_each_scan: Narrowing = lambda scan: scan
-    ) -> DataFrame | None:
-        """The keys of the superseding layers, each with the number of the era that its layer begins.
-
-        If they do not fit a broadcast, ``if_too_many`` can cut them down to those that the read may meet.
+        That is the partitions that the keys rule out, and beyond one file's worth of rows also the files and
+        pages whose range of keys lies elsewhere.
         """
-        changes = self.only([layer for layer in self.version.layers if layer.supersedes])
-        scans = [
-            in_each_scan(self._scan([folder])).select(*self.spec.key, F.lit(era).alias("_changed_in"))
-            for era, folder in enumerate(changes.base_folders, start=1)
-        ]
-        if not scans:
-            return None
-        keys, n_bytes = reduce(DataFrame.union, scans), changes.n_stored_rows * self.spec.max_key_bytes
-        if if_too_many and not fits_broadcast(n_bytes):
-            keys, n_bytes = if_too_many(keys), None
-        return broadcast_if_small(keys.select(self._key().alias("_changed_key"), "_changed_in"), n_bytes)
-
-    def _key(self) -> Column:
-        """The key as one value, in which a null equals a null."""
-        return F.struct(*self.spec.key)
-
-    def side(self, column: str) -> DataFrame:
-        """The stored values of ``column``. Those that no row refers to any more remain until compaction."""
-        return parquet.read(self.spark, SIDE_SCHEMA, self.side_folders.get(column, []))
-
-    def detach(self, base: DataFrame) -> tuple[DataFrame, Shared]:
+        spec, near = self.spec, self
+        places = [n for n, value in enumerate(spec.partition_by) if spec.mentioned_in(value) <= set(spec.key)]
+        if places and self.version.parts:
+            held = {name: "_".join(name.split("_")[n] for n in places) for name in self.partitions if name}
+            offered = partition_name([spec.partition_by[n] for n in places])
+            wanted = {name for (name,) in keys.where(offered.isin(*held.values())).select(offered).distinct().collect()}
+            near = self.in_partitions({None, *(name for name in held if held[name] in wanted)})
+        if parquet.scanned_bytes(near.base) <= parquet.TARGET_FILE_BYTES:
+            return near.base
+        return near.base.where(parquet.near_values_of(keys, spec.key[0]) | F.isnull(spec.key[0]))
+
+    def holding(self, keys: DataFrame) -> Snapshot:
+        """The files with a row that has one of ``keys``, null included. Only key columns are read."""
+        near = self.rows_near(keys).select(*self.spec.key, F.col("_metadata.file_path").alias("_file"))
+        files = with_keys_among(near, keys, self.spec.key).select("_file").distinct().collect()
+        return self.only(sorted(plain_uri(file) for (file,) in files))
+
+    def only(self, paths: Sequence[str]) -> Snapshot:
+        """This version with the base rows in ``paths`` alone."""
+        parts = tuple(path.removeprefix(f"{self.uri}/") for path in paths)
+        return replace(self, version=replace(self.version, parts=parts))
+
+    def in_partitions(self, names: Collection[str | None]) -> Snapshot:
+        """This version with the base rows of some `partitions` alone."""
+        return self.only([path for path, name in zip(self.base_paths, self.partitions, strict=True) if name in names])
+
+    def without(self, *others: Snapshot) -> Snapshot:
+        """This version less the base files that ``others`` have too."""
+        gone = {path for other in others for path in other.base_paths}
+        shared_folders = {folder for path in gone for folder in lineage(path)}
+
+        def remains(path: str) -> Iterator[str]:
+            if not gone.isdisjoint(lineage(path)):
+                return
+            if path not in shared_folders:
+                yield path
+                return
+            for name in filter(parquet.is_data, Location(self.spark, path).names()):
+                yield from remains(f"{path}/{name}")
+
+        return self.only([rest for path in self.base_paths for rest in remains(path)])
+
+    def detach(self, base: DataFrame, *, selective: bool = False) -> tuple[DataFrame, Shared]:
         """Prepare some of these base rows for a write that stores its own copy of their moved values.
 
         Returns the rows with pending references, and the values to pass as ``shared``. Each value
         is copied once, from side table to side table, and never joined to the rows that share it.
+        If the rows are ``selective``, a pass over their references first narrows the side tables.
         """
         write_ids = {folder.write_id for folder in self.version.values}
         pending, shared = {}, {}
-        for name in (name for name in self.side_folders if ref_of(name) in base.columns):
+        for name, side in self._sides([name for name in self.side_folders if ref_of(name) in base.columns]).items():
             ref = F.col(ref_of(name))
             used = base.select(f"{ref_of(name)}.stored_in", f"{ref_of(name)}.sha256").distinct()
-            shared[name] = self.side(name).join(used, ["stored_in", "sha256"], "left_semi").select("value")
+            values = side.holding(base, name).rows if selective else side.rows.join(used, used.columns, "left_semi")
+            shared[name] = values.select("value")
             pending[ref_of(name)] = ref.withField("stored_in", F.when(~ref.stored_in.isin(write_ids), ref.stored_in))
         return base.withColumns(pending), shared
 
-    def only(self, layers: Sequence[Layer]) -> Snapshot:
-        """The part of this version that ``layers`` make up."""
-        return replace(self, version=replace(self.version, layers=tuple(layers)))
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return parquet.read(self.spark, f"{base_schema(self.spec)}, {DELETED} boolean", folders)
+    def _read_selection(self, base: DataFrame, columns: Sequence[str], summaries: Summaries | None) -> DataFrame:
+        """Whole rows for some base rows, from only the side partitions that hold their values."""
+        summaries, sides = self._summaries_of(columns, summaries), self._sides(columns)
+        if sides:
+            refs = base.select(*(F.col(ref_of(name)).alias(name) for name in sides)).dropna("all")
+            wanted = refs.take(MAX_SOUGHT_VALUES + 1)
+            if len(wanted) <= MAX_SOUGHT_VALUES:
+                sides = {name: side.only({row[name] for row in wanted} - {None}) for name, side in sides.items()}
+            else:
+                sides = {name: side.holding(base, name) for name, side in sides.items()}
+        return with_computed(rehydrate(summarize(base, summaries), sides, self.spec, summaries), self.spec, columns)
 
     def _sides(self, columns: Sequence[str]) -> dict[str, Side]:
         """The side tables that a read of ``columns`` needs."""
         needed = {self.spec[name].name for name in columns} | self.spec.inputs_of(columns)
-        sides = {}
-        for name in (name for name in self.side_folders if name in needed):
-            folders = [folder for folder in self.version.values if folder.column == name]
-            sides[name] = Side(self.side(name), sum(f.n_values for f in folders), sum(f.value_bytes for f in folders))
-        return sides
+        return {
+            name: Side(self.side(name), *self.version.side_size(name), self.spec.placement.prefix_bits)
+            for name in self.side_folders
+            if name in needed
+        }
 
     def _summaries_of(self, columns: Sequence[str], summaries: Summaries | None) -> Summaries:
         wanted = {name.lower() for name in columns}
@@ -240,8 +224,3 @@ class Snapshot:
         if needed_whole := self.spec.inputs_of(columns) & chosen.keys():
             raise ValueError(f"{sorted(needed_whole)} cannot be summarized while a computed column reads them")
         return chosen
-
-    def _without_deleted(self, rows: DataFrame) -> DataFrame:
-        if any(layer.supersedes for layer in self.version.layers):
-            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        return rows.drop(DELETED)

@@ -2,7 +2,8 @@
 
 Plain Parquet cannot update a row, and cannot make two folders appear at once. So every change
 is written to new folders first, and then published by one small version record. No file is ever
-overwritten: a reader keeps the version it started with, and a failed write is unseen.
+overwritten: a reader keeps the version it started with, and a failed write is unseen. A change
+of stored rows replaces the files that hold them, so a read is always a plain scan.
 """
 
 from __future__ import annotations
@@ -14,19 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.constraints import conform, require_unique_key, require_valid
+from stowage.operators.joins import broadcast_if_small, measured, with_keys_among
 from stowage.operators.offload import Shared, Summaries
 from stowage.operators.placement import move_decisions, moves, ref_of, with_sizes
 from stowage.scratch import materialize
-from stowage.sources import parquet
-from stowage.sources.layers import LayerWriter
-from stowage.sources.location import Location
-from stowage.sources.snapshot import DELETED, Snapshot
-from stowage.sources.versions import Layer, Step, Version, VersionLog
-from stowage.spec import Placement, TableSpec, identifier
-
-# Past this many layers the newest are merged, taking in older ones up to this multiple of their size.
-MAX_LAYERS = 16
-MERGE_RATIO = 2
+from stowage.sources import parquet, views
+from stowage.sources.location import Location, lineage, plain_uri
+from stowage.sources.snapshot import Snapshot, partition_name
+from stowage.sources.versions import Step, Version, VersionLog
+from stowage.sources.writer import NOTHING, Writer, Written
+from stowage.spec import Placement, TableSpec
 
 
 class Table:
@@ -46,7 +44,8 @@ class Table:
     ``based_on``
         The snapshot that the rows were worked out from. The write fails if the table has changed since.
 
-    An ``enforced`` table also checks its column rules first. A refused write changes nothing.
+    An ``enforced`` table also checks its column rules first. A refused write changes nothing, and
+    neither does an append or upsert of no rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -58,11 +57,12 @@ class Table:
     @classmethod
     def create(cls, spark: SparkSession, path: str, spec: TableSpec, side_path: str | None = None) -> Table:
         """Create an empty table in place of any that is there. Moved values go to ``side_path`` if given."""
+        if spec.buckets:
+            raise ValueError("only a catalog table can be bucketed; partition this one by its key instead")
         table = cls(spark, path)
         previous = table._log.latest()
-        for name in previous.views if table.exists() else ():
-            spark.catalog.dropTempView(name)
         table._log.add(Version(previous.number + 1 if previous else 1, "create", spec, side_path))
+        views.follow(table.snapshot())
         return table
 
     @classmethod
@@ -110,14 +110,13 @@ class Table:
         current = based_on or self.snapshot()
         if current.version.includes(step):
             return current
-        layers = current.version.layers
         rows = conform(rows, current.spec)
         if current.spec.enforced:
             require_valid(rows.withColumns(dict(fill or {})), current.spec)
         if check_key and current.spec.key:
-            require_unique_key(rows, current.spec.key, current.base if layers else None)
-        added = LayerWriter(current, step).write_rows(rows, shared or {}, fill)
-        return self._tidy(self._commit(current, "append", [*layers, added], step))
+            require_unique_key(rows, current.spec.key, current.rows_near(rows) if current.version.parts else None)
+        added = Writer(current, step).write_rows(rows, shared or {}, fill)
+        return self._commit(current, "append", added, step) if added.n_rows else current
 
     def overwrite(
         self,
@@ -142,15 +141,15 @@ class Table:
             require_valid(rows, current.spec)
         if check_key and current.spec.key:
             require_unique_key(rows, current.spec.key)
-        written = LayerWriter(current, step).write_rows(rows, shared or {})
-        return self._commit(current, "overwrite", [replace(written, values=(*inherited, *written.values))], step)
+        written = Writer(current, step).write_rows(rows, shared or {})
+        return self._commit(_amended(current, parts=(), values=tuple(inherited)), "overwrite", written, step)
 
     def attach(self, folder: str) -> Snapshot:
         """Add the rows of existing Parquet files to the table where they lie, unchecked and unplaced."""
-        current, files = self.snapshot(), Location(self.spark, folder)
-        n_rows = parquet.read(self.spark, current.spec.ddl, [folder]).count()
-        added = Layer(files.uri(), (), n_rows, files.n_bytes(), supersedes=False)
-        return self._commit(current, "attach", [*current.version.layers, added])
+        if not (files := Location(self.spark, folder)).exists():
+            raise FileNotFoundError(folder)
+        current = self.snapshot()
+        return self._commit(_amended(current, parts=(*current.version.parts, files.uri())), "attach")
 
     def stage_values(self, rows: DataFrame, step: Step) -> None:
         """Do only the first half of a write: store the values that leave ``rows``.
@@ -159,13 +158,13 @@ class Table:
         """
         current = self.snapshot()
         if not current.version.includes(step):
-            LayerWriter(current, step).write_values(conform(rows, current.spec), {})
+            Writer(current, step).write_values(conform(rows, current.spec), {})
 
     def upsert(
         self,
         rows: DataFrame,
         *,
-        delete: Column | None = None,
+        delete: Column | DataFrame | None = None,
         name: str | None = None,
         shared: Shared | None = None,
         step: Step | None = None,
@@ -174,39 +173,66 @@ class Table:
     ) -> Snapshot:
         """Put ``rows`` in place of those with the same keys, and add the rest.
 
-        A row for which ``delete`` is true removes its key instead. Only ``rows`` are written, so
-        the cost follows the size of the change, not of the table. The version is labelled ``name``.
+        ``delete`` is a condition under which one of ``rows`` removes its key instead, or a table of further keys
+        to remove. The version is labelled ``name``.
+
+        This is an anti join and a union over the files that hold one of the keys, or in a partitioned table over
+        the partitions that lose or gain a row. All other files stay as they are, and so do all stored values.
         """
         current = based_on or self.snapshot()
         if not current.spec.key:
             raise ValueError(f"the table at {self.path} has no key to match rows by")
         if current.version.includes(step):
             return current
-        layers = current.version.layers
-        rows = conform(rows.withColumn(DELETED, F.lit(False) if delete is None else delete), current.spec, [DELETED])
-        staying = rows.where(~F.col(DELETED).eqNullSafe(True))
+        key = current.spec.key
+        if isinstance(delete, DataFrame):
+            removals = delete.select(*key, F.lit(True).alias("_deletes"))
+            rows, delete = rows.unionByName(removals, allowMissingColumns=True), F.col("_deletes")
+        rows = rows.withColumn("_deletes", F.lit(delete).eqNullSafe(True))
+        rows, n_rows, n_bytes = measured(conform(rows, current.spec, ["_deletes"]))
+        if not n_rows:
+            return current
+        staying = rows.where(~F.col("_deletes")).drop("_deletes")
         if current.spec.enforced:
             require_valid(staying, current.spec)
         if check_key:
-            require_unique_key(rows, current.spec.key)
-        if layers:
-            changed = LayerWriter(current, step).write_changes(rows, shared or {})
-        else:
-            changed = LayerWriter(current, step).write_rows(staying, shared or {})
-        return self._tidy(self._commit(current, "upsert", [*layers, changed], step, name))
+            require_unique_key(rows, key)
+        writer = Writer(current, step)
+        if not current.version.parts:
+            return self._commit(current, "upsert", writer.write_rows(staying, shared or {}), step, name)
+
+        keys = broadcast_if_small(rows.select(*key), min(n_bytes, n_rows * current.spec.max_key_bytes))
+        touched = current.holding(keys)
+        if current.spec.partition_by:
+            gaining = staying.select(partition_name(current.spec.partition_by)).distinct().collect()
+            touched = current.in_partitions({*touched.partitions, *(partition for (partition,) in gaining)})
+        written = writer.write_beside(with_keys_among(touched.base, keys, key, "left_anti"), staying, shared or {})
+        return self._commit(current.without(touched), "upsert", written, step, name)
 
     def truncate(self) -> Snapshot:
         """Remove all rows and moved values from the table, keeping its definition."""
-        return self._commit(self.snapshot(), "truncate", [])
+        return self._commit(_amended(self.snapshot(), parts=(), values=()), "truncate")
 
     def drop(self) -> None:
         """Make the table cease to exist, if it does. Its files are left to the storage's retention."""
         if self.exists():
-            self._commit(self.snapshot(), "drop", [])
+            self._commit(_amended(self.snapshot(), parts=(), values=()), "drop")
 
     def compact(self, n_files: int | None = None) -> Snapshot:
-        """Rewrite the table in its stored order, without superseded rows or unused values."""
-        return self._merge(self.snapshot(), 0, n_files)
+        """Rewrite the whole table in its stored order, without the values that no row uses any more."""
+        current = self.snapshot()
+        written = Writer(current).write_rows(*current.detach(current.base), n_files=n_files)
+        return self._commit(_amended(current, parts=(), values=()), "compact", written, name=current.version.name)
+
+    def merge_small_files(self, below_bytes: int = parquet.TARGET_FILE_BYTES // 16) -> Snapshot:
+        """Rewrite only the base files that many small writes leave behind. Moved values stay where they are."""
+        current = self.snapshot()
+        files = current.base.where(F.col("_metadata.file_size") < below_bytes).select("_metadata.file_path").distinct()
+        small = current.only([plain_uri(file) for (file,) in files.collect()])
+        if len(small.partitions) == len(set(small.partitions)):
+            return current
+        written = Writer(current).write_rows(small.base, {})
+        return self._commit(current.without(small), "compact", written, name=current.version.name)
 
     def reorganize(self, placement: Placement | None = None) -> Snapshot:
         """`compact`, and place every row afresh: under ``placement``, which then stays the table's rule, if given.
@@ -231,13 +257,13 @@ class Table:
         kept_refs = (ref_of(name) for name in names if spec[name] in spec.movable)
         rows = materialize(rows.select(*spec.stored_names, *kept_refs))
 
-        current = replace(current, version=replace(current.version, spec=spec))
-        return self._commit(current, "reorganize", [LayerWriter(current).write_rows(conform(rows, spec), shared)])
+        emptied = _amended(current, spec=spec, parts=(), values=())
+        return self._commit(emptied, "reorganize", Writer(emptied).write_rows(conform(rows, spec), shared))
 
     def purge(self, keys: DataFrame) -> Snapshot:
         """Rewrite the table without the rows that have one of ``keys``, and without the values only they used.
 
-        Unlike a deletion by `upsert`, this leaves no trace of them in the new version's files. Earlier
+        Unlike a deletion by `upsert`, this leaves no trace of them in the new version's side table. Earlier
         versions keep theirs until `erase_retired` or a retention job removes them.
         """
         current = self.snapshot()
@@ -245,92 +271,77 @@ class Table:
         if current.base.join(keys, key, "left_semi").isEmpty():
             return current
         rows, shared = current.detach(current.base.join(keys, key, "left_anti").select(*current.base.columns))
-        return self._commit(current, "purge", [LayerWriter(current).write_rows(rows, shared)])
+        return self._commit(_amended(current, parts=(), values=()), "purge", Writer(current).write_rows(rows, shared))
 
-    def retired_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that earlier versions used and the newest ``keep_versions`` do not.
+    def retired_paths(self, keep_versions: int = 1) -> list[str]:
+        """The folders and files that earlier versions used and the newest ``keep_versions`` do not.
 
         This is the list for a retention job. Keep enough versions for the slowest reader. A folder
         that was attached from elsewhere is listed too once its rows have been rewritten. Folders of
         writes that were never committed are not listed, as one may resume.
         """
-        in_use, retired = set(), set()
-        for age, snapshot in enumerate(self.history()):
-            (in_use if age < keep_versions else retired).update(snapshot.folders)
-        return sorted(retired - in_use)
+
+        def side_folders(versions: list[Snapshot]) -> set[str]:
+            return set().union(*(folders for version in versions for folders in version.side_folders.values()))
+
+        history = list(self.history())
+        kept, earlier = history[:keep_versions], history[keep_versions:]
+        used = {path for version in earlier for path in version.base_paths}
+        outermost = [path for path in used if used.isdisjoint(lineage(path)[:-1])]
+        base_paths = earlier[0].only(outermost).without(*kept).base_paths if earlier else []
+        return sorted({*base_paths, *side_folders(earlier) - side_folders(kept)})
 
     def erase_retired(self) -> list[str]:
-        """Delete the retired folders that this very object wrote, and return the others, which it leaves alone."""
-        retired = set(self.retired_folders())
-        for folder in self._own_folders:
-            if folder in retired:
-                Location(self.spark, folder).erase()
-        return sorted(retired - self._own_folders)
+        """Delete the `retired_paths` that this very object wrote, and return the others, which it leaves alone."""
+        others = []
+        for path in self.retired_paths():
+            if self._own_folders.isdisjoint(lineage(path)):
+                others.append(path)
+            else:
+                Location(self.spark, path).erase()
+        return others
 
     def enforce_rules(self) -> Snapshot:
         """Make the table refuse later writes that break its column rules. Stored rows are not checked."""
         current = self.snapshot()
-        strict = replace(current, version=replace(current.version, spec=current.spec.but(enforced=True)))
-        return self._commit(strict, "enforce", list(current.version.layers))
+        return self._commit(_amended(current, spec=current.spec.but(enforced=True)), "enforce")
 
     def expose(self, name: str, columns: Sequence[str] | None = None) -> None:
         """Let SQL select whole values of ``columns`` under ``name``, in any case, as from a plain table.
 
-        The name is stored with the table. It is a view of the session that follows each of the
-        session's commits; `refresh_views` brings it to another session, or up to that one's commits.
+        The name is a permanent view, in the current namespace unless it states one. Every session of the catalog
+        finds it, and it follows the commits of all of them. See `stowage.sources.views`.
         """
-        current = self.snapshot()
-        views = current.version.views | {identifier(name): list(columns or current.spec.names)}
-        if views == current.version.views:
-            self.refresh_views()
-        else:
-            exposed = replace(current, version=replace(current.version, views=views))
-            self._commit(exposed, "expose", list(current.version.layers))
-
-    def refresh_views(self) -> None:
-        """Point the table's SQL names in this session at its latest version."""
-        current = self.snapshot()
-        for name, columns in current.version.views.items():
-            current.read(columns).createOrReplaceTempView(name)
-
-    def _tidy(self, current: Snapshot) -> Snapshot:
-        """Keep the number of layers bounded without rewriting the bulk of the table each time."""
-        layers = current.version.layers
-        if len(layers) <= MAX_LAYERS:
-            return current
-        start = len(layers) - 2
-        while start and layers[start - 1].n_bytes <= MERGE_RATIO * sum(layer.n_bytes for layer in layers[start:]):
-            start -= 1
-        return self._merge(current, start)
-
-    def _merge(self, current: Snapshot, start: int, n_files: int | None = None) -> Snapshot:
-        """Rewrite the layers from ``start`` on as one."""
-        kept, merged = current.version.layers[:start], current.only(current.version.layers[start:])
-        if kept and any(layer.supersedes for layer in merged.version.layers):
-            layer = LayerWriter(current).write_changes(*merged.detach(merged.base_with_deletions()))
-        else:
-            layer = LayerWriter(current).write_rows(*merged.detach(merged.base), n_files=n_files)
-        return self._commit(current, "compact", [*kept, layer], name=current.version.name)
+        views.publish(self.snapshot(), name, columns or self.spec.names)
 
     def _commit(
-        self, current: Snapshot, operation: str, layers: list[Layer], step: Step | None = None, name: str | None = None
+        self,
+        kept: Snapshot,
+        operation: str,
+        new: Written = NOTHING,
+        step: Step | None = None,
+        name: str | None = None,
     ) -> Snapshot:
+        """Publish the version that follows ``kept``, with what that has of the table and what is ``new``."""
         version = replace(
-            current.version,
-            number=current.version.number + 1,
+            kept.version,
+            number=kept.version.number + 1,
             operation=operation,
             name=name,
-            layers=tuple(layer for layer in layers if layer.n_rows),
-            steps=current.version.steps | ({step.name: step.number} if step else {}),
+            parts=(*kept.version.parts, *new.parts),
+            values=(*kept.version.values, *new.values),
+            n_written=new.n_rows,
+            steps=kept.version.steps | ({step.name: step.number} if step else {}),
         )
         self._log.add(version)
+        # A step may have taken over folders from an earlier attempt, which someone else made.
+        if step is None:
+            made = _amended(kept, parts=new.parts, values=new.values)
+            self._own_folders.update(made.base_paths, *made.side_folders.values())
         committed = Snapshot(self.spark, self.path, version)
-        # Attached folders, and those of a step's earlier attempt, were made by someone else.
-        if operation != "attach" and step is None:
-            self._own_folders |= committed.folders - current.folders
-        if operation == "drop":
-            for view in version.views:
-                self.spark.catalog.dropTempView(view)
-        elif version.views:
-            self.refresh_views()
+        views.follow(committed)
         return committed
+
+
+def _amended(snapshot: Snapshot, **changes) -> Snapshot:
+    return replace(snapshot, version=replace(snapshot.version, **changes))

@@ -9,6 +9,9 @@ from typing import NamedTuple
 from stowage.sources.location import Location
 from stowage.spec import TableSpec
 
+# The levels of folders in a side table, which Spark reads as partition columns.
+SIDE_PARTITIONS = "write_id string, attempt string, column_name string, prefix int"
+
 
 class Step(NamedTuple):
     """Names a write that must take effect once, such as one delivery of a stream or one reload.
@@ -31,41 +34,31 @@ class SideFolder(NamedTuple):
 
     @property
     def relative_path(self) -> str:
-        return f"{self.write_id}/{self.attempt}/column_name={self.column}"
+        return f"write_id={self.write_id}/attempt={self.attempt}/column_name={self.column}"
 
 
 @dataclass(frozen=True)
-class Layer:
-    """What one write added: a folder of base ``rows``, and folders of moved ``values``.
+class Version:
+    """One commit. Its ``parts`` are the folders and single files that hold each base row exactly once.
 
-    The rows of a layer that ``supersedes`` take the place of earlier rows with the same key.
+    They are relative to the table, or URIs if attached from elsewhere. ``n_written`` counts the base rows that
+    this commit wrote.
     """
 
-    rows: str
-    values: tuple[SideFolder, ...]
-    n_rows: int
-    n_bytes: int
-    supersedes: bool
-
-    @classmethod
-    def from_dict(cls, saved: dict) -> Layer:
-        return cls(**saved | {"values": tuple(SideFolder(*folder) for folder in saved["values"])})
-
-
-@dataclass(frozen=True)
-class Version:
     number: int
     operation: str
     spec: TableSpec
     side_path: str | None = None
-    layers: tuple[Layer, ...] = ()
+    parts: tuple[str, ...] = ()
+    values: tuple[SideFolder, ...] = ()
+    n_written: int = 0
     steps: dict[str, int] = field(default_factory=dict)
     name: str | None = None
-    views: dict[str, list[str]] = field(default_factory=dict)
 
-    @property
-    def values(self) -> list[SideFolder]:
-        return [folder for layer in self.layers for folder in layer.values]
+    def side_size(self, column: str) -> tuple[int, int]:
+        """The number and the bytes of the stored values of ``column``."""
+        folders = [folder for folder in self.values if folder.column == column]
+        return sum(folder.n_values for folder in folders), sum(folder.value_bytes for folder in folders)
 
     def includes(self, step: Step | None) -> bool:
         return step is not None and step.name in self.steps and step.number <= self.steps[step.name]
@@ -115,8 +108,8 @@ class VersionLog:
     def get(self, number: int) -> Version:
         if self._last_used is None or self._last_used.number != number:
             saved = self._records.load(number)
-            layers = tuple(map(Layer.from_dict, saved["layers"]))
-            self._last_used = Version(**saved | {"spec": TableSpec.from_dict(saved["spec"]), "layers": layers})
+            saved |= {"parts": tuple(saved["parts"]), "values": tuple(map(SideFolder._make, saved["values"]))}
+            self._last_used = Version(**saved | {"spec": TableSpec.from_dict(saved["spec"])})
         return self._last_used
 
     def add(self, version: Version) -> None:

@@ -5,18 +5,19 @@ import operator
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from stowage.concurrency import together
 from stowage.functions import byte_length
-from stowage.operators.offload import SIDE_SCHEMA, Shared, base_rows, moved_values
+from stowage.operators.offload import SIDE_SCHEMA, Shared, base_rows, digest_prefix, moved_values
 from stowage.operators.placement import ref_of
 from stowage.sources import parquet
 from stowage.sources.location import Location
-from stowage.sources.snapshot import Snapshot
-from stowage.sources.versions import Layer, SideFolder, Step
+from stowage.sources.snapshot import PARTITION, Snapshot, partition_name
+from stowage.sources.versions import SideFolder, Step
 
 SIDE_OPTIONS = parquet.LARGE_VALUE_OPTIONS | {
     # Values are unique and never filtered on, so dictionaries and statistics would only cost time.
@@ -33,8 +34,19 @@ SIDE_OPTIONS = parquet.LARGE_VALUE_OPTIONS | {
 }
 
 
-class LayerWriter:
-    """Writes one layer into new folders of a table. Readers see none of it until it is committed."""
+class Written(NamedTuple):
+    """The new folders of base rows and of moved values, and the number of those rows."""
+
+    parts: tuple[str, ...]
+    values: tuple[SideFolder, ...]
+    n_rows: int
+
+
+NOTHING = Written((), (), 0)
+
+
+class Writer:
+    """Writes rows into new folders of a table. Readers see none of them until they are committed."""
 
     def __init__(self, table: Snapshot, step: Step | None = None):
         self._table = table
@@ -42,21 +54,27 @@ class LayerWriter:
 
     def write_rows(
         self, rows: DataFrame, shared: Shared, fill: Mapping[str, Column] | None = None, n_files: int | None = None
-    ) -> Layer:
+    ) -> Written:
         """Write ``rows`` in the table's order. The constants in ``fill`` are added after the sort, not shuffled."""
         spec = self._table.spec
-        if fill:
-            base = base_rows(parquet.clustered(rows, spec.order, n_files).withColumns(fill), spec, self._write_id)
+        if fill and spec.mentioned_in(*spec.partition_by).isdisjoint(fill):
+            base = base_rows(self._arranged(rows, n_files).withColumns(fill), spec, self._write_id)
             unknown = [field.name for field in spec.movable if ref_of(field.name) not in fill]
-            return self._write(rows.withColumns(fill), base, shared, supersedes=False, seldom_moved=unknown)
-        base = parquet.clustered(base_rows(rows, spec, self._write_id), spec.order, n_files)
-        return self._write(rows, base, shared, supersedes=False)
+            return self._write(rows.withColumns(fill), base, shared, seldom_moved=unknown)
+        rows = rows.withColumns(fill) if fill else rows
+        return self._write(rows, self._arranged(base_rows(rows, spec, self._write_id), n_files), shared)
 
-    def write_changes(self, rows: DataFrame, shared: Shared) -> Layer:
-        """Write rows that supersede others. They are gathered into full files, but not worth a global sort."""
+    def write_beside(self, kept: DataFrame, rows: DataFrame, shared: Shared) -> Written:
+        """Write the base rows that are ``kept`` from replaced files as they are, together with new ``rows``.
+
+        A partition is sorted afresh as a whole. In a table without partitions the kept rows are not shuffled.
+        """
         spec = self._table.spec
-        base = base_rows(rows, spec, self._write_id).hint("rebalance", *spec.key)
-        return self._write(rows, base.sortWithinPartitions(*spec.order or spec.key), shared, supersedes=True)
+        new = base_rows(rows, spec, self._write_id)
+        if spec.partition_by:
+            return self._write(rows, self._arranged(kept.unionByName(new)), shared)
+        base = kept.unionByName(new.hint("rebalance", *spec.key))
+        return self._write(rows, base.sortWithinPartitions(*spec.order) if spec.order else base, shared)
 
     def write_values(self, rows: DataFrame, shared: Shared) -> tuple[SideFolder, ...]:
         """Store each distinct moved value once, unless a finished earlier attempt has it already."""
@@ -68,26 +86,41 @@ class LayerWriter:
         values = values.dropDuplicates(["column_name", "sha256"])
 
         folders = []
-        for attempt in self._side_folder.names():
-            if (self._side_folder / attempt / "_SUCCESS").exists():
+        for name in self._side_folder.names():
+            if (self._side_folder / name / "_SUCCESS").exists():
                 reader = self._table.spark.read.schema(f"{SIDE_SCHEMA}, column_name string")
-                stored = reader.parquet((self._side_folder / attempt).path)
-                folders += self._described(attempt, stored.agg(*self._sizes()).first().asDict())
+                stored = reader.parquet((self._side_folder / name).path)
+                folders += self._described(name.removeprefix("attempt="), stored.agg(*self._sizes()).first().asDict())
                 values = values.join(stored.select("column_name", "sha256"), ["column_name", "sha256"], "left_anti")
 
+        prefix_bits = self._table.spec.placement.prefix_bits
+        values = values.withColumn("prefix", digest_prefix(prefix_bits))
+        if prefix_bits:
+            # This comes after the copies are gone, as a much shared value would otherwise flood its partition.
+            values = values.hint("rebalance", "column_name", "prefix")
+
         attempt, written = _new_id(), Observation()
         (
             values.withColumns({"stored_in": F.lit(self._write_id), "bytes": byte_length("value")})
             .observe(written, *self._sizes())
+            .sortWithinPartitions("column_name", "prefix", "sha256")
             .write.options(**SIDE_OPTIONS)
-            .partitionBy("column_name")
-            .parquet((self._side_folder / attempt).path)
+            .partitionBy("column_name", "prefix")
+            .parquet((self._side_folder / f"attempt={attempt}").path)
         )
         return (*folders, *self._described(attempt, written.get))
 
+    def _arranged(self, rows: DataFrame, n_files: int | None = None) -> DataFrame:
+        """Sort by partition and order. Ranges of both together spread a large partition over many tasks."""
+        spec = self._table.spec
+        if not spec.partition_by:
+            return parquet.clustered(rows, spec.order, n_files)
+        named = rows.withColumn(PARTITION, partition_name(spec.partition_by))
+        return parquet.clustered(named, [PARTITION, *(spec.order or spec.key)], n_files)
+
     @property
     def _side_folder(self) -> Location:
-        return Location(self._table.spark, f"{self._table.side_path}/{self._write_id}")
+        return Location(self._table.spark, f"{self._table.side_path}/write_id={self._write_id}")
 
     def _sizes(self) -> list[Column]:
         """For each column, an aggregate of the number and the bytes of its values."""
@@ -97,9 +130,7 @@ class LayerWriter:
     def _described(self, attempt: str, sizes: Mapping[str, Row]) -> list[SideFolder]:
         return [SideFolder(name, self._write_id, attempt, *size) for name, size in sizes.items() if size[0]]
 
-    def _write(
-        self, rows: DataFrame, base: DataFrame, shared: Shared, supersedes: bool, seldom_moved: Sequence[str] = ()
-    ) -> Layer:
+    def _write(self, rows: DataFrame, base: DataFrame, shared: Shared, seldom_moved: Sequence[str] = ()) -> Written:
         """Write base rows and values at the same time, unless new values can only be in ``seldom_moved`` columns.
 
         Then the base rows go first, and show whether ``rows`` need to be read again for values at all.
@@ -112,7 +143,9 @@ class LayerWriter:
             F.bool_or(self._is_stray()).alias("strays"),
             F.count(F.coalesce(*map(ref_of, seldom_moved), F.lit(None))).alias("n_moved"),
         )
-        write_base = partial(base.write.options(**parquet.LARGE_VALUE_OPTIONS).parquet, destination.path)
+        by = [PARTITION] if self._table.spec.partition_by else None
+        writer = base.write.options(**parquet.LARGE_VALUE_OPTIONS)
+        write_base = partial(writer.parquet, destination.path, partitionBy=by)
         if seldom_moved:
             write_base()
             any_moved = written.get["n_moved"] > 0
@@ -121,8 +154,10 @@ class LayerWriter:
             values, _ = together(spark, lambda: self.write_values(rows, shared), write_base)
         if written.get["strays"]:
             raise ValueError("the rows refer to values that this table does not hold; detach them from their own table")
-        n_bytes = destination.n_bytes() + (self._side_folder.n_bytes() if values else 0)
-        return Layer(folder, values, written.get["n_rows"], n_bytes, supersedes)
+        if not written.get["n_rows"]:
+            return NOTHING
+        parts = (f"{folder}/{name}" for name in filter(parquet.is_data, destination.names())) if by else [folder]
+        return Written(tuple(parts), values, written.get["n_rows"])
 
     def _is_stray(self) -> Column:
         """Whether a base row refers to a write that is neither this one nor part of the table."""

@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame
 ROW_BUDGET = 8060
 REF_BYTES = 24
 
+MAX_PREFIX_BITS = 20
+
+# Spark's collation that ignores case, by Unicode's rules, and trailing spaces. Accents and other spaces matter.
+IGNORE_CASE_AND_PADDING = "UTF8_LCASE_RTRIM"
+
 # Logical width of the fixed-size types. Such a column counts in full even when it is null.
 TYPE_BYTES = {
     "boolean": 1,
@@ -49,11 +54,19 @@ class Placement:
     With ``large_apart``, every non-null value of an unbounded column leaves, however small.
     Then, while the row is wider than ``budget``, its longest remaining value leaves. A budget
     of None sets no limit. Each value that leaves is replaced by ``ref_bytes`` of reference.
+
+    The side table is partitioned by write, and by the first ``prefix_bits`` of each value's digest. A read of
+    some rows opens only the partitions with their values. Choose the bits so that a partition fills one file.
     """
 
     budget: int | None = ROW_BUDGET
     large_apart: bool = False
     ref_bytes: int = REF_BYTES
+    prefix_bits: int = 0
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.prefix_bits <= MAX_PREFIX_BITS:
+            raise ValueError(f"a side table is partitioned by 0 to {MAX_PREFIX_BITS} bits")
 
 
 INLINE = Placement(budget=None)
@@ -71,6 +84,9 @@ class Field:
     or "large". ``default`` and ``computed`` are SQL expressions; a computed column is not stored
     but worked out from the others whenever the table is read. A ``bookkeeping`` column is stored
     with the row but is no part of it: it adds nothing to the row's width and never moves.
+
+    A text column with a ``collation`` keeps its spelling, but filters, joins, groups and key checks
+    compare it by that rule. ``width`` is what a number counts for if it is stored wider than it was declared.
     """
 
     name: str
@@ -79,12 +95,18 @@ class Field:
     default: str | None = None
     computed: str | None = None
     bookkeeping: bool = False
+    collation: str | None = None
+    width: int | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "name", identifier(self.name))
         object.__setattr__(self, "type", self.type.lower().replace(" ", ""))
         if self._kind == self.type and self.type not in (*TYPE_BYTES, *_UNBOUNDED_TYPES):
             raise ValueError(f"column {self.name} has the unsupported type {self.type}")
+        if self.collation:
+            object.__setattr__(self, "collation", identifier(self.collation).upper())
+            if self._kind not in ("char", "varchar", "string"):
+                raise ValueError(f"column {self.name} holds no text, so it can have no collation")
 
     @property
     def _kind(self) -> str:
@@ -105,6 +127,8 @@ class Field:
         """The width that every value of the column has, or None if it varies."""
         if self.bookkeeping:
             return 0
+        if self.width is not None:
+            return self.width
         if self._kind == "decimal":
             return 8 if self._size <= MONEY_PRECISION else 16
         return self._size if self._kind == "char" else TYPE_BYTES.get(self.type)
@@ -115,6 +139,8 @@ class Field:
 
     @property
     def stored_type(self) -> str:
+        if self.collation:
+            return f"string collate {self.collation}"
         return self.type if self.max_bytes is None else "string"
 
 
@@ -138,6 +164,11 @@ class TableSpec:
     ``key`` identifies a row. ``order`` is the order in which each write stores its rows, so that
     filters on those columns skip files; leave it empty to store rows as they come. An ``enforced``
     table refuses a write in which any row breaks a not-null rule or a declared width.
+
+    A versioned table can have ``partition_by``: integer SQL expressions over columns of the key or the order,
+    such as ``id DIV 50000``. A change then rewrites and sorts just the partitions that it touches, and a key check
+    opens just those that its keys fall in. A catalog table can have ``buckets`` instead: it is hashed and sorted
+    by its key, so that key checks and joins on the key do not shuffle it.
     """
 
     fields: tuple[Field, ...]
@@ -146,6 +177,8 @@ class TableSpec:
     placement: Placement = INLINE
     identity: Identity | None = None
     enforced: bool = False
+    partition_by: tuple[str, ...] = ()
+    buckets: int = 0
 
     def __post_init__(self) -> None:
         if len(set(self.names)) < len(self.names):
@@ -153,11 +186,16 @@ class TableSpec:
         numbered = [self.identity.column] if self.identity else []
         if unknown := {*self.key, *self.order, *numbered} - set(self.stored_names):
             raise ValueError(f"{sorted(unknown)} are not stored columns of the table")
+        if loose := self.mentioned_in(*self.partition_by) - {*self.key, *self.order}:
+            raise ValueError(f"{sorted(loose)} must be in the key or the order to partition by them")
+        if self.buckets and not self.key:
+            raise ValueError("a table needs a key to be bucketed by")
 
     @classmethod
     def like(cls, rows: DataFrame, **options) -> TableSpec:
         """Take the columns and types from ``rows``, without reading any of them."""
-        return cls(tuple(Field(name, type_name) for name, type_name in rows.dtypes), **options)
+        types = ((name, *type_name.partition(" collate ")) for name, type_name in rows.dtypes)
+        return cls(tuple(Field(name, kind, collation=rule or None) for name, kind, _, rule in types), **options)
 
     @classmethod
     def from_dict(cls, saved: dict) -> TableSpec:
@@ -167,7 +205,9 @@ class TableSpec:
             tuple(saved["order"]),
             Placement(**saved["placement"]),
             saved["identity"] and Identity(**saved["identity"]),
-            saved.get("enforced", False),
+            saved["enforced"],
+            tuple(saved["partition_by"]),
+            saved["buckets"],
         )
 
     def __getitem__(self, name: str) -> Field:
@@ -187,8 +227,11 @@ class TableSpec:
 
     def inputs_of(self, names: Iterable[str]) -> set[str]:
         """The stored columns that the computed ones among ``names`` mention."""
-        formulas = " ".join(self[name].computed or "" for name in names)
-        return set(re.findall(r"\w+", formulas.lower())) & set(self.stored_names)
+        return self.mentioned_in(*(self[name].computed or "" for name in names))
+
+    def mentioned_in(self, *expressions: str) -> set[str]:
+        """The stored columns that SQL ``expressions`` mention."""
+        return set(re.findall(r"\w+", " ".join(expressions).lower())) & set(self.stored_names)
 
     @cached_property
     def names(self) -> tuple[str, ...]:

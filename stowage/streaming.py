@@ -3,6 +3,7 @@
 import math
 import threading
 from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,11 @@ from stowage.sources.location import Location
 from stowage.sources.versions import NumberedRecords
 from stowage.spec import identifier
 
-DELIVERY_INTERVAL = "5 seconds"
+DELIVERY_SECONDS = 5
+DELIVERY_INTERVAL = f"{DELIVERY_SECONDS} seconds"
+
+# Every delivery adds small files, and a table has one writer, so the stream itself merges them at this interval.
+DELIVERIES_PER_MERGE = 32
 
 # For state that grows with the feed: keep it on disk, and checkpoint only what changed.
 DISK_STATE = {
@@ -103,8 +108,20 @@ class StreamSession:
 
 def running_session(spark: SparkSession, name: str) -> StreamingQuery | None:
     """The running query of that name, if there is one."""
+    return next((query for query in _running(spark) if (query.name or "").lower() == name.lower()), None)
+
+
+def list_sessions(spark: SparkSession) -> DataFrame:
+    """The ``session_name``, ``run_id`` and ``status`` of every stream that is running now, as ``listed_at``."""
+    now = F.lit(datetime.now(UTC))
+    rows = (F.struct(*map(F.lit, (query.name, query.runId, query.status["message"])), now) for query in _running(spark))
+    row_type = "struct<session_name string, run_id string, status string, listed_at timestamp>"
+    return spark.tvf.inline(F.array(*rows).cast(f"array<{row_type}>"))
+
+
+def _running(spark: SparkSession) -> list[StreamingQuery]:
     queries = (*_STARTED.values(), *spark.streams.active)
-    return next((query for query in queries if query.isActive and (query.name or "").lower() == name.lower()), None)
+    return list({query.runId: query for query in queries if query.isActive}.values())
 
 
 def stop_session(spark: SparkSession, name: str) -> None:

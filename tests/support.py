@@ -67,6 +67,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(result: DataFrame, column: str) -> int:
+    """Run ``result``, and count the files that its scans of ``column`` were left with after all pruning."""
+
+    def count(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return step.metrics().apply("numFiles").value() * (column in step.requiredSchema().fieldNames())
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return count(step.executedPlan() if kind == "AdaptiveSparkPlanExec" else step.plan())
+        return sum(count(step.children().apply(n)) for n in range(step.children().size()))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 def largest_partition_share(result: DataFrame) -> float:
     per_task = result.withColumn("task", F.spark_partition_id()).groupBy("task").count()
     sizes = [size for _, size in per_task.collect()]

@@ -5,15 +5,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from stowage import Field, Identity, Namespace, TableSpec
+from stowage import Field, Identity, Namespace, Table, TableSpec
 from stowage.functions import byte_length
-from stowage.model import KEY, LOGO, MASTER, MASTER_WITH_LOGO, SCHEMAS
+from stowage.model import KEY, LOGO, MASTER, MASTER_WITH_LOGO, RUN_LOG, SCHEMAS
 from stowage.operators.constraints import KeyViolation
-from stowage.operators.updates import append_with_identity, insert_values, not_yet_loaded
-from stowage.plans.loads import Loader, location_usage
+from stowage.operators.updates import append_with_identity, insert_values, not_yet_loaded, only_if
+from stowage.plans.loads import Loader, load_once, location_usage
 from stowage.scratch import unique_name
 from stowage.spec import LARGE_ONLY
-from tests.support import frame, rows_of
+from tests.support import counting_rows, frame, rows_of
 
 NOTES = TableSpec(
     (Field("id", "bigint"), Field("title", "string", default="'untitled'"), Field("seen", "timestamp_ntz")),
@@ -117,3 +117,35 @@ def test_a_table_is_found_again_when_the_catalog_has_forgotten_it(spark, namespa
     table.append(spark.range(5, 6))
     spark.sql(f"DROP TABLE {table.name}")
     assert rows_of(namespace.catalog_table("notes", NOTES).read(["id"])) == [(5,)]
+
+
+@pytest.mark.parametrize("is_open", [True, False])
+def test_a_guard_is_decided_in_the_plan_and_a_closed_one_reads_no_row(spark, tmp_path, is_open):
+    spark.range(10_000).selectExpr("nullif(id, 5) AS id").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.schema("id bigint").parquet(f"{tmp_path}/rows")
+    with counting_rows(spark) as planning:
+        guarded = only_if(rows, ~spark.range(3).where(F.col("id") == (7 if is_open else 1)).exists())
+    with counting_rows(spark) as running:
+        guarded.write.parquet(f"{tmp_path}/loaded")
+    assert planning["read"] == 0 and (running["read"] > 100) == is_open
+    assert spark.read.parquet(f"{tmp_path}/loaded").count() == 10_000 * is_open
+
+
+def test_a_scheduled_load_goes_by_position_and_runs_once_even_after_a_stop(spark, namespace, monkeypatch):
+    target = namespace.versioned_table("pairs", TableSpec((Field("a", "int"), Field("b", "int"))))
+    log, noon = namespace.versioned_table("runs", RUN_LOG), datetime(2025, 3, 3, 12)
+    unfinished = [(1, "fill", 0, noon, None), (2, "fill", 0, noon, datetime(2025, 3, 3)), (7, "Fill ", 0, noon, noon)]
+    log.append(frame(spark, SCHEMAS["load_runs"], unfinished))
+    rows = frame(spark, "b int, a int", [(1, 2)])
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(log, "append", lambda *_, **__: 1 / 0)
+        load_once(target, log, "fill", rows)
+    assert load_once(Table(spark, target.path), log, "fill", rows)
+
+    versions = target.snapshot().version, log.snapshot().version
+    assert not load_once(target, log, "fill", rows) and not load_once(target, log, "Fill ", rows)
+    assert versions == (target.snapshot().version, log.snapshot().version) and rows_of(target.read()) == [(1, 2)]
+    assert load_once(target, log, "again", rows)
+    logged = log.read().where("id > 7 AND end_date >= start_date").select("id", "name", "rows_written")
+    assert rows_of(logged) == [(8, "fill", None), (9, "again", 1)]

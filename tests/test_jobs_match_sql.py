@@ -52,10 +52,10 @@ def refusing_bad_plans(owner: type, action: str):
     """Make an action fail if its plan has a cross join or evaluates Python row by row."""
     run = getattr(owner, action)
 
-    def guarded(subject, *arguments):
+    def guarded(subject, *arguments, **options):
         plan = plan_of(subject._df if isinstance(subject, DataFrameWriter) else subject)
         assert [step for step in NEVER_PLANNED if step in plan] == []
-        return run(subject, *arguments)
+        return run(subject, *arguments, **options)
 
     return patch.object(owner, action, guarded)
 

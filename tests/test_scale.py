@@ -57,7 +57,7 @@ def test_rows_without_a_reference_pass_through_no_shuffle(spark, tmp_path, like_
     assert whole == rows_of(rows) and 100 <= counts["shuffled"] < 500
 
 
-def test_a_read_of_updated_layers_ranks_nothing_and_filters_every_scan(spark, tmp_path):
+def test_a_read_of_an_updated_table_is_one_filtered_scan(spark, tmp_path):
     table = Table.create(spark, str(tmp_path), PICTURES.with_fields(Field("mark", "int")).but(placement=INLINE))
     writes = [(table.append, 0), (table.upsert, 3), (table.append, 10), (table.upsert, 12)]
     for mark, (write, start) in enumerate(writes):
@@ -65,14 +65,14 @@ def test_a_read_of_updated_layers_ranks_nothing_and_filters_every_scan(spark, tm
     filtered = table.read(["id", "mark"]).where(F.col("mark") < 3)
     plan = plan_of(filtered)
     row_scans = [step for step in plan.splitlines() if "FileScan" in step and "mark:int" in step]
-    assert len(row_scans) == 3 and all("LessThan(mark,3)" in scan for scan in row_scans)
-    assert "Window" not in plan and "Exchange hash" not in plan and plan.count("FileScan") == 5
+    assert len(row_scans) == 1 and all("LessThan(mark,3)" in scan for scan in row_scans)
+    assert "Join" not in plan and "Exchange" not in plan and plan.count("FileScan") == 1
     assert rows_of(filtered) == [(0, 0), (1, 0), (2, 0), *((key, 1) for key in range(3, 8)), (10, 2), (11, 2)]
     assert all("EqualTo(id,4)" in step for step in plan_of(table.snapshot().find(4)).splitlines() if "FileScan" in step)
 
 
 def assert_shuffles_stay_flat(spark, deliver) -> None:
-    """Over 20 equal deliveries in time order. Medians leave out the delivery that merges layers."""
+    """Over 20 equal deliveries in time order."""
     shuffled = []
     for delivery in range(20):
         moment = F.lit("2025-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs="id")

@@ -18,7 +18,6 @@ from stowage.plans.layout import datasets_of, list_files, locate_rows, read_foot
 from stowage.plans.upkeep import audit_references, compact_small_files
 from stowage.sources import parquet
 from stowage.sources import snapshot as snapshot_module
-from stowage.sources import table as table_module
 from stowage.sources.versions import Step
 from stowage.spec import INLINE, LARGE_ONLY
 from tests.support import frame, plan_of, rows_of
@@ -105,7 +104,9 @@ def test_a_few_keys_are_joined_from_only_the_files_that_hold_them(spark, table,
     stored = table.upsert(frame(spark, "id bigint, note string", [(1, "new"), (2, None)]), delete=F.isnull("note"))
     joined = stored.join_base(measured(spark.range(-1, 3)))
     assert rows_of(joined.select("id", "note")) == [(0, None), (1, "new")]
-    assert sum(file.name in plan_of(joined) for file in data_files(stored.base_folders[0])) == 1
+    homes = stored.base.where("id < 3").select("_metadata.file_name").distinct()
+    assert sorted((Path(file).name,) for file in joined.inputFiles()) == rows_of(homes)
+    assert len(joined.inputFiles()) == 2 and len(stored.base.inputFiles()) > 8
 
 
 def test_omitted_columns_get_their_default_and_explicit_nulls_stay(spark, table):
@@ -205,40 +206,49 @@ def test_truncate_keeps_the_definition_and_drop_deletes_no_file(spark, table, ro
     assert Table.open_or_create(spark, table.path, SPEC.select("id")).read().columns == ["id"]
 
 
-def test_retired_folders_are_those_that_no_kept_version_reads(table, rows):
+def test_retired_paths_are_those_that_no_kept_version_reads(table, rows):
     first = table.append(rows)
     second = table.overwrite(first.base.where("id > 4"))
-    assert table.retired_folders() == first.base_folders
+    assert table.retired_paths() == first.base_paths
     table.compact()
-    assert table.retired_folders(keep_versions=2) == first.base_folders
+    assert table.retired_paths(keep_versions=2) == first.base_paths
     old_values = [folder for folders in first.side_folders.values() for folder in folders]
-    assert table.retired_folders() == sorted([*first.base_folders, *second.base_folders, *old_values])
+    assert table.retired_paths() == sorted([*first.base_paths, *second.base_paths, *old_values])
 
 
-def test_random_changes_match_a_dictionary_while_layers_are_merged(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_LAYERS", 3)
+def test_an_upsert_replaces_and_retires_only_the_file_that_held_its_key(spark, tmp_path, like_a_cluster):
+    table = Table.create(spark, str(tmp_path / "a folder with ä, + and %20"), SPEC)
+    before = table.append(spark.range(800))
+    after = table.upsert(frame(spark, "id bigint, note string", [(1, "new")]))
+    assert len(set(before.base.inputFiles()) - set(after.base.inputFiles())) == len(table.retired_paths()) == 1
+    assert table.erase_retired() == []
+    assert rows_of(Table(spark, table.path).read()) == [(n, "new" if n == 1 else None, b"\0") for n in range(800)]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("id DIV 250", "pmod(id, 2)")], ids=["unpartitioned", "partitioned"])
+def test_random_changes_match_a_dictionary_while_small_files_are_merged(spark, tmp_path, partition_by):
+    table = Table.create(spark, str(tmp_path), SPEC.but(partition_by=partition_by))
     dice = random.Random(1)
 
     def row(key):
         return (key, dice.choice([None, "n", "n" * 150]), dice.choice([None, b"s" * 150, dice.randbytes(3000)]))
 
     expected = {key: row(key) for key in range(1000)}
-    bulk = table.append(frame(spark, SPEC.ddl, list(expected.values()))).version.layers[0]
+    table.append(frame(spark, SPEC.ddl, list(expected.values())))
     for turn in range(9):
         if turn % 3 == 2:
             added = {key: row(key) for key in range(-5, 12) if key not in expected}
             table.append(frame(spark, SPEC.ddl, list(added.values())))
+            assert len(table.merge_small_files().version.parts) == (8 if partition_by else 1)
             expected |= added
         else:
             changed = {key: row(key) for key in dice.sample(range(-5, 12), 8)}
             table.upsert(frame(spark, SPEC.ddl, list(changed.values())), delete=F.col("note").isNull())
             expected = {key: new for key, new in (expected | changed).items() if key not in changed or new[1]}
         assert rows_of(table.read()) == sorted(expected.values(), key=lambda row: row[0])
-        assert len(table.snapshot().version.layers) <= 3
-    assert table.snapshot().version.layers[0] == bulk
 
     compacted = table.compact()
-    assert compacted.n_stored_rows == len(expected)
+    assert compacted.version.n_written == len(expected)
     assert rows_of(compacted.read()) == sorted(expected.values(), key=lambda row: row[0])
     assert rows_of(audit_references(compacted).select("n_dangling", "n_corrupt", "n_unused")) == [(0, 0, 0)] * 2
 
@@ -272,10 +282,10 @@ def test_small_files_are_compacted_into_fewer_ordered_ones(spark, tmp_path):
     assert len({(row.id, row.file_no) for row in located}) == 100
 
 
-def test_positions_are_refused_while_files_hold_superseded_rows(table, rows):
+def test_every_row_has_one_position_after_an_update(table, rows):
     table.append(rows)
-    with pytest.raises(ValueError, match="compact"):
-        locate_rows(table.upsert(rows.where("id = 1")))
+    located = locate_rows(table.upsert(rows.where("id = 1")))
+    assert rows_of(located.select("id", "row_no")) == [(key, key) for key, _, _ in ROWS]
 
 
 def test_footers_can_be_read_through_a_given_file_system(spark, table, rows):

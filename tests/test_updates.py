@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from stowage import Field, Placement, Table, TableSpec
 from stowage.model import CUSTOMERS, KEY, LOGO, NATION, OMITTED, SCHEMAS, STAMPED_CUSTOMERS
+from stowage.operators.copies import build_covering_copy
 from stowage.operators.updates import (
     MAX_LITERAL_BYTES,
-    build_covering_copy,
     changes_between,
     pick_payload,
     update_by_key,
@@ -42,10 +42,11 @@ def test_assignments_see_the_old_row_with_its_moved_values(table):
     assert rows_of(updated.read()) == [(1, LONG, "x", PICTURE), *ROWS[1:]]
 
 
-def test_an_update_writes_only_matching_rows_and_only_the_values_it_sets(table):
+def test_an_update_writes_only_the_files_with_matching_rows_and_only_the_values_it_sets(spark, table):
+    before = table.append(spark.range(10, 500))
     updated = update_where(table, F.col("id") == 1, {"b": F.lit(LONG.upper())}, reads=())
-    added = updated.version.layers[-1]
-    assert added.n_rows == 1 and [folder.column for folder in added.values] == ["b"]
+    added = updated.version.values[len(before.version.values) :]
+    assert updated.version.n_written == 1 and [folder.column for folder in added] == ["b"]
     assert rows_of(updated.find(1)) == [(1, "x", LONG.upper(), PICTURE)]
 
 
@@ -108,7 +109,7 @@ def test_a_backlog_may_be_applied_in_parts_in_any_order_and_again(spark, awkward
     for part in ("update_id >= 1000", "update_id < 1000"):
         applied = apply_backlog(table, updates.where(part), lookup)
     assert_matches_sql(winning_updates(applied), awkward_dir, updates_sql.APPLY_PAYLOAD_UPDATES)
-    assert apply_backlog(table, updates, lookup).version.layers == applied.version.layers
+    assert apply_backlog(table, updates, lookup).version == applied.version
 
 
 def test_a_validated_append_keeps_stored_rows_and_quarantines_each_refusal_once(spark, awkward_dir, tmp_path):

@@ -67,7 +67,7 @@ def test_a_table_placed_afresh_has_the_tiers_that_were_forecast(spark, awkward_d
 
 def test_a_purge_leaves_no_file_with_a_deleted_row_or_a_freed_value(spark, table, tmp_path):
     purged = table.purge(spark.range(3, 5))
-    assert Table(spark, table.path).erase_retired() == table.retired_folders() != []
+    assert Table(spark, table.path).erase_retired() == table.retired_paths() != []
     assert rows_of(table.snapshot(2).read()) == ROWS
     assert table.erase_retired() == []
 
