@@ -7,6 +7,7 @@ from stowage.model import SCHEMAS, UPDATE_NAME
 from stowage.operators.joins import lookup_join
 from stowage.operators.ordering import climb, number_rows
 from stowage.scratch import materialize, new_folder
+from stowage.spec import identifier
 
 # Log vocabulary: the context and the operation that carry no change, and the record that opens a transaction.
 NO_CONTEXT, SYSTEM_MARKER, BEGIN = "LCX_NULL", "LOP_INSYSXACT", "LOP_BEGIN_XACT"
@@ -17,6 +18,16 @@ POSITION_CHARS = 5
 # The slot number of a record that changes a page as a whole.
 WHOLE_PAGE = -1
 
+# A table function that decodes a sequence number: three hex numbers with colons between them, and perhaps spaces
+# after them. Any other text gives one row of nulls.
+DECODER = r"""
+    CREATE FUNCTION IF NOT EXISTS decode_lsn(address STRING)
+    RETURNS TABLE (log_file BIGINT, block_no BIGINT, position INT)
+    RETURN SELECT bigint(conv(substr(digits, 1, 8), 16, 10)),
+                  bigint(conv(substr(digits, 10, 8), 16, 10)),
+                  int(conv(substr(digits, 19, 4), 16, 10))
+           FROM (SELECT if(address RLIKE r'(?i)\A[0-9a-f]{8}:[0-9a-f]{8}:[0-9a-f]{4} *\z', address, NULL) AS digits)"""
+
 
 def is_change() -> Column:
     """True for a record that is not noise. One without a context is noise too."""
@@ -142,3 +153,33 @@ def nested_transaction_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "own_bytes",
         F.col("total").alias("total_bytes"),
     )
+
+
+def log_block_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each log block holds, how many transactions share it, and how many of its positions have no record.
+
+    Records whose sequence number cannot be decoded form one further row, without an address.
+    """
+    log = spark.read.schema(SCHEMAS["log_records"]).parquet(f"{data_dir}/log_records.parquet")
+    return (
+        with_addresses(log, "current_lsn")
+        .groupBy("log_file", "block_no")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.sum("log_record_length").alias("log_bytes"),
+            F.count_distinct("transaction_id").alias("n_transactions"),
+            F.max("position").alias("last_position"),
+            (F.max("position") - F.count_distinct(F.nullifzero("position"))).alias("n_missing"),
+        )
+    )
+
+
+def with_addresses(rows: DataFrame, column: str) -> DataFrame:
+    """Join each row with the ``log_file``, ``block_no`` and ``position`` that its ``column`` spells.
+
+    This leaves the `DECODER` in the current namespace, where any session can apply it to any table, as in
+    ``FROM log, LATERAL decode_lsn(current_lsn)``. Spark decorrelates that join into a projection.
+    """
+    spark = rows.sparkSession
+    spark.sql(DECODER)
+    return spark.sql(f"SELECT * FROM {{rows}} records, LATERAL decode_lsn(records.{identifier(column)})", rows=rows)

@@ -56,3 +56,14 @@ NESTED_TRANSACTION_ROLLUP = """
     ), totals AS (SELECT ancestor, sum(own_bytes)::BIGINT AS total_bytes FROM ancestry GROUP BY ancestor)
     SELECT roots.transaction_id, root_id, depth, transaction_name AS root_name, own_bytes, total_bytes
     FROM roots JOIN totals ON ancestor = roots.transaction_id LEFT JOIN begins ON begins.transaction_id = root_id"""
+
+LOG_BLOCK_AUDIT = """
+    WITH decoded AS (
+        SELECT *, regexp_extract(current_lsn, '^([0-9a-f]{8}:[0-9a-f]{8}:[0-9a-f]{4}) *$', 1, 'i') AS digits,
+               [('0x' || part)::BIGINT FOR part IN string_split(nullif(digits, ''), ':')] AS address
+        FROM log_records
+    )
+    SELECT address[1] AS log_file, address[2] AS block_no, count(*) AS n_records,
+           sum(log_record_length)::BIGINT AS log_bytes, count(DISTINCT transaction_id) AS n_transactions,
+           max(address[3])::INT AS last_position, last_position - count(DISTINCT nullif(address[3], 0)) AS n_missing
+    FROM decoded GROUP BY 1, 2"""

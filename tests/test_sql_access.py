@@ -1,13 +1,32 @@
-"""Ordinary SQL gives the same answers on a split and updated table as on the plain rows."""
+"""Ordinary SQL, in any session, gives the same answers on a split and updated table as on the plain rows."""
+
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
 
-from stowage import Table
+from stowage import Field, Namespace, Table, TableSpec
 from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO
 from stowage.operators.updates import update_where
+from stowage.plans import logs_sql
+from stowage.plans.logs import log_block_audit, with_addresses
 from stowage.plans.reads import sql_by_name
-from tests.support import assert_matches_sql, read_input, rows_of, working_copy
+from stowage.scratch import unique_name
+from stowage.spec import LARGE_ONLY
+from tests.datasets import write_tables
+from tests.support import (
+    assert_matches_sql,
+    cluster_conditions,
+    frame,
+    largest_partition_share,
+    plan_of,
+    read_input,
+    rows_of,
+    settings,
+    working_copy,
+)
+
+PICTURES = TableSpec((Field("id", "bigint"), Field("value", "binary")), key=("id",), placement=LARGE_ONLY)
 
 QUERIES = {
     "range and remainder": "SELECT c.* FROM stored_customers c WHERE c_custkey <= 20 AND c_custkey % 2 = 0",
@@ -30,15 +49,16 @@ QUERIES = {
 }
 
 
-@pytest.fixture(scope="module")
-def views(spark, awkward_dir):
+@pytest.fixture(scope="module", params=[nullcontext, cluster_conditions], ids=["small sides", "large sides"])
+def views(request, spark, awkward_dir):
     table = working_copy(spark, awkward_dir)
     table.expose("stored_customers")
-    update_where(table, F.col(KEY) > 30, {COMMENT: F.col(COMMENT)})
+    with request.param(spark):
+        update_where(table, F.col(KEY) > 30, {COMMENT: F.col(COMMENT)})
     read_input(spark, awkward_dir, "blob_data").createTempView("blob_data")
     yield
-    for name in ("stored_customers", "blob_data"):
-        spark.catalog.dropTempView(name)
+    table.drop()
+    spark.catalog.dropTempView("blob_data")
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -46,13 +66,84 @@ def test_sql_does_not_notice_the_layout(spark, awkward_dir, views, name):
     assert_matches_sql(spark.sql(QUERIES[name]), awkward_dir, QUERIES[name])
 
 
-def test_a_name_follows_commits_reaches_new_sessions_and_has_a_narrow_twin(spark, awkward_dir, tmp_path):
+def test_a_query_scans_only_the_side_tables_of_its_columns(spark, views):
+    narrow = plan_of(spark.sql("SELECT c_custkey FROM stored_customers WHERE c_nationkey = 7"))
+    assert narrow.count("FileScan") == 1 and "Join" not in narrow and "EqualTo(c_nationkey,7)" in narrow
+    assert not any(LOGO in file for file in spark.sql("SELECT c_comment FROM stored_customers").inputFiles())
+
+
+def test_a_name_reaches_new_sessions_follows_their_commits_and_has_a_narrow_twin(spark, awkward_dir, tmp_path):
     sql_by_name(spark, awkward_dir, home=str(tmp_path))
-    assert spark.table("CUSTOMERS").columns == list(CUSTOMERS.names)
+    assert spark.table("CUSTOMERS").dtypes == read_input(spark, awkward_dir, "stored_customers").dtypes
     assert not any(LOGO in file for file in spark.table("customers_without_logo").inputFiles())
 
     update_where(Table(spark, f"{tmp_path}/customers"), F.col(KEY) == 1, {COMMENT: F.lit("z" * 9000)}, reads=())
     newcomer = spark.newSession()
-    Table(newcomer, f"{tmp_path}/customers").refresh_views()
     for session in (spark, newcomer):
         assert rows_of(session.sql("SELECT c_comment FROM Customers WHERE c_custkey = 1")) == [("z" * 9000,)]
+
+    Table(newcomer, f"{tmp_path}/customers").truncate()
+    assert [spark.table(name).count() for name in ("customers", "customers_without_logo")] == [0, 0]
+    Table.create(newcomer, f"{tmp_path}/customers", CUSTOMERS.select(KEY))
+    assert not spark.catalog.tableExists("customers")
+
+
+def test_a_name_spreads_the_rows_that_share_a_value_or_have_none(spark, tmp_path, like_a_cluster):
+    value = "binary(CASE id % 5 WHEN 0 THEN string(id) WHEN 1 THEN 'stock' WHEN 2 THEN 'stock' END) AS value"
+    rows, table = spark.range(20_000).selectExpr("id", value), Table.create(spark, str(tmp_path), PICTURES)
+    table.append(rows, check_key=False)
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        table.expose("pictures")
+        assert largest_partition_share(spark.table("pictures").where("hash(value) != id")) < 0.1
+    assert rows_of(spark.table("pictures")) == rows_of(rows)
+
+
+def test_a_name_covers_attached_files_and_computed_columns_and_takes_no_one_elses(spark, tmp_path):
+    spec = PICTURES.with_fields(Field("n", "int", computed="len(value)"))
+    table = Table.create(spark, f"{tmp_path}/it's a table", spec)
+    table.expose("mixed")
+    frame(spark, PICTURES.ddl, [(1, b"a")]).write.parquet(f"{tmp_path}/landed")
+    table.attach(f"{tmp_path}/landed")
+    table.append(frame(spark, PICTURES.ddl, [(2, b"bb")]))
+    assert rows_of(spark.table("mixed")) == [(1, b"a", 1), (2, b"bb", 2)]
+
+    spark.sql("CREATE OR REPLACE VIEW mixed AS SELECT 'a view of a user' AS note")
+    with pytest.raises(ValueError, match="taken"):
+        table.expose("mixed")
+    table.drop()
+    assert rows_of(spark.table("mixed")) == [("a view of a user",)]
+
+
+def test_the_space_report_scans_one_table_and_outlives_the_drop_of_another(spark, tmp_path):
+    with Namespace(spark, unique_name("space"), str(tmp_path)) as namespace:
+        for name in ("first", "second"):
+            rows = frame(spark, PICTURES.ddl, [(1, name.encode()), (2, None)])
+            namespace.versioned_table(name, PICTURES).append(rows)
+        namespace.publish()
+        reader = spark.newSession()
+        reader.sql(f"USE {namespace.name}")
+        report = reader.sql("SELECT unit, n_items, total_bytes FROM space_report('SECOND')")
+        assert plan_of(report).count("FileScan") == 1 and all("/second/base/" in file for file in report.inputFiles())
+        assert rows_of(report) == [("IN_ROW", 2, 40), ("LOB", 1, 6), ("ROW_OVERFLOW", 0, 0)]
+        assert reader.sql("SELECT * FROM space_report()").count() == 6
+
+        namespace.drop_table("first")
+        assert rows_of(reader.sql("SELECT DISTINCT table_name FROM space_report()")) == [("second",)]
+    assert not spark.catalog.databaseExists(namespace.name)
+
+
+def test_the_decoder_becomes_a_projection_and_serves_other_sessions(spark, sample_dir):
+    plan = plan_of(with_addresses(read_input(spark, sample_dir, "log_records"), "current_lsn"))
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+    query = "SELECT decoded.* FROM VALUES ('FFFFFFFF:0000001a:0003') other(lsn), LATERAL decode_lsn(lsn) decoded"
+    assert rows_of(spark.newSession().sql(query)) == [(2**32 - 1, 26, 3)]
+
+
+def test_the_block_audit_counts_spellings_once_and_sets_invalid_addresses_apart(spark, tmp_path):
+    block = "0000002a:00000010"
+    valid = [f"{block}:{position}" for position in ("0000", "0001", "000a", "000A", "000a  ")]
+    invalid = [f"{block}:0001\n", f" {block}:0001", f"{block}:001", f"{block}:000g", f"{block}:000١", ""]
+    records = [(lsn, "op", None, n % 3 or None, None, None, 10, *[None] * 3) for n, lsn in enumerate(valid + invalid)]
+    audit = log_block_audit(spark, write_tables(tmp_path, {"log_records": records}))
+    assert rows_of(audit) == [(42, 16, 5, 50, 2, 10, 8), (None, None, 6, 60, 2, None, None)]
+    assert_matches_sql(audit, str(tmp_path), logs_sql.LOG_BLOCK_AUDIT)
