@@ -13,10 +13,10 @@ from pyspark.errors import StreamingQueryException
 
 from stowage import Table
 from stowage.model import SCHEMAS
-from stowage.plans import streams, streams_sql
-from stowage.sources import table as table_module
+from stowage.monitoring import Monitor
+from stowage.plans import health, health_sql, streams, streams_sql
 from stowage.sources.parquet import STREAM_OPTIONS
-from stowage.streaming import DISK_STATE, StreamSession, running_session, session_folder, stop_session
+from stowage.streaming import DISK_STATE, StreamSession, list_sessions, running_session, session_folder, stop_session
 from tests.datasets import awkward_tables, write_table
 from tests.support import assert_matches_sql, rows_of
 
@@ -78,8 +78,8 @@ def live(spark):
 
 @pytest.mark.parametrize("name", INPUTS)
 def test_a_job_resumes_per_portion_and_after_a_crash(spark, awkward_dir, tmp_path, monkeypatch, like_a_cluster, name):
-    """The second run dies after its first commit, and the third merges layers."""
-    monkeypatch.setattr(table_module, "MAX_LAYERS", 2)
+    """The second run dies after its first commit, and the third merges small files."""
+    monkeypatch.setattr(streams, "DELIVERIES_PER_MERGE", 2)
     feed, job, commit = Feed(tmp_path, INPUTS[name]), getattr(streams, name), Table._commit
 
     def commit_then_die(*arguments, **options):
@@ -179,3 +179,46 @@ def test_starting_resumes_and_replacing_starts_over_but_one_name_never_runs_twic
         assert total_after_catching_up(session) == [(first + second,)]
     finally:
         stop_session(spark, "counter")
+
+
+def test_the_monitor_records_every_delivery_across_a_restart_and_notices_a_wrong_target(spark, awkward_dir, tmp_path):
+    feed, names = Feed(tmp_path, "trace_events"), ["db_page_splits", "dblockings", "multiple_file_load"]
+    idle = health.stream_session_monitor(spark, feed.data_dir, home=feed.home)
+    assert rows_of(idle)[0] == ("Multiple_File_Load", 0, 0, 0, True, 0, 0, 0)
+    assert rows_of(spark.read.parquet(f"{feed.home}/running").select("session_name")) == [(name,) for name in names]
+
+    for n_portions in (2, 1):
+        for _ in range(n_portions):
+            feed.deliver()
+        report = health.stream_session_monitor(spark, feed.data_dir, home=feed.home, files_per_delivery=1)
+    assert_matches_sql(report.select(report.columns[:5]), awkward_dir, health_sql.SESSION_COUNTS)
+    deliveries = Table(spark, f"{feed.home}/deliveries").read()
+    assert rows_of(deliveries.select("session_name", "delivery")) == [(name, n) for name in names for n in range(3)]
+    for row in report.collect():
+        delays = [own.delay_ms for own in deliveries.collect() if own.session_name == row.session_name.lower()]
+        assert min(delays) > 0 and row[5:] == (3, max(delays), sum(delay > 5000 for delay in delays))
+    assert list_sessions(spark).isEmpty()
+
+    # A fault made up for the test: the same total, in other buckets.
+    folder = session_folder(spark, "db_page_splits", feed.home)
+    counts = Table(spark, f"{folder}/counts")
+    counts.overwrite(counts.read().selectExpr("file_id + 1 AS file_id", "n_events"))
+    compared = health.compare_saved_counts(spark, folder).first()
+    assert compared.n_events == compared.saved_events and not compared.state_matches
+
+
+def test_a_delay_covers_the_write_to_the_target_and_a_failure_is_raised(spark, tmp_path):
+    feed = Feed(tmp_path, "trace_events")
+    feed.deliver()
+    session = StreamSession(spark, "slow", feed.home, {})
+    events = spark.readStream.schema(SCHEMAS["trace_events"]).parquet(f"{feed.data_dir}/trace_events.parquet")
+    with Monitor(spark, f"{feed.home}/deliveries") as monitor:
+        monitor.start(session, events.writeStream.foreachBatch(lambda *_: time.sleep(1.5))).processAllAvailable()
+    [delivery] = monitor.deliveries().collect()
+    assert delivery.delay_ms >= 1500
+
+    failing = StreamSession(spark, "failing", feed.home, {})
+    with pytest.raises(StreamingQueryException, match="division"), Monitor(spark, f"{feed.home}/deliveries") as monitor:
+        query = monitor.start(failing, events.writeStream.foreachBatch(lambda *_: 1 / 0))
+        while query.isActive:
+            time.sleep(0.05)
