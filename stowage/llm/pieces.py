@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stowage.llm.texts import bounds_of, byte_strings, pack_runs, small_batches, text_bytes
+from stowage.llm.texts import byte_strings, pack_runs, small_batches, text_bytes
 from stowage.llm.tokens import ID_TYPE, WordCache
 
 # The character that stands for a blank in a piece.

@@ -1,4 +1,4 @@
-"""Turn documents into token ids, and pack those into training sequences.
+"""Turn documents into token ids, and back.
 
 Ids travel as binary values of little-endian unsigned 32-bit integers, the form in which a trainer reads
 them. Vocabulary files are read on the driver and broadcast, so executors need no copy.
@@ -8,9 +8,8 @@ import base64
 import heapq
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stowage.llm.repeats import early_shuffle_cleanup
-from stowage.llm.texts import bounds_of, byte_strings, owners, pack_runs, small_batches, text_bytes, unpack_runs
-from stowage.scratch import new_folder
+from stowage.llm.texts import byte_strings, pack_runs, small_batches, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -40,20 +37,6 @@ WORD_CACHE_BYTES = 24 << 20
 # The upper- and lower-case letters of Latin-1, none of which combines with a neighbour when normalized.
 LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.lower() != letter.upper())
 
-END_OF_DOCUMENT = 1
-
-# BM25's usual saturation of term counts and weight of document length.
-K1, B = 1.2, 0.75
-
-# One in so many windows is open at a time, up to a limit. The seeds of the open windows share a pass over the index.
-WINDOWS_PER_OPEN, MAX_OPEN = 32, 1024
-
-# The neighbours that a seed fetches in one pass. If it needs more, it asks again in the next.
-PAGE_SIZE = 512
-
-# Scores are computed for this many documents and terms at a time, which bounds a task's memory.
-BLOCK_SIZE = 2048
-
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, and return digests of the ids and the bytes."""
@@ -68,15 +51,6 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str = ""
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens, each beside related ones, and list where every piece lies."""
-    tokenizer_path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack_documents(documents, tokenizer_path).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
-
-
 class WordCache:
     """Encodes texts by running ``encode_word`` once for each different word, and gathering the results.
 
@@ -228,7 +202,8 @@ def encode_documents(documents: DataFrame, ranks_path: str | Path) -> DataFrame:
     """Add the ``ids`` of each row's ``text``, in place of any column of that name.
 
     A null or empty text has no ids. The spelling of a special token is ordinary text. Every row is
-    encoded on its own, so repeated rows stay repeated, and nothing is shuffled.
+    encoded on its own, so repeated rows stay repeated, an empty table gives no rows, and nothing is shuffled.
+    Of equal pairs the leftmost merges first. A text is never cut short; its task needs some tens of times its bytes.
     """
     rank_file = documents.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
@@ -242,7 +217,10 @@ def encode_documents(documents: DataFrame, ranks_path: str | Path) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str | Path) -> DataFrame:
-    """Add the ``decoded`` bytes of each row's ``ids``. Null ids give no bytes; an unknown id is an error."""
+    """Add the ``decoded`` bytes of each row's ``ids``, in place of any column of that name.
+
+    Null ids give no bytes, and an unknown id is an error. Repeated rows stay, and an empty table gives no rows.
+    """
     rank_file = encoded.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
     @F.arrow_udf("binary")
@@ -273,347 +251,3 @@ def load_word_encoder(definition: str) -> WordCache:
     if encoder.encode(pa.array([probe]))[0].tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError("packing needs a tokenizer that drops white space and splits punctuation from words")
     return encoder
-
-
-def pack_documents(
-    documents: DataFrame, tokenizer_path: str | Path, window: int = 2048, shard_bytes: int = 4 << 20
-) -> DataFrame:
-    """Pack ``documents`` into sequences of ``window`` tokens, in which each stands among lexically close ones.
-
-    Documents are dealt by a hash of their id into shards of about ``shard_bytes`` of text, so that no
-    source or group of copies can crowd one. Every seed searches all shards, under the BM25 statistics of
-    the whole corpus, so the work grows with the square of the corpus. A corpus of one shard is packed
-    within one task. Only the last sequence needs padding.
-
-    Returns one row per piece: ``doc_id``, its ``start`` and ``length`` within the document's
-    ``doc_tokens``, its ``sequence_id`` and ``offset`` there, and its ``ids``. Each document ends with
-    `END_OF_DOCUMENT`, which is all that a null or empty text has. Rows without an id are left out. Rows
-    with the same id are one document, that with the most tokens.
-    """
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    narrow_type = np.min_scalar_type(Tokenizer.from_file(str(tokenizer_path)).get_vocab_size())
-    # A document counts for some bytes even if it is empty, which bounds the rows of a shard too.
-    n_bytes = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(256)))).first()[0] or 0
-    n_shards = n_bytes // shard_bytes + 1
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_word_encoder(definition.value)
-        for batch in small_batches(batches, 4 << 20):
-            ids, bounds = encoder.encode(batch["text"])
-            ended = np.insert(ids.astype(narrow_type), bounds[1:], END_OF_DOCUMENT)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack_runs(ended, bounds + np.arange(len(bounds)))})
-        pa.default_memory_pool().release_unused()
-
-    def distinct_documents(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sized = shard.append_column("size", pc.binary_length(shard["ids"]))
-        order = pc.sort_indices(sized, [("size", "descending"), ("ids", "descending")]).to_numpy()
-        doc_ids, firsts = np.unique(shard["doc_id"].to_numpy()[order], return_index=True)
-        data, byte_bounds = text_bytes(shard["ids"].take(order[firsts]).combine_chunks())
-        return doc_ids, data.view(narrow_type).astype(ID_TYPE), byte_bounds // narrow_type.itemsize
-
-    def pack(shard: pa.Table) -> pa.Table:
-        doc_ids, ids, bounds = distinct_documents(shard)
-        pieces = np.array(list(fill_windows(Bm25Index(ids, bounds), np.diff(bounds), window)))
-        document, start, length, sequence, offset = pieces.T
-        spans = zip((bounds[document] + start).tolist(), length.tolist(), strict=True)
-        return pa.table(
-            {
-                "doc_id": doc_ids[document],
-                "start": start,
-                "length": length,
-                "doc_tokens": np.diff(bounds)[document],
-                "sequence_id": sequence,
-                "offset": offset,
-                "ids": pa.array([ids[first : first + size].tobytes() for first, size in spans], pa.binary()),
-            }
-        )
-
-    def number_and_count(shard: pa.Table) -> pa.Table:
-        doc_ids, ids, bounds = distinct_documents(shard)
-        uses, counts = np.unique(owners(bounds) << 32 | ids, return_counts=True)
-        term_bounds = np.searchsorted(uses >> 32, np.arange(len(bounds)))
-        return pa.table(
-            {
-                "doc_id": doc_ids,
-                "shard": shard["shard"][: len(doc_ids)],
-                "number": np.arange(len(doc_ids)) * n_shards + shard["shard"][0].as_py(),
-                "doc_tokens": np.diff(bounds),
-                "ids": pack_runs(ids.astype(narrow_type), bounds),
-                "terms": pack_runs((uses & 0xFFFFFFFF).astype(narrow_type), term_bounds),
-                "counts": pack_runs(counts.astype(np.uint32), term_bounds),
-            }
-        )
-
-    @F.arrow_udf("binary")
-    def widen(ids: pa.Array) -> pa.Array:
-        data, byte_bounds = text_bytes(ids)
-        return pack_runs(data.view(narrow_type).astype(ID_TYPE), byte_bounds // narrow_type.itemsize)
-
-    shards = (
-        texts.mapInArrow(tokenize, "doc_id long, ids binary")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
-        .groupBy("shard")
-    )
-    if n_shards == 1:
-        return shards.applyInArrow(
-            pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-        )
-
-    work = new_folder(spark, "packing")
-    with early_shuffle_cleanup(spark):
-        shards.applyInArrow(
-            number_and_count,
-            "doc_id long, shard long, number long, doc_tokens long, ids binary, terms binary, counts binary",
-        ).write.option("parquet.block.size", 16 << 20).parquet(f"{work}/documents", compression="zstd")
-        numbered = spark.read.parquet(f"{work}/documents")
-        index = ShardedBm25Index(numbered, narrow_type, f"{work}/index")
-
-        windows = enumerate(fill_windows_together(index.search, index.lengths, window))
-        places = ((*piece, sequence_id) for sequence_id, pieces in windows for piece in pieces)
-        for batch in batched(places, 200_000):
-            table = pa.table(list(np.array(batch).T), names=["number", "start", "length", "offset", "sequence_id"])
-            spark.createDataFrame(table).write.mode("append").parquet(f"{work}/pieces")
-
-    # A document meets all its pieces in one row, so that a long one is not copied for each of them.
-    width = narrow_type.itemsize
-    pieces_with_ids = F.transform(
-        "pieces",
-        lambda piece: piece.withField("ids", F.substring("ids", piece["start"] * width + 1, piece["length"] * width)),
-    )
-    return (
-        spark.read.parquet(f"{work}/pieces")
-        .groupBy("number")
-        .agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
-        .hint("shuffle_hash")
-        .join(numbered, "number")
-        .select("doc_id", "doc_tokens", F.inline(pieces_with_ids))
-        .select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", widen("ids").alias("ids"))
-    )
-
-
-def bm25_weights(
-    counts: np.ndarray, frequency: np.ndarray, relative_length: np.ndarray, n_documents: int
-) -> np.ndarray:
-    """The weights of terms that occur ``counts`` times in a document, and in ``frequency`` of all documents."""
-    rarity = np.log1p((n_documents - frequency + 0.5) / (frequency + 0.5))
-    return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative_length))
-
-
-class ShardedBm25Index:
-    """A BM25 index over a whole corpus, stored in blocks at ``path`` and searched by Spark.
-
-    ``documents`` has each document's ``shard``, its ``number`` below 2**32, its ``doc_tokens``, and its distinct
-    ``terms`` with their ``counts``. The driver holds only ``lengths``, by number; a number not in use has length 0.
-    """
-
-    def __init__(self, documents: DataFrame, term_type: np.dtype, path: str):
-        self._documents, self._term_type = documents, term_type
-        sizes = documents.select("number", "doc_tokens").toArrow()
-        self.lengths = np.zeros(pc.max(sizes["number"]).as_py() + 1, np.int32)
-        self.lengths[sizes["number"].to_numpy()] = sizes["doc_tokens"].to_numpy()
-        n_documents, mean_length = len(sizes), self.lengths.sum() / len(sizes)
-
-        def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                counts = np.bincount(text_bytes(batch["terms"])[0].view(term_type))
-                yield pa.record_batch({"term": np.flatnonzero(counts), "frequency": counts[counts > 0]})
-
-        totals = (
-            documents.select("terms")
-            .mapInArrow(count_terms, "term long, frequency long")
-            .groupBy("term")
-            .agg(F.sum("frequency").alias("frequency"))
-            .toArrow()
-        )
-        frequency = np.bincount(totals["term"].to_numpy(), totals["frequency"].to_numpy())
-        self._n_terms = len(frequency)
-
-        def weigh(shard: pa.Table) -> pa.Table:
-            shard, blocks = shard.sort_by("number"), []
-            for first in range(0, len(shard), BLOCK_SIZE):
-                block = shard.slice(first, BLOCK_SIZE)
-                terms, counts = unpack_runs(block["terms"], term_type), unpack_runs(block["counts"], np.uint32)
-                n_terms = pc.binary_length(block["terms"]).to_numpy() // term_type.itemsize
-                relative_length = np.repeat(block["doc_tokens"].to_numpy() / mean_length, n_terms)
-                weights = bm25_weights(counts, frequency[terms], relative_length, n_documents)
-                blocks.append(
-                    {
-                        "numbers": block["number"].to_numpy(),
-                        "n_terms": n_terms,
-                        "terms": terms.tobytes(),
-                        "weights": weights.astype(np.float32).tobytes(),
-                    }
-                )
-            return pa.Table.from_pylist(blocks)
-
-        (
-            documents.select("shard", "number", "doc_tokens", "terms", "counts")
-            .groupBy("shard")
-            .applyInArrow(weigh, "numbers array<long>, n_terms array<int>, terms binary, weights binary")
-            .write.option("maxRecordsPerFile", 2)
-            .parquet(path)
-        )
-        self._blocks = documents.sparkSession.read.parquet(path)
-
-    def search(self, seeds: list[int], unused: np.ndarray) -> dict[int, np.ndarray]:
-        """For each seed, the `PAGE_SIZE` ``unused`` documents of all shards that score most for its terms, best first.
-
-        A hit is one integer, with the bits of its score above those of its inverted number. So the
-        greatest hit is the best, and ties go to the least number.
-        """
-        spark, term_type, n_terms, page_size = self._blocks.sparkSession, self._term_type, self._n_terms, PAGE_SIZE
-        wanted = spark.createDataFrame(pa.table({"number": seeds}))
-        queries = self._documents.join(F.broadcast(wanted), "number").select("number", "terms").toArrow()
-        queries = queries.sort_by("number")
-        data, byte_bounds = text_bytes(queries["terms"].combine_chunks())
-        request = spark.sparkContext.broadcast(
-            (queries["number"].to_numpy(), data.view(term_type), byte_bounds // term_type.itemsize, unused)
-        )
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seed_numbers, query_terms, query_bounds, is_unused = request.value
-            asks = np.zeros((n_terms, len(seed_numbers)), bool)
-            asks[query_terms, owners(query_bounds)] = True
-            is_asked, best = asks.any(axis=1), np.empty((len(seed_numbers), 0), np.int64)
-            for block in (block for batch in batches for block in batch.to_struct_array()):
-                numbers, sizes = block["numbers"].values.to_numpy(), block["n_terms"].values.to_numpy()
-                stays = is_unused[numbers]
-                terms = np.frombuffer(block["terms"].as_buffer(), term_type)[np.repeat(stays, sizes)]
-                weights = np.frombuffer(block["weights"].as_buffer(), np.float32)[np.repeat(stays, sizes)]
-                numbers, rows = numbers[stays], owners(bounds_of(sizes[stays]))
-
-                # Scores are the product of seeds by terms and terms by documents. A spare column takes the other terms.
-                shared = np.flatnonzero(is_asked & (np.bincount(terms, minlength=n_terms) > 0))
-                scores = np.zeros((len(seed_numbers), len(numbers)), np.float32)
-                for part in np.split(shared, range(BLOCK_SIZE, len(shared), BLOCK_SIZE)):
-                    columns = np.full(n_terms, len(part))
-                    columns[part] = np.arange(len(part))
-                    matrix = np.zeros((len(numbers), len(part) + 1), np.float32)
-                    matrix[rows, columns[terms]] = weights
-                    scores += asks[part].astype(np.float32).T @ matrix[:, :-1].T
-
-                best = np.hstack([best, scores.view(np.int32).astype(np.int64) << 32 | (numbers ^ 0xFFFFFFFF)])
-                if best.shape[1] > page_size:
-                    best.partition(-page_size)
-                    best = best[:, -page_size:]
-            if best.size:
-                hits = pack_runs(best.ravel(), np.arange(len(best) + 1) * best.shape[1])
-                yield pa.record_batch({"seed": seed_numbers, "hits": hits})
-
-        @F.arrow_udf("array<long>")
-        def merge(pages: pa.Array) -> pa.Array:
-            hits = (text_bytes(page.values)[0].view(np.int64) for page in pages)
-            return pa.array([~np.sort(own)[::-1][:page_size] & 0xFFFFFFFF for own in hits], pa.list_(pa.int64()))
-
-        # Every task returns a page for every seed, so there are no more tasks than cores.
-        n_tasks = spark.sparkContext.defaultParallelism
-        found = (
-            self._blocks.coalesce(n_tasks)
-            .mapInArrow(score, "seed long, hits binary")
-            .groupBy("seed")
-            .agg(F.collect_list("hits").alias("pages"))
-            .coalesce(n_tasks)
-            .select("seed", merge("pages").alias("neighbours"))
-            .toArrow()
-        )
-        request.destroy()
-        return {row["seed"].as_py(): row["neighbours"].values.to_numpy() for row in found.to_struct_array()}
-
-
-def fill_windows_together(
-    search: Callable[[list[int], np.ndarray], dict[int, np.ndarray]], lengths: np.ndarray, window: int
-) -> Iterator[list[tuple[int, int, int, int]]]:
-    """Yield windows, as lists of (document, start, length, offset), until every document is used up.
-
-    This is the rule of `fill_windows` with many windows open at once. In each round their seeds ``search``
-    together, and then take turns. A seed whose neighbours were all taken searches again, so every pick is
-    its best unused document in the whole corpus. The windows still open at the end are joined up.
-    """
-
-    def lay(pieces: list, document: int, start: int, stop: int) -> Iterator[list]:
-        while start < stop:
-            offset = pieces[-1][2] + pieces[-1][3] if pieces else 0
-            length = min(stop - start, window - offset)
-            pieces.append((document, start, length, offset))
-            start += length
-            if offset + length == window:
-                yield pieces.copy()
-                pieces.clear()
-
-    unused = lengths > 0
-    n_open = min(min(unused.sum(), lengths.sum() // window) // WINDOWS_PER_OPEN + 1, MAX_OPEN)
-    seeds = np.flatnonzero(unused)[:n_open].tolist()
-    unused[seeds] = False
-    open_windows = [[] for _ in seeds]
-    for seed, pieces in zip(seeds, open_windows, strict=True):
-        yield from lay(pieces, seed, 0, int(lengths[seed]))
-
-    while unused.any():
-        found = search(seeds, unused)
-        for turn, pieces in enumerate(open_windows):
-            neighbours = found[seeds[turn]]
-            for document in neighbours[unused[neighbours]].tolist():
-                unused[document] = False
-                yield from lay(pieces, document, 0, int(lengths[document]))
-                if len(pieces) == 1:
-                    seeds[turn] = document
-                    break
-
-    last = []
-    for pieces in open_windows:
-        for document, start, length, _ in pieces:
-            yield from lay(last, document, start, start + length)
-    if last:
-        yield last
-
-
-class Bm25Index:
-    """An inverted index in memory, whose terms are token ids and whose documents are numbered from 0."""
-
-    def __init__(self, ids: np.ndarray, bounds: np.ndarray):
-        lengths = np.diff(bounds)
-        uses, counts = np.unique(owners(bounds) << 32 | ids, return_counts=True)
-        documents, terms = uses >> 32, (uses & 0xFFFFFFFF).astype(np.min_scalar_type(ids.max()))
-        frequency = np.bincount(terms)
-        weights = bm25_weights(counts, frequency[terms], lengths[documents] / lengths.mean(), len(lengths))
-
-        self._n_documents = len(lengths)
-        self._terms = terms
-        self._term_bounds = np.searchsorted(documents, np.arange(len(bounds)))
-        by_term = np.argsort(terms, kind="stable")
-        self._postings, self._posting_weights = documents[by_term], weights[by_term]
-        self._posting_bounds = bounds_of(frequency).tolist()
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for all the distinct terms of document ``seed``."""
-        query = self._terms[slice(*self._term_bounds[seed : seed + 2])]
-        lists = [slice(*self._posting_bounds[term : term + 2]) for term in query.tolist()]
-        documents = np.concatenate([self._postings[part] for part in lists])
-        weights = np.concatenate([self._posting_weights[part] for part in lists])
-        return np.bincount(documents, weights, self._n_documents)
-
-
-def fill_windows(index: Bm25Index, lengths: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """Yield pieces as (document, start, length, sequence, offset) until every document is used up.
-
-    A window opens with its seed, and is filled with the seed's best unused neighbours; ties go to the
-    first. The one that does not fit is cut, and its rest is the seed of the next window.
-    """
-    barred = np.zeros(len(lengths))
-    document, scores, sequence, offset = 0, None, 0, 0
-    for _ in range(len(lengths)):
-        barred[document] = -np.inf
-        start, size = 0, int(lengths[document])
-        while start < size:
-            if offset == 0:
-                scores = None
-            length = min(size - start, window - offset)
-            yield document, start, length, sequence, offset
-            start += length
-            sequence, offset = divmod(sequence * window + offset + length, window)
-        if scores is None:
-            scores = index.scores(document) + barred
-        scores[document] = -np.inf
-        document = int(scores.argmax())

@@ -1,10 +1,7 @@
-"""Byte-level BPE against the tiktoken library, and packing against the rules that sequences must keep."""
+"""Byte-level and word-level BPE against the tiktoken and tokenizers libraries."""
 
 import base64
 import hashlib
-import math
-import zlib
-from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stowage.llm import tokens
-from stowage.llm.texts import bounds_of
-from tests.support import frame, plan_of, rows_of
+from tests.support import plan_of, rows_of
 
 FRAGMENTS = [*"aeSt.,'1 \n\t\r\x1c\x85\xa0\u2003\u3000éßµÿJ\u030c\u0301Σ日😀", "'re", "the", "  ", "<|endoftext|>"]
 tricky_texts = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1)
@@ -74,7 +70,8 @@ def test_joining_two_encodings_equals_merging_from_scratch_for_any_ranks(merges,
 
 
 def test_odd_rows_encode_as_tiktoken_does_and_decode_to_their_bytes(unruly_documents, ranks_path, library):
-    result = tokens.decode_documents(tokens.encode_documents(unruly_documents, ranks_path), ranks_path).collect()
+    documents = unruly_documents.selectExpr("*", "1 AS decoded")
+    result = tokens.decode_documents(tokens.encode_documents(documents, ranks_path), ranks_path).collect()
     assert len(result) == unruly_documents.count()
     for row in result:
         assert row.ids == packed(library.encode_ordinary(row.text or "")) and row.decoded == (row.text or "").encode()
@@ -90,107 +87,10 @@ def test_the_round_trip_job_digests_ids_and_bytes_without_a_shuffle(spark, sampl
     assert rows_of(result) == expected and "Exchange" not in plan_of(result)
 
 
-def assert_well_packed(pieces, texts, tokenizer, window: int, n_shards: int) -> None:
-    """Every id lies in exactly one piece, sequences have no gaps, and all but one per shard are full."""
-    ids = {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for key, text in texts.items()}
-    placed, filled = defaultdict(int), defaultdict(int)
-    for piece in sorted(pieces, key=lambda piece: piece.start):
-        own = ids[piece.doc_id]
-        assert (piece.start, piece.doc_tokens) == (placed[piece.doc_id], len(own)) and piece.length > 0
-        placed[piece.doc_id] += piece.length
-        checksum = zlib.crc32(piece.ids) if "ids" in piece else piece.ids_crc32
-        assert checksum == zlib.crc32(packed(own[piece.start : piece.start + piece.length]))
-    assert placed == {key: len(own) for key, own in ids.items()}
-    for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == filled[piece.sequence_id]
-        filled[piece.sequence_id] += piece.length
-    assert max(filled.values()) == window and sum(size < window for size in filled.values()) <= n_shards
-
-
-def test_the_packing_job_places_every_id_once(spark, sample_dir, sample_texts, word_tokenizer):
-    assert_well_packed(tokens.packed_sequences(spark, sample_dir).collect(), sample_texts, word_tokenizer, 2048, 1)
-
-
-def test_odd_rows_pack_alike_however_they_are_partitioned(unruly_documents, odd_texts, tokenizer_dir, word_tokenizer):
-    def pack(documents):
-        return tokens.pack_documents(documents, tokenizer_dir / "word_bpe_49k.json", window=64, shard_bytes=100_000)
-
-    pieces = pack(unruly_documents).collect()
-    assert_well_packed(pieces, odd_texts, word_tokenizer, window=64, n_shards=15)
-    assert sorted(pieces) == sorted(pack(unruly_documents.repartition(5)).collect())
-
-
-def test_a_seed_finds_its_near_copy_in_any_shard(spark, tokenizer_dir, word_tokenizer):
-    # Texts made up for the test: pairs that differ in one word. Each word is one token, so a pair fills a window.
-    words = sorted(word for word in word_tokenizer.get_vocab() if word.isascii() and word.isalpha() and word.islower())
-    words = [word for word in words[:2000] if len(word_tokenizer.encode(word, add_special_tokens=False)) == 1]
-    texts = {key: " ".join(words[key // 2 * 16 + key % 2 :][:15]) for key in range(16)}
-    documents = frame(spark, "doc_id bigint, text string", list(texts.items()))
-    pieces = tokens.pack_documents(documents, tokenizer_dir / "word_bpe_49k.json", window=32, shard_bytes=512).collect()
-    assert len({(piece.sequence_id, piece.doc_id // 2) for piece in pieces}) == 8
-    assert_well_packed(pieces, texts, word_tokenizer, window=32, n_shards=1)
-
-
-def test_searching_all_shards_ranks_as_one_whole_index_does(spark, tmp_path):
-    dice = np.random.default_rng(0)
-    documents = [dice.integers(3000, size=dice.integers(1, 16)).repeat(dice.integers(1, 4)) for _ in range(3000)]
-    rows = []
-    for number, ids in enumerate(documents):
-        terms, counts = np.unique(ids, return_counts=True)
-        rows.append((min(number // 100, 7), number, len(ids), packed(terms), packed(counts)))
-    numbered = frame(spark, "shard bigint, number bigint, doc_tokens bigint, terms binary, counts binary", rows)
-    sharded = tokens.ShardedBm25Index(numbered, tokens.ID_TYPE, str(tmp_path / "index"))
-    whole = tokens.Bm25Index(np.concatenate(documents), bounds_of([*map(len, documents)]))
-
-    unused = np.arange(3000) % 4 > 0
-    seeds = np.flatnonzero(~unused).tolist()
-    found = sharded.search(seeds, unused)
-    for seed in seeds:
-        scores = whole.scores(seed)
-        assert unused[found[seed]].all() and len(set(found[seed])) == tokens.PAGE_SIZE
-        np.testing.assert_allclose(scores[found[seed]], np.sort(scores[unused])[::-1][: tokens.PAGE_SIZE], rtol=1e-5)
-
-
-def test_a_seed_whose_neighbours_were_taken_searches_again():
-    def same_neighbour_for_all(seeds, unused):
-        return dict.fromkeys(seeds, np.flatnonzero(unused)[-1:])
-
-    windows = list(tokens.fill_windows_together(same_neighbour_for_all, np.full(300, 7), window=10))
-    laid = [(document, start + at) for pieces in windows for document, start, size, _ in pieces for at in range(size)]
-    assert sorted(laid) == [(document, at) for document in range(300) for at in range(7)] and len(windows) == 210
-
-
 def test_a_tokenizer_that_keeps_white_space_is_refused_for_packing(tokenizer_dir):
     with pytest.raises(ValueError, match="white space"):
         tokens.load_word_encoder((tokenizer_dir / "byte_bpe_50k.json").read_text(encoding="utf-8"))
 
 
-def test_index_scores_are_bm25():
-    documents = [[2, 3, 3, 4], [3, 5], [6], [2, 2, 2, 4, 7, 8]]
-    frequency = Counter(term for document in documents for term in set(document))
-
-    def weight(term, document):
-        rarity = math.log(1 + (4 - frequency[term] + 0.5) / (frequency[term] + 0.5))
-        return rarity * document.count(term) * 2.2 / (document.count(term) + 1.2 * (0.25 + 0.75 * len(document) / 3.25))
-
-    index = tokens.Bm25Index(np.concatenate(documents), bounds_of([*map(len, documents)]))
-    assert index.scores(0) == pytest.approx([sum(weight(term, own) for term in (2, 3, 4)) for own in documents])
-
-
-def test_a_seed_with_many_terms_of_its_own_still_finds_its_neighbour():
-    documents = [[*range(100, 140), 2, 3, 4], [5, 6, 7], [2, 3, 4]]
-    lengths = np.array([*map(len, documents)])
-    pieces = tokens.fill_windows(tokens.Bm25Index(np.concatenate(documents), bounds_of(lengths)), lengths, window=46)
-    assert [document for document, _, _, sequence, _ in pieces if sequence == 0] == [0, 2]
-
-
-def test_each_window_is_filled_with_the_topic_of_its_seed():
-    dice, lengths = np.random.default_rng(0), np.full(40, 25)
-    ids = np.concatenate([dice.integers(20, size=25) + 100 * (number % 5) for number in range(40)])
-    pieces = tokens.fill_windows(tokens.Bm25Index(ids, bounds_of(lengths)), lengths, window=100)
-    assert len({(sequence, document % 5) for document, _, _, sequence, _ in pieces}) == 10
-
-
-@pytest.mark.parametrize("job", [tokens.token_round_trip, tokens.packed_sequences])
-def test_an_empty_corpus_gives_no_rows(spark, empty_corpus_dir, job):
-    assert job(spark, empty_corpus_dir).collect() == []
+def test_an_empty_corpus_gives_no_rows(spark, empty_corpus_dir):
+    assert tokens.token_round_trip(spark, empty_corpus_dir).collect() == []
