@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from stowage import build_session
 from stowage.llm.near_duplicates import jaccard_components
+from stowage.llm.packing import pack_documents
 from stowage.llm.passages import remove_repeated_bytes
 from stowage.llm.quality import apply_policy, rule_ledger, score_quality, train_classifier
 from stowage.llm.repeats import one_row_per_id
-from stowage.llm.tokens import pack_documents
 from stowage.scratch import new_folder
 
 
@@ -26,7 +26,8 @@ def keep_high_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that the quality classifier accepts. A null text scores like an empty one.
 
     The classifier learns from the labelled documents in ``sf_dir``, less the fifth that is held out to
-    test it. Without labels it accepts everything.
+    test it. Without labels it accepts everything. A score exactly at the threshold is accepted. Repeated rows and
+    all columns stay as they are, a long text is judged whole, and an empty table gives no rows.
     """
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -36,13 +37,21 @@ def keep_high_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that break no rule of the current policy. Null and empty texts have too few words."""
+    """Keep the documents that break no rule of the current policy. Null and empty texts have too few words.
+
+    A text exactly at a limit keeps the rule. Repeated rows and all columns stay as they are, a long text is
+    judged whole, and an empty table gives no rows.
+    """
     verdicts = apply_policy(rule_ledger(docs.select("text", F.struct("*").alias("document"))))
     return verdicts.where(F.col("kept")).select("document.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the least id. Rows without an id go, and a repeated id stays once."""
+    """Of each group of near duplicates keep the least id. Null and wordless texts are in no group.
+
+    Rows without an id go, and `one_row_per_id` settles a repeated one. All columns stay as they are, a long text
+    is compared whole, and an empty table gives no rows.
+    """
     docs = one_row_per_id(docs)
     surplus = jaccard_components(docs, count_links=False).where(F.col("doc_id") != F.col("component_id"))
     return docs.join(surplus, "doc_id", "left_anti").to(docs.schema)
@@ -52,7 +61,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out passages of 50 bytes or more that an earlier document has, and update ``n_chars``.
 
     A document of which nothing is left goes. One that loses nothing stays as it is, even with a null text.
-    Rows without an id go, and a repeated id stays once.
+    Rows without an id go, and `one_row_per_id` settles a repeated one. Other columns stay as they are, a long
+    text is searched whole, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs)
     shortened = remove_repeated_bytes(docs, whole_characters=True)
@@ -72,7 +82,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, and return every piece with its place and its ids."""
+    """Pack the documents into sequences of 2,048 tokens, and return every piece with its place and its ids.
+
+    A null or empty text is one end token, and a long one spans as many sequences as it needs. Rows without an id
+    go, and `one_row_per_id` settles a repeated one. `pack_documents` says how ties are broken. Other columns are
+    dropped, and an empty table gives no rows.
+    """
     pieces = pack_documents(docs, Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
