@@ -22,11 +22,15 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 PASSAGE_CHARS = 128
 
-# Texts are parsed in lanes of this many bytes, all lanes in step. A phrase ends with its lane.
-LANE_BYTES = 512
+# Texts are parsed in lanes of this many bytes, all lanes in step. A run-up tells a lane its likely first state.
+LANE_BYTES, RUN_UP_BYTES = 512, 96
 
-# Letters and non-ASCII bytes stand for themselves, and all other bytes for a blank. 0 pads a lane.
-BLANK, PADDING = 0x20, 0
+# The state in which no match can go on: at the start of a text, and after a byte that the sample lacks.
+NO_MATCH = 0
+
+# Letters and non-ASCII bytes stand for themselves, and all other bytes for a blank. That frees 0 to pad a lane,
+# and 1 to mark an unused slot of an automaton.
+BLANK, PADDING, UNUSED = 0x20, 0, 1
 FOLDED = np.array([byte if byte > 0x7F or chr(byte).isalpha() else BLANK for byte in range(256)], np.uint8)
 
 
@@ -99,6 +103,8 @@ def identify_languages(documents: DataFrame, samples: Mapping[str, str]) -> Data
     language wins, and ties go to the first in sort order. ``score`` is its share of a softmax over the
     costs, which are first divided by the root of the phrase count, as chance differences grow like that.
     A text that is null or has no letter is ``und`` with score 0, as is every text if there are no samples.
+    Repeated rows stay repeated, other columns are ignored, and an empty table gives no rows. The whole text is
+    parsed, and no match is cut short; its task needs some tens of times its bytes.
     """
     languages = sorted(samples)
     shipped = documents.sparkSession.sparkContext.broadcast([samples[language] for language in languages])
@@ -130,16 +136,34 @@ def identify_languages(documents: DataFrame, samples: Mapping[str, str]) -> Data
 
 
 class Parser(NamedTuple):
-    """A suffix automaton as a flat table, in which a failed match goes on as the start of the next phrase.
+    """A suffix automaton whose sparse rows are slid into each other's gaps (Tarjan and Yao, 1979).
 
-    ``columns`` maps a byte to its column. An entry is twice the offset of the next state's row, plus 1
-    if the byte begins a phrase.
+    A state is the offset of its row. It can go on with a byte if the slot that far on has that byte in ``symbols``,
+    and ``targets`` then has the next state. The row of `NO_MATCH` has the targets with which a phrase begins.
     """
 
-    table: np.ndarray
-    columns: np.ndarray
+    symbols: np.ndarray
+    targets: np.ndarray
     bits_per_phrase: float
 
+    def run_lanes(self, steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take each lane (column) through all ``steps``. Returns the last states, and the phrases begun on the way."""
+        n_extended = np.zeros(len(states), np.int16)
+        for step in steps:
+            extends = self.symbols.take(states + step) == step
+            n_extended += extends
+            states = self.targets.take(states * extends + step)
+        return states, len(steps) - n_extended
+
+    def run_lane(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        """`run_lanes` for a single lane, for which a plain loop is faster."""
+        symbols, targets, n_phrases = memoryview(self.symbols), memoryview(self.targets), 0
+        for byte in lane.tolist():
+            if symbols[state + byte] != byte:
+                state, n_phrases = NO_MATCH, n_phrases + 1
+            state = targets[state + byte]
+        return state, n_phrases
+
 
 def fold_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case ``texts``, and reduce each run of ASCII digits, punctuation and white space to one blank."""
@@ -182,38 +206,51 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 @lru_cache(MAX_LANGUAGES)
 def build_parser(sample: str) -> Parser:
-    """Compile a sample. Each worker does so once, as the table is hundreds of times larger than the text."""
+    """Compile a sample. Each worker does so once, as the automaton is some tens of times larger than the text."""
     data, _ = fold_letters(pa.array([sample]))
-    alphabet = np.unique(data)
-    # Column 0 is for padding, which changes nothing. Column 1 is for bytes that the sample lacks.
-    width = len(alphabet) + 2
-    columns = np.ones(256, np.int32)
-    columns[PADDING], columns[alphabet] = 0, np.arange(2, width)
-
-    moves = suffix_automaton(columns[data].tolist())
-    restart = [2 * width * moves[0].get(column, 0) + 1 for column in range(width)]
-    table = np.tile(np.array(restart, np.int32), (len(moves), 1))
-    for state in range(1, len(moves)):
-        for column, target in moves[state].items():
-            table[state, column] = 2 * width * target
-    table[:, 0] = 2 * width * np.arange(len(moves))
-    return Parser(table.ravel(), columns, float(np.log2(len(data) + 256)))
+    moves = suffix_automaton(data.tolist())
+    # ``taken`` has a bit for each slot from the current offset on. No two rows get the same offset.
+    offsets, offset, taken = [NO_MATCH], 256, 0
+    for own in moves[1:]:
+        needed = sum(1 << byte for byte in own)
+        offset, taken = offset + 1, taken >> 1
+        while taken & needed:
+            offset, taken = offset + 1, taken >> 1
+        taken |= needed
+        offsets.append(offset)
+
+    symbols, targets = np.full(offset + 256, UNUSED, np.uint8), np.full(offset + 256, NO_MATCH, np.int32)
+    for offset, own in zip(offsets, moves, strict=True):
+        for byte, target in own.items():
+            symbols[offset + byte], targets[offset + byte] = byte, offsets[target]
+    symbols[:256] = UNUSED
+    return Parser(symbols, targets, float(np.log2(len(data) + 256)))
 
 
 def count_phrases(data: np.ndarray, bounds: np.ndarray, parsers: list[Parser]) -> np.ndarray:
-    """How many longest matches each parser (row) needs to cover each folded text (column)."""
+    """How many longest matches each parser (row) needs to cover each folded text (column).
+
+    A lane must start in the state in which the one before it ends. Parses from different starts soon fall into
+    step, so a run-up through the end of that lane nearly always gives that state. Where it turns out not to have,
+    the lane is parsed again.
+    """
     lengths = np.diff(bounds)
     lane_bounds = bounds_of(-(-lengths // LANE_BYTES))
-    lanes = np.full(lane_bounds[-1] * LANE_BYTES, PADDING, np.uint8)
-    lanes[np.arange(len(data)) + np.repeat(lane_bounds[:-1] * LANE_BYTES - bounds[:-1], lengths)] = data
-    steps = np.ascontiguousarray(lanes.reshape(-1, LANE_BYTES).T)
+    lanes = np.full((lane_bounds[-1], LANE_BYTES), PADDING, np.uint8)
+    lanes.ravel()[np.arange(len(data)) + np.repeat(lane_bounds[:-1] * LANE_BYTES - bounds[:-1], lengths)] = data
+    steps, goes_on = np.ascontiguousarray(lanes.T), np.ones(len(lanes) + 1, bool)
+    goes_on[lane_bounds] = False
 
     counts = []
     for parser in parsers:
-        state, phrases = np.zeros((2, lane_bounds[-1]), np.int32)
-        for step in steps:
-            entry = parser.table.take(state + parser.columns.take(step))
-            phrases += entry & 1
-            state = entry >> 1
-        counts.append(np.bincount(owners(lane_bounds), phrases, len(lengths)))
+        guesses, _ = parser.run_lanes(steps[-RUN_UP_BYTES:], np.full(len(lanes), NO_MATCH, np.int32))
+        firsts = np.where(goes_on[:-1], np.roll(guesses, 1), NO_MATCH)
+        lasts, phrases = parser.run_lanes(steps, firsts)
+        for lane in np.flatnonzero(goes_on[:-1] & (firsts != np.roll(lasts, 1))).tolist():
+            while goes_on[lane] and firsts[lane] != lasts[lane - 1]:
+                firsts[lane] = lasts[lane - 1]
+                lasts[lane], phrases[lane] = parser.run_lane(lanes[lane], int(firsts[lane]))
+                lane += 1
+        # Every byte of padding has begun a phrase.
+        counts.append(np.bincount(owners(lane_bounds), phrases, len(lengths)) - (-lengths % LANE_BYTES))
     return np.array(counts, float)

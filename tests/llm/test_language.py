@@ -1,6 +1,8 @@
+import re
+
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -12,21 +14,50 @@ ENGLISH = "the weather on the northern coast is rather wet, and there is nothing
 GERMAN = "das wetter an der nördlichen küste ist ziemlich nass, und niemand kann etwas dagegen unternehmen. "
 
 
+def n_phrases(text: str | bytes, sample: str | bytes) -> int:
+    count = start = 0
+    while start < len(text):
+        stop = start + 1
+        while stop < len(text) and text[start : stop + 1] in sample:
+            stop += 1
+        count, start = count + 1, stop
+    return count
+
+
+def folded(text: str) -> bytes:
+    return re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
+
+
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)
-@given(st.text("abc", max_size=40), st.lists(st.text("abcd", max_size=30), min_size=1), st.sampled_from([1, 50]))
+@given(st.text("abc", max_size=40), st.lists(st.text("abcd", max_size=30), min_size=1), st.sampled_from([1, 50, 700]))
+@example("a" * 7, ["a", "", "ab"], 9000)
+@example("ab" * 900, ["ab", "ba"], 4000)
 def test_the_automaton_finds_the_phrases_that_substring_search_finds(sample, texts, n_repeats):
-    def n_phrases(text: str) -> int:
-        count, phrase = 0, ""
-        for at, letter in enumerate(text):
-            if at % language.LANE_BYTES and phrase + letter in sample:
-                phrase += letter
-            else:
-                count, phrase = count + 1, letter
-        return count
-
     texts = [text * n_repeats for text in texts]
     counted = language.count_phrases(*language.fold_letters(pa.array(texts)), [language.build_parser(sample)])
-    assert counted.tolist() == [[*map(n_phrases, texts)]]
+    assert counted.tolist() == [[n_phrases(text, sample) for text in texts]]
+
+
+def test_the_job_equals_cross_parsing_by_substring_search_and_ignores_held_out_labels(spark, sample_dir, tmp_path):
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    samples = {name: folded(text) for name, text in language.learn_languages(documents.where(~held_out)).items()}
+    relabelled = documents.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    found = language.document_languages(spark, str(tmp_path))
+    assert rows_of(found) == rows_of(language.document_languages(spark, sample_dir))
+
+    rows = found.where("held_out AND lang_pred != 'und'").join(documents, "doc_id").collect()
+    assert max(len(row.text) for row in rows) > 5000
+    for row in rows:
+        counts = {name: n_phrases(folded(row.text), sample) for name, sample in samples.items()}
+        best = min(counts, key=lambda name: counts[name] * np.log2(len(samples[name]) + 256))
+        assert (row.lang_pred, row.mean_match_bytes) == (best, len(folded(row.text)) / counts[best])
+
+
+def test_the_automaton_of_a_full_sample_takes_under_two_megabytes(sample_texts):
+    parser = language.build_parser(" ".join(sample_texts.values())[: 512 * language.PASSAGE_CHARS])
+    assert parser.symbols.nbytes + parser.targets.nbytes < 2 << 20
 
 
 def test_held_out_documents_get_their_language(spark, larger_dir):
