@@ -30,7 +30,7 @@ from stowage.llm.texts import (
     text_bytes,
     window_hashes,
 )
-from stowage.operators.joins import lookup_join, measured
+from stowage.operators.joins import Measured, lookup_join, measured
 from stowage.scratch import new_folder, shared_folder
 from stowage.sources.location import Location
 
@@ -48,14 +48,23 @@ MAX_PROBE_CELLS = 1 << 25
 # A rough size of a word with its blank. It only serves to size buckets.
 BYTES_PER_SHINGLE = 6
 
-# Tree nodes draw their direction from a pool of this many. Oversized nodes are split again this many times.
-N_DIRECTIONS, MAX_PASSES = 4096, 3
+# Tree nodes draw their direction from a pool of this many.
+N_DIRECTIONS = 4096
+
+# A pass takes a node this many levels down. Its cuts come from a sample, as long as that has enough vectors left.
+PASS_LEVELS, SAMPLE_SIZE, MIN_SAMPLE_SIZE = 9, 4096, 16
+
+# A node is not split if its children would still need more than this share of its comparisons.
+MAX_WORK_LEFT = 0.9
+
+# What stands in place of a node's cut if it stays whole, and if the next pass is to decide.
+LEAF, UNDECIDED = -np.inf, np.inf
 
 
 def similar_documents(spark: SparkSession, data_dir: str, percent: int = 75) -> DataFrame:
     """Group the documents whose sets of five-word shingles have a Jaccard similarity of 75% or more."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return jaccard_components(documents, percent=percent)
+    return jaccard_components(documents, percent=percent, count_links=False)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
@@ -76,7 +85,8 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75,
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links
     lead to) and ``n_links`` (the documents linked directly, copies included). A text of fewer than ``width``
     words is one shingle. A null or wordless text has none and links with nothing. Null and repeated ids
-    are settled by `one_row_per_id`; other columns are ignored.
+    are settled by `one_row_per_id`; other columns are ignored. A pair exactly at ``percent`` links, and an empty
+    table gives no rows. A long text is compared whole, and its task needs some tens of times its bytes.
 
     Counting the links in a family of near copies means comparing all its members with each other. Without
     ``count_links`` there is no ``n_links``, and the same components take work in proportion to the family.
@@ -186,6 +196,7 @@ def _connecting_links(dealt: DataFrame, ordered_sets: DataFrame, percent: int) -
     First every block of a group meets only block 0, which already connects a family of near copies. A
     further link inside a component changes nothing. So the second pass takes each group's largest component
     as settled, and compares only the members outside it: with each other, and with all of its members.
+    If many are outside, as when two families share a group, `_reaching_out` thins out both sides first.
     """
     links = _link_sets(_tiles(dealt, "group", F.lit(1)), ordered_sets, percent)
     roots = connected_components(links.select("id", "root")).withColumn("n_links", F.lit(None).cast("long"))
@@ -195,7 +206,22 @@ def _connecting_links(dealt: DataFrame, ordered_sets: DataFrame, percent: int) -
         .select("id", "load", "group", F.coalesce("root", "id").alias("root"))
         .checkpoint()
     )
-    unsettled, n_unsettled, n_bytes = measured(
+    unsettled, n_unsettled, n_bytes = _unsettled_groups(crowded)
+    if n_unsettled and not unsettled.where(F.col("n_open") > 1).isEmpty():
+        crowded = _reaching_out(crowded, ordered_sets, percent)
+        unsettled, n_unsettled, n_bytes = _unsettled_groups(crowded)
+    if not n_unsettled:
+        return roots
+    lot, n_open, n_settled = F.xxhash64("id"), F.col("n_open"), F.col("n_settled")
+    block = F.when(F.col("root") == F.col("family"), n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
+    redealt = lookup_join(crowded, unsettled, ["group"], n_bytes=n_bytes)
+    redealt = redealt.withColumns({"block": block, "n_blocks": n_open + n_settled})
+    return _link_sets(_tiles(redealt, "group", n_open), ordered_sets, percent).unionByName(roots)
+
+
+def _unsettled_groups(crowded: DataFrame) -> Measured:
+    """The groups with several components: the largest as their ``family``, and the blocks outside and inside it."""
+    return measured(
         crowded.groupBy("group", "root")
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
@@ -206,13 +232,22 @@ def _connecting_links(dealt: DataFrame, ordered_sets: DataFrame, percent: int) -
         )
         .where(F.col("n_open") > 0)
     )
-    if not n_unsettled:
-        return roots
-    lot, n_open, n_settled = F.xxhash64("id"), F.col("n_open"), F.col("n_settled")
-    block = F.when(F.col("root") == F.col("family"), n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
-    redealt = lookup_join(crowded, unsettled, ["group"], n_bytes=n_bytes)
-    redealt = redealt.withColumns({"block": block, "n_blocks": n_open + n_settled})
-    return _link_sets(_tiles(redealt, "group", n_open), ordered_sets, percent).unionByName(roots)
+
+
+def _reaching_out(crowded: DataFrame, ordered_sets: DataFrame, percent: int) -> DataFrame:
+    """The ``crowded`` members that might link with one of another component.
+
+    Such a pair overlaps only in tokens that several components hold. Its union has all of the one set, and
+    whatever the other keeps to its own component, which is no less than the least that a set of the group does.
+    """
+    held = crowded.select("id", "root").distinct().join(ordered_sets, "id")
+    held = held.select("id", "root", "size", F.inline(F.arrays_zip("tokens", "weights")).alias("token", "weight"))
+    contested = held.groupBy("token").agg((F.min("root") != F.max("root")).alias("contested")).where("contested")
+    reach = lookup_join(held, contested, ["token"]).groupBy("id", "size").agg(F.sum("weight").alias("reach"))
+    rated = crowded.join(reach, "id").checkpoint()
+    least_kept = rated.groupBy("group").agg(F.min(F.col("size") - F.col("reach")).alias("kept"))
+    might_link = 100 * F.col("reach") >= percent * (F.col("size") + F.col("kept"))
+    return lookup_join(rated, least_kept, ["group"]).where(might_link).select(*crowded.columns)
 
 
 def _link_sets(tiles: DataFrame, ordered_sets: DataFrame, percent: int) -> DataFrame:
@@ -321,12 +356,12 @@ def cosine_components(
 ) -> DataFrame:
     """Link the rows of ``embeddings`` (vec_id, embedding) by cosine, with a forest of random-projection trees.
 
-    A node splits its vectors by their side of a random hyperplane. Those close to it spill into both
+    A node cuts its vectors near their median along a random direction. Those close to the cut spill into both
     children: ``spill`` is that margin, as a share of how far a pair at the ``threshold`` typically lies
-    apart along a direction. Nodes are split until they hold ``leaf_size`` vectors. A tight cluster that
-    stays larger is compared in full, in tiles. Cosines are computed exactly, in double precision, so a
-    link is never false. A pair is missed only if every tree parts it, which for a pair right at the
-    threshold happens in about 4% of the splits; add trees for billions of vectors.
+    apart along a direction. Nodes are split until they hold about ``leaf_size`` vectors. A tight cluster that
+    no cut can shrink is compared in full, in tiles. Cosines are computed exactly, in double precision, so a
+    link is never false. A pair is missed only if every tree parts it. For a pair right at the threshold that
+    happens in about 4% of the splits, and in more if all vectors share a direction; add trees for billions.
 
     A vector travels to each of its leaves, which makes many copies of the table. So the leaves are compared
     in ``n_waves``, and only one wave's copies are on disk at a time. The result does not depend on it.
@@ -334,7 +369,8 @@ def cosine_components(
     Returns one row per vector: ``vec_id``, ``n_links`` (the vectors linked directly, copies included) and
     ``component_id`` (the least id that links lead to). A vector that is null, empty or zero, or has a null
     or non-finite component, links with nothing, nor do vectors of different lengths. Null and repeated
-    ids are settled by `one_row_per_id`; other columns are ignored.
+    ids are settled by `one_row_per_id`; other columns are ignored. A pair exactly at the threshold links, and
+    an empty table gives no rows.
     """
     spark = embeddings.sparkSession
     shared_folder(spark)
@@ -354,24 +390,7 @@ def cosine_components(
         )
         vectors = usable.drop("digest").join(representatives.drop("digest"), "id").checkpoint()
 
-        # Each pass counts the open nodes, and takes an oversized one down as many levels as its size calls for.
-        roots = F.array(*(F.xxhash64(F.lit(tree), F.size("embedding")) for tree in range(n_trees)))
-        placed = vectors.select("id", F.explode(roots).alias("node"))
-        descend = partial(_descend, spill * sqrt(2 - 2 * threshold))
-        settled = placed.limit(0)
-        for number in range(MAX_PASSES):
-            n_levels = F.ceil(F.log2(F.col("count") / leaf_size)) + 1
-            # A node that has stayed large may be one cluster, which splits only copy. So later passes go slowly.
-            n_levels = F.least(n_levels, F.lit(3)) if number else n_levels
-            depths = placed.groupBy("node").count().where(F.col("count") > leaf_size)
-            depths = depths.select("node", n_levels.alias("n_levels")).checkpoint()
-            if depths.isEmpty():
-                break
-            marked = lookup_join(placed, depths, ["node"], "left")
-            settled = settled.union(marked.where(F.col("n_levels").isNull()).select("id", "node"))
-            placed = marked.dropna().join(vectors, "id").mapInArrow(descend, "id long, node long").checkpoint()
-        members = settled.union(placed).checkpoint()
-
+        members = forest_leaves(vectors, n_trees, leaf_size, spill * sqrt(2 - 2 * threshold))
         sizes = members.groupBy("node").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("n_blocks"))
         crowded, _, crowded_bytes = measured(sizes.where(F.col("n_blocks") > 1))
         homes = members.groupBy("id").agg(F.collect_list("node").alias("leaves"))
@@ -401,6 +420,33 @@ def cosine_components(
     )
 
 
+def forest_leaves(vectors: DataFrame, n_trees: int, leaf_size: int, margin: float) -> DataFrame:
+    """The ``id`` and ``node`` of every leaf that each of the usable ``vectors`` (id, embedding) ends up in.
+
+    Each pass counts the open nodes, chooses the next levels of cuts for the oversized ones from a sample of each, and
+    sends all their vectors down. Every cut shrinks its node, so the passes grow with the logarithm of the table.
+    """
+    vectors = vectors.select("id", "embedding")
+    roots = F.array(*(F.xxhash64(F.lit(tree), F.size("embedding")) for tree in range(n_trees)))
+    placed = vectors.select("id", F.explode(roots).alias("node"), F.lit(False).alias("is_leaf"))
+    settled = placed.limit(0)
+    while True:
+        sizes = placed.where(~F.col("is_leaf")).groupBy("node").count()
+        oversized, n_oversized, n_bytes = measured(sizes.where(F.col("count") > leaf_size))
+        if not n_oversized:
+            return settled.unionByName(placed).drop("is_leaf").checkpoint()
+        marked = lookup_join(placed, oversized, ["node"], "left", n_bytes=n_bytes)
+        settled = settled.unionByName(marked.where(F.isnull("count")).drop("count"))
+        moving = marked.where(F.isnotnull("count")).join(vectors, "id")
+        cuts = (
+            moving.where(F.pmod(F.xxhash64("id", "node"), "count") < SAMPLE_SIZE)
+            .groupBy("node")
+            .applyInArrow(lambda sample: _choose_cuts(sample, leaf_size, margin), "node long, count long, cuts binary")
+        )
+        guided = lookup_join(moving.select("id", "node", "embedding"), cuts, ["node"], counted_in="count")
+        placed = guided.mapInArrow(partial(_descend, margin), "id long, node long, is_leaf boolean").checkpoint()
+
+
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of norm 1. Scaling by the largest component first rules out overflow."""
     vectors = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1).astype(np.float64)
@@ -413,22 +459,59 @@ def _directions(dimension: int) -> np.ndarray:
     return np.random.default_rng(dimension).standard_normal((N_DIRECTIONS, dimension))
 
 
+def _children(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """The left children of some nodes, and then the right ones of others. A node's id also fixes its direction."""
+    return scramble(np.concatenate([lefts + MULTIPLIER, rights - MULTIPLIER]))
+
+
+def _choose_cuts(sample: pa.Table, leaf_size: int, margin: float) -> pa.Table:
+    """The cuts below one node, in level order from place 1.
+
+    Each is the quantile that leaves the fewest comparisons. That is about the median, unless a tight cluster
+    lies there, which would spill into both children.
+    """
+    vectors, weight = _unit_vectors(sample["embedding"]), sample["count"][0].as_py() / len(sample)
+    cuts = np.full(1 << PASS_LEVELS, UNDECIDED, np.float16)
+    pending = [(1, sample["node"][:1].to_numpy().view(np.uint64), np.arange(len(sample)))]
+    while pending:
+        place, node, rows = pending.pop()
+        if place >= len(cuts) or (weight > 1 and len(rows) < MIN_SAMPLE_SIZE):
+            continue
+        cuts[place] = LEAF
+        if weight * len(rows) <= leaf_size:
+            continue
+        side = vectors[rows] @ _directions(vectors.shape[1])[node[0] % N_DIRECTIONS]
+        candidates = np.sort(side)[len(rows) * np.arange(1, 16) // 16].astype(np.float16)
+        distances = side - candidates[:, None]
+        left, right = distances <= margin, distances >= -margin
+        work = left.mean(axis=1) ** 2 + right.mean(axis=1) ** 2
+        if work.min() <= MAX_WORK_LEFT:
+            best, children = work.argmin(), _children(node, node)
+            cuts[place] = candidates[best]
+            pending += [(2 * place, children[:1], rows[left[best]]), (2 * place + 1, children[1:], rows[right[best]])]
+    return sample.select(["node", "count"]).slice(0, 1).append_column("cuts", pa.array([cuts.tobytes()]))
+
+
 def _descend(margin: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take each vector ``n_levels`` down from its node. A node's id fixes its direction and its children's ids."""
+    """Take each vector down from its node as far as that node's ``cuts`` go."""
     for batch in batches:
         for dimension in pc.unique(pc.list_value_length(batch["embedding"])).to_pylist():
             alike = batch.filter(pc.equal(pc.list_value_length(batch["embedding"]), dimension))
             for part in pa.Table.from_batches([alike]).to_batches(max_chunksize=1024):
-                vectors, n_levels = _unit_vectors(part["embedding"]), part["n_levels"].to_numpy()
+                vectors, cuts = _unit_vectors(part["embedding"]), text_bytes(part["cuts"])[0].view(np.float16)
                 rows, nodes = np.arange(len(part)), part["node"].to_numpy().view(np.uint64)
-                for level in range(1, n_levels.max() + 1):
+                cuts, places = cuts.reshape(len(part), -1), np.ones(len(part), np.int64)
+                while len(rows):
+                    # Place 0 is unused, and so stands for all that lie below this pass.
+                    cut = cuts[rows, places * (places < cuts.shape[1])]
+                    stops = np.isinf(cut)
+                    ends = [part["id"].take(rows[stops]), nodes[stops].view(np.int64), cut[stops] == LEAF]
+                    yield pa.record_batch(ends, ["id", "node", "is_leaf"])
+                    rows, nodes, places = rows[~stops], nodes[~stops], places[~stops]
                     side = np.einsum("ij,ij->i", vectors[rows], _directions(dimension)[nodes % N_DIRECTIONS])
-                    left, right = side <= margin, side >= -margin
-                    rows = np.concatenate([rows[left], rows[right]])
-                    nodes = scramble(np.concatenate([nodes[left] + MULTIPLIER, nodes[right] - MULTIPLIER]))
-                    arrived = n_levels[rows] == level
-                    yield pa.record_batch({"id": part["id"].take(rows[arrived]), "node": nodes[arrived].view(np.int64)})
-                    rows, nodes = rows[~arrived], nodes[~arrived]
+                    left, right = side - cut[~stops] <= margin, side - cut[~stops] >= -margin
+                    rows, nodes = np.concatenate([rows[left], rows[right]]), _children(nodes[left], nodes[right])
+                    places = np.concatenate([2 * places[left], 2 * places[right] + 1])
 
 
 def _compare_vectors(tile: pa.Table, threshold: float) -> pa.Table:

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stowage.llm import near_duplicates
@@ -16,7 +17,8 @@ def as_rows(by_id: dict) -> list[tuple]:
 
 
 def test_the_document_job_finds_every_link(spark, sample_dir, sample_texts):
-    assert rows_of(near_duplicates.similar_documents(spark, sample_dir)) == as_rows(jaccard_groups(sample_texts))
+    expected = [row[:3] for row in as_rows(jaccard_groups(sample_texts))]
+    assert rows_of(near_duplicates.similar_documents(spark, sample_dir)) == expected
 
 
 def test_odd_rows_link_exactly_even_when_groups_are_cut_into_tiles(unruly_documents, odd_texts, monkeypatch):
@@ -42,14 +44,18 @@ def test_components_stay_exact_when_links_are_not_counted(spark, monkeypatch, li
     assert rows_of(found) == [row[:3] for row in as_rows(jaccard_groups(texts, 1, 65))]
 
 
-def test_a_family_of_near_copies_takes_linear_work_when_links_are_not_counted(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 8)
-    story, shuffled = " ".join(f"word{number}" for number in range(12)), []
+@pytest.mark.parametrize("n_families", [1, 2])
+def test_families_of_near_copies_take_linear_work_even_if_they_share_a_group(spark, tmp_path, monkeypatch, n_families):
+    # All texts share 36 of their 46 shingles, which is enough to meet, but too little to link two families.
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 16)
+    story, shuffled = " ".join(f"word{number}" for number in range(40)), []
+    sequels = [" ".join(f"family{family}word{number}" for number in range(9)) for family in range(n_families)]
     for n_members in (400, 1600):
-        documents = frame(spark, "doc_id int, text string", [(n, f"{story} ending{n}") for n in range(n_members)])
+        rows = [(n, f"{story} {sequels[n % n_families]} ending{n}") for n in range(n_members)]
+        frame(spark, "doc_id int, text string", rows).write.parquet(f"{tmp_path}/{n_members}/documents.parquet")
         with counting_rows(spark) as counts:
-            found = rows_of(near_duplicates.jaccard_components(documents, count_links=False))
-        assert found == [(doc_id, 9, 0) for doc_id in range(n_members)]
+            found = rows_of(near_duplicates.similar_documents(spark, f"{tmp_path}/{n_members}"))
+        assert found == [(doc_id, 46, doc_id % n_families) for doc_id in range(n_members)]
         shuffled.append(counts["shuffled"])
     assert shuffled[1] < 4.5 * shuffled[0]
 
@@ -83,6 +89,22 @@ def test_deep_trees_recall_pairs_just_above_the_threshold_and_link_none_below(sp
     assert set(n_links[800:]) == {0} and max(n_links) == 1 and np.mean(n_links[:800]) > 0.99
 
 
+def test_vectors_that_share_a_direction_get_small_leaves_and_a_cluster_is_not_multiplied(spark):
+    # Unrelated vectors have a cosine of about 0.75. The first 500 have a partner at 0.95, and a third are one cluster.
+    dice = np.random.default_rng(2)
+    offsets = dice.normal(0, 1 / 16, (30_000, 64))
+    offsets[500:1000] = 0.8 * offsets[:500] + 0.6 * offsets[500:1000]
+    offsets[20_000:] = offsets[-1] + offsets[20_000:] / 20
+    table = pa.table({"id": np.arange(30_000), "embedding": list(offsets + math.sqrt(0.75 / 64))})
+    members = near_duplicates.forest_leaves(spark.createDataFrame(table), 8, 128, 0.3 * math.sqrt(0.1)).toArrow()
+    ids, nodes = members["id"].to_numpy(), members["node"].to_numpy()
+
+    _, sizes = np.unique_counts(nodes[~np.isin(nodes, nodes[ids >= 20_000])])
+    assert sizes.max() <= 2 * 128 and np.mean(np.bincount(ids)[20_000:]) < 2 * 8
+    met = [not set(nodes[ids == first]).isdisjoint(nodes[ids == first + 500]) for first in range(500)]
+    assert np.mean(met) > 0.9
+
+
 @pytest.mark.parametrize("edges_per_task", [10, 1000], ids=["spread over tasks", "within a task"])
 def test_components_of_a_long_chain_a_star_and_random_edges(spark, edges_per_task):
     dice = random.Random(5)
