@@ -1,19 +1,23 @@
 """Allow or block pages by their URL: by explicit rules where one fits, and otherwise by a learned model.
 
-The model is a logistic regression on hashed character n-grams of host and path. Parsing, training and
-scoring are all built-in Spark functions, so no Python runs on the executors.
+The model is a logistic regression on hashed character n-grams of host and path. Parsing and scoring are built-in
+Spark functions, and training is Spark ML, so no Python runs on the executors.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.scratch import shared_folder
+from stowage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_SIZES = (3, 4, 5)
+EXAMPLES_PER_TASK = 5000
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -35,10 +39,14 @@ RULES = (
 )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the URL of every page, having learned from the small table ``url_labels`` (url, verdict)."""
+def url_verdicts(spark: SparkSession, data_dir: str, labels_path: str = "") -> DataFrame:
+    """Judge the URL of every page, having learned from a small table (url, verdict), by default ``url_labels``."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    labelled = spark.read.parquet(f"{data_dir}/url_labels.parquet")
+    return judge_pages(pages, spark.read.parquet(labels_path or f"{data_dir}/url_labels.parquet"))
+
+
+def judge_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Learn from ``labelled``, and give the ``page_id`` of each of ``pages`` with what `judge_urls` says of it."""
     judged = judge_urls(pages.select("page_id", "url"), train_url_model(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
@@ -52,15 +60,20 @@ def url_parts(url: Column) -> dict[str, Column]:
     }
 
 
-def hashed_ngrams(n_buckets: int) -> Column:
-    """The distinct buckets, from 1, of the n-grams of ``host`` and ``path``. The two parts are hashed apart."""
+def hashed_ngrams() -> Column:
+    """A 32-bit hash for each n-gram of ``host`` and ``path``. The two parts are hashed apart."""
 
-    def buckets(part: str, size: int) -> Column:
+    def hashes(part: str, size: int) -> Column:
         # A look-ahead finds overlapping n-grams in one pass, however long the URL is.
         ngrams = F.regexp_extract_all(F.lower(part), F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
-        return F.transform(ngrams, lambda ngram: F.pmod(F.hash(F.lit(part), ngram), F.lit(n_buckets)) + 1)
+        return F.transform(ngrams, lambda ngram: F.hash(F.lit(part), ngram))
+
+    return F.concat(*(hashes(part, size) for part in ("host", "path") for size in NGRAM_SIZES))
 
-    return F.array_distinct(F.concat(*(buckets(part, size) for part in ("host", "path") for size in NGRAM_SIZES)))
+
+def ngram_buckets(n_buckets: int) -> Column:
+    """The distinct buckets, from 1, that `HashingTF` gives the `hashed_ngrams`. It hashes an integer as SQL does."""
+    return F.array_distinct(F.transform(hashed_ngrams(), lambda ngram: F.pmod(F.hash(ngram), F.lit(n_buckets)) + 1))
 
 
 def block_probability(buckets: Column, weights: Sequence[float]) -> Column:
@@ -72,49 +85,32 @@ def block_probability(buckets: Column, weights: Sequence[float]) -> Column:
 
 
 def train_url_model(
-    labelled: DataFrame,
-    n_buckets: int = 1 << 14,
-    max_rows: int = 100_000,
-    n_steps: int = 30,
-    learning_rate: float = 5.0,
-    momentum: float = 0.9,
-    penalty: float = 1e-4,
+    labelled: DataFrame, n_buckets: int = 1 << 14, max_rows: int = 100_000, penalty: float = 1e-4
 ) -> list[float]:
-    """Fit the weights to ``labelled`` (url, verdict) by gradient descent, with one aggregation per step.
+    """Fit the weights to ``labelled`` (url, verdict) with Spark ML, under a squared ``penalty`` on all but the first.
 
     At most ``max_rows`` distinct rows are used, drawn by a hash. Rows with a null URL or another verdict
-    than allow or block are ignored. Without rows all weights are 0, and the model blocks nothing.
+    than allow or block are ignored. Without rows of both verdicts all weights are 0, and the model blocks nothing.
     """
-    shared_folder(labelled.sparkSession)
-    examples = (
+    examples = materialize(
         labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
         .select("url", "verdict")
         .distinct()
         .orderBy(F.xxhash64("url"), "url", "verdict")
         .limit(max_rows)
         .withColumns(url_parts(F.col("url")))
-        .select(hashed_ngrams(n_buckets).alias("buckets"), (F.col("verdict") == BLOCK).cast("double").alias("label"))
-        .checkpoint()
+        .select(hashed_ngrams().alias("ngrams"), (F.col("verdict") == BLOCK).cast("double").alias("label"))
     )
-    n_examples = examples.count()
-    value = F.when(F.col("bucket") == 0, 1.0).otherwise(1 / F.sqrt("n_buckets"))
-
-    weights, velocity = [0.0] * (n_buckets + 1), [0.0] * (n_buckets + 1)
-    for _ in range(n_steps if n_examples else 0):
-        error = block_probability(F.col("buckets"), weights) - F.col("label")
-        gradient = dict(
-            examples.coalesce(1)
-            .select(error.alias("error"), F.size("buckets").alias("n_buckets"), "buckets")
-            .withColumn("bucket", F.explode(F.array_prepend("buckets", 0)))
-            .groupBy("bucket")
-            .agg(F.sum(F.col("error") * value) / n_examples)
-            .collect()
-        )
-        for bucket, weight in enumerate(weights):
-            slope = gradient.get(bucket, 0.0) + penalty * weight
-            velocity[bucket] = momentum * velocity[bucket] - learning_rate * slope
-            weights[bucket] += velocity[bucket]
-    return weights
+    n_examples, n_blocked = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if not 0 < n_blocked < n_examples:
+        return [0.0] * (n_buckets + 1)
+    steps = [
+        HashingTF(inputCol="ngrams", outputCol="present", numFeatures=n_buckets, binary=True),
+        Normalizer(inputCol="present", outputCol="features"),
+        LogisticRegression(regParam=penalty, standardization=False),
+    ]
+    fitted = Pipeline(stages=steps).fit(examples.repartition(-(-n_examples // EXAMPLES_PER_TASK))).stages[-1]
+    return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
 
 
 def judge_urls(
@@ -124,7 +120,8 @@ def judge_urls(
 
     The longest rule that fits decides; among equally long ones, the first. Where none fits, ``rule`` is
     null and the model blocks a score over ``block_above``. A null or malformed URL has no n-grams, so
-    the intercept decides. Repeated rows stay repeated, and columns with a result's name are replaced.
+    the intercept decides. Repeated rows stay repeated, and columns with a result's name are replaced. A URL of
+    any length is scored whole, and an empty table gives no rows.
     """
     host, path = F.col("host"), F.col("path")
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
@@ -139,7 +136,7 @@ def judge_urls(
         pages.withColumns(url_parts(F.col("url")))
         .withColumn("rule", F.coalesce(*names, F.lit(None).cast("string")))
         # The n-grams rest in the score's column, so that they are computed once and displace nothing else.
-        .withColumn("block_score", hashed_ngrams(len(weights) - 1))
+        .withColumn("block_score", ngram_buckets(len(weights) - 1))
         .withColumn("block_score", block_probability(F.col("block_score"), weights))
         .withColumn("verdict", F.coalesce(*verdicts, by_model))
     )

@@ -1,5 +1,9 @@
 """URL rules and the model behind them. All URLs here are made up for the tests."""
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from stowage.llm import urls
 from tests.support import frame, plan_of, rows_of
 
@@ -32,12 +36,45 @@ def test_the_model_generalizes_to_held_out_urls_but_never_overrules(spark):
         for stem in own
     ]
     odd = [(None, "block"), ("https://a.org/", None), ("https://b.org/", "maybe"), ("no scheme", "allow"), rows[0]]
-    weights = urls.train_url_model(frame(spark, "url string, verdict string", rows[:120] + odd), n_steps=15)
+    weights = urls.train_url_model(frame(spark, "url string, verdict string", rows[:120] + odd))
     held_out = [*rows[120:], ("https://casino.com/jackpot", "allow"), ("https://museum.net/fr/library", "block")]
     judged = urls.judge_urls(frame(spark, "url string, expected string", held_out), weights)
     assert rows_of(judged.select("url", "verdict")) == sorted(held_out)
 
 
+def test_scores_equal_those_of_a_plain_regression_and_hold_for_unseen_hosts(spark):
+    dice, n_buckets, penalty = np.random.default_rng(0), 512, 1e-3
+    topics = {"block": ["casino", "poker", "pills", "bets"], "allow": ["library", "museum", "garden", "news"]}
+    rows = []
+    for number, verdict in enumerate(dice.choice(list(topics), 400).tolist()):
+        host = "-".join(dice.permutation([dice.choice(topics[verdict]), "".join(dice.choice([*"abcdefgh"], 5))]))
+        is_mislabelled = number < 300 and number % 20 == 0
+        rows.append((f"https://{host}{number}.org/{dice.integers(999)}", "allow" if is_mislabelled else verdict))
+    weights = urls.train_url_model(frame(spark, "url string, verdict string", rows[:300]), n_buckets, penalty=penalty)
+    judged = urls.judge_urls(frame(spark, "url string, expected string", rows), weights).collect()
+
+    ngrams = [
+        (number, part, row[part][at : at + size])
+        for number, row in enumerate(judged)
+        for part in ("host", "path")
+        for size in (3, 4, 5)
+        for at in range(len(row[part]) - size + 1)
+    ]
+    bucket, features = F.pmod(F.hash(F.hash("part", "ngram")), F.lit(n_buckets)), np.zeros((400, n_buckets))
+    for number, column in frame(spark, "n int, part string, ngram string", ngrams).select("n", bucket).collect():
+        features[number, column] = 1
+    features = np.column_stack([np.ones(400), features / np.linalg.norm(features, axis=1, keepdims=True)])
+    seen, labels, fitted = features[:300], [row.expected == "block" for row in judged[:300]], np.zeros(n_buckets + 1)
+    ridge = 300 * penalty * np.diag([0] + [1] * n_buckets)
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-seen @ fitted))
+        curvature = seen.T * chances * (1 - chances) @ seen + ridge
+        fitted -= np.linalg.solve(curvature, seen.T @ (chances - labels) + ridge @ fitted)
+
+    assert [row.block_score for row in judged] == pytest.approx(1 / (1 + np.exp(-features @ fitted)), abs=1e-3)
+    assert np.mean([row.verdict == row.expected for row in judged[300:]]) > 0.95
+
+
 def run_job(spark, folder, pages_dir: str, labelled: list[tuple]):
     spark.read.parquet(f"{pages_dir}/pages.parquet").write.parquet(f"{folder}/pages.parquet")
     frame(spark, "url string, verdict string", labelled).write.parquet(f"{folder}/url_labels.parquet")
