@@ -4,14 +4,13 @@ The rule ledger evaluates every rule once and keeps the failures as bits, so tha
 and compared without reading a text again. The classifier learns from labels which measurements matter.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from stowage.llm.texts import (
     Words,
@@ -143,24 +142,33 @@ def _count_repeat_words(words: Words) -> np.ndarray:
     return np.bincount(text_of_word[covered], minlength=len(words.bounds) - 1)
 
 
-def _beside_text(documents: DataFrame, added: tuple[str, ...]) -> DataFrame:
-    """``text``, followed by the other columns that do not clash with an ``added`` one."""
-    others = [name for name in documents.columns if name.lower() not in ("text", *added)]
-    return documents.select("text", *(f"`{name}`" for name in others))
+def _beside_text(documents: DataFrame, added: tuple[str, ...]) -> list[str]:
+    """The columns other than ``text`` that do not clash with an ``added`` one. They never leave the JVM."""
+    return [f"`{name}`" for name in documents.columns if name.lower() not in ("text", *added)]
+
+
+def _of_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """What ``compute`` makes of each ``text``, in small batches."""
+
+    @F.arrow_udf(result_type)
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(part["text"]) for part in small_batches([pa.record_batch({"text": texts})])])
+
+    # Spark would otherwise compute the result once more for a filter on it.
+    return judge.asNondeterministic()("text")
 
 
 def rule_ledger(documents: DataFrame) -> DataFrame:
     """Replace each row's ``text`` by its `MEASUREMENTS` and ``failure_bits``, with one bit for each of `RULES`.
 
     Other columns pass through, unless they have the name of a result. Rows are judged on their own, so
-    repeated rows stay repeated. A null or empty text breaks only ``too_few_words``.
+    repeated rows stay repeated. A null or empty text breaks only ``too_few_words``, and a text exactly at a limit
+    keeps the rule. An empty table gives no rows. A text is measured whole; its task needs some tens of times its bytes.
     """
-    rows = _beside_text(documents, (*MEASUREMENTS, "failure_bits"))
-    schema = StructType([*rows.schema[1:], *(StructField(name, LongType()) for name in MEASUREMENTS)])
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield pa.record_batch([*batch.columns[1:], *measure_texts(batch["text"]).values()], schema.names)
+    others = _beside_text(documents, (*MEASUREMENTS, "failure_bits"))
+    fields = ", ".join(f"{name} long" for name in MEASUREMENTS)
+    measured = _of_text(lambda texts: pa.record_batch(measure_texts(texts)).to_struct_array(), fields)
+    ledger = documents.select(*others, measured.alias("text")).select(*others, "text.*")
 
     n_words, word_chars = F.col("n_words"), F.col("word_chars")
     n_letters = F.col("n_upper") + F.col("n_lower") + F.col("n_non_ascii")
@@ -177,7 +185,7 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
         "one_word_dominates": (F.col("n_top_word") >= 10) & (100 * F.col("n_top_word") > 30 * n_words),
     }
     bits = sum(F.shiftleft(failures[rule].cast("long"), bit) for bit, rule in enumerate(RULES))
-    return rows.mapInArrow(measure, schema).withColumn("failure_bits", bits)
+    return ledger.withColumn("failure_bits", bits)
 
 
 def policy_mask(policy: str) -> int:
@@ -361,13 +369,9 @@ def score_quality(documents: DataFrame, model: BoostedTrees, accept_score: float
     """Replace each row's ``text`` by its ``score``, and ``predicted``, which is 1 from ``accept_score`` up.
 
     Other columns pass through, unless they have the name of a result. Repeated rows stay repeated, and a
-    null text scores like an empty one.
+    null text scores like an empty one. An empty table gives no rows. A text is measured whole; its task needs
+    some tens of times its bytes.
     """
-    rows = _beside_text(documents, ("score", "predicted"))
-    schema = StructType([*rows.schema[1:], StructField("score", DoubleType())])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield pa.record_batch([*batch.columns[1:], model.predict(text_features(batch["text"]))], schema.names)
-
-    return rows.mapInArrow(score, schema).withColumn("predicted", (F.col("score") >= accept_score).cast("int"))
+    score = _of_text(lambda texts: pa.array(model.predict(text_features(texts))), "double")
+    scored = documents.select(*_beside_text(documents, ("score", "predicted")), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= accept_score).cast("int"))

@@ -1,3 +1,5 @@
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -83,6 +85,21 @@ def test_held_out_documents_get_their_quality(spark, larger_dir):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
 
 
+def test_the_job_equals_training_in_one_process_and_ignores_held_out_labels(spark, sample_dir, sample_texts, tmp_path):
+    labels = dict(spark.read.parquet(f"{sample_dir}/labels.parquet").select("doc_id", "quality").collect())
+    seen = {doc_id: mark for doc_id, mark in labels.items() if zlib.crc32(str(doc_id).encode()) % 5}
+    flipped = [(doc_id, seen.get(doc_id, 1 - mark)) for doc_id, mark in labels.items()]
+    frame(spark, "doc_id bigint, quality int", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    frame(spark, "doc_id bigint, text string", [*sample_texts.items()]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(quality.quality_scores(spark, str(tmp_path)))
+    assert len(seen) < len(labels) and found == rows_of(quality.quality_scores(spark, sample_dir))
+
+    features = {doc_id: quality.text_features(pa.array([text]))[0] for doc_id, text in sorted(sample_texts.items())}
+    drawn = frame(spark, "id bigint", [(doc_id,) for doc_id in seen]).selectExpr("xxhash64(id)", "id")
+    model = quality.fit_trees(*(np.array([own[doc_id] for _, doc_id in rows_of(drawn)]) for own in (features, seen)))
+    assert [row[2] for row in found] == pytest.approx(model.predict(np.array([*features.values()])))
+
+
 @pytest.mark.parametrize("marks", [[], [1], [0, 1, None, 7]], ids=["no labels", "one class", "odd labels"])
 def test_every_odd_row_gets_a_score(spark, unruly_documents, odd_texts, marks):
     labels = frame(spark, "doc_id bigint, quality int", [*zip([None, 5000, *odd_texts, *odd_texts], marks * 40)])
