@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowage.llm.repeats import Places, early_shuffle_cleanup, one_row_per_id, repeated_places
+from stowage.llm.repeats import BUCKETS_PER_TASK, Places, early_shuffle_cleanup, one_row_per_id, repeated_places
 from stowage.llm.texts import (
     MULTIPLIER,
     bounds_of,
@@ -87,7 +87,8 @@ def remove_repeated_words(documents: DataFrame, window: int = 20) -> DataFrame:
     Returns one row per document: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` of word
     positions, and the ``kept_words`` joined by blanks. A null or empty text has no words, and one shorter
     than the window is kept whole. Null and repeated ids are settled by `one_row_per_id`; other columns
-    are ignored.
+    are ignored. An empty table gives no rows. A long text is searched whole, and its task needs some tens of
+    times its bytes.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
@@ -206,7 +207,8 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
     Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans``, and the
     ``kept`` bytes. With ``whole_characters``, a character that would lose only some of its bytes is
     kept, so that what is left is valid UTF-8. A null text is empty, and one shorter than the window is
-    kept whole. Null and repeated ids are settled by `one_row_per_id`; other columns are ignored.
+    kept whole. Null and repeated ids are settled by `one_row_per_id`; other columns are ignored. An empty table
+    gives no rows. A long text is searched whole, and its task needs some tens of times its bytes.
     """
     if window < 8:
         raise ValueError("a window needs at least eight bytes")
@@ -278,7 +280,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
                 blocks.groupBy("block")
                 .cogroup(answers.groupBy("block"))
                 .applyInArrow(_pair_sender(depths, splitters, is_last), PAIRS_SCHEMA)
-                .repartitionById(n_partitions, "range")
+                .repartitionById(max(n_partitions, len(splitters.value) // BUCKETS_PER_TASK), "range")
                 .groupBy("range")
                 .applyInArrow(_first_documents if is_last else _rerank, "block long, range int, answer binary")
                 .write.parquet(f"{work}/depth_{depths[-1]}", compression="zstd")

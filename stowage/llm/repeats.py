@@ -5,6 +5,7 @@ shuffles short fingerprints, and goes on only with the places whose fingerprint
 content always has equal fingerprints, so no match is lost; a chance collision only costs work.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -20,6 +21,13 @@ from stowage.llm.texts import owners, pack_runs, run_bounds, scramble, small_bat
 PLACES_PER_BUCKET = 1 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# However few shuffle partitions the session has, a task gets no more than this many full buckets.
+BUCKETS_PER_TASK = 4
+
+# Per session, the number of jobs inside `early_shuffle_cleanup`, and the setting that the first of them found.
+_cleanup_users: dict[SparkSession, tuple[int, str]] = {}
+_CLEANUP_LOCK = threading.Lock()
+
 PLACE_TYPES = {"doc_id": np.int64, "start": np.int32, "length": np.int16, "fingerprint": np.int32}
 PACKED_SCHEMA = "bucket int, doc_id binary, start binary, length binary, fingerprint binary"
 SPANS_SCHEMA = "doc_id long, n_places long, spans array<struct<start: int, stop: int, likeness: int>>"
@@ -40,24 +48,34 @@ def early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 
     By default they stay until the driver collects its garbage, so a job of many steps would need disk
     for all of them at once. The setting changes no result, also not of other queries in the session.
+    Jobs may overlap: the last one to leave puts back what the first one found.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    with _CLEANUP_LOCK:
+        n_jobs, before = _cleanup_users.get(spark, (0, spark.conf.get(SHUFFLE_CLEANUP)))
+        _cleanup_users[spark] = n_jobs + 1, before
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        with _CLEANUP_LOCK:
+            n_jobs, before = _cleanup_users.pop(spark)
+            if n_jobs > 1:
+                _cleanup_users[spark] = n_jobs - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
-    """Leave out rows without an id, and of rows with the same id keep one with the greatest ``content``.
+    """Leave out rows without an id, and of rows with the same id keep the one with the greatest ``content``.
 
-    The ids are checked on their own first, so that a sound table's content is not shuffled for this.
+    Among those, the row that is greatest as JSON stays. The ids are checked on their own first, so that a sound
+    table's content is not shuffled for this.
     """
     rows = rows.withColumn(id_column, F.col(id_column).cast("long")).where(F.col(id_column).isNotNull())
     if rows.groupBy(id_column).count().where(F.col("count") > 1).isEmpty():
         return rows
-    greatest_first = Window.partitionBy(f"row.{id_column}").orderBy(F.desc(f"row.{content}"))
+    others = F.to_json(F.col("row").dropFields(content), {"ignoreNullFields": "false"})
+    greatest_first = Window.partitionBy(f"row.{id_column}").orderBy(F.desc(f"row.{content}"), others.desc())
     return (
         rows.select(F.struct("*").alias("row"))
         .withColumn("rank", F.row_number().over(greatest_first))
@@ -129,7 +147,7 @@ def repeated_places(
     return (
         texts.select("doc_id", "text")
         .mapInArrow(deal, PACKED_SCHEMA)
-        .repartitionById(n_partitions, "bucket")
+        .repartitionById(max(n_partitions, n_buckets // BUCKETS_PER_TASK), "bucket")
         .groupBy("bucket")
         .applyInArrow(keep_repeated, PACKED_SCHEMA)
         .groupBy("bucket")
