@@ -334,10 +334,8 @@ class Table:
             steps=kept.version.steps | ({step.name: step.number} if step else {}),
         )
         self._log.add(version)
-        # A step may have taken over folders from an earlier attempt, which someone else made.
-        if step is None:
-            made = _amended(kept, parts=new.parts, values=new.values)
-            self._own_folders.update(made.base_paths, *made.side_folders.values())
+        made = _amended(kept, parts=new.parts, values=tuple(f for f in new.values if f.attempt == new.attempt))
+        self._own_folders.update(made.base_paths, *made.side_folders.values())
         committed = Snapshot(self.spark, self.path, version)
         views.follow(committed)
         return committed

@@ -35,21 +35,25 @@ SIDE_OPTIONS = parquet.LARGE_VALUE_OPTIONS | {
 
 
 class Written(NamedTuple):
-    """The new folders of base rows and of moved values, and the number of those rows."""
+    """The new folders of base rows and of moved values, and the number of those rows.
+
+    Folders of values from another ``attempt`` than this one were left by an earlier run of the same step.
+    """
 
     parts: tuple[str, ...]
     values: tuple[SideFolder, ...]
     n_rows: int
+    attempt: str
 
 
-NOTHING = Written((), (), 0)
+NOTHING = Written((), (), 0, "")
 
 
 class Writer:
     """Writes rows into new folders of a table. Readers see none of them until they are committed."""
 
     def __init__(self, table: Snapshot, step: Step | None = None):
-        self._table = table
+        self._table, self._attempt = table, _new_id()
         self._write_id = hashlib.sha256(repr(tuple(step)).encode()).hexdigest()[:16] if step else _new_id()
 
     def write_rows(
@@ -99,7 +103,7 @@ class Writer:
             # This comes after the copies are gone, as a much shared value would otherwise flood its partition.
             values = values.hint("rebalance", "column_name", "prefix")
 
-        attempt, written = _new_id(), Observation()
+        attempt, written = self._attempt, Observation()
         (
             values.withColumns({"stored_in": F.lit(self._write_id), "bytes": byte_length("value")})
             .observe(written, *self._sizes())
@@ -157,7 +161,7 @@ class Writer:
         if not written.get["n_rows"]:
             return NOTHING
         parts = (f"{folder}/{name}" for name in filter(parquet.is_data, destination.names())) if by else [folder]
-        return Written(tuple(parts), values, written.get["n_rows"])
+        return Written(tuple(parts), values, written.get["n_rows"], self._attempt)
 
     def _is_stray(self) -> Column:
         """Whether a base row refers to a write that is neither this one nor part of the table."""
