@@ -42,6 +42,19 @@ def small_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = BATCH_BYTES)
             yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its tasks, and would stay as large as it got."""
+    pa.default_memory_pool().release_unused()
+    # This pool stands for the C library's heap, which NumPy uses too.
+    pa.system_memory_pool().release_unused()
+
+
+def tidied(result: pa.Table) -> pa.Table:
+    """Pass on the ``result`` of a step that needed much more memory than that, and release the rest."""
+    release_memory()
+    return result
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all ``texts``, and their bounds. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
