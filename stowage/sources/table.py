@@ -109,7 +109,7 @@ class Table:
         """Add ``rows``. Columns are matched by name; omitted ones get a constant from ``fill``, or their default."""
         current = based_on or self.snapshot()
         if current.version.includes(step):
-            return current
+            return self._repeated(current)
         rows = conform(rows, current.spec)
         if current.spec.enforced:
             require_valid(rows.withColumns(dict(fill or {})), current.spec)
@@ -134,7 +134,7 @@ class Table:
         """
         current = based_on or self.snapshot()
         if current.version.includes(step):
-            return current
+            return self._repeated(current)
         inherited = [folder for folder in current.version.values if ref_of(folder.column) in rows.columns]
         rows = conform(rows, current.spec)
         if current.spec.enforced:
@@ -183,7 +183,7 @@ class Table:
         if not current.spec.key:
             raise ValueError(f"the table at {self.path} has no key to match rows by")
         if current.version.includes(step):
-            return current
+            return self._repeated(current)
         key = current.spec.key
         if isinstance(delete, DataFrame):
             removals = delete.select(*key, F.lit(True).alias("_deletes"))
@@ -314,6 +314,12 @@ class Table:
         """
         views.publish(self.snapshot(), name, columns or self.spec.names)
 
+    def _repeated(self, current: Snapshot) -> Snapshot:
+        """Finish a step that is committed already: its first run may have stopped before the table's names followed."""
+        if current.version.number == self._log.latest().number:
+            views.follow(current)
+        return current
+
     def _commit(
         self,
         kept: Snapshot,
