@@ -71,7 +71,12 @@ class Side(NamedTuple):
 
 def digest_prefix(n_bits: int) -> Column:
     """The first bits of the column ``sha256``, as a number."""
-    return F.shiftright(F.conv(F.left("sha256", F.lit(8)), 16, 10).cast("bigint"), 32 - n_bits).cast("int")
+    return F.expr(digest_prefix_sql("sha256", n_bits))
+
+
+def digest_prefix_sql(digest: str, n_bits: int) -> str:
+    """SQL for the first bits of a hexadecimal ``digest``, as a number."""
+    return f"int(shiftright(bigint(conv(left({digest}, 8), 16, 10)), {32 - n_bits}))"
 
 
 def base_schema(spec: TableSpec) -> str:

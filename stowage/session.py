@@ -6,6 +6,8 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution sizes the output files, and splits what skew the salted joins leave.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A filtered query on a table's SQL name first finds the side partitions that its rows refer to.
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
     # A reader batch is counted in rows, and a row can be megabytes wide.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams cut lineage in every delivery; let Spark clear those checkpoints once unused.

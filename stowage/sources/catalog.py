@@ -196,4 +196,4 @@ def _data_folder(home: Location, empty: bool) -> Location:
 
 
 def _quoted(folder: Location) -> str:
-    return "'" + folder.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return views.literal(folder.path)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from stowage.operators.joins import PIECES_PER_PARTITION, fits_broadcast
-from stowage.operators.offload import REF_TYPE, SIDE_ROW_BYTES
+from stowage.operators.offload import REF_TYPE, SIDE_ROW_BYTES, digest_prefix_sql
 from stowage.operators.placement import IN_ROW, LOB, ROW_OVERFLOW, ref_of
 from stowage.sources.location import Location
 from stowage.sources.snapshot import Snapshot
@@ -63,6 +63,11 @@ def define(spark: SparkSession, view: str, query: str) -> None:
     spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
 
 
+def literal(text: str) -> str:
+    """``text`` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _properties(spark: SparkSession, view: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect())
 
@@ -92,11 +97,16 @@ def _whole_rows(table: Snapshot) -> str:
 
 
 def _side_join(table: Snapshot, name: str) -> tuple[str, str]:
-    """The hints and joins that fetch one column's moved values, broadcast or salted as `lookup_join` would."""
-    folders = [f"{folder.relative_path}/*" for folder in table.version.values if folder.column == name]
-    files = _files(Location(table.spark, table.side_path).uri(), folders)
-    stored = f"(SELECT stored_in || sha256 AS address, value FROM {files})"
-    address = f"coalesce(base.{ref_of(name)}.stored_in || base.{ref_of(name)}.sha256, '')"
+    """The hints and joins that fetch one column's moved values, broadcast or salted as `lookup_join` would.
+
+    A side table that is too large to broadcast is also joined on its partition, which follows from a reference.
+    So Spark can prune it, while a query runs, to the partitions of the rows that pass the query's filters.
+    """
+    root, ref = Location(table.spark, table.side_path).uri(), f"base.{ref_of(name)}"
+    folders = [folder.relative_path for folder in table.version.values if folder.column == name]
+    files = f"{_files(root, folders)} WITH ('basePath' = {literal(root)})"
+    stored = f"(SELECT concat_ws('/', write_id, prefix) AS part, stored_in || sha256 AS address, value FROM {files})"
+    address = f"coalesce({ref}.stored_in || {ref}.sha256, '')"
     n_values, value_bytes = table.version.side_size(name)
     if fits_broadcast(n_values * SIDE_ROW_BYTES + value_bytes):
         side = f"(SELECT address, any_value(value) AS value FROM {stored} GROUP BY address)"
@@ -107,13 +117,15 @@ def _side_join(table: Snapshot, name: str) -> tuple[str, str]:
         SELECT {address} AS address, ceil(count(*) * {n_pieces} / (SELECT count(*) FROM {_base_rows(table)})) AS n_salts
         FROM {_base_rows(table)} GROUP BY 1 HAVING n_salts > 1)"""
     side = f"""(
-        SELECT address, salt, any_value(value) AS value
-        FROM (SELECT address, value, explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt
+        SELECT part, address, salt, any_value(value) AS value
+        FROM (SELECT part, address, value, explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt
               FROM (SELECT /*+ BROADCAST(hot) */ * FROM {stored} LEFT JOIN {hot} hot USING (address)))
-        GROUP BY address, salt)"""
+        GROUP BY part, address, salt)"""
+    prefix = digest_prefix_sql(f"{ref}.sha256", table.spec.placement.prefix_bits)
     joins = f"""
         LEFT JOIN {hot} hot_{name} ON hot_{name}.address = {address}
-        LEFT JOIN {side} side_{name} ON side_{name}.address = {address}
+        LEFT JOIN {side} side_{name} ON side_{name}.part = concat_ws('/', {ref}.stored_in, {prefix})
+            AND side_{name}.address = {address}
             AND side_{name}.salt = pmod(base._lot, coalesce(hot_{name}.n_salts, 1))"""
     return f"BROADCAST(hot_{name}), MERGE(side_{name})", joins
 

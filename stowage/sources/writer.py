@@ -54,7 +54,9 @@ class Writer:
 
     def __init__(self, table: Snapshot, step: Step | None = None):
         self._table, self._attempt = table, _new_id()
-        self._write_id = hashlib.sha256(repr(tuple(step)).encode()).hexdigest()[:16] if step else _new_id()
+        digits = hashlib.sha256(repr(tuple(step)).encode()).hexdigest() if step else _new_id()
+        # A view infers the type of the id from folder names. The letter keeps it from being read as a number.
+        self._write_id = f"w{digits[:15]}"
 
     def write_rows(
         self, rows: DataFrame, shared: Shared, fill: Mapping[str, Column] | None = None, n_files: int | None = None

@@ -1,22 +1,25 @@
 """Ordinary SQL, in any session, gives the same answers on a split and updated table as on the plain rows."""
 
 from contextlib import nullcontext
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from stowage import Field, Namespace, Table, TableSpec
+from stowage import Field, Namespace, Placement, Table, TableSpec
 from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO
 from stowage.operators.updates import update_where
 from stowage.plans import logs_sql
 from stowage.plans.logs import log_block_audit, with_addresses
 from stowage.plans.reads import sql_by_name
 from stowage.scratch import unique_name
+from stowage.sources.versions import Step
 from stowage.spec import LARGE_ONLY
 from tests.datasets import write_tables
 from tests.support import (
     assert_matches_sql,
     cluster_conditions,
+    files_read,
     frame,
     largest_partition_share,
     plan_of,
@@ -98,6 +101,37 @@ def test_a_name_spreads_the_rows_that_share_a_value_or_have_none(spark, tmp_path
     assert rows_of(spark.table("pictures")) == rows_of(rows)
 
 
+def test_a_filtered_query_opens_only_the_side_files_of_its_rows(spark, tmp_path, like_a_cluster):
+    spec = TableSpec((Field("id", "bigint"), Field("scan", "binary")), placement=Placement(None, True, prefix_bits=2))
+    scan = "binary(array_join(transform(sequence(1, 100), n -> sha2(id || '-' || n, 256)), ''))"
+    rows = spark.range(600).selectExpr("id", f"IF(id = 5, NULL, {scan}) AS scan")
+    table = Table.create(spark, f"{tmp_path}/scans", spec, f"{tmp_path}/it's apart")
+    table.expose("scans")
+    for half in ("id < 300", "id >= 300"):
+        table.append(rows.where(half))
+
+    reader = spark.newSession()
+    for condition, n_files in {"true": 8, "id >= 300": 4, "id IN (7, 307)": 2, "id = 7": 1, "id = 5": 0}.items():
+        selected = reader.sql(f"SELECT * FROM scans WHERE {condition}")
+        assert rows_of(selected) == rows_of(rows.where(condition))
+        assert files_read(selected, "value") == n_files, condition
+
+
+@pytest.mark.parametrize("write", [Table.append, Table.overwrite, Table.upsert])
+def test_a_name_catches_up_when_a_write_that_stopped_after_its_commit_is_repeated(spark, tmp_path, write):
+    table, rows = Table.create(spark, str(tmp_path), PICTURES), frame(spark, PICTURES.ddl, [(1, b"a")])
+    table.expose("resumed")
+    with patch("stowage.sources.views.follow", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        write(table, rows, step=Step("load", 1))
+    assert spark.table("resumed").isEmpty()
+    committed = write(table, rows, step=Step("load", 1))
+    assert rows_of(spark.table("resumed")) == [(1, b"a")]
+
+    table.truncate()
+    write(table, rows, step=Step("load", 1), based_on=committed)
+    assert spark.table("resumed").isEmpty()
+
+
 def test_a_name_covers_attached_files_and_computed_columns_and_takes_no_one_elses(spark, tmp_path):
     spec = PICTURES.with_fields(Field("n", "int", computed="len(value)"))
     table = Table.create(spark, f"{tmp_path}/it's a table", spec)
