@@ -134,11 +134,12 @@ def take_delivery(table: Table, offers: DataFrame, backlog: DataFrame, lookup: D
     return changed.select(KEY, NATION, "inserted", updated.alias("updated"))
 
 
-def bucketed_master_sync(spark: SparkSession, data_dir: str, buckets: int = 0) -> DataFrame:
+def bucketed_master_sync(spark: SparkSession, data_dir: str, buckets: int = 0, compact: bool = True) -> DataFrame:
     """Add the master's customers that the stored table lacks, and compare the two by nation, without shuffling either.
 
     Both are catalog tables with the same ``buckets``, by default one per shuffle partition. They are shuffled once,
     when they are written. After that the search for new keys, the key check and the comparison work bucket by bucket.
+    So does ``compact``, which merges the added rows with the stored ones into one sorted file per bucket.
     """
     customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
     source = spark.read.schema(MASTER.ddl).parquet(f"{data_dir}/source_customers.parquet")
@@ -151,6 +152,8 @@ def bucketed_master_sync(spark: SparkSession, data_dir: str, buckets: int = 0) -
         master.append(source, check_key=False)
 
         stored.append(master.join(stored.read([KEY]), "left_anti").withColumn("added", F.lit(True)))
+        if compact:
+            stored.compact()
         compared = stored.join(master.read().select(KEY, F.struct("c_acctbal").alias("master")), "left")
         differs = F.isnotnull("master") & ~F.equal_null("c_acctbal", F.col("master").c_acctbal)
         return compared.groupBy(NATION).agg(

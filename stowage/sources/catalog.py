@@ -64,6 +64,31 @@ class CatalogTable:
         described = rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
         return described.toDF("column_name", "column_no", "data_type", "n_rows", "n_null")
 
+    def compact(self) -> None:
+        """Merge the files that appends have left, without a shuffle. Each bucket becomes one sorted file.
+
+        The table moves to a new folder once that is complete, so a stop loses nothing, and earlier readers keep
+        their files. An append in the meantime makes this fail. Other sessions must ``REFRESH TABLE`` afterwards.
+        """
+        session, label = self.spark.newSession(), unique_name("draft")
+        draft, draft_folder = f"{self.name}_{label}", self.home / label
+        # Spark would otherwise deal the files by size, as nothing in this plan asks for the buckets.
+        session.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+        rows = session.table(self.name)
+        files = set(rows.inputFiles())
+        draft_folder.make_folder()
+        session.sql(f"CREATE TABLE {draft} LIKE {self.name} LOCATION {_quoted(draft_folder)}")
+        try:
+            rows.write.insertInto(draft)
+        finally:
+            session.sql(f"DROP TABLE {draft}")
+        session.catalog.refreshTable(self.name)
+        if set(session.table(self.name).inputFiles()) != files:
+            raise RuntimeError(f"{self.name} changed while it was being compacted")
+        folder = _numbered(self.home, _newest_number(self.home) + 1)
+        draft_folder.rename_to(folder)
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(folder)}")
+
     def truncate(self) -> None:
         """Point the table at a new, empty folder, keeping its definition."""
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(_data_folder(self.home, empty=True))}")
@@ -189,11 +214,19 @@ def _data_folder(home: Location, empty: bool) -> Location:
 
     The folders are numbered, so a session whose catalog does not persist finds the rows again.
     """
-    newest = max(map(int, home.names()), default=0)
-    folder = home / f"{newest + 1 if empty or not newest else newest:06d}"
+    newest = _newest_number(home)
+    folder = _numbered(home, newest + 1 if empty or not newest else newest)
     folder.make_folder()
     return folder
 
 
+def _newest_number(home: Location) -> int:
+    return max(map(int, filter(str.isdigit, home.names())), default=0)
+
+
+def _numbered(home: Location, number: int) -> Location:
+    return home / f"{number:06d}"
+
+
 def _quoted(folder: Location) -> str:
     return views.literal(folder.path)

@@ -1,9 +1,11 @@
 """Partitions and buckets make the cost of a change follow its size, and collations decide what is equal."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stowage import Field, Namespace, Table, TableSpec
@@ -119,6 +121,39 @@ def test_a_bucketed_table_checks_and_joins_keys_without_shuffling_a_stored_row(s
     assert finding["read"] < 1500
 
 
+def test_compaction_leaves_one_sorted_file_per_bucket_and_shuffles_nothing(spark, namespace, rows, like_a_cluster):
+    stored = namespace.catalog_table("merged", BUCKETED)
+    stored.compact()
+    for remainder in range(3):
+        stored.append(rows.where(F.col("id") % 3 == remainder), check_key=False)
+    earlier = stored.read()
+    assert len(earlier.inputFiles()) == 3 * BUCKETED.buckets
+    with counting_rows(spark) as counts:
+        stored.compact()
+
+    ids = [pq.read_table(file)["id"].to_pylist() for file in stored.read().inputFiles()]
+    assert len(ids) == BUCKETED.buckets and ids == [*map(sorted, ids)] and counts["shuffled"] == 0
+    assert rows_of(stored.read()) == rows_of(earlier) and sum(map(len, ids)) == rows.count()
+    joined = stored.join(spark.range(0, 4000, 100))
+    assert plan_of(joined).count("Exchange") == 1 and len(joined.collect()) == 40
+
+
+def test_compaction_gives_way_to_an_append_and_its_draft_is_never_read(spark, namespace, rows):
+    stored, insert = namespace.catalog_table("contended", BUCKETED), DataFrameWriter.insertInto
+    stored.append(rows.where("id < 10"), check_key=False)
+
+    def insert_beside_an_append(writer: DataFrameWriter, name: str) -> None:
+        insert(writer, name)
+        if name != stored.name:
+            stored.append(rows.where("id = 10"), check_key=False)
+
+    with patch.object(DataFrameWriter, "insertInto", insert_beside_an_append), pytest.raises(RuntimeError):
+        stored.compact()
+    assert stored.read().count() == 11
+    spark.sql(f"DROP TABLE {stored.name}")
+    assert namespace.catalog_table("contended", BUCKETED).read().count() == 11
+
+
 def test_the_master_sync_shuffles_rows_only_to_write_them(spark, larger_dir, like_a_cluster):
     n_stored, n_master = (read_input(spark, larger_dir, f"{kind}_customers").count() for kind in ("stored", "source"))
     with counting_rows(spark) as counts:
