@@ -12,8 +12,9 @@ from stowage.functions import byte_length, fingerprint
 from stowage.model import COMMENT, CUSTOMERS, CUSTOMERS_BY_KEY, FINGERPRINTS, KEY, LOGO, MASTER, NATION, SMALL_COLUMNS
 from stowage.operators.placement import place, ref_of
 from stowage.scratch import new_folder
+from stowage.sources.parquet import prefix_bits_for
 from stowage.sources.table import Table
-from stowage.spec import FORCED, INLINE, LARGE_ONLY
+from stowage.spec import FORCED, INLINE, LARGE_ONLY, Placement
 
 CUSTOMERS_PER_NATION = """
     SELECT c_nationkey, n_name, n_rows, n_logos, n_distinct_logos, logo_bytes, comment_chars
@@ -167,11 +168,12 @@ def sql_by_name(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame
 
     The name is a permanent view. It shows whole values to every session, and follows the table's later commits.
     ``customers_without_logo`` is the same without the logo, and never opens the moved logos. The table stays
-    in ``home``.
+    in ``home``. Its side table is partitioned to suit its size, so that a query for some customers skips most of it.
     """
     customers = spark.read.schema(CUSTOMERS.ddl).parquet(f"{data_dir}/stored_customers.parquet")
     home = home or new_folder(spark, "named_table")
-    table = Table.open_or_create(spark, f"{home}/customers", CUSTOMERS, f"{home}/values")
+    spec = CUSTOMERS.but(placement=Placement(prefix_bits=prefix_bits_for(customers)))
+    table = Table.open_or_create(spark, f"{home}/customers", spec, f"{home}/values")
     table.overwrite(customers, check_key=False)
     table.expose("customers")
     table.expose("customers_without_logo", MASTER.names)

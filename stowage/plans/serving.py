@@ -11,11 +11,11 @@ from stowage.operators.offload import pending_ref
 from stowage.operators.placement import ref_of
 from stowage.scratch import new_folder
 from stowage.sources.archives import ARCHIVE_BYTES, read_archives, write_archives
-from stowage.sources.parquet import TARGET_FILE_BYTES, scanned_bytes
+from stowage.sources.parquet import prefix_bits_for
 from stowage.sources.pieces import SERVED, PieceStore
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
-from stowage.spec import MAX_PREFIX_BITS, OVERSIZED, Field, Placement, TableSpec
+from stowage.spec import OVERSIZED, Field, Placement, TableSpec
 
 # The columns in which another writer's split table has the ids of its side values.
 VALUE_IDS = {COMMENT: "comment_value_id", LOGO: "logo_value_id"}
@@ -55,7 +55,7 @@ def fetch_requested_customers(
     customers = spark.read.schema(SCHEMAS["split_customers"]).parquet(f"{data_dir}/split_customers.parquet")
     values = spark.read.schema(SCHEMAS["side_values"]).parquet(f"{data_dir}/side_values.parquet")
     updates = spark.read.schema(SCHEMAS["payload_updates"]).parquet(f"{data_dir}/payload_updates.parquet")
-    bits = max(min_prefix_bits, min((scanned_bytes(values) // TARGET_FILE_BYTES).bit_length(), MAX_PREFIX_BITS))
+    bits = max(min_prefix_bits, prefix_bits_for(values))
     home, spec = new_folder(spark, "split_table"), IMPORTED_CUSTOMERS.but(placement=Placement(prefix_bits=bits))
     stored = import_split_table(Table.create(spark, f"{home}/customers", spec, f"{home}/values"), customers, values)
 

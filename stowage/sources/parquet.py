@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
 
 from stowage.sources.location import Location
+from stowage.spec import MAX_PREFIX_BITS
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -48,6 +49,11 @@ def scanned_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
+def prefix_bits_for(scan: DataFrame) -> int:
+    """The bits of a digest that cut the values behind a plain ``scan`` into partitions of about one file."""
+    return min((scanned_bytes(scan) // TARGET_FILE_BYTES).bit_length(), MAX_PREFIX_BITS)
+
+
 def clustered(rows: DataFrame, order: Sequence[Column | str], n_files: int | None = None) -> DataFrame:
     """Arrange rows so that a write gives sorted files whose ranges do not overlap.
 
