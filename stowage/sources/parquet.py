@@ -13,6 +13,9 @@ from stowage.spec import MAX_PREFIX_BITS
 
 TARGET_FILE_BYTES = 128 << 20
 
+# The values that one task sorts, by their own lengths. Spark sizes tasks by compressed bytes, which can be far fewer.
+TASK_VALUE_BYTES = 128 << 20
+
 # Parquet's defaults suit narrow rows. It checks the size of a page only every 100 rows, and its
 # pages of 20,000 keys would make a read of one key decode the values of all the others.
 LARGE_VALUE_OPTIONS = {
@@ -54,6 +57,11 @@ def prefix_bits_for(scan: DataFrame) -> int:
     return min((scanned_bytes(scan) // TARGET_FILE_BYTES).bit_length(), MAX_PREFIX_BITS)
 
 
+def tasks_for(n_bytes: int) -> int:
+    """The number of tasks that can sort values of this total length."""
+    return max(-(-n_bytes // TASK_VALUE_BYTES), 1)
+
+
 def clustered(rows: DataFrame, order: Sequence[Column | str], n_files: int | None = None) -> DataFrame:
     """Arrange rows so that a write gives sorted files whose ranges do not overlap.
 

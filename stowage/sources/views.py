@@ -15,6 +15,7 @@ from stowage.operators.joins import PIECES_PER_PARTITION, fits_broadcast
 from stowage.operators.offload import REF_TYPE, SIDE_ROW_BYTES, digest_prefix_sql
 from stowage.operators.placement import IN_ROW, LOB, ROW_OVERFLOW, ref_of
 from stowage.sources.location import Location
+from stowage.sources.parquet import tasks_for
 from stowage.sources.snapshot import Snapshot
 from stowage.spec import TableSpec, identifier
 
@@ -76,11 +77,12 @@ def _whole_rows(table: Snapshot) -> str:
     """`Snapshot.read` in SQL, with the `UNITS` column.
 
     Every side table is grouped by its join key. That proves to Spark that the join adds no rows, so it drops
-    the join, and the scan, from a query that does not use the column.
+    the join, and the scan, from a query that does not use the column. The column with the most bytes is joined
+    last, so its values are shuffled only once.
     """
     spec, hints, joins = table.spec, [], []
     values = {name: f"base.`{name}`" for name in spec.stored_names}
-    for name in table.side_folders:
+    for name in sorted(table.side_folders, key=lambda name: table.version.side_size(name)[1]):
         own_hints, own_joins = _side_join(table, name)
         hints.append(own_hints)
         joins.append(own_joins)
@@ -101,6 +103,7 @@ def _side_join(table: Snapshot, name: str) -> tuple[str, str]:
 
     A side table that is too large to broadcast is also joined on its partition, which follows from a reference.
     So Spark can prune it, while a query runs, to the partitions of the rows that pass the query's filters.
+    Its tasks are sized by the recorded lengths of the table's values, and the values are sorted only there.
     """
     root, ref = Location(table.spark, table.side_path).uri(), f"base.{ref_of(name)}"
     folders = [folder.relative_path for folder in table.version.values if folder.column == name]
@@ -112,13 +115,16 @@ def _side_join(table: Snapshot, name: str) -> tuple[str, str]:
         side = f"(SELECT address, any_value(value) AS value FROM {stored} GROUP BY address)"
         return f"BROADCAST(side_{name})", f"LEFT JOIN {side} side_{name} ON side_{name}.address = {address}"
 
-    n_pieces = PIECES_PER_PARTITION * int(table.spark.conf.get("spark.sql.shuffle.partitions"))
+    n_usual = int(table.spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_usual, tasks_for(sum(table.version.side_size(column)[1] for column in table.side_folders)))
+    n_pieces = PIECES_PER_PARTITION * n_tasks
     hot = f"""(
         SELECT {address} AS address, ceil(count(*) * {n_pieces} / (SELECT count(*) FROM {_base_rows(table)})) AS n_salts
         FROM {_base_rows(table)} GROUP BY 1 HAVING n_salts > 1)"""
     side = f"""(
         SELECT part, address, salt, any_value(value) AS value
-        FROM (SELECT part, address, value, explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt
+        FROM (SELECT /*+ REPARTITION({n_tasks}, part, address, salt) */
+                     part, address, value, explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt
               FROM (SELECT /*+ BROADCAST(hot) */ * FROM {stored} LEFT JOIN {hot} hot USING (address)))
         GROUP BY part, address, salt)"""
     prefix = digest_prefix_sql(f"{ref}.sha256", table.spec.placement.prefix_bits)

@@ -89,7 +89,14 @@ class Writer:
         values = moved_values(rows, self._table.spec)
         for name, given in shared.items():
             values = values.union(given.select(F.lit(name), F.sha2("value", 256), F.col("value").cast("binary")))
-        values = values.dropDuplicates(["column_name", "sha256"])
+        prefix_bits, address = self._table.spec.placement.prefix_bits, ["column_name", "sha256"]
+        if prefix_bits:
+            # Copies are first dropped by origin, as a much shared value would otherwise flood one task.
+            range_bits, values = self._range_bits(values), values.withColumn("origin", F.spark_partition_id())
+            values = values.repartition(1 << range_bits, "sha256", "origin")
+            values = values.dropDuplicates([*address, "origin"]).drop("origin")
+        else:
+            values = values.dropDuplicates(address)
 
         folders = []
         for name in self._side_folder.names():
@@ -97,13 +104,12 @@ class Writer:
                 reader = self._table.spark.read.schema(f"{SIDE_SCHEMA}, column_name string")
                 stored = reader.parquet((self._side_folder / name).path)
                 folders += self._described(name.removeprefix("attempt="), stored.agg(*self._sizes()).first().asDict())
-                values = values.join(stored.select("column_name", "sha256"), ["column_name", "sha256"], "left_anti")
+                values = values.join(stored.select(*address), address, "left_anti")
 
-        prefix_bits = self._table.spec.placement.prefix_bits
-        values = values.withColumn("prefix", digest_prefix(prefix_bits))
         if prefix_bits:
-            # This comes after the copies are gone, as a much shared value would otherwise flood its partition.
-            values = values.hint("rebalance", "column_name", "prefix")
+            values = values.withColumn("range", digest_prefix(range_bits)).repartitionById(1 << range_bits, "range")
+            values = values.dropDuplicates(["range", *address]).drop("range")
+        values = values.withColumn("prefix", digest_prefix(prefix_bits))
 
         attempt, written = self._attempt, Observation()
         (
@@ -116,6 +122,15 @@ class Writer:
         )
         return (*folders, *self._described(attempt, written.get))
 
+    def _range_bits(self, values: DataFrame) -> int:
+        """The bits of a digest that cut ``values`` into ranges for one task each. It takes a pass over their lengths.
+
+        A partition is cut only if it is too much for one task, so a small write leaves one file in each.
+        """
+        n_tasks = parquet.tasks_for(values.agg(F.sum(byte_length("value"))).first()[0] or 0)
+        n_usual = int(self._table.spark.conf.get("spark.sql.shuffle.partitions"))
+        return (max(n_tasks, min(n_usual, 1 << self._table.spec.placement.prefix_bits)) - 1).bit_length()
+
     def _arranged(self, rows: DataFrame, n_files: int | None = None) -> DataFrame:
         """Sort by partition and order. Ranges of both together spread a large partition over many tasks."""
         spec = self._table.spec

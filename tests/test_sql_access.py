@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from stowage import Field, Namespace, Placement, Table, TableSpec
 from stowage.model import COMMENT, CUSTOMERS, KEY, LOGO
+from stowage.operators import joins
 from stowage.operators.updates import update_where
 from stowage.plans import logs_sql
 from stowage.plans.logs import log_block_audit, with_addresses
 from stowage.plans.reads import sql_by_name
 from stowage.scratch import unique_name
+from stowage.sources import parquet
 from stowage.sources.versions import Step
 from stowage.spec import LARGE_ONLY
 from tests.datasets import write_tables
@@ -117,6 +119,20 @@ def test_a_filtered_query_opens_only_the_side_files_of_its_rows(spark, tmp_path,
         assert files_read(selected, "value") == n_files, condition
 
 
+def test_values_that_compress_well_are_written_and_read_in_tasks_sized_by_their_lengths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "TASK_VALUE_BYTES", 500_000, raising=False)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    rows = spark.range(1000, numPartitions=3).selectExpr("id", "binary(rpad(string(id % 800), 10000, '.')) AS value")
+    table = Table.create(spark, str(tmp_path), PICTURES.but(placement=Placement(None, True, prefix_bits=1)))
+    stored = table.append(rows, check_key=False).side("value")
+    per_file = [count for _, count in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 800 and max(per_file) * 10_000 <= 500_000
+
+    table.expose("padded")
+    assert largest_partition_share(spark.table("padded").where("hash(value) != id")) < 0.12
+    assert rows_of(spark.table("padded")) == rows_of(rows)
+
+
 @pytest.mark.parametrize("write", [Table.append, Table.overwrite, Table.upsert])
 def test_a_name_catches_up_when_a_write_that_stopped_after_its_commit_is_repeated(spark, tmp_path, write):
     table, rows = Table.create(spark, str(tmp_path), PICTURES), frame(spark, PICTURES.ddl, [(1, b"a")])
