@@ -5,6 +5,7 @@ A folder holds ``archive-000001.zip`` and so on, and in ``manifest`` one line of
 and reads them, so they can lie on any of its file systems, and a retried task leaves no half-written one.
 """
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ MANIFEST_SCHEMA = "archive string, file_name string, bytes bigint, sha256 string
 ARCHIVE_NAME = "archive-%06d.zip"
 ARCHIVE_BYTES = 64 << 20
 
+# What a Python worker gathers of an archive, or of its files, before it hands that back to Spark.
+PIECE_BYTES = 2 << 20
+
 # What a file's two headers take in an archive, besides its name in each.
 HEADER_BYTES = 76
 
@@ -29,30 +33,14 @@ def write_archives(files: DataFrame, folder: str, target_bytes: int = ARCHIVE_BY
     """Pack ``files`` (file_name, content), whose names are unique, into the new ``folder``. It appears all at once.
 
     Files go into archives in the order of their names, and are not compressed. An archive is closed by the file that
-    takes it past ``target_bytes``, and must fit a task's memory. A null content gives no file.
+    takes it past ``target_bytes``. It is packed as a stream, but must fit a task's memory to be read back. A null
+    content gives no file.
     """
     spark, files = files.sparkSession, files.where(F.isnotnull("content"))
     final, draft = Location(spark, folder), Location(spark, f"{folder.rstrip('/')}.{unique_name('draft')}")
     if final.exists():
         raise FileExistsError(folder)
 
-    def pack(members):
-        # Self-contained, so that executors need PyArrow but not this library.
-        import io
-        import zipfile
-
-        import pyarrow as pa
-
-        members, body = members.sort_by("file_name"), io.BytesIO()
-        with zipfile.ZipFile(body, "w") as archive:
-            for name, content in zip(members["file_name"], members["content"], strict=True):
-                entry = zipfile.ZipInfo(name.as_py())
-                entry.external_attr = 0o644 << 16
-                archive.writestr(entry, content.as_py())
-            # Spark's text writer ends every row with a line break. That one becomes the archive's closing comment.
-            archive.comment = b"\n"
-        return pa.table({"archive_no": members["archive_no"][:1], "body": [body.getvalue()[:-1]]})
-
     # No file counts for more than a whole archive, so no archive's number is skipped.
     room = F.least(F.col("bytes") + HEADER_BYTES + 2 * F.octet_length("file_name"), F.lit(target_bytes))
     described = materialize(files.select("file_name", F.inline(F.array(fingerprint("content")))))
@@ -62,10 +50,13 @@ def write_archives(files: DataFrame, folder: str, target_bytes: int = ARCHIVE_BY
     (
         files.join(broadcast_if_small(listed.select("file_name", "archive_no")), "file_name")
         .select("archive_no", "file_name", F.col("content").cast("binary"))
-        .groupBy("archive_no")
-        .applyInArrow(pack, "archive_no bigint, body binary")
-        .withColumn("body", F.col("body").cast("string"))
-        .write.partitionBy("archive_no")
+        .repartition("archive_no")
+        .sortWithinPartitions("archive_no", "file_name")
+        .mapInArrow(_packer(PIECE_BYTES), "archive_no bigint, piece_no bigint, piece binary")
+        .sortWithinPartitions("archive_no", "piece_no")
+        .select("archive_no", F.col("piece").cast("string"))
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy("archive_no")
         .text(bodies.path, compression="none", lineSep="\n")
     )
 
@@ -81,6 +72,61 @@ def write_archives(files: DataFrame, folder: str, target_bytes: int = ARCHIVE_BY
     draft.rename_to(final)
 
 
+def _packer(piece_bytes: int) -> Callable:
+    """A function from batches of sorted (archive_no, file_name, content) to the numbered pieces of those archives.
+
+    Spark's text writer ends every row with a line break. So an archive is cut where it has one of its own, which is
+    left out, and the last one is the archive's closing comment.
+    """
+
+    def pack(batches):
+        # Self-contained, so that executors need PyArrow but not this library.
+        import io
+        import itertools
+        import zipfile
+
+        import pyarrow as pa
+
+        class Tail(io.BytesIO):
+            """The end of a growing file. It can seek, so sizes go in the headers, where every tool finds them."""
+
+            start = 0
+
+            def tell(self):
+                return self.start + super().tell()
+
+            def seek(self, position):
+                return self.start + super().seek(position - self.start)
+
+            def take(self):
+                self.start, taken = self.tell(), self.getvalue()
+                self.truncate(super().seek(0))
+                return taken
+
+        def pieces(members):
+            tail, unbroken = Tail(), []
+            with zipfile.ZipFile(tail, "w") as archive:
+                archive.comment = b"\n"
+                for _, name, content in members:
+                    entry = zipfile.ZipInfo(name)
+                    entry.external_attr = 0o644 << 16
+                    archive.writestr(entry, content)
+                    if tail.tell() - tail.start >= piece_bytes:
+                        before, line_break, after = tail.take().rpartition(b"\n")
+                        if line_break:
+                            yield b"".join([*unbroken, before])
+                            unbroken.clear()
+                        unbroken.append(after)
+            yield b"".join([*unbroken, tail.take()[:-1]])
+
+        rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns, strict=True))
+        for archive_no, members in itertools.groupby(rows, lambda row: row[0]):
+            for piece_no, piece in enumerate(pieces(members)):
+                yield pa.RecordBatch.from_pydict({"archive_no": [archive_no], "piece_no": [piece_no], "piece": [piece]})
+
+    return pack
+
+
 def read_archives(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Unpack the archives in ``folder`` and check every file against the manifest.
 
@@ -121,7 +167,7 @@ def read_archives(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
             for name, content in entries(body.as_py()):
                 held.append({"archive": path.as_py().rpartition("/")[2], "file_name": name, "content": content})
                 n_bytes += len(content or b"") + 256
-                if n_bytes > 8 << 20:
+                if n_bytes > PIECE_BYTES:
                     yield pa.RecordBatch.from_pylist(held, schema)
                     held, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)

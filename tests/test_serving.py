@@ -1,11 +1,14 @@
 """Fetching a selection, reading verified byte ranges, and exchanging archives."""
 
 import hashlib
+import io
 import json
 import random
+import tracemalloc
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,7 +19,7 @@ from stowage import Field, Placement, Table, TableSpec
 from stowage.model import COMMENT, KEY, LOGO
 from stowage.operators.chunks import chunk_values
 from stowage.plans import serving, serving_sql
-from stowage.sources import snapshot
+from stowage.sources import archives, snapshot
 from stowage.sources.archives import write_archives
 from stowage.sources.pieces import PieceStore
 from tests.support import assert_matches_sql, counting_rows, files_read, frame, read_input, rows_of
@@ -168,6 +171,32 @@ def test_logos_come_back_from_archives_that_an_ordinary_tool_opens(spark, data_d
         serving.logo_archive_exchange(spark, data_dir, home=str(tmp_path))
 
 
+def test_packing_holds_a_small_part_of_an_archive_at_a_time():
+    contents = (random.Random(n).randbytes(1 << 16) for n in range(400))
+    files = ({"archive_no": [1], "file_name": [f"{n}.bin"], "content": [own]} for n, own in enumerate(contents))
+    tracemalloc.start()
+    try:
+        sizes = [batch.nbytes for batch in archives._packer(1 << 18)(map(pa.RecordBatch.from_pydict, files))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) > 25 << 20 and max(sizes) < 1 << 19 and peak < 4 << 20
+
+
+def test_an_archive_written_in_pieces_equals_one_written_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "PIECE_BYTES", 100)
+    contents = [b"", b"\n", b"\n" * 300, b"\r\n\xff" * 99, bytes(500), bytes(501), *VALUES.values()]
+    files, whole = [(f"{n:02}.bin", content) for n, content in enumerate(contents)], io.BytesIO()
+    write_archives(frame(spark, "file_name string, content binary", files[::-1]), f"{tmp_path}/archives")
+    with zipfile.ZipFile(whole, "w") as archive:
+        archive.comment = b"\n"
+        for name, content in files:
+            entry = zipfile.ZipInfo(name)
+            entry.external_attr = 0o644 << 16
+            archive.writestr(entry, content)
+    assert [file.read_bytes() for file in tmp_path.glob("archives/*.zip")] == [whole.getvalue()]
+
+
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_an_import_reports_and_leaves_out_every_file_that_is_not_as_listed(spark, tmp_path):
     files = [(f"{name}.bin", f"logo {name}".encode()) for name in ("01", 1, 2, 3, 4, 5)]
