@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.llm.repeats import BUCKETS_PER_TASK, Places, early_shuffle_cleanup, one_row_per_id, repeated_places
@@ -34,7 +34,9 @@ from stowage.llm.texts import (
 )
 from stowage.operators.joins import lookup_join
 from stowage.scratch import new_folder
+from stowage.sources.catalog import Namespace
 from stowage.sources.location import Location
+from stowage.sources.parquet import tasks_for
 
 # A rough size of a word with its blank. It only serves to size buckets.
 BYTES_PER_WORD = 6
@@ -209,6 +211,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
     kept, so that what is left is valid UTF-8. A null text is empty, and one shorter than the window is
     kept whole. Null and repeated ids are settled by `one_row_per_id`; other columns are ignored. An empty table
     gives no rows. A long text is searched whole, and its task needs some tens of times its bytes.
+    The result is read from a compressed copy of the texts, which stays in the shared folder.
     """
     if window < 8:
         raise ValueError("a window needs at least eight bytes")
@@ -255,20 +258,26 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
 
     with early_shuffle_cleanup(spark):
         catalog = _mark_copies(texts).checkpoint()
+        # The texts meet three lists of ids. The catalog has no sizes for copies, so they count as average texts.
+        n_text_bytes = int(catalog.agg(F.avg("n_bytes") * F.count("*")).first()[0] or 0)
+        texts = _bucketed(texts, "doc_id", n_text_bytes, new_folder(spark, "texts"))
         stretches = _stretches(texts, catalog, byte_minimizers, (window - anchor + 2) // 2)
         pieces = stretches.mapInArrow(cut_pieces, "likeness int, doc_id long, start int, bytes binary")
+        size = Observation()
+        pieces = pieces.observe(size, F.zeroifnull(F.sum(F.octet_length("bytes"))).alias("n_bytes"))
         pieces.write.parquet(f"{work}/pieces", compression="zstd")
 
         # Like pieces go into the same block, where their equal prefixes are reduced to one before any shuffle.
         block_pieces = BLOCK_BYTES // (PIECE_WINDOWS + window)
-        (
+        blocks = (
             spark.read.parquet(f"{work}/pieces")
             .orderBy("likeness", "doc_id", "start")
             .select(F.monotonically_increasing_id().alias("number"), "doc_id", "start", "bytes")
             .select((F.col("number") - F.col("number") % block_pieces).alias("block"), "doc_id", "start", "bytes")
-            .write.parquet(f"{work}/blocks", compression="zstd")
         )
-        blocks = spark.read.parquet(f"{work}/blocks")
+        # The blocks stay where they are, and each round brings them its answers: a long for each byte at most.
+        blocks = _bucketed(blocks, "block", 8 * size.get["n_bytes"], f"{work}/blocks")
+        Location(spark, f"{work}/pieces").erase()
         splitters = spark.sparkContext.broadcast(_splitters(blocks, window, n_partitions))
 
         depths = [SEED_BYTES]
@@ -286,6 +295,8 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
                 .write.parquet(f"{work}/depth_{depths[-1]}", compression="zstd")
             )
             answers = spark.read.parquet(f"{work}/depth_{depths[-1]}")
+            if depths[-2] > SEED_BYTES:
+                Location(spark, f"{work}/depth_{depths[-2]}").erase()
 
         matches = (
             blocks.groupBy("block")
@@ -320,6 +331,25 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, whole_characte
 RESULT_SCHEMA = "doc_id long, size long, n_removed long, spans array<struct<start: int, stop: int>>, kept binary"
 
 
+def _bucketed(rows: DataFrame, key: str, n_bytes: int, folder: str) -> DataFrame:
+    """Store ``rows`` in a new ``folder``, shuffled once by ``key``, so that no join or grouping on it moves them again.
+
+    There is a bucket for each shuffle partition, or more if the tasks that read them have to sort many ``n_bytes``.
+    """
+    spark = rows.sparkSession
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(n_bytes))
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    # Only the catalog can tell Spark of buckets. The table is external, so its rows stay readable once it is dropped.
+    with Namespace.temporary(spark, "buckets") as namespace:
+        table, path = f"{namespace.name}.stored", Location(spark, folder).uri()
+        writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+        try:
+            writer.saveAsTable(table, format="parquet", path=path, compression="zstd")
+            return spark.table(table)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def _mark_copies(texts: DataFrame) -> DataFrame:
     """Each ``doc_id`` with its ``n_bytes``, and whether it ``is_copy`` of a whole text with a smaller id."""
     digests = texts.select("doc_id", F.octet_length("text").alias("n_bytes"), F.sha2("text", 256).alias("digest"))

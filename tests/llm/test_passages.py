@@ -9,8 +9,9 @@ import pytest
 
 from stowage.llm import passages
 from stowage.llm.repeats import SHUFFLE_CLEANUP, Places, _surplus, repeated_places
+from stowage.sources.parquet import TASK_VALUE_BYTES
 from tests.llm.brute_force import without_repeated_bytes, without_repeated_words
-from tests.support import frame, rows_of
+from tests.support import counting_rows, frame, rows_of
 
 
 def test_the_word_job_digests_what_is_left(spark, sample_dir, sample_texts):
@@ -55,6 +56,37 @@ def test_texts_of_two_symbols_in_which_everything_branches(spark):
     assert by_bytes(documents, 27) == without_repeated_bytes(texts, 27)
 
 
+def test_texts_and_their_pieces_are_not_shuffled_again_for_each_step(spark, like_a_cluster):
+    # Made up for the test: each text shares 20 passages with one other, and has a filler of its own after each.
+    def digest(*parts: int) -> str:
+        return hashlib.sha256(repr(parts).encode()).hexdigest()
+
+    texts = {n: "".join(digest(n // 2, at) + digest(n, at, 0) * 2 for at in range(20)) for n in range(1000)}
+    documents = frame(spark, "doc_id int, text string", list(texts.items()))
+    with counting_rows(spark) as counts:
+        assert by_bytes(documents, 50) == without_repeated_bytes(texts, 50)
+    # The 20,000 pieces move twice, and half of them come back as matches.
+    assert counts["shuffled"] < 70_000
+
+    result = passages.remove_repeated_bytes(documents.limit(10))
+    with counting_rows(spark) as counts:
+        assert len(result.collect()) == 10
+    # Only the lists of all ids and of the five shortened texts move.
+    assert counts["shuffled"] == 15
+
+
+def test_the_byte_job_leaves_the_catalog_as_it_was(spark):
+    before = spark.catalog.listDatabases()
+    documents = frame(spark, "doc_id int, text string", [(1, None), (2, None), (None, "x"), (3, ""), (3, "y")])
+    assert by_bytes(documents, 50) == {1: (0, 0, 0, b""), 2: (0, 0, 0, b""), 3: (1, 0, 0, b"y")}
+    assert spark.catalog.listDatabases() == before
+
+
+def test_there_are_more_buckets_than_shuffle_partitions_for_more_data(spark, tmp_path):
+    stored = passages._bucketed(spark.range(1000), "id", 20 * TASK_VALUE_BYTES, f"{tmp_path}/stored")
+    assert len(stored.inputFiles()) == 20 and stored.count() == 1000
+
+
 def test_whole_characters_are_kept_on_request(spark):
     shared = "0123456789" * 6
     documents = frame(spark, "doc_id int, text string", [(1, f"é{shared}è"), (2, f"ĩ{shared}ê")])
