@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stowage.operators.joins import broadcast_if_small, measured
 from stowage.operators.placement import ref_of
 from stowage.operators.updates import comparable
+from stowage.scratch import materialize
 from stowage.sources.snapshot import Snapshot
 from stowage.sources.table import Table
 from stowage.sources.versions import Step
@@ -40,17 +41,26 @@ def build_covering_copy(
     return copy
 
 
-def refresh_covering_copy(copy: Table, source: Table) -> Snapshot:
+def refresh_covering_copy(copy: Table, source: Table, keys: DataFrame | None = None) -> Snapshot:
     """Bring a copy up to the latest version of its table in one commit, however many it has missed.
 
     So it is safe to repeat, and it catches up after a stop between the table's commit and the copy's. The changes
     are found in the files that the two versions do not share, which retention must not have removed yet. Rows that
     were only rewritten, or changed in columns that the copy lacks, touch nothing in it.
+
+    A caller who knows the ``keys`` of all rows that were written or deleted since the last refresh may pass them.
+    Then only those rows are compared, and each of the files is read once.
     """
     current, after = copy.snapshot(), source.snapshot()
     before, spec, key = source.snapshot(current.version.steps[SOURCE_VERSION]), current.spec, list(current.spec.key)
     removed, added = before.without(after).base, after.without(before).base
     old = removed.select(*key, comparable(before.spec, spec.stored_names).alias("_old"))
+    if keys is not None:
+        keys = broadcast_if_small(keys.select(*key).distinct())
+        # Spark would move a semi join in front of the fingerprints, and might then shuffle the values.
+        old = old.join(keys, key)
+        columns = [name for name in added.columns if name in (*spec.stored_names, *map(ref_of, spec.stored_names))]
+        added = materialize(added.select(*columns).join(keys, key, "left_semi"))
     new = added.select(*key, comparable(after.spec, spec.stored_names).alias("_new"))
     differing = old.join(new, key, "full").where(~F.equal_null("_old", "_new"))
     changes, _, n_bytes = measured(differing.select(*key, F.isnull("_new").alias("_gone")))

@@ -79,7 +79,7 @@ def incremental_table_upkeep(
         offered = offers.where(delivery_of("received_at") == number)
         updates = backlog.where(delivery_of("committed_at") == number)
         changes = take_delivery(table, offered, updates, lookup, Step("delivery", number))
-        held = refresh_covering_copy(copy, table).read([NATION, LOGO], {LOGO: byte_length})
+        held = refresh_covering_copy(copy, table, changes).read([NATION, LOGO], {LOGO: byte_length})
         facts = held.unionByName(changes.drop(KEY), allowMissingColumns=True)
         reports.append(facts.withColumn("delivery_no", F.lit(number)))
     return (

@@ -202,10 +202,15 @@ class Table:
             return self._commit(current, "upsert", writer.write_rows(staying, shared or {}), step, name)
 
         keys = broadcast_if_small(rows.select(*key), min(n_bytes, n_rows * current.spec.max_key_bytes))
-        touched = current.holding(keys)
-        if current.spec.partition_by:
-            gaining = staying.select(partition_name(current.spec.partition_by)).distinct().collect()
-            touched = current.in_partitions({*touched.partitions, *(partition for (partition,) in gaining)})
+        if partition_by := current.spec.partition_by:
+            names = {partition for (partition,) in staying.select(partition_name(partition_by)).distinct().collect()}
+            # If the key alone decides the partition, a replaced row lies in the one that gains its successor.
+            by_key = current.spec.mentioned_in(*partition_by) <= set(key) and None not in current.partitions
+            if delete is not None or not by_key:
+                names.update(current.holding(keys).partitions)
+            touched = current.in_partitions(names)
+        else:
+            touched = current.holding(keys)
         written = writer.write_beside(with_keys_among(touched.base, keys, key, "left_anti"), staying, shared or {})
         return self._commit(current.without(touched), "upsert", written, step, name)
 

@@ -69,6 +69,41 @@ def test_an_upsert_rewrites_only_the_partitions_that_lose_or_gain_a_row(spark, t
     assert rows_of(after.read(["id", "mark"])) == [(key, int(key in (5, 7000))) for key in (*range(3000), 7000)]
 
 
+def test_an_upsert_does_not_search_for_rows_whose_key_tells_their_partition(spark, table):
+    with counting_rows(spark) as counts:
+        after = table.upsert(frame(spark, "id bigint, mark int", [(5, 1)]))
+    # One partition is read to cut it into ranges, and to rewrite it.
+    assert counts["read"] < 2100
+    assert rows_of(after.read(["id", "mark"])) == [(key, int(key == 5)) for key in range(4000)]
+
+
+def test_an_upsert_replaces_null_keys_repeated_keys_and_attached_rows(spark, table, tmp_path):
+    def marked(mark: int, *keys: int | None):
+        return frame(spark, "id bigint, mark int", [(key, mark) for key in keys])
+
+    table.append(marked(1, None, None, 5), check_key=False)
+    table.upsert(marked(2, None, 5), check_key=False)
+    marked(3, 9000).write.parquet(f"{tmp_path}/attached")
+    table.attach(f"{tmp_path}/attached")
+    after = table.upsert(marked(4, 9000)).read(["id", "mark"])
+    assert rows_of(after.where("mark > 0")) == [(5, 2), (9000, 4), (None, 2)] and after.count() == 4002
+
+
+def test_a_copy_that_is_told_the_changed_keys_reads_the_table_once(spark, table, tmp_path, like_a_cluster):
+    copy = build_covering_copy(table.snapshot(), f"{tmp_path}/copy", ["region"], ["picture"], ["region", "id DIV 1000"])
+    before = copy.snapshot()
+    written = [(3, 1, b"new"), (4, 1, b"4"), (5000, None, None), (5000, None, None)]
+    changes = frame(spark, "id bigint, region int, picture binary", written)
+    table.upsert(changes, delete=spark.range(6, 7), check_key=False)
+    keys = frame(spark, "id bigint", [(3,), (4,), (6,), (5000,), (5000,), (None,), (8000,)])
+    with counting_rows(spark) as counts:
+        after = refresh_covering_copy(copy, table, keys)
+    # One range of keys before and after, the same in the copy, and two thirds of it twice for the rewrite.
+    assert counts["read"] < 5500
+    assert rewritten(before, after) == ["0_0", "1_0", "null_5"]
+    assert rows_of(after.read()) == rows_of(table.read(["region", "id", "picture"]))
+
+
 def test_a_copy_catches_up_by_rewriting_only_what_changed_for_it(spark, table, tmp_path):
     copy = build_covering_copy(table.snapshot(), f"{tmp_path}/copy", ["region"], ["picture"], ["region", "id DIV 1000"])
     before = copy.snapshot()
