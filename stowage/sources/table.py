change_placement: read the base files twice in a rebuild, not five times

Symptom: Rebuilding a table under two placements read 979,092 rows for 50,000 stored customers.
Evidence: The event log shows five scans of the base files in each rebuild: placement was worked out again for each column's list of used values and for each join that fetches values, even where no value returned.
Fix: Rows with a reference are placed once and checkpointed, and those lists and joins start from there. Only columns with a returning value are fetched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 685 s, shuffle 1.88 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.41 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2190 -> 1637 s, shuffle 15.58 -> 14.52 GB, spill 1.07 -> 1.07 GB, read 36.21 -> 23.77 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 1480 -> 1480 MB; with hot keys, at 1 GB of input CPU 795 -> 605 s, shuffle 1.95 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 3.68 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.constraints import conform, require_unique_key, require_valid
@@ -243,7 +243,8 @@ class Table:
         """`compact`, and place every row afresh: under ``placement``, which then stays the table's rule, if given.
 
         Rows are placed by their lengths first, so only the values that return to their rows are joined
-        to them. Those that stay apart are copied from side table to side table.
+        to them. Those that stay apart are copied from side table to side table. The base files are read
+        twice: for the rows with a reference, which tell what to copy and to fetch, and for those that need no fetch.
         """
         current = self.snapshot()
         spec = current.spec.but(placement=placement or current.spec.placement)
@@ -252,15 +253,25 @@ class Table:
         for name in names:
             ref, stays_apart = F.col(ref_of(name)), F.col(moves(name))
             refs |= {ref_of(name): F.when(stays_apart, ref), f"_{name}_other": F.when(~stays_apart, ref)}
-        decided = with_sizes(current.base, spec).withColumns(move_decisions(spec))
-        rows, shared = current.detach(decided.withColumns(refs))
+        others = [f"_{name}_other" for name in names]
+        refers, returns = (F.coalesce(*columns, F.lit(None)).isNotNull() for columns in (map(ref_of, names), others))
+
+        def decided(base: DataFrame) -> DataFrame:
+            placed = with_sizes(base, spec).withColumns(move_decisions(spec))
+            return placed.withColumns(refs).select(*spec.stored_names, *refs)
+
+        counts, n_returning = Observation(), F.struct(*map(F.count, others)).alias("n_returning")
+        referring = materialize(decided(current.base.where(refers)).observe(counts, n_returning))
+        referring, shared = current.detach(referring)
+        settled, _ = current.detach(decided(current.base).where(~returns))
 
         # For the fetch, the references of returning values change places with those that stay.
         swap = {ref_of(name): F.col(f"_{name}_other") for name in names}
         swap |= {f"_{name}_other": F.col(ref_of(name)) for name in names}
-        rows = current.fetch(rows.withColumns(swap), names).withColumns(swap)
-        kept_refs = (ref_of(name) for name in names if spec[name] in spec.movable)
-        rows = materialize(rows.select(*spec.stored_names, *kept_refs))
+        returning = [name for place, name in enumerate(names) if counts.get["n_returning"][place]]
+        returned = current.fetch(referring.where(returns).withColumns(swap), returning).withColumns(swap)
+        kept = [*spec.stored_names, *(ref_of(name) for name in names if spec[name] in spec.movable)]
+        rows = materialize(settled.select(*kept).union(returned.select(*kept)))
 
         emptied = _amended(current, spec=spec, parts=(), values=())
         return self._commit(emptied, "reorganize", Writer(emptied).write_rows(conform(rows, spec), shared))

@@ -14,7 +14,7 @@ from stowage.operators.constraints import RuleViolation
 from stowage.operators.placement import place
 from stowage.plans import updates, upkeep
 from stowage.spec import INLINE, LARGE_ONLY
-from tests.support import frame, read_input, rows_of, working_copy
+from tests.support import counting_rows, frame, read_input, rows_of, working_copy
 
 SPEC = TableSpec(
     (Field("id", "bigint"), Field("note", "varchar(300)", nullable=False), Field("picture", "binary")),
@@ -57,6 +57,24 @@ def test_a_value_that_fits_again_returns_and_a_new_placement_stays_the_rule(spar
     assert n_moved(Table(spark, table.path).append(frame(spark, SPEC.ddl, [(5, "", b"")]))) == [1] * 5
 
 
+def test_placing_afresh_reads_the_rows_twice_however_many_columns_move(spark, table, like_a_cluster):
+    table.append(spark.range(10, 1010).withColumn("note", F.lit("short")))
+    table.upsert(table.snapshot().base.where(F.col("id") == 1).withColumn("picture", F.lit(b"")))
+    expected = rows_of(table.read())
+    for placement in (None, LARGE_ONLY):
+        with counting_rows(spark) as counts:
+            rebuilt = table.reorganize(placement)
+        assert counts["read"] < 2100 and rows_of(rebuilt.read()) == expected
+
+
+def test_placing_afresh_keeps_null_and_repeated_rows_and_takes_an_empty_table(spark, table):
+    odd = [(None, None, None), (None, "n" * 200, None), ROWS[1], (5, "", b""), (5, "", b"")]
+    expected = rows_of(table.append(frame(spark, SPEC.ddl, odd), check_key=False).read())
+    assert rows_of(table.reorganize(LARGE_ONLY).read()) == expected and len(expected) == 9
+    table.truncate()
+    assert table.reorganize(SPEC.placement).read().isEmpty() and table.spec.placement == SPEC.placement
+
+
 def test_a_table_placed_afresh_has_the_tiers_that_were_forecast(spark, awkward_dir):
     table = working_copy(spark, awkward_dir, STAMPED_CUSTOMERS)
     backlog, lookup = read_input(spark, awkward_dir, "payload_updates"), read_input(spark, awkward_dir, "blob_data")
